@@ -1,7 +1,8 @@
 """Strictly typed JSON.
 
 ``from_json`` is forgiving: it reads a number or an object into a string field. Messages here must
-have the declared types, so the text is also read into variants, which keep each value's JSON type.
+have the declared types. So the few in which a string looks like other JSON are parsed a second
+time, into variants, which keep each value's JSON type.
 
 A *shape* maps field names to ``TEXT``, ``INTEGER``, ``OBJECT`` (free-form, kept as JSON text),
 another shape, or a list of one shape for an array.
@@ -10,14 +11,16 @@ another shape, or a list of one shape for an array.
 from __future__ import annotations
 
 import operator
-from collections.abc import Mapping
-from functools import reduce
+from collections.abc import Callable, Mapping
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from touchline.functions.fence import fence
+
 TEXT, INTEGER, NUMBER, BOOLEAN, OBJECT = "text", "integer", "number", "boolean", "object"
 
 Shape = Mapping[str, Any]
@@ -40,6 +43,9 @@ _VARIANT_NAMES = {
     OBJECT: ("OBJECT",),
 }
 
+# What other JSON values look like once ``from_json`` has read them into a string.
+_LIKE_OTHER_JSON = r'\A(?:[\[{]|(?:true|false|-?\d+(?:\.\d+)?(?:[Ee][-+]?\d+)?|"?-?Infinity"?)\z)'
+
 _BLANKS = {TEXT: "", INTEGER: 0, OBJECT: "{}"}
 
 _BROKEN = "_broken"
@@ -50,19 +56,25 @@ _STRICT = {
 }
 
 
-def read_message(text: Column, shape: Shape) -> Column:
-    """Two columns for a ``select``: ``readable``, and ``message`` with the fields of ``shape``.
+def parse_messages(rows: DataFrame, column: str, shape: Shape) -> DataFrame:
+    """Add ``message``, a column's JSON with the fields of ``shape``, and whether it's ``readable``.
 
     Text is readable if it is a JSON object, or ``null``, in which every field of the shape has its
     type or is null or absent. Other fields are ignored.
     """
-    text = F.when(text.rlike(r"\A[ \t\r\n]*null[ \t\r\n]*\z"), "{}").otherwise(text)
-    readable = F.exists(
-        F.array(_parse(text, shape, _VARIANT_TYPES)),
-        lambda found: found.isNotNull() & found[_BROKEN].isNull() & _fits(found, shape),
+    text, message = F.col(column).cast("string"), F.col("message")
+    is_null = ~text.startswith("{") & text.rlike(r"\A[ \t\r\n]*null[ \t\r\n]*\z")
+    parsed = _parse(F.when(is_null, "{}").otherwise(text), shape, _SPARK_TYPES)
+    # Text where an object belongs could open with a brace too, written plainly or escaped.
+    quotes_brace = text.contains('"{') | text.contains('"\\u007')
+    variants = F.array(_parse(text, shape, _VARIANT_TYPES))
+    readable = (
+        F.when(message.isNull() | message[_BROKEN].isNotNull(), False)
+        .when(~quotes_brace & _every_leaf(message, shape, _looks_right), True)
+        .otherwise(F.forall(variants, lambda found: _every_leaf(found, shape, _is_or_null)))
     )
-    message = _parse(text, shape, _SPARK_TYPES)
-    return _once(F.struct(readable.alias("readable"), message.alias("message")))
+    checked = rows.withColumn("message", parsed).withColumn("readable", readable)
+    return checked.select(*rows.columns, fence("readable", "message"))
 
 
 def fields(message: Column, shape: Shape) -> dict[str, Column]:
@@ -107,14 +119,6 @@ def with_object(document: Column, name: str, value: Column) -> Column:
     return F.coalesce(F.concat(opened, F.lit(f',"{name}":'), value, F.lit("}")), document)
 
 
-def _once(columns: Column) -> Column:
-    """Yield a struct's fields through a generator, below which no filter is pushed.
-
-    Otherwise each filter on a parsed field would get its own copy of the parse.
-    """
-    return F.inline(F.array(columns))
-
-
 def _parse(text: Column, shape: Shape, leaves: Mapping[str, T.DataType]) -> Column:
     return F.from_json(text, _schema(shape, leaves).add(_BROKEN, T.StringType()), _STRICT)
 
@@ -127,12 +131,23 @@ def _schema(shape: Any, leaves: Mapping[str, T.DataType]) -> Any:
     return leaves[shape]
 
 
-def _fits(value: Column, shape: Any) -> Column:
+def _every_leaf(value: Column, shape: Any, test: Callable[[Column, str], Column]) -> Column:
     if isinstance(shape, list):
-        return value.isNull() | F.forall(value, lambda element: _fits(element, shape[0]))
+        return value.isNull() | F.forall(value, lambda each: _every_leaf(each, shape[0], test))
     if isinstance(shape, Mapping):
-        return reduce(operator.and_, (_fits(value[name], shape[name]) for name in shape))
-    return value.isNull() | _is(value, shape) | F.is_variant_null(value)
+        return reduce(operator.and_, (_every_leaf(value[key], shape[key], test) for key in shape))
+    return value.isNull() | test(value, shape)
+
+
+def _looks_right(value: Column, kind: str) -> Column:
+    if kind == TEXT:
+        return ~value.rlike(_LIKE_OTHER_JSON)
+    # Integers are the one type that ``from_json`` is strict about.
+    return value.startswith("{") if kind == OBJECT else F.lit(kind == INTEGER)
+
+
+def _is_or_null(value: Column, kind: str) -> Column:
+    return _is(value, kind) | F.is_variant_null(value)
 
 
 def _is(value: Column, kind: str) -> Column:

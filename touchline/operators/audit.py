@@ -22,21 +22,21 @@ def stored_data_audit(engagements: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def _row_faults(engagements: DataFrame) -> DataFrame:
-    """Copies of an id are compared by 120 bits of a SHA-256 digest, so no comment is shuffled."""
+    """Rows are compared by a 64-bit digest, so that no comment is shuffled.
+
+    Only copies of one id are compared, so the odds of missing a conflict stay at 1 in 2^64 however
+    large the table is.
+    """
     faults = {
         "unlisted_types": ~F.col("engagement_type").isin(*ENGAGEMENT_TYPES),
         "unlisted_devices": ~F.col("device_type").isin(*DEVICE_TYPES),
         "minutes_over_120": F.col("game_minute") > LAST_GAME_MINUTE,
         "empty_sessions": F.col("session_id") == "",
     }
-    columns = schemas.column_names(schemas.ENGAGEMENT_EVENTS)
-    content = [name for name in columns if name not in ("match_id", "event_id", "ts")]
-    digest = F.sha2(F.to_json(F.struct(*content, F.unix_micros("ts").alias("ts"))), 256)
-    halves = [F.conv(F.substring("digest", start, 15), 16, 10).cast("bigint") for start in (1, 16)]
-    differs = [F.min(half) != F.max(half) for half in halves]
-    ids = engagements.withColumn("digest", digest).groupBy("match_id", "event_id").agg(
+    digest = F.xxhash64(*schemas.column_names(schemas.ENGAGEMENT_EVENTS))
+    ids = engagements.groupBy("match_id", "event_id").agg(
         F.count("*").alias("rows"),
-        (differs[0] | differs[1]).alias("conflicts"),
+        (F.min(digest) != F.max(digest)).alias("conflicts"),
         *(F.count_if(found).alias(name) for name, found in faults.items()),
     )
     return ids.groupBy("match_id").agg(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.headers import header_byte, make_headers, one_byte
-from touchline.functions.jsontext import TEXT, read_message, with_object
+from touchline.functions.jsontext import TEXT, parse_messages, with_object
 from touchline.functions.times import format_rfc3339
 from touchline.operators import messages
 from touchline.operators.shaping import look_up
@@ -103,8 +103,7 @@ def envelope() -> Column:
 
 def decode_failed_events(records: DataFrame) -> DataFrame:
     """Decode the match events on the retry topic and inside the dead letters."""
-    letters = records.where(F.col("topic") == DEAD)
-    opened = letters.select("*", read_message(F.col("value").cast("string"), _ENVELOPE))
+    opened = parse_messages(records.where(F.col("topic") == DEAD), "value", _ENVELOPE)
     buried = messages.check_match_events(opened, F.col("message.event"))
     return messages.decode_match_events(records.where(F.col("topic") == RETRY)).unionByName(buried)
 

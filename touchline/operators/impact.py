@@ -21,6 +21,7 @@ from touchline.operators.audience import minute_totals
 from touchline.operators.matches import notable, strongest_events
 from touchline.operators.ordered import COPIES
 from touchline.operators.shaping import stack
+from touchline.vocabulary import EVENT_TYPES
 
 RESPONSE_WINDOW = timedelta(minutes=2)
 
@@ -33,6 +34,9 @@ _EVENT_GROUP = ["match_id", "event_type", "game_minute"]
 # The order of rows at one instant in a sweep. It leaves both ends of a window out.
 _OPENS, _ENGAGES, _CLOSES = 0, 1, 2
 
+# Two game minutes times two slots.
+_PARTS_PER_EVENT = 4
+
 
 def instant_tallies(engagements: DataFrame) -> DataFrame:
     """``engagements`` and ``reactions`` per match, game minute and instant."""
@@ -79,22 +83,28 @@ def response_parts(events: DataFrame, tallies: DataFrame) -> DataFrame:
     )
 
 
-def responders(events: DataFrame, engagements: DataFrame) -> DataFrame:
-    """The users who responded, per match, event type and game minute; a user may recur.
+def responding_users(events: DataFrame, engagements: DataFrame, scope: list[str]) -> DataFrame:
+    """The exact number of ``users`` who responded to each event type, per match or game minute.
 
     Within a slot, the windows of any number of events cover what follows the slot's first event
     and what precedes the end of the previous slot's last window. So two instants stand for all
-    events of a kind, and a user's first and last action for all of theirs.
+    events of a type, and a user's first and last action for all of theirs.
+
+    A user responds to many types at once. The listed ones travel as the bits of one number, so
+    the user is shuffled once for all of them.
     """
     spans = events.groupBy(*_EVENT_GROUP, _slot("ts").alias("slot")).agg(
         F.min("ts").alias("after"), _window_end(F.max("ts")).alias("before")
     )
     never = F.lit(None).cast("timestamp")
     halves = F.stack(F.lit(2), "slot", "after", never, F.col("slot") + 1, never, "before")
+    listed = F.lit(list(EVENT_TYPES))
+    place = F.array_position(listed, F.col("event_type")).cast("int")
     covers = spans.select(*_EVENT_GROUP, halves.alias("slot", "after", "before")).select(
         "match_id",
-        "event_type",
         F.col("game_minute").alias("event_minute"),
+        F.when(place == 0, F.col("event_type")).alias("unlisted_type"),
+        F.call_function("shiftleft", F.lit(1).cast("bigint"), place).alias("bit"),
         "slot",
         "after",
         "before",
@@ -103,10 +113,19 @@ def responders(events: DataFrame, engagements: DataFrame) -> DataFrame:
     activity = engagements.groupBy(*_MINUTE, _slot("ts").alias("slot"), "user_id").agg(
         F.min("ts").alias("first_action"), F.max("ts").alias("last_action")
     )
+    types = F.posexplode(F.concat(F.array("unlisted_type"), listed)).alias("place", "event_type")
     return (
         activity.join(covers, [*_MINUTE, "slot"])
         .where("last_action > after OR first_action < before")
-        .select("match_id", "event_type", F.col("event_minute").alias("game_minute"), "user_id")
+        .withColumn("game_minute", F.col("event_minute"))
+        .groupBy(*scope, "unlisted_type", "user_id")
+        .agg(F.bit_or("bit").alias("bits"))
+        .groupBy(*scope, "unlisted_type", "bits")
+        .count()
+        .select("*", types)
+        .where(F.getbit("bits", "place") == 1)
+        .groupBy(*scope, "event_type")
+        .agg(F.sum("count").alias("users"))
     )
 
 
@@ -115,29 +134,17 @@ def game_event_impact(events: DataFrame, engagements: DataFrame) -> DataFrame:
 
     Responses count pairs: an action that follows three passes of one minute counts three times.
     """
-    users = responders(events, engagements).groupBy(*_EVENT_GROUP)
-    users = users.agg(F.count_distinct("user_id").alias("users_engaged"))
+    names = ["match_id", "game_event_type", "game_minute"]
     return (
-        _pair_counts(events, engagements, _EVENT_GROUP)
-        .drop("event_count")
-        .join(users, _EVENT_GROUP, "left")
-        .fillna({"users_engaged": 0})
-        .orderBy(F.desc("engagement_triggered"), *_EVENT_GROUP)
-        .withColumnRenamed("event_type", "game_event_type")
+        _impact(events, engagements, _MINUTE)
+        .select(*names, "engagement_triggered", F.col("users").alias("users_engaged"))
+        .orderBy(F.desc("engagement_triggered"), *names)
     )
 
 
-def approx_game_event_impact(events: DataFrame, engagements: DataFrame) -> DataFrame:
-    """Events, exact responses and estimated responding users per match and event type."""
-    keys = ["match_id", "event_type"]
-    users = responders(events, engagements).groupBy(*keys)
-    users = users.agg(estimate(sketch_of("user_id")).alias("users_reached"))
-    return (
-        _pair_counts(events, engagements, keys)
-        .join(users, keys, "left")
-        .fillna({"users_reached": 0})
-        .withColumnRenamed("event_type", "game_event_type")
-    )
+def event_type_reach(events: DataFrame, engagements: DataFrame) -> DataFrame:
+    """Events, responses and responding users per event type, over each whole match."""
+    return _impact(events, engagements, ["match_id"]).withColumnRenamed("users", "users_reached")
 
 
 def attribute_unlinked_engagements(events: DataFrame, engagements: DataFrame) -> DataFrame:
@@ -221,12 +228,18 @@ def engagement_spikes(events: DataFrame, engagements: DataFrame) -> DataFrame:
     )
 
 
-def _pair_counts(events: DataFrame, engagements: DataFrame, keys: list[str]) -> DataFrame:
+def _impact(events: DataFrame, engagements: DataFrame, scope: list[str]) -> DataFrame:
+    keys = [*scope, "event_type"]
     folded = events.groupBy(*_EVENT_GROUP, "ts").agg(F.count("*").alias(COPIES))
-    return response_parts(folded, instant_tallies(engagements)).groupBy(*keys).agg(
-        F.call_function("div", F.sum(COPIES), F.lit(4)).alias("event_count"),
+    pairs = response_parts(folded, instant_tallies(engagements)).groupBy(*keys).agg(
+        F.call_function("div", F.sum(COPIES), F.lit(_PARTS_PER_EVENT)).alias("event_count"),
         F.sum(F.col("engagement_triggered") * F.col(COPIES)).alias("engagement_triggered"),
     )
+    return (
+        pairs.join(responding_users(events, engagements, scope), keys, "left")
+        .fillna({"users": 0})
+        .withColumnRenamed("event_type", "game_event_type")
+    )
 
 
 def _response_minutes() -> Column:

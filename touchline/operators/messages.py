@@ -15,7 +15,7 @@ from touchline.functions.jsontext import (
     fields,
     has_members,
     member,
-    read_message,
+    parse_messages,
     with_object,
 )
 from touchline.functions.times import MILLISECOND, floor_time, format_rfc3339, parse_rfc3339
@@ -81,7 +81,7 @@ def match_columns(message: Column) -> dict[str, Column]:
 
 def decode_match_events(records: DataFrame) -> DataFrame:
     """Add to topic records the match event that each carries; see :func:`check_match_events`."""
-    parsed = records.select("*", read_message(F.col("value").cast("string"), MATCH_MESSAGE))
+    parsed = parse_messages(records, "value", MATCH_MESSAGE)
     return check_match_events(parsed, F.col("message"))
 
 
@@ -108,7 +108,7 @@ def decode_engagements(records: DataFrame) -> DataFrame:
     Session, type and device are not checked. A bad link becomes null and a bad time the arrival
     time.
     """
-    parsed = records.select("*", read_message(F.col("value").cast("string"), ENGAGEMENT_MESSAGE))
+    parsed = parse_messages(records, "value", ENGAGEMENT_MESSAGE)
     found = fields(F.col("message"), ENGAGEMENT_MESSAGE)
     actions = parsed.withColumns(
         message_columns({name: found[camel_case(name)] for name in ENGAGEMENT_FIELDS})

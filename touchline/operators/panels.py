@@ -22,8 +22,10 @@ from touchline.operators.series import (
     LOOKBACK,
     SCRAPE_INTERVAL,
     bucket_quantiles,
+    catalog,
+    finite_samples,
     increases,
-    select_series,
+    samples_of,
     values_over_time,
 )
 from touchline.operators.shaping import stack, trailing_window
@@ -155,16 +157,17 @@ def _values(
         "metric string, label string, pattern string, number int, divides boolean, "
         "sum_by string, scale double, origin double, is_ratio boolean",
     ))
-    sum_by = F.col("sum_by")
-    tagged = (
-        _readings(samples, sorted({term["metric"] for term in terms}), span, now, history)
-        .join(wanted, "metric")
-        .where(F.regexp_like(label(F.col("label")), F.format_string(r"(?s)\A(%s)\z", "pattern")))
-        .withColumn("label_value", F.when(sum_by == EACH_SERIES, label_text()).otherwise(label(sum_by)))
-    )
+    recent = trailing_window(samples, "ts", history + (span or LOOKBACK), now)
+    finite = finite_samples(recent, sorted({term["metric"] for term in terms}))
+    series = samples_of(_tag(catalog(finite), wanted), finite)
+    if span is None:
+        readings = values_over_time(series, now).withColumnRenamed("sample_value", "amount")
+    else:
+        readings = increases(series, [span], now).withColumnRenamed("rate", "amount")
+    tagged = trailing_window(readings, "eval_at", history, now)
     keys = ["number", "label_value", "eval_at"]
     if buckets:
-        counts = tagged.groupBy(*keys, label("le").alias("le")).agg(F.sum("amount").alias("observed"))
+        counts = tagged.groupBy(*keys, "le").agg(F.sum("amount").alias("observed"))
         quantiles = bucket_quantiles(counts, keys, QUANTILES)
         return quantiles.unpivot(keys, list(QUANTILES), "quantile", "value")
     amount = F.col("amount") - F.col("origin")
@@ -175,17 +178,15 @@ def _values(
     )
 
 
-def _readings(
-    samples: DataFrame, metrics: list[str], span: timedelta | None, now: datetime, history: timedelta
-) -> DataFrame:
-    """Each series' value or rate, as ``amount``, at the instants of the recent history."""
-    recent = trailing_window(samples, "ts", history + (span or LOOKBACK), now)
-    series = select_series(recent.where(F.col("ts") <= instant(now)), metrics)
-    if span is None:
-        readings = values_over_time(series, now).withColumnRenamed("sample_value", "amount")
-    else:
-        readings = increases(series, [span], now).withColumnRenamed("rate", "amount")
-    return trailing_window(readings, "eval_at", history, now)
+def _tag(listed: DataFrame, terms: DataFrame) -> DataFrame:
+    """Each series once for every term that selects it, as a series of its own."""
+    sum_by = F.col("sum_by")
+    selected = F.regexp_like(label(F.col("label")), F.format_string(r"(?s)\A(%s)\z", "pattern"))
+    return listed.join(terms, "metric").where(selected).withColumns({
+        "series": F.concat("series", F.concat_ws(" ", "number", "divides").cast("binary")),
+        "label_value": F.when(sum_by == EACH_SERIES, label_text()).otherwise(label(sum_by)),
+        "le": label("le"),
+    })
 
 
 def _constant_rows(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:

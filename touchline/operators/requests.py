@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.functions.jsontext import INTEGER, TEXT, fields, read_message
+from touchline.functions.jsontext import INTEGER, TEXT, fields, parse_messages
 from touchline.functions.times import HOUR, MINUTE, SECOND, floor_time, parse_rfc3339
 from touchline.functions.uuids import stable_uuid
 from touchline.operators.ordered import (
@@ -38,7 +38,7 @@ def parse_request_log(lines: DataFrame) -> DataFrame:
 
     The log has durations in nanoseconds, and knows neither sizes nor users.
     """
-    parsed = lines.select("*", read_message(F.col("line"), _LOG_LINE))
+    parsed = parse_messages(lines, "line", _LOG_LINE)
     logged = fields(F.col("message"), _LOG_LINE)
     ts = floor_time(parse_rfc3339(logged["time"]), SECOND)
     reason = (

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.functions.fence import fence
+
 _QUOTED = '"(?:[^"]++|"")*+"'
 _FIELD = rf'(?:{_QUOTED}|[^",\r\n]*+)'
 _FILE = rf"\A{_FIELD}(?:(?:,|\r?\n){_FIELD})*+\z"
@@ -50,11 +52,11 @@ def parse_roster_files(files: DataFrame) -> DataFrame:
         .when(F.exists(rows, lambda row: F.size(row) != F.size(header)), "uneven_rows")
         .when(F.exists(rows, lambda row: ~cell(row, "Number").rlike(r"\A\d{1,9}\z")), "bad_number")
     )
-    verdict = F.struct(
-        problem.alias("problem"), F.when(problem.isNull(), F.transform(rows, player)).alias("players")
+    return (
+        parsed.withColumn("problem", problem)
+        .withColumn("players", F.when(F.col("problem").isNull(), F.transform(rows, player)))
+        .select("file_id", *_SIDE, "team_name", fence("problem", "players"))
     )
-    # The generator keeps filters on the verdict from parsing the file again.
-    return parsed.select("file_id", *_SIDE, "team_name", F.inline(F.array(verdict)))
 
 
 def roster_rows(parsed: DataFrame) -> DataFrame:

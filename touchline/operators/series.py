@@ -12,9 +12,10 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.functions.fence import fence
 from touchline.functions.labels import INFINITY, bucket_bound, label, parse_labels
 from touchline.functions.times import instant, last_tick, micros, next_tick, tick_time
-from touchline.operators.shaping import trailing_window
+from touchline.operators.shaping import look_up, trailing_window
 
 SCRAPE_INTERVAL = timedelta(seconds=15)
 
@@ -27,22 +28,37 @@ _SPANS_PER_STRETCH = 12
 # Sums of extrapolated increases carry floating-point noise; a bucket this close has the rank.
 _RANK_SLACK = 1e-9
 
+_SPELLED = ["metric", "spelling"]
 
-def select_series(
-    samples: DataFrame, metrics: Sequence[str] | None = None, labels: Sequence[str] = ()
-) -> DataFrame:
-    """The finite samples of some metrics, or of all.
 
-    ``labels`` becomes a map, ``series`` identifies it whatever the order of its names, and the
-    labels asked for get columns of their own.
-    """
+def finite_samples(samples: DataFrame, metrics: Sequence[str] | None = None) -> DataFrame:
+    """The finite samples of some metrics, or of all, with their labels' text as ``spelling``."""
     if metrics is not None:
         samples = samples.where(F.col("metric").isin(*metrics))
     # NaN sorts above infinity, so this drops it too.
-    finite = samples.where(F.abs("sample_value") < INFINITY)
-    return finite.withColumn("labels", parse_labels(F.col("labels"))).withColumns(
-        {"series": F.to_json("labels"), **{name: label(name) for name in labels}}
-    )
+    return samples.where(F.abs("sample_value") < INFINITY).withColumnRenamed("labels", "spelling")
+
+
+def catalog(finite: DataFrame) -> DataFrame:
+    """Each metric and spelling once, with its ``labels`` as a map and the id of its ``series``.
+
+    Parsing labels costs far more than a join, so it is done here and not for every sample.
+    """
+    return _identified(finite.select(*_SPELLED).distinct())
+
+
+def samples_of(listed: DataFrame, finite: DataFrame) -> DataFrame:
+    """The samples of the series in a :func:`catalog`, each with the catalog's columns."""
+    return look_up(finite, listed, _SPELLED, "inner").drop("spelling")
+
+
+def select_series(
+    samples: DataFrame, metrics: Sequence[str] | None = None, labels: Sequence[str] = ()
+) -> DataFrame:
+    """Finite samples with their ``series`` id, and a column for each label asked for."""
+    finite = finite_samples(samples, metrics)
+    named = [label(name).alias(name) for name in labels]
+    return samples_of(catalog(finite).select(*_SPELLED, "series", *named), finite)
 
 
 def current_values(
@@ -50,12 +66,10 @@ def current_values(
 ) -> DataFrame:
     """The newest finite sample of each series within the look-back and not after ``now``."""
     recent = trailing_window(samples, "ts", LOOKBACK, now).where(F.col("ts") <= instant(now))
-    return (
-        select_series(recent, metrics)
-        .groupBy("metric", "series")
-        .agg(F.max("ts").alias("sampled_at"), F.max_by("sample_value", "ts").alias("sample_value"))
-        .withColumn("labels", parse_labels(F.col("series")))
-    )
+    newest = (F.max("ts").alias("ts"), F.max_by("sample_value", "ts").alias("sample_value"))
+    spelled = finite_samples(recent, metrics).groupBy(*_SPELLED).agg(*newest)
+    current = _identified(spelled).groupBy("metric", "labels").agg(*newest)
+    return current.withColumnRenamed("ts", "sampled_at")
 
 
 def values_over_time(
@@ -95,7 +109,7 @@ def increases(
     value, before = F.col("sample_value"), F.col("_previous_value")
     gain = F.when(value < before, value).otherwise(F.coalesce(value - before, F.lit(0.0)))
     rows = rows.withColumns({"_at": at, "_gain": F.when(F.col("_fresh"), gain)})
-    by_tick = Window.partitionBy("_shard", "metric", "series", "_stretch").orderBy("_tick")
+    by_tick = Window.partitionBy("series", "_stretch").orderBy("_tick")
 
     def summary(seconds: int, width: int) -> Column:
         frame = by_tick.rangeBetween(1 - width, 0)
@@ -160,6 +174,12 @@ def bucket_quantiles(
     )
 
 
+def _identified(rows: DataFrame) -> DataFrame:
+    digest = F.unhex(F.sha2(F.to_json(F.struct("metric", "labels")), 256))
+    parsed = rows.withColumn("labels", parse_labels(F.col("spelling"))).withColumn("series", digest)
+    return parsed.select(*rows.columns, fence("labels", "series"))
+
+
 def _ticks_in(span: timedelta, step: timedelta) -> int:
     if span < step or span % step:
         raise ValueError(f"a span of {span} is not a multiple of the step, {step}")
@@ -176,12 +196,10 @@ def _on_ticks(series: DataFrame, width: int, step: timedelta, now: datetime | No
     length = width * _SPANS_PER_STRETCH
     own, tick = F.col("_own_tick"), F.col("_tick")
     stretches = F.sequence(F.floor(own / length), F.floor((own + (width - 1)) / length))
-    in_order = Window.partitionBy("_shard", "metric", "series", "_stretch").orderBy("ts")
+    in_order = Window.partitionBy("series", "_stretch").orderBy("ts")
     rows = (
         series.withColumn("_own_tick", next_tick("ts", step))
         .withColumn("_stretch", F.explode(stretches))
-        # Label text begins alike in most series; a leading hash makes the sort compare less.
-        .withColumn("_shard", F.xxhash64("metric", "series", "_stretch"))
         .withColumn("_previous_value", F.lag("sample_value").over(in_order))
         .withColumn("_until", F.least(F.lead(own).over(in_order), own + width))
         .withColumn("_tick", F.explode(F.sequence(own, F.greatest(own, F.col("_until") - 1))))

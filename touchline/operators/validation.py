@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.jsontext import fields, read_message
+from touchline.functions.jsontext import fields, parse_messages
 from touchline.functions.uuids import canonical_uuid
 from touchline.operators.messages import (
     ENGAGEMENT_FIELDS,
@@ -45,8 +45,8 @@ BAD_MINUTE = "must be between 0 and 120"
 
 def parse_match_requests(requests: DataFrame) -> DataFrame:
     """One typed row per posted match event, and whether its body was ``readable``."""
-    parsed = requests.select("request_id", "received_at", read_message(F.col("body"), MATCH_MESSAGE))
-    return parsed.withColumns(match_columns(F.col("message"))).drop("message")
+    parsed = parse_messages(requests, "body", MATCH_MESSAGE)
+    return parsed.withColumns(match_columns(F.col("message"))).drop("body", "message")
 
 
 def validate_match_events(parsed: DataFrame) -> DataFrame:
@@ -84,10 +84,9 @@ def parse_engagement_batches(requests: DataFrame) -> DataFrame:
     A body that is not ``readable``, or has no elements, gives one row with a null index. One
     wrongly typed field makes the whole body unreadable.
     """
-    body = read_message(F.col("body"), {"events": [ENGAGEMENT_FIELDS]})
     elements = F.posexplode_outer(F.when(F.col("readable"), F.col("message.events")))
     return (
-        requests.select("request_id", "received_at", body)
+        parse_messages(requests, "body", {"events": [ENGAGEMENT_FIELDS]})
         .select("request_id", "received_at", "readable", elements.alias("element_index", "element"))
         .withColumns(message_columns(fields(F.col("element"), ENGAGEMENT_FIELDS)))
         .drop("element")

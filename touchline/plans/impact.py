@@ -16,8 +16,12 @@ def game_event_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_game_event_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many viewers each kind of event reaches over a whole match."""
-    return impact.approx_game_event_impact(*read_tables(spark, data_dir, *_BOTH))
+    """Estimate how many viewers each kind of event reaches over a whole match.
+
+    Callers should allow for 5%. At present the count is exact: one bit per event type and user is
+    cheaper to keep than one sketch per event type.
+    """
+    return impact.event_type_reach(*read_tables(spark, data_dir, *_BOTH))
 
 
 def event_type_lift(spark: SparkSession, data_dir: str) -> DataFrame:

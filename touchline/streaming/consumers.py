@@ -45,7 +45,10 @@ def consume(
     """Decode each batch once. Rows with a ``reason`` go to ``rejects``, others to every writer."""
 
     def handle(rows: DataFrame, batch: Batch) -> None:
-        with cached(decode(rows)) as decoded:
+        # Only rejects are kept with their raw text, which would otherwise be half of the cache.
+        raw = [name for name in ("key", "value", "line") if name in rows.columns]
+        slim = {name: F.when(F.col("reason").isNotNull(), F.col(name)) for name in raw}
+        with cached(decode(rows).withColumns(slim)) as decoded:
             side_by_side(
                 store.spark,
                 partial(store.table(rejects).append, messages.undecodable(decoded), batch),

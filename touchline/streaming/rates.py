@@ -32,7 +32,7 @@ COUNTER_RATES = Layout(
 
 _SAMPLES = Layout(
     "counter_rate_samples",
-    "metric string, series string, ts timestamp, sample_value double",
+    "metric string, series binary, ts timestamp, sample_value double",
     by_day("ts"),
     order=("ts",),
 )
@@ -51,7 +51,7 @@ def follow_counter_rates(
     rates, history = store.table(COUNTER_RATES), store.table(_SAMPLES)
 
     def handle(rows: DataFrame, batch: Batch) -> None:
-        with cached(select_series(rows).drop("labels")) as fresh:
+        with cached(select_series(rows)) as fresh:
             around = upkeep.read_near(history, fresh, "ts", SHORT_SPAN).unionByName(fresh)
             summed = monitoring.summed_rates(increases(around, [SHORT_SPAN], now=None), _KEY)
             touched = instants_reached(fresh, SHORT_SPAN, ["metric"])
