@@ -5,6 +5,8 @@ from pathlib import Path
 
 import pytest
 
+from tests.awkward import awkward_tables
+from tests.builders import deliver
 from touchline.session import build_session
 from touchline.sources.store import Store
 
@@ -33,6 +35,57 @@ def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def sample_dir(data_root):
+    """The sample tables at the middle scale."""
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_rows():
+    """Made-up rows for every input table, full of ties, boundaries and broken text."""
+    return awkward_tables(seed=1)
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(awkward_rows, tmp_path_factory):
+    """A data folder with the awkward rows."""
+    folder = tmp_path_factory.mktemp("awkward")
+    for name, rows in awkward_rows.items():
+        deliver(folder, name, rows)
+    return str(folder)
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def data_dir(request):
+    """Each of the two data folders in turn."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def inbox(tmp_path):
+    """An empty data folder."""
+    return str(tmp_path / "inbox")
+
+
+@pytest.fixture
+def settings(spark):
+    """A function that changes session settings until the end of the test."""
+    before = {}
+
+    def change(values):
+        for key, value in values.items():
+            before.setdefault(key, spark.conf.get(key, None))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     """An empty store."""

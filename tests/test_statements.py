@@ -1,15 +1,35 @@
-"""Every job that has an SQL statement returns what that statement says, on the sample tables."""
+"""Every job that has an SQL statement returns what that statement says."""
 
 import pytest
 
-from tests.compare import assert_same, duck
+from tests.compare import assert_same, duck, tuples
 from touchline.catalog import JOBS
 from touchline.plans.sql import stated_jobs, statement
 
+# The jobs that promise an order, with their sort columns; a minus sign means descending.
+ORDERS = {
+    "events_per_minute": "match_id clock_minute event_type",
+    "engagement_clock_timeline": "match_id clock_minute",
+    "engagement_distribution": "match_id -engagement_count",
+    "reaction_breakdown": "match_id -reaction_count",
+    "peak_engagement": "match_id busy_rank",
+    "viewer_retention": "match_id game_minute",
+    "game_event_impact": "-engagement_triggered",
+    "request_rate": "-requests_per_second",
+    "error_rate": "-error_rate_percent",
+    "response_times": "-avg_ms",
+}
+
 
 @pytest.mark.parametrize("name", stated_jobs())
-def test_job_matches_its_statement(spark, data_root, name):
-    data_dir = data_root / "sf0.01"
+def test_job_matches_its_statement(spark, data_dir, name):
     expected = duck(data_dir, statement(name))
     assert expected.num_rows > 0
-    assert_same(JOBS[name](spark, str(data_dir)), expected)
+    result = JOBS[name](spark, data_dir).toArrow()
+    assert_same(result, expected)
+    if name in ORDERS:
+        keys = [
+            (column.lstrip("-"), "descending" if column.startswith("-") else "ascending")
+            for column in ORDERS[name].split()
+        ]
+        assert tuples(result) == tuples(result.sort_by(keys))

@@ -65,8 +65,10 @@ def training_personas(examples: DataFrame) -> list[str]:
     return [row.tagged_persona for row in commonest]
 
 
-def fit(examples: DataFrame, personas: list[str]) -> PipelineModel:
-    """A multinomial logistic regression on the training users, which answers with a persona."""
+def fit(examples: DataFrame, personas: list[str]) -> PipelineModel | None:
+    """A multinomial logistic regression on the training users; None if there are none."""
+    if not personas:
+        return None
     label = F.array_position(F.lit(personas), F.col("tagged_persona")) - 1
     labelled = only(examples, TRAIN).withColumn("label", label).where("label >= 0")
     learner = LogisticRegression(family="multinomial", regParam=0.01, maxIter=50, tol=1e-4)

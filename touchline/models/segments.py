@@ -52,7 +52,10 @@ def fit_segments(points: DataFrame, count: int = SEGMENTS, max_steps: int = 300)
     """
     if points.isEmpty():
         return []
-    k_means = KMeans(k=count, seed=_SEED, weightCol="users", maxIter=max_steps, tol=_TOLERANCE)
+    # The block solver fails when there are fewer distinct points than centres.
+    k_means = KMeans(
+        k=count, seed=_SEED, weightCol="users", maxIter=max_steps, tol=_TOLERANCE, solver="row"
+    )
     model = k_means.fit(points.withColumn("features", array_to_vector("profile")))
     centres = [centre.tolist() for centre in model.clusterCenters()]
     for _ in range(max_steps):

@@ -78,6 +78,28 @@ def approx_viewer_retention(engagements: DataFrame) -> DataFrame:
     return _retention(engagements, estimate(sketch_of("user_id")))
 
 
+def cohort_retention(engagements: DataFrame, every: int = 15) -> DataFrame:
+    """Of the users who first showed in each period of a match, how many lasted into each later one.
+
+    Periods are ``every`` game minutes long and named by their first. Unlike
+    :func:`viewer_retention` this follows the same people, so a curve starts at 100 and never rises.
+    """
+    period = F.col("game_minute") - F.col("game_minute") % every
+    stays = engagements.groupBy("match_id", "user_id").agg(
+        F.min(period).alias("cohort_minute"), F.max(period).alias("last_minute")
+    )
+    cohort = ["match_id", "cohort_minute"]
+    return (
+        stays.groupBy(*cohort, "last_minute")
+        .count()
+        .withColumn("game_minute", F.explode(F.sequence("cohort_minute", "last_minute", F.lit(every))))
+        .groupBy(*cohort, "game_minute")
+        .agg(F.sum("count").alias("viewers"))
+        .withColumn("cohort_size", F.max("viewers").over(Window.partitionBy(*cohort)))
+        .withColumn("retained_pct", F.col("viewers") * 100.0 / F.col("cohort_size"))
+    )
+
+
 def presence_changes(engagements: DataFrame) -> DataFrame:
     """Changes to ``viewers``: 1 at a user's first game minute in a match, -1 after the last."""
     stays = engagements.groupBy("match_id", "user_id").agg(

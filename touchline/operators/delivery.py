@@ -6,7 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.times import millis_between
+from touchline.operators.coverage import first_flushes
 from touchline.operators.ordered import COPIES, copies_where, exact_percentiles, frequencies
+from touchline.operators.shaping import look_up
+from touchline.sources.topics import POSITION
 from touchline.vocabulary import ENGAGEMENTS_ENDPOINT, EVENTS_ENDPOINT
 
 # The answers that a sender counts as success.
@@ -46,13 +49,8 @@ def consumer_lag(records: DataFrame, flushes: DataFrame) -> DataFrame:
         F.min("record_offset").alias("earliest_offset"),
         F.max("record_offset").alias("latest_offset"),
     )
-    progress = (
-        flushes.where(F.col("outcome") == "success")
-        .groupBy(*_PARTITION)
-        .agg(F.max("last_offset").alias("processed_offset"))
-    )
     reached = F.coalesce("processed_offset", F.col("earliest_offset") - 1)
-    return ends.join(progress, _PARTITION, "left").select(
+    return ends.join(_progress(flushes), _PARTITION, "left").select(
         *_PARTITION,
         "latest_offset",
         "processed_offset",
@@ -60,6 +58,27 @@ def consumer_lag(records: DataFrame, flushes: DataFrame) -> DataFrame:
     )
 
 
+def consumer_gaps(records: DataFrame, flushes: DataFrame) -> DataFrame:
+    """Per partition that has any, the records that the consumer went past without storing them.
+
+    They lie behind its furthest successful flush, so the lag does not show them, yet no
+    successful flush covers them.
+    """
+    stored = first_flushes(records, flushes.where(F.col("outcome") == "success"))
+    unstored = records.join(stored, list(POSITION), "left_anti")
+    return (
+        look_up(unstored, _progress(flushes), _PARTITION, "inner")
+        .where("record_offset <= processed_offset")
+        .groupBy(*_PARTITION)
+        .agg(
+            F.count("*").alias("skipped_records"),
+            F.min("record_offset").alias("first_offset"),
+            F.max("record_offset").alias("last_offset"),
+            F.min("arrived_at").alias("oldest_arrival"),
+        )
+    )
+
+
 def arrival_lateness(decoded: DataFrame) -> DataFrame:
     """Per topic and match, how long decoded messages took to reach the broker.
 
@@ -80,3 +99,8 @@ def arrival_lateness(decoded: DataFrame) -> DataFrame:
         copies_where(late >= 120_000).alias("later"),
         F.max(late).alias("max_ms"),
     ).select(*keys, "record_count", "early", "under_1s", "under_2m", "later", "p99_ms", "max_ms")
+
+
+def _progress(flushes: DataFrame) -> DataFrame:
+    successes = flushes.where(F.col("outcome") == "success").groupBy(*_PARTITION)
+    return successes.agg(F.max("last_offset").alias("processed_offset"))

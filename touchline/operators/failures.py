@@ -9,7 +9,7 @@ from touchline.functions.headers import header_byte, make_headers, one_byte
 from touchline.functions.jsontext import TEXT, parse_messages, with_object
 from touchline.functions.times import format_rfc3339
 from touchline.operators import messages
-from touchline.operators.shaping import look_up
+from touchline.operators.coverage import first_flushes
 from touchline.sources import schemas
 from touchline.sources.topics import DEAD, POSITION, RETRY
 
@@ -23,38 +23,11 @@ _ENVELOPE = {
     **dict.fromkeys(("failed_at", "reason", "event_id", "match_id", "event_type"), TEXT),
 }
 
-# Offset ranges are matched through aligned blocks of 1, 64, 64^2, ... offsets.
-_LEVEL_BITS = 6
-_PARTITION = ["topic", "partition_id"]
-
 
 def in_failed_flushes(records: DataFrame, flushes: DataFrame) -> DataFrame:
-    """The records that a failed flush covers, each once, with the earliest one's ``failed_at``.
-
-    A join on the range would test every record of a partition against every flush. Instead each
-    range is tiled with a few aligned blocks, equal blocks are merged, and a record looks up the
-    one block of each size that holds it. Neither long nor overlapping ranges multiply rows.
-    """
-    failed = flushes.where("outcome = 'error' AND first_offset <= last_offset")
-    length = F.col("last_offset").cast("double") - F.col("first_offset") + 1
-    failed = failed.withColumn("top_shift", F.least(F.log2(length).cast("int"), F.lit(62)))
-    shifts = F.explode(F.sequence(F.lit(0), "top_shift", F.lit(_LEVEL_BITS)))
-    blocks = (
-        failed.withColumn("shift", shifts)
-        .withColumn("block", F.explode(_outer_blocks()))
-        .groupBy(*_PARTITION, "shift", "block")
-        .agg(F.min("flushed_at").alias("failed_at"))
-    )
-    deepest = failed.select(F.coalesce(F.max("top_shift"), F.lit(0))).scalar()
-    covered = (
-        records.select(*POSITION, deepest.alias("top_shift"))
-        .withColumn("shift", shifts)
-        .withColumn("block", F.expr("shiftright(record_offset, shift)"))
-        .transform(look_up, blocks, [*_PARTITION, "shift", "block"], "inner")
-        .groupBy(*POSITION)
-        .agg(F.min("failed_at").alias("failed_at"))
-    )
-    return records.join(covered, list(POSITION))
+    """The records that a failed flush covers, each once, with the earliest one's ``failed_at``."""
+    covered = first_flushes(records, flushes.where(F.col("outcome") == "error"))
+    return records.join(covered.withColumnRenamed("flushed_at", "failed_at"), list(POSITION))
 
 
 def route_retries(failed: DataFrame, max_retries: int = MAX_RETRIES) -> DataFrame:
@@ -126,17 +99,3 @@ def recoverable_events(candidates: DataFrame, stored: DataFrame) -> DataFrame:
         *(f"first.{name}" for name in content),
         F.coalesce("outcome", F.lit("inserted")).alias("outcome"),
     )
-
-
-def _outer_blocks() -> Column:
-    """The first and last 64 blocks of one size that lie wholly in a flush's range.
-
-    Whatever lies between them is covered by blocks of the next size.
-    """
-    mask = "(shiftleft(1L, shift) - 1)"
-    first = F.expr(f"shiftright(first_offset, shift) + if((first_offset & {mask}) = 0, 0, 1)")
-    last = F.expr(f"shiftright(last_offset, shift) - if((last_offset & {mask}) = {mask}, 0, 1)")
-    reach = F.least(F.try_subtract(last, first), F.lit(2**_LEVEL_BITS - 1))
-    return F.when(
-        first <= last, F.array_union(F.sequence(first, first + reach), F.sequence(last - reach, last))
-    )

@@ -38,9 +38,9 @@ _OPENS, _ENGAGES, _CLOSES = 0, 1, 2
 _PARTS_PER_EVENT = 4
 
 
-def instant_tallies(engagements: DataFrame) -> DataFrame:
+def instant_tallies(engagements: DataFrame, *also_by: str) -> DataFrame:
     """``engagements`` and ``reactions`` per match, game minute and instant."""
-    return engagements.groupBy(*_MINUTE, "ts").agg(
+    return engagements.groupBy(*_MINUTE, "ts", *also_by).agg(
         F.count("*").alias("engagements"),
         F.count_if(F.col("engagement_type") == "reaction").alias("reactions"),
     )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.times import HOUR, instant, last_tick, next_tick, tick_time
 from touchline.operators.series import SCRAPE_INTERVAL
+from touchline.operators.shaping import stack
 
 # Upper bounds of the service's histograms; each also has the bucket '+Inf'.
 REQUEST_SECONDS = ("0.005", "0.01", "0.025", "0.05", "0.1", "0.25", "0.5", "1", "2.5", "5", "10")
@@ -76,3 +77,29 @@ def histogram_series(
         "observations",
         (F.col("total") / per_unit).alias("total"),
     )
+
+
+def consumer_counters(flushes: DataFrame, scrapes: Scrapes) -> DataFrame:
+    """The consumers' counters of flushes, and of the records in them, by topic and outcome."""
+    counters = {"batches_total": F.count("*"), "records_total": F.sum(_batch_rows())}
+    timed = flushes.withColumnRenamed("flushed_at", "ts")
+    return counter_series(timed, ["topic", "outcome"], scrapes, counters)
+
+
+def topic_histograms(records: DataFrame, flushes: DataFrame, scrapes: Scrapes) -> DataFrame:
+    """Histograms by topic of message sizes, rows per flush and flush durations."""
+    records = records.withColumnRenamed("arrived_at", "ts")
+    flushes = flushes.withColumnRenamed("flushed_at", "ts")
+    histograms = {
+        "message_size_bytes": (records, F.coalesce(F.length("value"), F.lit(0)), MESSAGE_BYTES, 1),
+        "batch_rows": (flushes, _batch_rows(), BATCH_ROWS, 1),
+        "flush_duration_seconds": (flushes, F.col("duration_ms"), FLUSH_SECONDS, 1000),
+    }
+    return stack(*(
+        histogram_series(rows, ["topic"], scrapes, *measured).select(F.lit(name).alias("histogram"), "*")
+        for name, (rows, *measured) in histograms.items()
+    ))
+
+
+def _batch_rows() -> Column:
+    return F.greatest(F.col("last_offset") - F.col("first_offset") + 1, F.lit(0))

@@ -141,9 +141,9 @@ def histogram_mean(samples: DataFrame, now: datetime) -> DataFrame:
     metrics = [f"{h}_{part}" for h in (REQUEST_SECONDS, MESSAGE_BYTES) for part in ("sum", "count")]
     metric = F.col("metric")
     is_latency = metric.startswith(REQUEST_SECONDS)
-    series = select_series(samples, metrics).withColumns({
+    series = select_series(samples, metrics, ["path", "topic"]).withColumns({
         "histogram": F.when(is_latency, REQUEST_SECONDS).otherwise(MESSAGE_BYTES),
-        "label_value": F.when(is_latency, label("path")).otherwise(label("topic")),
+        "label_value": F.when(is_latency, F.col("path")).otherwise(F.col("topic")),
     })
     count_rate = F.sum(F.when(metric.endswith("_count"), F.col("rate")))
     sum_rate = F.sum(F.when(metric.endswith("_sum"), F.col("rate")))

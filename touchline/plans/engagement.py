@@ -110,6 +110,11 @@ def approx_viewer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.approx_viewer_retention(_engagements(spark, data_dir))
 
 
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the viewers who came in each quarter hour of a match through the later ones."""
+    return audience.cohort_retention(_engagements(spark, data_dir))
+
+
 def persona_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the mix of actions behind each persona tag."""
     return audience.persona_mix(_engagements(spark, data_dir))

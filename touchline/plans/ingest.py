@@ -41,6 +41,17 @@ def accept_engagement_batches(
     return store.table(front_door.RECEIPTS).read().drop("received_at")
 
 
+def validate_match_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how the front door would answer each posted match event, without publishing any."""
+    parsed = validation.parse_match_requests(read_table(spark, data_dir, "match_requests"))
+    return validation.match_answers(validation.validate_match_events(parsed)).drop("received_at")
+
+
+def ingest_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the receipt that each posted batch of viewer actions would get, without publishing."""
+    return validation.ingest_receipts(_checked_actions(spark, data_dir)).drop("received_at")
+
+
 def validate_engagements(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
@@ -52,8 +63,7 @@ def validate_engagements(
     verdict = ("request_id", "element_index", "error_field", "error_message")
     identity = ("event_id", "match_id", "user_id", "session_id", "engagement_type")
     repaired = ("related_game_event_id", "game_minute", "device_type", "ts")
-    parsed = validation.parse_engagement_batches(read_table(spark, data_dir, "engagement_requests"))
-    shown = validation.validate_engagements(parsed).select(*verdict, *identity, *repaired)
+    shown = _checked_actions(spark, data_dir).select(*verdict, *identity, *repaired)
     with cached(shown):
         return stack(*side_by_side(
             spark,
@@ -65,9 +75,8 @@ def validate_engagements(
 def rejection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count what the front door turns away by endpoint and check, to find broken senders."""
     events = validation.parse_match_requests(read_table(spark, data_dir, "match_requests"))
-    actions = validation.parse_engagement_batches(read_table(spark, data_dir, "engagement_requests"))
     return validation.rejection_summary(
-        validation.validate_match_events(events), validation.validate_engagements(actions)
+        validation.validate_match_events(events), _checked_actions(spark, data_dir)
     )
 
 
@@ -156,3 +165,8 @@ def engagement_requests_to_peaks(
         pace=pace,
     )
     return rollups.peak_engagement(store.table(per_minute.layout).read(), per_minute)
+
+
+def _checked_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    requests = read_table(spark, data_dir, "engagement_requests")
+    return validation.validate_engagements(validation.parse_engagement_batches(requests))

@@ -16,8 +16,9 @@ from touchline.operators.panels import compute_panels
 from touchline.operators.shaping import stack
 from touchline.plans import EXPORT_TIME
 from touchline.sources.fanout import cached, side_by_side
-from touchline.sources.inputs import read_table
+from touchline.sources.inputs import read_table, read_tables
 from touchline.sources.store import Store
+from touchline.sources.topics import records_from_export
 
 
 def counter_series(spark: SparkSession, data_dir: str, *, now: datetime = EXPORT_TIME) -> DataFrame:
@@ -44,6 +45,23 @@ def histogram_series(
     ).withColumnsRenamed({"observations": "request_count", "total": "sum_seconds"})
 
 
+def consumer_counter_series(
+    spark: SparkSession, data_dir: str, *, now: datetime = EXPORT_TIME
+) -> DataFrame:
+    """Turn the consumers' flushes into counters of batches and records for the last hour."""
+    flushes = read_table(spark, data_dir, "consumer_flushes")
+    return instruments.consumer_counters(flushes, Scrapes(now))
+
+
+def topic_histogram_series(
+    spark: SparkSession, data_dir: str, *, now: datetime = EXPORT_TIME
+) -> DataFrame:
+    """Turn message sizes, batch sizes and flush times into histograms for the last hour."""
+    export, flushes = read_tables(spark, data_dir, "topic_records", "consumer_flushes")
+    scrapes = Scrapes(now, interval=MINUTE)
+    return instruments.topic_histograms(records_from_export(export), flushes, scrapes)
+
+
 def latest_values(spark: SparkSession, data_dir: str, *, now: datetime = EXPORT_TIME) -> DataFrame:
     """Give the current value of every series, with health gauges as UP or DOWN."""
     return monitoring.latest_values(_samples(spark, data_dir), now)

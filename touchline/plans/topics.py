@@ -74,6 +74,12 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.consumer_lag(_records(spark, data_dir), flushes)
 
 
+def consumer_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find records that the consumer went past without storing them, which its lag hides."""
+    flushes = read_table(spark, data_dir, "consumer_flushes")
+    return delivery.consumer_gaps(_records(spark, data_dir), flushes)
+
+
 def delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each match's uploads as their senders saw them."""
     return delivery.delivery_report(read_table(spark, data_dir, "sender_calls"))
@@ -143,7 +149,7 @@ def _route_failures(spark: SparkSession, data_dir: str, out_dir: str | None, pac
     store = Store(spark, out_dir)
     router = retries.Router(store, store.topic(RETRY), store.topic(DEAD))
     flushes = stream_table(spark, data_dir, "consumer_flushes", pace.batch_size)
-    records = _records(spark, data_dir, EVENTS, RETRY)
+    records = partial(_records, spark, data_dir, EVENTS, RETRY)
     run(retries.route_failed_flushes(flushes, records, router), pace=pace)
     return store.table(retries.ROUTED).read()
 

@@ -13,7 +13,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self._gateway = spark.sparkContext._gateway
+        self._hadoop_path = self._gateway.jvm.org.apache.hadoop.fs.Path
         configuration = spark.sparkContext._jsc.hadoopConfiguration()
         self._fs = self._hadoop_path(path).getFileSystem(configuration)
         self._made: set[str] = set()
@@ -32,12 +33,27 @@ class Folder:
             return []
         return sorted(each.getPath().getName() for each in self._fs.listStatus(self._locate(below)))
 
+    def last_name(self, below: str) -> str | None:
+        """The last of :meth:`names`, without fetching each one from the JVM."""
+        entries = self._fs.listStatus(self._locate(below)) if self.has(below) else []
+        if not len(entries):
+            return None
+        java = self._gateway.jvm.java
+        sortable = self._gateway.new_array(java.lang.Object, len(entries))
+        java.lang.System.arraycopy(entries, 0, sortable, 0, len(entries))
+        java.util.Arrays.sort(sortable)
+        return sortable[-1].getPath().getName()
+
+    def size(self, name: str) -> int:
+        """The bytes under an entry."""
+        return self._fs.getContentSummary(self._locate(name)).getLength()
+
     def create(self) -> None:
         """Make the folder if it is missing."""
         self._fs.mkdirs(self._locate("."))
 
     def new_name(self, prefix: str) -> str:
-        """A name that nothing has used. Only what lies under such names can be discarded."""
+        """A name that nothing has used, for something that this object is about to make."""
         name = prefix + uuid.uuid4().hex
         self._made.add(name)
         return name
@@ -65,7 +81,7 @@ class Folder:
         target = self._locate(name)
         self._fs.mkdirs(target.getParent())
         if not self.has(name) and self._fs.rename(self._locate(draft), target):
-            self._made.remove(draft)
+            self._made ^= {draft, name}
             return True
         if not self.has(name):
             raise OSError(f"cannot rename {self.child(draft)} to {self.child(name)}")
@@ -75,8 +91,9 @@ class Folder:
     def discard(self, name: str) -> bool:
         """Remove an entry if this object made it. Anything else stays, and the answer is False."""
         parts = name.split("/")
-        if parts[0] not in self._made or ".." in parts:
+        if self._made.isdisjoint((name, parts[0])) or ".." in parts:
             return False
+        self._made.discard(name)
         return self._fs.delete(self._locate(name), True)
 
     def _locate(self, name: str):

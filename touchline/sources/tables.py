@@ -14,6 +14,7 @@ import time
 from collections import Counter
 from collections.abc import Callable, Collection
 from datetime import timedelta
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +29,14 @@ MANIFESTS = "_manifests"
 # How long replaced files stay, so that queries which began before the change can finish.
 READER_GRACE = timedelta(hours=1)
 
-_COMMIT_LOCK = threading.Lock()
+# Appends merge a partition's small writes once there are this many.
+_SMALL_WRITES = 16
+_SMALL_BYTES = 128 * 2**20
+
+Transform = Callable[[DataFrame], DataFrame]
+
+# Folders by their name within the table, each with its partition if the table has any.
+_Folders = dict[str, int | None]
 
 
 class Batch(NamedTuple):
@@ -48,9 +56,13 @@ class ConcurrentChange(RuntimeError):
 
 class _Manifest(NamedTuple):
     version: int
-    folders: dict[str, int | None]
+    folders: _Folders
     batches: dict[str, int]
 
+    @property
+    def file(self) -> str:
+        return f"{MANIFESTS}/{self.version:012}.json"
+
     def holds(self, batch: Batch | None) -> bool:
         return batch is not None and self.batches.get(batch.stream, -1) >= batch.number
 
@@ -68,8 +80,10 @@ class Table:
         self.layout = layout
         self.schema = StructType.fromDDL(layout.schema)
         self._folder = Folder(spark, path)
+        self._size = cache(self._folder.size)
         self._manifest = _Manifest(0, {}, {})
         self._retired: dict[str, float] = {}
+        self._lock = threading.RLock()
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The table as it is now, or some of its partitions."""
@@ -87,10 +101,17 @@ class Table:
         """Whether a batch has been applied."""
         return self._latest().holds(batch)
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add rows."""
-        if not self.holds(batch):
-            self._commit(self._write(rows), [], batch)
+    def append(
+        self, rows: DataFrame, batch: Batch | None = None, combine: Transform | None = None
+    ) -> None:
+        """Add rows. Small writes that have piled up are then merged, as by :meth:`compact`."""
+        if self.holds(batch):
+            return
+        self._commit(self._write(rows), [], batch)
+        crowded = _crowded(self._latest().folders, _SMALL_WRITES)
+        small = {name: key for name, key in crowded.items() if self._size(name) < _SMALL_BYTES}
+        if piled_up := _crowded(small, _SMALL_WRITES):
+            self._rewrite(list(piled_up), combine, None)
 
     def replace(self, rows: DataFrame) -> None:
         """Make the rows the table's whole content."""
@@ -98,16 +119,16 @@ class Table:
         self._commit(self._write(rows), replaced, None)
 
     def rewrite(
-        self,
-        partitions: Collection[int],
-        change: Callable[[DataFrame], DataFrame],
-        batch: Batch | None = None,
+        self, partitions: Collection[int], change: Transform, batch: Batch | None = None
     ) -> None:
         """Replace the rows of some partitions by ``change`` of them; the rest is not touched."""
         if not self.holds(batch):
-            replaced = self._latest().select(partitions)
-            stored = self._load(replaced).select(*self.schema.names)
-            self._commit(self._write(change(stored)), replaced, batch)
+            self._rewrite(self._latest().select(partitions), change, batch)
+
+    def compact(self, combine: Transform | None = None) -> None:
+        """Rewrite each partition of several writes as one; ``combine`` may merge its rows."""
+        if scattered := _crowded(self._latest().folders, 2):
+            self._rewrite(list(scattered), combine, None)
 
     def drop(self, partitions: Collection[int]) -> None:
         """Take partitions out of the table without reading them."""
@@ -116,12 +137,15 @@ class Table:
 
     def vacuum(self, grace: timedelta = READER_GRACE) -> None:
         """Remove the files that this object wrote and replaced at least ``grace`` ago."""
-        for name, retired_at in list(self._retired.items()):
-            if time.monotonic() - retired_at >= grace.total_seconds():
-                self._retired.pop(name, None)
-                write = name.split("/")[0]
-                kept = [*self._manifest.folders, *self._retired]
-                self._folder.discard(name if any(k.startswith(write) for k in kept) else write)
+        with self._lock:
+            deadline = time.monotonic() - grace.total_seconds()
+            due = {name for name, since in self._retired.items() if since <= deadline}
+            self._retired = {name: self._retired[name] for name in self._retired.keys() - due}
+            kept = (self._manifest.file, *self._manifest.folders, *self._retired)
+            parents_in_use = {name.split("/")[0] for name in kept}
+            for name in due:
+                parent = name.split("/")[0]
+                self._folder.discard(name if parent in parents_in_use else parent)
 
     def leftovers(self) -> list[str]:
         """Folders outside the table: replaced or abandoned ones, and writes under way."""
@@ -141,7 +165,11 @@ class Table:
         paths = [self._folder.child(name) for name in folders]
         return reader.format(self.layout.file_format).load(paths).drop("write")
 
-    def _write(self, rows: DataFrame) -> dict[str, int | None]:
+    def _rewrite(self, folders: list[str], change: Transform | None, batch: Batch | None) -> None:
+        stored = self._load(folders).select(*self.schema.names)
+        self._commit(self._write(change(stored) if change else stored), folders, batch)
+
+    def _write(self, rows: DataFrame) -> _Folders:
         layout = self.layout
         given = [c for c in self.schema.names if c not in layout.optional or c in rows.columns]
         rows, partition = rows.select(*given).to(self.schema), []
@@ -159,7 +187,7 @@ class Table:
         writer.save(self._folder.child(write))
         return self._leaves(write)
 
-    def _leaves(self, write: str) -> dict[str, int | None]:
+    def _leaves(self, write: str) -> _Folders:
         if self.layout.partitioning is None:
             return {write: None}
         prefix = f"{self.layout.partitioning.name}="
@@ -167,27 +195,30 @@ class Table:
         return {f"{write}/{name}": int(name.removeprefix(prefix)) for name in names}
 
     def _latest(self) -> _Manifest:
-        manifest = self._manifest
-        version = manifest.version or max(map(int, self._folder.names(MANIFESTS)), default=0)
-        while self._folder.has(f"{MANIFESTS}/{version + 1}"):
-            version += 1
-        if version > manifest.version:
-            text = self._folder.read_text(f"{MANIFESTS}/{version}")
-            manifest = self._manifest = _Manifest(**json.loads(text))
-        return manifest
-
-    def _commit(self, added: dict[str, int | None], removed: list[str], batch: Batch | None) -> None:
+        with self._lock:
+            name = self._folder.last_name(MANIFESTS)
+            if name is not None and not self._manifest.file.endswith(name):
+                text = self._folder.read_text(f"{MANIFESTS}/{name}")
+                self._manifest = _Manifest(**json.loads(text))
+            return self._manifest
+
+    def _commit(self, added: _Folders, removed: list[str], batch: Batch | None) -> None:
         gone = set(removed)
-        with _COMMIT_LOCK:
+        with self._lock:
             while not (old := self._latest()).holds(batch):
                 if not gone <= old.folders.keys():
                     raise ConcurrentChange(self._folder.path)
                 kept = {name: key for name, key in old.folders.items() if name not in gone}
                 batches = old.batches | ({batch.stream: batch.number} if batch else {})
                 new = _Manifest(old.version + 1, kept | added, batches)
-                text = json.dumps(new._asdict())
-                if self._folder.publish_text(f"{MANIFESTS}/{new.version}", text):
+                if self._folder.publish_text(new.file, json.dumps(new._asdict())):
                     self._manifest = new
-                    self._retired |= dict.fromkeys(gone, time.monotonic())
+                    self._retired |= dict.fromkeys([*gone, old.file], time.monotonic())
                     break
-        self.vacuum()
+            self.vacuum()
+
+
+def _crowded(folders: _Folders, count: int) -> _Folders:
+    """The folders of the partitions that have at least ``count`` of them."""
+    writes = Counter(folders.values())
+    return {name: key for name, key in folders.items() if writes[key] >= count}

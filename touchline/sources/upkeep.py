@@ -1,41 +1,46 @@
-"""Keeping maintained tables current: merges, upserts, compaction and expiry."""
+"""Keeping maintained tables current: reading what a batch needs, merges, upserts and expiry."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import operator
+from collections.abc import Sequence
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.times import SECOND, floor_time, instant, micros
-from touchline.sources.tables import Batch, Table
+from touchline.functions.fence import fence
+from touchline.functions.times import SECOND, floor_time, instant, last_tick, micros
+from touchline.sources.tables import Batch, Table, Transform
 
-Transform = Callable[[DataFrame], DataFrame]
-
-# Streams compact a partition once this many batches have added to it.
-COMPACT_AFTER = 16
-
-# The most match ids that are written into a scan's filter.
+# The most match ids, and stretches of time, that are written into a scan's filter.
 _LISTED_MATCHES = 1000
+_LISTED_SPANS = 32
 
 
 def read_near(
-    table: Table, rows: DataFrame, column: str, reach: timedelta = timedelta(0)
+    table: Table, rows: DataFrame, keys: Sequence[str], reach: timedelta = timedelta(0)
 ) -> DataFrame:
-    """At least the stored rows within ``reach``, less than half a day, of the times in a column.
+    """At least the stored rows that have the keys of one of ``rows``, within ``reach`` of its time.
 
-    Only the partitions around those times are opened, and only that stretch of each is kept. A
-    live batch with a few late rows thus reads a few minutes of a few days.
+    The time is the column that the table is partitioned by, and ``reach`` is under half a day.
+    Only the partitions and row groups around those times are read, so the cost follows the batch
+    and not the history. The rows should be cached.
     """
-    spans = _spans(table, rows, column, reach)
+    column = table.layout.partitioning.source
+    spans = _spans(table, rows, reach)
+    stored = table.read(spans)
     if not spans:
-        return table.read([])
-    partitioning = table.layout.partitioning
-    by_partition = F.map_from_arrays(F.lit(list(spans)), F.lit(list(spans.values())))
-    span = by_partition[F.col(partitioning.name)]
-    near = table.scan(spans).where(F.unix_micros(partitioning.source).between(span[0], span[1]))
-    return near.drop(partitioning.name)
+        return stored
+    if len(spans) <= _LISTED_SPANS:
+        edges = [[F.timestamp_micros(F.lit(edge)) for edge in span] for span in spans.values()]
+        stored = stored.where(reduce(operator.or_, (F.col(column).between(*e) for e in edges)))
+    slot = last_tick(column, reach or SECOND)
+    around = rows.select(*keys, F.explode(F.sequence(slot - 1, slot + 1)).alias("_slot")).distinct()
+    # Behind the fence both sides are shuffled afresh, which lets Spark split a hot slot.
+    around = around.select(fence(*around.columns))
+    return stored.withColumn("_slot", slot).join(around, around.columns, "left_semi").drop("_slot")
 
 
 def read_matches(table: Table, rows: DataFrame) -> DataFrame:
@@ -77,13 +82,6 @@ def upsert(table: Table, rows: DataFrame, key: Sequence[str], batch: Batch | Non
         )
 
 
-def compact(table: Table, combine: Transform | None = None, min_writes: int = 2) -> None:
-    """Rewrite each partition made of ``min_writes`` writes or more as one, combining its rows."""
-    crowded = [key for key, writes in table.partitions().items() if writes >= min_writes]
-    if crowded:
-        table.rewrite(crowded, combine or (lambda stored: stored))
-
-
 def expire(table: Table, now: datetime) -> None:
     """Take out the rows whose time, cut to seconds, plus the time to live is not after ``now``.
 
@@ -105,10 +103,10 @@ def _touched(table: Table, rows: DataFrame, key: Sequence[str]) -> set[int]:
     if column not in key:
         stored = read_matches(table, rows).join(rows, list(key), "left_semi")
         times = times.union(stored.select(column))
-    return set(_spans(table, times, column, timedelta(0)))
+    return set(_spans(table, times, timedelta(0)))
 
 
-def _spans(table: Table, rows: DataFrame, column: str, reach: timedelta) -> dict[int, list[int]]:
+def _spans(table: Table, rows: DataFrame, reach: timedelta) -> dict[int, list[int]]:
     """For each stored partition near the rows, the first and last epoch microsecond of interest.
 
     At most one row per stored partition is collected, whatever the number of rows.
@@ -116,6 +114,7 @@ def _spans(table: Table, rows: DataFrame, column: str, reach: timedelta) -> dict
     stored = table.partitions()
     if not stored:
         return {}
+    column = table.layout.partitioning.source
     start, end = F.unix_micros(column) - micros(reach), F.unix_micros(column) + micros(reach)
     keys = [table.layout.partitioning.key(F.timestamp_micros(edge)) for edge in (start, end)]
     spans = (

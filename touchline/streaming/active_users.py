@@ -47,12 +47,11 @@ def follow_active_users(engagements: DataFrame, store: Store) -> Job:
     def handle(rows: DataFrame, batch: Batch) -> None:
         seen = rows.groupBy("match_id", "user_id", floor_time("ts", MINUTE).alias("minute"))
         with cached(seen.agg(F.count("*").alias("engagements"))) as fresh:
-            earlier = upkeep.read_near(sightings, fresh, "minute", WINDOW)
+            earlier = upkeep.read_near(sightings, fresh, ["match_id", "user_id"], WINDOW)
             with cached(_gains(fresh, earlier)) as gains:
                 upkeep.merge(windows, gains, _KEY, _add_up, batch)
             # Last, so that a batch which is taken again still finds its users new.
             sightings.append(fresh, batch)
-        upkeep.compact(sightings, lambda stored: stored.distinct(), upkeep.COMPACT_AFTER)
 
     return Job("follow_active_users", engagements.select("match_id", "user_id", "ts"), handle, store)
 

@@ -37,8 +37,16 @@ def dedupe_engagements(
     else:
         watermarked = thinned.withWatermark("ts", f"{horizon.total_seconds()} seconds")
         unseen = watermarked.dropDuplicatesWithinWatermark(["event_id"])
-    write = store.table(ENGAGEMENT_EVENTS).append
-    return Job("dedupe_engagements", unseen, write, store, _STATE_ON_DISK)
+    table = store.table(ENGAGEMENT_EVENTS)
+
+    def handle(rows: DataFrame, batch: Batch) -> None:
+        if table.holds(batch):
+            # A replayed batch must still be computed, or the state would not learn its ids.
+            rows.write.format("noop").mode("append").save()
+        else:
+            table.append(rows, batch)
+
+    return Job("dedupe_engagements", unseen, handle, store, _STATE_ON_DISK)
 
 
 def _thin_out(engagements: DataFrame) -> DataFrame:

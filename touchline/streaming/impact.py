@@ -12,7 +12,7 @@ from touchline.sources import upkeep
 from touchline.sources.fanout import cached
 from touchline.sources.layouts import Layout, by_day
 from touchline.sources.store import Store
-from touchline.sources.tables import Batch
+from touchline.sources.tables import Batch, Table
 from touchline.streaming.jobs import Job
 
 EVENT_RESPONSES = Layout(
@@ -43,20 +43,24 @@ def correlate_streams(events: DataFrame, engagements: DataFrame, store: Store) -
     responses, tallies = store.table(EVENT_RESPONSES), store.table(_TALLIES)
     is_event = F.col("event_id").isNotNull()
 
+    def near(table: Table, rows: DataFrame) -> DataFrame:
+        return upkeep.read_near(table, rows, ["match_id"], RESPONSE_WINDOW)
+
     def handle(rows: DataFrame, batch: Batch) -> None:
-        with cached(rows), cached(instant_tallies(rows.where(~is_event))) as new_tallies:
-            old_events = upkeep.read_near(responses, rows, "ts", RESPONSE_WINDOW).select(*_EVENT)
-            new_events = rows.where(is_event).select(*_EVENT).distinct().subtract(old_events)
-            old_tallies = upkeep.read_near(tallies, rows.where(is_event), "ts", RESPONSE_WINDOW)
+        # One aggregation tallies the actions and folds resent events.
+        with cached(instant_tallies(rows, "event_id", "event_type")) as folded:
+            arrived = folded.where(is_event).select(*_EVENT)
+            new_tallies = folded.where(~is_event).drop("event_id", "event_type")
+            old_events = near(responses, folded).select(*_EVENT)
+            new_events = arrived.join(old_events, _EVENT, "left_anti")
             parts = stack(
-                response_parts(new_events, old_tallies),
+                response_parts(new_events, near(tallies, arrived)),
                 response_parts(stack(new_events, old_events), new_tallies),
             )
             with cached(_add_up(parts)) as gains:
                 upkeep.merge(responses, gains, _EVENT, _add_up, batch)
             # Last, so that a batch which is taken again is not among the earlier actions.
             tallies.append(new_tallies, batch)
-        upkeep.compact(tallies, min_writes=upkeep.COMPACT_AFTER)
 
     both = stack(
         notable(events).select(*_EVENT),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
@@ -15,8 +16,13 @@ from touchline.functions.times import MILLISECOND
 from touchline.sources.store import Store
 from touchline.sources.tables import Batch
 
+logger = logging.getLogger(__name__)
+
 Handler = Callable[[DataFrame, Batch], None]
 
+# Set this, for instance from a signal handler, to have all awaited jobs stop cleanly.
+SHUTDOWN = threading.Event()
+
 _POLL_SECONDS = 0.05
 
 
@@ -100,6 +106,7 @@ class Job:
                 # The id lives as long as the saved progress does, and so do the batch numbers.
                 stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
                 self._handle(rows, Batch(f"{self.name}-{stream_id}", number))
+                logger.info("%s handled batch %d", self.name, number)
                 return
         # Returning would mark this batch as done. Wait in the JVM, where the stop interrupts it.
         spark.sparkContext._jvm.Thread.sleep(60_000)
@@ -116,10 +123,10 @@ def run(*jobs: Job, pace: Pace = CATCH_UP) -> None:
 
 
 def wait_for(*jobs: Job) -> None:
-    """Wait until all jobs have ended. If one fails or the process is told to exit, stop all."""
+    """Wait until all jobs have ended. If one fails, or on ``SHUTDOWN``, stop the others."""
     running = list(jobs)
     try:
-        while running:
+        while running and not SHUTDOWN.is_set():
             running = [job for job in running if not job.has_ended()]
     finally:
         for job in running:

@@ -52,13 +52,12 @@ def follow_counter_rates(
 
     def handle(rows: DataFrame, batch: Batch) -> None:
         with cached(select_series(rows)) as fresh:
-            around = upkeep.read_near(history, fresh, "ts", SHORT_SPAN).unionByName(fresh)
+            around = upkeep.read_near(history, fresh, ["metric"], SHORT_SPAN).unionByName(fresh)
             summed = monitoring.summed_rates(increases(around, [SHORT_SPAN], now=None), _KEY)
             touched = instants_reached(fresh, SHORT_SPAN, ["metric"])
             with cached(summed.join(touched, _KEY, "left_semi")) as changed:
                 upkeep.upsert(rates, changed, _KEY, batch)
             # Last, so that a batch which is taken again does not meet its own samples.
             history.append(fresh, batch)
-        upkeep.compact(history, min_writes=upkeep.COMPACT_AFTER)
 
     return Job("follow_counter_rates", samples.where(F.col("metric").isin(*metrics)), handle, store)

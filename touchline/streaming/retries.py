@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
@@ -74,15 +75,18 @@ class Router:
         return True
 
 
-def route_failed_flushes(flushes: DataFrame, records: DataFrame, router: Router) -> Job:
+def route_failed_flushes(
+    flushes: DataFrame, read_records: Callable[[], DataFrame], router: Router
+) -> Job:
     """Follow a stream of flushes, and route the match events that failed ones cover.
 
-    A record that has been routed is passed over when another failed flush covers it.
+    The topics' records are read afresh for each batch. One that has been routed is passed over
+    when another failed flush covers it.
     """
 
     def handle(rows: DataFrame, batch: Batch) -> None:
         routed_before = router.store.table(ROUTED).read()
-        covered = failures.in_failed_flushes(records, rows)
+        covered = failures.in_failed_flushes(read_records(), rows)
         fresh = covered.join(routed_before, list(POSITION), "left_anti")
         router.route(messages.decodable(messages.decode_match_events(fresh)), batch)
 

@@ -14,7 +14,6 @@ from touchline.sources.fanout import cached, side_by_side
 from touchline.sources.layouts import Layout, by_day, by_month
 from touchline.sources.store import Store
 from touchline.sources.tables import Batch
-from touchline.sources.upkeep import COMPACT_AFTER
 from touchline.streaming.jobs import Handler, Job
 
 _HOURLY_KEY = "hour_start timestamp, endpoint string, method string"
@@ -37,16 +36,15 @@ _LATENCY_COUNTS = Layout(
 )
 
 
-def rollup_writer(rollup: Rollup, store: Store, compact_after: int = COMPACT_AFTER) -> Handler:
+def rollup_writer(rollup: Rollup, store: Store) -> Handler:
     """A handler that adds a batch of engagements to a rollup as partial rows.
 
-    Nothing stored is read for that, however late the rows are. Readers merge the partial rows.
+    Nothing stored is read for that, however late the rows are. Partial rows are merged as they
+    pile up, and readers merge the rest.
     """
-    table = store.table(rollup.layout)
 
     def write(engagements: DataFrame, batch: Batch) -> None:
-        table.append(rollup.partials(engagements), batch)
-        upkeep.compact(table, rollup.compacted, compact_after)
+        store.table(rollup.layout).append(rollup.partials(engagements), batch, rollup.compacted)
 
     return write
 
@@ -54,17 +52,14 @@ def rollup_writer(rollup: Rollup, store: Store, compact_after: int = COMPACT_AFT
 def compact_rollups(store: Store, rollups: Sequence[Rollup] = ROLLUPS) -> None:
     """Leave one row per key in each rollup."""
     for rollup in rollups:
-        upkeep.compact(store.table(rollup.layout), rollup.compacted)
+        store.table(rollup.layout).compact(rollup.compacted)
 
 
 def maintain_engagement_rollups(
-    engagements: DataFrame,
-    store: Store,
-    rollups: Sequence[Rollup] = ROLLUPS,
-    compact_after: int = COMPACT_AFTER,
+    engagements: DataFrame, store: Store, rollups: Sequence[Rollup] = ROLLUPS
 ) -> Job:
     """Keep the rollups' tables current with a stream of engagements."""
-    writers = [rollup_writer(rollup, store, compact_after) for rollup in rollups]
+    writers = [rollup_writer(rollup, store) for rollup in rollups]
     dimensions = sorted({name for rollup in rollups for name in rollup.dimensions})
 
     def handle(rows: DataFrame, batch: Batch) -> None:
@@ -82,16 +77,14 @@ def maintain_api_hourly(api_events: DataFrame, store: Store) -> Job:
     keys that it touched are computed afresh from those.
     """
     counts, hourly = store.table(_LATENCY_COUNTS), store.table(API_HOURLY)
-    key = list(requests.HOURLY_KEY)
 
     def handle(rows: DataFrame, batch: Batch) -> None:
         with cached(requests.hourly_latency_counts(rows)) as fresh:
-            earlier = upkeep.read_near(counts, fresh, "hour_start").join(fresh, key, "left_semi")
+            earlier = upkeep.read_near(counts, fresh, ["endpoint", "method"])
             with cached(requests.api_hourly(earlier.unionByName(fresh))) as changed:
-                upkeep.upsert(hourly, changed, key, batch)
+                upkeep.upsert(hourly, changed, requests.HOURLY_KEY, batch)
             # Last, so that a batch which is taken again is not among the earlier counts.
-            counts.append(fresh, batch)
-        upkeep.compact(counts, requests.merge_latency_counts, COMPACT_AFTER)
+            counts.append(fresh, batch, requests.merge_latency_counts)
 
     needed = ("ts", "endpoint", "method", "status_code", "response_time_ms")
     sizes = ("request_size_bytes", "response_size_bytes")

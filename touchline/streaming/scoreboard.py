@@ -49,7 +49,6 @@ def keep_scoreboard(events: DataFrame, store: Store) -> Job:
                 upkeep.merge(board, changes, ["match_id"], _merge_boards, batch)
             # Last, so that a batch which is taken again still finds its events new.
             counted.append(fresh, batch)
-        upkeep.compact(counted, min_writes=upkeep.COMPACT_AFTER)
 
     return Job("keep_scoreboard", events.drop("player_id", "metadata"), handle, store)
 
