@@ -13,7 +13,8 @@ from touchline.operators.messages import camel_case
 from touchline.vocabulary import ENGAGEMENT_TYPES, EVENT_TYPES
 
 DAY = 86_400
-MATCHES = ["m1", "m1", "m1", "m5", "M1", "", " m1", "é😀", "￿"]
+LATENCY = "http_request_duration_seconds"
+MATCHES = ["m1", "m1", "m1", "m5", "M1", "", " m1", "é😀", "\uffff"]
 USERS = ["guest", "guest", "u0", "u4", "u5", "U5", "", "ü"]
 MINUTES = [0, 1, 5, 6, 6, 6, 7, 14, 15, 16, 30, 31, 60, 120, 121, 255]
 PLAYS = [*EVENT_TYPES, "goal", "goal", "goal", "goal", "Goal", "", "a=1,b"]
@@ -36,7 +37,8 @@ TIMES = [
 SHEETS = [
     None, "", "\n", "Name,Number\n", "Name,Number\nAda,7\nBea,7\n\nCy,07\n", "Position\nGK\n\"\"\n",
     'Number,Foot,Name\r\n1,left,"Dee, ""D"""\r\n2,,"two\nlines"', "Name,Number\nEd,x\n",
-    "Name,Number\nFay\n", 'Name,Number\n"Gil,1\n', 'Name,Number\nH"al,1\n', "Name,Position\n Ivy ,\n,FW",
+    "Name,Number\nFay\n", 'Name,Number\n"Gil,1\n', 'Name,Number\nH"al,1\n',
+    "Name,Position\n Ivy ,\n,FW",
 ]
 
 
@@ -95,7 +97,9 @@ class _Draw(random.Random):
             "match_id": self.choice([*MATCHES, "unwatched"]),
             "event_type": self.choice(PLAYS),
             "team_id": team,
-            "player_id": self.pick("", "player_2_1", *(f"player_{team}_{n}" for n in ("1", "7", "07"))),
+            "player_id": self.pick(
+                "", "player_2_1", *(f"player_{team}_{n}" for n in ("1", "7", "07"))
+            ),
             "game_minute": self.choice(MINUTES),
             "metadata": self.choice(METADATA),
             "ts": self.time(),
@@ -109,7 +113,7 @@ class _Draw(random.Random):
             "engagement_subtype": self.pick("join", "leave", "leave", "reconnect", "cheer", ""),
             "related_game_event_id": self.pick(None, uid(self.randrange(70))),
             "game_minute": self.choice(MINUTES),
-            "content": self.pick("", "2-1", "12", 'say "hi"\n😀 ', "\\"),
+            "content": self.pick("", "2-1", "12", 'say "hi"\n😀\u2028', "\\"),
             "metadata": self.choice(METADATA),
             "ts": self.time(),
         }
@@ -143,7 +147,9 @@ class _Draw(random.Random):
 
     def spelled_id(self):
         text = uid(self.randrange(90))
-        bad = self.pick(text[1:], f" {text}", f"{text}\n", f"{{{text}", f"{{{text.replace('-', '')}}}")
+        bad = self.pick(
+            text[1:], f" {text}", f"{text}\n", f"{{{text}", f"{{{text.replace('-', '')}}}"
+        )
         good = (text.upper(), text.replace("-", ""), f"{{{text}}}", f"urn:uuid:{text}")
         return self.pick(*[text] * 6, *good, bad)
 
@@ -185,7 +191,9 @@ class _Draw(random.Random):
         return {"request_id": number, "received_at": self.time(), "body": self.text(message)}
 
     def record(self, offset):
-        topic = self.pick("events", "events", "engagements", "engagements", "retry", "dead", "other")
+        topic = self.pick(
+            "events", "events", "engagements", "engagements", "retry", "dead", "other"
+        )
         message = self.match_message()
         if topic == "engagements":
             message = {camel_case(name): value for name, value in self.element().items()}
@@ -256,11 +264,11 @@ class _Draw(random.Random):
         bounds = ["0.1", "1", "1.0", "2.5e1", "+Inf", "junk"]
         series = [
             *(("http_requests_total", {"path": p, "status": s}) for p, s in requests),
-            *(("http_request_duration_seconds_bucket", {"path": "/api/a", "le": b}) for b in bounds),
-            ("http_request_duration_seconds_bucket", {"path": "/api/b", "le": "+Inf"}),
-            ("http_request_duration_seconds_bucket", {"path": "/api/c", "le": "1"}),
+            *((f"{LATENCY}_bucket", {"path": "/api/a", "le": b}) for b in bounds),
+            (f"{LATENCY}_bucket", {"path": "/api/b", "le": "+Inf"}),
+            (f"{LATENCY}_bucket", {"path": "/api/c", "le": "1"}),
             *(("message_size_bytes_bucket", {"le": bound}) for bound in bounds),
-            *((f"http_request_duration_seconds_{part}", {"path": "/é"}) for part in ("sum", "count")),
+            *((f"{LATENCY}_{part}", {"path": "/é"}) for part in ("sum", "count")),
             *((f"message_size_bytes_{part}", {}) for part in ("sum", "count")),
             ("events_ingested_total", {"event_type": "goal"}),
             ("proxy_tls_certs_not_after", {"cn": "site.invalid"}),

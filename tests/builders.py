@@ -113,5 +113,5 @@ def engagement_element(number=0, **changes):
 
 def record(offset, message, **columns):
     """A row of ``topic_records``; a message that is not bytes or None is written as JSON."""
-    value = message if message is None or isinstance(message, bytes) else json.dumps(message).encode()
+    value = message if isinstance(message, bytes | None) else json.dumps(message).encode()
     return {"record_offset": offset, "record_value": value, **columns}

@@ -4,7 +4,16 @@ import pytest
 
 from tests.builders import NOW, at, frame, uid
 from tests.compare import assert_rows, rows, tuples
-from touchline.operators import audience, impact, links, matches, requests, rollups, rosters, sessions
+from touchline.operators import (
+    audience,
+    impact,
+    links,
+    matches,
+    requests,
+    rollups,
+    rosters,
+    sessions,
+)
 from touchline.operators.audit import stored_data_audit
 from touchline.operators.delivery import delivery_report
 
@@ -99,7 +108,9 @@ def test_every_copy_of_a_goal_moves_the_running_score(spark):
 
 def test_progress_has_every_mark_up_to_the_last_minute_and_no_further(spark):
     events = frame(spark, "match_events", "event_type game_minute", ("goal", 30))
-    actions = frame(spark, "engagement_events", "user_id game_minute", ("a", 17), ("a", 59), ("b", 45))
+    actions = frame(
+        spark, "engagement_events", "user_id game_minute", ("a", 17), ("a", 59), ("b", 45)
+    )
     assert_rows(matches.match_progress(events, actions), [
         ("m", 0, 0, 0, 0, 0), ("m", 15, 0, 0, 0, 0), ("m", 30, 1, 0, 1, 0), ("m", 45, 1, 0, 2, 1),
     ])
@@ -118,7 +129,9 @@ def test_only_the_newest_version_of_a_session_can_be_live(spark):
 def test_overlapping_sessions_of_a_user_are_one_viewer(spark):
     versions = frame(
         spark, "active_sessions", "session_id joined_at left_at",
-        ("1", at(0), at(120)), ("2", at(1), at(121)), ("3", at(301), at(359)), ("4", at(600), at(0)),
+        ("1", at(0), at(120)), ("2", at(1), at(121)), ("3", at(301), at(359)), (
+            "4", at(600), at(0)
+        ),
     )
     assert_rows(
         sessions.concurrent_viewers_timeline(versions),
@@ -180,7 +193,9 @@ def test_unsound_team_sheets_are_reported_and_give_no_players(spark):
     }
     files = frame(spark, "roster_files", "file_id csv_text", *enumerate(problems))
     parsed = rosters.parse_roster_files(files)
-    assert rows(rosters.unsound_files(parsed), "file_id", "problem") == [*enumerate(problems.values())]
+    assert rows(rosters.unsound_files(parsed), "file_id", "problem") == [
+        *enumerate(problems.values())
+    ]
     assert rosters.roster_rows(parsed).isEmpty()
 
 

@@ -49,7 +49,8 @@ def test_event_reach(spark, data_dir):
     exact = by_key(duck(data_dir, f"""
         WITH plays AS (SELECT *, row_number() OVER () AS play_no FROM match_events),
         {statement("steps/responses")}
-        SELECT match_id, event_type, count(DISTINCT play_no), count(user_id), count(DISTINCT user_id)
+        SELECT match_id, event_type, count(DISTINCT play_no), count(user_id),
+            count(DISTINCT user_id)
         FROM responses
         GROUP BY ALL"""), 2)
     assert found.keys() == exact.keys()
@@ -61,7 +62,9 @@ def test_event_reach(spark, data_dir):
 def test_response_times(spark, data_dir):
     found = by_key(service.approx_response_times(spark, data_dir), 2)
     exact = by_key(duck(data_dir, """
-        SELECT endpoint, method, list_sort(list(response_time_ms)) FROM api_events GROUP BY ALL"""), 2)
+        SELECT endpoint, method, list_sort(list(response_time_ms))
+        FROM api_events
+        GROUP BY ALL"""), 2)
     assert found.keys() == exact.keys()
     for key, (count, mean, worst, *estimates) in found.items():
         (values,) = exact[key]

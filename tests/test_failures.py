@@ -53,7 +53,9 @@ def test_retry_and_dead_records_carry_their_headers(spark, store):
 
 
 @pytest.mark.parametrize("trouble", ["missing", "down"])
-def test_without_a_retry_topic_events_go_to_the_dead_letters_for_good(spark, store, tmp_path, trouble):
+def test_without_a_retry_topic_events_go_to_the_dead_letters_for_good(
+    spark, store, tmp_path, trouble
+):
     (tmp_path / "a file").touch()
     down = FolderTopic(spark, str(tmp_path / "a file" / "retry"), "retry")
     dead, batch = store.topic("dead"), Batch("stream", 0)
@@ -65,13 +67,17 @@ def test_without_a_retry_topic_events_go_to_the_dead_letters_for_good(spark, sto
     assert tuples(store.table(ROUTED).read(), "destination") == [("dead",), ("dead",)]
 
 
-def test_a_batch_that_cannot_be_stored_comes_back_by_the_retry_topic(spark, inbox, store, monkeypatch):
+def test_a_batch_that_cannot_be_stored_comes_back_by_the_retry_topic(
+    spark, inbox, store, monkeypatch
+):
     def outage(*_):
         raise OSError("made-up outage")
 
     deliver(inbox, "topic_records", [record(n, match_message(n)) for n in range(3)])
     records = records_from_export(stream_table(spark, inbox, "topic_records"))
-    router, table = Router(store, store.topic("retry"), store.topic("dead")), store.table(MATCH_EVENTS)
+    router, table = Router(store, store.topic("retry"), store.topic("dead")), store.table(
+        MATCH_EVENTS
+    )
     with monkeypatch.context() as patch:
         patch.setattr(table, "append", outage)
         run(consume_match_events(records, store, router))
@@ -86,7 +92,9 @@ def test_dead_letters_hold_their_events_and_are_published_once(spark, data_dir,
     expected = {}
     for row in plain.table_rows(data_dir, "topic_records", "topic IN ('events', 'retry')"):
         place = (row["topic"], row["partition_id"], row["record_offset"])
-        counts = [value[0] for key, value in plain.headers(row) or [] if key == "retry_count" and value]
+        counts = [
+            value[0] for key, value in plain.headers(row) or [] if key == "retry_count" and value
+        ]
         failures = [
             flush["flushed_at"]
             for flush in flushes

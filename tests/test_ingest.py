@@ -61,7 +61,9 @@ def test_exactly_the_accepted_match_events_are_published(spark, data_dir, store)
     for key, message, headers in published(store.topic("events")):
         assert key == message["matchId"]
         assert headers == {"event_type": message["eventType"], "event_id": message["eventId"]}
-        sent.append((message["eventId"], key, message["teamId"], plain.moment(message["timestamp"])))
+        sent.append(
+            (message["eventId"], key, message["teamId"], plain.moment(message["timestamp"]))
+        )
     accepted = answers.where("http_status = 202")
     assert_rows(accepted.select("event_id", "match_id", "team_id", "ts"), sent)
 
@@ -109,10 +111,11 @@ def test_a_consumer_stores_or_sets_aside_every_record(spark, data_dir, store, jo
         (*row[:-1], row[-1] and [(each["key"], each["value"]) for each in row[-1]])
         for row in tuples(store.table(QUARANTINE).read(), *kept)
     ]
+    exported = ("partition_id", "record_offset", "record_key", "record_value")
     assert sorted(set_aside) == sorted(
-        (r["partition_id"], r["record_offset"], r["record_key"], r["record_value"], plain.headers(r))
-        for r in records
-        if decode(r) is None
+        (*(record[name] for name in exported), plain.headers(record))
+        for record in records
+        if decode(record) is None
     )
 
 
@@ -132,7 +135,10 @@ def test_the_consumer_service_accounts_for_every_record(spark, data_dir, store):
 
 @pytest.mark.parametrize(
     ("job", "table"),
-    [(topics.publish_match_events, "match_events"), (topics.publish_engagements, "engagement_events")],
+    [
+        (topics.publish_match_events, "match_events"),
+        (topics.publish_engagements, "engagement_events"),
+    ],
 )
 def test_published_messages_hold_the_stored_rows(spark, data_dir, job, table):
     def message(row):
@@ -147,7 +153,9 @@ def test_published_messages_hold_the_stored_rows(spark, data_dir, job, table):
     for record in job(spark, data_dir).toArrow().to_pylist():
         value = json.loads(record["record_value"])
         found[json.dumps(value, sort_keys=True)] += 1
-        assert record["record_key"] == ":".join(value[k] for k in ("matchId", "userId") if k in value)
+        assert record["record_key"] == ":".join(
+            value[k] for k in ("matchId", "userId") if k in value
+        )
         assert record["wire_timestamp"] == value["timestamp"]
         assert record["has_metadata"] == ("metadata" in value)
         assert record.get("has_link", False) == ("relatedGameEventId" in value)

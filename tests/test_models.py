@@ -49,7 +49,9 @@ def profiles_of(spark, cells):
 def test_fitted_totals_equal_observed_ones_in_every_match_and_class(spark, data_dir, store):
     fitted = models.fit_event_multipliers(spark, data_dir, out_dir=store.root)
     times = dict(tuples(fitted, "event_class", "multiplier"))
-    baselines = dict(tuples(written(store, "match_baselines").where("settled"), "match_id", "baseline"))
+    baselines = dict(
+        tuples(written(store, "match_baselines").where("settled"), "match_id", "baseline")
+    )
     cells = tuples(duck(data_dir, f"""
         WITH {statement("steps/minutes")}
         SELECT match_id, engagements, coalesce(
@@ -76,7 +78,9 @@ def test_multipliers_follow_chains_of_matches_and_are_null_off_them(spark):
     fit = multipliers.fit_multipliers(profiles)
     assert fit.settled
     assert_rows(multipliers.class_multipliers(profiles, fit).select("event_class", "multiplier"), [
-        ("none", 1.0), ("goal", 5.0), ("red_card", 2000.0), ("penalty", None), ("yellow_card", None),
+        ("none", 1.0), ("goal", 5.0), ("red_card", 2000.0), ("penalty", None), (
+            "yellow_card", None
+        ),
     ])
     assert_rows(multipliers.match_baselines(profiles, fit), [("a", 2.0), ("b", 0.2), ("c", None)])
     assert not multipliers.fit_multipliers(profiles, max_steps=2).settled
@@ -85,9 +89,13 @@ def test_multipliers_follow_chains_of_matches_and_are_null_off_them(spark):
 def test_segments_are_settled_tight_and_repeatable(spark, data_dir, store):
     result = models.viewer_segments(spark, data_dir, out_dir=store.root)
     counts = ", ".join(f"count(*) FILTER (engagement_type = '{name}')" for name in ACTION_TYPES)
-    actions = dict(tuples(duck(data_dir, f"SELECT user_id, [{counts}] FROM engagement_events GROUP BY 1")))
+    actions = dict(
+        tuples(duck(data_dir, f"SELECT user_id, [{counts}] FROM engagement_events GROUP BY 1"))
+    )
     users, totals, segments, distances = map(np.array, zip(*tuples(result), strict=True))
-    assert dict(zip(users, totals, strict=True)) == {u: sum(n) for u, n in actions.items() if any(n)}
+    assert dict(zip(users, totals, strict=True)) == {
+        u: sum(n) for u, n in actions.items() if any(n)
+    }
     profiles = np.array([actions[user] for user in users]) / totals[:, None]
     means = np.array([profiles[segments == segment].mean(axis=0) for segment in range(5)])
     to_means = np.linalg.norm(profiles[:, None] - means, axis=2)
@@ -135,7 +143,9 @@ def test_personas_beat_the_commonest_answer(spark, large_dir, store):
 def test_persona_inputs_ignore_the_metadata(both_tables):
     _, actions = both_tables
     retagged = actions.withColumn("metadata", F.lit('{"persona": "other"}'))
-    assert_same(*(personas.user_examples(a).select("user_id", "inputs") for a in (actions, retagged)))
+    assert_same(
+        *(personas.user_examples(a).select("user_id", "inputs") for a in (actions, retagged))
+    )
 
 
 @pytest.mark.parametrize(("user", "answer"), [("u9", ("fan", 1.0)), ("u0", (None, None))])
@@ -149,7 +159,8 @@ def test_the_forecast_beats_repeating_the_previous_minute(spark, large_dir, stor
     result = models.engagement_forecast(spark, large_dir, out_dir=store.root)
     assert_same(result.drop("predicted"), duck(large_dir, f"""
         WITH {statement("steps/minutes")}
-        SELECT m.match_id, m.game_minute, if(m.match_id SIMILAR TO '.*[012]', 'test', 'train') AS split,
+        SELECT m.match_id, m.game_minute,
+            if(m.match_id SIMILAR TO '.*[012]', 'test', 'train') AS split,
             m.engagements, coalesce(p.engagements, 0) AS previous_engagements
         FROM minutes m
         LEFT JOIN minutes p ON p.match_id = m.match_id AND p.game_minute = m.game_minute - 1
@@ -167,14 +178,18 @@ def test_forecast_inputs_know_neither_the_minute_s_count_nor_the_future(both_tab
     events, actions = both_tables
     so_far = actions.where("game_minute <= 40").union(actions.where("game_minute = 40"))
     assert_same(*(
-        forecast.minute_examples(*tables).where("game_minute = 40").select("match_id", "level", "inputs")
+        forecast.minute_examples(*tables).where("game_minute = 40").select(
+            "match_id", "level", "inputs"
+        )
         for tables in ((events, actions), (events.where("game_minute <= 40"), so_far))
     ))
 
 
 def test_without_training_matches_the_forecast_repeats_the_previous_minute(spark, inbox):
     deliver(inbox, "match_events", [])
-    deliver(inbox, "engagement_events", [{"match_id": "m0", "game_minute": m} for m in (4, 4, 5, 7)])
+    deliver(
+        inbox, "engagement_events", [{"match_id": "m0", "game_minute": m} for m in (4, 4, 5, 7)]
+    )
     result = models.engagement_forecast(spark, inbox)
     assert_rows(result.select("game_minute", "predicted"), [(5, 2.0), (7, 0.0)])
 
@@ -203,11 +218,18 @@ def test_dropoff_risks_rank_the_leavers_first(spark, large_dir, store):
 
 def test_dropoff_inputs_end_at_the_half_hour(both_tables):
     events, actions = both_tables
-    early = (events.where("game_minute <= 30 OR event_type = 'full_time'"), actions.where("game_minute <= 30"))
-    assert_same(*(dropoff.viewer_examples(*tables).drop("dropped") for tables in (both_tables, early)))
+    early = (
+        events.where("game_minute <= 30 OR event_type = 'full_time'"),
+        actions.where("game_minute <= 30"),
+    )
+    assert_same(
+        *(dropoff.viewer_examples(*tables).drop("dropped") for tables in (both_tables, early))
+    )
 
 
-@pytest.mark.parametrize(("user", "last", "risk"), [("u9", 5, 1.0), ("u9", 70, 0.0), ("u0", 5, 0.5)])
+@pytest.mark.parametrize(
+    ("user", "last", "risk"), [("u9", 5, 1.0), ("u9", 70, 0.0), ("u0", 5, 0.5)]
+)
 def test_dropoff_with_one_outcome_or_no_training_viewer(spark, inbox, user, last, risk):
     deliver(inbox, "match_events", [{"event_type": "full_time", "game_minute": 90}])
     deliver(inbox, "engagement_events", [{"user_id": user, "game_minute": m} for m in (0, last)])

@@ -1,6 +1,5 @@
 """Metric series by hand, and the dashboards against the single queries."""
 
-import json
 from datetime import timedelta
 from pathlib import Path
 
@@ -93,7 +92,9 @@ def test_an_alert_needs_its_whole_hold_and_runs_across_midnight(spark):
 @pytest.fixture(scope="module", params=["sample_dir", "awkward_dir"])
 def refreshed(request, spark, tmp_path_factory):
     data_dir, out_dir = request.getfixturevalue(request.param), tmp_path_factory.mktemp("boards")
-    return data_dir, out_dir, tuples(monitoring.refresh_dashboards(spark, data_dir, out_dir=str(out_dir)))
+    return data_dir, out_dir, tuples(
+        monitoring.refresh_dashboards(spark, data_dir, out_dir=str(out_dir))
+    )
 
 
 def test_every_line_of_every_panel_is_written(refreshed):
@@ -116,9 +117,17 @@ SAME_FIGURES = [
         "counter_rate",
         "path, eval_at, per_second FROM job WHERE span_seconds = 60",
     ),
-    (("api", "Latency by path", "p95"), "histogram_quantile", "path, eval_at, p95_seconds FROM job"),
+    (
+        ("api", "Latency by path", "p95"),
+        "histogram_quantile",
+        "path, eval_at, p95_seconds FROM job",
+    ),
     (("overview", "Errors in total", ""), "total_errors", "'', now, total_errors FROM job"),
-    (("proxy", "Days left on certificates", ""), "days_to_expiry", "label_text, now, days_left FROM job"),
+    (
+        ("proxy", "Days left on certificates", ""),
+        "days_to_expiry",
+        "label_text, now, days_left FROM job",
+    ),
     (
         ("overview", "API health", ""),
         "latest_values",
@@ -137,11 +146,14 @@ SAME_FIGURES = [
 ]
 
 
-@pytest.mark.parametrize(("line", "job", "selection"), SAME_FIGURES, ids=[f[1] for f in SAME_FIGURES])
+@pytest.mark.parametrize(
+    ("line", "job", "selection"), SAME_FIGURES, ids=[f[1] for f in SAME_FIGURES]
+)
 def test_a_panel_shows_what_the_single_query_gives(refreshed, line, job, selection):
     data_dir, _, points = refreshed
     result = f"SELECT *, TIMESTAMPTZ '{NOW}' AS now FROM ({statement(job)})"
     expected = tuples(duck(data_dir, f"WITH job AS ({result}) SELECT {selection}"))
     last_hour = {(label, ts): value for label, ts, value in expected if ts > at(-3600)}
     assert last_hour
-    assert {point[3:5]: point[5] for point in points if point[:3] == line} == pytest.approx(last_hour)
+    shown = {point[3:5]: point[5] for point in points if point[:3] == line}
+    assert shown == pytest.approx(last_hour)

@@ -17,7 +17,9 @@ from touchline.operators.shaping import expand_range
 
 def test_running_totals_carry_across_blocks(spark):
     numbers = spark.range(100).withColumn("key", F.col("id") % 2)
-    totals = running_totals(numbers, ["key"], F.floor(F.col("id") / 7), ["id"], {"sum": F.col("id")})
+    totals = running_totals(
+        numbers, ["key"], F.floor(F.col("id") / 7), ["id"], {"sum": F.col("id")}
+    )
     assert_rows(
         totals.select("id", "sum", "sum_total"),
         [(n, sum(range(n % 2, n + 1, 2)), sum(range(n % 2, 100, 2))) for n in range(100)],
@@ -33,7 +35,9 @@ def test_percentiles_equal_numpy(spark):
         "wide": [draw.randint(-(10**9), 10**9) for _ in range(500)],
         "gappy": [None, 3, None, 200_000, -1],
     }
-    values = spark.createDataFrame([(k, v) for k in groups for v in groups[k]], "k string, v bigint")
+    values = spark.createDataFrame(
+        [(k, v) for k in groups for v in groups[k]], "k string, v bigint"
+    )
     levels = {"least": 0.0, "median": 0.5, "high": 0.99, "most": 1.0}
     assert_rows(
         exact_percentiles(frequencies(values, ["k"], "v"), ["k"], "v", levels),
@@ -65,7 +69,9 @@ def test_newest_cuts_through_hours_ties_and_copies(spark, count):
 
 
 def test_recent_percentiles_forget_older_requests(spark):
-    calls = frame(spark, "api_events", "ts response_time_ms", *((at(n), n) for n in range(-50, 101)))
+    calls = frame(
+        spark, "api_events", "ts response_time_ms", *((at(n), n) for n in range(-50, 101))
+    )
     assert_rows(
         requests.recent_latency_percentiles(calls, samples=100),
         [("/api/events", 100, at(1), 50.5, 95.05, 99.01)],

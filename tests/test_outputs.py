@@ -97,7 +97,9 @@ def test_a_rebuild_replaces_a_rollup_and_reports_then_need_no_raw_rows(
     assert tuples(reactions) == [("m", "boo", 2), ("m", "cheer", 1)]
 
 
-def test_retention_frees_the_expired_files_and_a_second_run_removes_nothing(spark, awkward_dir, store):
+def test_retention_frees_the_expired_files_and_a_second_run_removes_nothing(
+    spark, awkward_dir, store
+):
     first = storage.apply_retention(spark, awkward_dir, out_dir=store.root)
     assert first.where("rows_kept = 0").count() > 0
     assert not any(store.table(layout).leftovers() for layout in STORED_TABLES.values())

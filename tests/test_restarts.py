@@ -87,7 +87,9 @@ def test_a_consumer_neither_loses_nor_repeats_records(in_lots, awkward_dir):
     assert sorted(tuples(stored, "partition_id", "record_offset")) == sorted(expected)
 
 
-def test_rollups_count_every_row_once_and_end_with_a_row_per_key(spark, in_lots, awkward_dir, store):
+def test_rollups_count_every_row_once_and_end_with_a_row_per_key(
+    spark, in_lots, awkward_dir, store
+):
     merged = in_lots(live.maintain_engagement_rollups, ["engagement_events"])
     actions = read_table(spark, awkward_dir, "engagement_events")
     for rollup in ROLLUPS:
@@ -110,7 +112,9 @@ def test_each_event_id_is_stored_once_as_one_of_its_rows(in_lots, awkward_rows):
 
 def test_a_horizon_bounds_what_deduplication_remembers(spark, inbox, store):
     for seconds in ([0, 1], [2], [9000], [9001]):
-        ids = [{"event_id": uid(1 if second == 9000 else 0), "ts": at(second)} for second in seconds]
+        ids = [
+            {"event_id": uid(1 if second == 9000 else 0), "ts": at(second)} for second in seconds
+        ]
         deliver(inbox, "engagement_events", ids)
         actions = stream_table(spark, inbox, "engagement_events")
         run(dedupe_engagements(actions, store, horizon=timedelta(minutes=10)))
@@ -123,7 +127,9 @@ def test_a_session_that_moves_to_another_day_leaves_its_old_one(spark, inbox, st
     for day, heartbeat in ((-1, 0), (0, 10), (-2, 5)):
         version = {"joined_at": at(day * 86_400), "last_heartbeat": at(heartbeat)}
         deliver(inbox, "active_sessions", [version])
-    sessions = live.upsert_active_sessions(spark, inbox, out_dir=store.root, pace=Pace(batch_size=1))
+    sessions = live.upsert_active_sessions(
+        spark, inbox, out_dir=store.root, pace=Pace(batch_size=1)
+    )
     assert tuples(sessions, "joined_at", "last_heartbeat") == [(at(0), at(10))]
     assert store.table(ACTIVE_SESSIONS).partitions() == {20250531: 1}
 

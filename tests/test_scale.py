@@ -27,10 +27,14 @@ def plan_of(capsys):
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_a_query_needs_no_broadcast_no_product_and_no_python(spark, sample_dir, settings, plan_of, name):
+def test_a_query_needs_no_product_no_python_and_no_unbounded_broadcast(
+    spark, sample_dir, settings, plan_of, name
+):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     plan = plan_of(JOBS[name](spark, sample_dir))
-    assert not re.search("Broadcast|CartesianProduct|EvalPython|InPandas|InArrow", plan)
+    assert not re.search("NestedLoopJoin|CartesianProduct|EvalPython|InPandas|InArrow", plan)
+    broadcast_from = re.findall(r"- BroadcastExchange.*\n(?:.*- (?:Filter|Project).*\n)*(.*)", plan)
+    assert all("TakeOrdered" in source for source in broadcast_from)
 
 
 @pytest.mark.parametrize(
@@ -46,7 +50,9 @@ def test_a_query_needs_no_broadcast_no_product_and_no_python(spark, sample_dir,
         ("arrival_lateness", "EqualTo(topic,", "headers"),
     ],
 )
-def test_filters_and_column_choices_reach_the_scan(spark, sample_dir, plan_of, name, pushed, unread):
+def test_filters_and_column_choices_reach_the_scan(
+    spark, sample_dir, plan_of, name, pushed, unread
+):
     plan = plan_of(JOBS[name](spark, sample_dir))
     filters, schemas = re.findall("PushedFilters: .*", plan), re.findall("ReadSchema: .*", plan)
     assert len(filters) == len(schemas) and all(pushed in line for line in filters)
@@ -60,8 +66,12 @@ def test_a_hot_key_is_split_when_it_is_looked_up(spark, settings, plan_of):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         "spark.sql.shuffle.partitions": "32",
     })
-    rows = spark.range(90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id))")
-    joined = look_up(rows, spark.range(100).groupBy(F.col("id").alias("key")).count(), ["key"], "left")
+    rows = spark.range(90_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, 0, id) AS key", "md5(string(id))"
+    )
+    joined = look_up(
+        rows, spark.range(100).groupBy(F.col("id").alias("key")).count(), ["key"], "left"
+    )
     assert len(joined.collect()) == 90_000
     assert "skew=true" in plan_of(joined)
 

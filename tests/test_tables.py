@@ -80,7 +80,9 @@ def test_a_failed_rewrite_leaves_the_table_as_it_was(spark, store):
     table.append(events(spark, 0, -DAY))
     failing = F.raise_error(F.lit("made-up failure"))
     with pytest.raises(WRITE_ERRORS):
-        table.rewrite([TODAY], lambda stored: stored.withColumn("player_id", failing), Batch("s", 0))
+        table.rewrite(
+            [TODAY], lambda stored: stored.withColumn("player_id", failing), Batch("s", 0)
+        )
     assert seconds_in(reopened(store)) == [-DAY, 0]
     assert not table.holds(Batch("s", 0))
 

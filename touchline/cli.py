@@ -58,7 +58,7 @@ def _parser() -> argparse.ArgumentParser:
         if "out_dir" in takes:
             add("--out-dir", help="where the job keeps its tables and progress")
         if "now" in takes:
-            add("--now", type=_moment, default=datetime.now(UTC), help="ISO time; default: the clock")
+            add("--now", type=_moment, default=datetime.now(UTC), help="default: the clock")
         if "pace" in takes:
             add("--batch-size", type=int, help="input files per micro-batch")
             add("--follow", type=_seconds, metavar="SECONDS", help="keep running, at this interval")

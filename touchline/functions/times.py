@@ -79,8 +79,8 @@ def parse_rfc3339(text: Column) -> Column:
     A cast alone would take bare dates and padded text, and refuse offsets beyond 18 hours.
     """
     wall_clock = F.concat(F.left(text, F.length(text) - 6), F.lit("Z")).try_cast(TimestampType())
-    minutes = F.substring(text, -5, 2).try_cast("long") * 60 + F.right(text, F.lit(2)).try_cast("long")
-    east = F.when(F.substring(text, -6, 1) == "+", minutes).otherwise(-minutes)
+    hours, minutes = (F.substring(text, start, 2).try_cast("bigint") for start in (-5, -2))
+    east = (hours * 60 + minutes) * F.when(F.substring(text, -6, 1) == "+", 1).otherwise(-1)
     parsed = F.when(text.endswith("Z"), text.try_cast(TimestampType())).otherwise(
         F.timestamp_micros(F.unix_micros(wall_clock) - east * micros(MINUTE))
     )

@@ -13,7 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.audience import minute_totals
@@ -130,5 +130,5 @@ def _total(array: str) -> str:
     return "(" + " + ".join(f"{array}[{place}]" for place in _PLACES) + ")"
 
 
-def _multipliers(fit: Fit):
+def _multipliers(fit: Fit) -> Column:
     return F.lit(list(fit.multipliers)).cast("array<double>")

@@ -48,13 +48,15 @@ def user_examples(engagements: DataFrame) -> DataFrame:
         actions / F.sum("rows"),
         F.log1p(F.sum("minutes") / matches),
     ]))
+    commonest_first = F.struct(F.isnull("tag"), -F.col("count"), "tag")
     tags = (
         engagements.groupBy("user_id", persona_tag().alias("tag"))
         .count()
         .groupBy("user_id")
-        .agg(F.min_by("tag", F.struct(F.isnull("tag"), -F.col("count"), "tag")).alias("tagged_persona"))
+        .agg(F.min_by("tag", commonest_first).alias("tagged_persona"))
     )
-    split = F.when(F.isnull("tagged_persona"), UNTAGGED).otherwise(split_by_ending("user_id", "0123"))
+    untagged = F.when(F.isnull("tagged_persona"), UNTAGGED)
+    split = untagged.otherwise(split_by_ending("user_id", "0123"))
     return behaviour.join(tags, "user_id").withColumn("split", split)
 
 

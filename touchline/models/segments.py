@@ -18,6 +18,7 @@ Centres = list[list[float]]
 SEGMENTS = 5
 
 _SEED = 17
+_MIN_PARTITIONS, _USERS_PER_PARTITION = 8, 1_000_000
 _PLACES = range(len(ACTION_TYPES))
 
 # Segments have settled when no share of a mean profile moves by more than this.
@@ -36,9 +37,10 @@ def user_profiles(engagements: DataFrame) -> DataFrame:
 def distinct_profiles(profiles: DataFrame) -> DataFrame:
     """Each profile once, with its number of ``users``.
 
-    Partitions and their order follow from the profiles alone, so that seeded draws repeat.
+    Partitions and their order follow from the profiles alone, so that seeded draws come out the
+    same on any cluster.
     """
-    partitions = int(profiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = _MIN_PARTITIONS + profiles.count() // _USERS_PER_PARTITION
     points = profiles.groupBy("profile").agg(F.count("*").alias("users"))
     return points.repartition(partitions, "profile").sortWithinPartitions("profile")
 

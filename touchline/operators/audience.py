@@ -61,7 +61,8 @@ def top_engagement_minute(engagements: DataFrame) -> DataFrame:
     minutes = engagements.groupBy("match_id", "game_minute").agg(
         F.count("*").alias("engagement_count"), F.count_distinct("user_id").alias("unique_users")
     )
-    return minutes.withColumn("place", busy_rank("engagement_count")).where("place = 1").drop("place")
+    ranked = minutes.withColumn("place", busy_rank("engagement_count"))
+    return ranked.where("place = 1").drop("place")
 
 
 def viewer_retention(engagements: DataFrame) -> DataFrame:
@@ -89,10 +90,11 @@ def cohort_retention(engagements: DataFrame, every: int = 15) -> DataFrame:
         F.min(period).alias("cohort_minute"), F.max(period).alias("last_minute")
     )
     cohort = ["match_id", "cohort_minute"]
+    periods = F.sequence("cohort_minute", "last_minute", F.lit(every))
     return (
         stays.groupBy(*cohort, "last_minute")
         .count()
-        .withColumn("game_minute", F.explode(F.sequence("cohort_minute", "last_minute", F.lit(every))))
+        .withColumn("game_minute", F.explode(periods))
         .groupBy(*cohort, "game_minute")
         .agg(F.sum("count").alias("viewers"))
         .withColumn("cohort_size", F.max("viewers").over(Window.partitionBy(*cohort)))

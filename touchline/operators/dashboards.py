@@ -149,8 +149,8 @@ _STORE = (
     *_INGESTED,
     _graph("Rows ingested per second", _EVENT_RATE, _ENGAGEMENT_RATE),
     _graph("Events per second by type", _rate(EVENTS_INGESTED, "event_type")),
-    _graph("Event ingest latency", *_quantiles("event_ingest_duration_seconds", *_SPREAD)),
-    _graph("Engagement ingest latency", *_quantiles("engagement_ingest_duration_seconds", *_SPREAD)),
+    _graph("Event latency", *_quantiles("event_ingest_duration_seconds", *_SPREAD)),
+    _graph("Engagement latency", *_quantiles("engagement_ingest_duration_seconds", *_SPREAD)),
 )
 
 _PROXY = (

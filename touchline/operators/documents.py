@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.times import format_rfc3339
+from touchline.functions.times import MINUTE, floor_time, format_rfc3339
 from touchline.operators import audience, matches
 from touchline.operators.delivery import delivery_report
 from touchline.operators.messages import camel_case
@@ -31,15 +31,29 @@ def match_metrics(events: DataFrame, requests: DataFrame) -> DataFrame:
 
     ``latency`` describes the service's recent ingest calls and is the same in every row.
     """
-    by_type = matches.events_by_type(events).groupBy("match_id")
-    by_type = by_type.agg(_sorted_map("event_type", "event_count").alias("events_by_type"))
-    levels = [F.col(f"{level}_ms").alias(level) for level in ("p50", "p95", "p99")]
-    return (
-        matches.match_summary(events)
-        .join(by_type, "match_id")
-        .join(matches.peak_minute(events), "match_id")
-        .withColumn("latency", ingest_latency(requests).select(F.struct(*levels)).scalar())
+    kind, minute, count = F.col("event_type"), F.col("minute"), F.col("events")
+    # One pass counts by type and by minute; each row has one of the two and null for the other.
+    counts = (
+        events.withColumn("minute", floor_time("ts", MINUTE))
+        .groupingSets([["match_id", kind], ["match_id", minute]], "match_id", kind, minute)
+        .agg(F.count("*").alias("events"), F.min("ts").alias("first"), F.max("ts").alias("last"))
+    )
+
+    def total(where: Column) -> Column:
+        return F.sum(F.when(where, count).otherwise(0))
+
+    metrics = counts.groupBy("match_id").agg(
+        total(kind.isNotNull()).alias("total_events"),
+        *(total(kind == name).alias(f"{name}s") for name in ("goal", "yellow_card", "red_card")),
+        F.min("first").alias("first_event_at"),
+        F.max("last").alias("last_event_at"),
+        _sorted_map(kind, "events").alias("events_by_type"),
+        F.min_by(minute, F.struct(minute.isNull(), -count, minute)).alias("peak_minute"),
+        F.max(F.when(minute.isNotNull(), count)).alias("peak_event_count"),
     )
+    levels = [F.col(f"{level}_ms").alias(level) for level in ("p50", "p95", "p99")]
+    latency = ingest_latency(requests).select(F.struct(*levels))
+    return metrics.withColumn("latency", latency.scalar())
 
 
 def match_documents(metrics: DataFrame) -> DataFrame:
@@ -113,7 +127,7 @@ def engagement_documents(metrics: DataFrame) -> DataFrame:
     items = metrics.groupBy("match_id", "section", "item").agg(
         F.sum("engagements").alias("engagements"),
         F.max("unique_users").alias("unique_users"),
-        _sorted_map("sub_item", "engagements").alias("by_sub_item"),
+        _sorted_map(F.col("sub_item"), "engagements").alias("by_sub_item"),
     )
     item = F.col("item")
     return items.groupBy(F.col("match_id").alias("matchId")).agg(
@@ -149,9 +163,10 @@ def match_report(events: DataFrame, engagements: DataFrame, calls: DataFrame) ->
         .groupBy("match_id")
         .agg(F.reverse(_sorted_list(share)).alias("engagement_shares"))
     )
+    uploads = delivery_report(calls).select("match_id", "api_calls", "api_errors")
     report = (
         field.join(audience.audience_summary(engagements), "match_id", "full")
-        .join(delivery_report(calls).select("match_id", "api_calls", "api_errors"), "match_id", "left")
+        .join(uploads, "match_id", "left")
         .join(top_types, "match_id", "left")
         .join(shares, "match_id", "left")
     )
@@ -166,9 +181,8 @@ def _sorted_list(value: Column) -> Column:
     return F.sort_array(F.collect_list(value))
 
 
-def _sorted_map(key: Column | str, value: str) -> Column:
+def _sorted_map(key: Column, value: str) -> Column:
     """Aggregate the rows whose key is not null to a map in key order."""
-    key = F.col(key) if isinstance(key, str) else key
     entries = F.collect_list(F.when(key.isNotNull(), F.struct(key.alias("key"), value)))
 
     def by_key(left: Column, right: Column) -> Column:

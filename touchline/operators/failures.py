@@ -59,11 +59,11 @@ def dead_letters(routed: DataFrame) -> DataFrame:
         event_id=F.col("event_id"),
         failed_at=format_rfc3339("failed_at"),
     )
-    return messages.as_records(routed, F.col("match_id"), envelope(), headers)
+    return messages.as_records(routed, F.col("match_id"), envelope(routed), headers)
 
 
-def envelope() -> Column:
-    """The JSON text of a routed event's dead letter: the event itself, and when it failed."""
+def envelope(routed: DataFrame) -> Column:
+    """The JSON text of each routed event's dead letter: the event itself, and when it failed."""
     summary = F.struct(
         "event_id",
         "match_id",
@@ -71,7 +71,7 @@ def envelope() -> Column:
         format_rfc3339("failed_at").alias("failed_at"),
         F.lit(DEAD_REASON).alias("reason"),
     )
-    return with_object(F.to_json(summary), "event", messages.match_message())
+    return with_object(F.to_json(summary), "event", messages.match_message(routed))
 
 
 def decode_failed_events(records: DataFrame) -> DataFrame:

@@ -15,7 +15,6 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.functions.sketches import estimate, sketch_of
 from touchline.functions.times import last_tick, micros, millis_between
 from touchline.operators.audience import minute_totals
 from touchline.operators.matches import notable, strongest_events
@@ -183,7 +182,7 @@ def attribute_unlinked_engagements(events: DataFrame, engagements: DataFrame) ->
 
 
 def event_type_lift(events: DataFrame, engagements: DataFrame) -> DataFrame:
-    """Per event type, the engagement of its minutes as a multiple of their match's median minute."""
+    """Per event type, the engagement of its minutes as a multiple of their match's median."""
     # Game minutes fit in a byte, so a match's median is over at most 256 counts.
     minutes = minute_totals(engagements)
     baselines = minutes.groupBy("match_id").agg(F.median("engagements").alias("baseline"))

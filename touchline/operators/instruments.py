@@ -95,10 +95,11 @@ def topic_histograms(records: DataFrame, flushes: DataFrame, scrapes: Scrapes) -
         "batch_rows": (flushes, _batch_rows(), BATCH_ROWS, 1),
         "flush_duration_seconds": (flushes, F.col("duration_ms"), FLUSH_SECONDS, 1000),
     }
-    return stack(*(
-        histogram_series(rows, ["topic"], scrapes, *measured).select(F.lit(name).alias("histogram"), "*")
-        for name, (rows, *measured) in histograms.items()
-    ))
+    parts = []
+    for name, (rows, value, bounds, per_unit) in histograms.items():
+        series = histogram_series(rows, ["topic"], scrapes, value, bounds, per_unit)
+        parts.append(series.select(F.lit(name).alias("histogram"), "*"))
+    return stack(*parts)
 
 
 def _batch_rows() -> Column:

@@ -67,11 +67,11 @@ def events_per_minute(events: DataFrame) -> DataFrame:
 
 def peak_minute(events: DataFrame) -> DataFrame:
     """The clock minute of each match with the most events, the earliest on ties."""
-    busiest_first = Window.partitionBy("match_id").orderBy(F.desc("peak_event_count"), "peak_minute")
+    by_load = Window.partitionBy("match_id").orderBy(F.desc("peak_event_count"), "peak_minute")
     return (
         events.groupBy("match_id", floor_time("ts", MINUTE).alias("peak_minute"))
         .agg(F.count("*").alias("peak_event_count"))
-        .withColumn("place", F.row_number().over(busiest_first))
+        .withColumn("place", F.row_number().over(by_load))
         .where("place = 1")
         .drop("place")
     )

@@ -69,7 +69,7 @@ def message_columns(found: Mapping[str, Column]) -> dict[str, Column]:
     """
     columns = dict(found)
     columns["event_id"] = canonical_uuid(columns["event_id"])
-    columns["sent_at"] = parse_rfc3339(columns.pop("timestamp"))
+    columns["sent_at"] = parse_rfc3339(columns["timestamp"])
     return columns
 
 
@@ -136,22 +136,22 @@ def undecodable(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("reason").isNotNull())
 
 
-def match_message() -> Column:
-    """The JSON text of the match event in the row."""
-    return _message(MATCH_FIELDS)
+def match_message(events: DataFrame) -> Column:
+    """The JSON text of the match event in each row."""
+    return _message(events, MATCH_FIELDS)
 
 
 def encode_match_events(events: DataFrame, **more_headers: Column) -> DataFrame:
     """Match events as topic records, keyed by match so that a match stays in one partition."""
-    headers = make_headers(event_type=F.col("event_type"), event_id=F.col("event_id"), **more_headers)
-    return as_records(events, F.col("match_id"), match_message(), headers)
+    headers = make_headers(**{c: F.col(c) for c in ("event_type", "event_id")}, **more_headers)
+    return as_records(events, F.col("match_id"), match_message(events), headers)
 
 
 def encode_engagements(actions: DataFrame) -> DataFrame:
     """Viewer actions as topic records, keyed by match and user so that a match spreads out."""
     headers = make_headers(**{c: F.col(c) for c in ("engagement_type", "event_id", "user_id")})
     key = F.concat_ws(":", "match_id", "user_id")
-    return as_records(actions, key, _message(ENGAGEMENT_FIELDS), headers)
+    return as_records(actions, key, _message(actions, ENGAGEMENT_FIELDS), headers)
 
 
 def as_records(rows: DataFrame, key: Column, value: Column, headers: Column) -> DataFrame:
@@ -163,10 +163,16 @@ def as_records(rows: DataFrame, key: Column, value: Column, headers: Column) ->
     )
 
 
-def _message(message_fields: Mapping[str, str]) -> Column:
-    """The row as camelCase JSON. Nulls, and metadata without members, are left out."""
+def _message(rows: DataFrame, message_fields: Mapping[str, str]) -> Column:
+    """Each row as camelCase JSON. Nulls, and metadata without members, are left out.
+
+    A row that came from a message keeps a good time as its sender wrote it.
+    """
     values = {name: F.col(name) for name in message_fields if name != "metadata"}
     values["timestamp"] = format_rfc3339("ts")
+    if "sent_at" in rows.columns:
+        as_sent = F.when(F.col("sent_at").isNotNull(), F.col("timestamp"))
+        values["timestamp"] = as_sent.otherwise(values["timestamp"])
     document = F.to_json(
         F.struct(*(value.alias(camel_case(name)) for name, value in values.items())),
         {"ignoreNullFields": "true"},

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from touchline.functions.labels import bucket_bound, in_status_class, label, label_text
 from touchline.functions.times import DAY, MINUTE, instant
 from touchline.operators.series import (
-    SCRAPE_INTERVAL,
     bucket_quantiles,
     current_values,
     increases,

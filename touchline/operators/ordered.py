@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.times import HOUR, last_tick
-from touchline.operators.shaping import look_up
 
 COPIES = "copies"
 
@@ -16,6 +15,9 @@ COPIES = "copies"
 _BLOCK_BITS = 16
 _SALTS = 128
 
+# The most keys whose cut-off hour is broadcast.
+_LARGEST_KEYS = 1000
+
 
 def running_totals(
     rows: DataFrame,
@@ -102,13 +104,22 @@ def newest(
 ) -> DataFrame:
     """The ``count`` newest rows of each key, equal ones folded into one with its ``copies``.
 
-    Hourly counts first show how far back each key has to go, so that history is never sorted.
-    What remains is cut to ``count`` rows in each of many salted groups, then once per key.
+    Hourly counts first show how far back each key has to go. For the keys with the most rows,
+    older hours are dropped right at the scan, so their history is never shuffled. What remains, of
+    all keys, is cut to ``count`` rows in each of many salted groups, and then once per key.
     """
     rows = rows.select(*keys, time, *tiebreak, last_tick(time, HOUR).alias("_hour"))
-    hours = _first_copies(frequencies(rows, keys, "_hour"), keys, ["_hour"], count)
-    first_hours = hours.groupBy(*keys).agg(F.min("_hour").alias("_first_hour"))
-    recent = look_up(rows, first_hours, keys, "inner").where("_hour >= _first_hour")
+    is_needed = F.col("_ahead") < count
+    cutoffs = (
+        frequencies(rows, keys, "_hour")
+        .withColumn("_ahead", _copies_ahead(keys, ["_hour"]))
+        .groupBy(*keys)
+        .agg(F.min(F.when(is_needed, F.col("_hour"))).alias("_from"), F.sum(COPIES).alias("_rows"))
+        .orderBy(F.desc("_rows"), *keys)
+        .limit(_LARGEST_KEYS)
+    )
+    recent = rows.join(F.broadcast(cutoffs), list(keys), "left")
+    recent = recent.where("_from IS NULL OR _hour >= _from")
     order = [time, *tiebreak]
     folded = recent.groupBy(*keys, *order).agg(F.count("*").alias(COPIES))
     salted = folded.withColumn("_salt", F.pmod(F.xxhash64(*order), _SALTS))
@@ -119,7 +130,11 @@ def newest(
 def _first_copies(
     counted: DataFrame, keys: Sequence[str], descending: Sequence[str], count: int
 ) -> DataFrame:
-    window = Window.partitionBy(*keys).orderBy(*map(F.desc, descending))
-    ahead = F.sum(COPIES).over(window.rowsBetween(Window.unboundedPreceding, -1))
-    room = count - F.coalesce(ahead, F.lit(0))
+    room = count - _copies_ahead(keys, descending)
     return counted.withColumn(COPIES, F.least(COPIES, room)).where(F.col(COPIES) > 0)
+
+
+def _copies_ahead(keys: Sequence[str], descending: Sequence[str]) -> Column:
+    window = Window.partitionBy(*keys).orderBy(*map(F.desc, descending))
+    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(COPIES).over(earlier), F.lit(0))

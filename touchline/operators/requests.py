@@ -136,7 +136,7 @@ def slow_endpoints(requests: DataFrame, now: datetime, count: int = 10) -> DataF
     )
 
 
-def approx_response_times(requests: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approx_response_times(requests: DataFrame, accuracy: int = 2000) -> DataFrame:
     """Latency per endpoint and method over all history, in one pass and bounded memory.
 
     The percentiles are off by at most ``1 / accuracy`` in rank; the other figures are exact.
@@ -212,7 +212,9 @@ def api_hourly(latency_counts: DataFrame) -> DataFrame:
     )
 
 
-def load_versus_latency(engagements: DataFrame, events: DataFrame, requests: DataFrame) -> DataFrame:
+def load_versus_latency(
+    engagements: DataFrame, events: DataFrame, requests: DataFrame
+) -> DataFrame:
     """Per clock minute, audience load and goals beside the ingest endpoints' errors and p95."""
     minute = floor_time("ts", MINUTE).alias("clock_minute")
     load = engagements.groupBy(minute).agg(

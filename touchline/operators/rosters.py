@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.fence import fence
+from touchline.operators.shaping import look_up
 
 _QUOTED = '"(?:[^"]++|"")*+"'
 _FIELD = rf'(?:{_QUOTED}|[^",\r\n]*+)'
@@ -36,11 +37,12 @@ def parse_roster_files(files: DataFrame) -> DataFrame:
     def player(row: Column, place: Column) -> Column:
         row_no = place + 1
         number = F.coalesce(cell(row, "Number"), row_no.cast("string"))
+        name = F.coalesce(cell(row, "Name"), F.format_string("Player %d", row_no))
         position = cell(row, "Position")
         return F.struct(
             row_no.alias("row_no"),
             F.concat_ws("_", F.lit("player"), "team_id", number).alias("player_id"),
-            F.coalesce(cell(row, "Name"), F.format_string("Player %d", row_no)).alias("player_name"),
+            name.alias("player_name"),
             F.when(position != "", position).otherwise(DEFAULT_POSITION).alias("player_position"),
             number.try_cast("int").alias("shirt_number"),
         )
@@ -94,7 +96,8 @@ def with_player_names(rows: DataFrame, files: DataFrame) -> DataFrame:
         .groupBy(*_SIDE, "player_id")
         .agg(F.min_by("player_name", "row_no").alias("player_name"))
     )
-    return rows.join(names, [*_SIDE, "player_id"], "left").fillna({"player_name": UNKNOWN_PLAYER})
+    named = look_up(rows, names, [*_SIDE, "player_id"], "left")
+    return named.fillna({"player_name": UNKNOWN_PLAYER})
 
 
 def _cells(record: Column) -> Column:

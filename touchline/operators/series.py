@@ -162,8 +162,9 @@ def bucket_quantiles(
         lower, lower_count = (
             F.coalesce(F.max(F.when(~holds_rank, c)), F.lit(0.0)) for c in (bound, reached)
         )
-        part = F.try_divide(F.least(F.max(rank), upper_count) - lower_count, upper_count - lower_count)
-        value = F.when(upper == INFINITY, top_bound).otherwise(upper - (upper - lower) * (1 - part))
+        beyond_rank = F.greatest(upper_count - F.max(rank), F.lit(0.0))
+        inside = upper - (upper - lower) * F.try_divide(beyond_rank, upper_count - lower_count)
+        value = F.when(upper == INFINITY, top_bound).otherwise(inside)
         return F.when(F.max("total") > 0, value)
 
     return (

@@ -59,8 +59,8 @@ def validate_match_events(parsed: DataFrame) -> DataFrame:
         (F.col("sent_at").isNull(), "timestamp", BAD_TIMESTAMP),
         (~F.col("team_id").isin(HOME, AWAY), "teamId", BAD_TEAM),
     )
-    checked = parsed.withColumns({**error, "team_id": F.col("team_id").try_cast("int")})
-    return checked.withColumnRenamed("sent_at", "ts").drop("readable")
+    typed = {"team_id": F.col("team_id").try_cast("int"), "ts": F.col("sent_at")}
+    return parsed.withColumns(error | typed).drop("readable")
 
 
 def match_answers(checked: DataFrame) -> DataFrame:
@@ -115,7 +115,7 @@ def validate_engagements(parsed: DataFrame) -> DataFrame:
         "game_minute": F.col("game_minute").try_cast("int"),
         "device_type": F.when(device.isin(*DEVICE_TYPES), device).otherwise("unknown"),
         "ts": F.coalesce("sent_at", "received_at"),
-    }).drop("readable", "sent_at")
+    }).drop("readable")
 
 
 def ingest_receipts(checked: DataFrame) -> DataFrame:

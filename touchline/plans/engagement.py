@@ -75,7 +75,9 @@ def engagement_metrics(
     return entries
 
 
-def engagement_rate(spark: SparkSession, data_dir: str, *, now: datetime = EXPORT_TIME) -> DataFrame:
+def engagement_rate(
+    spark: SparkSession, data_dir: str, *, now: datetime = EXPORT_TIME
+) -> DataFrame:
     """Give engagements per user and per minute for each match of the last two hours."""
     return audience.engagement_rate(_engagements(spark, data_dir), now)
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.operators import matches, rollups, validation
 from touchline.operators.shaping import stack
 from touchline.sources import layouts, topics
-from touchline.sources.fanout import cached, side_by_side
+from touchline.sources.fanout import cached, side_by_side, spread
 from touchline.sources.inputs import read_table, stream_table
 from touchline.sources.store import Store
 from touchline.sources.tables import IMPORT
@@ -43,8 +43,7 @@ def accept_engagement_batches(
 
 def validate_match_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the front door would answer each posted match event, without publishing any."""
-    parsed = validation.parse_match_requests(read_table(spark, data_dir, "match_requests"))
-    return validation.match_answers(validation.validate_match_events(parsed)).drop("received_at")
+    return validation.match_answers(_checked_events(spark, data_dir)).drop("received_at")
 
 
 def ingest_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,9 +73,8 @@ def validate_engagements(
 
 def rejection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count what the front door turns away by endpoint and check, to find broken senders."""
-    events = validation.parse_match_requests(read_table(spark, data_dir, "match_requests"))
     return validation.rejection_summary(
-        validation.validate_match_events(events), _checked_actions(spark, data_dir)
+        _checked_events(spark, data_dir), _checked_actions(spark, data_dir)
     )
 
 
@@ -86,7 +84,8 @@ def ingest_match_stream(
     """Consume the events topic into the match event table, setting bad messages aside."""
     store = Store(spark, out_dir)
     export = stream_table(spark, data_dir, "topic_records", pace.batch_size)
-    run(consumers.consume_match_events(records_from_export(export, topics.EVENTS), store), pace=pace)
+    records = records_from_export(export, topics.EVENTS)
+    run(consumers.consume_match_events(records, store), pace=pace)
     return store.table(layouts.MATCH_EVENTS).read()
 
 
@@ -167,6 +166,11 @@ def engagement_requests_to_peaks(
     return rollups.peak_engagement(store.table(per_minute.layout).read(), per_minute)
 
 
+def _checked_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    requests = spread(read_table(spark, data_dir, "match_requests"))
+    return validation.validate_match_events(validation.parse_match_requests(requests))
+
+
 def _checked_actions(spark: SparkSession, data_dir: str) -> DataFrame:
-    requests = read_table(spark, data_dir, "engagement_requests")
+    requests = spread(read_table(spark, data_dir, "engagement_requests"))
     return validation.validate_engagements(validation.parse_engagement_batches(requests))

@@ -83,7 +83,8 @@ def running_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give score, audience and activity at every fifteenth game minute of each match."""
-    return matches.match_progress(*read_tables(spark, data_dir, "match_events", "engagement_events"))
+    tables = read_tables(spark, data_dir, "match_events", "engagement_events")
+    return matches.match_progress(*tables)
 
 
 def key_event_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,7 +57,7 @@ def persona_classifier(
     known = personas.training_personas(examples)
     model = saved(personas.fit(examples, known), store.new_model_path("personas"))
     scored = store.save("persona_predictions", personas.score(examples, model))
-    store.save("persona_quality", personas.quality(scored, baseline=next(iter(known), None)), "json")
+    store.save("persona_quality", personas.quality(scored, known[0] if known else None), "json")
     return scored
 
 

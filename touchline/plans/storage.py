@@ -13,7 +13,7 @@ from touchline.operators.shaping import stack
 from touchline.plans import EXPORT_TIME
 from touchline.sources import upkeep
 from touchline.sources.fanout import side_by_side
-from touchline.sources.inputs import read_table
+from touchline.sources.inputs import read_tables
 from touchline.sources.layouts import STORED_TABLES
 from touchline.sources.store import Store
 from touchline.sources.tables import Table
@@ -54,9 +54,8 @@ def serve_sql_views(
 
 def stored_data_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit each match's stored engagements for repeats, unlisted values and broken links."""
-    return audit.stored_data_audit(
-        read_table(spark, data_dir, "engagement_events"), read_table(spark, data_dir, "match_events")
-    )
+    tables = read_tables(spark, data_dir, "engagement_events", "match_events")
+    return audit.stored_data_audit(*tables)
 
 
 def _census(tables: list[Table]) -> DataFrame:
@@ -64,7 +63,7 @@ def _census(tables: list[Table]) -> DataFrame:
     times = [
         table.scan().select(
             F.lit(table.layout.name).alias("table_name"),
-            F.col(table.layout.partitioning.name).cast("string").alias("partition_key"),
+            table.layout.partitioning.key_text().alias("partition_key"),
             F.col(table.layout.partitioning.source).alias("time"),
         )
         for table in tables

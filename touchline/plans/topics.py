@@ -11,7 +11,7 @@ from touchline.functions.headers import header_value
 from touchline.operators import delivery, failures, messages
 from touchline.operators.shaping import stack
 from touchline.sources import layouts
-from touchline.sources.fanout import cached, side_by_side
+from touchline.sources.fanout import cached, side_by_side, spread
 from touchline.sources.inputs import read_table, stream_table
 from touchline.sources.store import Store
 from touchline.sources.tables import IMPORT
@@ -33,7 +33,8 @@ def publish_match_events(
 ) -> DataFrame:
     """Publish the stored match events to a topic, to refill a consumer, and read them back."""
     topic = Store(spark, out_dir).topic(EVENTS)
-    topic.publish(messages.encode_match_events(read_table(spark, data_dir, "match_events")), IMPORT)
+    events = spread(read_table(spark, data_dir, "match_events"))
+    topic.publish(messages.encode_match_events(events), IMPORT)
     return _as_text(topic.read(), ["event_type", "event_id"], has_metadata="metadata")
 
 
@@ -42,7 +43,7 @@ def publish_engagements(
 ) -> DataFrame:
     """Publish the stored viewer actions to a topic, to refill a consumer, and read them back."""
     topic = Store(spark, out_dir).topic(ENGAGEMENTS)
-    actions = read_table(spark, data_dir, "engagement_events")
+    actions = spread(read_table(spark, data_dir, "engagement_events"))
     topic.publish(messages.encode_engagements(actions), IMPORT)
     headers = ["engagement_type", "event_id", "user_id"]
     return _as_text(topic.read(), headers, has_link="relatedGameEventId", has_metadata="metadata")
@@ -135,8 +136,8 @@ def _records(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
 
 def _decode_both_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(
-        messages.decode_match_events(_records(spark, data_dir, EVENTS)),
-        messages.decode_engagements(_records(spark, data_dir, ENGAGEMENTS)),
+        messages.decode_match_events(spread(_records(spark, data_dir, EVENTS))),
+        messages.decode_engagements(spread(_records(spark, data_dir, ENGAGEMENTS))),
     )
 
 
@@ -145,7 +146,9 @@ def _quarantine(store: Store, decoded: DataFrame) -> None:
     table.append(messages.undecodable(decoded).join(table.read(), list(POSITION), "left_anti"))
 
 
-def _route_failures(spark: SparkSession, data_dir: str, out_dir: str | None, pace: Pace) -> DataFrame:
+def _route_failures(
+    spark: SparkSession, data_dir: str, out_dir: str | None, pace: Pace
+) -> DataFrame:
     store = Store(spark, out_dir)
     router = retries.Router(store, store.topic(RETRY), store.topic(DEAD))
     flushes = stream_table(spark, data_dir, "consumer_flushes", pace.batch_size)

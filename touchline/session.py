@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The default encoding of timestamps has no statistics, so time filters would skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A stream compiles the same few hundred classes in every micro-batch unless they are kept.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the call site of each expression is paid again in every micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,4 +1,4 @@
-"""Computing rows once and writing them to several places."""
+"""Making use of the cluster: spreading small inputs, and writing rows to several places."""
 
 from __future__ import annotations
 
@@ -12,6 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
+# The most tasks that one input split is dealt out to.
+_MAX_SPREAD = 8
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal freshly read rows out to more tasks, if they came in fewer splits than there are cores.
+
+    Parsing JSON costs many times what moving it does, and a topic with three partitions would keep
+    only three cores busy. A large input is left as it is.
+    """
+    splits, cores = rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(min(cores, splits * _MAX_SPREAD)) if 0 < splits < cores else rows
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:

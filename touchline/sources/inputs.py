@@ -1,12 +1,19 @@
-"""The tables of a data folder, read whole or as streams."""
+"""The tables of a data folder, read whole or as streams.
+
+A table is ``<name>.parquet``, a file or a folder. Failing that, it is the folder ``<name>``: a
+table that the loading jobs maintain there, or raw files as :mod:`~touchline.sources.rawfiles` reads
+them. So every job runs on an export and on a live store alike.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from touchline.sources import schemas
 from touchline.sources.folders import Folder
 from touchline.sources.layouts import STORED_TABLES
+from touchline.sources.rawfiles import RAW_READERS
 from touchline.sources.tables import MANIFESTS, Table
 
 # Without a batch size, a backlog is still taken in pieces that a cluster can cache.
@@ -14,14 +21,15 @@ _BYTES_PER_BATCH = 256 * 2**30
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table with its declared schema.
-
-    It is ``<name>.parquet``, a file or a folder, unless the loading jobs maintain a table of that
-    name in ``data_dir``. Reports thus run on exports and on a live store alike.
-    """
-    if name in STORED_TABLES and Folder(spark, data_dir).has(f"{name}/{MANIFESTS}"):
-        return Table(spark, f"{data_dir}/{name}", STORED_TABLES[name]).scan()
-    return spark.read.schema(schemas.BY_TABLE[name]).parquet(f"{data_dir}/{name}.parquet")
+    """A table with its declared schema."""
+    folder = Folder(spark, data_dir)
+    if folder.has(f"{name}.parquet"):
+        return spark.read.schema(schemas.BY_TABLE[name]).parquet(folder.child(f"{name}.parquet"))
+    if name in STORED_TABLES and folder.has(f"{name}/{MANIFESTS}"):
+        return Table(spark, folder.child(name), STORED_TABLES[name]).scan()
+    if name in RAW_READERS and folder.has(name):
+        return RAW_READERS[name](spark.read, folder.child(name))
+    raise FileNotFoundError(f"{data_dir} has no table {name}")
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -32,18 +40,19 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, batch_size: int | None = None
 ) -> DataFrame:
-    """``<name>.parquet`` as a stream of its files, at most ``batch_size`` per micro-batch."""
-    folder = Folder(spark, data_dir)
-    if not folder.has(f"{name}.parquet"):
-        raise FileNotFoundError(folder.child(f"{name}.parquet"))
-    # A file stream takes a lone file only through a pattern; this one matches a folder too.
-    pattern = folder.child(f"{{{name}.parquet}}")
-    return stream_files(spark, pattern, schemas.BY_TABLE[name], batch_size)
-
-
-def stream_files(spark: SparkSession, path: str, schema: str, batch_size: int | None) -> DataFrame:
-    """The Parquet files under a path as a stream, however old a file is when it appears."""
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    """A table's Parquet or raw files as a stream, at most ``batch_size`` per micro-batch."""
+    folder, reader = Folder(spark, data_dir), file_stream(spark, batch_size)
+    if folder.has(f"{name}.parquet"):
+        # A file stream takes a lone file only through a pattern; this one matches a folder too.
+        return reader.schema(schemas.BY_TABLE[name]).parquet(folder.child(f"{{{name}.parquet}}"))
+    if name in RAW_READERS and folder.has(name):
+        return RAW_READERS[name](reader, folder.child(name))
+    raise FileNotFoundError(f"{data_dir} has no files of {name} to follow")
+
+
+def file_stream(spark: SparkSession, batch_size: int | None) -> DataStreamReader:
+    """A reader that takes every new file, however old it is when it appears."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if batch_size is None:
-        return reader.option("maxBytesPerTrigger", _BYTES_PER_BATCH).parquet(path)
-    return reader.option("maxFilesPerTrigger", batch_size).parquet(path)
+        return reader.option("maxBytesPerTrigger", _BYTES_PER_BATCH)
+    return reader.option("maxFilesPerTrigger", batch_size)

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from touchline.functions.times import day_key, month_key
 from touchline.sources import schemas
@@ -28,6 +29,10 @@ class Partitioning:
         ts = self.source if ts is None else ts
         return month_key(ts) if self.monthly else day_key(ts)
 
+    def key_text(self) -> Column:
+        """The partition column as yyyyMMdd or yyyyMM text."""
+        return F.format_string("%06d" if self.monthly else "%08d", self.name)
+
     def key_at(self, moment: datetime) -> int:
         """The partition that a moment falls in."""
         return int(moment.astimezone(UTC).strftime("%Y%m" if self.monthly else "%Y%m%d"))

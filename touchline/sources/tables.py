@@ -14,7 +14,7 @@ import time
 from collections import Counter
 from collections.abc import Callable, Collection
 from datetime import timedelta
-from functools import cache
+from functools import lru_cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,7 +80,7 @@ class Table:
         self.layout = layout
         self.schema = StructType.fromDDL(layout.schema)
         self._folder = Folder(spark, path)
-        self._size = cache(self._folder.size)
+        self._size = lru_cache(maxsize=4096)(self._folder.size)
         self._manifest = _Manifest(0, {}, {})
         self._retired: dict[str, float] = {}
         self._lock = threading.RLock()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.headers import headers_from_json
 from touchline.sources.folders import Folder
-from touchline.sources.inputs import stream_files
+from touchline.sources.inputs import file_stream
 from touchline.sources.tables import Batch
 
 EVENTS, ENGAGEMENTS, RETRY, DEAD = "events", "engagements", "retry", "dead"
@@ -92,8 +92,8 @@ class FolderTopic:
     def stream(self, batch_size: int | None = None) -> DataFrame:
         """The records as a stream, at most ``batch_size`` files per micro-batch."""
         self._folder.create()
-        files = stream_files(self.spark, self._folder.path, self._schema, batch_size)
-        return self._as_records(files)
+        reader = file_stream(self.spark, batch_size).schema(self._schema)
+        return self._as_records(reader.parquet(self._folder.path))
 
     def _as_records(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("topic", F.lit(self.name)).select(*RECORD_COLUMNS)

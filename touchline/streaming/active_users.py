@@ -53,7 +53,8 @@ def follow_active_users(engagements: DataFrame, store: Store) -> Job:
             # Last, so that a batch which is taken again still finds its users new.
             sightings.append(fresh, batch)
 
-    return Job("follow_active_users", engagements.select("match_id", "user_id", "ts"), handle, store)
+    needed = engagements.select("match_id", "user_id", "ts")
+    return Job("follow_active_users", needed, handle, store)
 
 
 def _gains(fresh: DataFrame, earlier: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from touchline.operators import messages
 from touchline.operators.requests import parse_request_log
 from touchline.operators.shaping import stack
 from touchline.sources import layouts, schemas, topics
-from touchline.sources.fanout import cached, side_by_side
+from touchline.sources.fanout import cached, side_by_side, spread
 from touchline.sources.layouts import Layout, by_day
 from touchline.sources.store import Store
 from touchline.sources.tables import Batch
@@ -24,7 +24,7 @@ from touchline.streaming.retries import WRITE_ERRORS, Router
 
 logger = logging.getLogger(__name__)
 
-# How a live service on Kafka flushes each topic.
+# How a live service flushes each topic.
 LIVE_MATCH_PACE = Pace(batch_size=500, flush_interval=timedelta(seconds=1))
 LIVE_ENGAGEMENT_PACE = Pace(batch_size=5000, flush_interval=timedelta(milliseconds=200))
 
@@ -48,7 +48,7 @@ def consume(
         # Only rejects are kept with their raw text, which would otherwise be half of the cache.
         raw = [name for name in ("key", "value", "line") if name in rows.columns]
         slim = {name: F.when(F.col("reason").isNotNull(), F.col(name)) for name in raw}
-        with cached(decode(rows).withColumns(slim)) as decoded:
+        with cached(decode(spread(rows)).withColumns(slim)) as decoded:
             side_by_side(
                 store.spark,
                 partial(store.table(rejects).append, messages.undecodable(decoded), batch),
@@ -96,7 +96,9 @@ def load_request_log(lines: DataFrame, store: Store) -> Job:
 class ConsumerService:
     """The consumers of both topics, running side by side, each with its own progress."""
 
-    def __init__(self, events: Topic, engagements: Topic, store: Store, router: Router | None = None):
+    def __init__(
+        self, events: Topic, engagements: Topic, store: Store, router: Router | None = None
+    ):
         self._events = events
         self._engagements = engagements
         self._store = store
@@ -114,6 +116,11 @@ class ConsumerService:
         for job, pace in zip(self._jobs, (match_pace, engagement_pace), strict=True):
             job.start(pace.flush_interval)
 
+    def serve(self) -> None:
+        """Run both consumers at their live pace until one fails or ``SHUTDOWN`` is set."""
+        self.start(LIVE_MATCH_PACE, LIVE_ENGAGEMENT_PACE)
+        self.wait()
+
     def await_first_batches(self) -> None:
         """Wait until each consumer has handled a batch or found nothing to do."""
         for job in self._jobs:
@@ -129,11 +136,11 @@ class ConsumerService:
 
     def account(self) -> DataFrame:
         """Per topic partition, from what was written: rows stored and set aside, next offset."""
-        tables = {topics.EVENTS: layouts.MATCH_EVENTS, topics.ENGAGEMENTS: layouts.ENGAGEMENT_EVENTS}
-        stored = [
-            self._store.table(layout).read().withColumn("topic", F.lit(topic)).select(*topics.POSITION)
-            for topic, layout in tables.items()
-        ]
+        tables = {
+            topics.EVENTS: self._store.table(layouts.MATCH_EVENTS),
+            topics.ENGAGEMENTS: self._store.table(layouts.ENGAGEMENT_EVENTS),
+        }
+        stored = [table.read().withColumn("topic", F.lit(name)) for name, table in tables.items()]
         set_aside = self._store.table(QUARANTINE).read().where(F.col("topic").isin(*tables))
         return stack(set_aside, *stored).groupBy("topic", "partition_id").agg(
             F.count_if(F.col("reason").isNull()).alias("stored"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from touchline.operators import messages, validation
 from touchline.sources import schemas
-from touchline.sources.fanout import cached, side_by_side
+from touchline.sources.fanout import cached, side_by_side, spread
 from touchline.sources.layouts import Layout, by_day
 from touchline.sources.store import Store
 from touchline.sources.tables import Batch
@@ -43,7 +43,7 @@ def accept_match_events(requests: DataFrame, topic: Topic, store: Store) -> Job:
     """Publish the valid posted match events, and answer each request in ``MATCH_ANSWERS``."""
 
     def handle(rows: DataFrame, batch: Batch) -> None:
-        parsed = validation.parse_match_requests(rows)
+        parsed = validation.parse_match_requests(spread(rows))
         with cached(validation.validate_match_events(parsed)) as checked:
             records = messages.encode_match_events(validation.valid(checked))
             side_by_side(
@@ -59,7 +59,7 @@ def accept_engagement_batches(requests: DataFrame, topic: Topic, store: Store) -
     """Publish the valid posted viewer actions, and keep ``RECEIPTS`` and the rejected actions."""
 
     def handle(rows: DataFrame, batch: Batch) -> None:
-        parsed = validation.parse_engagement_batches(rows)
+        parsed = validation.parse_engagement_batches(spread(rows))
         with cached(validation.validate_engagements(parsed)) as checked:
             records = messages.encode_engagements(validation.valid(checked))
             rejected = validation.rejected(checked)

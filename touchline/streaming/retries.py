@@ -55,9 +55,8 @@ class Router:
             if self.dead.holds(_diverted(batch)) or not self._publish_retries(retriable, batch):
                 self.dead.publish(failures.dead_letters(retriable), _diverted(batch))
                 routed = routed.withColumn("destination", F.lit(DEAD))
-            notes = routed.withColumns(
-                {"original_timestamp": F.col("ts"), "envelope": F.when(is_dead, failures.envelope())}
-            )
+            envelope = F.when(is_dead, failures.envelope(routed))
+            notes = routed.withColumns({"original_timestamp": F.col("ts"), "envelope": envelope})
             self.store.table(ROUTED).append(notes, batch)
 
     def has_begun(self, batch: Batch) -> bool:

@@ -40,5 +40,5 @@ def track_sessions(engagements: DataFrame, store: Store) -> Job:
         with cached(sessions.track_sessions(rows)) as parts:
             upkeep.merge(table, parts, sessions.SESSION_KEY, sessions.merge_tracked_sessions, batch)
 
-    needed = engagements.drop("event_id", "related_game_event_id", "game_minute", "content", "metadata")
-    return Job("track_sessions", needed, handle, store)
+    unused = ("event_id", "related_game_event_id", "game_minute", "content", "metadata")
+    return Job("track_sessions", engagements.drop(*unused), handle, store)
