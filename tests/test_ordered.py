@@ -49,7 +49,7 @@ def test_percentiles_equal_numpy(spark):
 
 
 @pytest.mark.parametrize("count", [1, 25, 1000])
-def test_newest_cuts_through_hours_ties_and_copies(spark, count):
+def test_newest_cuts_through_minutes_ties_and_copies(spark, count):
     draw = random.Random(count)
     calls = [
         (draw.choice("aab"), at(-draw.choice([0, 1, 3600, 9000])), uid(draw.randrange(6)))
@@ -68,6 +68,12 @@ def test_newest_cuts_through_hours_ties_and_copies(spark, count):
     )
 
 
+def test_keys_without_a_broadcast_cut_off_are_still_exact(spark):
+    calls = spark.range(4500).selectExpr("id % 1500 AS key", "timestamp_seconds(id) AS ts")
+    kept = newest(calls, ["key"], "ts", [], count=1).select(F.unix_seconds("ts"))
+    assert_rows(kept, [(second,) for second in range(3000, 4500)])
+
+
 def test_recent_percentiles_forget_older_requests(spark):
     calls = frame(
         spark, "api_events", "ts response_time_ms", *((at(n), n) for n in range(-50, 101))

@@ -95,6 +95,8 @@ def test_a_rebuild_replaces_a_rollup_and_reports_then_need_no_raw_rows(
     assert store.table(BY_TYPE.layout).partitions() == {20250531: 1}
     reactions = engagement.reaction_breakdown(spark, store.root)
     assert tuples(reactions) == [("m", "boo", 2), ("m", "cheer", 1)]
+    engagement.engagement_per_minute(spark, one_match, out_dir=store.root)
+    assert tuples(engagement.peak_engagement(spark, store.root))[0] == ("m", 10, 2, 2, 1)
 
 
 def test_retention_frees_the_expired_files_and_a_second_run_removes_nothing(

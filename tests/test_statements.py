@@ -1,5 +1,7 @@
 """Every job that has an SQL statement returns what that statement says."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.compare import assert_same, duck, tuples
@@ -21,11 +23,29 @@ ORDERS = {
 }
 
 
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The selected jobs, run several at a time, since each mostly waits for its planning."""
+    tests = [test for test in request.session.items if test.module is request.module]
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+
+    def run(name):
+        return JOBS[name](spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(run, name) for name in names}
+
+
 @pytest.mark.parametrize("name", stated_jobs())
-def test_job_matches_its_statement(spark, data_dir, name):
+def test_job_matches_its_statement(results, data_dir, name):
     expected = duck(data_dir, statement(name))
     assert expected.num_rows > 0
-    result = JOBS[name](spark, data_dir).toArrow()
+    result = results[name].result()
     assert_same(result, expected)
     if name in ORDERS:
         keys = [

@@ -67,12 +67,13 @@ def test_a_replayed_batch_is_skipped_after_compaction_and_reopening(spark, store
     assert seconds_in(table) == [0, 1, 2]
 
 
-def test_small_writes_do_not_pile_up(spark, store):
+def test_small_writes_are_merged_once_although_two_streams_see_them(spark, store):
     table, row = store.table(MATCH_EVENTS), events(spark, 0)
-    for number in range(17):
+    for number in range(16):
         table.append(row, Batch("stream", number))
-    assert table.partitions() == {TODAY: 2}
-    assert table.read().count() == 17
+    side_by_side(spark, lambda: table.append(row), lambda: table.append(row))
+    assert table.partitions() == {TODAY: 3}
+    assert table.read().count() == 18
 
 
 def test_a_failed_rewrite_leaves_the_table_as_it_was(spark, store):

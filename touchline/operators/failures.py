@@ -24,10 +24,10 @@ _ENVELOPE = {
 }
 
 
-def in_failed_flushes(records: DataFrame, flushes: DataFrame) -> DataFrame:
-    """The records that a failed flush covers, each once, with the earliest one's ``failed_at``."""
+def failed_positions(records: DataFrame, flushes: DataFrame) -> DataFrame:
+    """The position of each record that a failed flush covers, with the earliest ``failed_at``."""
     covered = first_flushes(records, flushes.where(F.col("outcome") == "error"))
-    return records.join(covered.withColumnRenamed("flushed_at", "failed_at"), list(POSITION))
+    return covered.withColumnRenamed("flushed_at", "failed_at")
 
 
 def route_retries(failed: DataFrame, max_retries: int = MAX_RETRIES) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.functions.times import HOUR, last_tick
+from touchline.functions.times import MINUTE, last_tick
 
 COPIES = "copies"
 
@@ -15,7 +15,7 @@ COPIES = "copies"
 _BLOCK_BITS = 16
 _SALTS = 128
 
-# The most keys whose cut-off hour is broadcast.
+# The most keys whose cut-off time is broadcast.
 _LARGEST_KEYS = 1000
 
 
@@ -104,22 +104,22 @@ def newest(
 ) -> DataFrame:
     """The ``count`` newest rows of each key, equal ones folded into one with its ``copies``.
 
-    Hourly counts first show how far back each key has to go. For the keys with the most rows,
-    older hours are dropped right at the scan, so their history is never shuffled. What remains, of
+    Counts per minute first show how far back each key has to go. For the keys with the most rows,
+    older ones are dropped right at the scan, so their history is never shuffled. What remains, of
     all keys, is cut to ``count`` rows in each of many salted groups, and then once per key.
     """
-    rows = rows.select(*keys, time, *tiebreak, last_tick(time, HOUR).alias("_hour"))
-    is_needed = F.col("_ahead") < count
+    rows = rows.select(*keys, time, *tiebreak, last_tick(time, MINUTE).alias("_minute"))
+    needed = F.when(F.col("_ahead") < count, F.col("_minute"))
     cutoffs = (
-        frequencies(rows, keys, "_hour")
-        .withColumn("_ahead", _copies_ahead(keys, ["_hour"]))
+        frequencies(rows, keys, "_minute")
+        .withColumn("_ahead", _copies_ahead(keys, ["_minute"]))
         .groupBy(*keys)
-        .agg(F.min(F.when(is_needed, F.col("_hour"))).alias("_from"), F.sum(COPIES).alias("_rows"))
+        .agg(F.min(needed).alias("_from"), F.sum(COPIES).alias("_rows"))
         .orderBy(F.desc("_rows"), *keys)
         .limit(_LARGEST_KEYS)
     )
     recent = rows.join(F.broadcast(cutoffs), list(keys), "left")
-    recent = recent.where("_from IS NULL OR _hour >= _from")
+    recent = recent.where("_from IS NULL OR _minute >= _from")
     order = [time, *tiebreak]
     folded = recent.groupBy(*keys, *order).agg(F.count("*").alias(COPIES))
     salted = folded.withColumn("_salt", F.pmod(F.xxhash64(*order), _SALTS))

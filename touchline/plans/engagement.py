@@ -7,11 +7,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators import audience, documents, rollups
-from touchline.operators.rollups import BY_DEVICE, BY_TYPE, EXACT_PER_MINUTE, PER_MINUTE, Rollup
+from touchline.operators.rollups import BY_DEVICE, BY_TYPE, PER_MINUTE, Rollup
 from touchline.plans import EXPORT_TIME
 from touchline.sources.inputs import read_table
 from touchline.sources.store import Store
-from touchline.views import open_rollup
+from touchline.views import open_peaks, open_rollup
 
 
 def engagement_per_minute(
@@ -38,7 +38,7 @@ def engagement_by_device(
 
 def peak_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank every game minute of each match by merging the per-minute rollup."""
-    return rollups.peak_engagement(open_rollup(spark, data_dir, EXACT_PER_MINUTE), EXACT_PER_MINUTE)
+    return open_peaks(spark, data_dir)
 
 
 def reaction_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:

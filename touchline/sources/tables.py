@@ -13,6 +13,7 @@ import threading
 import time
 from collections import Counter
 from collections.abc import Callable, Collection
+from contextlib import suppress
 from datetime import timedelta
 from functools import lru_cache
 from typing import NamedTuple
@@ -104,14 +105,16 @@ class Table:
     def append(
         self, rows: DataFrame, batch: Batch | None = None, combine: Transform | None = None
     ) -> None:
-        """Add rows. Small writes that have piled up are then merged, as by :meth:`compact`."""
+        """Add rows. Small writes that have piled up are first merged, as by :meth:`compact`."""
         if self.holds(batch):
             return
-        self._commit(self._write(rows), [], batch)
-        crowded = _crowded(self._latest().folders, _SMALL_WRITES)
+        crowded = _crowded(self._manifest.folders, _SMALL_WRITES)
         small = {name: key for name, key in crowded.items() if self._size(name) < _SMALL_BYTES}
         if piled_up := _crowded(small, _SMALL_WRITES):
-            self._rewrite(list(piled_up), combine, None)
+            # Another stream that appends to this table may merge them first.
+            with suppress(ConcurrentChange):
+                self._rewrite(list(piled_up), combine, None)
+        self._commit(self._write(rows), [], batch)
 
     def replace(self, rows: DataFrame) -> None:
         """Make the rows the table's whole content."""

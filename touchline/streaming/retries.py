@@ -84,10 +84,13 @@ def route_failed_flushes(
     """
 
     def handle(rows: DataFrame, batch: Batch) -> None:
-        routed_before = router.store.table(ROUTED).read()
-        covered = failures.in_failed_flushes(read_records(), rows)
-        fresh = covered.join(routed_before, list(POSITION), "left_anti")
-        router.route(messages.decodable(messages.decode_match_events(fresh)), batch)
+        records, routed = read_records(), router.store.table(ROUTED).read()
+        fresh = failures.failed_positions(records, rows).join(routed, list(POSITION), "left_anti")
+        with cached(fresh):
+            # Counting shows Spark how few they are, so that it need not shuffle every message.
+            if fresh.count():
+                decoded = messages.decode_match_events(records.join(fresh, list(POSITION)))
+                router.route(messages.decodable(decoded), batch)
 
     return Job("route_failed_flushes", flushes, handle, router.store)
 

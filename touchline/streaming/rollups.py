@@ -63,8 +63,8 @@ def maintain_engagement_rollups(
     dimensions = sorted({name for rollup in rollups for name in rollup.dimensions})
 
     def handle(rows: DataFrame, batch: Batch) -> None:
-        with cached(rows):
-            side_by_side(store.spark, *(partial(write, rows, batch) for write in writers))
+        # Reading these few columns once per rollup is cheaper than caching them.
+        side_by_side(store.spark, *(partial(write, rows, batch) for write in writers))
 
     needed = engagements.select("match_id", "user_id", "ts", *dimensions)
     return Job("maintain_engagement_rollups", needed, handle, store)

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators import audience, impact, requests, rollups, sessions
-from touchline.operators.rollups import BY_TYPE, EXACT_PER_MINUTE, Rollup
+from touchline.operators.rollups import BY_TYPE, EXACT_PER_MINUTE, PER_MINUTE, Rollup
 from touchline.operators.shaping import for_match
 from touchline.sources.inputs import read_table
 from touchline.sources.store import Store
@@ -21,6 +21,14 @@ def open_rollup(spark: SparkSession, data_dir: str, rollup: Rollup) -> DataFrame
     return rollup.partials(read_table(spark, data_dir, "engagement_events"))
 
 
+def open_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranked game minutes. Users are estimated if the only per-minute rollup has sketches."""
+    store = Store(spark, data_dir)
+    maintained = [r for r in (EXACT_PER_MINUTE, PER_MINUTE) if store.table(r.layout).partitions()]
+    rollup = maintained[0] if maintained else EXACT_PER_MINUTE
+    return rollups.peak_engagement(open_rollup(spark, data_dir, rollup), rollup)
+
+
 def open_tables(
     spark: SparkSession, data_dir: str, now: datetime, match_id: str | None = None
 ) -> list[str]:
@@ -33,10 +41,7 @@ def open_tables(
         for_match(read_table(spark, data_dir, name), match_id)
         for name in ("match_events", "engagement_events", "active_sessions")
     )
-    per_minute, by_type = (
-        for_match(open_rollup(spark, data_dir, rollup), match_id)
-        for rollup in (EXACT_PER_MINUTE, BY_TYPE)
-    )
+    by_type = for_match(open_rollup(spark, data_dir, BY_TYPE), match_id)
     calls = read_table(spark, data_dir, "api_events")
     tables = {
         "match_events": events,
@@ -52,7 +57,7 @@ def open_tables(
         "v_slow_endpoints": requests.slow_endpoints(calls, now),
         "v_concurrent_viewers": sessions.concurrent_viewers(versions, now),
         "v_engagement_rate": audience.engagement_rate(actions, now),
-        "v_peak_engagement": rollups.peak_engagement(per_minute, EXACT_PER_MINUTE),
+        "v_peak_engagement": for_match(open_peaks(spark, data_dir), match_id),
         "v_engagement_distribution": rollups.engagement_distribution(by_type),
         "v_reaction_breakdown": rollups.reaction_breakdown(by_type),
         "v_game_event_impact": impact.game_event_impact(events, actions),
