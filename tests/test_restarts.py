@@ -16,6 +16,7 @@ from tests import plain
 from tests.builders import arrow_table, at, deliver, uid
 from tests.compare import assert_same, duck, rows, tuples, within_sketch_error
 from touchline.catalog import JOBS
+from touchline.operators import messages
 from touchline.operators.rollups import ROLLUPS
 from touchline.plans import live
 from touchline.plans.sql import statement
@@ -23,7 +24,9 @@ from touchline.sources.folders import Folder
 from touchline.sources.inputs import read_table, stream_table
 from touchline.sources.layouts import ACTIVE_SESSIONS, ENGAGEMENT_EVENTS, MATCH_EVENTS
 from touchline.streaming.dedupe import dedupe_engagements
+from touchline.streaming.impact import EVENT_RESPONSES, correlate_streams
 from touchline.streaming.jobs import Job, Pace, run
+from touchline.streaming.scoreboard import SCOREBOARD, keep_scoreboard
 
 LOTS = 3
 
@@ -134,6 +137,16 @@ def test_a_session_that_moves_to_another_day_leaves_its_old_one(spark, inbox, st
     assert store.table(ACTIVE_SESSIONS).partitions() == {20250531: 1}
 
 
+def test_live_tables_can_follow_the_topics_themselves(spark, sample_dir, store):
+    JOBS["publish_match_events"](spark, sample_dir, out_dir=store.root)
+    JOBS["publish_engagements"](spark, sample_dir, out_dir=store.root)
+    events = messages.decodable(messages.decode_match_events(store.topic("events").stream()))
+    actions = messages.decodable(messages.decode_engagements(store.topic("engagements").stream()))
+    run(keep_scoreboard(events, store), correlate_streams(events, actions, store))
+    for layout, name in ((SCOREBOARD, "scoreboard"), (EVENT_RESPONSES, "game_event_impact")):
+        assert_same(store.table(layout).read(), duck(sample_dir, statement(f"stream_{name}")))
+
+
 def test_a_stop_finishes_the_batch_in_hand_and_takes_no_other(spark, inbox, store):
     for number in range(3):
         deliver(inbox, "match_events", [{"event_id": uid(number)}])

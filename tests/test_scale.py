@@ -6,11 +6,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import NOW
+from tests.builders import NOW, frame
 from tests.compare import assert_rows
 from touchline.catalog import JOBS
-from touchline.operators import impact, matches
-from touchline.operators.shaping import look_up
+from touchline.operators import impact, links, matches
+from touchline.operators.shaping import look_up, stack
 
 # The jobs that write nothing, so that their result's plan is all that they do.
 QUERIES = [name for name, job in JOBS.items() if "out_dir" not in inspect.signature(job).parameters]
@@ -95,3 +95,17 @@ def test_a_goal_that_is_resent_without_end_keeps_every_copy(spark):
     )
     totals = matches.running_score(copies).agg(F.count_distinct("goal_no"), F.max("away_score"))
     assert_rows(totals, [(100_000, 100_000)])
+
+
+def test_an_id_shared_by_all_plays_is_not_paired_with_all_its_users(spark):
+    shared, own = "'shared' AS event_id", "string(id) AS event_id"
+    player = ("string(id) AS match_id", "1 AS team_id", "'p' AS player_id", "'pass' AS event_type")
+    events = stack(*(spark.range(50_000).selectExpr(play, *player) for play in (shared, own)))
+    actions = spark.range(200_000).selectExpr(
+        "if(id < 100000, 'shared', string(id % 50000)) AS related_game_event_id",
+        "string(if(id < 150000, id % 100000, -1)) AS user_id",
+    )
+    ranked = links.player_engagement(events, actions, frame(spark, "roster_files", "csv_text"))
+    assert_rows(ranked.groupBy("linked_engagements", "linked_users").count(), [
+        (100_002, 100_001, 50_000),
+    ])

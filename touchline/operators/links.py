@@ -13,7 +13,9 @@ from touchline.functions.times import MILLISECOND, millis_between
 from touchline.operators.impact import RESPONSE_WINDOW
 from touchline.operators.ordered import COPIES, copies_where, exact_percentiles, frequencies
 from touchline.operators.rosters import with_player_names
-from touchline.operators.shaping import look_up
+from touchline.operators.shaping import look_up, stack
+
+_PLAYER = ["match_id", "team_id", "player_id"]
 
 
 def attributed_engagement(events: DataFrame, engagements: DataFrame) -> DataFrame:
@@ -64,35 +66,58 @@ def player_engagement(
     events: DataFrame, engagements: DataFrame, roster_files: DataFrame
 ) -> DataFrame:
     """The players of each match, ranked by the actions that link to their plays."""
-    player = ["match_id", "team_id", "player_id"]
     plays = (
         events.where(F.col("player_id") != "")
-        .groupBy(*player, "event_id")
+        .groupBy(*_PLAYER, "event_id")
         .agg(F.bool_or(F.col("event_type") == "goal").alias("scored"))
     )
-    played = plays.groupBy(*player).agg(
+    players = plays.groupBy(*_PLAYER).agg(
         F.count("*").alias("plays"), F.count_if("scored").alias("goals")
     )
-    drawn = (
-        frequencies(_linked(engagements), ["event_id"], "user_id")
-        .join(plays, "event_id")
-        .groupBy(*player)
-        .agg(
-            F.sum(COPIES).alias("linked_engagements"),
-            F.count_distinct("user_id").alias("linked_users"),
-        )
-    )
+    drawn = _drawn(plays, frequencies(_linked(engagements), ["event_id"], "user_id"))
     counts = ["plays", "goals", "linked_engagements", "linked_users"]
     most_drawn_first = Window.partitionBy("match_id").orderBy(
         F.desc("linked_engagements"), "team_id", "player_id"
     )
     return (
-        with_player_names(played.join(drawn, player, "left").fillna(0, counts), roster_files)
-        .select(*player, "player_name", *counts)
+        with_player_names(players.join(drawn, _PLAYER, "left").fillna(0, counts), roster_files)
+        .select(*_PLAYER, "player_name", *counts)
         .withColumn("player_rank", F.row_number().over(most_drawn_first))
     )
 
 
+def _drawn(plays: DataFrame, fans: DataFrame) -> DataFrame:
+    """Linked actions and distinct users per player, from the ``fans`` of each event id.
+
+    A faulty sender may give one id to the plays of many players, and a join would repeat all its
+    fans for each. So a player's most shared id is kept out of the join. Its fans are counted once,
+    and the player's other plays add only the users who are not among them.
+    """
+    shared = plays.groupBy("event_id").count().where("count > 1")
+    most_shared = look_up(plays, shared, ["event_id"], "inner").groupBy(*_PLAYER).agg(
+        F.max_by("event_id", F.struct("count", "event_id")).alias("shared_id")
+    )
+    shared_fans = look_up(fans, shared, ["event_id"], "left_semi").withColumnsRenamed(
+        {"event_id": "shared_id", COPIES: "shared_copies"}
+    )
+    shared_totals = shared_fans.groupBy("shared_id").agg(
+        F.sum("shared_copies").alias("actions"), F.count("*").alias("users")
+    )
+    new_user = F.when(F.col("shared_copies").isNull(), F.col("user_id"))
+    others = (
+        look_up(plays, most_shared, _PLAYER, "left")
+        .where(~F.col("event_id").eqNullSafe(F.col("shared_id")))
+        .join(fans, "event_id")
+        .transform(look_up, shared_fans, ["shared_id", "user_id"], "left")
+        .groupBy(*_PLAYER)
+        .agg(F.sum(COPIES).alias("actions"), F.count_distinct(new_user).alias("users"))
+    )
+    both = stack(others, look_up(most_shared, shared_totals, ["shared_id"], "inner"))
+    return both.groupBy(*_PLAYER).agg(
+        F.sum("actions").alias("linked_engagements"), F.sum("users").alias("linked_users")
+    )
+
+
 def _linked(engagements: DataFrame) -> DataFrame:
     """The actions that have a link, with the id of the linked event as ``event_id``."""
     link = F.col("related_game_event_id")

@@ -26,6 +26,9 @@ RECORD = f"topic string, partition_id bigint, record_offset bigint, {_CONTENT}"
 POSITION = ("topic", "partition_id", "record_offset")
 RECORD_COLUMNS = (*POSITION, "arrived_at", "key", "value", "headers")
 
+# Without a batch size, a broker's backlog is still taken in pieces that a cluster can cache.
+_RECORDS_PER_BATCH = 100_000_000
+
 
 class Topic(Protocol):
     """What producers and consumers need from a topic."""
@@ -139,13 +142,12 @@ class KafkaTopic:
 
     def reader_options(self, batch_size: int | None) -> dict[str, str]:
         """The connector's options for consuming."""
-        limit = {} if batch_size is None else {"maxOffsetsPerTrigger": str(batch_size)}
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
             "includeHeaders": "true",
-            **limit,
+            "maxOffsetsPerTrigger": str(batch_size or _RECORDS_PER_BATCH),
             **self.options,
         }
 

@@ -24,9 +24,9 @@ from touchline.streaming.retries import WRITE_ERRORS, Router
 
 logger = logging.getLogger(__name__)
 
-# How a live service flushes each topic.
-LIVE_MATCH_PACE = Pace(batch_size=500, flush_interval=timedelta(seconds=1))
-LIVE_ENGAGEMENT_PACE = Pace(batch_size=5000, flush_interval=timedelta(milliseconds=200))
+# How often a live service flushes each topic. Batches take all that has come since.
+LIVE_MATCH_PACE = Pace(flush_interval=timedelta(seconds=1))
+LIVE_ENGAGEMENT_PACE = Pace(flush_interval=timedelta(milliseconds=200))
 
 QUARANTINE = Layout(
     "quarantine", f"{topics.RECORD}, reason string", by_day("arrived_at"), order=topics.POSITION
