@@ -4,6 +4,7 @@ import inspect
 import signal
 import threading
 import time
+from pathlib import Path
 
 import pytest
 
@@ -24,12 +25,13 @@ def shared_session(spark, monkeypatch):
     SHUTDOWN.clear()
 
 
-def test_every_job_is_listed_and_needs_only_a_session_and_a_folder(capsys):
+def test_every_job_is_documented_and_needs_only_a_session_and_a_folder(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])
     listing = capsys.readouterr().out
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
     for name, job in JOBS.items():
-        assert name in listing
+        assert name in listing and f"### `{name}`" in guide
         inspect.signature(job).bind("session", "folder")
 
 

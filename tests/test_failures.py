@@ -144,5 +144,6 @@ def test_replay_inserts_absent_events_once(spark, awkward_dir, store):
 def test_quarantine_is_counted_by_topic_and_not_filled_twice(spark, awkward_dir, store):
     first = topics.quarantine_messages(spark, awkward_dir, out_dir=store.root)
     (report,) = Path(store.root, "quarantine_counts").glob("write=*")
-    assert rows(spark.read.parquet(str(report))) == rows(first.groupBy("topic").count())
+    counted = rows(spark.read.json(str(report)), "topic", "messages")
+    assert counted == rows(first.groupBy("topic").count())
     assert_same(topics.quarantine_messages(spark, awkward_dir, out_dir=store.root), first)

@@ -157,3 +157,35 @@ def test_a_panel_shows_what_the_single_query_gives(refreshed, line, job, selecti
     assert last_hour
     shown = {point[3:5]: point[5] for point in points if point[:3] == line}
     assert shown == pytest.approx(last_hour)
+
+
+def test_a_mean_panel_is_a_ratio_of_totals(refreshed):
+    data_dir, _, points = refreshed
+    expected = duck(data_dir, f"""
+        WITH wanted AS (
+            SELECT 'message_size_bytes_' || unnest(['sum', 'count']) AS metric, 300 AS span_seconds
+        ),
+        {statement("steps/increases")}
+        SELECT sum(rate) FILTER (metric LIKE '%sum') / sum(rate) FILTER (metric LIKE '%count')
+        FROM increases
+        WHERE eval_at = TIMESTAMPTZ '{NOW}'""")
+    assert_rows(expected, [point[5:] for point in points if point[1] == "Mean message size"])
+
+
+def test_a_gauge_panel_sums_the_current_values_of_every_instant(refreshed):
+    data_dir, _, points = refreshed
+    expected = duck(data_dir, f"""
+        WITH {statement("steps/samples")},
+        readings AS (
+            SELECT *, TIMESTAMPTZ '{NOW}' - to_seconds(unnest(range(0, 3600, 15))) AS eval_at
+            FROM samples WHERE metric = 'proxy_open_connections'
+        ),
+        newest AS (
+            SELECT * FROM readings WHERE ts <= eval_at AND ts > eval_at - INTERVAL 5 MINUTE
+            QUALIFY row_number() OVER (PARTITION BY label_text, eval_at ORDER BY ts DESC) = 1
+        )
+        SELECT coalesce(labels ->> 'entrypoint', ''), eval_at, sum(sample_value)
+        FROM newest
+        GROUP BY ALL""")
+    shown = [point[3:] for point in points if point[1] == "Open connections by entry point"]
+    assert_rows(expected, shown)

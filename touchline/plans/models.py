@@ -57,7 +57,7 @@ def persona_classifier(
     known = personas.training_personas(examples)
     model = saved(personas.fit(examples, known), store.new_model_path("personas"))
     scored = store.save("persona_predictions", personas.score(examples, model))
-    store.save("persona_quality", personas.quality(scored, known[0] if known else None), "json")
+    store.report("persona_quality", personas.quality(scored, known[0] if known else None))
     return scored
 
 
@@ -70,7 +70,7 @@ def engagement_forecast(
     examples = store.save("forecast_examples", examples)
     model = saved(forecast.fit(examples), store.new_model_path("forecast"))
     scored = store.save("forecasts", forecast.score(examples, model))
-    store.save("forecast_quality", forecast.quality(scored), "json")
+    store.report("forecast_quality", forecast.quality(scored))
     return scored
 
 
@@ -83,5 +83,5 @@ def viewer_dropoff_model(
     examples = store.save("dropoff_examples", examples)
     model = saved(dropoff.fit(examples), store.new_model_path("dropoff"))
     scored = store.save("dropoff_risks", dropoff.score(examples, model))
-    store.save("dropoff_quality", dropoff.quality(scored), "json")
+    store.report("dropoff_quality", dropoff.quality(scored))
     return scored

@@ -54,12 +54,12 @@ def quarantine_messages(
 ) -> DataFrame:
     """Set aside every message that the consumers cannot decode, with its place and the reason.
 
-    Their number per topic is written to ``quarantine_counts``.
+    Their number per topic is reported in ``quarantine_counts``.
     """
     store = Store(spark, out_dir)
     _quarantine(store, _decode_both_topics(spark, data_dir))
     kept = store.table(QUARANTINE).read().where(F.col("topic").isin(EVENTS, ENGAGEMENTS))
-    store.save("quarantine_counts", kept.groupBy("topic").agg(F.count("*").alias("messages")))
+    store.report("quarantine_counts", kept.groupBy("topic").agg(F.count("*").alias("messages")))
     size = F.length("value").cast("bigint").alias("value_bytes")
     return kept.select(*POSITION, "reason", "arrived_at", size)
 

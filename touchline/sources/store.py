@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,10 @@ from touchline.sources.layouts import Layout
 from touchline.sources.tables import IMPORT, Table
 from touchline.sources.topics import FolderTopic
 
+logger = logging.getLogger(__name__)
+
+_LOGGED_ROWS = 20
+
 
 class Store:
     """One root folder. A job that is given the same root again resumes where it stopped.
@@ -48,6 +53,12 @@ class Store:
         table.replace(rows)
         return table.read()
 
+    def report(self, name: str, figures: DataFrame) -> None:
+        """Save a few figures about a run as JSON, and log them."""
+        saved = self.save(name, figures, "json")
+        if logger.isEnabledFor(logging.INFO):
+            logger.info("%s: %s", name, [row.asDict() for row in saved.take(_LOGGED_ROWS)])
+
     def topic(self, name: str) -> FolderTopic:
         """The topic folder of that name."""
         return FolderTopic(self.spark, f"{self.root}/topics/{name}", name)
