@@ -183,7 +183,7 @@ def _tag(listed: DataFrame, terms: DataFrame) -> DataFrame:
     sum_by = F.col("sum_by")
     selected = F.regexp_like(label(F.col("label")), F.format_string(r"(?s)\A(%s)\z", "pattern"))
     return listed.join(terms, "metric").where(selected).withColumns({
-        "series": F.concat("series", F.concat_ws(" ", "number", "divides").cast("binary")),
+        "series": F.concat_ws(" ", "series", "number", "divides"),
         "label_value": F.when(sum_by == EACH_SERIES, label_text()).otherwise(label(sum_by)),
         "le": label("le"),
     })

@@ -176,7 +176,7 @@ def bucket_quantiles(
 
 
 def _identified(rows: DataFrame) -> DataFrame:
-    digest = F.unhex(F.sha2(F.to_json(F.struct("metric", "labels")), 256))
+    digest = F.base64(F.unhex(F.sha2(F.to_json(F.struct("metric", "labels")), 256)))
     parsed = rows.withColumn("labels", parse_labels(F.col("spelling"))).withColumn("series", digest)
     return parsed.select(*rows.columns, fence("labels", "series"))
 

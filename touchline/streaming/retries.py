@@ -86,9 +86,9 @@ def route_failed_flushes(
     def handle(rows: DataFrame, batch: Batch) -> None:
         records, routed = read_records(), router.store.table(ROUTED).read()
         fresh = failures.failed_positions(records, rows).join(routed, list(POSITION), "left_anti")
+        # Once cached, Spark knows how few these are, and need not shuffle every message.
         with cached(fresh):
-            # Counting shows Spark how few they are, so that it need not shuffle every message.
-            if fresh.count():
+            if not fresh.isEmpty():
                 decoded = messages.decode_match_events(records.join(fresh, list(POSITION)))
                 router.route(messages.decodable(decoded), batch)
 
