@@ -113,6 +113,11 @@ def test_each_event_id_is_stored_once_as_one_of_its_rows(in_lots, awkward_rows):
     assert sorted(row[0] for row in kept) == sorted({row[0] for row in given})
 
 
+def test_deduplication_writes_a_file_per_day_not_per_state_partition(spark, sample_dir, store):
+    kept = live.stream_dedupe_engagements(spark, sample_dir, out_dir=store.root)
+    assert len(kept.inputFiles()) == len(store.table(ENGAGEMENT_EVENTS).partitions())
+
+
 def test_a_horizon_bounds_what_deduplication_remembers(spark, inbox, store):
     for seconds in ([0, 1], [2], [9000], [9001]):
         ids = [

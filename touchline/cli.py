@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 import signal
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
 
 from touchline.catalog import JOBS
@@ -22,18 +22,17 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.match_id == "":
         parser.error("--match-id must not be empty")
     job = JOBS[args.job]
-    options = {name: getattr(args, name) for name in ("out_dir", "now") if name in args}
-    if "follow" in args:
-        options["pace"] = Pace(args.batch_size, args.follow)
-        signal.signal(signal.SIGTERM, lambda *_: SHUTDOWN.set())
-    takes_match = "match_id" in inspect.signature(job).parameters
-    if takes_match:
-        options["match_id"] = args.match_id
+    takes, given = inspect.signature(job).parameters, vars(args)
+    options = {name: given[name] for name in ("out_dir", "now", "match_id") if name in takes}
+    for stream in _streams(job):
+        options[f"{stream}pace"] = Pace(given[f"{stream}batch_size"], given[f"{stream}follow"])
+        if given[f"{stream}follow"] is not None:
+            signal.signal(signal.SIGTERM, lambda *_: SHUTDOWN.set())
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("touchline").setLevel(logging.INFO)
     result = job(build_session(args.master), args.data_dir, **options)
-    if args.match_id is not None and not takes_match:
+    if args.match_id is not None and "match_id" not in takes:
         if "match_id" not in result.columns:
             parser.error(f"the result of {args.job} is not by match")
         result = for_match(result, args.match_id)
@@ -59,12 +58,19 @@ def _parser() -> argparse.ArgumentParser:
             add("--out-dir", help="where the job keeps its tables and progress")
         if "now" in takes:
             add("--now", type=_moment, default=datetime.now(UTC), help="default: the clock")
-        if "pace" in takes:
-            add("--batch-size", type=int, help="input files per micro-batch")
-            add("--follow", type=_seconds, metavar="SECONDS", help="keep running, at this interval")
+        for stream in _streams(job):
+            flag = f"--{stream.replace('_', '-')}"
+            add(f"{flag}batch-size", type=int, metavar="FILES", help="the most in a micro-batch")
+            add(f"{flag}follow", type=_seconds, metavar="SECONDS", help="keep running, this often")
     return parser
 
 
+def _streams(job: Callable) -> list[str]:
+    """What precedes "pace" in the job's keywords: '' for its only stream, or such as 'match_'."""
+    keywords = inspect.signature(job).parameters
+    return [name.removesuffix("pace") for name in keywords if name.endswith("pace")]
+
+
 def _moment(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)

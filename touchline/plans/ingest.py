@@ -100,11 +100,18 @@ def ingest_engagement_stream(
     return store.table(layouts.ENGAGEMENT_EVENTS).read()
 
 
-def run_consumers(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def run_consumers(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    match_pace: Pace = CATCH_UP,
+    engagement_pace: Pace = CATCH_UP,
+) -> DataFrame:
     """Run both consumers through a stop and a restart, and account for every record.
 
     The export is first restored to one folder per topic. The service then takes half of each in
-    one batch, is stopped as for a deployment, and starts again to take the rest.
+    one batch, is stopped as for a deployment, and takes the rest at the paces given.
     """
     store = Store(spark, out_dir)
     export = read_table(spark, data_dir, "topic_records")
@@ -118,7 +125,7 @@ def run_consumers(spark: SparkSession, data_dir: str, *, out_dir: str | None = N
         service.await_first_batches()
     finally:
         service.stop()
-    service.start()
+    service.start(match_pace, engagement_pace)
     service.wait()
     return service.account()
 

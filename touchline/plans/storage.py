@@ -32,11 +32,12 @@ def apply_retention(
     tables = side_by_side(
         spark, *(partial(store.import_table, layout, data_dir) for layout in STORED_TABLES.values())
     )
-    before = store.save("rows_before_expiry", _census(tables).drop("oldest"))
+    before = store.save("rows_before_expiry", stack(*map(_census, tables)).drop("oldest"))
     side_by_side(spark, *(partial(upkeep.expire, table, now) for table in tables))
     for table in tables:
         table.vacuum(grace=timedelta(0))
-    after = _census(tables).withColumnsRenamed({"rows": "rows_kept", "oldest": "oldest_kept"})
+    after = stack(*map(_census, tables))
+    after = after.withColumnsRenamed({"rows": "rows_kept", "oldest": "oldest_kept"})
     key = ["table_name", "partition_key"]
     return before.join(after, key, "left").fillna({"rows_kept": 0}).select(
         *key, "rows_kept", (F.col("rows") - F.col("rows_kept")).alias("rows_expired"), "oldest_kept"
@@ -58,15 +59,12 @@ def stored_data_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.stored_data_audit(*tables)
 
 
-def _census(tables: list[Table]) -> DataFrame:
-    """The ``rows`` and the ``oldest`` time of every partition of the tables."""
-    times = [
-        table.scan().select(
-            F.lit(table.layout.name).alias("table_name"),
-            table.layout.partitioning.key_text().alias("partition_key"),
-            F.col(table.layout.partitioning.source).alias("time"),
-        )
-        for table in tables
-    ]
-    by_partition = stack(*times).groupBy("table_name", "partition_key")
-    return by_partition.agg(F.count("*").alias("rows"), F.min("time").alias("oldest"))
+def _census(table: Table) -> DataFrame:
+    """The ``rows`` and the ``oldest`` time of each partition of a table."""
+    partitioning = table.layout.partitioning
+    return table.scan().groupBy(partitioning.name).agg(
+        F.lit(table.layout.name).alias("table_name"),
+        partitioning.key_text().alias("partition_key"),
+        F.count("*").alias("rows"),
+        F.min(partitioning.source).alias("oldest"),
+    ).drop(partitioning.name)

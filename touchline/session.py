@@ -16,6 +16,7 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Sketch aggregations start sorting after 128 groups; this many sketches take at most 64 MB.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # The default encoding of timestamps has no statistics, so time filters would skip nothing.

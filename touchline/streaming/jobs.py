@@ -25,6 +25,13 @@ SHUTDOWN = threading.Event()
 
 _POLL_SECONDS = 0.05
 
+# Handlers count on adaptive execution to size their tasks and files. Spark turns it off for streams
+# with state, but by the time a handler runs, the stateful part of the batch has been planned.
+_WITHIN_A_BATCH = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -75,7 +82,10 @@ class Job:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{flush_interval // MILLISECOND} milliseconds")
-        with _session_defaults(self._rows.sparkSession, self._defaults):
+        spark = self._rows.sparkSession
+        unset = {k: v for k, v in self._defaults.items() if spark.conf.get(k, None) is None}
+        # A stream takes its own copy of the session when it starts.
+        with _settings(spark, unset):
             self._query = writer.start(checkpointLocation=self._store.progress_path(self.name))
         return self
 
@@ -101,11 +111,10 @@ class Job:
         spark = rows.sparkSession
         with self._in_hand:
             if not self._stopping.is_set():
-                # This is the stream's own copy of the session.
-                spark.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
                 # The id lives as long as the saved progress does, and so do the batch numbers.
                 stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-                self._handle(rows, Batch(f"{self.name}-{stream_id}", number))
+                with _settings(spark, _WITHIN_A_BATCH):
+                    self._handle(rows, Batch(f"{self.name}-{stream_id}", number))
                 logger.info("%s handled batch %d", self.name, number)
                 return
         # Returning would mark this batch as done. Wait in the JVM, where the stop interrupts it.
@@ -134,13 +143,16 @@ def wait_for(*jobs: Job) -> None:
 
 
 @contextmanager
-def _session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Fill in unset settings while a stream starts and takes its copy of the session."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
+def _settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change some settings of a session for a while."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
