@@ -26,6 +26,11 @@ def series(spark, *samples):
     ("samples", "expected"),
     [
         pytest.param([(-45, 10), (-30, 20), (-15, 5), (0, 15)], [100 / 3], id="restart"),
+        pytest.param(
+            [(-59, 90), (-58, 95), (-57, 2), (-2, 9), (-1, 1), (0, 4)],
+            [18 * 60 / 59],
+            id="restarts within ticks",
+        ),
         pytest.param([(-45, 1), (0, 46)], [46.0], id="not back past zero"),
         pytest.param([(-31.5, 100), (-16.5, 115)], [30.0], id="edge at 1.1 gaps"),
         pytest.param([(-60, 1), (-30, "nan"), (0, 2)], [], id="one usable sample"),

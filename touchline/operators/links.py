@@ -103,9 +103,12 @@ def _drawn(plays: DataFrame, fans: DataFrame) -> DataFrame:
     shared_totals = shared_fans.groupBy("shared_id").agg(
         F.sum("shared_copies").alias("actions"), F.count("*").alias("users")
     )
+    # With every player in it this side is never empty. Spark would drop a join with an empty
+    # side after the shuffle, and so leave a hot player's plays unsplit.
+    players = plays.select(*_PLAYER).distinct().join(most_shared, _PLAYER, "left")
     new_user = F.when(F.col("shared_copies").isNull(), F.col("user_id"))
     others = (
-        look_up(plays, most_shared, _PLAYER, "left")
+        look_up(plays, players, _PLAYER, "left")
         .where(~F.col("event_id").eqNullSafe(F.col("shared_id")))
         .join(fans, "event_id")
         .transform(look_up, shared_fans, ["shared_id", "user_id"], "left")

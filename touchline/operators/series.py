@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from touchline.functions.fence import fence
@@ -22,7 +22,7 @@ SCRAPE_INTERVAL = timedelta(seconds=15)
 # A series without a sample for this long has no current value.
 LOOKBACK = timedelta(minutes=5)
 
-# A stretch of a series is this many spans long, so one sample in twelve is needed twice.
+# A stretch of a series is this many spans long, so one row in twelve is needed twice.
 _SPANS_PER_STRETCH = 12
 
 # Sums of extrapolated increases carry floating-point noise; a bucket this close has the rank.
@@ -105,23 +105,21 @@ def increases(
     """
     widths = {int(span.total_seconds()): _ticks_in(span, step) for span in spans}
     rows = _on_ticks(series, max(widths.values()), step, now)
-    at = F.when(F.col("_fresh"), F.unix_micros("ts"))
-    value, before = F.col("sample_value"), F.col("_previous_value")
-    gain = F.when(value < before, value).otherwise(F.coalesce(value - before, F.lit(0.0)))
-    rows = rows.withColumns({"_at": at, "_gain": F.when(F.col("_fresh"), gain)})
     by_tick = Window.partitionBy("series", "_stretch").orderBy("_tick")
+    fresh = F.col("_tick") == F.col("_own_tick")
+    first_at, gain = F.when(fresh, F.col("_first_at")), F.col("_entry_gain") + F.col("_inner_gain")
 
     def summary(seconds: int, width: int) -> Column:
         frame = by_tick.rangeBetween(1 - width, 0)
-        # The first sample's gain came about before the span.
-        growth = F.sum("_gain").over(frame) - F.min_by("_gain", "_at").over(frame)
+        # What the first sample gained, it gained before the span.
+        earlier_gain = F.min_by("_entry_gain", first_at).over(frame)
         return F.struct(
             F.lit(seconds).alias("span_seconds"),
-            (F.count("_at").over(frame) - 1).alias("gaps"),
-            F.min("_at").over(frame).alias("first_at"),
-            F.max("_at").over(frame).alias("last_at"),
-            F.min_by(value, "_at").over(frame).alias("first_value"),
-            growth.alias("growth"),
+            (F.sum(F.when(fresh, F.col("_samples"))).over(frame) - 1).alias("gaps"),
+            F.min(first_at).over(frame).alias("first_at"),
+            F.unix_micros("ts").alias("last_at"),
+            F.min_by("_first_value", first_at).over(frame).alias("first_value"),
+            (F.sum(F.when(fresh, gain)).over(frame) - earlier_gain).alias("growth"),
         )
 
     passed_on = [name for name in series.columns if name not in ("ts", "sample_value")]
@@ -187,28 +185,56 @@ def _ticks_in(span: timedelta, step: timedelta) -> int:
     return span // step
 
 
+def _gain(in_order: WindowSpec, value: str) -> Column:
+    """What a counter gained from the row before up to ``value``; a drop is a restart from zero."""
+    now, before = F.col(value), F.lag("sample_value").over(in_order)
+    return F.when(now < before, now).otherwise(F.zeroifnull(now - before))
+
+
+def _one_per_tick(series: DataFrame, step: timedelta) -> DataFrame:
+    """The last sample of each series and tick, with a summary of all the tick's samples.
+
+    From here on, a series has few rows however densely it was sampled.
+    """
+    in_order = Window.partitionBy("series", "_own_tick").orderBy("ts")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        series.withColumn("_own_tick", next_tick("ts", step))
+        .withColumns({
+            "_is_last": F.lead("ts").over(in_order).isNull(),
+            "_samples": F.row_number().over(in_order),
+            "_first_at": F.unix_micros(F.first("ts").over(so_far)),
+            "_first_value": F.first("sample_value").over(so_far),
+            "_inner_gain": _gain(in_order, "sample_value"),
+        })
+        .withColumn("_inner_gain", F.sum("_inner_gain").over(so_far))
+        .where("_is_last")
+    )
+
+
 def _on_ticks(series: DataFrame, width: int, step: timedelta, now: datetime | None) -> DataFrame:
-    """Put each sample on its tick, and repeat it on following ticks without one, up to ``width``.
+    """A row per series and ``_tick``; a tick without samples repeats the last, up to ``width``.
 
-    ``_fresh`` marks the sample itself and ``_evaluates`` one row per series and tick. A series is
-    cut into stretches of time that are sorted apart, however long its history. The samples that
-    reach into a stretch from the one before are copied to it.
+    A series is cut into stretches of time that are sorted apart, however long its history. Rows
+    that reach into a stretch from the one before are copied to it, without ``_evaluates``.
     """
     length = width * _SPANS_PER_STRETCH
     own, tick = F.col("_own_tick"), F.col("_tick")
     stretches = F.sequence(F.floor(own / length), F.floor((own + (width - 1)) / length))
-    in_order = Window.partitionBy("series", "_stretch").orderBy("ts")
-    rows = (
-        series.withColumn("_own_tick", next_tick("ts", step))
-        .withColumn("_stretch", F.explode(stretches))
-        .withColumn("_previous_value", F.lag("sample_value").over(in_order))
-        .withColumn("_until", F.least(F.lead(own).over(in_order), own + width))
-        .withColumn("_tick", F.explode(F.sequence(own, F.greatest(own, F.col("_until") - 1))))
-    )
-    evaluates = (tick < F.col("_until")) & (F.floor(tick / length) == F.col("_stretch"))
+    in_order = Window.partitionBy("series", "_stretch").orderBy(own)
+    evaluates = F.floor(tick / length) == F.col("_stretch")
     if now is not None:
         evaluates &= tick <= last_tick(instant(now), step)
-    return rows.withColumns({"_fresh": tick == own, "_evaluates": evaluates})
+    return (
+        _one_per_tick(series, step)
+        .withColumn("_stretch", F.explode(stretches))
+        .withColumns({
+            "_entry_gain": _gain(in_order, "_first_value"),
+            "_until": F.least(F.lead(own).over(in_order), own + width),
+        })
+        .withColumn("_tick", F.explode(F.sequence(own, F.col("_until") - 1)))
+        .withColumn("_evaluates", evaluates)
+    )
 
 
 def _extrapolated() -> Column:
