@@ -2,22 +2,59 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import licenses, packing, quality_rules, token_files
+from touchline.llm import (
+    jaccard,
+    licenses,
+    neighbours,
+    packing,
+    quality_rules,
+    segmentation,
+    substrings,
+    token_files,
+)
 from touchline.llm.frames import Workspace
+from touchline.llm.quality_model import QualityModel, fit_quality_model
 from touchline.llm.ragged import TOKEN
 from touchline.llm.tokens import tokenizer_file
+from touchline.llm.url_filter import UrlRule, judge_pages
 
 SEQUENCE_TOKENS = 4096
 
+URL_RULES = (
+    UrlRule("block", "net"),
+    UrlRule("allow", "example.net", "/en/"),
+    UrlRule("block", "example.com", "/de/"),
+    UrlRule("allow", "org", "/fr/"),
+)
+
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """The table ``<table>.parquet`` of a folder."""
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the largest inner product."""
+    vectors = read(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be good, and whether its label was kept from the model."""
+    docs = read(spark, data_dir, "documents")
+    score = quality_model(docs, read(spark, data_dir, "labels")).score(F.col("text"))
+    scored = docs.select("doc_id", _held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """A quality model that has not seen a third of the labels, on which it can be judged."""
+    return fit_quality_model(docs, labels.where(~_held_out()))
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document announces; one row of nulls where it announces none."""
     docs = read(spark, data_dir, "documents")
@@ -47,6 +84,33 @@ def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
     return packing.pack(summed, SEQUENCE_TOKENS, packing.shards_for(docs))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document repeat an earlier one, and a digest of those that stay."""
+    cut = substrings.remove_repeats(read(spark, data_dir, "documents").select("doc_id", "text"))
+    spaced = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256"))
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each web page is allowed or blocked, and why."""
+    return judge_pages(read(spark, data_dir, "pages"), URL_RULES)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where texts link that share 85% of their four-word shingles."""
+    docs = read(spark, data_dir, "documents")
+    return jaccard.near_duplicate_groups(docs, shingle=4, threshold=0.85)
+
+
+def piece_segmentations(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """The four best SentencePiece segmentations of each document, each decoded again as a check."""
+    model = tokenizer_file("piece_bpe_32k.model", tokenizer_dir)
+    encoded = segmentation.encode_n_best(read(spark, data_dir, "documents"), model, n=4)
+    return encoded.select("doc_id", "rank", "score", *_digest_of_ids(), "lossless")
+
+
 def stored_tokens(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -54,9 +118,13 @@ def stored_tokens(
     folder = out_dir or Workspace(spark).new_path()
     vocabulary = tokenizer_file("byte_bpe_50k.json", tokenizer_dir)
     token_files.write_token_files(read(spark, data_dir, "documents"), folder, vocabulary, end_id=0)
-    return token_files.read_token_files(spark, folder).select(
-        "doc_id",
-        "start",
-        (F.length("ids") / TOKEN.itemsize).cast("long").alias("n_tokens"),
-        F.crc32("ids").alias("ids_crc32"),
-    )
+    return token_files.read_token_files(spark, folder).select("doc_id", "start", *_digest_of_ids())
+
+
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+
+
+def _digest_of_ids() -> list[Column]:
+    count = (F.length("ids") / TOKEN.itemsize).cast("long")
+    return [count.alias("n_tokens"), F.crc32("ids").alias("ids_crc32")]

@@ -8,6 +8,7 @@ looking them up is about ten times as fast as encoding them.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Iterable
 from functools import lru_cache
 
 import numpy as np
@@ -26,7 +27,7 @@ _CHUNKS_PER_CALL = 4096
 _WIDE_SPACE_BYTES = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xA0, 0xC2])
 
 # A tokenizer that gives this text the same ids whole and in chunks may be fed chunks.
-_PROBE = "It's a  Test,\n\nof 12 345  cafés. \t(ΣΟΣ) ́x;\r\n end \n"
+_PROBE = "It's a  Test,\n\nof 12 345  cafés. \t(ΣΟΣ) ́x;\r\n end \n"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -47,11 +48,32 @@ def cut_chunks(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return chunks.dictionary_encode(), np.searchsorted(cuts, bounds)
 
 
-def join_chunks(
-    packed_ids: list[bytes], chunks: pa.DictionaryArray
-) -> tuple[np.ndarray, np.ndarray]:
+def join_chunks(ids: pa.Array, chunks: pa.DictionaryArray) -> tuple[np.ndarray, np.ndarray]:
     """Given the ids of each distinct chunk: those of all chunks, and where each chunk begins."""
-    return ragged.from_binary(pa.array(packed_ids, pa.large_binary()).take(chunks.indices), ragged.TOKEN)
+    return ragged.from_binary(ids.take(chunks.indices), ragged.TOKEN)
+
+
+class ChunkMemory:
+    """What a function gave for recent chunks. When full, it keeps only those now asked for."""
+
+    def __init__(self, work_out: Callable[[list[str]], Iterable[bytes]]):
+        self._work_out = work_out
+        self._known: dict[str, bytes] = {}
+
+    def recall(self, chunks: pa.Array) -> pa.Array:
+        """The result for each of some distinct chunks."""
+        asked = chunks.to_numpy(zero_copy_only=False).tolist()
+        if len(self._known) > REMEMBERED_CHUNKS:
+            self._known = {chunk: self._known[chunk] for chunk in asked if chunk in self._known}
+        results = list(map(self._known.get, asked))
+        unknown = [place for place, result in enumerate(results) if result is None]
+        for first in range(0, len(unknown), _CHUNKS_PER_CALL):
+            places = unknown[first : first + _CHUNKS_PER_CALL]
+            for place, result in zip(places, self._work_out([asked[place] for place in places])):
+                results[place] = result
+                if len(asked[place]) <= REMEMBERED_LENGTH:
+                    self._known[asked[place]] = result
+        return pa.array(results, pa.large_binary())
 
 
 class Encoder:
@@ -61,7 +83,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
+        self._ids = ChunkMemory(self._each)
         self._chunkwise = self._by_chunks(pa.array([_PROBE]))[0].tolist() == self._whole(_PROBE)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -78,18 +100,7 @@ class Encoder:
 
     def _by_chunks(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         chunks, firsts = cut_chunks(texts)
-        distinct = chunks.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self._known) > REMEMBERED_CHUNKS:
-            self._known = {chunk: self._known[chunk] for chunk in distinct if chunk in self._known}
-        packed = list(map(self._known.get, distinct))
-        unknown = [place for place, ids in enumerate(packed) if ids is None]
-        for first in range(0, len(unknown), _CHUNKS_PER_CALL):
-            places = unknown[first : first + _CHUNKS_PER_CALL]
-            for place, ids in zip(places, self._each([distinct[place] for place in places])):
-                packed[place] = ids
-                if len(distinct[place]) <= REMEMBERED_LENGTH:
-                    self._known[distinct[place]] = ids
-        ids, chunk_offsets = join_chunks(packed, chunks)
+        ids, chunk_offsets = join_chunks(self._ids.recall(chunks.dictionary), chunks)
         return ids, chunk_offsets[firsts]
 
     def _each(self, chunks: list[str]) -> np.ndarray:
