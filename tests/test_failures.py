@@ -9,13 +9,14 @@ from tests import plain
 from tests.builders import at, deliver, frame, match_message, record, uid
 from tests.compare import assert_rows, assert_same, rows, tuples
 from touchline.operators import messages
-from touchline.plans import topics
+from touchline.plans import ingest, topics
+from touchline.sources.folders import Folder
 from touchline.sources.inputs import read_table, stream_table
 from touchline.sources.layouts import MATCH_EVENTS
-from touchline.sources.tables import Batch
+from touchline.sources.tables import Batch, Table
 from touchline.sources.topics import FolderTopic, records_from_export
 from touchline.streaming.consumers import QUARANTINE, consume_match_events
-from touchline.streaming.jobs import run
+from touchline.streaming.jobs import Pace, run
 from touchline.streaming.retries import ROUTED, Router
 
 
@@ -130,6 +131,62 @@ def test_a_record_is_routed_once_although_a_later_flush_fails_too(spark, inbox,
     assert store.topic("retry").read().count() == 3
 
 
+def test_a_dead_letter_failed_at_its_earliest_flush_in_any_batching(spark, inbox):
+    exhausted = '[{"key": "retry_count", "value": "Aw=="}]'
+    deliver(inbox, "topic_records", [record(0, match_message(), headers=exhausted)])
+    for seconds in (0, -600):
+        deliver(inbox, "consumer_flushes", [{"outcome": "error", "flushed_at": at(seconds)}])
+    letters = topics.dead_letters(spark, inbox, pace=Pace(batch_size=1))
+    assert tuples(letters, "failed_at") == [(at(-600),)]
+
+
+@pytest.fixture
+def one_outage(monkeypatch):
+    """The first write to the match event table fails."""
+    append, outages = Table.append, [OSError("made-up outage")]
+
+    def failing_once(table, *args):
+        if table.layout == MATCH_EVENTS and outages:
+            raise outages.pop()
+        append(table, *args)
+
+    monkeypatch.setattr(Table, "append", failing_once)
+
+
+@pytest.mark.parametrize("job", [ingest.ingest_match_stream, ingest.run_consumers])
+def test_the_consumers_retry_a_failed_write_by_themselves(spark, inbox, store, one_outage, job):
+    deliver(inbox, "topic_records", [record(n, match_message(n), partition_id=5) for n in (7, 8)])
+    job(spark, inbox, out_dir=store.root)
+    assert rows(store.table(MATCH_EVENTS).read(), "partition_id", "record_offset") == [(5, 7), (5, 8)]
+    assert store.topic("retry").read().count() == 2
+
+
+def test_recorded_and_real_failures_add_up_across_a_crash(
+    spark, inbox, store, one_outage, monkeypatch
+):
+    deliver(inbox, "topic_records", [*(record(n, match_message(n)) for n in range(3)), record(3, b"?")])
+    covered = [(1, 3), (1, 2), (2, 2), (2, 200)]
+    flushes = [{"first_offset": a, "last_offset": b, "outcome": "error"} for a, b in covered]
+    deliver(inbox, "consumer_flushes", flushes)
+    publish, crashes = Folder.publish, [RuntimeError("made-up crash")]
+
+    def crashing_once(folder, draft, name):
+        done = publish(folder, draft, name)
+        if folder.path.endswith("stored_attempts") and crashes:
+            raise crashes.pop()
+        return done
+
+    monkeypatch.setattr(Folder, "publish", crashing_once)
+    with pytest.raises(Exception, match="made-up crash"):
+        ingest.consume_with_retries(spark, inbox, out_dir=store.root)
+    outcomes = ingest.consume_with_retries(spark, inbox, out_dir=store.root)
+    assert rows(outcomes, "record_offset", "outcome", "attempts", "retry_count") == [
+        (0, "stored", 2, 1), (1, "stored", 3, 2), (2, "dead", 4, 4), (3, "quarantined", 0, None),
+    ]
+    assert rows(store.table(MATCH_EVENTS).read(), "event_id") == [(uid(0),), (uid(1),)]
+    assert store.topic("dead").read().count() == 1
+
+
 def test_replay_inserts_absent_events_once(spark, awkward_dir, store):
     replayed = topics.replay_failed_events(spark, awkward_dir, out_dir=store.root)
     inserted = tuples(replayed.where("outcome = 'inserted'"), "event_id", "ts")

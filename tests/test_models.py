@@ -134,12 +134,21 @@ def test_personas_beat_the_commonest_answer(spark, large_dir, store):
     baseline = np.mean([tag == known.most_common(1)[0][0] for tag, _, _ in by_split["test"]])
     assert accuracy >= baseline + 0.2
     assert all(guess in known and 0 <= odds <= 1 for _, guess, odds in by_split["untagged"])
-    assert report(store, "persona_quality") == pytest.approx(
+    quality = report(store, "persona_quality")
+    assert quality.pop("converged") and quality.pop("iterations") > 1
+    assert quality == pytest.approx(
         {"test_users": len(by_split["test"]), "accuracy": accuracy, "baseline_accuracy": baseline}
     )
     assert list(Path(store.root, "models", "personas").glob("*/metadata"))
 
 
+def test_every_persona_is_learned_however_many_there_are(spark):
+    tagged = [(f"{n}9", json.dumps({"persona": f"kind {n}"})) for n in range(130)]
+    examples = personas.user_examples(frame(spark, "engagement_events", "user_id metadata", *tagged))
+    sample = personas.training_sample(examples)
+    assert personas.fit(sample, personas.training_personas(sample)).stages[0].numClasses == 130
+
+
 def test_persona_inputs_ignore_the_metadata(both_tables):
     _, actions = both_tables
     retagged = actions.withColumn("metadata", F.lit('{"persona": "other"}'))
@@ -200,6 +209,15 @@ def test_a_single_training_minute_gives_a_finite_forecast(spark, inbox):
     assert_rows(models.engagement_forecast(spark, inbox).select("predicted"), [(1.0,)])
 
 
+def test_a_forecast_may_be_any_multiple_of_the_recent_level(spark):
+    examples = spark.range(20).selectExpr(
+        "'m' AS match_id", "id AS game_minute", "'train' AS split", "0 AS engagements",
+        "0 AS previous_engagements", "0D AS level", "array(double(id)) AS inputs", "id AS label",
+    )
+    scored = forecast.score(examples, forecast.fit(examples))
+    assert scored.agg(F.max("predicted")).first()[0] == pytest.approx(np.exp(19), rel=0.01)
+
+
 def test_dropoff_risks_rank_the_leavers_first(spark, large_dir, store):
     result = models.viewer_dropoff_model(spark, large_dir, out_dir=store.root)
     assert_same(result.drop("risk"), duck(large_dir, """
@@ -214,6 +232,7 @@ def test_dropoff_risks_rank_the_leavers_first(spark, large_dir, store):
     area = (np.sign(risk[dropped == 1][:, None] - risk[dropped == 0]).mean() + 1) / 2
     assert area >= 0.7 and ((risk >= 0) & (risk <= 1)).all()
     assert report(store, "dropoff_quality")["roc_area"] == pytest.approx(area)
+    assert report(store, "dropoff_quality")["converged"]
 
 
 def test_dropoff_inputs_end_at_the_half_hour(both_tables):

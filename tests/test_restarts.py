@@ -22,7 +22,7 @@ from touchline.plans import live
 from touchline.plans.sql import statement
 from touchline.sources.folders import Folder
 from touchline.sources.inputs import read_table, stream_table
-from touchline.sources.layouts import ACTIVE_SESSIONS, ENGAGEMENT_EVENTS, MATCH_EVENTS
+from touchline.sources.layouts import ENGAGEMENT_EVENTS, MATCH_EVENTS
 from touchline.streaming.dedupe import dedupe_engagements
 from touchline.streaming.impact import EVENT_RESPONSES, correlate_streams
 from touchline.streaming.jobs import Job, Pace, run
@@ -34,6 +34,7 @@ LOTS = 3
 STREAMS = {
     "match_requests_to_metrics": ["match_requests"],
     "engagement_requests_to_peaks": ["engagement_requests"],
+    "engagement_topic_to_views": ["topic_records"],
     "maintain_api_hourly": ["api_events"],
     "upsert_active_sessions": ["active_sessions"],
     "track_sessions": ["engagement_events"],
@@ -131,7 +132,7 @@ def test_a_horizon_bounds_what_deduplication_remembers(spark, inbox, store):
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
-def test_a_session_that_moves_to_another_day_leaves_its_old_one(spark, inbox, store):
+def test_a_session_that_moves_to_another_day_is_read_once(spark, inbox, store):
     for day, heartbeat in ((-1, 0), (0, 10), (-2, 5)):
         version = {"joined_at": at(day * 86_400), "last_heartbeat": at(heartbeat)}
         deliver(inbox, "active_sessions", [version])
@@ -139,7 +140,7 @@ def test_a_session_that_moves_to_another_day_leaves_its_old_one(spark, inbox, st
         spark, inbox, out_dir=store.root, pace=Pace(batch_size=1)
     )
     assert tuples(sessions, "joined_at", "last_heartbeat") == [(at(0), at(10))]
-    assert store.table(ACTIVE_SESSIONS).partitions() == {20250531: 1}
+    assert_same(JOBS["latest_sessions"](spark, store.root), sessions)
 
 
 def test_live_tables_can_follow_the_topics_themselves(spark, sample_dir, store):

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import NOW, frame
-from tests.compare import assert_rows
+from tests.compare import assert_rows, assert_same, tuples, within_sketch_error
 from touchline.catalog import JOBS
 from touchline.operators import impact, links, matches
 from touchline.operators.shaping import look_up, stack
@@ -59,6 +59,33 @@ def test_filters_and_column_choices_reach_the_scan(
     assert unread is None or not any(unread in line for line in schemas)
 
 
+# The table whose rows a link may lead to or come from, whatever their match.
+LINKED_ACROSS_MATCHES = {
+    "attributed_engagement": "engagement_events",
+    "player_engagement": "engagement_events",
+    "stored_data_audit": "match_events",
+}
+
+
+@pytest.mark.parametrize(
+    "name", [name for name in QUERIES if "match_id" in inspect.signature(JOBS[name]).parameters]
+)
+def test_a_match_id_reaches_every_scan(spark, sample_dir, plan_of, name):
+    plan = plan_of(JOBS[name](spark, sample_dir, match_id="m1"))
+    whole = ("api_events", LINKED_ACROSS_MATCHES.get(name))
+    scans = [node for node in plan.split("\n\n") if "ReadSchema" in node]
+    narrowed = [scan for scan in scans if re.search(r"(\w+)\.parquet", scan)[1] not in whole]
+    assert narrowed and all("EqualTo(match_id,m1)" in scan for scan in narrowed)
+    with pytest.raises(ValueError, match="empty"):
+        JOBS[name](spark, sample_dir, match_id="")
+
+
+@pytest.mark.parametrize("name", LINKED_ACROSS_MATCHES)
+def test_links_across_matches_still_count_for_one_match(spark, awkward_dir, name):
+    of_all = JOBS[name](spark, awkward_dir).where("match_id = 'm1'")
+    assert_same(JOBS[name](spark, awkward_dir, match_id="m1"), of_all)
+
+
 def test_a_hot_key_is_split_when_it_is_looked_up(spark, settings, plan_of):
     settings({
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -109,3 +136,28 @@ def test_an_id_shared_by_all_plays_is_not_paired_with_all_its_users(spark):
     assert_rows(ranked.groupBy("linked_engagements", "linked_users").count(), [
         (100_002, 100_001, 50_000),
     ])
+
+
+def test_several_ids_shared_by_all_plays_are_not_paired_with_their_users_either(spark):
+    player = ("string(id) AS match_id", "1 AS team_id", "'p' AS player_id", "'pass' AS event_type")
+    ids = "explode(array('a', 'b', string(id div 2))) AS event_id"
+    actions = spark.range(200_000).selectExpr(
+        "if(id < 100000, 'a', 'b') AS related_game_event_id", "string(id % 150000) AS user_id"
+    )
+    events, sheets = spark.range(50_000).selectExpr(ids, *player), frame(spark, "roster_files", "csv_text")
+    drawn = links.player_engagement(events, actions, sheets).groupBy("linked_engagements", "linked_users")
+    assert_rows(drawn.count(), [(200_000, 150_000, 50_000)])
+
+
+def test_thousands_of_made_up_types_are_not_paired_with_every_user(spark):
+    def one_minute(count, milliseconds, *columns):
+        ts = f"timestamp_millis({int(NOW.timestamp()) * 1000} + {milliseconds}) AS ts"
+        return spark.range(count).selectExpr("'m' AS match_id", "7 AS game_minute", ts, *columns)
+
+    events = one_minute(20_000, "id % 100 * 500", "string(id) AS event_type")
+    actions = one_minute(50_000, "id + 1", "string(id) AS user_id", "'share' AS engagement_type")
+    truth = {str(kind): 50_000 - kind % 100 * 500 for kind in range(20_000)}
+    exact = impact.game_event_impact(events, actions)
+    assert dict(tuples(exact, "game_event_type", "users_engaged")) == truth
+    reach = tuples(impact.event_type_reach(events, actions), "game_event_type", "users_reached")
+    assert all(within_sketch_error(users, truth[kind]) for kind, users in reach)

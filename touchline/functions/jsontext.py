@@ -110,6 +110,15 @@ def has_members(text: Column) -> Column:
     return F.coalesce(F.array_size(F.map_keys(entries)) > 0, F.lit(False))
 
 
+def first_value(text: Column) -> Column:
+    """The JSON value that a text begins with. If nothing follows, it is the text as written.
+
+    Writing a value out anew would round long numbers and turn huge ones into 'Infinity'.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    return F.when(alone, text).otherwise(F.get_json_object(text, "$"))
+
+
 def with_object(document: Column, name: str, value: Column) -> Column:
     """Add JSON text as a member to a non-empty object from ``to_json``; a null adds nothing.
 

@@ -7,7 +7,15 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.models.training import TEST, TRAIN, inputs, only, split_by_ending, with_vector
+from touchline.models.training import (
+    MAX_ITERATIONS,
+    TEST,
+    TRAIN,
+    inputs,
+    only,
+    split_by_ending,
+    with_vector,
+)
 from touchline.operators.matches import goal_by
 from touchline.operators.ordered import running_totals
 from touchline.operators.shaping import look_up
@@ -74,7 +82,7 @@ def fit(examples: DataFrame) -> LogisticRegressionModel | None:
     training = only(examples, TRAIN).withColumn("label", F.col("dropped").cast("double"))
     if training.isEmpty():
         return None
-    learner = LogisticRegression(family="binomial", regParam=0.01, maxIter=50, tol=1e-4)
+    learner = LogisticRegression(family="binomial", regParam=0.01, maxIter=MAX_ITERATIONS, tol=1e-4)
     return learner.fit(with_vector(training))
 
 

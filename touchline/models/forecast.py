@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,9 +16,6 @@ from touchline.vocabulary import BIG_EVENT_TYPES, NOTABLE_EVENT_TYPES
 # Forecasts begin once a match has this many minutes of history.
 FIRST_MINUTE = 5
 
-# The most, as a logarithm, by which a forecast may differ from the recent level.
-_MAX_LOG_LIFT = 7.0
-
 
 def minute_examples(events: DataFrame, engagements: DataFrame) -> DataFrame:
     """One example per match and game minute with engagements, from ``FIRST_MINUTE`` on.
@@ -86,8 +85,8 @@ def score(examples: DataFrame, model: LinearRegressionModel | None) -> DataFrame
         predicted = F.col("previous_engagements").cast("double")
     else:
         examples = model.transform(with_vector(examples))
-        lift = F.exp(F.least("prediction", F.lit(_MAX_LOG_LIFT)))
-        predicted = F.greatest((F.col("level") + 1) * lift - 1, F.lit(0.0))
+        lifted = (F.col("level") + 1) * F.exp("prediction") - 1
+        predicted = F.greatest(F.least(lifted, F.lit(sys.float_info.max)), F.lit(0.0))
     known = ("match_id", "game_minute", "split", "engagements", "previous_engagements")
     return examples.select(*known, predicted.alias("predicted"))
 

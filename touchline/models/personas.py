@@ -9,14 +9,22 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.models.training import TEST, TRAIN, inputs, only, split_by_ending, with_vector
+from touchline.models.training import (
+    MAX_ITERATIONS,
+    TEST,
+    TRAIN,
+    inputs,
+    only,
+    split_by_ending,
+    with_vector,
+)
 from touchline.operators.audience import persona_tag
 from touchline.vocabulary import ACTION_TYPES
 
 UNTAGGED = "untagged"
 
-# Tags are free text and the model has weights for each, so it learns only the commonest.
-MAX_PERSONAS = 100
+# The model is fitted on at most this many tagged users, and learns every persona among them.
+MAX_TRAINING_ROWS = 500_000
 
 # A user with few actions is drawn towards an even mix by this many imagined actions per type.
 _SMOOTHING = 0.5
@@ -60,20 +68,26 @@ def user_examples(engagements: DataFrame) -> DataFrame:
     return behaviour.join(tags, "user_id").withColumn("split", split)
 
 
-def training_personas(examples: DataFrame) -> list[str]:
-    """The personas that the model learns, the one with the most training users first."""
-    sizes = only(examples, TRAIN).groupBy("tagged_persona").count()
-    commonest = sizes.orderBy(F.desc("count"), "tagged_persona").take(MAX_PERSONAS)
-    return [row.tagged_persona for row in commonest]
+def training_sample(examples: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> DataFrame:
+    """The training users; of more than ``max_rows``, those with the smallest hash of their id."""
+    return only(examples, TRAIN).orderBy(F.xxhash64("user_id"), "user_id").limit(max_rows)
 
 
-def fit(examples: DataFrame, personas: list[str]) -> PipelineModel | None:
-    """A multinomial logistic regression on the training users; None if there are none."""
+def training_personas(sample: DataFrame) -> list[str]:
+    """All personas of a :func:`training_sample`, the one with the most users first."""
+    sizes = sample.groupBy("tagged_persona").count().orderBy(F.desc("count"), "tagged_persona")
+    return [row.tagged_persona for row in sizes.collect()]
+
+
+def fit(sample: DataFrame, personas: list[str]) -> PipelineModel | None:
+    """A multinomial logistic regression on a :func:`training_sample`; None if that is empty."""
     if not personas:
         return None
     label = F.array_position(F.lit(personas), F.col("tagged_persona")) - 1
-    labelled = only(examples, TRAIN).withColumn("label", label).where("label >= 0")
-    learner = LogisticRegression(family="multinomial", regParam=0.01, maxIter=50, tol=1e-4)
+    labelled = sample.withColumn("label", label)
+    learner = LogisticRegression(
+        family="multinomial", regParam=0.01, maxIter=MAX_ITERATIONS, tol=1e-4
+    )
     naming = IndexToString(inputCol="prediction", outputCol="predicted_persona", labels=personas)
     return PipelineModel([learner.fit(with_vector(labelled)), naming])
 

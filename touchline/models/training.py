@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 TRAIN, TEST = "train", "test"
 
+# A fit that takes this many steps is reported as not converged.
+MAX_ITERATIONS = 500
+
 
 def split_by_ending(identifier: str, test_endings: str) -> Column:
     """'test' if the id ends in one of those characters, else 'train'; the same in every run."""
@@ -33,6 +36,12 @@ def only(examples: DataFrame, split: str) -> DataFrame:
     return examples.where(F.col("split") == split)
 
 
+def convergence(classifier: Model | None) -> dict[str, Column]:
+    """The columns ``iterations`` and ``converged`` for a classifier that was just fitted."""
+    steps = F.lit(classifier and classifier.summary.totalIterations).cast("int")
+    return {"iterations": steps, "converged": steps < MAX_ITERATIONS}
+
+
 def saved(model: Model | None, path: str) -> Model | None:
     """Save a model to a new folder and load it again, so that what scores is what was kept."""
     if model is None:

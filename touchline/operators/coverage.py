@@ -8,6 +8,8 @@ multiply rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,19 @@ _BLOCK = ["topic", "partition_id", "shift", "block"]
 
 def first_flushes(records: DataFrame, flushes: DataFrame) -> DataFrame:
     """The position of each covered record, with the ``flushed_at`` of its earliest flush."""
+    return _covering(records, flushes, "flushed_at", F.min)
+
+
+def flush_counts(records: DataFrame, flushes: DataFrame) -> DataFrame:
+    """The position of each covered record, with the number of ``flushes`` that cover it."""
+    positions = records.select(*POSITION).distinct()
+    return _covering(positions, flushes.withColumn("flushes", F.lit(1)), "flushes", F.sum)
+
+
+def _covering(
+    records: DataFrame, flushes: DataFrame, column: str, merge: Callable[[str], Column]
+) -> DataFrame:
+    """Per covered position, a column of the flushes merged over those that cover it."""
     length = F.col("last_offset").cast("decimal(20, 0)") - F.col("first_offset") + 1
     ranges = flushes.where("first_offset <= last_offset").withColumn(
         "top_shift", F.least(F.log2(length).cast("int"), F.lit(62))
@@ -28,8 +43,9 @@ def first_flushes(records: DataFrame, flushes: DataFrame) -> DataFrame:
     blocks = (
         ranges.withColumn("shift", shifts)
         .withColumn("block", F.explode(_outer_blocks()))
+        .where(~_within_larger_block())
         .groupBy(*_BLOCK)
-        .agg(F.min("flushed_at").alias("flushed_at"))
+        .agg(merge(column).alias(column))
     )
     largest = ranges.select(F.coalesce(F.max("top_shift"), F.lit(0))).scalar()
     return (
@@ -38,18 +54,29 @@ def first_flushes(records: DataFrame, flushes: DataFrame) -> DataFrame:
         .withColumn("block", F.expr("shiftright(record_offset, shift)"))
         .transform(look_up, blocks, _BLOCK, "inner")
         .groupBy(*POSITION)
-        .agg(F.min("flushed_at").alias("flushed_at"))
+        .agg(merge(column).alias(column))
     )
 
 
-def _outer_blocks() -> Column:
-    """The first and last 64 blocks of one size that lie wholly in a flush's range.
+def _whole_blocks(shift: str) -> tuple[Column, Column]:
+    """The first and last block of one size that lie wholly in a flush's range."""
+    mask = f"(shiftleft(1L, {shift}) - 1)"
+    return (
+        F.expr(f"shiftright(first_offset, {shift}) + if((first_offset & {mask}) = 0, 0, 1)"),
+        F.expr(f"shiftright(last_offset, {shift}) - if((last_offset & {mask}) = {mask}, 0, 1)"),
+    )
+
 
-    Whatever lies between them is covered by blocks of the next size.
-    """
-    mask = "(shiftleft(1L, shift) - 1)"
-    first = F.expr(f"shiftright(first_offset, shift) + if((first_offset & {mask}) = 0, 0, 1)")
-    last = F.expr(f"shiftright(last_offset, shift) - if((last_offset & {mask}) = {mask}, 0, 1)")
+def _outer_blocks() -> Column:
+    """The first and last 64 whole blocks of one size. Larger ones cover what lies between."""
+    first, last = _whole_blocks("shift")
     reach = F.least(F.try_subtract(last, first), F.lit(2**_LEVEL_BITS - 1))
     both_ends = F.array_union(F.sequence(first, first + reach), F.sequence(last - reach, last))
     return F.when(first <= last, both_ends)
+
+
+def _within_larger_block() -> Column:
+    """Leaving these out makes a range's blocks disjoint, so that it covers a record once."""
+    larger = f"shift + {_LEVEL_BITS}"
+    enclosed = F.shiftright("block", _LEVEL_BITS).between(*_whole_blocks(larger))
+    return F.expr(f"{larger} <= top_shift") & enclosed

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.times import millis_between
+from touchline.functions.times import MINUTE, floor_time, millis_between
 from touchline.operators.coverage import first_flushes
 from touchline.operators.ordered import COPIES, copies_where, exact_percentiles, frequencies
 from touchline.operators.shaping import look_up
@@ -79,6 +79,32 @@ def consumer_gaps(records: DataFrame, flushes: DataFrame) -> DataFrame:
     )
 
 
+def consumer_throughput(records: DataFrame, flushes: DataFrame) -> DataFrame:
+    """Per topic and clock minute, the records that arrived and those that were stored.
+
+    A record is stored by its earliest successful flush. It counts in the minute of its arrival, as
+    ``never_stored`` too if there is no such flush, and with its wait in the minute of that flush.
+    """
+    stored = first_flushes(records, flushes.where(F.col("outcome") == "success"))
+    waited = millis_between("arrived_at", "flushed_at")
+    moments = F.posexplode(F.array_compact(F.array("arrived_at", "flushed_at"))).alias("step", "ts")
+    arrives = F.col("step") == 0
+    wait = F.when(~arrives, F.col("wait_ms"))
+    return (
+        records.join(stored, list(POSITION), "left")
+        .select("topic", waited.alias("wait_ms"), moments)
+        .groupBy("topic", floor_time("ts", MINUTE).alias("clock_minute"))
+        .agg(
+            F.count_if(arrives).alias("arrived"),
+            F.count_if(F.isnull("wait_ms")).alias("never_stored"),
+            F.count(wait).alias("stored"),
+            F.count_if(wait < 1000).alias("under_1s"),
+            F.avg(wait).alias("avg_wait_ms"),
+            F.max(wait).alias("max_wait_ms"),
+        )
+    )
+
+
 def arrival_lateness(decoded: DataFrame) -> DataFrame:
     """Per topic and match, how long decoded messages took to reach the broker.
 

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.headers import header_byte, make_headers, one_byte
+from touchline.functions.headers import header_byte, header_value, make_headers, one_byte
 from touchline.functions.jsontext import TEXT, parse_messages, with_object
 from touchline.functions.times import format_rfc3339
 from touchline.operators import messages
-from touchline.operators.coverage import first_flushes
+from touchline.operators.coverage import first_flushes, flush_counts
 from touchline.sources import schemas
 from touchline.sources.topics import DEAD, POSITION, RETRY
 
@@ -18,6 +18,9 @@ MAX_RETRIES = 3
 # The reason that every dead letter states.
 DEAD_REASON = "max_retries_exceeded_or_permanent_failure"
 
+# What a retried event's ``origin`` header says: the record that it began as, and the writes so far.
+_ORIGIN = "topic string, partition_id bigint, record_offset bigint, attempts int"
+
 _ENVELOPE = {
     "event": messages.MATCH_MESSAGE,
     **dict.fromkeys(("failed_at", "reason", "event_id", "match_id", "event_type"), TEXT),
@@ -30,6 +33,26 @@ def failed_positions(records: DataFrame, flushes: DataFrame) -> DataFrame:
     return covered.withColumnRenamed("flushed_at", "failed_at")
 
 
+def next_attempt(decoded: DataFrame) -> DataFrame:
+    """Give events the position of their first record, their ``retry_count`` and ``attempts``.
+
+    The attempts include the write that is about to be tried.
+    """
+    origin = F.from_json(header_value(F.col("headers"), "origin").cast("string"), _ORIGIN)
+    return decoded.withColumn("origin", origin).withColumns({
+        **{name: F.coalesce(f"origin.{name}", name) for name in POSITION},
+        "attempts": F.coalesce("origin.attempts", F.lit(0)) + 1,
+        "retry_count": _retries_so_far(),
+    }).drop("origin")
+
+
+def with_recorded_failures(attempts: DataFrame, flushes: DataFrame) -> DataFrame:
+    """Mark as ``refused`` as many attempts of a record as failed flushes cover it."""
+    failed = flush_counts(attempts, flushes.where(F.col("outcome") == "error"))
+    refused = F.coalesce(F.col("attempts") <= F.col("flushes"), F.lit(False))
+    return attempts.join(failed, list(POSITION), "left").withColumn("refused", refused)
+
+
 def route_retries(failed: DataFrame, max_retries: int = MAX_RETRIES) -> DataFrame:
     """Give decoded records their next ``retry_count`` and a ``destination``, 'retry' or 'dead'.
 
@@ -37,7 +60,7 @@ def route_retries(failed: DataFrame, max_retries: int = MAX_RETRIES) -> DataFram
     """
     if not 0 <= max_retries <= 255:
         raise ValueError("max_retries must fit in one byte")
-    count = F.coalesce(header_byte(F.col("headers"), "retry_count"), F.lit(0)) + 1
+    count = _retries_so_far() + 1
     return failed.withColumns({
         "retry_count": count,
         "destination": F.when(count <= max_retries, RETRY).otherwise(DEAD),
@@ -46,10 +69,14 @@ def route_retries(failed: DataFrame, max_retries: int = MAX_RETRIES) -> DataFram
 
 
 def retry_records(routed: DataFrame) -> DataFrame:
-    """Routed events as records for the retry topic."""
-    return messages.encode_match_events(
-        routed, retry_count=one_byte(F.col("retry_count")), original_timestamp=format_rfc3339("ts")
-    )
+    """Routed events as records for the retry topic; after :func:`next_attempt`, with an origin."""
+    headers = {
+        "retry_count": one_byte(F.col("retry_count")),
+        "original_timestamp": format_rfc3339("ts"),
+    }
+    if "attempts" in routed.columns:
+        headers["origin"] = F.to_json(F.struct(*POSITION, "attempts"))
+    return messages.encode_match_events(routed, **headers)
 
 
 def dead_letters(routed: DataFrame) -> DataFrame:
@@ -99,3 +126,7 @@ def recoverable_events(candidates: DataFrame, stored: DataFrame) -> DataFrame:
         *(f"first.{name}" for name in content),
         F.coalesce("outcome", F.lit("inserted")).alias("outcome"),
     )
+
+
+def _retries_so_far() -> Column:
+    return F.coalesce(header_byte(F.col("headers"), "retry_count"), F.lit(0))

@@ -15,12 +15,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.functions.sketches import estimate, sketch_of
 from touchline.functions.times import last_tick, micros, millis_between
 from touchline.operators.audience import minute_totals
 from touchline.operators.matches import notable, strongest_events
 from touchline.operators.ordered import COPIES
-from touchline.operators.shaping import stack
-from touchline.vocabulary import EVENT_TYPES
+from touchline.operators.shaping import look_up, stack
 
 RESPONSE_WINDOW = timedelta(minutes=2)
 
@@ -36,6 +36,9 @@ _OPENS, _ENGAGES, _CLOSES = 0, 1, 2
 # Two game minutes times two slots.
 _PARTS_PER_EVENT = 4
 
+_SLOT = [*_MINUTE, "slot"]
+_MASK_BITS = 64
+
 
 def instant_tallies(engagements: DataFrame, *also_by: str) -> DataFrame:
     """``engagements`` and ``reactions`` per match, game minute and instant."""
@@ -82,50 +85,103 @@ def response_parts(events: DataFrame, tallies: DataFrame) -> DataFrame:
     )
 
 
-def responding_users(events: DataFrame, engagements: DataFrame, scope: list[str]) -> DataFrame:
-    """The exact number of ``users`` who responded to each event type, per match or game minute.
-
-    Within a slot, the windows of any number of events cover what follows the slot's first event
-    and what precedes the end of the previous slot's last window. So two instants stand for all
-    events of a type, and a user's first and last action for all of theirs.
+def responding_users(events: DataFrame, engagements: DataFrame) -> DataFrame:
+    """The exact number of ``users`` who responded to each event type of each game minute.
 
-    A user responds to many types at once. The listed ones travel as the bits of one number, so
-    the user is shuffled once for all of them.
+    A user's first and last action of a slot stand for all of theirs. Types whose windows cover the
+    same time count as one, and each such coverage is a bit of a mask. An active user thus meets one
+    row for up to 64 of them, and users with equal masks are counted before the bits are read.
     """
-    spans = events.groupBy(*_EVENT_GROUP, _slot("ts").alias("slot")).agg(
-        F.min("ts").alias("after"), _window_end(F.max("ts")).alias("before")
+    spans = _spans(events)
+    digests = [F.bit_xor(F.xxhash64(F.lit(seed), "after", "before")) for seed in (0, 1)]
+    number = F.dense_rank().over(Window.partitionBy(*_MINUTE).orderBy("coverage")) - 1
+    types = (
+        spans.groupBy(*_EVENT_GROUP)
+        .agg(F.array(*digests).alias("coverage"))
+        .withColumns({"word": F.floor(number / _MASK_BITS), "bit": number % _MASK_BITS})
     )
-    never = F.lit(None).cast("timestamp")
-    halves = F.stack(F.lit(2), "slot", "after", never, F.col("slot") + 1, never, "before")
-    listed = F.lit(list(EVENT_TYPES))
-    place = F.array_position(listed, F.col("event_type")).cast("int")
-    covers = spans.select(*_EVENT_GROUP, halves.alias("slot", "after", "before")).select(
-        "match_id",
-        F.col("game_minute").alias("event_minute"),
-        F.when(place == 0, F.col("event_type")).alias("unlisted_type"),
-        F.call_function("shiftleft", F.lit(1).cast("bigint"), place).alias("bit"),
-        "slot",
-        "after",
-        "before",
-        _response_minutes(),
+    covers = (
+        _window_edges(spans.join(types, _EVENT_GROUP), "word", "bit")
+        .groupBy(*_SLOT, "event_minute", "word")
+        .agg(F.collect_set(F.struct("ts", "opens", "bit")).alias("edges"))
     )
     activity = engagements.groupBy(*_MINUTE, _slot("ts").alias("slot"), "user_id").agg(
         F.min("ts").alias("first_action"), F.max("ts").alias("last_action")
     )
-    types = F.posexplode(F.concat(F.array("unlisted_type"), listed)).alias("place", "event_type")
-    return (
-        activity.join(covers, [*_MINUTE, "slot"])
-        .where("last_action > after OR first_action < before")
-        .withColumn("game_minute", F.col("event_minute"))
-        .groupBy(*scope, "unlisted_type", "user_id")
-        .agg(F.bit_or("bit").alias("bits"))
-        .groupBy(*scope, "unlisted_type", "bits")
+
+    def with_edge(mask: Column, edge: Column) -> Column:
+        inside = F.when(edge["opens"], F.col("last_action") > edge["ts"])
+        inside = inside.otherwise(F.col("first_action") < edge["ts"])
+        return mask.bitwiseOR(F.call_function("shiftleft", inside.cast("bigint"), edge["bit"]))
+
+    masks = (
+        look_up(activity, covers, _SLOT, "inner")
+        .groupBy("match_id", F.col("event_minute").alias("game_minute"), "word", "user_id")
+        .agg(F.bit_or(F.aggregate("edges", F.lit(0).cast("bigint"), with_edge)).alias("mask"))
+        .groupBy(*_MINUTE, "word", "mask")
         .count()
-        .select("*", types)
-        .where(F.getbit("bits", "place") == 1)
-        .groupBy(*scope, "event_type")
+    )
+    users = (
+        masks.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_MASK_BITS - 1))))
+        .where(F.getbit("mask", "bit") == 1)
+        .groupBy(*_MINUTE, "word", "bit")
         .agg(F.sum("count").alias("users"))
     )
+    return types.join(users, [*_MINUTE, "word", "bit"]).select(*_EVENT_GROUP, "users")
+
+
+def reached_users(events: DataFrame, engagements: DataFrame) -> DataFrame:
+    """An estimate of the ``users`` who responded to each event type over a whole match.
+
+    Window edges cut each slot into stretches with a sketch each. An opening edge takes the union of
+    the stretches after it and a closing one of those before, so no user id is ever shuffled.
+    """
+    instants = engagements.groupBy(*_MINUTE, "ts").agg(sketch_of("user_id").alias("sketch"))
+    edges = _window_edges(_spans(events), "event_type")
+    role = F.coalesce(F.col("opens").cast("int") * 2, F.lit(1))
+    in_time = Window.partitionBy(*_SLOT).orderBy("ts", role)
+    stretches = (
+        stack(edges, instants.withColumn("slot", _slot("ts")))
+        .withColumn("stretch", F.count("opens").over(in_time.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy(*_SLOT, "stretch")
+        .agg(
+            *(F.max(name).alias(name) for name in ("event_type", "opens")),
+            F.when(F.count("sketch") > 0, F.hll_union_agg("sketch")).alias("sketch"),
+        )
+    )
+
+    def union_up_to(order: Column, last: int) -> Column:
+        frame = Window.partitionBy(*_SLOT).orderBy(order).rowsBetween(Window.unboundedPreceding, last)
+        return F.when(F.count("sketch").over(frame) > 0, F.hll_union_agg("sketch").over(frame))
+
+    inside = F.when(F.col("opens"), union_up_to(F.desc("stretch"), 0))
+    return (
+        stretches.withColumn("sketch", inside.otherwise(union_up_to(F.asc("stretch"), -1)))
+        .dropna(subset=["event_type", "sketch"])
+        .groupBy("match_id", "event_type")
+        .agg(estimate(F.hll_union_agg("sketch")).alias("users"))
+    )
+
+
+def _spans(events: DataFrame) -> DataFrame:
+    """Per event type, game minute and slot: when its first window opens and its last one closes."""
+    return events.groupBy(*_EVENT_GROUP, _slot("ts").alias("slot")).agg(
+        F.min("ts").alias("after"), _window_end(F.max("ts")).alias("before")
+    )
+
+
+def _window_edges(spans: DataFrame, *kept: str) -> DataFrame:
+    """A span covers its slot after the edge that ``opens``, and the next one before the other."""
+    ends = F.stack(F.lit(2), "after", F.lit(True), "before", F.lit(False)).alias("ts", "opens")
+    return spans.select(*_MINUTE, *kept, ends).select(
+        "match_id",
+        F.col("game_minute").alias("event_minute"),
+        *kept,
+        "ts",
+        "opens",
+        _slot("ts").alias("slot"),
+        _response_minutes(),
+    )
 
 
 def game_event_impact(events: DataFrame, engagements: DataFrame) -> DataFrame:
@@ -135,15 +191,16 @@ def game_event_impact(events: DataFrame, engagements: DataFrame) -> DataFrame:
     """
     names = ["match_id", "game_event_type", "game_minute"]
     return (
-        _impact(events, engagements, _MINUTE)
+        _impact(events, engagements, _MINUTE, responding_users(events, engagements))
         .select(*names, "engagement_triggered", F.col("users").alias("users_engaged"))
         .orderBy(F.desc("engagement_triggered"), *names)
     )
 
 
 def event_type_reach(events: DataFrame, engagements: DataFrame) -> DataFrame:
-    """Events, responses and responding users per event type, over each whole match."""
-    return _impact(events, engagements, ["match_id"]).withColumnRenamed("users", "users_reached")
+    """Events, responses and estimated responding users per event type, over each whole match."""
+    reach = _impact(events, engagements, ["match_id"], reached_users(events, engagements))
+    return reach.withColumnRenamed("users", "users_reached")
 
 
 def attribute_unlinked_engagements(events: DataFrame, engagements: DataFrame) -> DataFrame:
@@ -227,7 +284,9 @@ def engagement_spikes(events: DataFrame, engagements: DataFrame) -> DataFrame:
     )
 
 
-def _impact(events: DataFrame, engagements: DataFrame, scope: list[str]) -> DataFrame:
+def _impact(
+    events: DataFrame, engagements: DataFrame, scope: list[str], users: DataFrame
+) -> DataFrame:
     keys = [*scope, "event_type"]
     folded = events.groupBy(*_EVENT_GROUP, "ts").agg(F.count("*").alias(COPIES))
     pairs = response_parts(folded, instant_tallies(engagements)).groupBy(*keys).agg(
@@ -235,7 +294,7 @@ def _impact(events: DataFrame, engagements: DataFrame, scope: list[str]) -> Data
         F.sum(F.col("engagement_triggered") * F.col(COPIES)).alias("engagement_triggered"),
     )
     return (
-        pairs.join(responding_users(events, engagements, scope), keys, "left")
+        pairs.join(users, keys, "left")
         .fillna({"users": 0})
         .withColumnRenamed("event_type", "game_event_type")
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from touchline.functions.times import HOUR, instant, last_tick, next_tick, tick_time
 from touchline.operators.series import SCRAPE_INTERVAL
 from touchline.operators.shaping import stack
+from touchline.sources.topics import DEAD, ENGAGEMENTS, EVENTS, RETRY
 
 # Upper bounds of the service's histograms; each also has the bucket '+Inf'.
 REQUEST_SECONDS = ("0.005", "0.01", "0.025", "0.05", "0.1", "0.25", "0.5", "1", "2.5", "5", "10")
@@ -86,6 +87,37 @@ def consumer_counters(flushes: DataFrame, scrapes: Scrapes) -> DataFrame:
     return counter_series(timed, ["topic", "outcome"], scrapes, counters)
 
 
+def flow_counters(
+    events: DataFrame, actions: DataFrame, records: DataFrame, scrapes: Scrapes
+) -> DataFrame:
+    """The ``total`` of each ``metric`` and ``label_value`` of the data flow at each scrape.
+
+    Valid posted events and actions count by type, and once more as messages for their topic. Retries
+    and dead letters count by their records. The dead-letter counter exists before its first item, so
+    that an alert on its increase sees that one too.
+    """
+
+    def items(rows: DataFrame, ts: Column | str, amount: int = 1, **labels: Column) -> DataFrame:
+        series = F.map_from_arrays(F.lit(list(labels)), F.array(*labels.values()))
+        listed = rows.select(ts, F.lit(amount), F.explode(series))
+        return listed.toDF("ts", "amount", "metric", "label_value")
+
+    def posted(rows: DataFrame, topic: str, kind: str) -> DataFrame:
+        labels = {f"{topic}_ingested_total": F.col(kind), "messages_produced_total": F.lit(topic)}
+        return items(rows, "received_at", **labels)
+
+    retried, buried = (records.where(F.col("topic") == topic) for topic in (RETRY, DEAD))
+    start, unlabelled = instant(scrapes.now - scrapes.span), F.lit("")
+    counted = stack(
+        posted(events, EVENTS, "event_type"),
+        posted(actions, ENGAGEMENTS, "engagement_type"),
+        items(retried, "arrived_at", retry_events_total=unlabelled),
+        items(buried, "arrived_at", dead_letter_events_total=unlabelled),
+        items(records.sparkSession.range(1), start, 0, dead_letter_events_total=unlabelled),
+    )
+    return counter_series(counted, ["metric", "label_value"], scrapes, {"total": F.sum("amount")})
+
+
 def topic_histograms(records: DataFrame, flushes: DataFrame, scrapes: Scrapes) -> DataFrame:
     """Histograms by topic of message sizes, rows per flush and flush durations."""
     records = records.withColumnRenamed("arrived_at", "ts")

@@ -17,6 +17,9 @@ from touchline.operators.shaping import look_up, stack
 
 _PLAYER = ["match_id", "team_id", "player_id"]
 
+# Joining an id's players to its fans multiplies rows by at most this, unless both are more.
+_FEW = 8
+
 
 def attributed_engagement(events: DataFrame, engagements: DataFrame) -> DataFrame:
     """Linked actions and their users for each match event; a resent event appears once."""
@@ -89,33 +92,42 @@ def player_engagement(
 def _drawn(plays: DataFrame, fans: DataFrame) -> DataFrame:
     """Linked actions and distinct users per player, from the ``fans`` of each event id.
 
-    A faulty sender may give one id to the plays of many players, and a join would repeat all its
-    fans for each. So a player's most shared id is kept out of the join. Its fans are counted once,
-    and the player's other plays add only the users who are not among them.
+    A faulty sender may give some ids to the plays of many players, and a join would repeat all
+    their fans for each. So players are grouped by their set of such crowded ids, whose fans are
+    counted once per set. A player's other plays add only the users who are not among those.
     """
-    shared = plays.groupBy("event_id").count().where("count > 1")
-    most_shared = look_up(plays, shared, ["event_id"], "inner").groupBy(*_PLAYER).agg(
-        F.max_by("event_id", F.struct("count", "event_id")).alias("shared_id")
+    many_players, many_fans = (
+        rows.groupBy("event_id").count().where(F.col("count") > _FEW) for rows in (plays, fans)
     )
-    shared_fans = look_up(fans, shared, ["event_id"], "left_semi").withColumnsRenamed(
-        {"event_id": "shared_id", COPIES: "shared_copies"}
+    crowded = many_players.join(many_fans, "event_id", "left_semi")
+    marked = look_up(plays, crowded, ["event_id"], "left")
+    is_crowded = F.col("count").isNotNull()
+    digests = [
+        F.bit_xor(F.when(is_crowded, F.xxhash64(F.lit(seed), "event_id")).otherwise(0))
+        for seed in (0, 1)
+    ]
+    signatures = marked.groupBy(*_PLAYER).agg(F.array(*digests).alias("signature"))
+    signed = look_up(marked, signatures, _PLAYER, "inner")
+    common_fans = (
+        signed.where(is_crowded)
+        .select("signature", "event_id")
+        .distinct()
+        .join(fans, "event_id")
+        .groupBy("signature", "user_id")
+        .agg(F.sum(COPIES).alias("common_copies"))
     )
-    shared_totals = shared_fans.groupBy("shared_id").agg(
-        F.sum("shared_copies").alias("actions"), F.count("*").alias("users")
+    common = common_fans.groupBy("signature").agg(
+        F.sum("common_copies").alias("actions"), F.count("*").alias("users")
     )
-    # With every player in it this side is never empty. Spark would drop a join with an empty
-    # side after the shuffle, and so leave a hot player's plays unsplit.
-    players = plays.select(*_PLAYER).distinct().join(most_shared, _PLAYER, "left")
-    new_user = F.when(F.col("shared_copies").isNull(), F.col("user_id"))
+    new_user = F.when(F.col("common_copies").isNull(), F.col("user_id"))
     others = (
-        look_up(plays, players, _PLAYER, "left")
-        .where(~F.col("event_id").eqNullSafe(F.col("shared_id")))
+        signed.where(~is_crowded)
         .join(fans, "event_id")
-        .transform(look_up, shared_fans, ["shared_id", "user_id"], "left")
+        .transform(look_up, common_fans, ["signature", "user_id"], "left")
         .groupBy(*_PLAYER)
         .agg(F.sum(COPIES).alias("actions"), F.count_distinct(new_user).alias("users"))
     )
-    both = stack(others, look_up(most_shared, shared_totals, ["shared_id"], "inner"))
+    both = stack(others, look_up(signatures, common, ["signature"], "inner"))
     return both.groupBy(*_PLAYER).agg(
         F.sum("actions").alias("linked_engagements"), F.sum("users").alias("linked_users")
     )

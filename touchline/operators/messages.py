@@ -13,6 +13,7 @@ from touchline.functions.jsontext import (
     OBJECT,
     TEXT,
     fields,
+    first_value,
     has_members,
     member,
     parse_messages,
@@ -177,7 +178,7 @@ def _message(rows: DataFrame, message_fields: Mapping[str, str]) -> Column:
         F.struct(*(value.alias(camel_case(name)) for name, value in values.items())),
         {"ignoreNullFields": "true"},
     )
-    metadata = F.when(has_members(F.col("metadata")), F.get_json_object("metadata", "$"))
+    metadata = F.when(has_members(F.col("metadata")), first_value(F.col("metadata")))
     return with_object(document, "metadata", metadata)
 
 

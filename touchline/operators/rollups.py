@@ -115,6 +115,9 @@ BY_DEVICE = Rollup("by_device", "device_type string, platform string", "hour_sta
 EXACT_PER_MINUTE = PER_MINUTE.with_exact_users()
 ROLLUPS = (PER_MINUTE, BY_TYPE, BY_DEVICE)
 
+# What a store keeps: the sketches, and the users of each minute so that peaks are exact.
+STORED_ROLLUPS = (*ROLLUPS, EXACT_PER_MINUTE)
+
 
 def peak_engagement(per_minute: DataFrame, rollup: Rollup) -> DataFrame:
     """Every game minute of each match, the busiest first, from either per-minute rollup."""

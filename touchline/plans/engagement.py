@@ -3,22 +3,26 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators import audience, documents, rollups
-from touchline.operators.rollups import BY_DEVICE, BY_TYPE, PER_MINUTE, Rollup
+from touchline.operators.rollups import BY_DEVICE, BY_TYPE, EXACT_PER_MINUTE, PER_MINUTE, Rollup
 from touchline.plans import EXPORT_TIME
-from touchline.sources.inputs import read_table
+from touchline.sources.fanout import side_by_side
+from touchline.sources.inputs import is_exported, read_table, stream_table
 from touchline.sources.store import Store
-from touchline.views import open_peaks, open_rollup
+from touchline.streaming.jobs import CATCH_UP, Pace, run
+from touchline.streaming.rollups import maintain_engagement_rollups
+from touchline.views import open_rollup
 
 
 def engagement_per_minute(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
     """Rebuild the rollup by game minute, type and clock minute from the stored rows."""
-    return _rebuild(spark, data_dir, out_dir, PER_MINUTE)
+    return _rebuild(spark, data_dir, out_dir, PER_MINUTE, EXACT_PER_MINUTE)
 
 
 def engagement_by_type(
@@ -36,85 +40,112 @@ def engagement_by_device(
     return _rebuild(spark, data_dir, out_dir, BY_DEVICE)
 
 
-def peak_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank every game minute of each match by merging the per-minute rollup."""
-    return open_peaks(spark, data_dir)
+def peak_engagement(
+    spark: SparkSession, data_dir: str, *, match_id: str | None = None, estimate: bool = False
+) -> DataFrame:
+    """Rank every game minute of each match by merging the per-minute rollup.
+
+    Users are counted exactly, unless ``estimate`` asks for the much smaller rollup of sketches.
+    """
+    rollup = PER_MINUTE if estimate else EXACT_PER_MINUTE
+    return rollups.peak_engagement(open_rollup(spark, data_dir, rollup, match_id), rollup)
 
 
-def reaction_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def reaction_breakdown(
+    spark: SparkSession, data_dir: str, *, match_id: str | None = None
+) -> DataFrame:
     """List the reactions of each match, the most used first, from the by-type rollup."""
-    return rollups.reaction_breakdown(open_rollup(spark, data_dir, BY_TYPE))
+    return rollups.reaction_breakdown(open_rollup(spark, data_dir, BY_TYPE, match_id))
 
 
-def engagement_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def engagement_distribution(
+    spark: SparkSession, data_dir: str, *, match_id: str | None = None
+) -> DataFrame:
     """Give each engagement type's share of its match, from the by-type rollup."""
-    return rollups.engagement_distribution(open_rollup(spark, data_dir, BY_TYPE))
+    return rollups.engagement_distribution(open_rollup(spark, data_dir, BY_TYPE, match_id))
 
 
 def approx_audience_reach(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Estimate daily, weekly and all-time viewers from the by-device rollup alone.
 
-    The rollup in ``out_dir`` outlives the raw rows, so it is built only if there is none.
+    A store answers from its own rollup. An export's new files are first added to the rollups in
+    ``out_dir``, which keep the days whose raw rows are gone.
     """
-    table = Store(spark, out_dir).table(BY_DEVICE.layout)
-    if not table.partitions():
-        table.replace(BY_DEVICE.partials(_engagements(spark, data_dir)))
-    return rollups.audience_reach(table.read())
+    if is_exported(spark, data_dir, "engagement_events"):
+        store = Store(spark, out_dir)
+        actions = stream_table(spark, data_dir, "engagement_events", pace.batch_size)
+        run(maintain_engagement_rollups(actions, store), pace=pace)
+        data_dir = store.root
+    return rollups.audience_reach(open_rollup(spark, data_dir, BY_DEVICE))
 
 
 def engagement_metrics(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, match_id: str | None = None
 ) -> DataFrame:
     """Write each match's engagement document to ``engagement_metrics`` as JSON, and list it."""
     store = Store(spark, out_dir)
-    entries = documents.engagement_metrics(_engagements(spark, data_dir))
+    entries = documents.engagement_metrics(_engagements(spark, data_dir, match_id))
     entries = store.save("engagement_metric_entries", entries)
     store.save("engagement_metrics", documents.engagement_documents(entries), "json")
     return entries
 
 
 def engagement_rate(
-    spark: SparkSession, data_dir: str, *, now: datetime = EXPORT_TIME
+    spark: SparkSession, data_dir: str, *, now: datetime = EXPORT_TIME, match_id: str | None = None
 ) -> DataFrame:
     """Give engagements per user and per minute for each match of the last two hours."""
-    return audience.engagement_rate(_engagements(spark, data_dir), now)
+    return audience.engagement_rate(_engagements(spark, data_dir, match_id), now)
 
 
-def top_engagement_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_engagement_minute(
+    spark: SparkSession, data_dir: str, *, match_id: str | None = None
+) -> DataFrame:
     """Find the busiest game minute of each match."""
-    return audience.top_engagement_minute(_engagements(spark, data_dir))
+    return audience.top_engagement_minute(_engagements(spark, data_dir, match_id))
 
 
-def engagement_clock_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+def engagement_clock_timeline(
+    spark: SparkSession, data_dir: str, *, match_id: str | None = None
+) -> DataFrame:
     """Lay out each match's engagement by clock minute."""
-    return audience.engagement_clock_timeline(_engagements(spark, data_dir))
+    return audience.engagement_clock_timeline(_engagements(spark, data_dir, match_id))
 
 
-def engagement_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def engagement_type_counts(
+    spark: SparkSession, data_dir: str, *, match_id: str | None = None
+) -> DataFrame:
     """Count each match's stored engagements by type, as a check on loads and rollups."""
-    return audience.engagement_type_counts(_engagements(spark, data_dir))
+    return audience.engagement_type_counts(_engagements(spark, data_dir, match_id))
 
 
-def audience_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def audience_summary(
+    spark: SparkSession, data_dir: str, *, match_id: str | None = None
+) -> DataFrame:
     """Give each match's peak audience, engagements per viewer and busiest minute."""
-    return audience.audience_summary(_engagements(spark, data_dir))
+    return audience.audience_summary(_engagements(spark, data_dir, match_id))
 
 
-def viewer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def viewer_retention(
+    spark: SparkSession, data_dir: str, *, match_id: str | None = None
+) -> DataFrame:
     """Draw each match's retention curve: active users per minute against its first minute."""
-    return audience.viewer_retention(_engagements(spark, data_dir))
+    return audience.viewer_retention(_engagements(spark, data_dir, match_id))
 
 
-def approx_viewer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_viewer_retention(
+    spark: SparkSession, data_dir: str, *, match_id: str | None = None
+) -> DataFrame:
     """Draw the retention curves from estimated user counts."""
-    return audience.approx_viewer_retention(_engagements(spark, data_dir))
+    return audience.approx_viewer_retention(_engagements(spark, data_dir, match_id))
 
 
-def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_retention(
+    spark: SparkSession, data_dir: str, *, match_id: str | None = None
+) -> DataFrame:
     """Follow the viewers who came in each quarter hour of a match through the later ones."""
-    return audience.cohort_retention(_engagements(spark, data_dir))
+    return audience.cohort_retention(_engagements(spark, data_dir, match_id))
 
 
 def persona_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,11 +153,13 @@ def persona_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.persona_mix(_engagements(spark, data_dir))
 
 
-def _engagements(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "engagement_events")
+def _engagements(spark: SparkSession, data_dir: str, match_id: str | None = None) -> DataFrame:
+    return read_table(spark, data_dir, "engagement_events", match_id)
 
 
-def _rebuild(spark: SparkSession, data_dir: str, out_dir: str | None, rollup: Rollup) -> DataFrame:
-    table = Store(spark, out_dir).table(rollup.layout)
-    table.replace(rollup.rebuilt(_engagements(spark, data_dir)))
-    return table.read().drop("user_sketch").withColumnRenamed("counted_users", "unique_users")
+def _rebuild(spark: SparkSession, data_dir: str, out_dir: str | None, *kinds: Rollup) -> DataFrame:
+    """Replace the tables of some rollups, and list the first."""
+    store, actions = Store(spark, out_dir), _engagements(spark, data_dir)
+    side_by_side(spark, *(partial(store.table(r.layout).replace, r.rebuilt(actions)) for r in kinds))
+    rebuilt = store.table(kinds[0].layout).read()
+    return rebuilt.drop("user_sketch").withColumnRenamed("counted_users", "unique_users")

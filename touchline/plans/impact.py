@@ -5,50 +5,62 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators import impact, links
-from touchline.sources.inputs import read_tables
+from touchline.sources.inputs import read_table, read_tables
 
-_BOTH = ("match_events", "engagement_events")
 
-
-def game_event_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def game_event_impact(
+    spark: SparkSession, data_dir: str, *, match_id: str | None = None
+) -> DataFrame:
     """Count the actions and users in the two minutes after each kind of event."""
-    return impact.game_event_impact(*read_tables(spark, data_dir, *_BOTH))
-
+    return impact.game_event_impact(*_both(spark, data_dir, match_id))
 
-def approx_game_event_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many viewers each kind of event reaches over a whole match.
 
-    Callers should allow for 5%. At present the count is exact: one bit per event type and user is
-    cheaper to keep than one sketch per event type.
-    """
-    return impact.event_type_reach(*read_tables(spark, data_dir, *_BOTH))
+def approx_game_event_impact(
+    spark: SparkSession, data_dir: str, *, match_id: str | None = None
+) -> DataFrame:
+    """Estimate, to within 5%, how many viewers each kind of event reaches over a whole match."""
+    return impact.event_type_reach(*_both(spark, data_dir, match_id))
 
 
 def event_type_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how many times the usual engagement each kind of event brings."""
-    return impact.event_type_lift(*read_tables(spark, data_dir, *_BOTH))
+    return impact.event_type_lift(*_both(spark, data_dir))
 
 
-def engagement_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+def engagement_spikes(
+    spark: SparkSession, data_dir: str, *, match_id: str | None = None
+) -> DataFrame:
     """Find the minutes in which engagement jumps, and the likeliest cause of each."""
-    return impact.engagement_spikes(*read_tables(spark, data_dir, *_BOTH))
+    return impact.engagement_spikes(*_both(spark, data_dir, match_id))
 
 
-def attribute_unlinked_engagements(spark: SparkSession, data_dir: str) -> DataFrame:
+def attribute_unlinked_engagements(
+    spark: SparkSession, data_dir: str, *, match_id: str | None = None
+) -> DataFrame:
     """Give each action that names no event the notable event that it last followed."""
-    return impact.attribute_unlinked_engagements(*read_tables(spark, data_dir, *_BOTH))
+    return impact.attribute_unlinked_engagements(*_both(spark, data_dir, match_id))
 
 
-def attributed_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the actions and users that point at each match event."""
-    return links.attributed_engagement(*read_tables(spark, data_dir, *_BOTH))
+def attributed_engagement(
+    spark: SparkSession, data_dir: str, *, match_id: str | None = None
+) -> DataFrame:
+    """Count the actions and users that point at each match event, from whatever match."""
+    events = read_table(spark, data_dir, "match_events", match_id)
+    return links.attributed_engagement(events, read_table(spark, data_dir, "engagement_events"))
 
 
 def reaction_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how quickly viewers respond to each kind of event, by kind of action."""
-    return links.reaction_delay(*read_tables(spark, data_dir, *_BOTH))
+    return links.reaction_delay(*_both(spark, data_dir))
+
+
+def player_engagement(
+    spark: SparkSession, data_dir: str, *, match_id: str | None = None
+) -> DataFrame:
+    """Rank each match's players by the actions that their plays drew, from whatever match."""
+    events, sheets = read_tables(spark, data_dir, "match_events", "roster_files", match_id=match_id)
+    return links.player_engagement(events, read_table(spark, data_dir, "engagement_events"), sheets)
 
 
-def player_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank each match's players by the actions that their plays drew."""
-    return links.player_engagement(*read_tables(spark, data_dir, *_BOTH, "roster_files"))
+def _both(spark: SparkSession, data_dir: str, match_id: str | None = None) -> list[DataFrame]:
+    return read_tables(spark, data_dir, "match_events", "engagement_events", match_id=match_id)

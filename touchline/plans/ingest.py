@@ -2,22 +2,21 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.operators import matches, rollups, validation
+from touchline.operators import failures, matches, rollups, validation
 from touchline.operators.shaping import stack
 from touchline.sources import layouts, topics
 from touchline.sources.fanout import cached, side_by_side, spread
 from touchline.sources.inputs import read_table, stream_table
 from touchline.sources.store import Store
-from touchline.sources.tables import IMPORT
-from touchline.sources.topics import records_from_export
+from touchline.sources.topics import ExportedTopics
 from touchline.streaming import consumers, front_door
-from touchline.streaming.jobs import CATCH_UP, Pace, run
-from touchline.streaming.rollups import rollup_writer
+from touchline.streaming.jobs import CATCH_UP, Pace, run, run_one_batch
+from touchline.streaming.rollups import read_api_hourly
+from touchline.views import reconciled_views
 
 
 def accept_match_events(
@@ -81,25 +80,66 @@ def rejection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_match_stream(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Consume the events topic into the match event table, setting bad messages aside."""
+    """Consume the events topic into the match event table, setting bad messages aside.
+
+    Events whose write fails go round the store's retry topic.
+    """
     store = Store(spark, out_dir)
-    export = stream_table(spark, data_dir, "topic_records", pace.batch_size)
-    records = records_from_export(export, topics.EVENTS)
-    run(consumers.consume_match_events(records, store), pace=pace)
+    records = ExportedTopics(spark, data_dir, (topics.EVENTS,)).stream(pace.batch_size)
+    consumers.RetryingConsumer(records, consumers.folder_router(store)).run(pace=pace)
     return store.table(layouts.MATCH_EVENTS).read()
 
 
+def consume_with_retries(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Consume match events under the recorded write failures, and say what became of each record.
+
+    A record's write fails once for every failed flush that covers it. It then goes round the retry
+    topic until it is stored or its retries are used up.
+    """
+
+    def refuse(attempts: DataFrame) -> DataFrame:
+        flushes = read_table(attempts.sparkSession, data_dir, "consumer_flushes")
+        return failures.with_recorded_failures(attempts, flushes)
+
+    router = consumers.folder_router(Store(spark, out_dir))
+    records = ExportedTopics(spark, data_dir, (topics.EVENTS, topics.RETRY)).stream(pace.batch_size)
+    consumer = consumers.RetryingConsumer(records, router, refuse)
+    consumer.run(pace=pace)
+    return consumer.outcomes()
+
+
 def ingest_engagement_stream(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Consume the engagements topic into the engagement table, setting bad messages aside."""
     store = Store(spark, out_dir)
-    export = stream_table(spark, data_dir, "topic_records", pace.batch_size)
-    records = records_from_export(export, topics.ENGAGEMENTS)
+    records = ExportedTopics(spark, data_dir, (topics.ENGAGEMENTS,)).stream(pace.batch_size)
     run(consumers.consume_engagements(records, store), pace=pace)
     return store.table(layouts.ENGAGEMENT_EVENTS).read()
 
 
+def engagement_topic_to_views(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    match_id: str | None = None,
+) -> DataFrame:
+    """Consume the engagements topic through a restart, and set the rollup views against the table.
+
+    All matches are stored; a ``match_id`` narrows only the views.
+    """
+    store = Store(spark, out_dir)
+    records = ExportedTopics(spark, data_dir, (topics.ENGAGEMENTS,)).stream(pace.batch_size)
+    consumer = consumers.consume_engagements(records, store)
+    run_one_batch(consumer)
+    run(consumer, pace=pace)
+    return reconciled_views(spark, store.root, match_id)
+
+
 def run_consumers(
     spark: SparkSession,
     data_dir: str,
@@ -110,23 +150,12 @@ def run_consumers(
 ) -> DataFrame:
     """Run both consumers through a stop and a restart, and account for every record.
 
-    The export is first restored to one folder per topic. The service then takes half of each in
-    one batch, is stopped as for a deployment, and takes the rest at the paces given.
+    The service takes one batch of each topic, is stopped as for a deployment, and takes the rest.
     """
-    store = Store(spark, out_dir)
-    export = read_table(spark, data_dir, "topic_records")
-    both = [store.topic(name) for name in (topics.EVENTS, topics.ENGAGEMENTS)]
-    side_by_side(
-        spark, *(partial(t.restore, records_from_export(export, t.name), IMPORT) for t in both)
-    )
-    service = consumers.ConsumerService(*both, store)
-    service.start(*(Pace(max(topic.file_count() // 2, 1), timedelta(minutes=10)) for topic in both))
-    try:
-        service.await_first_batches()
-    finally:
-        service.stop()
-    service.start(match_pace, engagement_pace)
-    service.wait()
+    both = (ExportedTopics(spark, data_dir, (name,)) for name in (topics.EVENTS, topics.ENGAGEMENTS))
+    service = consumers.ConsumerService(*both, Store(spark, out_dir))
+    service.run_one_batch(match_pace, engagement_pace)
+    service.run(match_pace, engagement_pace)
     return service.account()
 
 
@@ -140,6 +169,18 @@ def load_request_log(
     return store.table(layouts.API_EVENTS).read().drop("extra")
 
 
+def logs_to_api_hourly(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Take log lines through a restart to the request table and the hourly rollup that follows it."""
+    store = Store(spark, out_dir)
+    lines = stream_table(spark, data_dir, "service_logs", pace.batch_size)
+    loader = consumers.load_request_log(lines, store)
+    run_one_batch(loader)
+    run(loader, pace=pace)
+    return read_api_hourly(store).drop("total_request_bytes", "total_response_bytes")
+
+
 def match_requests_to_metrics(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -147,11 +188,8 @@ def match_requests_to_metrics(
     store = Store(spark, out_dir)
     topic = store.topic(topics.EVENTS)
     requests = stream_table(spark, data_dir, "match_requests", pace.batch_size)
-    run(
-        front_door.accept_match_events(requests, topic, store),
-        consumers.consume_match_events(topic.stream(), store),
-        pace=pace,
-    )
+    consumer = consumers.RetryingConsumer(topic.stream(), consumers.folder_router(store))
+    consumer.run(front_door.accept_match_events(requests, topic, store), pace=pace)
     events = store.table(layouts.MATCH_EVENTS).read()
     return matches.match_summary(events).join(matches.peak_minute(events), "match_id")
 
@@ -164,10 +202,9 @@ def engagement_requests_to_peaks(
     topic = store.topic(topics.ENGAGEMENTS)
     requests = stream_table(spark, data_dir, "engagement_requests", pace.batch_size)
     per_minute = rollups.EXACT_PER_MINUTE
-    writers = [rollup_writer(r, store) for r in (per_minute, rollups.BY_TYPE, rollups.BY_DEVICE)]
     run(
         front_door.accept_engagement_batches(requests, topic, store),
-        consumers.consume_engagements(topic.stream(), store, also=writers),
+        consumers.consume_engagements(topic.stream(), store),
         pace=pace,
     )
     return rollups.peak_engagement(store.table(per_minute.layout).read(), per_minute)

@@ -48,7 +48,7 @@ def maintain_api_hourly(
     store = Store(spark, out_dir)
     calls = stream_table(spark, data_dir, "api_events", pace.batch_size)
     run(rollups.maintain_api_hourly(calls, store), pace=pace)
-    return store.table(rollups.API_HOURLY).read()
+    return rollups.read_api_hourly(store)
 
 
 def upsert_active_sessions(
@@ -58,7 +58,7 @@ def upsert_active_sessions(
     store = Store(spark, out_dir)
     versions = stream_table(spark, data_dir, "active_sessions", pace.batch_size)
     run(sessions.upsert_active_sessions(versions, store), pace=pace)
-    return store.table(layouts.ACTIVE_SESSIONS).read()
+    return sessions.read_active_sessions(store)
 
 
 def track_sessions(
@@ -68,7 +68,7 @@ def track_sessions(
     store = Store(spark, out_dir)
     actions = stream_table(spark, data_dir, "engagement_events", pace.batch_size)
     run(sessions.track_sessions(actions, store), pace=pace)
-    return store.table(sessions.TRACKED_SESSIONS).read().select(*SESSION_COLUMNS)
+    return sessions.read_tracked_sessions(store).select(*SESSION_COLUMNS)
 
 
 def stream_dedupe_engagements(

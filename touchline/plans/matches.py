@@ -38,58 +38,66 @@ def match_metrics(
     )
 
 
-def match_report(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def match_report(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, match_id: str | None = None
+) -> DataFrame:
     """Write each match's final report to ``match_reports`` as JSON, and show its figures."""
-    tables = read_tables(spark, data_dir, "match_events", "engagement_events", "sender_calls")
+    names = ("match_events", "engagement_events", "sender_calls")
+    tables = read_tables(spark, data_dir, *names, match_id=match_id)
     written = Store(spark, out_dir).save("match_reports", documents.match_report(*tables), "json")
     return written.drop("top_event_types", "engagement_shares")
 
 
-def match_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_summary(spark: SparkSession, data_dir: str, *, match_id: str | None = None) -> DataFrame:
     """Count each match's events, goals and cards, and give the times of its first and last."""
-    return matches.match_summary(read_table(spark, data_dir, "match_events"))
+    return matches.match_summary(read_table(spark, data_dir, "match_events", match_id))
 
 
-def events_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def events_by_type(spark: SparkSession, data_dir: str, *, match_id: str | None = None) -> DataFrame:
     """Count and rank all event types of each match."""
-    counts = matches.events_by_type(read_table(spark, data_dir, "match_events"))
+    counts = matches.events_by_type(read_table(spark, data_dir, "match_events", match_id))
     return counts.orderBy("match_id", "type_rank")
 
 
-def top_event_types(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_event_types(
+    spark: SparkSession, data_dir: str, *, match_id: str | None = None
+) -> DataFrame:
     """List the ten commonest event types of each match."""
-    return matches.top_event_types(read_table(spark, data_dir, "match_events"))
+    return matches.top_event_types(read_table(spark, data_dir, "match_events", match_id))
 
 
-def events_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+def events_per_minute(
+    spark: SparkSession, data_dir: str, *, match_id: str | None = None
+) -> DataFrame:
     """Lay out each match's events by clock minute and type."""
-    return matches.events_per_minute(read_table(spark, data_dir, "match_events"))
+    return matches.events_per_minute(read_table(spark, data_dir, "match_events", match_id))
 
 
-def peak_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+def peak_minute(spark: SparkSession, data_dir: str, *, match_id: str | None = None) -> DataFrame:
     """Find the clock minute of each match with the most events on the field."""
-    return matches.peak_minute(read_table(spark, data_dir, "match_events"))
+    return matches.peak_minute(read_table(spark, data_dir, "match_events", match_id))
 
 
-def event_details(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_details(spark: SparkSession, data_dir: str, *, match_id: str | None = None) -> DataFrame:
     """Turn the free-form metadata of match events into typed columns."""
-    return matches.event_details(read_table(spark, data_dir, "match_events"))
+    return matches.event_details(read_table(spark, data_dir, "match_events", match_id))
 
 
-def running_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def running_score(spark: SparkSession, data_dir: str, *, match_id: str | None = None) -> DataFrame:
     """Give the score of each match after every goal."""
-    return matches.running_score(read_table(spark, data_dir, "match_events"))
+    return matches.running_score(read_table(spark, data_dir, "match_events", match_id))
 
 
-def match_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_progress(spark: SparkSession, data_dir: str, *, match_id: str | None = None) -> DataFrame:
     """Give score, audience and activity at every fifteenth game minute of each match."""
-    tables = read_tables(spark, data_dir, "match_events", "engagement_events")
+    tables = read_tables(spark, data_dir, "match_events", "engagement_events", match_id=match_id)
     return matches.match_progress(*tables)
 
 
-def key_event_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def key_event_feed(spark: SparkSession, data_dir: str, *, match_id: str | None = None) -> DataFrame:
     """List the notable events with the player's name and the audience's activity."""
-    tables = read_tables(spark, data_dir, "match_events", "roster_files", "engagement_events")
+    names = ("match_events", "roster_files", "engagement_events")
+    tables = read_tables(spark, data_dir, *names, match_id=match_id)
     return matches.key_event_feed(*tables)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.models import dropoff, forecast, multipliers, personas, segments
-from touchline.models.training import saved
+from touchline.models.training import convergence, saved
 from touchline.sources.fanout import cached
 from touchline.sources.inputs import read_table, read_tables
 from touchline.sources.store import Store
@@ -48,16 +48,23 @@ def viewer_segments(spark: SparkSession, data_dir: str, *, out_dir: str | None =
 
 
 def persona_classifier(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    max_training_rows: int = personas.MAX_TRAINING_ROWS,
 ) -> DataFrame:
     """Predict every viewer's persona from behaviour; ``persona_quality`` has the test accuracy."""
     store = Store(spark, out_dir)
     examples = personas.user_examples(read_table(spark, data_dir, "engagement_events"))
     examples = store.save("persona_examples", examples)
-    known = personas.training_personas(examples)
-    model = saved(personas.fit(examples, known), store.new_model_path("personas"))
+    sample = store.save("persona_sample", personas.training_sample(examples, max_training_rows))
+    known = personas.training_personas(sample)
+    fitted = personas.fit(sample, known)
+    model = saved(fitted, store.new_model_path("personas"))
     scored = store.save("persona_predictions", personas.score(examples, model))
-    store.report("persona_quality", personas.quality(scored, known[0] if known else None))
+    quality = personas.quality(scored, known[0] if known else None)
+    store.report("persona_quality", quality.withColumns(convergence(fitted and fitted.stages[0])))
     return scored
 
 
@@ -81,7 +88,8 @@ def viewer_dropoff_model(
     store = Store(spark, out_dir)
     examples = dropoff.viewer_examples(*read_tables(spark, data_dir, *_BOTH))
     examples = store.save("dropoff_examples", examples)
-    model = saved(dropoff.fit(examples), store.new_model_path("dropoff"))
+    fitted = dropoff.fit(examples)
+    model = saved(fitted, store.new_model_path("dropoff"))
     scored = store.save("dropoff_risks", dropoff.score(examples, model))
-    store.report("dropoff_quality", dropoff.quality(scored))
+    store.report("dropoff_quality", dropoff.quality(scored).withColumns(convergence(fitted)))
     return scored

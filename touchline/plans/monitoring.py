@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.times import MINUTE
-from touchline.operators import alerts, instruments, monitoring
+from touchline.operators import alerts, instruments, monitoring, validation
 from touchline.operators.dashboards import DASHBOARDS
 from touchline.operators.instruments import Scrapes
 from touchline.operators.panels import compute_panels
 from touchline.operators.shaping import stack
 from touchline.plans import EXPORT_TIME
-from touchline.sources.fanout import cached, side_by_side
+from touchline.sources.fanout import cached, side_by_side, spread
 from touchline.sources.inputs import read_table, read_tables
 from touchline.sources.store import Store
 from touchline.sources.topics import records_from_export
@@ -53,6 +53,19 @@ def consumer_counter_series(
     return instruments.consumer_counters(flushes, Scrapes(now))
 
 
+def ingest_counter_series(
+    spark: SparkSession, data_dir: str, *, now: datetime = EXPORT_TIME
+) -> DataFrame:
+    """Rebuild the last hour's counters of ingested, produced, retried and dead-lettered messages."""
+    tables = ("match_requests", "engagement_requests", "topic_records")
+    events, batches, export = read_tables(spark, data_dir, *tables)
+    events = validation.validate_match_events(validation.parse_match_requests(spread(events)))
+    actions = validation.validate_engagements(validation.parse_engagement_batches(spread(batches)))
+    return instruments.flow_counters(
+        validation.valid(events), validation.valid(actions), records_from_export(export), Scrapes(now)
+    )
+
+
 def topic_histogram_series(
     spark: SparkSession, data_dir: str, *, now: datetime = EXPORT_TIME
 ) -> DataFrame:

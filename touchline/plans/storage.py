@@ -5,18 +5,23 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators import audit
+from touchline.operators.rollups import STORED_ROLLUPS
 from touchline.operators.shaping import stack
 from touchline.plans import EXPORT_TIME
 from touchline.sources import upkeep
 from touchline.sources.fanout import side_by_side
-from touchline.sources.inputs import read_tables
-from touchline.sources.layouts import STORED_TABLES
+from touchline.sources.inputs import read_table
+from touchline.sources.layouts import ENGAGEMENT_EVENTS, STORED_TABLES
 from touchline.sources.store import Store
 from touchline.sources.tables import Table
+from touchline.streaming import sessions
+from touchline.streaming.jobs import CATCH_UP, Pace
+from touchline.streaming.loading import import_table
 from touchline.views import open_tables
 
 
@@ -25,17 +30,17 @@ def apply_retention(
 ) -> DataFrame:
     """Expire old rows from the four stored tables, and report per partition what went and stayed.
 
-    It works on the tables in ``out_dir``. An empty one is first filled from ``data_dir``, which is
-    never changed.
+    It works on the tables in ``out_dir``, which first take in the new files of ``data_dir``; give
+    the store as both to age it alone. Derived sessions expire too. Expired files that this run wrote
+    are removed, and the folders of earlier runs that may go are listed in ``unused_folders``.
     """
     store = Store(spark, out_dir)
     tables = side_by_side(
-        spark, *(partial(store.import_table, layout, data_dir) for layout in STORED_TABLES.values())
+        spark, *(partial(import_table, layout, data_dir, store) for layout in STORED_TABLES.values())
     )
     before = store.save("rows_before_expiry", stack(*map(_census, tables)).drop("oldest"))
-    side_by_side(spark, *(partial(upkeep.expire, table, now) for table in tables))
-    for table in tables:
-        table.vacuum(grace=timedelta(0))
+    _expire(store, now)
+    _free_files(store)
     after = stack(*map(_census, tables))
     after = after.withColumnsRenamed({"rows": "rows_kept", "oldest": "oldest_kept"})
     key = ["table_name", "partition_key"]
@@ -44,6 +49,41 @@ def apply_retention(
     )
 
 
+def store_lifecycle(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    now: datetime = EXPORT_TIME,
+) -> DataFrame:
+    """Load actions, rollups and sessions into a store, age it, and show what each match has left.
+
+    The upkeep knows only the store's location and the time. The loader then removes those of its
+    own files that have expired, as a running consumer would.
+    """
+    store = Store(spark, out_dir)
+    import_table(ENGAGEMENT_EVENTS, data_dir, store, [sessions.session_tracker(store)], pace)
+    before = store.save("matches_before_expiry", _holdings(store))
+    _expire(Store(spark, store.root), now)
+    _free_files(store)
+
+    rolled_up = stack(*(
+        store.table(rollup.layout).read().groupBy("match_id").sum("engagement_count")
+        for rollup in STORED_ROLLUPS
+    )).toDF("match_id", "total")
+    history = rolled_up.groupBy("match_id").agg(F.min("total").alias("rollup_engagements"))
+    after = _holdings(store).toDF("match_id", "rows_kept", "sessions_kept")
+    return history.join(before, "match_id", "left").join(after, "match_id", "left").fillna(0).select(
+        "match_id",
+        "rows_kept",
+        (F.col("rows") - F.col("rows_kept")).alias("rows_expired"),
+        "sessions_kept",
+        (F.col("sessions") - F.col("sessions_kept")).alias("sessions_expired"),
+        "rollup_engagements",
+    )
+
+
 def serve_sql_views(
     spark: SparkSession, data_dir: str, *, now: datetime = EXPORT_TIME, match_id: str | None = None
 ) -> DataFrame:
@@ -53,10 +93,38 @@ def serve_sql_views(
     return spark.sql(" UNION ALL ".join(counts))
 
 
-def stored_data_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_data_audit(
+    spark: SparkSession, data_dir: str, *, match_id: str | None = None
+) -> DataFrame:
     """Audit each match's stored engagements for repeats, unlisted values and broken links."""
-    tables = read_tables(spark, data_dir, "engagement_events", "match_events")
-    return audit.stored_data_audit(*tables)
+    actions = read_table(spark, data_dir, "engagement_events", match_id)
+    # A link is looked for among the events of all matches.
+    return audit.stored_data_audit(actions, read_table(spark, data_dir, "match_events"))
+
+
+def _expire(store: Store, now: datetime) -> None:
+    """Take what has outlived its time out of every table that has one. Rollups have none."""
+    side_by_side(
+        store.spark,
+        partial(sessions.expire_tracked_sessions, store, now),
+        *(partial(upkeep.expire, store.table(layout), now) for layout in STORED_TABLES.values()),
+    )
+
+
+def _free_files(store: Store) -> None:
+    tables = list(map(store.table, (*STORED_TABLES.values(), sessions.TRACKED_SESSIONS)))
+    for table in tables:
+        table.vacuum(grace=timedelta(0))
+    unused = pa.array([folder for table in tables for folder in table.leftovers()], pa.string())
+    store.report("unused_folders", store.spark.createDataFrame(pa.table({"folder": unused})))
+
+
+def _holdings(store: Store) -> DataFrame:
+    """The stored ``rows`` and derived ``sessions`` of each match."""
+    actions = store.table(ENGAGEMENT_EVENTS).read().select("match_id", "ts")
+    tracked = sessions.read_tracked_sessions(store).select("match_id", "joined_at")
+    counts = F.count("ts").alias("rows"), F.count("joined_at").alias("sessions")
+    return stack(actions, tracked).groupBy("match_id").agg(*counts)
 
 
 def _census(table: Table) -> DataFrame:

@@ -14,7 +14,7 @@ from touchline.sources import layouts
 from touchline.sources.fanout import cached, side_by_side, spread
 from touchline.sources.inputs import read_table, stream_table
 from touchline.sources.store import Store
-from touchline.sources.tables import IMPORT
+from touchline.sources.tables import Batch, Transform
 from touchline.sources.topics import (
     DEAD,
     ENGAGEMENTS,
@@ -25,28 +25,27 @@ from touchline.sources.topics import (
 )
 from touchline.streaming import retries
 from touchline.streaming.consumers import QUARANTINE
-from touchline.streaming.jobs import CATCH_UP, Pace, run
+from touchline.streaming.jobs import CATCH_UP, Job, Pace, run
+from touchline.streaming.loading import import_table
 
 
 def publish_match_events(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Publish the stored match events to a topic, to refill a consumer, and read them back."""
-    topic = Store(spark, out_dir).topic(EVENTS)
-    events = spread(read_table(spark, data_dir, "match_events"))
-    topic.publish(messages.encode_match_events(events), IMPORT)
-    return _as_text(topic.read(), ["event_type", "event_id"], has_metadata="metadata")
+    """Publish exported match events to a topic, each once, to refill a consumer; read them back."""
+    events = stream_table(spark, data_dir, "match_events", pace.batch_size)
+    records = _published(events, messages.encode_match_events, Store(spark, out_dir), EVENTS, pace)
+    return _as_text(records, ["event_type", "event_id"], has_metadata="metadata")
 
 
 def publish_engagements(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Publish the stored viewer actions to a topic, to refill a consumer, and read them back."""
-    topic = Store(spark, out_dir).topic(ENGAGEMENTS)
-    actions = spread(read_table(spark, data_dir, "engagement_events"))
-    topic.publish(messages.encode_engagements(actions), IMPORT)
-    headers = ["engagement_type", "event_id", "user_id"]
-    return _as_text(topic.read(), headers, has_link="relatedGameEventId", has_metadata="metadata")
+    """Publish exported viewer actions to a topic, each once, to refill a consumer; read them back."""
+    actions = stream_table(spark, data_dir, "engagement_events", pace.batch_size)
+    store, headers = Store(spark, out_dir), ["engagement_type", "event_id", "user_id"]
+    records = _published(actions, messages.encode_engagements, store, ENGAGEMENTS, pace)
+    return _as_text(records, headers, has_link="relatedGameEventId", has_metadata="metadata")
 
 
 def quarantine_messages(
@@ -81,6 +80,12 @@ def consumer_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.consumer_gaps(_records(spark, data_dir), flushes)
 
 
+def consumer_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow each topic minute by minute: records arriving, records stored, and their wait."""
+    flushes = read_table(spark, data_dir, "consumer_flushes")
+    return delivery.consumer_throughput(_records(spark, data_dir), flushes)
+
+
 def delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each match's uploads as their senders saw them."""
     return delivery.delivery_report(read_table(spark, data_dir, "sender_calls"))
@@ -90,7 +95,7 @@ def route_retries(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Send match events whose write failed to the retry topic, or at last to the dead letters."""
-    return _route_failures(spark, data_dir, out_dir, pace).drop("failed_at", "envelope")
+    return _route_failures(spark, data_dir, out_dir, pace).drop("failed_at", "envelope", "attempts")
 
 
 def dead_letters(
@@ -114,14 +119,14 @@ def replay_failed_events(
 ) -> DataFrame:
     """Merge the events of the retry and dead-letter topics into the match event table.
 
-    Only ids that the table lacks are inserted. An empty table is first filled from ``data_dir``.
+    Only ids that the table lacks are inserted. It first takes in the new files of ``data_dir``.
     """
     store = Store(spark, out_dir)
     table = store.table(layouts.MATCH_EVENTS)
     with cached(failures.decode_failed_events(_records(spark, data_dir))) as decoded:
         side_by_side(
             spark,
-            partial(store.import_table, layouts.MATCH_EVENTS, data_dir),
+            partial(import_table, layouts.MATCH_EVENTS, data_dir, store),
             partial(_quarantine, store, decoded),
         )
         recovered = failures.recoverable_events(messages.decodable(decoded), table.read())
@@ -130,6 +135,16 @@ def replay_failed_events(
     return recovered.drop("player_id", "metadata")
 
 
+def _published(rows: DataFrame, encode: Transform, store: Store, name: str, pace: Pace) -> DataFrame:
+    topic = store.topic(name)
+
+    def publish(new: DataFrame, batch: Batch) -> None:
+        topic.publish(encode(spread(new)), batch)
+
+    run(Job(f"publish_{name}", rows, publish, store), pace=pace)
+    return topic.read()
+
+
 def _records(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
     return records_from_export(read_table(spark, data_dir, "topic_records"), *names)
 
@@ -153,7 +168,8 @@ def _route_failures(
     router = retries.Router(store, store.topic(RETRY), store.topic(DEAD))
     flushes = stream_table(spark, data_dir, "consumer_flushes", pace.batch_size)
     records = partial(_records, spark, data_dir, EVENTS, RETRY)
-    run(retries.route_failed_flushes(flushes, records, router), pace=pace)
+    all_flushes = partial(read_table, spark, data_dir, "consumer_flushes")
+    run(retries.route_failed_flushes(flushes, records, all_flushes, router), pace=pace)
     return store.table(retries.ROUTED).read()
 
 

@@ -2,7 +2,8 @@
 
 A table is ``<name>.parquet``, a file or a folder. Failing that, it is the folder ``<name>``: a
 table that the loading jobs maintain there, or raw files as :mod:`~touchline.sources.rawfiles` reads
-them. So every job runs on an export and on a live store alike.
+them. So reports run on an export and on a live store alike. Streams follow files and topics, not
+maintained tables: whatever is to follow those is written by the job that loads them.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from touchline.operators.shaping import for_match
 from touchline.sources import schemas
 from touchline.sources.folders import Folder
 from touchline.sources.layouts import STORED_TABLES
@@ -20,8 +22,26 @@ from touchline.sources.tables import MANIFESTS, Table
 _BYTES_PER_BATCH = 256 * 2**30
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table with its declared schema."""
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, match_id: str | None = None
+) -> DataFrame:
+    """A table with its declared schema, or its rows of one match. An empty id is an error."""
+    return for_match(_open(spark, data_dir, name), match_id)
+
+
+def read_tables(
+    spark: SparkSession, data_dir: str, *names: str, match_id: str | None = None
+) -> list[DataFrame]:
+    """Several tables, in the order named."""
+    return [read_table(spark, data_dir, name, match_id) for name in names]
+
+
+def is_exported(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the folder has a table as plain Parquet files, which a stream can follow."""
+    return Folder(spark, data_dir).has(f"{name}.parquet")
+
+
+def _open(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     folder = Folder(spark, data_dir)
     if folder.has(f"{name}.parquet"):
         return spark.read.schema(schemas.BY_TABLE[name]).parquet(folder.child(f"{name}.parquet"))
@@ -32,11 +52,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     raise FileNotFoundError(f"{data_dir} has no table {name}")
 
 
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    """Several tables, in the order named."""
-    return [read_table(spark, data_dir, name) for name in names]
-
-
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, batch_size: int | None = None
 ) -> DataFrame:

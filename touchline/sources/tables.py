@@ -9,6 +9,7 @@ recognised even after its rows were compacted or expired.
 from __future__ import annotations
 
 import json
+import math
 import threading
 import time
 from collections import Counter
@@ -47,10 +48,6 @@ class Batch(NamedTuple):
     number: int
 
 
-# The one batch of a load from an export, so that loading it again adds nothing.
-IMPORT = Batch("import", 0)
-
-
 class ConcurrentChange(RuntimeError):
     """Another job replaced the same partition first. Nothing was changed; run again."""
 
@@ -83,6 +80,7 @@ class Table:
         self._folder = Folder(spark, path)
         self._size = lru_cache(maxsize=4096)(self._folder.size)
         self._manifest = _Manifest(0, {}, {})
+        self._confirmed_at = -math.inf
         self._retired: dict[str, float] = {}
         self._lock = threading.RLock()
 
@@ -94,6 +92,10 @@ class Table:
         """Like :meth:`read`, with the partition column, so that filters on it skip folders."""
         return self._load(self._latest().select(partitions))
 
+    def exists(self) -> bool:
+        """Whether anything was ever written to the table, be it no rows."""
+        return self._latest().version > 0
+
     def partitions(self) -> Counter[int]:
         """The partitions, each with the number of writes that it consists of."""
         return Counter(self._latest().folders.values())
@@ -139,12 +141,19 @@ class Table:
             self._commit({}, dropped, None)
 
     def vacuum(self, grace: timedelta = READER_GRACE) -> None:
-        """Remove the files that this object wrote and replaced at least ``grace`` ago."""
+        """Remove the files that this object wrote and that left the table at least ``grace`` ago.
+
+        It does not matter which job replaced or expired them. Files of other runs always stay.
+        """
         with self._lock:
-            deadline = time.monotonic() - grace.total_seconds()
-            due = {name for name, since in self._retired.items() if since <= deadline}
+            live, now = self._latest(), time.monotonic()
+            due = {
+                name
+                for name, since in self._retired.items()
+                if now - since >= (READER_GRACE if MANIFESTS in name else grace).total_seconds()
+            }
             self._retired = {name: self._retired[name] for name in self._retired.keys() - due}
-            kept = (self._manifest.file, *self._manifest.folders, *self._retired)
+            kept = (live.file, *live.folders, *self._retired)
             parents_in_use = {name.split("/")[0] for name in kept}
             for name in due:
                 parent = name.split("/")[0]
@@ -199,12 +208,22 @@ class Table:
 
     def _latest(self) -> _Manifest:
         with self._lock:
-            name = self._folder.last_name(MANIFESTS)
-            if name is not None and not self._manifest.file.endswith(name):
-                text = self._folder.read_text(f"{MANIFESTS}/{name}")
-                self._manifest = _Manifest(**json.loads(text))
+            # A manifest stays for the whole grace, so within it no listing is needed to rule one out.
+            recent = time.monotonic() - self._confirmed_at < READER_GRACE.total_seconds() / 2
+            self._confirmed_at = time.monotonic()
+            successor = self._manifest._replace(version=self._manifest.version + 1)
+            if not recent or self._folder.has(successor.file):
+                name = self._folder.last_name(MANIFESTS)
+                if name is not None and not self._manifest.file.endswith(name):
+                    text = self._folder.read_text(f"{MANIFESTS}/{name}")
+                    self._move_to(_Manifest(**json.loads(text)))
             return self._manifest
 
+    def _move_to(self, new: _Manifest) -> None:
+        gone = [self._manifest.file, *(self._manifest.folders.keys() - new.folders.keys())]
+        self._retired |= dict.fromkeys(gone, time.monotonic())
+        self._manifest = new
+
     def _commit(self, added: _Folders, removed: list[str], batch: Batch | None) -> None:
         gone = set(removed)
         with self._lock:
@@ -215,8 +234,7 @@ class Table:
                 batches = old.batches | ({batch.stream: batch.number} if batch else {})
                 new = _Manifest(old.version + 1, kept | added, batches)
                 if self._folder.publish_text(new.file, json.dumps(new._asdict())):
-                    self._manifest = new
-                    self._retired |= dict.fromkeys([*gone, old.file], time.monotonic())
+                    self._move_to(new)
                     break
             self.vacuum()
 

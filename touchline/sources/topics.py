@@ -5,6 +5,7 @@ Writers take the columns ``key``, ``value`` and ``headers``. Readers give ``RECO
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.headers import headers_from_json
 from touchline.sources.folders import Folder
-from touchline.sources.inputs import file_stream
+from touchline.sources.inputs import file_stream, stream_table
 from touchline.sources.tables import Batch
 
 EVENTS, ENGAGEMENTS, RETRY, DEAD = "events", "engagements", "retry", "dead"
@@ -29,9 +30,19 @@ RECORD_COLUMNS = (*POSITION, "arrived_at", "key", "value", "headers")
 # Without a batch size, a broker's backlog is still taken in pieces that a cluster can cache.
 _RECORDS_PER_BATCH = 100_000_000
 
+# Holds a small file for each range of offsets that a batch has claimed, named by its first.
+_CLAIMS = "_offsets"
 
-class Topic(Protocol):
-    """What producers and consumers need from a topic."""
+
+class Source(Protocol):
+    """What consumers need from a topic."""
+
+    def stream(self, batch_size: int | None = None) -> DataFrame:
+        """The records as a stream from the earliest on, with a limit per micro-batch."""
+
+
+class Topic(Source, Protocol):
+    """What producers need as well."""
 
     def publish(self, records: DataFrame, batch: Batch) -> None:
         """Add a batch of records."""
@@ -39,9 +50,6 @@ class Topic(Protocol):
     def holds(self, batch: Batch) -> bool:
         """Whether the batch is known to have been published."""
 
-    def stream(self, batch_size: int | None = None) -> DataFrame:
-        """The records as a stream from the earliest on, with a limit per micro-batch."""
-
 
 class FolderTopic:
     """A topic kept as ``batch=<name>/partition_id=<n>/`` folders of Parquet files.
@@ -50,8 +58,9 @@ class FolderTopic:
     publishing it again does nothing. That takes a file system which renames folders atomically.
 
     Equal keys share a partition, but a partition is only a folder that any number of tasks write
-    to. Publishing therefore needs no shuffle, and a hot key has no task of its own. The offset of
-    a published record is its place within its batch.
+    to. Publishing therefore needs no shuffle, and a hot key has no task of its own. Each batch
+    claims a range of offsets above all earlier ones, in which its tasks take turns. So offsets are
+    unique and rise from batch to batch, but have gaps.
     """
 
     def __init__(self, spark: SparkSession, path: str, name: str, partition_count: int = 3):
@@ -63,21 +72,27 @@ class FolderTopic:
 
     def publish(self, records: DataFrame, batch: Batch) -> None:
         """Add a batch of records, unless it is there already."""
-        placed = records.withColumns({
-            "partition_id": F.pmod(F.xxhash64("key"), self.partition_count),
-            "record_offset": F.monotonically_increasing_id(),
-            "arrived_at": F.current_timestamp(),
-        })
-        self.restore(placed, batch)
-
-    def restore(self, records: DataFrame, batch: Batch) -> None:
-        """Add records that already have a partition, an offset and an arrival time."""
-        if self.holds(batch):
-            return
-        draft = self._folder.new_name("_draft-")
-        rows = records.select(*RECORD_COLUMNS[1:])
-        rows.write.partitionBy("partition_id").parquet(self._folder.child(draft))
-        self._folder.publish(draft, _batch_folder(batch))
+        shuffled = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        tasks = max(self.spark.sparkContext.defaultParallelism, shuffled)
+        turn = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+        while not self.holds(batch):
+            owner, start, end = self._last_claim()
+            # A batch that was cut off after its claim takes the same offsets again.
+            first = start if owner == _batch_folder(batch) else end
+            placed = records.coalesce(tasks).withColumns({
+                "partition_id": F.pmod(F.xxhash64("key"), self.partition_count),
+                "record_offset": first + turn * tasks + F.spark_partition_id(),
+                "arrived_at": F.current_timestamp(),
+            })
+            draft = self._folder.new_name("_draft-")
+            path, rows = self._folder.child(draft), placed.select(*RECORD_COLUMNS[1:])
+            rows.write.partitionBy("partition_id").parquet(path)
+            written = self.spark.read.schema("record_offset bigint").parquet(path)
+            after = (written.agg(F.max("record_offset")).first()[0] or first) + 1
+            if after <= end or self._claim(batch, end, first, after):
+                self._folder.publish(draft, _batch_folder(batch))
+            else:
+                self._folder.discard(draft)
 
     def holds(self, batch: Batch) -> bool:
         """Whether the batch has been published."""
@@ -88,16 +103,21 @@ class FolderTopic:
         self._folder.create()
         return self._as_records(self.spark.read.schema(self._schema).parquet(self._folder.path))
 
-    def file_count(self) -> int:
-        """The number of files, which is the unit of a stream's batch size."""
-        return len(self.read().inputFiles())
-
     def stream(self, batch_size: int | None = None) -> DataFrame:
         """The records as a stream, at most ``batch_size`` files per micro-batch."""
         self._folder.create()
         reader = file_stream(self.spark, batch_size).schema(self._schema)
         return self._as_records(reader.parquet(self._folder.path))
 
+    def _last_claim(self) -> tuple[str | None, int, int]:
+        name = self._folder.last_name(_CLAIMS)
+        return json.loads(self._folder.read_text(f"{_CLAIMS}/{name}")) if name else (None, 0, 0)
+
+    def _claim(self, batch: Batch, free: int, first: int, after: int) -> bool:
+        """Take the offsets from the first free one on. False if another publisher was quicker."""
+        claim = json.dumps([_batch_folder(batch), first, after])
+        return self._folder.publish_text(f"{_CLAIMS}/{free:019}.json", claim)
+
     def _as_records(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("topic", F.lit(self.name)).select(*RECORD_COLUMNS)
 
@@ -152,6 +172,20 @@ class KafkaTopic:
         }
 
 
+@dataclass(frozen=True)
+class ExportedTopics:
+    """Some topics of a data folder's ``topic_records``, to be consumed as new files appear."""
+
+    spark: SparkSession
+    data_dir: str
+    names: tuple[str, ...]
+
+    def stream(self, batch_size: int | None = None) -> DataFrame:
+        """The records as a stream, at most ``batch_size`` files per micro-batch."""
+        export = stream_table(self.spark, self.data_dir, "topic_records", batch_size)
+        return records_from_export(export, *self.names)
+
+
 def records_from_kafka(rows: DataFrame) -> DataFrame:
     """Records from the rows of Spark's Kafka source."""
     return rows.withColumns({

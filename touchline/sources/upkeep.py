@@ -97,6 +97,21 @@ def expire(table: Table, now: datetime) -> None:
         table.rewrite([boundary], lambda stored: stored.where(live))
 
 
+def expire_merged(table: Table, now: datetime, key: Sequence[str], combine: Transform) -> None:
+    """:func:`expire` for a table whose rows are parts, which ``combine`` merges to one per key.
+
+    A key expires by its merged row, and then none of its parts stays, in whatever partition they
+    lie. Only partitions with such parts are rewritten, all at once.
+    """
+    partitioning = table.layout.partitioning
+    cutoff = now - table.layout.time_to_live
+    live = floor_time(partitioning.source, SECOND) > instant(cutoff)
+    old = table.read([day for day in table.partitions() if day <= partitioning.key_at(cutoff)])
+    parts = table.scan().join(old.where(~live), list(key), "left_semi")
+    if touched := {day for (day,) in parts.select(partitioning.name).distinct().collect()}:
+        table.rewrite(touched, lambda stored: combine(stored).where(live))
+
+
 def _touched(table: Table, rows: DataFrame, key: Sequence[str]) -> set[int]:
     column = table.layout.partitioning.source
     times = rows.select(column)

@@ -3,24 +3,25 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators import messages
+from touchline.operators import failures, messages
 from touchline.operators.requests import parse_request_log
 from touchline.operators.shaping import stack
 from touchline.sources import layouts, schemas, topics
 from touchline.sources.fanout import cached, side_by_side, spread
 from touchline.sources.layouts import Layout, by_day
 from touchline.sources.store import Store
-from touchline.sources.tables import Batch
-from touchline.sources.topics import Topic
-from touchline.streaming.jobs import CATCH_UP, Handler, Job, Pace, wait_for
-from touchline.streaming.retries import WRITE_ERRORS, Router
+from touchline.sources.tables import Batch, Transform
+from touchline.sources.topics import Source
+from touchline.streaming.jobs import CATCH_UP, SHUTDOWN, Handler, Job, Pace, run, run_one_batch, wait_for
+from touchline.streaming.loading import inserter
+from touchline.streaming.retries import ROUTED, WRITE_ERRORS, Router
 
 logger = logging.getLogger(__name__)
 
@@ -31,18 +32,25 @@ LIVE_ENGAGEMENT_PACE = Pace(flush_interval=timedelta(milliseconds=200))
 QUARANTINE = Layout(
     "quarantine", f"{topics.RECORD}, reason string", by_day("arrived_at"), order=topics.POSITION
 )
+STORED_ATTEMPTS = Layout(
+    "stored_attempts",
+    """topic string, partition_id bigint, record_offset bigint, event_id string, attempts int,
+    retry_count int, arrived_at timestamp""",
+    by_day("arrived_at"),
+    order=topics.POSITION,
+)
 UNUSABLE_LOG_LINES = Layout("unusable_log_lines", f"{schemas.SERVICE_LOGS}, reason string")
 
 
 def consume(
     name: str,
     records: DataFrame,
-    decode: Callable[[DataFrame], DataFrame],
-    writers: Sequence[Handler],
+    decode: Transform,
+    write: Handler,
     store: Store,
     rejects: Layout = QUARANTINE,
 ) -> Job:
-    """Decode each batch once. Rows with a ``reason`` go to ``rejects``, others to every writer."""
+    """Decode each batch once. Rows with a ``reason`` go to ``rejects``, others are written."""
 
     def handle(rows: DataFrame, batch: Batch) -> None:
         # Only rejects are kept with their raw text, which would otherwise be half of the cache.
@@ -52,87 +60,138 @@ def consume(
             side_by_side(
                 store.spark,
                 partial(store.table(rejects).append, messages.undecodable(decoded), batch),
-                *(partial(write, messages.decodable(decoded), batch) for write in writers),
+                partial(write, messages.decodable(decoded), batch),
             )
 
     return Job(name, records, handle, store)
 
 
+def folder_router(store: Store) -> Router:
+    """A router whose retry and dead-letter topics are folders of the store."""
+    return Router(store, store.topic(topics.RETRY), store.topic(topics.DEAD))
+
+
 def consume_match_events(
-    records: DataFrame, store: Store, router: Router | None = None, name: str = topics.EVENTS
+    records: DataFrame,
+    store: Store,
+    router: Router | None = None,
+    name: str = topics.EVENTS,
+    refuse: Transform | None = None,
 ) -> Job:
-    """Store match events. Give the retry topic's consumer a ``name`` of its own.
+    """Store match events, each under the position of the record in which it first came.
 
-    With a ``router``, a batch that cannot be written is routed and the stream goes on. Without
-    one the stream fails, and takes that batch again at its next start.
+    With a ``router``, a batch that cannot be written is routed and the stream goes on. Without one
+    the stream fails, and takes that batch again at its next start. ``refuse`` may mark single
+    attempts as ``refused``; those are routed too, and the others noted in ``STORED_ATTEMPTS``.
     """
     table = store.table(layouts.MATCH_EVENTS)
 
-    def write_or_route(events: DataFrame, batch: Batch) -> None:
+    def stored(events: DataFrame, batch: Batch) -> bool:
         if not router.has_begun(batch):
             try:
                 table.append(events, batch)
-                return
             except WRITE_ERRORS:
                 logger.exception("%s could not be stored and is routed for a retry", batch)
-        router.route(events.withColumn("failed_at", F.current_timestamp()), batch)
+        return table.holds(batch)
+
+    def route(failed: DataFrame, batch: Batch) -> None:
+        if not failed.isEmpty():
+            router.route(failed.withColumn("failed_at", F.current_timestamp()), batch)
+
+    def write_or_route(events: DataFrame, batch: Batch) -> None:
+        attempts = failures.next_attempt(events)
+        if refuse is None:
+            if not stored(attempts, batch):
+                route(attempts, batch)
+            return
+        with cached(refuse(attempts)) as marked:
+            accepted = marked.where("NOT refused")
+            if stored(accepted, batch):
+                store.table(STORED_ATTEMPTS).append(accepted, batch)
+                marked = marked.where("refused")
+            route(marked, batch)
 
     write = table.append if router is None else write_or_route
-    return consume(f"consume_{name}", records, messages.decode_match_events, [write], store)
+    return consume(f"consume_{name}", records, messages.decode_match_events, write, store)
+
+
+class RetryingConsumer:
+    """One consumer of match events that follows its own retry topic as well."""
+
+    def __init__(self, records: DataFrame, router: Router, refuse: Transform | None = None):
+        if router.retry is not None:
+            records = records.unionByName(router.retry.stream())
+        self.job = consume_match_events(records, router.store, router, refuse=refuse)
+        self._router = router
+        self._taken_up = router.routed_batches
+
+    def run(self, *upstream: Job, pace: Pace = CATCH_UP) -> None:
+        """Run it behind the jobs that feed it. When catching up, go on until no retry is left."""
+        run(*upstream, self.job, pace=pace)
+        self.finish_retries()
+
+    def finish_retries(self) -> None:
+        """Catch up again for as long as the last run routed events."""
+        while self._taken_up < self._router.routed_batches and not SHUTDOWN.is_set():
+            self._taken_up = self._router.routed_batches
+            run(self.job)
+
+    def outcomes(self) -> DataFrame:
+        """What became of each record under ``refuse``, from the tables that were written."""
+        table = self._router.store.table
+        fates = {
+            "stored": table(STORED_ATTEMPTS).read(),
+            "dead": table(ROUTED).read().where(F.col("destination") == topics.DEAD),
+            "quarantined": table(QUARANTINE).read(),
+        }
+        every = stack(*(rows.withColumn("outcome", F.lit(fate)) for fate, rows in fates.items()))
+        own = every.where(F.col("topic").isin(topics.EVENTS, topics.RETRY)).fillna({"attempts": 0})
+        return own.select(*topics.POSITION, "event_id", "outcome", "attempts", "retry_count")
 
 
 def consume_engagements(records: DataFrame, store: Store, also: Sequence[Handler] = ()) -> Job:
-    """Store viewer actions, and hand each batch of them to further writers, such as rollups."""
-    writers = [store.table(layouts.ENGAGEMENT_EVENTS).append, *also]
-    return consume("consume_engagements", records, messages.decode_engagements, writers, store)
+    """Store viewer actions and their rollups, and hand each batch to further writers."""
+    insert = inserter(layouts.ENGAGEMENT_EVENTS, store, also)
+    return consume("consume_engagements", records, messages.decode_engagements, insert, store)
 
 
 def load_request_log(lines: DataFrame, store: Store) -> Job:
-    """Store the requests that the service logged; other lines go to ``UNUSABLE_LOG_LINES``."""
-    writers = [store.table(layouts.API_EVENTS).append]
-    return consume("load_request_log", lines, parse_request_log, writers, store, UNUSABLE_LOG_LINES)
+    """Store logged requests and their hourly rollup; other lines go to ``UNUSABLE_LOG_LINES``."""
+    insert = inserter(layouts.API_EVENTS, store)
+    return consume("load_request_log", lines, parse_request_log, insert, store, UNUSABLE_LOG_LINES)
 
 
 class ConsumerService:
-    """The consumers of both topics, running side by side, each with its own progress."""
+    """The consumers of both topics, running side by side, each with its own progress.
+
+    Match events that cannot be written go by the ``router``, by default through the store's folders.
+    """
 
     def __init__(
-        self, events: Topic, engagements: Topic, store: Store, router: Router | None = None
+        self, events: Source, engagements: Source, store: Store, router: Router | None = None
     ):
         self._events = events
         self._engagements = engagements
         self._store = store
-        self._router = router
-        self._jobs: list[Job] = []
+        self._router = router or folder_router(store)
+
+    def run(self, match_pace: Pace = CATCH_UP, engagement_pace: Pace = CATCH_UP) -> None:
+        """Start or resume both consumers and wait for them. If one fails, the other is stopped."""
+        matches, actions = self._consumers(match_pace, engagement_pace)
+        wait_for(
+            matches.job.start(match_pace.flush_interval),
+            actions.start(engagement_pace.flush_interval),
+        )
+        matches.finish_retries()
 
-    def start(self, match_pace: Pace = CATCH_UP, engagement_pace: Pace = CATCH_UP) -> None:
-        """Start both consumers, or resume them where they stopped."""
-        events = self._events.stream(match_pace.batch_size)
-        actions = self._engagements.stream(engagement_pace.batch_size)
-        self._jobs = [
-            consume_match_events(events, self._store, self._router),
-            consume_engagements(actions, self._store),
-        ]
-        for job, pace in zip(self._jobs, (match_pace, engagement_pace), strict=True):
-            job.start(pace.flush_interval)
+    def run_one_batch(self, match_pace: Pace = CATCH_UP, engagement_pace: Pace = CATCH_UP) -> None:
+        """Let each consumer handle one batch of its usual size, and stop it."""
+        matches, actions = self._consumers(match_pace, engagement_pace)
+        run_one_batch(matches.job, actions)
 
     def serve(self) -> None:
         """Run both consumers at their live pace until one fails or ``SHUTDOWN`` is set."""
-        self.start(LIVE_MATCH_PACE, LIVE_ENGAGEMENT_PACE)
-        self.wait()
-
-    def await_first_batches(self) -> None:
-        """Wait until each consumer has handled a batch or found nothing to do."""
-        for job in self._jobs:
-            job.await_first_batch()
-
-    def wait(self) -> None:
-        """Wait until both consumers have ended. If one fails, the other is stopped."""
-        wait_for(*self._jobs)
-
-    def stop(self) -> None:
-        """Let each consumer finish its batch in hand, and end it."""
-        side_by_side(self._store.spark, *(job.stop for job in self._jobs))
+        self.run(LIVE_MATCH_PACE, LIVE_ENGAGEMENT_PACE)
 
     def account(self) -> DataFrame:
         """Per topic partition, from what was written: rows stored and set aside, next offset."""
@@ -147,3 +206,8 @@ class ConsumerService:
             F.count("reason").alias("quarantined"),
             (F.max("record_offset") + 1).alias("next_offset"),
         )
+
+    def _consumers(self, match_pace: Pace, engagement_pace: Pace) -> tuple[RetryingConsumer, Job]:
+        events = self._events.stream(match_pace.batch_size)
+        actions = self._engagements.stream(engagement_pace.batch_size)
+        return RetryingConsumer(events, self._router), consume_engagements(actions, self._store)

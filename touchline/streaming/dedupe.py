@@ -9,9 +9,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from touchline.sources.fanout import cached
 from touchline.sources.layouts import ENGAGEMENT_EVENTS
 from touchline.sources.store import Store
 from touchline.streaming.jobs import Job
+from touchline.streaming.loading import inserter
 
 # Seen ids live on disk, not on the executors' heaps, and a batch saves only what it added.
 _STATE_ON_DISK = {
@@ -38,14 +40,12 @@ def dedupe_engagements(
     else:
         watermarked = thinned.withWatermark("ts", f"{horizon.total_seconds()} seconds")
         unseen = watermarked.dropDuplicatesWithinWatermark(["event_id"])
-    table = store.table(ENGAGEMENT_EVENTS)
+    insert = inserter(ENGAGEMENT_EVENTS, store)
 
     def handle(rows: DataFrame, batch: Batch) -> None:
-        if table.holds(batch):
-            # A replayed batch must still be computed, or the state would not learn its ids.
-            rows.write.format("noop").mode("append").save()
-        else:
-            table.append(rows, batch)
+        # This also computes a replayed batch, without which the state would not learn its ids.
+        with cached(rows):
+            insert(rows, batch)
 
     return Job("dedupe_engagements", unseen, handle, store, _STATE_ON_DISK)
 

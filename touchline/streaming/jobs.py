@@ -25,6 +25,9 @@ SHUTDOWN = threading.Event()
 
 _POLL_SECONDS = 0.05
 
+# At this interval a stream takes its first batch at once, and no other before it is stopped.
+_ONE_BATCH = timedelta(days=1)
+
 # Handlers count on adaptive execution to size their tasks and files. Spark turns it off for streams
 # with state, but by the time a handler runs, the stateful part of the batch has been planned.
 _WITHIN_A_BATCH = {
@@ -131,6 +134,16 @@ def run(*jobs: Job, pace: Pace = CATCH_UP) -> None:
         wait_for(*(job.start(pace.flush_interval) for job in jobs))
 
 
+def run_one_batch(*jobs: Job) -> None:
+    """Start the jobs together, and stop them as for a deployment once each has handled a batch."""
+    try:
+        for job in [job.start(_ONE_BATCH) for job in jobs]:
+            job.await_first_batch()
+    finally:
+        for job in jobs:
+            job.stop()
+
+
 def wait_for(*jobs: Job) -> None:
     """Wait until all jobs have ended. If one fails, or on ``SHUTDOWN``, stop the others."""
     running = list(jobs)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -28,13 +28,14 @@ ROUTED = Layout(
     "routed_events",
     """topic string, partition_id bigint, record_offset bigint, event_id string, match_id string,
     event_type string, original_timestamp timestamp, retry_count int, destination string,
-    failed_at timestamp, envelope string""",
+    failed_at timestamp, envelope string, attempts int""",
     by_day("failed_at"),
     order=POSITION,
+    optional=("attempts",),
 )
 
 
-@dataclass(frozen=True)
+@dataclass
 class Router:
     """Publishes each failed event to exactly one topic, and notes which in ``ROUTED``.
 
@@ -45,9 +46,11 @@ class Router:
     retry: Topic | None
     dead: Topic
     max_retries: int = failures.MAX_RETRIES
+    routed_batches: int = field(default=0, init=False)
 
     def route(self, failed: DataFrame, batch: Batch) -> None:
         """Route decoded records that have a ``failed_at``."""
+        self.routed_batches += 1
         with cached(failures.route_retries(failed, self.max_retries)) as routed:
             is_dead = F.col("destination") == DEAD
             self.dead.publish(failures.dead_letters(routed.where(is_dead)), batch)
@@ -75,17 +78,26 @@ class Router:
 
 
 def route_failed_flushes(
-    flushes: DataFrame, read_records: Callable[[], DataFrame], router: Router
+    flushes: DataFrame,
+    read_records: Callable[[], DataFrame],
+    read_flushes: Callable[[], DataFrame],
+    router: Router,
 ) -> Job:
     """Follow a stream of flushes, and route the match events that failed ones cover.
 
-    The topics' records are read afresh for each batch. One that has been routed is passed over
-    when another failed flush covers it.
+    For each batch the records between its offsets are read afresh, and so are all flushes: a record
+    failed at its earliest one, in whatever batch that comes. A record is routed only once.
     """
 
     def handle(rows: DataFrame, batch: Batch) -> None:
-        records, routed = read_records(), router.store.table(ROUTED).read()
-        fresh = failures.failed_positions(records, rows).join(routed, list(POSITION), "left_anti")
+        errors = rows.where(F.col("outcome") == "error")
+        low, high = errors.agg(F.min("first_offset"), F.max("last_offset")).first()
+        if low is None:
+            return
+        near = F.col("record_offset").between(low, high)
+        records, routed = read_records().where(near), router.store.table(ROUTED).read().where(near)
+        known = read_flushes().where((F.col("last_offset") >= low) & (F.col("first_offset") <= high))
+        fresh = failures.failed_positions(records, known).join(routed, list(POSITION), "left_anti")
         # Once cached, Spark knows how few these are, and need not shuffle every message.
         with cached(fresh):
             if not fresh.isEmpty():

@@ -6,9 +6,10 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from touchline.operators import requests
-from touchline.operators.rollups import ROLLUPS, Rollup
+from touchline.operators.rollups import STORED_ROLLUPS, Rollup
 from touchline.sources import upkeep
 from touchline.sources.fanout import cached, side_by_side
 from touchline.sources.layouts import Layout, by_day, by_month
@@ -49,14 +50,14 @@ def rollup_writer(rollup: Rollup, store: Store) -> Handler:
     return write
 
 
-def compact_rollups(store: Store, rollups: Sequence[Rollup] = ROLLUPS) -> None:
+def compact_rollups(store: Store, rollups: Sequence[Rollup] = STORED_ROLLUPS) -> None:
     """Leave one row per key in each rollup."""
     for rollup in rollups:
         store.table(rollup.layout).compact(rollup.compacted)
 
 
 def maintain_engagement_rollups(
-    engagements: DataFrame, store: Store, rollups: Sequence[Rollup] = ROLLUPS
+    engagements: DataFrame, store: Store, rollups: Sequence[Rollup] = STORED_ROLLUPS
 ) -> Job:
     """Keep the rollups' tables current with a stream of engagements."""
     writers = [rollup_writer(rollup, store) for rollup in rollups]
@@ -70,22 +71,37 @@ def maintain_engagement_rollups(
     return Job("maintain_engagement_rollups", needed, handle, store)
 
 
-def maintain_api_hourly(api_events: DataFrame, store: Store) -> Job:
-    """Keep ``API_HOURLY`` current with a stream of requests.
+def hourly_writer(store: Store) -> Handler:
+    """A handler that brings the hours which a batch of requests touches up to date.
 
-    Percentiles cannot be added up. So each batch adds to a table of counts per latency, and the
-    keys that it touched are computed afresh from those.
+    Percentiles cannot be added up. So each batch adds to a table of counts per latency, and its
+    keys are computed afresh from those and appended. :func:`read_api_hourly` takes the newest row.
     """
     counts, hourly = store.table(_LATENCY_COUNTS), store.table(API_HOURLY)
 
-    def handle(rows: DataFrame, batch: Batch) -> None:
+    def write(rows: DataFrame, batch: Batch) -> None:
         with cached(requests.hourly_latency_counts(rows)) as fresh:
             earlier = upkeep.read_near(counts, fresh, ["endpoint", "method"])
-            with cached(requests.api_hourly(earlier.unionByName(fresh))) as changed:
-                upkeep.upsert(hourly, changed, requests.HOURLY_KEY, batch)
+            hourly.append(requests.api_hourly(earlier.unionByName(fresh)), batch, _newest_hours)
             # Last, so that a batch which is taken again is not among the earlier counts.
             counts.append(fresh, batch, requests.merge_latency_counts)
 
+    return write
+
+
+def maintain_api_hourly(api_events: DataFrame, store: Store) -> Job:
+    """Keep ``API_HOURLY`` current with a stream of requests."""
     needed = ("ts", "endpoint", "method", "status_code", "response_time_ms")
-    sizes = ("request_size_bytes", "response_size_bytes")
-    return Job("maintain_api_hourly", api_events.select(*needed, *sizes), handle, store)
+    rows = api_events.select(*needed, "request_size_bytes", "response_size_bytes")
+    return Job("maintain_api_hourly", rows, hourly_writer(store), store)
+
+
+def read_api_hourly(store: Store) -> DataFrame:
+    """The hourly request rollup, with one row per hour, endpoint and method."""
+    return _newest_hours(store.table(API_HOURLY).read())
+
+
+def _newest_hours(revisions: DataFrame) -> DataFrame:
+    """Every revision of a key adds requests, so the newest is the one with the most."""
+    newest = F.max_by(F.struct(*revisions.columns), "request_count").alias("newest")
+    return revisions.groupBy(*requests.HOURLY_KEY).agg(newest).select("newest.*")

@@ -1,18 +1,23 @@
-"""Session tables with one row per session after every batch."""
+"""Session tables that a batch only appends to, so that it costs what it holds.
+
+Each batch is reduced to one row per session. Rows of different batches are merged as they pile up,
+and the readers here merge the rest, so they see one row per session after every batch.
+"""
 
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from touchline.operators import sessions
+from touchline.operators.sessions import SESSION_KEY, latest_sessions, merge_tracked_sessions
 from touchline.sources import upkeep
-from touchline.sources.fanout import cached
 from touchline.sources.layouts import ACTIVE_SESSIONS
 from touchline.sources.store import Store
 from touchline.sources.tables import Batch
-from touchline.streaming.jobs import Job
+from touchline.streaming.jobs import Handler, Job
 
 TRACKED_SESSIONS = replace(
     ACTIVE_SESSIONS,
@@ -22,23 +27,40 @@ TRACKED_SESSIONS = replace(
 
 
 def upsert_active_sessions(versions: DataFrame, store: Store) -> Job:
-    """Keep the newest version of each session, also when versions disagree on the join day."""
-    table = store.table(ACTIVE_SESSIONS)
+    """Keep the newest version of each session; read them with :func:`read_active_sessions`."""
 
     def handle(rows: DataFrame, batch: Batch) -> None:
-        with cached(sessions.latest_sessions(rows)) as newest:
-            upkeep.merge(table, newest, sessions.SESSION_KEY, sessions.latest_sessions, batch)
+        store.table(ACTIVE_SESSIONS).append(latest_sessions(rows), batch, latest_sessions)
 
     return Job("upsert_active_sessions", versions, handle, store)
 
 
-def track_sessions(engagements: DataFrame, store: Store) -> Job:
-    """Derive ``TRACKED_SESSIONS`` from a stream of viewer actions."""
-    table = store.table(TRACKED_SESSIONS)
+def read_active_sessions(store: Store) -> DataFrame:
+    """The newest version of each reported session, also if versions disagree on the join day."""
+    return latest_sessions(store.table(ACTIVE_SESSIONS).read())
 
-    def handle(rows: DataFrame, batch: Batch) -> None:
-        with cached(sessions.track_sessions(rows)) as parts:
-            upkeep.merge(table, parts, sessions.SESSION_KEY, sessions.merge_tracked_sessions, batch)
 
+def session_tracker(store: Store) -> Handler:
+    """A handler that adds what a batch of viewer actions shows to ``TRACKED_SESSIONS``."""
+
+    def write(engagements: DataFrame, batch: Batch) -> None:
+        parts = sessions.track_sessions(engagements)
+        store.table(TRACKED_SESSIONS).append(parts, batch, merge_tracked_sessions)
+
+    return write
+
+
+def track_sessions(engagements: DataFrame, store: Store) -> Job:
+    """Derive sessions from a stream of actions; read them with :func:`read_tracked_sessions`."""
     unused = ("event_id", "related_game_event_id", "game_minute", "content", "metadata")
-    return Job("track_sessions", engagements.drop(*unused), handle, store)
+    return Job("track_sessions", engagements.drop(*unused), session_tracker(store), store)
+
+
+def read_tracked_sessions(store: Store) -> DataFrame:
+    """The derived sessions, each whole."""
+    return merge_tracked_sessions(store.table(TRACKED_SESSIONS).read())
+
+
+def expire_tracked_sessions(store: Store, now: datetime) -> None:
+    """Take out every part of the sessions that joined too long ago, whatever they did later."""
+    upkeep.expire_merged(store.table(TRACKED_SESSIONS), now, SESSION_KEY, merge_tracked_sessions)

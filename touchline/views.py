@@ -5,28 +5,61 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.operators import audience, impact, requests, rollups, sessions
-from touchline.operators.rollups import BY_TYPE, EXACT_PER_MINUTE, PER_MINUTE, Rollup
-from touchline.operators.shaping import for_match
+from touchline.operators.rollups import BY_TYPE, EXACT_PER_MINUTE, Rollup
+from touchline.operators.shaping import for_match, stack
 from touchline.sources.inputs import read_table
 from touchline.sources.store import Store
 
 
-def open_rollup(spark: SparkSession, data_dir: str, rollup: Rollup) -> DataFrame:
+def open_rollup(
+    spark: SparkSession, data_dir: str, rollup: Rollup, match_id: str | None = None
+) -> DataFrame:
     """A rollup's rows: those maintained in ``data_dir``, or else derived from its engagements."""
     table = Store(spark, data_dir).table(rollup.layout)
-    if table.partitions():
-        return table.read()
-    return rollup.partials(read_table(spark, data_dir, "engagement_events"))
+    if table.exists():
+        return for_match(table.read(), match_id)
+    return rollup.partials(read_table(spark, data_dir, "engagement_events", match_id))
 
 
-def open_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ranked game minutes. Users are estimated if the only per-minute rollup has sketches."""
-    store = Store(spark, data_dir)
-    maintained = [r for r in (EXACT_PER_MINUTE, PER_MINUTE) if store.table(r.layout).partitions()]
-    rollup = maintained[0] if maintained else EXACT_PER_MINUTE
-    return rollups.peak_engagement(open_rollup(spark, data_dir, rollup), rollup)
+def rollup_views(
+    spark: SparkSession, data_dir: str, match_id: str | None = None
+) -> dict[str, DataFrame]:
+    """The three views that rollups answer, by name. With a ``match_id`` only that one is read."""
+    by_type = open_rollup(spark, data_dir, BY_TYPE, match_id)
+    per_minute = open_rollup(spark, data_dir, EXACT_PER_MINUTE, match_id)
+    return {
+        "v_peak_engagement": rollups.peak_engagement(per_minute, EXACT_PER_MINUTE),
+        "v_engagement_distribution": rollups.engagement_distribution(by_type),
+        "v_reaction_breakdown": rollups.reaction_breakdown(by_type),
+    }
+
+
+def reconciled_views(spark: SparkSession, data_dir: str, match_id: str | None = None) -> DataFrame:
+    """The rows of :func:`rollup_views`, each beside the number of ``stored_rows`` behind it."""
+    peaks, shares, reactions = (
+        rows.withColumn("view_name", F.lit(name))
+        for name, rows in rollup_views(spark, data_dir, match_id).items()
+    )
+    minute, kind, count = F.col("game_minute").cast("string"), "engagement_type", "engagement_count"
+    answered = stack(
+        peaks.withColumn("item", minute).withColumnRenamed("total_engagements", count),
+        shares.withColumnRenamed(kind, "item"),
+        reactions.withColumnsRenamed({"reaction_type": "item", "reaction_count": count}),
+    )
+    items = [
+        minute.alias("v_peak_engagement"),
+        F.col(kind).alias("v_engagement_distribution"),
+        F.when(F.col(kind) == "reaction", F.col("engagement_subtype")).alias("v_reaction_breakdown"),
+    ]
+    key = ["view_name", "match_id", "item"]
+    actions = read_table(spark, data_dir, "engagement_events", match_id)
+    listed = actions.unpivot("match_id", items, "view_name", "item").dropna(subset="item")
+    stored = listed.groupBy(*key).agg(F.count("*").alias("stored_rows"))
+    both = answered.join(stored, key, "full").fillna(0, [count, "stored_rows"])
+    return both.select(*key, count, "stored_rows", "unique_users", "percentage")
 
 
 def open_tables(
@@ -38,10 +71,9 @@ def open_tables(
     as they are at this call; call again to refresh them.
     """
     events, actions, versions = (
-        for_match(read_table(spark, data_dir, name), match_id)
+        read_table(spark, data_dir, name, match_id)
         for name in ("match_events", "engagement_events", "active_sessions")
     )
-    by_type = for_match(open_rollup(spark, data_dir, BY_TYPE), match_id)
     calls = read_table(spark, data_dir, "api_events")
     tables = {
         "match_events": events,
@@ -57,9 +89,7 @@ def open_tables(
         "v_slow_endpoints": requests.slow_endpoints(calls, now),
         "v_concurrent_viewers": sessions.concurrent_viewers(versions, now),
         "v_engagement_rate": audience.engagement_rate(actions, now),
-        "v_peak_engagement": for_match(open_peaks(spark, data_dir), match_id),
-        "v_engagement_distribution": rollups.engagement_distribution(by_type),
-        "v_reaction_breakdown": rollups.reaction_breakdown(by_type),
+        **rollup_views(spark, data_dir, match_id),
         "v_game_event_impact": impact.game_event_impact(events, actions),
         "v_viewer_retention": audience.viewer_retention(actions),
     }
