@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.frames import Workspace
+from touchline.operators.shaping import look_up
 
 DAMPING = 0.85
 STEPS = 10
@@ -33,11 +34,13 @@ def propagate(
     totals = arcs.groupBy(*walker).agg(F.greatest(F.sum("weight"), F.lit(1.0)).alias("total"))
     share = (damping * F.col("weight") / F.col("total")).alias("share")
     with Workspace(edges.sparkSession) as workspace:
-        arcs = workspace.save(arcs.join(totals, walker).select(*walker, "target", share))
+        weighed = look_up(arcs, totals, walker, "inner")
+        arcs = workspace.save(weighed.select(*walker, "target", share))
         restarts = seeds.select(*walker).dropna().distinct().withColumn("score", F.lit(1 - damping))
         scores = restarts = workspace.save(restarts)
         for step in range(1, steps + 1):
-            passed = arcs.join(scores, walker).selectExpr("trusted", "target", "score * share")
+            reached = look_up(arcs, scores, walker, "inner")
+            passed = reached.selectExpr("trusted", "target", "score * share")
             scores = restarts.union(passed).groupBy(*walker).agg(F.sum("score").alias("score"))
             if step % _STEPS_PER_SAVE == 0 and step < steps:
                 scores = workspace.save(scores)
