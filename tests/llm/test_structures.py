@@ -33,7 +33,7 @@ def test_words_are_split_at_ascii_white_space_only(texts):
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoding_by_chunks_gives_the_tokenizer_s_ids(name, monkeypatch):
-    monkeypatch.setattr(tokens, "REMEMBERED_CHUNKS", 50)
+    monkeypatch.setattr(tokens, "MEMORY_BYTES", 100_000)
     path, draw = tokens.tokenizer_file(name), random.Random(1)
     encoder, plain = tokens.Encoder(path), Tokenizer.from_file(path)
     alphabet = "ab's  \n\t\r1.é́ \x85 　\x1cΣİ"

@@ -52,18 +52,20 @@ def from_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
 
 def to_binary(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     """An Arrow binary column with the bytes of each list, which are not copied."""
-    bounds = pa.array(offsets * values.itemsize, pa.int32()).buffers()[1]
+    if values.nbytes >= 2**31:
+        raise OverflowError("a batch cannot hold 2 GB")
+    bounds = pa.py_buffer(offsets.astype(np.int32) * np.int32(values.itemsize))
     buffers = [None, bounds, pa.py_buffer(np.ascontiguousarray(values))]
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
 def from_binary(column: pa.Array, dtype=np.uint8) -> tuple[np.ndarray, np.ndarray]:
     """The values and offsets of a string or binary column without nulls."""
-    column = column.cast(pa.large_binary())
     _, bounds, data = column.buffers()
-    offsets = np.frombuffer(bounds, np.int64)[column.offset : column.offset + len(column) + 1]
+    width = np.int64 if column.type in (pa.large_binary(), pa.large_string()) else np.int32
+    offsets = np.frombuffer(bounds or bytes(8), width)[column.offset :][: len(column) + 1]
     values = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]].view(dtype)
-    return values, (offsets - offsets[0]) // values.itemsize
+    return values, ((offsets - offsets[0]) // values.itemsize).astype(np.int64)
 
 
 def whole(column: pa.Array | pa.ChunkedArray) -> pa.Array:

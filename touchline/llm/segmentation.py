@@ -8,7 +8,6 @@ its best path is a valid encoding, though not always that of the greedy merges.
 from __future__ import annotations
 
 import math
-import re
 from functools import lru_cache
 from itertools import pairwise
 
@@ -22,7 +21,7 @@ from sentencepiece import SentencePieceProcessor
 from touchline.llm import ragged
 from touchline.llm.frames import texts_of
 from touchline.llm.lattice import Lattice, best_paths
-from touchline.llm.tasks import map_texts, reach_workers
+from touchline.llm.tasks import map_texts, prepare_workers
 from touchline.llm.tokens import ChunkMemory, cut_chunks, join_chunks
 
 # Scores are kept in millionths of a nat.
@@ -54,7 +53,7 @@ class PieceModel:
             elif not (model.is_control(number) or model.is_unknown(number) or model.is_unused(number)):
                 surfaces[number] = piece.replace("▁", " ").encode()
                 scores[number] = model.get_score(number)
-        if len(self._byte_ids) < 256 or any(re.search(rb"[^\0- ][ \n]", each) for each in surfaces):
+        if len(self._byte_ids) < 256 or np.diff(cut_chunks(pa.array(surfaces))[1]).max() > 1:
             raise ValueError(f"{path} must have byte fallback and no piece that spans two words")
         if all(score.is_integer() for score in scores.values()):
             total = sum(1 / rank for rank in range(1, len(scores) + 1))
@@ -64,7 +63,9 @@ class PieceModel:
         pieces = {surfaces[n].decode(): (round(s / _UNIT), _packed(n)) for n, s in scores.items()}
         # A piece's beginnings are listed without a score, so that a lookup knows when to stop.
         self._pieces = {piece[:end]: () for piece in pieces for end in range(1, len(piece))} | pieces
-        self._summaries = ChunkMemory(lambda chunks: map(self._summary, chunks))
+        self._summaries = ChunkMemory(
+            lambda chunks: pa.array(map(self._summary, chunks.to_pylist()), pa.binary())
+        )
 
     def lattice(self, text: str) -> Lattice:
         """A node at each character boundary, and an edge for each piece that fits there."""
@@ -172,7 +173,7 @@ def decode(ids: Column, model_path: str) -> Column:
     def spelled(encoded: pa.Array) -> pa.Array:
         return model_for(model_path).decode(encoded)
 
-    reach_workers(SparkSession.active())
+    prepare_workers(SparkSession.active())
     return spelled(F.coalesce(ids, F.lit(b"")))
 
 

@@ -15,14 +15,27 @@ from pyspark.sql import DataFrame, SparkSession
 Batches = Iterator[pa.RecordBatch]
 
 # Working arrays take some twenty times the text that they come from.
-SLICE_BYTES = 2 * 2**20
+SLICE_BYTES = 3 * 2**20
+
+# Arrow and numpy share one heap that is kept between slices, instead of each mapping fresh pages
+# for every array. Settings that the executors already have come first.
+_WORKER_DEFAULTS = {
+    "ARROW_DEFAULT_MEMORY_POOL": "system",
+    "MALLOC_MMAP_THRESHOLD_": str(32 * 2**20),
+    "MALLOC_TRIM_THRESHOLD_": str(256 * 2**20),
+}
 
 _PACKAGE_HOME = str(Path(__file__).resolve().parents[2])
 
 
-def reach_workers(spark: SparkSession) -> None:
-    """Let Python workers import this package from where it lies, if it is not installed."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Have the session send Python workers small batches, and tell them where this package lies.
+
+    Spark's own limit would hold tens of megabytes of text per task on either side.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", SLICE_BYTES)
     environment = spark.sparkContext.environment
+    environment.update(_WORKER_DEFAULTS | environment)
     known = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
     if _PACKAGE_HOME not in known:
         environment["PYTHONPATH"] = os.pathsep.join([*known, _PACKAGE_HOME])
@@ -30,7 +43,7 @@ def reach_workers(spark: SparkSession) -> None:
 
 def map_partitions(rows: DataFrame, work: Callable[[Batches], Batches], schema) -> DataFrame:
     """Stream each partition's batches through ``work``."""
-    reach_workers(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(work, schema)
 
 
@@ -50,7 +63,7 @@ def map_groups(
     rows: DataFrame, keys: list[str], work: Callable[[pa.Table], dict], schema: str
 ) -> DataFrame:
     """Turn each group, whose size the caller has bounded, into the columns that ``work`` names."""
-    reach_workers(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.groupBy(*keys).applyInArrow(lambda group: pa.table(work(group)), schema)
 
 

@@ -1,33 +1,39 @@
 """Token ids of whole documents, with each distinct word going through the tokenizer once.
 
-Subword tokenizers never join the end of a word with the white space after it. Texts are therefore
-cut at those places into chunks, and a text's ids are those of its chunks, which repeat so much that
-looking them up is about ten times as fast as encoding them.
+Subword tokenizers never join a word with the white space or punctuation after it. Texts are
+therefore cut at those places into chunks, and a text's ids are those of its chunks, which repeat so
+much that looking them up is several times as fast as encoding them.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterable
+import string
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from touchline.llm import ragged
 
-# About 50 MB of remembered chunks in a Python worker. Longer chunks hardly ever come again.
-REMEMBERED_CHUNKS = 340_000
-REMEMBERED_LENGTH = 40
+# What a Python worker spends on remembered chunks: about two million of them.
+MEMORY_BYTES = 80 * 2**20
 
-_CHUNKS_PER_CALL = 4096
+_CHUNKS_PER_CALL = 1024
+
+_LETTERS = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 
 # The last byte but one of every white space character beyond ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xA0, 0xC2])
 
+# How a byte-level vocabulary spells a space.
+_BYTE_LEVEL_SPACE = "Ġ"
+
 # A tokenizer that gives this text the same ids whole and in chunks may be fed chunks.
-_PROBE = "It's a  Test,\n\nof 12 345  cafés. \t(ΣΟΣ) ́x;\r\n end \n"
+_PROBE = "It's a  Test,\n\nof 12 345  cafés. \t(ΣΟΣ) ́x;\r\n e.g. the end \n"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -36,12 +42,17 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def cut_chunks(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """Cut texts before each space or line feed that ends a word; also each text's first chunk."""
+    """The chunks of all texts, and the number of each text's first.
+
+    A chunk begins with a space or line feed that ends a word, or a stop or comma after a letter.
+    """
     data, bounds = ragged.from_binary(texts)
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = ((data[1:] == 0x20) | (data[1:] == 0x0A)) & (data[:-1] > 0x20)
+    is_cut[1:-1] = ((data[1:] == ord(" ")) | (data[1:] == ord("\n"))) & (data[:-1] > ord(" "))
     after_wide = np.flatnonzero(is_cut[1:] & (data >= 0x80)) + 1
     is_cut[after_wide[_WIDE_SPACE_BYTES[data[after_wide - 2]]]] = False
+    marks = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    is_cut[marks[_LETTERS[data[marks - 1]]]] = True
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     chunks = ragged.to_binary(data, cuts).view(pa.string())
@@ -54,26 +65,29 @@ def join_chunks(ids: pa.Array, chunks: pa.DictionaryArray) -> tuple[np.ndarray,
 
 
 class ChunkMemory:
-    """What a function gave for recent chunks. When full, it keeps only those now asked for."""
+    """The bytes that a function gave for chunks. When full, it keeps only those last asked for."""
 
-    def __init__(self, work_out: Callable[[list[str]], Iterable[bytes]]):
+    def __init__(self, work_out: Callable[[pa.Array], pa.Array]):
         self._work_out = work_out
-        self._known: dict[str, bytes] = {}
+        self._known: list[pa.RecordBatch] = []
 
     def recall(self, chunks: pa.Array) -> pa.Array:
         """The result for each of some distinct chunks."""
-        asked = chunks.to_numpy(zero_copy_only=False).tolist()
-        if len(self._known) > REMEMBERED_CHUNKS:
-            self._known = {chunk: self._known[chunk] for chunk in asked if chunk in self._known}
-        results = list(map(self._known.get, asked))
-        unknown = [place for place, result in enumerate(results) if result is None]
-        for first in range(0, len(unknown), _CHUNKS_PER_CALL):
-            places = unknown[first : first + _CHUNKS_PER_CALL]
-            for place, result in zip(places, self._work_out([asked[place] for place in places])):
-                results[place] = result
-                if len(asked[place]) <= REMEMBERED_LENGTH:
-                    self._known[asked[place]] = result
-        return pa.array(results, pa.large_binary())
+        # Hashing the few chunks asked for and running the many known ones past them stays in cache.
+        known = pa.Table.from_batches(self._known, pa.schema({"chunk": "string", "result": "binary"}))
+        places = pc.index_in(known["chunk"], chunks)
+        results, places = known["result"].filter(places.is_valid()), places.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(chunks)), places)
+        new = chunks.take(unknown)
+        learned = pa.record_batch({"chunk": new, "result": self._work_out(new)})
+        results = _in_order([*results.chunks, learned["result"]], [places, unknown])
+        if known.get_total_buffer_size() > MEMORY_BYTES:
+            self._known = [pa.record_batch({"chunk": chunks, "result": results})]
+        elif self._known and len(self._known[-1]) < len(chunks):
+            self._known[-1] = pa.concat_batches([self._known[-1], learned])
+        else:
+            self._known.append(learned)
+        return results
 
 
 class Encoder:
@@ -83,6 +97,13 @@ class Encoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self._tokenizer.get_vocab()
+        self._marks_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._marks_word[list(vocabulary.values())] = [
+            token.endswith(self._suffix) if self._suffix else token.startswith(_BYTE_LEVEL_SPACE)
+            for token in vocabulary
+        ]
         self._ids = ChunkMemory(self._each)
         self._chunkwise = self._by_chunks(pa.array([_PROBE]))[0].tolist() == self._whole(_PROBE)
 
@@ -96,21 +117,50 @@ class Encoder:
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
     def _whole(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _by_chunks(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         chunks, firsts = cut_chunks(texts)
         ids, chunk_offsets = join_chunks(self._ids.recall(chunks.dictionary), chunks)
         return ids, chunk_offsets[firsts]
 
-    def _each(self, chunks: list[str]) -> np.ndarray:
-        encoding = self._tokenizer.encode(chunks, is_pretokenized=True, add_special_tokens=False)
+    def _each(self, chunks: pa.Array) -> pa.Array:
+        """The ids of each chunk. Most are a space and letters, and those take a quicker way."""
+        plain = pc.and_(pc.starts_with(chunks, " "), pc.utf8_is_alpha(pc.utf8_slice_codeunits(chunks, 1)))
+        plain, parts, places = plain.to_numpy(zero_copy_only=False), [], []
+        for chosen, encode in ((plain, self._as_one_text), (~plain, self._apart)):
+            places.append(np.flatnonzero(chosen))
+            for first in range(0, len(places[-1]), _CHUNKS_PER_CALL):
+                parts.append(encode(chunks.take(places[-1][first : first + _CHUNKS_PER_CALL])))
+        return _in_order(parts, places)
+
+    def _as_one_text(self, words: pa.Array) -> pa.Array:
+        """Encode words together, if the vocabulary's marks then show where each begins or ends."""
+        ids = np.array(self._whole(str(ragged.from_binary(words)[0], "utf-8")), ragged.TOKEN)
+        marked = np.flatnonzero(self._marks_word[ids])
+        if len(marked) != len(words):
+            return self._apart(words)
+        offsets = np.append(0, marked + 1) if self._suffix else np.append(marked, len(ids))
+        return ragged.to_binary(ids, offsets)
+
+    def _apart(self, chunks: pa.Array) -> pa.Array:
+        listed = chunks.to_numpy(zero_copy_only=False).tolist()
+        encoding = self._tokenizer.encode(listed, is_pretokenized=True, add_special_tokens=False)
         offsets = np.searchsorted(encoding.word_ids, np.arange(len(chunks) + 1))
-        packed = ragged.to_binary(np.array(encoding.ids, ragged.TOKEN), offsets)
-        return packed.to_numpy(zero_copy_only=False)
+        return ragged.to_binary(np.array(encoding.ids, ragged.TOKEN), offsets)
 
 
 @lru_cache(maxsize=1)
 def encoder_for(path: str) -> Encoder:
     """This worker's encoder for a file, which every executor must have at that path."""
+    # Spark already runs a worker on each core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(path)
+
+
+def _in_order(parts: list[pa.Array], places: list[np.ndarray]) -> pa.Array:
+    """One binary column from parts whose values belong at the given places."""
+    places = np.concatenate(places)
+    sources = np.empty(len(places), np.int64)
+    sources[places] = np.arange(len(places))
+    return pa.chunked_array(parts, pa.binary()).combine_chunks().take(sources)
