@@ -16,6 +16,7 @@ _ARROW_TYPES = {
     "int": pa.int32(),
     "bigint": pa.int64(),
     "double": pa.float64(),
+    "boolean": pa.bool_(),
     "timestamp": pa.timestamp("us", tz="UTC"),
 }
 _BLANKS = {"string": "", "int": 0, "bigint": 0, "timestamp": NOW}

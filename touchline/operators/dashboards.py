@@ -17,7 +17,7 @@ from touchline.operators.monitoring import (
     REQUESTS,
     SHORT_SPAN,
 )
-from touchline.operators.panels import EACH_SERIES, Line, Measure, Panel, Series
+from touchline.operators.panels import EACH_SERIES, QUANTILES, Line, Measure, Panel, Series
 
 _ANY = ("", "")
 _API = ("path", f"{API_PATHS}.*")
@@ -54,7 +54,7 @@ def _quantiles(
     histogram: str, *names: str, by: str = "", where: tuple[str, str] = _ANY
 ) -> list[Line]:
     measure = Measure((Series(f"{histogram}_bucket", *where),), by, SHORT_SPAN, buckets=True)
-    return [Line(measure, legend=name, quantile=name) for name in names]
+    return [Line(measure, legend=name, quantile=QUANTILES[name]) for name in names]
 
 
 def _health(job: str) -> Line:

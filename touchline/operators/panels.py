@@ -8,12 +8,13 @@ one aggregation serves them all. A measure shown on several dashboards is comput
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.labels import label, label_text
@@ -35,6 +36,9 @@ EACH_SERIES = "*"
 
 QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
+# Definitions become part of the plan. A table with more than this is refused, not cut short.
+MAX_DEFINITIONS = 10_000
+
 
 class Series(NamedTuple):
     """The series of a metric; with a ``label``, those whose whole value matches ``pattern``."""
@@ -50,7 +54,7 @@ class Measure:
 
     The sum is divided by that of the series ``per``, if any, and multiplied by ``scale``.
     ``buckets`` reads the series as a histogram instead, and ``countdown`` as deadlines in epoch
-    seconds, to be shown in days left.
+    seconds, to be shown in days left. A current value is at most ``lookback`` old.
     """
 
     of: tuple[Series, ...]
@@ -60,14 +64,15 @@ class Measure:
     scale: float = 1.0
     buckets: bool = False
     countdown: bool = False
+    lookback: timedelta = LOOKBACK
 
 
 class Line(NamedTuple):
-    """One entry of a panel's legend: a measure, or one of the ``QUANTILES`` of a histogram."""
+    """One entry of a panel's legend: a measure, or a quantile of a histogram."""
 
     measure: Measure
     legend: str = ""
-    quantile: str = ""
+    quantile: float | None = None
     if_absent: float | None = None
 
 
@@ -79,6 +84,37 @@ class Panel(NamedTuple):
     over_time: bool
 
 
+def defined_dashboards(definitions: DataFrame) -> dict[str, list[Panel]]:
+    """Dashboards from the rows of a ``dashboard_queries`` table, each distinct row as a line."""
+    rows = definitions.distinct().take(MAX_DEFINITIONS + 1)
+    if not 0 < len(rows) <= MAX_DEFINITIONS:
+        raise ValueError(f"there must be between 1 and {MAX_DEFINITIONS} dashboard queries")
+    dashboards: dict[str, list[Panel]] = {}
+    for row in rows:
+        level = row.quantile_level if row.kind == "quantile" else None
+        line = Line(_defined_measure(row), row.legend, level, row.fallback)
+        dashboards.setdefault(row.dashboard, []).append(Panel(row.panel, [line], not row.now_only))
+    return dashboards
+
+
+def _defined_measure(row: Row) -> Measure:
+    wildcards = {"*": ".*", "?": "."}
+    pattern = "".join(wildcards.get(each) or re.escape(each) for each in row.filter_pattern)
+    of, per = ((Series(name, row.filter_label, pattern),) for name in (row.metric, row.divisor_metric))
+    span = timedelta(seconds=row.span_seconds)
+    kinds = {
+        "current": {"lookback": span},
+        "days_left": {"lookback": span, "countdown": True},
+        "rate": {"span": span},
+        "increase": {"span": span, "scale": row.factor * row.span_seconds},
+        "quantile": {"span": span, "buckets": True},
+        "ratio": {"span": span, "per": per},
+    }
+    if row.kind not in kinds:
+        raise ValueError(f"panel {row.panel} has the unknown kind {row.kind!r}")
+    return Measure(of, row.group_label, **{"scale": row.factor} | kinds[row.kind])
+
+
 def compute_panels(
     samples: DataFrame,
     dashboards: Mapping[str, Sequence[Panel]],
@@ -91,25 +127,28 @@ def compute_panels(
     """
     now -= (now - datetime.fromtimestamp(0, UTC)) % SCRAPE_INTERVAL
     numbers: dict[tuple[Measure, bool], int] = {}
+    names: dict[float | None, str] = {None: ""}
     lines = [
         {
             "dashboard": dashboard,
             "panel": panel.title,
             "legend": line.legend,
             "number": numbers.setdefault((line.measure, panel.over_time), len(numbers)),
-            "quantile": line.quantile,
+            "quantile": names.setdefault(line.quantile, f"level_{len(names)}"),
             "if_absent": line.if_absent,
         }
         for dashboard, panels in dashboards.items()
         for panel in panels
         for line in panel.lines
     ]
-    passes: dict[tuple[timedelta | None, bool, bool], dict[int, Measure]] = {}
+    levels = {name: level for level, name in names.items() if name}
+    passes: dict[tuple, dict[int, Measure]] = {}
     for (measure, over_time), number in numbers.items():
-        passes.setdefault((measure.span, measure.buckets, over_time), {})[number] = measure
+        shown = history if over_time else SCRAPE_INTERVAL
+        arithmetic = (shown, measure.span, measure.lookback, measure.buckets)
+        passes.setdefault(arithmetic, {})[number] = measure
     values = stack(*(
-        _values(samples, measures, span, buckets, now, history if over_time else SCRAPE_INTERVAL)
-        for (span, buckets, over_time), measures in passes.items()
+        _values(samples, measures, levels, now, shown) for (shown, *_), measures in passes.items()
     ))
     legend = _constant_rows(
         samples.sparkSession,
@@ -130,20 +169,20 @@ def compute_panels(
 def _values(
     samples: DataFrame,
     measures: Mapping[int, Measure],
-    span: timedelta | None,
-    buckets: bool,
+    levels: Mapping[str, float],
     now: datetime,
     history: timedelta,
 ) -> DataFrame:
     """The values of numbered measures that need the same samples and the same arithmetic."""
+    alike = next(iter(measures.values()))
     terms = [
         {
             **series._asdict(),
             "number": number,
             "divides": divides,
             "sum_by": measure.by,
-            "scale": 1 / DAY.total_seconds() if measure.countdown else measure.scale,
-            "origin": now.timestamp() if measure.countdown else 0.0,
+            "scale": measure.scale / (DAY.total_seconds() if measure.countdown else 1),
+            "countdown": measure.countdown,
             "is_ratio": bool(measure.per),
         }
         for number, measure in measures.items()
@@ -155,22 +194,25 @@ def _values(
         samples.sparkSession,
         terms,
         "metric string, label string, pattern string, number int, divides boolean, "
-        "sum_by string, scale double, origin double, is_ratio boolean",
+        "sum_by string, scale double, countdown boolean, is_ratio boolean",
     ))
-    recent = trailing_window(samples, "ts", history + (span or LOOKBACK), now)
+    recent = trailing_window(samples, "ts", history + (alike.span or alike.lookback), now)
     finite = finite_samples(recent, sorted({term["metric"] for term in terms}))
     series = samples_of(_tag(catalog(finite), wanted), finite)
-    if span is None:
-        readings = values_over_time(series, now).withColumnRenamed("sample_value", "amount")
+    if alike.span is None:
+        readings = values_over_time(series, now, lookback=alike.lookback)
     else:
-        readings = increases(series, [span], now).withColumnRenamed("rate", "amount")
+        readings = increases(series, [alike.span], now)
+    readings = readings.withColumnsRenamed({"sample_value": "amount", "rate": "amount"})
     tagged = trailing_window(readings, "eval_at", history, now)
     keys = ["number", "label_value", "eval_at"]
-    if buckets:
-        counts = tagged.groupBy(*keys, "le").agg(F.sum("amount").alias("observed"))
-        quantiles = bucket_quantiles(counts, keys, QUANTILES)
-        return quantiles.unpivot(keys, list(QUANTILES), "quantile", "value")
-    amount = F.col("amount") - F.col("origin")
+    if alike.buckets:
+        scaled = [*keys, "scale"]
+        counts = tagged.groupBy(*scaled, "le").agg(F.sum("amount").alias("observed"))
+        wide = bucket_quantiles(counts, scaled, levels)
+        quantiles = wide.unpivot(scaled, list(levels), "quantile", "value")
+        return quantiles.select(*keys, "quantile", (F.col("value") * F.col("scale")).alias("value"))
+    amount = F.col("amount") - F.when(F.col("countdown"), F.unix_seconds("eval_at")).otherwise(0)
     total = F.sum(F.when(~F.col("divides"), amount * F.col("scale")))
     divisor = F.when(F.bool_or("is_ratio"), F.sum(F.when(F.col("divides"), amount))).otherwise(1)
     return tagged.groupBy(*keys).agg(

@@ -73,10 +73,13 @@ def current_values(
 
 
 def values_over_time(
-    series: DataFrame, now: datetime, step: timedelta = SCRAPE_INTERVAL
+    series: DataFrame,
+    now: datetime,
+    step: timedelta = SCRAPE_INTERVAL,
+    lookback: timedelta = LOOKBACK,
 ) -> DataFrame:
     """Each sample once for every instant ``eval_at`` at which it is its series' current value."""
-    rows = _on_ticks(series, _ticks_in(LOOKBACK, step), step, now).where("_evaluates")
+    rows = _on_ticks(series, _ticks_in(lookback, step), step, now).where("_evaluates")
     return rows.select(*series.columns, tick_time(F.col("_tick"), step).alias("eval_at"))
 
 

@@ -39,6 +39,11 @@ ROSTER_FILES = "file_id bigint, match_id string, team_id int, team_name string,
 
 METRIC_SAMPLES = "metric string, labels string, ts timestamp, sample_value double"
 
+DASHBOARD_QUERIES = """
+    dashboard string, panel string, legend string, kind string, metric string, filter_label string,
+    filter_pattern string, group_label string, span_seconds int, quantile_level double,
+    divisor_metric string, factor double, fallback double, now_only boolean"""
+
 BY_TABLE = {
     "match_events": MATCH_EVENTS,
     "engagement_events": ENGAGEMENT_EVENTS,
@@ -52,6 +57,8 @@ BY_TABLE = {
     "sender_calls": SENDER_CALLS,
     "roster_files": ROSTER_FILES,
     "metric_samples": METRIC_SAMPLES,
+    "service_samples": METRIC_SAMPLES,
+    "dashboard_queries": DASHBOARD_QUERIES,
 }
 
 
