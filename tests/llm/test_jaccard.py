@@ -30,7 +30,8 @@ def test_groups_are_those_of_all_pairs(spark, shingle, percent, block):
 
 
 def test_one_document_of_each_group_stays(spark):
-    texts = [(5, "a b"), (5, "a b"), (7, "A B"), (None, "a b"), (8, None), (9, None), (6, "c"), (6, "d")]
+    texts = [(5, "a b"), (5, "a b"), (7, "A B"), (None, "a b")]
+    texts += [(8, None), (9, None), (6, "c"), (6, "d")]
     kept = keep_one_per_group(documents(spark, texts, clashing=["component_id"]))
     assert sorted(row[:2] for row in kept.collect()) == [(5, "a b"), (6, "d"), (8, None), (9, None)]
     assert kept.columns == ["doc_id", "text", "component_id"]
@@ -45,5 +46,6 @@ def test_a_long_chain_and_a_star_become_components(spark):
     links = [*zip(order, order[1:]), *((999, leaf) for leaf in range(100, 200)), (7, 7)]
     with Workspace(spark) as workspace:
         found = connected_components(spark.createDataFrame(links, "a long, b long"), workspace)
-        expected = [(node, 0) for node in range(1, 41)] + [(n, 100) for n in (*range(101, 200), 999)]
+        expected = [(node, 0) for node in range(1, 41)]
+        expected += [(node, 100) for node in (*range(101, 200), 999)]
         assert sorted(found.collect()) == expected

@@ -32,7 +32,7 @@ def test_every_contained_template_is_found(spark):
 
 def test_own_templates_repeated_rows_and_no_rows(spark):
     templates = [Template("Mine", "do not copy this"), Template("Short", "no")]
-    docs = documents(spark, [(1, "Do not copy this!"), (1, "Do not copy this!"), (None, "do not copy this")])
+    docs = documents(spark, [(1, "Do not copy this!")] * 2 + [(None, "do not copy this")])
     assert scan_licenses(docs, templates).collect() == [(1, "Mine", 1.0)]
     assert scan_licenses(docs, []).collect() == []
     assert scan_licenses(documents(spark, [])).collect() == []

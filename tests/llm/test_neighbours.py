@@ -19,13 +19,15 @@ def test_recall_with_uneven_lengths_and_a_third_of_copies(spark):
     matrix[::3] = matrix[0]
     vectors = table(spark, list(enumerate(matrix.tolist())))
     queries = vectors.where("vec_id % 20 = 0")
-    rows = sorted(nearest_neighbours(vectors, queries, 10, sample_queries=50, tile_rows=700).collect())
+    found = nearest_neighbours(vectors, queries, 10, sample_queries=50, tile_rows=700)
+    rows = sorted(found.collect())
     scores = np.einsum("id,jd->ij", matrix, matrix)
     np.fill_diagonal(scores, -np.inf)
     best = np.argsort(-scores, axis=1, kind="stable")[:, :10]
     assert [row[:2] for row in rows] == [(q, r) for q in range(0, 3000, 20) for r in range(1, 11)]
     assert np.mean([row.vec_id in best[row.query_id] for row in rows]) >= 0.9
-    assert [row.score for row in rows] == pytest.approx([scores[r[0], r[2]] for r in rows], rel=1e-12)
+    exact = [scores[row.query_id, row.vec_id] for row in rows]
+    assert [row.score for row in rows] == pytest.approx(exact, rel=1e-12)
     assert rows == sorted(rows, key=lambda row: (row.query_id, -row.score, row.vec_id))
 
 

@@ -31,7 +31,8 @@ def plain_counts(text):
 
 
 def test_counts_are_exact(spark):
-    texts = [*ODD_TEXTS, "a a a a", "a\n\n \na\na \n#*$%&|<>\na\n \n", " ".join(prose(0, 200_000, 90))]
+    texts = [*ODD_TEXTS, "a a a a", "a\n\n \na\na \n#*$%&|<>\na\n \n"]
+    texts.append(" ".join(prose(0, 200_000, vocabulary=90)))
     texts += [" ".join(prose(n, 40 + n, vocabulary=2 + n % 9)) for n in range(40)]
     judged = judge(documents(spark, texts, clashing=["verdict", "n_words", "kept"]))
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]

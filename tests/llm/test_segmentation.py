@@ -26,7 +26,8 @@ def all_paths(lattice):
 @pytest.mark.parametrize("n", [1, 2, 9])
 def test_the_best_paths_of_the_whole_lattice(path, n):
     model = model_for(path)
-    texts = ["a", "the other one", "to to to to to", "  x\n\ty 𝄞 é ", "unbelievable", "a b c d e f", "▁ ▁"]
+    texts = ["a", "the other one", "to to to to to", "  x\n\ty 𝄞 é "]
+    texts += ["unbelievable", "a b c d e f", "▁ ▁"]
     for text, found in zip(texts, model.encode(pa.array(texts), n)):
         every = all_paths(model.lattice(f" {text}"))
         assert [score for score, _ in found] == sorted((s for s, _ in every), reverse=True)[:n]

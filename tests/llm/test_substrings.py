@@ -29,10 +29,12 @@ def test_exactly_the_repeated_windows_go(spark, per_shard):
 
 
 def test_documents_keep_their_columns_and_layout(spark):
-    texts = [(1, "a b c"), (1, "a b c"), (2, "x\n\na  b\tc y\n"), (3, "a b c"), (None, "z"), (4, None)]
+    texts = [(1, "a b c"), (1, "a b c"), (2, "x\n\na  b\tc y\n")]
+    texts += [(3, "a b c"), (None, "z"), (4, None)]
     cut = without_repeats(documents(spark, texts, clashing=["n_removed"]), window=3)
     assert cut.columns == ["doc_id", "text", "n_removed"]
-    assert sorted(cut.collect()) == [(1, "a b c", "extra"), (2, "x\n\ny\n", "extra"), (4, "", "extra")]
+    expected = [(1, "a b c"), (2, "x\n\ny\n"), (4, "")]
+    assert sorted(cut.collect()) == [(*row, "extra") for row in expected]
 
 
 def test_no_documents(spark):

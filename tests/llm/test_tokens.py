@@ -29,7 +29,8 @@ def listed(ids):
 
 @pytest.mark.parametrize("shards", [1, 3])
 def test_sequences_are_tight_and_hold_every_document(spark, shards):
-    docs, expected = documents(spark, ROWS, clashing=["piece", "ids"]), encoded("word_bpe_49k.json", 1)
+    docs = documents(spark, ROWS, clashing=["piece", "ids"])
+    expected = encoded("word_bpe_49k.json", 1)
     pieces = packing.cut_pieces(docs, tokenizer_file("word_bpe_49k.json"), 256, end_id=1)
     packed = packing.pack(pieces.selectExpr("*", "'extra' AS offset"), 256, shards)
     sequences = {row.sequence_id: listed(row.ids) for row in packing.sequences(packed).collect()}
@@ -65,7 +66,8 @@ def test_token_files_give_back_documents_and_single_tokens(spark, tmp_path):
         corpus += [(row.doc_id, token) for token in expected[row.doc_id]]
 
     inside = [*range(0, len(corpus), 97), len(corpus) - 1]
-    asked = spark.createDataFrame([(at,) for at in (*inside, -1, len(corpus), None)], "position long")
+    outside = [-1, len(corpus), None]
+    asked = spark.createDataFrame([(at,) for at in inside + outside], "position long")
     assert sorted(tokens_at(asked, folder).collect()) == [(at, *corpus[at]) for at in inside]
     with pytest.raises(FileExistsError):
         write_token_files(docs, folder, vocabulary, end_id=0)

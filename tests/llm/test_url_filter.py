@@ -46,7 +46,8 @@ def test_distrust_flows_against_links_and_trust_along_them(spark):
         "victim.test": '<a data-href="http://listed.test">',
     }
     rows = [(0, f"http://{host}/", html) for host, html in web.items()]
-    seeds = spark.createDataFrame([("library.test", True), ("listed.test", False)], ["host", "trusted"])
+    listed = [("library.test", True), ("listed.test", False)]
+    seeds = spark.createDataFrame(listed, ["host", "trusted"])
     judged = judge_pages(pages(spark, rows), [], seeds).collect()
     assert {row.host for row in judged if row.verdict == "block"} == {"farm.test", "listed.test"}
 

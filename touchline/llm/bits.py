@@ -36,4 +36,5 @@ class RankedBits(NamedTuple):
 
     def ones(self) -> np.ndarray:
         """The positions of all ones."""
-        return np.flatnonzero(np.unpackbits(self.words.view(np.uint8), bitorder="little").view(bool))
+        bits = np.unpackbits(self.words.view(np.uint8), bitorder="little")
+        return np.flatnonzero(bits.view(bool))

@@ -68,7 +68,12 @@ class FMIndex:
         self._ages = RangeMinimum(np.repeat(ages.astype(np.int32), np.diff(offsets) + 1)[suffixes])
 
     def earlier_matches(
-        self, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray, ages: np.ndarray, least: int
+        self,
+        symbols: np.ndarray,
+        starts: np.ndarray,
+        ends: np.ndarray,
+        ages: np.ndarray,
+        least: int,
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Stretches of ``least`` symbols or more that occur in a passage older than their own.
 

@@ -105,11 +105,13 @@ def _originals(sketches: DataFrame) -> DataFrame:
 def _suspects(sketches: DataFrame, originals: DataFrame, workspace: Workspace) -> DataFrame:
     """The bands in which an original has few enough ``singles``, segments that nobody shares."""
     copies = broadcast_if_small(originals.where("doc_id != original").select("doc_id"))
-    entries = sketches.join(copies, "doc_id", "anti").select("doc_id", "n_shingles", F.inline("bands"))
+    distinct = sketches.join(copies, "doc_id", "anti")
+    entries = distinct.select("doc_id", "n_shingles", F.inline("bands"))
+    holder = [F.min(name).alias(name) for name in ("doc_id", "band")]
     singles = workspace.save(
         entries.select("doc_id", "band", F.explode("keys").alias("key"))
         .groupBy("key")
-        .agg(F.count("*").alias("holders"), *(F.min(name).alias(name) for name in ("doc_id", "band")))
+        .agg(F.count("*").alias("holders"), *holder)
         .where("holders = 1")
         .groupBy("doc_id", "band")
         .agg(F.count("*").alias("singles"))
@@ -130,7 +132,9 @@ def _followers(suspects: DataFrame) -> DataFrame:
         F.col("doc_id").alias("leader"),
         F.col("n_shingles").alias("leader_shingles"),
     )
-    buckets = keyed.groupBy("key").agg(F.count("*").alias("holders"), F.min(standing).alias("first"))
+    buckets = keyed.groupBy("key").agg(
+        F.count("*").alias("holders"), F.min(standing).alias("first")
+    )
     rarest_first = Window.partitionBy("doc_id", "band").orderBy("holders", "key")
     return (
         keyed.join(buckets, "key")
@@ -194,7 +198,8 @@ def _remaining_links(
         F.ceil(F.sum(weight * (~outside).cast("long")) / block_shingles).alias("inner"),
     )
     outer, inner = F.col("outer"), F.col("inner")
-    block = F.when(outside, hash_slot(outer, "doc_id")).otherwise(outer + hash_slot(inner, "doc_id"))
+    block = F.when(outside, hash_slot(outer, "doc_id"))
+    block = block.otherwise(outer + hash_slot(inner, "doc_id"))
     last_partner = F.when(outside, outer + inner).otherwise(outer) - 1
     placed = (
         circles.join(blocks.where(outer > 0), "circle")
@@ -206,13 +211,13 @@ def _remaining_links(
     )
 
     def compare(tile: pa.Table) -> dict:
+        tile = tile.sort_by("block")
         hashes, offsets = ragged.from_lists(tile["set"])
-        doc_ids, in_block = tile["doc_id"].to_numpy(), tile["block"].to_numpy()
-        rows, columns = (np.flatnonzero(in_block == tile[end][0].as_py()) for end in ("low", "high"))
+        doc_ids, own = tile["doc_id"].to_numpy(), tile["block"].to_numpy()
+        rows, columns = (np.flatnonzero(own == tile[end][0].as_py()) for end in ("low", "high"))
         held = ShingleSets(hashes.view(np.uint64), offsets)
         links = spanning_links(held, tile["component"].to_numpy(), rows, columns, threshold)
         left, right = doc_ids[np.array(links, np.int64).reshape(-1, 2).T]
         return {"node": left, "root": right}
 
-    keys = ["circle", "low", "high"]
-    return map_groups(placed, keys, lambda tile: compare(tile.sort_by("block")), "node long, root long")
+    return map_groups(placed, ["circle", "low", "high"], compare, "node long, root long")

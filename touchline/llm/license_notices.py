@@ -54,5 +54,5 @@ NOTICES = (
         " without restriction",
     ),
     Template("MPL-2.0", "subject to the terms of the Mozilla Public License, v. 2.0"),
-    Template("Unlicense", "This is free and unencumbered software released into the public domain."),
+    Template("Unlicense", "This is free and unencumbered software released into the public domain"),
 )

@@ -1,7 +1,8 @@
 """Trust and distrust of hosts, by personalised PageRank over their links.
 
 Trust flows from trusted seeds along links (Gyöngyi et al., 2004), since good hosts rarely link to
-bad ones. For the same reason distrust flows from blocked seeds against them (Krishnan and Raj, 2006).
+bad ones. For the same reason distrust flows from blocked seeds against them (Krishnan and Raj,
+2006).
 """
 
 from __future__ import annotations

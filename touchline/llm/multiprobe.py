@@ -1,9 +1,9 @@
 """Multiprobe p-stable hashing (Datar et al., 2004; Lv et al., 2007) for inner products.
 
 A hash cuts a Gaussian projection into slots, and a table's bucket is a tuple of slots. A near
-neighbour that misses the query's bucket has most likely crossed the slot boundaries that lie closest
-to the query, so those perturbed buckets are visited first. Rows are lifted onto a sphere by one more
-coordinate, which makes the largest inner product the smallest Euclidean distance.
+neighbour that misses the query's bucket has most likely crossed the slot boundaries that lie
+closest to the query, so those perturbed buckets are visited first. Rows are lifted onto a sphere by
+one more coordinate, which makes the largest inner product the smallest Euclidean distance.
 """
 
 from __future__ import annotations
@@ -87,7 +87,8 @@ class Hashing:
         steps = np.take_along_axis(steps, nearest_first, 2)
         crossed = perturbations(gaps.shape[2]).T
         costs = np.concatenate([gaps, 1 - gaps[..., ::-1]], 2) ** 2 @ crossed
-        keys = self._keys(slots)[..., None] + np.concatenate([steps, -steps[..., ::-1]], 2) @ crossed
+        moves = np.concatenate([steps, -steps[..., ::-1]], 2) @ crossed
+        keys = self._keys(slots)[..., None] + moves
         order = np.argsort(costs.reshape(len(queries), -1), axis=1, kind="stable")
         return np.take_along_axis(keys.reshape(len(queries), -1), order[:, : self.probes], 1)
 

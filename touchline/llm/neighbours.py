@@ -69,7 +69,8 @@ def nearest_neighbours(
 
         def search(some: DataFrame, hashing: Hashing) -> DataFrame:
             cells = max(_MIN_CELLS, math.ceil(2 * shape.rows * hashing.tables / tile_rows))
-            filed, probing = _dealt(rows, hashing.row_keys, cells), _dealt(some, hashing.probe_keys, cells)
+            filed = _dealt(rows, hashing.row_keys, cells)
+            probing = _dealt(some, hashing.probe_keys, cells)
             tiles = _in_tiles(filed, probing, tile_rows, workspace)
             keys = ["cell", "row_part", "query_part"]
             return _ranked(map_groups(tiles, keys, lambda tile: _rerank(tile, k), _FOUND), k)
@@ -157,8 +158,9 @@ def _rerank(tile: pa.Table, k: int) -> dict:
     for query in np.flatnonzero(asks):
         probed = keys[offsets[query] : offsets[query + 1]]
         starts = np.searchsorted(buckets, probed)
+        sizes = np.searchsorted(buckets, probed, "right") - starts
         wanted = np.zeros(len(ids), bool)
-        wanted[members[ragged.ranges(starts, np.searchsorted(buckets, probed, "right") - starts)]] = True
+        wanted[members[ragged.ranges(starts, sizes)]] = True
         rows = np.flatnonzero(wanted)
         rows = rows[ids[rows] != ids[query]]
         # Unlike a matrix product, this rounds a pair's score the same way in every tile.
@@ -174,7 +176,8 @@ def _rerank(tile: pa.Table, k: int) -> dict:
 def _ranked(found: DataFrame, k: int) -> DataFrame:
     """Merge the tiles' lists; a row that several tables found counts once."""
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = found.select("query_id", F.dense_rank().over(best_first).alias("rank"), "vec_id", "score")
+    rank = F.dense_rank().over(best_first).alias("rank")
+    ranked = found.select("query_id", rank, "vec_id", "score")
     return ranked.where(F.col("rank") <= k).distinct()
 
 

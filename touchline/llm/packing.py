@@ -1,4 +1,4 @@
-"""Packing documents into training sequences by best-fit decreasing, cutting only what cannot fit."""
+"""Packing documents into training sequences by best-fit decreasing, with no needless cut."""
 
 from __future__ import annotations
 

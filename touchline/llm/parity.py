@@ -33,7 +33,7 @@ class ShingleSets(NamedTuple):
 
     @classmethod
     def of(cls, texts: pa.Array, shingle: int) -> ShingleSets:
-        """Shingle texts with A to Z lower-cased; a shorter text is one shingle, a blank one none."""
+        """Shingle texts with A to Z lower-cased; a short text is one shingle, a blank none."""
         words = Words(pc.ascii_lower(texts))
         counts = np.maximum(words.counts - shingle + 1, words.counts > 0)
         hashes = words.run_hashes(shingle)[ragged.ranges(words.offsets[:-1], counts)]
@@ -100,7 +100,11 @@ class ShingleSets(NamedTuple):
 
 
 def spanning_links(
-    sets: ShingleSets, groups: np.ndarray, rows: np.ndarray, columns: np.ndarray, threshold: Fraction
+    sets: ShingleSets,
+    groups: np.ndarray,
+    rows: np.ndarray,
+    columns: np.ndarray,
+    threshold: Fraction,
 ) -> list[tuple[int, int]]:
     """Enough links between rows and later columns to join all groups that any such link joins.
 

@@ -89,5 +89,5 @@ def fit_quality_model(
         .sort_by("doc_id")
     )
     features, _ = ragged.from_binary(ragged.whole(examples["features"]), np.float64)
-    fitted = network.fit(features.reshape(-1, random_indexing.FEATURES), examples["label"].to_numpy())
-    return QualityModel(contexts, fitted)
+    features = features.reshape(-1, random_indexing.FEATURES)
+    return QualityModel(contexts, network.fit(features, examples["label"].to_numpy()))

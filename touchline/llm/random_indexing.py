@@ -28,7 +28,7 @@ FEATURES = DIMENSIONS + 3
 _PARTS = 1024
 _WORDS_AT_ONCE = 2**15
 
-# The class of a word's first or last byte: upper case, lower case or beyond ASCII, digit, or itself.
+# The class of a word's first or last byte: capital, other letter, digit, or else the byte itself.
 _BYTE_CLASS = np.arange(256, dtype=np.uint64)
 _BYTE_CLASS[ord("A") : ord("Z") + 1] = ord("A")
 _BYTE_CLASS[ord("a") : ord("z") + 1] = _BYTE_CLASS[0x80:] = ord("a")

@@ -1,8 +1,8 @@
 """SentencePiece encoding into the n best segmentations of whole documents, and decoding.
 
 A segmentation's score is the sum of its pieces' log probabilities. A unigram model states them. A
-BPE model only ranks its pieces, and is given the probabilities that Zipf's law assigns to the ranks;
-its best path is a valid encoding, though not always that of the greedy merges.
+BPE model only ranks its pieces, and is given the probabilities that Zipf's law assigns to the
+ranks; its best path is a valid encoding, though not always that of the greedy merges.
 """
 
 from __future__ import annotations
@@ -45,12 +45,13 @@ class PieceModel:
     def __init__(self, path: str):
         model = SentencePieceProcessor(model_file=path)
         surfaces, scores, self._byte_ids = [b""] * len(model), {}, {}
+        silent = (model.is_control, model.is_unknown, model.is_unused)
         for number in range(len(model)):
             piece = model.id_to_piece(number)
             if model.is_byte(number):
                 surfaces[number] = bytes.fromhex(piece[3:5])
                 self._byte_ids[surfaces[number][0]] = _packed(number)
-            elif not (model.is_control(number) or model.is_unknown(number) or model.is_unused(number)):
+            elif not any(spells_nothing(number) for spells_nothing in silent):
                 surfaces[number] = piece.replace("▁", " ").encode()
                 scores[number] = model.get_score(number)
         if len(self._byte_ids) < 256 or np.diff(cut_chunks(pa.array(surfaces))[1]).max() > 1:
@@ -62,7 +63,8 @@ class PieceModel:
         self._surfaces = pa.array(surfaces, pa.large_binary())
         pieces = {surfaces[n].decode(): (round(s / _UNIT), _packed(n)) for n, s in scores.items()}
         # A piece's beginnings are listed without a score, so that a lookup knows when to stop.
-        self._pieces = {piece[:end]: () for piece in pieces for end in range(1, len(piece))} | pieces
+        self._pieces = {piece[:end]: () for piece in pieces for end in range(1, len(piece))}
+        self._pieces |= pieces
         self._summaries = ChunkMemory(
             lambda chunks: pa.array(map(self._summary, chunks.to_pylist()), pa.binary())
         )

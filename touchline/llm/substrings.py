@@ -180,9 +180,8 @@ def _search(group: pa.Table, window: int) -> dict:
     kinds = 2 * passage + (age > oldest[passage])
     searches, search_of = np.unique(kinds[streamed], return_inverse=True)
     sought, later = np.divmod(searches, 2)
-    search, starts, ends = index.earlier_matches(
-        words.codes, words.offsets[sought], words.offsets[sought + 1], oldest[sought] + later, window
-    )
+    spans, ages = (words.offsets[sought], words.offsets[sought + 1]), oldest[sought] + later
+    search, starts, ends = index.earlier_matches(words.codes, *spans, ages, window)
     bounds = np.searchsorted(search, np.arange(len(searches) + 1))
     counts = np.diff(bounds)[search_of]
     row, match = np.repeat(streamed, counts), ragged.ranges(bounds[search_of], counts)

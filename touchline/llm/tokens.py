@@ -23,6 +23,7 @@ from touchline.llm import ragged
 MEMORY_BYTES = 80 * 2**20
 
 _CHUNKS_PER_CALL = 1024
+_REMEMBERED = pa.schema({"chunk": "string", "result": "binary"})
 
 _LETTERS = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 
@@ -74,7 +75,7 @@ class ChunkMemory:
     def recall(self, chunks: pa.Array) -> pa.Array:
         """The result for each of some distinct chunks."""
         # Hashing the few chunks asked for and running the many known ones past them stays in cache.
-        known = pa.Table.from_batches(self._known, pa.schema({"chunk": "string", "result": "binary"}))
+        known = pa.Table.from_batches(self._known, _REMEMBERED)
         places = pc.index_in(known["chunk"], chunks)
         results, places = known["result"].filter(places.is_valid()), places.drop_null().to_numpy()
         unknown = np.delete(np.arange(len(chunks)), places)
@@ -126,8 +127,9 @@ class Encoder:
 
     def _each(self, chunks: pa.Array) -> pa.Array:
         """The ids of each chunk. Most are a space and letters, and those take a quicker way."""
-        plain = pc.and_(pc.starts_with(chunks, " "), pc.utf8_is_alpha(pc.utf8_slice_codeunits(chunks, 1)))
-        plain, parts, places = plain.to_numpy(zero_copy_only=False), [], []
+        letters = pc.utf8_is_alpha(pc.utf8_slice_codeunits(chunks, 1))
+        plain = pc.and_(pc.starts_with(chunks, " "), letters).to_numpy(zero_copy_only=False)
+        parts, places = [], []
         for chosen, encode in ((plain, self._as_one_text), (~plain, self._apart)):
             places.append(np.flatnonzero(chosen))
             for first in range(0, len(places[-1]), _CHUNKS_PER_CALL):

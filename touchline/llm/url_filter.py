@@ -24,6 +24,7 @@ MIN_DISTRUST = 0.05
 # What the tie between a host and its site's domain weighs, against 1 for a link.
 SITE_WEIGHT = 0.25
 
+_RULING = "struct<rule:string,verdict:string>"
 _LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s<>]+)"""
 
 # The last two labels of a name, or three under a country's suffix such as co.uk.
@@ -45,7 +46,7 @@ def judge_pages(
     spam_terms: Sequence[str] = SPAM_TERMS,
     min_distrust: float = MIN_DISTRUST,
 ) -> DataFrame:
-    """``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``trust`` and ``distrust`` of each row.
+    """Per row: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``trust``, ``distrust``.
 
     The longest rule that fits decides, and of equally long ones one that blocks. Without a rule, a
     page is blocked if its host's distrust reaches ``min_distrust`` and exceeds its trust. Hosts are
@@ -97,17 +98,16 @@ def _located(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
     if any(rule.verdict not in ("allow", "block") for rule in rules):
         raise ValueError("a rule must allow or block")
     url, host, path = F.coalesce("url", F.lit("")), F.col("host"), F.col("path")
-    parts = [F.regexp_extract(url, "://([^/?#]*)([^?#]*)", group) for group in (1, 2)]
-    split = pages.select("page_id", "html", _lower_ascii(parts[0]).alias("host"), parts[1].alias("path"))
+    name, rest = (F.regexp_extract(url, "://([^/?#]*)([^?#]*)", group) for group in (1, 2))
+    split = pages.select("page_id", "html", _lower_ascii(name).alias("host"), rest.alias("path"))
     fitting = [
         F.when(
             F.concat(F.lit("."), host).endswith(f".{rule.host}") & path.startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")),
+            F.struct(F.lit(rule.host + rule.path), F.lit(rule.verdict)).cast(_RULING),
         )
         for rule in sorted(rules, key=lambda rule: (len(rule.host + rule.path), rule), reverse=True)
     ]
-    unruled = F.lit(None).cast("struct<rule:string,verdict:string>")
-    return split.withColumn("ruled", F.coalesce(*fitting, unruled))
+    return split.withColumn("ruled", F.coalesce(*fitting, F.lit(None).cast(_RULING)))
 
 
 def _seeds(hosts: DataFrame, spam_terms: Sequence[str]) -> DataFrame:
