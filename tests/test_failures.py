@@ -157,14 +157,16 @@ def one_outage(monkeypatch):
 def test_the_consumers_retry_a_failed_write_by_themselves(spark, inbox, store, one_outage, job):
     deliver(inbox, "topic_records", [record(n, match_message(n), partition_id=5) for n in (7, 8)])
     job(spark, inbox, out_dir=store.root)
-    assert rows(store.table(MATCH_EVENTS).read(), "partition_id", "record_offset") == [(5, 7), (5, 8)]
+    stored = store.table(MATCH_EVENTS).read()
+    assert rows(stored, "partition_id", "record_offset") == [(5, 7), (5, 8)]
     assert store.topic("retry").read().count() == 2
 
 
 def test_recorded_and_real_failures_add_up_across_a_crash(
     spark, inbox, store, one_outage, monkeypatch
 ):
-    deliver(inbox, "topic_records", [*(record(n, match_message(n)) for n in range(3)), record(3, b"?")])
+    sound = [record(n, match_message(n)) for n in range(3)]
+    deliver(inbox, "topic_records", [*sound, record(3, b"?")])
     covered = [(1, 3), (1, 2), (2, 2), (2, 200)]
     flushes = [{"first_offset": a, "last_offset": b, "outcome": "error"} for a, b in covered]
     deliver(inbox, "consumer_flushes", flushes)

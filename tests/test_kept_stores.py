@@ -141,7 +141,8 @@ def test_no_part_of_an_expired_session_stays_in_any_file(spark, inbox, store):
     files = Path(store.root, "tracked_sessions").rglob("*.parquet")
     assert {row for f in files for row in tuples(pq.ParquetFile(f).read(), "user_id")} == {("new",)}
     assert tuples(read_tracked_sessions(store), "joined_at", "engagement_count") == [(at(-DAY), 2)]
-    assert tuples(JOBS["store_lifecycle"](spark, inbox, out_dir=store.root)) == [("m", 4, 0, 1, 0, 5)]
+    again = JOBS["store_lifecycle"](spark, inbox, out_dir=store.root)
+    assert tuples(again) == [("m", 4, 0, 1, 0, 5)]
 
 
 def test_later_upkeep_lists_expired_folders_and_their_writer_frees_them(spark, store):

@@ -144,7 +144,8 @@ def test_personas_beat_the_commonest_answer(spark, large_dir, store):
 
 def test_every_persona_is_learned_however_many_there_are(spark):
     tagged = [(f"{n}9", json.dumps({"persona": f"kind {n}"})) for n in range(130)]
-    examples = personas.user_examples(frame(spark, "engagement_events", "user_id metadata", *tagged))
+    actions = frame(spark, "engagement_events", "user_id metadata", *tagged)
+    examples = personas.user_examples(actions)
     sample = personas.training_sample(examples)
     assert personas.fit(sample, personas.training_personas(sample)).stages[0].numClasses == 130
 

@@ -144,8 +144,9 @@ def test_several_ids_shared_by_all_plays_are_not_paired_with_their_users_either(
     actions = spark.range(200_000).selectExpr(
         "if(id < 100000, 'a', 'b') AS related_game_event_id", "string(id % 150000) AS user_id"
     )
-    events, sheets = spark.range(50_000).selectExpr(ids, *player), frame(spark, "roster_files", "csv_text")
-    drawn = links.player_engagement(events, actions, sheets).groupBy("linked_engagements", "linked_users")
+    events = spark.range(50_000).selectExpr(ids, *player)
+    ranked = links.player_engagement(events, actions, frame(spark, "roster_files", "csv_text"))
+    drawn = ranked.groupBy("linked_engagements", "linked_users")
     assert_rows(drawn.count(), [(200_000, 150_000, 50_000)])
 
 

@@ -1,4 +1,4 @@
-"""Delivery, latency and dashboard reports on a few made-up rows whose answers are worked by hand."""
+"""Delivery, latency and dashboard reports on a few made-up rows, worked by hand."""
 
 import json
 
@@ -29,7 +29,8 @@ def test_a_partition_with_a_gap_and_a_backlog(spark, inbox):
         flush(3, 3, -30, "error", duration_ms=20_000),
         flush(4, 4, -10, duration_ms=50),
     ])
-    assert_rows(JOBS["consumer_lag"](spark, inbox), [("events", 0, 6, 4, 2), ("events", 1, 40, None, 1)])
+    lag = JOBS["consumer_lag"](spark, inbox)
+    assert_rows(lag, [("events", 0, 6, 4, 2), ("events", 1, 40, None, 1)])
     assert_rows(JOBS["consumer_gaps"](spark, inbox), [("events", 0, 1, 3, 3, at(-61))])
     assert_rows(JOBS["consumer_throughput"](spark, inbox), [
         ("events", at(-120), 6, 3, 2, 2, 500.0, 500),
@@ -62,7 +63,7 @@ def test_what_the_front_door_counts_and_turns_away(spark, inbox):
         {"request_id": n, "received_at": at(-10 * n), "body": json.dumps(message)}
         for n, message in enumerate(posted)
     ])
-    elements = [engagement_element(user_id=""), engagement_element(user_id=...), engagement_element()]
+    elements = [engagement_element(user_id=user) for user in ("", ..., "a")]
     deliver(inbox, "engagement_requests", [{"body": json.dumps({"events": elements})}])
     deliver(inbox, "topic_records", [record(0, None, topic="retry", ts=at(1))])
     assert_rows(JOBS["rejection_summary"](spark, inbox).drop("error_message"), [
@@ -83,7 +84,7 @@ def test_slow_endpoints_and_their_histograms(spark, inbox):
     deliver(inbox, "api_events", [
         {"endpoint": path, "response_time_ms": ms, "ts": at(seconds)} for path, ms, seconds in calls
     ])
-    slowest = tuples(JOBS["slow_endpoints"](spark, inbox), "endpoint", "request_count", "avg_ms", "max_ms")
+    slowest = tuples(JOBS["slow_endpoints"](spark, inbox).drop("method"))
     assert slowest == [("/b", 1, 20.0, 20), ("/a", 2, 18.0, 30)]
     series = JOBS["histogram_series"](spark, inbox).where("endpoint = '/a' AND le = '0.01'")
     newest = series.where(F.col("scrape_at") >= at(-120))
@@ -101,7 +102,8 @@ def test_the_earlier_of_two_equally_busy_minutes_is_the_top(spark, inbox):
 def test_each_kind_of_configured_line(spark, inbox):
     def counter(metric, per_second, **labels):
         series = {"metric": metric, "labels": json.dumps(labels)}
-        return [series | {"ts": at(s), "sample_value": per_second * (s + 900)} for s in range(-600, 1, 15)]
+        scrapes = range(-600, 1, 15)
+        return [series | {"ts": at(s), "sample_value": per_second * (s + 900)} for s in scrapes]
 
     def query(panel, kind, metric, **changes):
         usual = {"filter_pattern": "*", "span_seconds": 60, "factor": 1.0, "now_only": True}
@@ -123,9 +125,11 @@ def test_each_kind_of_configured_line(spark, inbox):
         query("sum", "current", "errors"),
         query("sum", "current", "absent", fallback=7.0),
     ])
-    assert_rows(JOBS["configured_dashboards"](spark, inbox).select("panel", "label_value", "value"), [
-        ("by code", "500", 2.0), ("by code", "5.0", 6.0), ("dotted", "", 360.0), ("share", "", 12.5),
-        ("quartile", "", 500.0), ("days", "", 3.0), ("stale", "", None), ("sum", "", 907.0),
+    lines = JOBS["configured_dashboards"](spark, inbox)
+    assert_rows(lines.select("panel", "label_value", "value"), [
+        ("by code", "500", 2.0), ("by code", "5.0", 6.0), ("dotted", "", 360.0),
+        ("share", "", 12.5), ("quartile", "", 500.0), ("days", "", 3.0),
+        ("stale", "", None), ("sum", "", 907.0),
     ])
 
 

@@ -140,9 +140,10 @@ def reached_users(events: DataFrame, engagements: DataFrame) -> DataFrame:
     edges = _window_edges(_spans(events), "event_type")
     role = F.coalesce(F.col("opens").cast("int") * 2, F.lit(1))
     in_time = Window.partitionBy(*_SLOT).orderBy("ts", role)
+    edges_so_far = F.count("opens").over(in_time.rowsBetween(Window.unboundedPreceding, 0))
     stretches = (
         stack(edges, instants.withColumn("slot", _slot("ts")))
-        .withColumn("stretch", F.count("opens").over(in_time.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("stretch", edges_so_far)
         .groupBy(*_SLOT, "stretch")
         .agg(
             *(F.max(name).alias(name) for name in ("event_type", "opens")),
@@ -151,7 +152,8 @@ def reached_users(events: DataFrame, engagements: DataFrame) -> DataFrame:
     )
 
     def union_up_to(order: Column, last: int) -> Column:
-        frame = Window.partitionBy(*_SLOT).orderBy(order).rowsBetween(Window.unboundedPreceding, last)
+        frame = Window.partitionBy(*_SLOT).orderBy(order)
+        frame = frame.rowsBetween(Window.unboundedPreceding, last)
         return F.when(F.count("sketch").over(frame) > 0, F.hll_union_agg("sketch").over(frame))
 
     inside = F.when(F.col("opens"), union_up_to(F.desc("stretch"), 0))

@@ -92,9 +92,9 @@ def flow_counters(
 ) -> DataFrame:
     """The ``total`` of each ``metric`` and ``label_value`` of the data flow at each scrape.
 
-    Valid posted events and actions count by type, and once more as messages for their topic. Retries
-    and dead letters count by their records. The dead-letter counter exists before its first item, so
-    that an alert on its increase sees that one too.
+    Valid posted events and actions count by type, and once more as messages for their topic.
+    Retries and dead letters count by their records. The dead-letter counter exists before its first
+    item, so that an alert on its increase sees that one too.
     """
 
     def items(rows: DataFrame, ts: Column | str, amount: int = 1, **labels: Column) -> DataFrame:

@@ -100,7 +100,7 @@ def defined_dashboards(definitions: DataFrame) -> dict[str, list[Panel]]:
 def _defined_measure(row: Row) -> Measure:
     wildcards = {"*": ".*", "?": "."}
     pattern = "".join(wildcards.get(each) or re.escape(each) for each in row.filter_pattern)
-    of, per = ((Series(name, row.filter_label, pattern),) for name in (row.metric, row.divisor_metric))
+    selected = Series(row.metric, row.filter_label, pattern)
     span = timedelta(seconds=row.span_seconds)
     kinds = {
         "current": {"lookback": span},
@@ -108,11 +108,11 @@ def _defined_measure(row: Row) -> Measure:
         "rate": {"span": span},
         "increase": {"span": span, "scale": row.factor * row.span_seconds},
         "quantile": {"span": span, "buckets": True},
-        "ratio": {"span": span, "per": per},
+        "ratio": {"span": span, "per": (selected._replace(metric=row.divisor_metric),)},
     }
     if row.kind not in kinds:
         raise ValueError(f"panel {row.panel} has the unknown kind {row.kind!r}")
-    return Measure(of, row.group_label, **{"scale": row.factor} | kinds[row.kind])
+    return Measure((selected,), row.group_label, **{"scale": row.factor} | kinds[row.kind])
 
 
 def compute_panels(

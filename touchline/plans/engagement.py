@@ -160,6 +160,7 @@ def _engagements(spark: SparkSession, data_dir: str, match_id: str | None = None
 def _rebuild(spark: SparkSession, data_dir: str, out_dir: str | None, *kinds: Rollup) -> DataFrame:
     """Replace the tables of some rollups, and list the first."""
     store, actions = Store(spark, out_dir), _engagements(spark, data_dir)
-    side_by_side(spark, *(partial(store.table(r.layout).replace, r.rebuilt(actions)) for r in kinds))
+    writes = (partial(store.table(kind.layout).replace, kind.rebuilt(actions)) for kind in kinds)
+    side_by_side(spark, *writes)
     rebuilt = store.table(kinds[0].layout).read()
     return rebuilt.drop("user_sketch").withColumnRenamed("counted_users", "unique_users")

@@ -152,7 +152,8 @@ def run_consumers(
 
     The service takes one batch of each topic, is stopped as for a deployment, and takes the rest.
     """
-    both = (ExportedTopics(spark, data_dir, (name,)) for name in (topics.EVENTS, topics.ENGAGEMENTS))
+    names = (topics.EVENTS, topics.ENGAGEMENTS)
+    both = (ExportedTopics(spark, data_dir, (name,)) for name in names)
     service = consumers.ConsumerService(*both, Store(spark, out_dir))
     service.run_one_batch(match_pace, engagement_pace)
     service.run(match_pace, engagement_pace)
@@ -172,7 +173,7 @@ def load_request_log(
 def logs_to_api_hourly(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Take log lines through a restart to the request table and the hourly rollup that follows it."""
+    """Take log lines through a restart to the request table and its hourly rollup."""
     store = Store(spark, out_dir)
     lines = stream_table(spark, data_dir, "service_logs", pace.batch_size)
     loader = consumers.load_request_log(lines, store)

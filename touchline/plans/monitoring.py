@@ -56,14 +56,13 @@ def consumer_counter_series(
 def ingest_counter_series(
     spark: SparkSession, data_dir: str, *, now: datetime = EXPORT_TIME
 ) -> DataFrame:
-    """Rebuild the last hour's counters of ingested, produced, retried and dead-lettered messages."""
+    """Rebuild the last hour's counters of ingested, produced, retried and dead messages."""
     tables = ("match_requests", "engagement_requests", "topic_records")
     events, batches, export = read_tables(spark, data_dir, *tables)
     events = validation.validate_match_events(validation.parse_match_requests(spread(events)))
     actions = validation.validate_engagements(validation.parse_engagement_batches(spread(batches)))
-    return instruments.flow_counters(
-        validation.valid(events), validation.valid(actions), records_from_export(export), Scrapes(now)
-    )
+    accepted = validation.valid(events), validation.valid(actions)
+    return instruments.flow_counters(*accepted, records_from_export(export), Scrapes(now))
 
 
 def topic_histogram_series(

@@ -21,7 +21,8 @@ tried AS (
     FROM match_messages
 )
 SELECT topic, partition_id, record_offset, if(reason IS NULL, event_id, NULL) AS event_id,
-    CASE WHEN reason IS NOT NULL THEN 'quarantined' WHEN dead THEN 'dead' ELSE 'stored' END AS outcome,
+    CASE WHEN reason IS NOT NULL THEN 'quarantined' WHEN dead THEN 'dead' ELSE 'stored' END
+        AS outcome,
     if(reason IS NULL, failures + (NOT dead)::INTEGER, 0) AS attempts,
     if(reason IS NULL, initial + failures, NULL) AS retry_count
 FROM tried

@@ -3,7 +3,8 @@ WITH sessions AS (
         count(*) FILTER (
             date_trunc('second', ts) + INTERVAL 30 DAY > TIMESTAMPTZ '2025-05-31 20:00:00+00'
         ) AS actions_kept,
-        date_trunc('second', min(ts)) + INTERVAL 7 DAY > TIMESTAMPTZ '2025-05-31 20:00:00+00' AS kept
+        date_trunc('second', min(ts)) + INTERVAL 7 DAY > TIMESTAMPTZ '2025-05-31 20:00:00+00'
+            AS kept
     FROM engagement_events
     GROUP BY match_id, user_id, session_id
 )

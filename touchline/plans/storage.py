@@ -31,13 +31,12 @@ def apply_retention(
     """Expire old rows from the four stored tables, and report per partition what went and stayed.
 
     It works on the tables in ``out_dir``, which first take in the new files of ``data_dir``; give
-    the store as both to age it alone. Derived sessions expire too. Expired files that this run wrote
-    are removed, and the folders of earlier runs that may go are listed in ``unused_folders``.
+    the store as both to age it alone. Derived sessions expire too. Expired files that this run
+    wrote are removed, and other folders outside the tables are listed in ``unused_folders``.
     """
     store = Store(spark, out_dir)
-    tables = side_by_side(
-        spark, *(partial(import_table, layout, data_dir, store) for layout in STORED_TABLES.values())
-    )
+    imports = (partial(import_table, layout, data_dir, store) for layout in STORED_TABLES.values())
+    tables = side_by_side(spark, *imports)
     before = store.save("rows_before_expiry", stack(*map(_census, tables)).drop("oldest"))
     _expire(store, now)
     _free_files(store)
@@ -74,7 +73,8 @@ def store_lifecycle(
     )).toDF("match_id", "total")
     history = rolled_up.groupBy("match_id").agg(F.min("total").alias("rollup_engagements"))
     after = _holdings(store).toDF("match_id", "rows_kept", "sessions_kept")
-    return history.join(before, "match_id", "left").join(after, "match_id", "left").fillna(0).select(
+    matches = history.join(before, "match_id", "left").join(after, "match_id", "left")
+    return matches.fillna(0).select(
         "match_id",
         "rows_kept",
         (F.col("rows") - F.col("rows_kept")).alias("rows_expired"),

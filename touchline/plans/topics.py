@@ -41,7 +41,7 @@ def publish_match_events(
 def publish_engagements(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Publish exported viewer actions to a topic, each once, to refill a consumer; read them back."""
+    """Publish exported actions to a topic, each once, to refill a consumer; read them back."""
     actions = stream_table(spark, data_dir, "engagement_events", pace.batch_size)
     store, headers = Store(spark, out_dir), ["engagement_type", "event_id", "user_id"]
     records = _published(actions, messages.encode_engagements, store, ENGAGEMENTS, pace)
@@ -135,7 +135,9 @@ def replay_failed_events(
     return recovered.drop("player_id", "metadata")
 
 
-def _published(rows: DataFrame, encode: Transform, store: Store, name: str, pace: Pace) -> DataFrame:
+def _published(
+    rows: DataFrame, encode: Transform, store: Store, name: str, pace: Pace
+) -> DataFrame:
     topic = store.topic(name)
 
     def publish(new: DataFrame, batch: Batch) -> None:

@@ -208,7 +208,7 @@ class Table:
 
     def _latest(self) -> _Manifest:
         with self._lock:
-            # A manifest stays for the whole grace, so within it no listing is needed to rule one out.
+            # Manifests stay for the whole grace, so within it a missing successor means no change.
             recent = time.monotonic() - self._confirmed_at < READER_GRACE.total_seconds() / 2
             self._confirmed_at = time.monotonic()
             successor = self._manifest._replace(version=self._manifest.version + 1)

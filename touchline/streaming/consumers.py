@@ -19,7 +19,16 @@ from touchline.sources.layouts import Layout, by_day
 from touchline.sources.store import Store
 from touchline.sources.tables import Batch, Transform
 from touchline.sources.topics import Source
-from touchline.streaming.jobs import CATCH_UP, SHUTDOWN, Handler, Job, Pace, run, run_one_batch, wait_for
+from touchline.streaming.jobs import (
+    CATCH_UP,
+    SHUTDOWN,
+    Handler,
+    Job,
+    Pace,
+    run,
+    run_one_batch,
+    wait_for,
+)
 from touchline.streaming.loading import inserter
 from touchline.streaming.retries import ROUTED, WRITE_ERRORS, Router
 
@@ -164,7 +173,8 @@ def load_request_log(lines: DataFrame, store: Store) -> Job:
 class ConsumerService:
     """The consumers of both topics, running side by side, each with its own progress.
 
-    Match events that cannot be written go by the ``router``, by default through the store's folders.
+    Match events that cannot be written go by the ``router``, by default through the store's
+    folders.
     """
 
     def __init__(

@@ -96,7 +96,8 @@ def route_failed_flushes(
             return
         near = F.col("record_offset").between(low, high)
         records, routed = read_records().where(near), router.store.table(ROUTED).read().where(near)
-        known = read_flushes().where((F.col("last_offset") >= low) & (F.col("first_offset") <= high))
+        overlapping = (F.col("last_offset") >= low) & (F.col("first_offset") <= high)
+        known = read_flushes().where(overlapping)
         fresh = failures.failed_positions(records, known).join(routed, list(POSITION), "left_anti")
         # Once cached, Spark knows how few these are, and need not shuffle every message.
         with cached(fresh):

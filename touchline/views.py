@@ -49,10 +49,11 @@ def reconciled_views(spark: SparkSession, data_dir: str, match_id: str | None =
         shares.withColumnRenamed(kind, "item"),
         reactions.withColumnsRenamed({"reaction_type": "item", "reaction_count": count}),
     )
+    reaction = F.when(F.col(kind) == "reaction", F.col("engagement_subtype"))
     items = [
         minute.alias("v_peak_engagement"),
         F.col(kind).alias("v_engagement_distribution"),
-        F.when(F.col(kind) == "reaction", F.col("engagement_subtype")).alias("v_reaction_breakdown"),
+        reaction.alias("v_reaction_breakdown"),
     ]
     key = ["view_name", "match_id", "item"]
     actions = read_table(spark, data_dir, "engagement_events", match_id)
