@@ -85,7 +85,7 @@ def test_slow_endpoints_and_their_histograms(spark, inbox):
         {"endpoint": path, "response_time_ms": ms, "ts": at(seconds)} for path, ms, seconds in calls
     ])
     slowest = tuples(JOBS["slow_endpoints"](spark, inbox).drop("method"))
-    assert slowest == [("/b", 1, 20.0, 20), ("/a", 2, 18.0, 30)]
+    assert slowest == [("/b", 1, 20.0, 20, 1), ("/a", 2, 18.0, 30, 2)]
     series = JOBS["histogram_series"](spark, inbox).where("endpoint = '/a' AND le = '0.01'")
     newest = series.where(F.col("scrape_at") >= at(-120))
     assert_rows(newest.select("scrape_at", "bucket_count", "request_count", "sum_seconds"), [

@@ -90,7 +90,7 @@ _OVERVIEW = (
     _figure("Consumer health", _health("consumer")),
     _figure("Proxy health", _health("proxy")),
     _figure("Store health", _health("store")),
-    _figure("Monitoring health", _health("monitoring")),
+    _figure("Monitoring health", _health("monitor")),
     _figure(
         "Errors in total",
         _errors(Series(PRODUCE_ERRORS), Series(QUERY_ERRORS), Series(REQUESTS, *_SERVER_ERRORS)),
