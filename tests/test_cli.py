@@ -49,14 +49,16 @@ def test_a_match_id_that_cannot_apply_is_refused(sample_dir, job, match_id):
         cli.main([job, sample_dir, "--match-id", match_id])
 
 
-def test_each_consumer_has_a_batch_size_of_its_own(sample_dir, store):
-    cli.main(["run_consumers", sample_dir, "--out-dir", store.root, "--match-batch-size", "1"])
+def test_each_consumer_has_a_batch_size_of_its_own(inbox, store):
+    for offset in range(3):
+        deliver(inbox, "topic_records", [{"record_offset": offset}])
+    cli.main(["run_consumers", inbox, "--out-dir", store.root, "--match-batch-size", "1"])
     batches = [
         len(list(Path(store.progress_path(f"consume_{topic}"), "offsets").glob("[0-9]")))
         for topic in ("events", "engagements")
     ]
-    # Each topic has three files, of which one is taken before the restart.
-    assert batches == [3, 2]
+    # The batch before the restart keeps to its size too.
+    assert batches == [3, 1]
 
 
 def test_a_followed_stream_takes_new_files_and_ends_cleanly_when_told(inbox, store, capsys):

@@ -34,7 +34,9 @@ def test_a_query_needs_no_product_no_python_and_no_unbounded_broadcast(
     plan = plan_of(JOBS[name](spark, sample_dir))
     assert not re.search("NestedLoopJoin|CartesianProduct|EvalPython|InPandas|InArrow", plan)
     broadcast_from = re.findall(r"- BroadcastExchange.*\n(?:.*- (?:Filter|Project).*\n)*(.*)", plan)
-    assert all("TakeOrdered" in source for source in broadcast_from)
+    # Only a top few rows, or the panels' definitions, which are a literal of bounded size.
+    bounded = "Generate" if name == "configured_dashboards" else "TakeOrdered"
+    assert all(bounded in source for source in broadcast_from)
 
 
 @pytest.mark.parametrize(

@@ -59,8 +59,7 @@ def look_up(rows: DataFrame, aggregate: DataFrame, keys: Sequence[str], how: str
     """Join rows to an aggregate on its grouping keys, such that a hot key can be split.
 
     Adaptive execution spreads a hot key over many tasks only if both sides come straight from a
-    shuffle. A plain join would reuse the aggregate's partitioning; a fence on the keys hides that,
-    at the price of shuffling the small side once more.
+    shuffle. A plain join would reuse the aggregate's partitioning; a fence hides that, at the
+    price of shuffling the small side once more.
     """
-    rekeyed = aggregate.select(fence(*keys), *(c for c in aggregate.columns if c not in keys))
-    return rows.join(rekeyed, list(keys), how)
+    return rows.join(aggregate.select(fence(*aggregate.columns)), list(keys), how)

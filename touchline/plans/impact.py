@@ -18,7 +18,7 @@ def game_event_impact(
 def approx_game_event_impact(
     spark: SparkSession, data_dir: str, *, match_id: str | None = None
 ) -> DataFrame:
-    """Estimate, to within 5%, how many viewers each kind of event reaches over a whole match."""
+    """Estimate from sketches how many viewers each kind of event reaches over a whole match."""
     return impact.event_type_reach(*_both(spark, data_dir, match_id))
 
 
