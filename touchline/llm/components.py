@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.frames import Workspace
+from touchline.operators.shaping import look_up
 
 
 def connected_components(links: DataFrame, workspace: Workspace) -> DataFrame:
@@ -26,7 +27,7 @@ def connected_components(links: DataFrame, workspace: Workspace) -> DataFrame:
 def component_of(rows: DataFrame, components: DataFrame, column: str, name: str) -> DataFrame:
     """Add the component of the id in ``column``, which is that id if it has no smaller partner."""
     roots = components.select(F.col("node").alias(column), F.col("root").alias(name))
-    return rows.join(roots, column, "left").withColumn(name, F.coalesce(name, column))
+    return look_up(rows, roots, [column], "left").withColumn(name, F.coalesce(name, column))
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:

@@ -26,6 +26,7 @@ from touchline.llm.components import component_of, connected_components
 from touchline.llm.frames import Workspace, broadcast_if_small, hash_slot, one_per_id, texts_of
 from touchline.llm.parity import ShingleSets, spanning_links
 from touchline.llm.tasks import map_groups, map_texts
+from touchline.operators.shaping import look_up
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -97,7 +98,7 @@ def _sketches(texts: DataFrame, shingle: int, threshold: Fraction) -> DataFrame:
 def _originals(sketches: DataFrame) -> DataFrame:
     """Each document's ``original``, the first with the same set; an empty set equals no other."""
     firsts = sketches.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first"))
-    return sketches.join(firsts, "digest", "left").select(
+    return look_up(sketches, firsts, ["digest"], "left").select(
         "doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("original")
     )
 
@@ -137,7 +138,7 @@ def _followers(suspects: DataFrame) -> DataFrame:
     )
     rarest_first = Window.partitionBy("doc_id", "band").orderBy("holders", "key")
     return (
-        keyed.join(buckets, "key")
+        look_up(keyed, buckets, ["key"], "inner")
         .withColumn("rarer", F.row_number().over(rarest_first) - 1)
         .where("rarer <= tolerance AND holders > 1")
         .select("doc_id", "n_shingles", "first.*")
@@ -202,7 +203,7 @@ def _remaining_links(
     block = block.otherwise(outer + hash_slot(inner, "doc_id"))
     last_partner = F.when(outside, outer + inner).otherwise(outer) - 1
     placed = (
-        circles.join(blocks.where(outer > 0), "circle")
+        look_up(circles, blocks.where(outer > 0), ["circle"], "inner")
         .join(sets, "doc_id")
         .withColumn("block", block)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), last_partner)))
