@@ -10,6 +10,7 @@ import corpus_pipeline
 from tests.compare import assert_same
 from tests.llm.corpus import ODD_TEXTS, documents, groups_of, kept_words, words_of
 from touchline.llm import queries
+from touchline.llm.__main__ import main
 from touchline.llm.frames import Workspace
 from touchline.llm.sql import statement
 
@@ -40,6 +41,14 @@ def test_quality_scores_are_accurate_and_calibrated_on_held_out_labels(spark, sa
     assert ((held.score - held.quality) ** 2).mean() < 0.02
 
 
+def test_the_command_line_saves_a_job_s_result(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("touchline.llm.__main__.build_session", lambda master: spark)
+    main(["license_scan", sample_dir, "--save", str(tmp_path / "found")])
+    docs = pd.read_parquet(f"{sample_dir}/documents.parquet")
+    found = pd.read_parquet(tmp_path / "found").query("license == 'MIT'")
+    assert set(found.doc_id) == set(docs.doc_id[docs.text.str.contains("under the MIT License")])
+
+
 def test_each_stage_acts_on_what_the_one_before_kept(spark, data_root):
     folder = str(data_root / "sf0.001")
     sample = queries.read(spark, folder, "documents")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import numpy as np
 
-from touchline.llm import ragged
 from touchline.llm.bits import RankedBits
 
 _NOBODY = np.iinfo(np.int32).max

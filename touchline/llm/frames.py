@@ -37,7 +37,7 @@ def one_per_id(rows: DataFrame, key: str = "doc_id", value: str = "text") -> Dat
     repeated = broadcast_if_small(repeated, count)
     greatest = F.max_by(F.struct("*"), F.struct(value)).alias("row")
     chosen = rows.join(repeated, key, "semi").groupBy(key).agg(greatest).select("row.*")
-    return rows.join(repeated, key, "anti").unionByName(chosen)
+    return chosen.unionByName(rows.join(repeated, key, "anti"))
 
 
 def broadcast_if_small(narrow: DataFrame, count: int | None = None) -> DataFrame:

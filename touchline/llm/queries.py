@@ -121,6 +121,20 @@ def stored_tokens(
     return token_files.read_token_files(spark, folder).select("doc_id", "start", *_digest_of_ids())
 
 
+JOBS = (
+    similar_embeddings,
+    quality_scores,
+    license_scan,
+    rule_verdicts,
+    packed_pieces,
+    repeated_passages,
+    page_verdicts,
+    near_duplicates,
+    piece_segmentations,
+    stored_tokens,
+)
+
+
 def _held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
 
