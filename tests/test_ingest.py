@@ -16,6 +16,7 @@ from touchline.sources import layouts
 from touchline.sources.inputs import read_table
 from touchline.streaming import front_door
 from touchline.streaming.consumers import QUARANTINE, UNUSABLE_LOG_LINES
+from touchline.streaming.jobs import Pace
 
 DECODERS = {"events": plain.stored_match_event, "engagements": plain.stored_engagement}
 
@@ -119,7 +120,9 @@ def test_a_consumer_stores_or_sets_aside_every_record(spark, data_dir, store, jo
     )
 
 
-def test_the_consumer_service_accounts_for_every_record(spark, data_dir, store):
+def test_the_consumer_service_accounts_for_every_record(spark, data_dir, inbox, store):
+    for lot in range(3):
+        deliver(inbox, "topic_records", plain.table_rows(data_dir, "topic_records")[lot::3])
     records = plain.table_rows(data_dir, "topic_records", "topic IN ('events', 'engagements')")
     partitions = {}
     for record in records:
@@ -129,7 +132,8 @@ def test_the_consumer_service_accounts_for_every_record(spark, data_dir, store):
         good = sum(DECODERS[topic](record) is not None for record in group)
         last = max(record["record_offset"] for record in group)
         expected.append((topic, partition, good, len(group) - good, last + 1))
-    assert_rows(ingest.run_consumers(spark, data_dir, out_dir=store.root), expected)
+    paces = {"match_pace": Pace(batch_size=1), "engagement_pace": Pace(batch_size=2)}
+    assert_rows(ingest.run_consumers(spark, inbox, out_dir=store.root, **paces), expected)
     assert max(store.table(layouts.MATCH_EVENTS).partitions().values()) > 1
 
 

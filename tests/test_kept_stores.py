@@ -19,7 +19,7 @@ from touchline.sources.folders import Folder
 from touchline.sources.layouts import ENGAGEMENT_EVENTS
 from touchline.sources.tables import Batch
 from touchline.streaming.jobs import Pace
-from touchline.streaming.sessions import read_tracked_sessions
+from touchline.streaming.sessions import TRACKED_SESSIONS
 
 DAY = 86_400
 
@@ -79,6 +79,7 @@ def test_offsets_are_unique_and_rise_although_a_batch_is_replayed(spark, store,
         ("upsert_active_sessions", "active_sessions", "user_id", "active_sessions"),
         ("track_sessions", "engagement_events", "user_id", "tracked_sessions"),
         ("maintain_api_hourly", "api_events", "endpoint", "api_hourly"),
+        ("stream_scoreboard", "match_events", "match_id", "scoreboard"),
     ],
 )
 def test_a_batch_of_one_row_writes_one_row(spark, inbox, store, name, table, column, written):
@@ -140,7 +141,8 @@ def test_no_part_of_an_expired_session_stays_in_any_file(spark, inbox, store):
     assert rows_on_disk(store, "engagement_events") == 4
     files = Path(store.root, "tracked_sessions").rglob("*.parquet")
     assert {row for f in files for row in tuples(pq.ParquetFile(f).read(), "user_id")} == {("new",)}
-    assert tuples(read_tracked_sessions(store), "joined_at", "engagement_count") == [(at(-DAY), 2)]
+    kept = store.table(TRACKED_SESSIONS).read()
+    assert tuples(kept, "joined_at", "engagement_count") == [(at(-DAY), 2)]
     again = JOBS["store_lifecycle"](spark, inbox, out_dir=store.root)
     assert tuples(again) == [("m", 4, 0, 1, 0, 5)]
 

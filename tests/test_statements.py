@@ -1,5 +1,6 @@
 """Every job that has an SQL statement returns what that statement says."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -7,6 +8,7 @@ import pytest
 from tests.compare import assert_same, duck, tuples
 from touchline.catalog import JOBS
 from touchline.plans.sql import stated_jobs, statement
+from touchline.sources.tables import Table
 
 # The jobs that promise an order, with their sort columns; a minus sign means descending.
 ORDERS = {
@@ -30,14 +32,23 @@ def data_dir(request):
 
 @pytest.fixture(scope="module")
 def results(request, spark, data_dir):
-    """The selected jobs, run several at a time, since each mostly waits for its planning."""
+    """The selected jobs, run several at a time, since each mostly waits for its planning.
+
+    A job fails if what it writes to a table needs a product or row-wise Python.
+    """
     tests = [test for test in request.session.items if test.module is request.module]
     names = dict.fromkeys(test.callspec.params["name"] for test in tests)
 
     def run(name):
         return JOBS[name](spark, data_dir).toArrow()
 
-    with ThreadPoolExecutor(4) as pool:
+    def checked_write(table, rows, write=Table._write):
+        plan = rows._jdf.queryExecution().sparkPlan().toString()
+        assert not re.search("NestedLoopJoin|CartesianProduct|EvalPython", plan)
+        return write(table, rows)
+
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        patch.setattr(Table, "_write", checked_write)
         yield {name: pool.submit(run, name) for name in names}
 
 

@@ -1,7 +1,8 @@
 """One nested row per match: its metrics, its engagement, and its end-of-match report.
 
-Lists and maps are collected from aggregates, so they have an entry per type or game minute and
-do not grow with a match's rows.
+Lists and maps are collected from aggregates, so they have an entry per game minute and per distinct
+type, subtype, platform or country. Those are free text: a sender that invents them by the million
+makes its match's document that large.
 """
 
 from __future__ import annotations

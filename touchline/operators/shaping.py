@@ -40,6 +40,12 @@ def stack(*parts: DataFrame) -> DataFrame:
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), parts)
 
 
+def last_revision(rows: DataFrame, key: Sequence[str], revision: str) -> DataFrame:
+    """For each key, the row with the greatest value in the column ``revision``."""
+    last = F.max_by(F.struct(*rows.columns), revision).alias("last")
+    return rows.groupBy(*key).agg(last).select("last.*")
+
+
 def percent_of(amount: str, *keys: str) -> Column:
     """An aggregated amount as a percentage of its total per key; null if that total is 0."""
     return F.try_divide(F.col(amount) * 100.0, F.sum(amount).over(Window.partitionBy(*keys)))

@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.operators import failures, matches, rollups, validation
-from touchline.operators.shaping import stack
 from touchline.sources import layouts, topics
-from touchline.sources.fanout import cached, side_by_side, spread
+from touchline.sources.fanout import spread
 from touchline.sources.inputs import read_table, stream_table
 from touchline.sources.store import Store
 from touchline.sources.topics import ExportedTopics
 from touchline.streaming import consumers, front_door
 from touchline.streaming.jobs import CATCH_UP, Pace, run, run_one_batch
-from touchline.streaming.rollups import read_api_hourly
+from touchline.streaming.rollups import API_HOURLY
 from touchline.views import reconciled_views
 
 
@@ -55,19 +53,21 @@ def validate_engagements(
 ) -> DataFrame:
     """Show why each posted viewer action is rejected, or how it is repaired.
 
-    The two kinds are written to the tables ``valid_elements`` and ``rejected_elements``.
+    The two kinds are written in one pass, to a folder each under ``checked_elements``.
     """
-    store = Store(spark, out_dir)
-    verdict = ("request_id", "element_index", "error_field", "error_message")
+    checked = _checked_actions(spark, data_dir)
+    is_valid = F.col("error_message").isNull()
     identity = ("event_id", "match_id", "user_id", "session_id", "engagement_type")
     repaired = ("related_game_event_id", "game_minute", "device_type", "ts")
-    shown = _checked_actions(spark, data_dir).select(*verdict, *identity, *repaired)
-    with cached(shown):
-        return stack(*side_by_side(
-            spark,
-            partial(store.save, "valid_elements", validation.valid(shown)),
-            partial(store.save, "rejected_elements", validation.rejected(shown).select(*verdict)),
-        ))
+    elements = checked.where(is_valid | F.col("error_field").isNotNull()).select(
+        "request_id",
+        "element_index",
+        "error_field",
+        "error_message",
+        *(F.when(is_valid, F.col(name)).alias(name) for name in (*identity, *repaired)),
+        F.when(is_valid, "valid").otherwise("rejected").alias("verdict"),
+    )
+    return Store(spark, out_dir).save_apart("checked_elements", elements, "verdict").drop("verdict")
 
 
 def rejection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,7 +179,7 @@ def logs_to_api_hourly(
     loader = consumers.load_request_log(lines, store)
     run_one_batch(loader)
     run(loader, pace=pace)
-    return read_api_hourly(store).drop("total_request_bytes", "total_response_bytes")
+    return store.table(API_HOURLY).read().drop("total_request_bytes", "total_response_bytes")
 
 
 def match_requests_to_metrics(

@@ -48,7 +48,7 @@ def maintain_api_hourly(
     store = Store(spark, out_dir)
     calls = stream_table(spark, data_dir, "api_events", pace.batch_size)
     run(rollups.maintain_api_hourly(calls, store), pace=pace)
-    return rollups.read_api_hourly(store)
+    return store.table(rollups.API_HOURLY).read()
 
 
 def upsert_active_sessions(
@@ -68,7 +68,7 @@ def track_sessions(
     store = Store(spark, out_dir)
     actions = stream_table(spark, data_dir, "engagement_events", pace.batch_size)
     run(sessions.track_sessions(actions, store), pace=pace)
-    return sessions.read_tracked_sessions(store).select(*SESSION_COLUMNS)
+    return store.table(sessions.TRACKED_SESSIONS).read().select(*SESSION_COLUMNS)
 
 
 def stream_dedupe_engagements(
@@ -124,4 +124,5 @@ def stream_counter_rate(
     store = Store(spark, out_dir)
     samples = stream_table(spark, data_dir, "metric_samples", pace.batch_size)
     run(rates.follow_counter_rates(samples, store), pace=pace)
-    return store.table(rates.COUNTER_RATES).read().where(F.col("eval_at") <= instant(now))
+    current = store.table(rates.COUNTER_RATES).read().drop("revision")
+    return current.where(F.col("eval_at") <= instant(now))

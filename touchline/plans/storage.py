@@ -122,7 +122,7 @@ def _free_files(store: Store) -> None:
 def _holdings(store: Store) -> DataFrame:
     """The stored ``rows`` and derived ``sessions`` of each match."""
     actions = store.table(ENGAGEMENT_EVENTS).read().select("match_id", "ts")
-    tracked = sessions.read_tracked_sessions(store).select("match_id", "joined_at")
+    tracked = store.table(sessions.TRACKED_SESSIONS).read().select("match_id", "joined_at")
     counts = F.count("ts").alias("rows"), F.count("joined_at").alias("sessions")
     return stack(actions, tracked).groupBy("match_id").agg(*counts)
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.times import day_key, month_key
@@ -54,6 +55,9 @@ class Layout:
 
     ``order`` sorts each file, so that filters on its leading columns skip row groups.
     ``lookups`` get Bloom filters. ``optional`` columns are null where a writer has none.
+
+    With ``merge``, a batch appends partial rows instead of rewriting partitions. The function
+    reduces them to one row per key, as they pile up and whenever the table is read.
     """
 
     name: str
@@ -64,6 +68,7 @@ class Layout:
     optional: tuple[str, ...] = ()
     time_to_live: timedelta | None = None
     file_format: str = "parquet"
+    merge: Callable[[DataFrame], DataFrame] | None = None
 
 
 MATCH_EVENTS = Layout(

@@ -45,6 +45,12 @@ class Store:
         table.replace(rows)
         return table.read()
 
+    def save_apart(self, name: str, rows: DataFrame, column: str) -> DataFrame:
+        """Write rows to a new folder, split by the few values of a column, and read them back."""
+        path = f"{self.root}/{name}/{uuid.uuid4().hex}"
+        rows.write.partitionBy(column).parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
     def report(self, name: str, figures: DataFrame) -> None:
         """Save a few figures about a run as JSON, and log them."""
         saved = self.save(name, figures, "json")

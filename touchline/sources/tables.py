@@ -86,10 +86,11 @@ class Table:
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The table as it is now, or some of its partitions."""
-        return self.scan(partitions).select(*self.schema.names)
+        rows, merge = self.scan(partitions).select(*self.schema.names), self.layout.merge
+        return merge(rows) if merge else rows
 
     def scan(self, partitions: Collection[int] | None = None) -> DataFrame:
-        """Like :meth:`read`, with the partition column, so that filters on it skip folders."""
+        """The rows as stored, with the partition column, so that filters on it skip folders."""
         return self._load(self._latest().select(partitions))
 
     def exists(self) -> bool:
@@ -115,7 +116,7 @@ class Table:
         if piled_up := _crowded(small, _SMALL_WRITES):
             # Another stream that appends to this table may merge them first.
             with suppress(ConcurrentChange):
-                self._rewrite(list(piled_up), combine, None)
+                self._rewrite(list(piled_up), combine or self.layout.merge, None)
         self._commit(self._write(rows), [], batch)
 
     def replace(self, rows: DataFrame) -> None:

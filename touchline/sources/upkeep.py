@@ -1,4 +1,4 @@
-"""Keeping maintained tables current: reading what a batch needs, merges, upserts and expiry."""
+"""Keeping maintained tables current: reading what a batch needs, and expiry."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.fence import fence
 from touchline.functions.times import SECOND, floor_time, instant, last_tick, micros
-from touchline.sources.tables import Batch, Table, Transform
+from touchline.sources.tables import Table
 
 # The most match ids, and stretches of time, that are written into a scan's filter.
 _LISTED_MATCHES = 1000
@@ -57,31 +57,6 @@ def read_matches(table: Table, rows: DataFrame) -> DataFrame:
     return table.read().where(F.col("match_id").isin([row.match_id for row in matches]))
 
 
-def merge(
-    table: Table, rows: DataFrame, key: Sequence[str], combine: Transform, batch: Batch | None
-) -> None:
-    """Fold rows, one per key, into a table that has one row per key.
-
-    ``combine`` reduces several rows of a key to one. A key may move to another partition. Only
-    partitions that hold or receive the rows' keys are rewritten. The rows should be cached.
-    """
-    if not table.partitions():
-        table.append(rows, batch)
-    elif not table.holds(batch):
-        touched = _touched(table, rows, key)
-        table.rewrite(touched, lambda stored: combine(stored.unionByName(rows)), batch)
-
-
-def upsert(table: Table, rows: DataFrame, key: Sequence[str], batch: Batch | None) -> None:
-    """Put rows in place of the stored ones with their keys. The rows should be cached."""
-    if not table.holds(batch):
-        table.rewrite(
-            _touched(table, rows, key),
-            lambda stored: stored.join(rows, list(key), "left_anti").unionByName(rows),
-            batch,
-        )
-
-
 def expire(table: Table, now: datetime) -> None:
     """Take out the rows whose time, cut to seconds, plus the time to live is not after ``now``.
 
@@ -97,8 +72,8 @@ def expire(table: Table, now: datetime) -> None:
         table.rewrite([boundary], lambda stored: stored.where(live))
 
 
-def expire_merged(table: Table, now: datetime, key: Sequence[str], combine: Transform) -> None:
-    """:func:`expire` for a table whose rows are parts, which ``combine`` merges to one per key.
+def expire_merged(table: Table, now: datetime, key: Sequence[str]) -> None:
+    """:func:`expire` for a table whose rows are parts, which its layout merges to one per key.
 
     A key expires by its merged row, and then none of its parts stays, in whatever partition they
     lie. Only partitions with such parts are rewritten, all at once.
@@ -109,16 +84,7 @@ def expire_merged(table: Table, now: datetime, key: Sequence[str], combine: Tran
     old = table.read([day for day in table.partitions() if day <= partitioning.key_at(cutoff)])
     parts = table.scan().join(old.where(~live), list(key), "left_semi")
     if touched := {day for (day,) in parts.select(partitioning.name).distinct().collect()}:
-        table.rewrite(touched, lambda stored: combine(stored).where(live))
-
-
-def _touched(table: Table, rows: DataFrame, key: Sequence[str]) -> set[int]:
-    column = table.layout.partitioning.source
-    times = rows.select(column)
-    if column not in key:
-        stored = read_matches(table, rows).join(rows, list(key), "left_semi")
-        times = times.union(stored.select(column))
-    return set(_spans(table, times, timedelta(0)))
+        table.rewrite(touched, lambda stored: table.layout.merge(stored).where(live))
 
 
 def _spans(table: Table, rows: DataFrame, reach: timedelta) -> dict[int, list[int]]:

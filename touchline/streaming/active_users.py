@@ -18,11 +18,19 @@ from touchline.streaming.jobs import Job
 
 WINDOW = timedelta(minutes=5)
 
+
+def _add_up(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("match_id", "window_start").agg(
+        F.sum("engagements").alias("engagements"), F.sum("active_users").alias("active_users")
+    )
+
+
 ACTIVE_USERS = Layout(
     "active_users",
     "match_id string, window_start timestamp, engagements bigint, active_users bigint",
     by_day("window_start"),
     order=("match_id", "window_start"),
+    merge=_add_up,
 )
 
 _SIGHTINGS = Layout(
@@ -32,8 +40,6 @@ _SIGHTINGS = Layout(
     order=("minute", "match_id"),
 )
 
-_KEY = ["match_id", "window_start"]
-
 
 def follow_active_users(engagements: DataFrame, store: Store) -> Job:
     """Keep ``ACTIVE_USERS`` current with a stream of viewer actions.
@@ -48,8 +54,7 @@ def follow_active_users(engagements: DataFrame, store: Store) -> Job:
         seen = rows.groupBy("match_id", "user_id", floor_time("ts", MINUTE).alias("minute"))
         with cached(seen.agg(F.count("*").alias("engagements"))) as fresh:
             earlier = upkeep.read_near(sightings, fresh, ["match_id", "user_id"], WINDOW)
-            with cached(_gains(fresh, earlier)) as gains:
-                upkeep.merge(windows, gains, _KEY, _add_up, batch)
+            windows.append(_gains(fresh, earlier), batch)
             # Last, so that a batch which is taken again still finds its users new.
             sightings.append(fresh, batch)
 
@@ -71,9 +76,3 @@ def _gains(fresh: DataFrame, earlier: DataFrame) -> DataFrame:
         )
         .where(F.col("engagements").isNotNull())
     )
-
-
-def _add_up(parts: DataFrame) -> DataFrame:
-    return parts.groupBy(*_KEY).agg(
-        F.sum("engagements").alias("engagements"), F.sum("active_users").alias("active_users")
-    )

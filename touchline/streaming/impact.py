@@ -15,12 +15,24 @@ from touchline.sources.store import Store
 from touchline.sources.tables import Batch, Table
 from touchline.streaming.jobs import Job
 
+_EVENT = ["match_id", "event_id", "event_type", "game_minute", "ts"]
+
+
+def _add_up(parts: DataFrame) -> DataFrame:
+    return parts.groupBy(*_EVENT).agg(
+        F.sum("engagement_triggered").alias("engagement_triggered"),
+        F.sum("reactions").alias("reactions"),
+        F.min("first_engagement_at").alias("first_engagement_at"),
+    )
+
+
 EVENT_RESPONSES = Layout(
     "event_responses",
     """match_id string, event_id string, event_type string, game_minute int, ts timestamp,
     engagement_triggered bigint, reactions bigint, first_engagement_at timestamp""",
     by_day("ts"),
     order=("match_id", "ts"),
+    merge=_add_up,
 )
 
 _TALLIES = Layout(
@@ -30,8 +42,6 @@ _TALLIES = Layout(
     order=("ts",),
 )
 
-_EVENT = ["match_id", "event_id", "event_type", "game_minute", "ts"]
-
 
 def correlate_streams(events: DataFrame, engagements: DataFrame, store: Store) -> Job:
     """Keep ``EVENT_RESPONSES`` current with the streams of match events and viewer actions.
@@ -57,8 +67,7 @@ def correlate_streams(events: DataFrame, engagements: DataFrame, store: Store) -
                 response_parts(new_events, near(tallies, arrived)),
                 response_parts(stack(new_events, old_events), new_tallies),
             )
-            with cached(_add_up(parts)) as gains:
-                upkeep.merge(responses, gains, _EVENT, _add_up, batch)
+            responses.append(_add_up(parts), batch)
             # Last, so that a batch which is taken again is not among the earlier actions.
             tallies.append(new_tallies, batch)
 
@@ -67,11 +76,3 @@ def correlate_streams(events: DataFrame, engagements: DataFrame, store: Store) -
         engagements.select("match_id", "game_minute", "ts", "engagement_type"),
     )
     return Job("correlate_streams", both, handle, store)
-
-
-def _add_up(parts: DataFrame) -> DataFrame:
-    return parts.groupBy(*_EVENT).agg(
-        F.sum("engagement_triggered").alias("engagement_triggered"),
-        F.sum("reactions").alias("reactions"),
-        F.min("first_engagement_at").alias("first_engagement_at"),
-    )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from touchline.operators import monitoring
 from touchline.operators.monitoring import SHORT_SPAN
 from touchline.operators.series import increases, instants_reached, select_series
+from touchline.operators.shaping import last_revision
 from touchline.sources import upkeep
 from touchline.sources.fanout import cached
 from touchline.sources.layouts import Layout, by_day
@@ -23,11 +25,14 @@ FLOW_COUNTERS = (
     monitoring.MESSAGES_PRODUCED,
 )
 
+_KEY = ["metric", "eval_at"]
+
 COUNTER_RATES = Layout(
     "counter_rates",
-    "metric string, eval_at timestamp, per_second double, series_count bigint",
+    "metric string, eval_at timestamp, per_second double, series_count bigint, revision bigint",
     by_day("eval_at"),
     order=("metric", "eval_at"),
+    merge=partial(last_revision, key=_KEY, revision="revision"),
 )
 
 _SAMPLES = Layout(
@@ -37,8 +42,6 @@ _SAMPLES = Layout(
     order=("ts",),
 )
 
-_KEY = ["metric", "eval_at"]
-
 
 def follow_counter_rates(
     samples: DataFrame, store: Store, metrics: Sequence[str] = FLOW_COUNTERS
@@ -55,8 +58,8 @@ def follow_counter_rates(
             around = upkeep.read_near(history, fresh, ["metric"], SHORT_SPAN).unionByName(fresh)
             summed = monitoring.summed_rates(increases(around, [SHORT_SPAN], now=None), _KEY)
             touched = instants_reached(fresh, SHORT_SPAN, ["metric"])
-            with cached(summed.join(touched, _KEY, "left_semi")) as changed:
-                upkeep.upsert(rates, changed, _KEY, batch)
+            changed = summed.join(touched, _KEY, "left_semi")
+            rates.append(changed.withColumn("revision", F.lit(batch.number)), batch)
             # Last, so that a batch which is taken again does not meet its own samples.
             history.append(fresh, batch)
 

@@ -6,10 +6,10 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from touchline.operators import requests
 from touchline.operators.rollups import STORED_ROLLUPS, Rollup
+from touchline.operators.shaping import last_revision
 from touchline.sources import upkeep
 from touchline.sources.fanout import cached, side_by_side
 from touchline.sources.layouts import Layout, by_day, by_month
@@ -27,6 +27,8 @@ API_HOURLY = Layout(
     max_response_time bigint, {_BYTES}""",
     by_month("hour_start"),
     order=requests.HOURLY_KEY,
+    # Every revision of a key adds requests.
+    merge=partial(last_revision, key=requests.HOURLY_KEY, revision="request_count"),
 )
 
 _LATENCY_COUNTS = Layout(
@@ -75,14 +77,14 @@ def hourly_writer(store: Store) -> Handler:
     """A handler that brings the hours which a batch of requests touches up to date.
 
     Percentiles cannot be added up. So each batch adds to a table of counts per latency, and its
-    keys are computed afresh from those and appended. :func:`read_api_hourly` takes the newest row.
+    keys are computed afresh from those and appended as a new revision.
     """
     counts, hourly = store.table(_LATENCY_COUNTS), store.table(API_HOURLY)
 
     def write(rows: DataFrame, batch: Batch) -> None:
         with cached(requests.hourly_latency_counts(rows)) as fresh:
             earlier = upkeep.read_near(counts, fresh, ["endpoint", "method"])
-            hourly.append(requests.api_hourly(earlier.unionByName(fresh)), batch, _newest_hours)
+            hourly.append(requests.api_hourly(earlier.unionByName(fresh)), batch)
             # Last, so that a batch which is taken again is not among the earlier counts.
             counts.append(fresh, batch, requests.merge_latency_counts)
 
@@ -94,14 +96,3 @@ def maintain_api_hourly(api_events: DataFrame, store: Store) -> Job:
     needed = ("ts", "endpoint", "method", "status_code", "response_time_ms")
     rows = api_events.select(*needed, "request_size_bytes", "response_size_bytes")
     return Job("maintain_api_hourly", rows, hourly_writer(store), store)
-
-
-def read_api_hourly(store: Store) -> DataFrame:
-    """The hourly request rollup, with one row per hour, endpoint and method."""
-    return _newest_hours(store.table(API_HOURLY).read())
-
-
-def _newest_hours(revisions: DataFrame) -> DataFrame:
-    """Every revision of a key adds requests, so the newest is the one with the most."""
-    newest = F.max_by(F.struct(*revisions.columns), "request_count").alias("newest")
-    return revisions.groupBy(*requests.HOURLY_KEY).agg(newest).select("newest.*")

@@ -15,12 +15,28 @@ from touchline.sources.tables import Batch
 from touchline.streaming.jobs import Job
 from touchline.vocabulary import AWAY, HOME, PHASES
 
+_TALLIES = ("home_score", "away_score", "yellow_cards", "red_cards")
+_IDENTITY = ["match_id", "tally", "event_id"]
+
+
+def _merge_boards(parts: DataFrame) -> DataFrame:
+    phases = F.lit(list(PHASES))
+    furthest = F.max(F.array_position(phases, F.col("phase"))).cast("int")
+    return parts.groupBy("match_id").agg(
+        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _TALLIES),
+        F.get(phases, furthest - 1).alias("phase"),
+        F.max("last_event_at").alias("last_event_at"),
+        F.max("latest_game_minute").alias("latest_game_minute"),
+    )
+
+
 SCOREBOARD = Layout(
     "scoreboard",
     """match_id string, home_score bigint, away_score bigint, yellow_cards bigint,
     red_cards bigint, phase string, last_event_at timestamp, latest_game_minute int""",
     by_month("last_event_at"),
     order=("match_id",),
+    merge=_merge_boards,
 )
 
 _COUNTED_EVENTS = Layout(
@@ -30,9 +46,6 @@ _COUNTED_EVENTS = Layout(
     order=("match_id",),
 )
 
-_TALLIES = ("home_score", "away_score", "yellow_cards", "red_cards")
-_IDENTITY = ["match_id", "tally", "event_id"]
-
 
 def keep_scoreboard(events: DataFrame, store: Store) -> Job:
     """Keep ``SCOREBOARD`` current with a stream of match events.
@@ -45,8 +58,7 @@ def keep_scoreboard(events: DataFrame, store: Store) -> Job:
         with cached(rows):
             known = upkeep.read_matches(counted, rows)
             fresh = _goals_and_cards(rows).join(known, _IDENTITY, "left_anti")
-            with cached(_merge_boards(stack(_sightings(rows), _points(fresh)))) as changes:
-                upkeep.merge(board, changes, ["match_id"], _merge_boards, batch)
+            board.append(_merge_boards(stack(_sightings(rows), _points(fresh))), batch)
             # Last, so that a batch which is taken again still finds its events new.
             counted.append(fresh, batch)
 
@@ -76,14 +88,3 @@ def _sightings(events: DataFrame) -> DataFrame:
         F.col("ts").alias("last_event_at"),
         F.col("game_minute").alias("latest_game_minute"),
     )
-
-
-def _merge_boards(parts: DataFrame) -> DataFrame:
-    phases = F.lit(list(PHASES))
-    furthest = F.max(F.array_position(phases, F.col("phase"))).cast("int")
-    return parts.groupBy("match_id").agg(
-        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _TALLIES),
-        F.get(phases, furthest - 1).alias("phase"),
-        F.max("last_event_at").alias("last_event_at"),
-        F.max("latest_game_minute").alias("latest_game_minute"),
-    )

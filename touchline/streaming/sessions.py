@@ -1,7 +1,7 @@
 """Session tables that a batch only appends to, so that it costs what it holds.
 
 Each batch is reduced to one row per session. Rows of different batches are merged as they pile up,
-and the readers here merge the rest, so they see one row per session after every batch.
+and readers merge the rest, so they see one row per session after every batch.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from touchline.operators import sessions
-from touchline.operators.sessions import SESSION_KEY, latest_sessions, merge_tracked_sessions
+from touchline.operators.sessions import SESSION_KEY, latest_sessions
 from touchline.sources import upkeep
 from touchline.sources.layouts import ACTIVE_SESSIONS
 from touchline.sources.store import Store
@@ -23,6 +23,7 @@ TRACKED_SESSIONS = replace(
     ACTIVE_SESSIONS,
     name="tracked_sessions",
     schema=f"{ACTIVE_SESSIONS.schema}, last_leave_at timestamp, last_entry_at timestamp",
+    merge=sessions.merge_tracked_sessions,
 )
 
 
@@ -44,23 +45,17 @@ def session_tracker(store: Store) -> Handler:
     """A handler that adds what a batch of viewer actions shows to ``TRACKED_SESSIONS``."""
 
     def write(engagements: DataFrame, batch: Batch) -> None:
-        parts = sessions.track_sessions(engagements)
-        store.table(TRACKED_SESSIONS).append(parts, batch, merge_tracked_sessions)
+        store.table(TRACKED_SESSIONS).append(sessions.track_sessions(engagements), batch)
 
     return write
 
 
 def track_sessions(engagements: DataFrame, store: Store) -> Job:
-    """Derive sessions from a stream of actions; read them with :func:`read_tracked_sessions`."""
+    """Derive ``TRACKED_SESSIONS`` from a stream of viewer actions."""
     unused = ("event_id", "related_game_event_id", "game_minute", "content", "metadata")
     return Job("track_sessions", engagements.drop(*unused), session_tracker(store), store)
 
 
-def read_tracked_sessions(store: Store) -> DataFrame:
-    """The derived sessions, each whole."""
-    return merge_tracked_sessions(store.table(TRACKED_SESSIONS).read())
-
-
 def expire_tracked_sessions(store: Store, now: datetime) -> None:
     """Take out every part of the sessions that joined too long ago, whatever they did later."""
-    upkeep.expire_merged(store.table(TRACKED_SESSIONS), now, SESSION_KEY, merge_tracked_sessions)
+    upkeep.expire_merged(store.table(TRACKED_SESSIONS), now, SESSION_KEY)
