@@ -92,16 +92,17 @@ def responding_users(events: DataFrame, engagements: DataFrame) -> DataFrame:
     same time count as one, and each such coverage is a bit of a mask. An active user thus meets one
     row for up to 64 of them, and users with equal masks are counted before the bits are read.
     """
-    spans = _spans(events)
-    digests = [F.bit_xor(F.xxhash64(F.lit(seed), "after", "before")) for seed in (0, 1)]
+    own = Window.partitionBy(*_EVENT_GROUP)
+    digests = [F.bit_xor(F.xxhash64(F.lit(seed), "after", "before")).over(own) for seed in (0, 1)]
     number = F.dense_rank().over(Window.partitionBy(*_MINUTE).orderBy("coverage")) - 1
-    types = (
-        spans.groupBy(*_EVENT_GROUP)
-        .agg(F.array(*digests).alias("coverage"))
+    spans = (
+        _spans(events)
+        .repartition(*_MINUTE)
+        .withColumn("coverage", F.array(*digests))
         .withColumns({"word": F.floor(number / _MASK_BITS), "bit": number % _MASK_BITS})
     )
     covers = (
-        _window_edges(spans.join(types, _EVENT_GROUP), "word", "bit")
+        _window_edges(spans, "word", "bit")
         .groupBy(*_SLOT, "event_minute", "word")
         .agg(F.collect_set(F.struct("ts", "opens", "bit")).alias("edges"))
     )
@@ -127,6 +128,7 @@ def responding_users(events: DataFrame, engagements: DataFrame) -> DataFrame:
         .groupBy(*_MINUTE, "word", "bit")
         .agg(F.sum("count").alias("users"))
     )
+    types = spans.select(*_EVENT_GROUP, "word", "bit").distinct()
     return types.join(users, [*_MINUTE, "word", "bit"]).select(*_EVENT_GROUP, "users")
 
 
