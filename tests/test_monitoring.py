@@ -84,16 +84,30 @@ def test_an_alert_needs_its_whole_hold_and_runs_across_midnight(spark):
     midnight = -20 * 3600
     breaching = [*range(midnight - 30, midnight + 31, 15), *range(-45, 1, 15)]
     readings = spark.createDataFrame(
-        [(at(second), 2.0 if second == midnight else 1.0) for second in breaching],
-        "eval_at timestamp, value double",
+        [("Busy", at(second), 2.0 if second == midnight else 1.0) for second in breaching],
+        "alert string, eval_at timestamp, value double",
     )
-    rule = alerts.Rule("Busy", lambda *_: readings, threshold=0.5, hold=MINUTE)
+    rule = alerts.Rule("Busy", "jobs_total", alerts.worst_series, threshold=0.5, hold=MINUTE)
     assert_rows(
-        alerts.sustained_alerts(readings, NOW, [rule]),
+        alerts.fired(readings, [rule]),
         [("Busy", at(midnight - 30), at(midnight + 30), at(midnight + 30), 2.0)],
     )
 
 
+def test_two_rules_read_one_counter_by_different_labels(spark):
+    samples = frame(spark, "metric_samples", "metric labels ts sample_value", *(
+        ("jobs_total", f'{{"status": "{status}"}}', at(second), pace * (second + 1000.0))
+        for status, pace in (("200", 3), ("503", 1))
+        for second in range(-300, 1, 15)
+    ))
+    rules = [
+        alerts.Rule("Failing", "jobs_total", alerts.server_error_share, 0.0, MINUTE, by="status"),
+        alerts.Rule("Busy", "jobs_total", alerts.worst_series, 0.0, MINUTE),
+    ]
+    latest = alerts.readings(samples, NOW, rules).where(F.col("eval_at") == NOW)
+    assert_rows(latest.select("alert", "value"), [("Failing", 0.25), ("Busy", 900.0)])
+
+
 @pytest.fixture(scope="module", params=["sample_dir", "awkward_dir"])
 def refreshed(request, spark, tmp_path_factory):
     data_dir, out_dir = request.getfixturevalue(request.param), tmp_path_factory.mktemp("boards")

@@ -61,6 +61,14 @@ def test_filters_and_column_choices_reach_the_scan(
     assert unread is None or not any(unread in line for line in schemas)
 
 
+@pytest.mark.parametrize("name", ["counter_rate", "histogram_quantile", "sustained_alerts"])
+def test_all_windows_over_a_series_share_one_shuffle(spark, sample_dir, plan_of, name):
+    plan = plan_of(JOBS[name](spark, sample_dir))
+    assert plan.count("hashpartitioning(series#") == 1
+    # One scan lists the series, the other reads their samples.
+    assert plan.count("ReadSchema") == 2
+
+
 # The table whose rows a link may lead to or come from, whatever their match.
 LINKED_ACROSS_MATCHES = {
     "attributed_engagement": "engagement_events",

@@ -6,80 +6,111 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.labels import in_status_class
 from touchline.functions.times import DAY, last_tick
 from touchline.operators.monitoring import LONG_SPAN, PRODUCE_ERRORS, REQUEST_SECONDS, REQUESTS
-from touchline.operators.series import SCRAPE_INTERVAL, bucket_quantiles, increases, select_series
-from touchline.operators.shaping import stack
+from touchline.operators.series import (
+    SCRAPE_INTERVAL,
+    as_histograms,
+    bucket_quantile,
+    increases,
+    select_series,
+)
 
 
 @dataclass(frozen=True)
 class Rule:
-    """An alert. ``measure`` gives a ``value`` per ``eval_at``; above ``threshold`` is a breach."""
+    """An alert on the five-minute increases of a counter. Above ``threshold`` is a breach.
+
+    ``measure`` aggregates the rows of one instant. There is one for each ``label_value`` of the
+    label ``by``, with the sum of its series' increases as ``observed`` and the ``greatest`` of them.
+    """
 
     name: str
-    measure: Callable[[DataFrame, datetime], DataFrame]
+    metric: str
+    measure: Callable[[], Column]
     threshold: float
     hold: timedelta
+    by: str | None = None
 
 
-def server_error_share(samples: DataFrame, now: datetime) -> DataFrame:
-    """The share of the last five minutes' requests that got a server error."""
-    failed = F.when(in_status_class(F.col("status"), "5"), F.col("increase"))
-    requests = increases(select_series(samples, [REQUESTS], ["status"]), [LONG_SPAN], now)
-    share = F.try_divide(F.sum(failed), F.sum("increase"))
-    return requests.groupBy("eval_at").agg(share.alias("value"))
+def server_error_share() -> Column:
+    """The share of the requests, counted by status, that got a server error."""
+    failed = F.when(in_status_class(F.col("label_value"), "5"), F.col("observed"))
+    return F.try_divide(F.sum(failed), F.sum("observed"))
 
 
-def p95_latency(samples: DataFrame, now: datetime) -> DataFrame:
-    """The 95th percentile, in seconds, of the last five minutes' requests."""
-    series = select_series(samples, [f"{REQUEST_SECONDS}_bucket"], ["le"])
-    buckets = increases(series, [LONG_SPAN], now).groupBy("eval_at", "le")
-    buckets = buckets.agg(F.sum("increase").alias("observed"))
-    return bucket_quantiles(buckets, ["eval_at"], {"value": 0.95})
+def p95() -> Column:
+    """The 95th percentile of a histogram, counted by upper bound."""
+    return bucket_quantile(0.95)
 
 
-def worst_producer_errors(samples: DataFrame, now: datetime) -> DataFrame:
-    """The most errors that any one producer had in the last five minutes."""
-    errors = increases(select_series(samples, [PRODUCE_ERRORS]), [LONG_SPAN], now)
-    return errors.groupBy("eval_at").agg(F.max("increase").alias("value"))
+def worst_series() -> Column:
+    """The most that any one series grew."""
+    return F.max("greatest")
 
 
 RULES = (
-    Rule("HighErrorRate", server_error_share, 0.01, timedelta(minutes=5)),
-    Rule("HighLatency", p95_latency, 0.5, timedelta(minutes=5)),
-    Rule("ProducerErrors", worst_producer_errors, 0.0, timedelta(minutes=1)),
+    Rule("HighErrorRate", REQUESTS, server_error_share, 0.01, timedelta(minutes=5), by="status"),
+    Rule("HighLatency", f"{REQUEST_SECONDS}_bucket", p95, 0.5, timedelta(minutes=5), by="le"),
+    Rule("ProducerErrors", PRODUCE_ERRORS, worst_series, 0.0, timedelta(minutes=1)),
 )
 
 
 def sustained_alerts(samples: DataFrame, now: datetime, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """One row per unbroken run of breaches that outlasted its rule's hold.
+    """One row per unbroken run of breaches that outlasted its rule's hold."""
+    return fired(readings(samples, now, rules), rules)
+
+
+def readings(samples: DataFrame, now: datetime, rules: Sequence[Rule]) -> DataFrame:
+    """The ``value`` of each ``alert`` at each ``eval_at``. All rules share one pass."""
+    labels = sorted({rule.by for rule in rules if rule.by})
+    series = select_series(samples, [rule.metric for rule in rules], labels)
+
+    def reader(rule: Rule) -> Column:
+        label_value = F.col(rule.by) if rule.by else F.lit("")
+        entry = F.struct(F.lit(rule.name).alias("alert"), label_value.alias("label_value"))
+        return F.when(F.col("metric") == rule.metric, entry)
+
+    instant = ["alert", "eval_at"]
+    totals = (
+        increases(series, [LONG_SPAN], now)
+        .select("eval_at", "increase", F.inline(F.array_compact(F.array(*map(reader, rules)))))
+        .groupBy(*instant, "label_value")
+        .agg(F.sum("increase").alias("observed"), F.max("increase").alias("greatest"))
+    )
+    value = _of_rule(rules, lambda rule: rule.measure()).alias("value")
+    return as_histograms(totals, instant, F.col("label_value")).groupBy(*instant).agg(value)
+
+
+def fired(values: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The runs of breaches among :func:`readings` that outlasted their rule's hold.
 
     Runs are found within each day and then joined across midnight, so only runs, not instants,
     meet in a window over a rule's whole history.
     """
-    breaches = stack(*(
-        rule.measure(samples, now)
-        .where(F.col("value") > rule.threshold)
-        .select(
-            F.lit(rule.name).alias("alert"),
-            F.lit(rule.hold).alias("hold"),
-            last_tick("eval_at", DAY).alias("day"),
-            F.col("eval_at").alias("active_at"),
-            F.col("eval_at").alias("last_breach_at"),
-            F.col("value").alias("peak_value"),
-        )
-        for rule in rules
-    ))
+    breaches = values.where(F.col("value") > _of_rule(rules, lambda rule: rule.threshold)).select(
+        "alert",
+        _of_rule(rules, lambda rule: rule.hold).alias("hold"),
+        last_tick("eval_at", DAY).alias("day"),
+        F.col("eval_at").alias("active_at"),
+        F.col("eval_at").alias("last_breach_at"),
+        F.col("value").alias("peak_value"),
+    )
     runs = _join_adjacent(_join_adjacent(breaches, ["alert", "hold", "day"]), ["alert", "hold"])
     fired_at = (F.col("active_at") + F.col("hold")).alias("fired_at")
     runs = runs.select("alert", "active_at", fired_at, "last_breach_at", "peak_value")
     return runs.where("fired_at <= last_breach_at")
 
 
+def _of_rule(rules: Sequence[Rule], part: Callable[[Rule], object]) -> Column:
+    """Some part of the rule that the column ``alert`` names."""
+    return F.coalesce(*(F.when(F.col("alert") == rule.name, F.lit(part(rule))) for rule in rules))
+
+
 def _join_adjacent(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
     in_order = Window.partitionBy(*keys).orderBy("active_at")
     after_gap = F.col("active_at") > F.lag("last_breach_at").over(in_order) + SCRAPE_INTERVAL

@@ -142,38 +142,47 @@ def bucket_quantiles(
 ) -> DataFrame:
     """Quantiles per key from cumulative buckets: rows of the keys, ``le`` and ``observed``.
 
-    Counts are first raised so that they never fall as the bound rises. A quantile is interpolated
-    in the first bucket that reaches its rank; in the '+Inf' bucket it is the greatest finite
-    bound. A key without that bucket has no row, and one without observations has nulls.
+    A key without the '+Inf' bucket has no row, and one without observations has nulls.
+    """
+    quantiles = (bucket_quantile(level).alias(name) for name, level in levels.items())
+    return (
+        as_histograms(buckets, keys, F.col("le"))
+        .groupBy(*keys)
+        .agg(F.max("bound").alias("bound"), *quantiles)
+        .where(F.col("bound") == INFINITY)
+        .drop("bound")
+    )
+
+
+def as_histograms(buckets: DataFrame, keys: Sequence[str], le: Column) -> DataFrame:
+    """Add each bucket's ``bound``, the count ``reached`` there, and its histogram's ``total``.
+
+    Counts are raised so that they never fall as the bound rises. Rows whose bound is unreadable
+    stay, but count for nothing.
     """
-    bound, reached = F.col("bound"), F.col("reached")
     histogram = Window.partitionBy(*keys)
-    raised = (
-        buckets.withColumn("bound", bucket_bound(F.col("le")))
-        .where(bound.isNotNull())
-        .withColumn("reached", F.max("observed").over(histogram.orderBy("bound")))
-        .withColumn("total", F.max("observed").over(histogram))
+    most = F.max(F.when(F.col("bound").isNotNull(), F.col("observed")))
+    return buckets.withColumn("bound", bucket_bound(le)).withColumns(
+        {"reached": most.over(histogram.orderBy("bound")), "total": most.over(histogram)}
     )
-    top_bound = F.max(F.when(bound < INFINITY, bound))
-
-    def quantile(level: Column | float) -> Column:
-        rank = F.col("total") * level
-        holds_rank = reached >= rank * (1 - _RANK_SLACK)
-        upper, upper_count = (F.min(F.when(holds_rank, c)) for c in (bound, reached))
-        lower, lower_count = (
-            F.coalesce(F.max(F.when(~holds_rank, c)), F.lit(0.0)) for c in (bound, reached)
-        )
-        beyond_rank = F.greatest(upper_count - F.max(rank), F.lit(0.0))
-        inside = upper - (upper - lower) * F.try_divide(beyond_rank, upper_count - lower_count)
-        value = F.when(upper == INFINITY, top_bound).otherwise(inside)
-        return F.when(F.max("total") > 0, value)
 
-    return (
-        raised.groupBy(*keys)
-        .agg(F.max(bound).alias("bound"), *(quantile(q).alias(name) for name, q in levels.items()))
-        .where(bound == INFINITY)
-        .drop("bound")
+
+def bucket_quantile(level: Column | float) -> Column:
+    """An aggregate over one of :func:`as_histograms`: null without observations or '+Inf' bucket.
+
+    The quantile is interpolated in the first bucket that reaches its rank; in the '+Inf' bucket it
+    is the greatest finite bound.
+    """
+    bound, reached, rank = F.col("bound"), F.col("reached"), F.col("total") * level
+    holds_rank = reached >= rank * (1 - _RANK_SLACK)
+    upper, upper_count = (F.min(F.when(holds_rank, c)) for c in (bound, reached))
+    lower, lower_count = (
+        F.coalesce(F.max(F.when(~holds_rank, c)), F.lit(0.0)) for c in (bound, reached)
     )
+    beyond_rank = F.greatest(upper_count - F.max(rank), F.lit(0.0))
+    inside = upper - (upper - lower) * F.try_divide(beyond_rank, upper_count - lower_count)
+    value = F.when(upper == INFINITY, F.max(F.when(bound < INFINITY, bound))).otherwise(inside)
+    return F.when((F.max("total") > 0) & (F.max(bound) == INFINITY), value)
 
 
 def _identified(rows: DataFrame) -> DataFrame:
@@ -194,16 +203,15 @@ def _gain(in_order: WindowSpec, value: str) -> Column:
     return F.when(now < before, now).otherwise(F.zeroifnull(now - before))
 
 
-def _one_per_tick(series: DataFrame, step: timedelta) -> DataFrame:
-    """The last sample of each series and tick, with a summary of all the tick's samples.
+def _one_per_tick(stretched: DataFrame) -> DataFrame:
+    """The last sample of each tick in a stretch, with a summary of all the tick's samples.
 
     From here on, a series has few rows however densely it was sampled.
     """
-    in_order = Window.partitionBy("series", "_own_tick").orderBy("ts")
+    in_order = Window.partitionBy("series", "_stretch", "_own_tick").orderBy("ts")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        series.withColumn("_own_tick", next_tick("ts", step))
-        .withColumns({
+        stretched.withColumns({
             "_is_last": F.lead("ts").over(in_order).isNull(),
             "_samples": F.row_number().over(in_order),
             "_first_at": F.unix_micros(F.first("ts").over(so_far)),
@@ -219,7 +227,8 @@ def _on_ticks(series: DataFrame, width: int, step: timedelta, now: datetime | No
     """A row per series and ``_tick``; a tick without samples repeats the last, up to ``width``.
 
     A series is cut into stretches of time that are sorted apart, however long its history. Rows
-    that reach into a stretch from the one before are copied to it, without ``_evaluates``.
+    that reach into a stretch from the one before are copied to it, without ``_evaluates``. One
+    shuffle by series and stretch serves every window, here and in the callers.
     """
     length = width * _SPANS_PER_STRETCH
     own, tick = F.col("_own_tick"), F.col("_tick")
@@ -228,9 +237,13 @@ def _on_ticks(series: DataFrame, width: int, step: timedelta, now: datetime | No
     evaluates = F.floor(tick / length) == F.col("_stretch")
     if now is not None:
         evaluates &= tick <= last_tick(instant(now), step)
-    return (
-        _one_per_tick(series, step)
+    stretched = (
+        series.withColumn("_own_tick", next_tick("ts", step))
         .withColumn("_stretch", F.explode(stretches))
+        .repartition("series", "_stretch")
+    )
+    return (
+        _one_per_tick(stretched)
         .withColumns({
             "_entry_gain": _gain(in_order, "_first_value"),
             "_until": F.least(F.lead(own).over(in_order), own + width),
