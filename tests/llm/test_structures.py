@@ -28,7 +28,17 @@ awkward_texts = st.lists(st.text("ab's 1.\n\t\r é▁ ", max_size=25), min_size=
 def test_words_are_split_at_ascii_white_space_only(texts):
     words = Words(pa.array(["skipped", *texts]).slice(1))
     spelled = words.phrases(words.offsets[:-1], words.counts).to_pylist()
-    assert [[word.decode() for word in text] for text in spelled] == list(map(words_of, texts))
+    assert [text.decode() for text in spelled] == [" ".join(words_of(text)) for text in texts]
+    assert words.counts.tolist() == [len(words_of(text)) for text in texts]
+
+
+@examples
+@given(awkward_texts)
+def test_a_word_has_one_fingerprint_whatever_follows_it(texts):
+    spelled = [word for text in texts for word in words_of(text)]
+    alone = [Words(pa.array([word])).fingerprints().item() for word in spelled]
+    assert Words(pa.array(texts)).fingerprints().tolist() == alone
+    assert len(set(alone)) >= len({word for word in spelled if len(word.encode()) <= 16})
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])

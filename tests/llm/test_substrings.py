@@ -37,5 +37,11 @@ def test_documents_keep_their_columns_and_layout(spark):
     assert sorted(cut.collect()) == [(*row, "extra") for row in expected]
 
 
+def test_words_with_one_fingerprint_are_still_told_apart(spark):
+    one, other = (f"beginning{middle}endingending " * 20 for middle in "xy")
+    cut = remove_repeats(documents(spark, [one, other, other]))
+    assert sorted(cut.select("doc_id", "n_removed").collect()) == [(0, 0), (1, 0), (2, 20)]
+
+
 def test_no_documents(spark):
     assert remove_repeats(documents(spark, [])).collect() == []

@@ -88,6 +88,6 @@ def fit_quality_model(
         .toArrow()
         .sort_by("doc_id")
     )
-    features, _ = ragged.from_binary(ragged.whole(examples["features"]), np.float64)
+    features, _ = ragged.from_binary(examples["features"], np.float64)
     features = features.reshape(-1, random_indexing.FEATURES)
     return QualityModel(contexts, network.fit(features, examples["label"].to_numpy()))

@@ -59,8 +59,11 @@ def to_binary(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
-def from_binary(column: pa.Array, dtype=np.uint8) -> tuple[np.ndarray, np.ndarray]:
+def from_binary(
+    column: pa.Array | pa.ChunkedArray, dtype=np.uint8
+) -> tuple[np.ndarray, np.ndarray]:
     """The values and offsets of a string or binary column without nulls."""
+    column = whole(column)
     _, bounds, data = column.buffers()
     width = np.int64 if column.type in (pa.large_binary(), pa.large_string()) else np.int32
     offsets = np.frombuffer(bounds or bytes(8), width)[column.offset :][: len(column) + 1]

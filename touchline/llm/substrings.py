@@ -1,10 +1,10 @@
 """Removing passages that an earlier document already has, with an FM-index per shard.
 
 Streaming every document past every shard would take quadratic time, so shards are cut by content.
-A window's anchor is the least hash among the shorter runs of words inside it, and equal windows
-have equal anchors. The passages around an anchor that two documents share go to that anchor's
-shard. There they are indexed, and searched word for word for matches with earlier documents.
-Hashes only decide where a passage goes, so a collision cannot remove a word.
+Equal windows have equal anchors (see :mod:`~touchline.llm.anchors`), and the passages around an
+anchor that two documents share go to that anchor's shard. There they are indexed, and searched word
+for word for matches with earlier documents. Hashes only decide where a passage goes, so a collision
+cannot remove a word.
 """
 
 from __future__ import annotations
@@ -13,12 +13,12 @@ import math
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchline.llm import ragged
+from touchline.llm.anchors import STRETCH, shared_stretches
 from touchline.llm.fm_index import FMIndex
 from touchline.llm.frames import (
     Workspace,
@@ -29,14 +29,13 @@ from touchline.llm.frames import (
     texts_of,
 )
 from touchline.llm.tasks import map_groups, map_texts
-from touchline.llm.words import Words
+from touchline.llm.words import Words, hash_each
 
 WINDOW_WORDS = 13
 
 # About half a million words, which a task indexes in some 50 MB.
 PASSAGES_PER_SHARD = 32_768
 
-_WINDOWS_PER_PASSAGE = 32
 _CUT_COLUMNS = "text string, n_words long, n_removed long, spans array<struct<start:long,end:long>>"
 
 
@@ -78,73 +77,39 @@ def without_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     return cut.select("row.*", "text").select(*(f"`{name}`" for name in docs.columns))
 
 
-def _windows(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each window its text, its first word and its anchor."""
-    run = max(1, window // 2)
-    hashes = words.run_hashes(run).view(np.int64)
-    anchors = hashes.copy()
-    for step in range(1, window - run + 1):
-        np.minimum(anchors[:-step], hashes[step:], out=anchors[:-step])
-    counts = np.maximum(words.counts - window + 1, 0)
-    firsts = ragged.ranges(words.offsets[:-1], counts)
-    return ragged.owners(counts), firsts, anchors[firsts]
-
-
 def _shared_passages(
     texts: DataFrame, window: int, per_shard: int, workspace: Workspace
 ) -> DataFrame:
     """``shard``, ``doc_id``, ``position`` and ``passage`` around every anchor of two documents."""
-
-    def anchored(batch: pa.RecordBatch) -> dict:
-        text, _, anchors = _windows(Words(batch["text"]), window)
-        runs = ragged.run_starts(text, anchors)
-        offsets = np.searchsorted(text[runs], np.arange(batch.num_rows + 1))
-        return {"doc_id": batch["doc_id"], "anchors": ragged.to_lists(anchors[runs], offsets)}
-
-    anchors = workspace.save(map_texts(texts, anchored, "doc_id long, anchors array<long>"))
-    uses = anchors.select("doc_id", F.explode("anchors").alias("anchor"))
-    shared = workspace.save(
-        uses.groupBy("anchor")
-        .agg(F.count("*").alias("uses"), (F.min("doc_id") < F.max("doc_id")).alias("shared"))
-        .where("shared")
-    )
-    shards = math.ceil((shared.agg(F.sum("uses")).first()[0] or 1) / per_shard)
-    crowded = F.when(F.col("uses") > per_shard // 2, F.col("anchor"))
-    wanted = workspace.save(
-        uses.join(shared, "anchor")
-        .groupBy("doc_id")
-        .agg(F.collect_set("anchor").alias("shared"), F.collect_set(crowded).alias("crowded"))
-    )
-    workspace.release(anchors, shared)
+    wanted = shared_stretches(texts, window, per_shard // 2, workspace)
+    shards = math.ceil((wanted.agg(F.sum("count")).first()[0] or 1) / per_shard)
     schema = "shard long, doc_id long, position long, passage binary"
-    joined = texts.join(wanted, "doc_id")
-    return workspace.save(map_texts(joined, lambda batch: _passages(batch, window, shards), schema))
+    joined = texts.join(wanted.drop("count"), "doc_id")
+    passages = map_texts(joined, lambda batch: _passages(batch, window, shards), schema)
+    passages = workspace.save(passages)
+    workspace.release(wanted)
+    return passages
 
 
 def _passages(batch: pa.RecordBatch, window: int, shards: int) -> dict:
-    """Join consecutive windows of one shared anchor into passages.
+    """Spell out each stretch as a passage.
 
     A crowded anchor's passages could overfill one index, so its windows go by their own hash.
     """
     words = Words(batch["text"])
-    text, firsts, anchors = _windows(words, window)
-
-    def among(column: str) -> np.ndarray:
-        return pc.is_in(anchors, batch[column].flatten()).to_numpy(zero_copy_only=False)
-
-    chosen = among("shared")
-    text, firsts, anchors = text[chosen], firsts[chosen], anchors[chosen]
-    if (crowded := among("crowded")).any():
-        anchors[crowded] = words.run_hashes(window).view(np.int64)[firsts[crowded]]
-    runs = ragged.run_starts(text, anchors, firsts - np.arange(len(firsts)))
-    into_run = ragged.ranges(np.zeros_like(runs), np.diff(runs, append=len(firsts)))
-    heads = np.flatnonzero(into_run % _WINDOWS_PER_PASSAGE == 0)
-    lengths = np.diff(heads, append=len(firsts)) + window - 1
+    stretches, offsets = ragged.from_binary(batch["stretches"], STRETCH)
+    windows, crowded = stretches["windows"].astype(np.int64), stretches["crowded"]
+    parts = np.where(crowded, windows, 1)
+    stretch, positions = ragged.owners(parts), ragged.ranges(stretches["position"], parts)
+    text, lengths = ragged.owners(np.diff(offsets))[stretch], (windows - parts + window)[stretch]
+    passages = words.phrases(words.offsets[text] + positions, lengths)
+    keys, apart = stretches["anchor"][stretch], np.flatnonzero(crowded[stretch])
+    keys[apart] = hash_each(passages.take(apart))
     return {
-        "shard": anchors[heads] % shards,
-        "doc_id": batch["doc_id"].take(text[heads]),
-        "position": firsts[heads] - words.offsets[text[heads]],
-        "passage": pc.binary_join(words.phrases(firsts[heads], lengths), b" "),
+        "shard": (keys % shards).astype(np.int64),
+        "doc_id": batch["doc_id"].take(text),
+        "position": positions,
+        "passage": passages,
     }
 
 

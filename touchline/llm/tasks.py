@@ -67,6 +67,19 @@ def map_groups(
     return rows.groupBy(*keys).applyInArrow(lambda group: pa.table(work(group)), schema)
 
 
+def map_cogroups(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    work: Callable[[pa.Table, pa.Table], dict],
+    schema: str,
+) -> DataFrame:
+    """Like :func:`map_groups`, with each key's rows of two tables; either may have none."""
+    prepare_workers(left.sparkSession)
+    paired = left.groupBy(key).cogroup(right.groupBy(key))
+    return paired.applyInArrow(lambda one, other: pa.table(work(one, other)), schema)
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Batches:
     """The same rows in runs of about :data:`SLICE_BYTES`; a longer value is never split."""
     for batch in batches:

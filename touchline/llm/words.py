@@ -6,6 +6,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 from touchline.llm import ragged
@@ -23,6 +24,12 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def hash_each(spellings: pa.BinaryArray) -> np.ndarray:
+    """A 64-bit hash of each value, the same in every task."""
+    listed = spellings.to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, listed), np.uint64, len(listed))
+
+
 class Words:
     """All words of some texts, numbered through: text ``t`` has those from ``offsets[t]`` on.
 
@@ -40,10 +47,13 @@ class Words:
         self.offsets = np.searchsorted(self.starts, self.text_bounds)
         self.counts = np.diff(self.offsets)
 
+    def _spelled(self) -> pa.BinaryArray:
+        bounds = ragged.offsets_of(self.ends - self.starts)
+        return ragged.to_binary(self.data[self._in_word], bounds)
+
     @cached_property
     def _encoded(self) -> pa.DictionaryArray:
-        bounds = ragged.offsets_of(self.ends - self.starts)
-        return ragged.to_binary(self.data[self._in_word], bounds).dictionary_encode()
+        return self._spelled().dictionary_encode()
 
     @property
     def vocabulary(self) -> pa.BinaryArray:
@@ -58,12 +68,28 @@ class Words:
     @cached_property
     def vocabulary_hashes(self) -> np.ndarray:
         """A hash of each distinct word, the same in every batch."""
-        spellings = self.vocabulary.to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
-
-    def run_hashes(self, length: int) -> np.ndarray:
-        """For each word, a hash of the ``length`` words from it on, or of the rest of its text."""
-        hashes = self.vocabulary_hashes[self.codes]
+        return hash_each(self.vocabulary)
+
+    def fingerprints(self) -> np.ndarray:
+        """A quick hash of each word, from its length and its first and last eight bytes.
+
+        Long words that differ only in the middle collide, so it may route but not equate them.
+        """
+        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
+        eight_from = np.ndarray(len(self.data) + 1, "<u8", padded, strides=(1,))
+        lengths = (self.ends - self.starts).view(np.uint64)
+        beyond = 64 - 8 * np.minimum(lengths, 8)
+        head = eight_from[self.starts] << beyond
+        tail = eight_from[np.maximum(self.ends - 8, self.starts)] << beyond
+        return mix(mix(head) + tail + lengths)
+
+    def run_hashes(self, length: int, hashes: np.ndarray | None = None) -> np.ndarray:
+        """For each word, a hash of the ``length`` words from it on, or of the rest of its text.
+
+        It is built from the words' ``hashes``, by default those of their whole spelling.
+        """
+        if hashes is None:
+            hashes = self.vocabulary_hashes[self.codes]
         left = np.repeat(self.offsets[1:], self.counts) - np.arange(len(hashes))
         runs = hashes.copy()
         for step in range(1, length):
@@ -71,7 +97,7 @@ class Words:
             runs[:-step] += hashes[step:] * (left[:-step] > step)
         return mix(runs)
 
-    def phrases(self, firsts: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
-        """The words of each given run, as a list."""
-        spelled = self.vocabulary.take(self.codes[ragged.ranges(firsts, lengths)])
-        return pa.ListArray.from_arrays(pa.array(ragged.offsets_of(lengths), pa.int32()), spelled)
+    def phrases(self, firsts: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
+        """The words of each given run, with one space between them."""
+        spelled = self._spelled().take(ragged.ranges(firsts, lengths))
+        return pc.binary_join(ragged.to_lists(spelled, ragged.offsets_of(lengths)), b" ")
