@@ -59,17 +59,29 @@ def kept_words(texts, window):
     return kept
 
 
-def groups_of(texts, shingle, percent):
-    """For each id, its number of shingles and the smallest id that links lead to."""
+def sets_of(texts, shingle):
     sets = {}
     for doc_id, text in texts.items():
         words = [word.encode().lower() for word in words_of(text)]
         sets[doc_id] = set(runs(words, min(shingle, len(words)))) if words else set()
-    group = {doc_id: doc_id for doc_id in texts}
-    for (one, a), (other, b) in combinations(sets.items(), 2):
-        if a and 100 * len(a & b) >= percent * len(a | b):
-            low, high = sorted((group[one], group[other]))
-            group = {doc_id: low if root == high else root for doc_id, root in group.items()}
+    return sets
+
+
+def links_of(sets, percent):
+    """Every pair of ids whose sets are that similar."""
+    return [
+        (one, other)
+        for (one, a), (other, b) in combinations(sets.items(), 2)
+        if a and 100 * len(a & b) >= percent * len(a | b)
+    ]
+
+
+def groups_of(texts, shingle, percent):
+    """For each id, its number of shingles and the smallest id that links lead to."""
+    sets, group = sets_of(texts, shingle), {doc_id: doc_id for doc_id in texts}
+    for one, other in links_of(sets, percent):
+        low, high = sorted((group[one], group[other]))
+        group = {doc_id: low if root == high else root for doc_id, root in group.items()}
     return {doc_id: (len(sets[doc_id]), group[doc_id]) for doc_id in texts}
 
 

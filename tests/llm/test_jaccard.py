@@ -1,11 +1,14 @@
 """Near-duplicate groups, against comparing all pairs."""
 
+from collections import Counter
+
 import pytest
 
-from tests.llm.corpus import ODD_TEXTS, documents, edited, groups_of, prose
+from tests.llm.corpus import ODD_TEXTS, documents, edited, groups_of, links_of, prose, sets_of
 from touchline.llm.components import connected_components
 from touchline.llm.frames import Workspace
 from touchline.llm.jaccard import keep_one_per_group, near_duplicate_groups
+from touchline.llm.link_counts import count_links
 
 
 def made_up_corpus():
@@ -29,6 +32,19 @@ def test_groups_are_those_of_all_pairs(spark, shingle, percent, block):
     assert {row[0]: tuple(row[1:]) for row in rows} == groups_of(texts, shingle, percent)
 
 
+def test_links_are_counted_as_among_all_pairs(spark):
+    texts = made_up_corpus()
+    rows = [*texts.items(), *list(texts.items())[:3], (None, "one")]
+    docs = documents(spark, rows, clashing=["n_links", "digest", "copies"])
+    ends = Counter(end for link in links_of(sets_of(texts, 5), 80) for end in link)
+    expected = [(doc_id, *group, ends[doc_id]) for doc_id, group in groups_of(texts, 5, 80).items()]
+    assert sorted(count_links(docs, block_shingles=4000).collect()) == sorted(expected)
+
+
+def test_no_documents_have_no_links(spark):
+    assert count_links(documents(spark, [])).collect() == []
+
+
 def test_one_document_of_each_group_stays(spark):
     texts = [(5, "a b"), (5, "a b"), (7, "A B"), (None, "a b")]
     texts += [(8, None), (9, None), (6, "c"), (6, "d")]

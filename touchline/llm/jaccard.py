@@ -33,7 +33,7 @@ THRESHOLD = 0.8
 
 # A block's sets take 8 MB. Each counts 256 shingles more, which bounds their number too.
 BLOCK_SHINGLES = 2**20
-_SET_OVERHEAD = 256
+SET_OVERHEAD = 256
 
 
 def near_duplicate_groups(
@@ -49,9 +49,7 @@ def near_duplicate_groups(
     fewer words is one shingle; one without words, or null, has none and links with nothing. Rows
     without an id are left out, and of rows that share one the greatest text counts.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("the threshold must be above 0 and at most 1")
-    ratio, texts = Fraction(threshold).limit_denominator(10**6), one_per_id(texts_of(docs))
+    ratio, texts = as_ratio(threshold), one_per_id(texts_of(docs))
     with Workspace(docs.sparkSession) as workspace:
         sketches = workspace.save(_sketches(texts, shingle, ratio))
         originals = workspace.save(_originals(sketches))
@@ -81,6 +79,13 @@ def keep_one_per_group(
     return docs.join(surplus, docs["doc_id"] == surplus["doc_id"], "anti")
 
 
+def as_ratio(threshold: float) -> Fraction:
+    """A threshold as a ratio of whole numbers, so that a pair that just reaches it does link."""
+    if not 0 < threshold <= 1:
+        raise ValueError("the threshold must be above 0 and at most 1")
+    return Fraction(threshold).limit_denominator(10**6)
+
+
 def _sketches(texts: DataFrame, shingle: int, threshold: Fraction) -> DataFrame:
     def sketch(batch: pa.RecordBatch) -> dict:
         sets = ShingleSets.of(batch["text"], shingle)
@@ -193,7 +198,7 @@ def _remaining_links(
 
     Outsiders fill the first blocks, and a task takes one of those with one block from there on.
     """
-    outside, weight = F.col("component") != F.col("circle"), F.col("n_shingles") + _SET_OVERHEAD
+    outside, weight = F.col("component") != F.col("circle"), F.col("n_shingles") + SET_OVERHEAD
     blocks = circles.groupBy("circle").agg(
         F.ceil(F.sum(weight * outside.cast("long")) / block_shingles).alias("outer"),
         F.ceil(F.sum(weight * (~outside).cast("long")) / block_shingles).alias("inner"),

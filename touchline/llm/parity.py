@@ -65,6 +65,18 @@ class ShingleSets(NamedTuple):
         np.bitwise_xor.at(sketches, word, np.uint64(1) << (self.hashes & 63))
         return sketches.reshape(-1, width)
 
+    def deviations(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each set the shingles, numbered from 0, in which it differs from the majority.
+
+        Two sets differ in as many shingles as their deviations do, and near copies have few.
+        """
+        _, codes, holders = np.unique(self.hashes, return_inverse=True, return_counts=True)
+        numbers, width = np.arange(len(self.sizes) + 1), max(len(holders), 1)
+        usual = numbers[:-1, None] * width + np.flatnonzero(2 * holders > len(self.sizes))
+        held = ragged.owners(self.sizes) * width + codes
+        owner, codes = np.divmod(np.setxor1d(held, usual.ravel(), assume_unique=True), width)
+        return codes, np.searchsorted(owner, numbers)
+
     def banded_segments(self, threshold: Fraction) -> pa.ListArray:
         """For each set a list of its size bands: ``band``, ``tolerance`` and segment ``keys``.
 
@@ -126,3 +138,34 @@ def spanning_links(
                 groups[groups == groups[other]] = groups[row]
                 links.append((row, other))
     return links
+
+
+def linked_weights(
+    sets: ShingleSets,
+    weights: np.ndarray,
+    rows: np.ndarray,
+    columns: np.ndarray,
+    threshold: Fraction,
+) -> np.ndarray:
+    """For each set the total weight of its partners, over the links of rows with later columns."""
+    sizes, sketches, (shared, union) = sets.sizes, sets.folded(), threshold.as_integer_ratio()
+    codes, offsets = sets.deviations()
+    lengths, marked = np.diff(offsets), np.zeros(codes.max(initial=0) + 1, bool)
+    totals = np.zeros(len(sizes), np.int64)
+
+    def near(row: int, others: np.ndarray, distance: np.ndarray) -> np.ndarray:
+        together = sizes[others] + sizes[row]
+        return others[distance * (union + shared) <= together * (union - shared)]
+
+    for row in rows:
+        others, own = columns[columns > row], codes[offsets[row] : offsets[row + 1]]
+        flipped = np.bitwise_count(sketches[others] ^ sketches[row])
+        others = near(row, others, flipped.sum(axis=1, dtype=np.int64))
+        marked[own] = True
+        hits = ragged.offsets_of(marked[codes[ragged.ranges(offsets[others], lengths[others])]])
+        marked[own] = False
+        common = np.diff(hits[ragged.offsets_of(lengths[others])])
+        others = near(row, others, lengths[others] + lengths[row] - 2 * common)
+        totals[row] += weights[others].sum()
+        totals[others] += weights[row]
+    return totals
