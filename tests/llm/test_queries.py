@@ -15,12 +15,20 @@ from touchline.llm.frames import Workspace
 from touchline.llm.sql import statement
 
 
+def stated(name, data_dir):
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
+        return pa.table(connection.sql(statement(name)))
+
+
 @pytest.mark.parametrize("name", ["repeated_passages", "near_duplicates"])
 def test_a_job_matches_its_statement(spark, sample_dir, name):
-    with duckdb.connect() as connection:
-        connection.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
-        expected = pa.table(connection.sql(statement(name)))
-    assert_same(getattr(queries, name)(spark, sample_dir), expected)
+    assert_same(getattr(queries, name)(spark, sample_dir), stated(name, sample_dir))
+
+
+def test_the_counts_behind_the_rules_match_their_statement(spark, sample_dir):
+    counts = queries.rule_verdicts(spark, sample_dir).drop("kept", "failed_rules")
+    assert_same(counts, stated("rule_counts", sample_dir))
 
 
 def test_neighbours_of_the_sample_embeddings_are_recalled(spark, data_root):

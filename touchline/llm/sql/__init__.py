@@ -3,6 +3,6 @@
 from importlib.resources import files
 
 
-def statement(job: str) -> str:
-    """The statement for a function of :mod:`touchline.llm.queries`, over a view ``documents``."""
-    return files(__name__).joinpath(f"{job}.sql").read_text()
+def statement(name: str) -> str:
+    """The statement of that name, over a view ``documents``."""
+    return files(__name__).joinpath(f"{name}.sql").read_text()
