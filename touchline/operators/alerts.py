@@ -26,7 +26,7 @@ class Rule:
     """An alert on the five-minute increases of a counter. Above ``threshold`` is a breach.
 
     ``measure`` aggregates the rows of one instant. There is one for each ``label_value`` of the
-    label ``by``, with the sum of its series' increases as ``observed`` and the ``greatest`` of them.
+    label ``by``, with its series' increases summed as ``observed``, and the ``greatest`` of them.
     """
 
     name: str
