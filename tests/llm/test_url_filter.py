@@ -5,7 +5,7 @@ import pytest
 
 from touchline.llm.link_rank import propagate
 from touchline.llm.queries import URL_RULES
-from touchline.llm.url_filter import judge_pages
+from touchline.llm.url_filter import UrlRule, judge_pages
 
 
 def pages(spark, rows):
@@ -52,6 +52,22 @@ def test_distrust_flows_against_links_and_trust_along_them(spark):
     assert {row.host for row in judged if row.verdict == "block"} == {"farm.test", "listed.test"}
 
 
+def test_listed_hosts_keep_their_side_whatever_the_links_and_the_case(spark):
+    # A made-up web: trusted hosts link to a blocked one, and one of them to many.
+    links = {"a": ["bad"], "b": ["bad"], "watchdog": ["x", "y", "z"]}
+    links |= dict.fromkeys(["bad", "both", "poker", "ruled", "unsure"], [])
+    rows = [
+        (0, f"http://{host}/", "".join(f'<a href="//{target}">' for target in targets))
+        for host, targets in links.items()
+    ]
+    listed = [(host, True) for host in ("a", "b", "WatchDog", "both", "poker")]
+    listed += [(host, False) for host in ("BAD", "x", "y", "z", "both", None)]
+    seeds = spark.createDataFrame([*listed, ("unsure", None)], ["host", "trusted"])
+    judged = judge_pages(pages(spark, rows), [UrlRule("block", "Ruled")], seeds).collect()
+    assert sorted(row.host for row in judged) == sorted(links)
+    assert {row.host for row in judged if row.verdict == "block"} == {"bad", "both", "ruled"}
+
+
 def test_scores_are_those_of_the_power_method(spark):
     draw = np.random.default_rng(0)
     weights = draw.choice([0, 0.25, 1], (30, 30), p=[0.92, 0.03, 0.05])

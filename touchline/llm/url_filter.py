@@ -52,7 +52,9 @@ def judge_pages(
     page is blocked if its host's distrust reaches ``min_distrust`` and exceeds its trust. Hosts are
     blocked seeds if their name has a spam term or rules block most of their pages, and else trusted
     ones if rules allow more of their pages than they block. ``seeds``, with ``host`` and
-    ``trusted``, adds lists of any length.
+    ``trusted``, adds lists of any length, which overrule that; a host on both lists is blocked. No
+    link can clear a blocked seed, nor block a host that is listed as trusted. The case of A to Z
+    does not count in any host.
 
     A url that is null or lacks ``://`` has an empty host and path, and a page without a host is
     blocked. Null HTML has no links. Repeated rows and rows without an id are judged like any other.
@@ -66,12 +68,13 @@ def judge_pages(
                 F.count_if(F.col("ruled.verdict") == "block").alias("blocked"),
             )
         )
-        starts = _seeds(hosts, spam_terms)
-        if seeds is not None:
-            starts = starts.unionByName(seeds.select("host", "trusted"))
+        starts = workspace.save(_seeds(hosts, spam_terms, seeds))
         scores = propagate(workspace.save(host_edges(located, hosts)), starts)
+        settled = starts.where("listed OR NOT trusted").select("host", "trusted")
+        scores = workspace.save(scores.join(settled, "host", "left"), lasting=True)
     distrusted = (F.col("distrust") >= min_distrust) & (F.col("distrust") > F.col("trust"))
-    by_host = F.when(distrusted | (F.col("host") == ""), "block").otherwise("allow")
+    blocked = F.coalesce(~F.col("trusted"), distrusted) | (F.col("host") == "")
+    by_host = F.when(blocked, "block").otherwise("allow")
     scored = located.join(scores, "host", "left").fillna(0.0, ["trust", "distrust"])
     verdict = F.coalesce("ruled.verdict", by_host).alias("verdict")
     return scored.select("page_id", "host", "path", "ruled.rule", verdict, "trust", "distrust")
@@ -97,6 +100,7 @@ def _located(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
     """The pages with ``host``, ``path`` and ``ruled``, the deciding rule's name and verdict."""
     if any(rule.verdict not in ("allow", "block") for rule in rules):
         raise ValueError("a rule must allow or block")
+    rules = [rule._replace(host=rule.host.encode().lower().decode()) for rule in rules]
     url, host, path = F.coalesce("url", F.lit("")), F.col("host"), F.col("path")
     name, rest = (F.regexp_extract(url, "://([^/?#]*)([^?#]*)", group) for group in (1, 2))
     split = pages.select("page_id", "html", _lower_ascii(name).alias("host"), rest.alias("path"))
@@ -110,11 +114,16 @@ def _located(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
     return split.withColumn("ruled", F.coalesce(*fitting, F.lit(None).cast(_RULING)))
 
 
-def _seeds(hosts: DataFrame, spam_terms: Sequence[str]) -> DataFrame:
+def _seeds(hosts: DataFrame, spam_terms: Sequence[str], lists: DataFrame | None) -> DataFrame:
+    """One row for each seed: its ``host``, whether it is ``trusted``, and whether ``listed``."""
     spam = F.exists(F.split("host", "[^a-z]+"), lambda part: part.isin(list(spam_terms)))
     blocked = spam | (2 * F.col("blocked") > F.col("pages"))
     trusted = F.when(blocked, False).when(F.col("allowed") > F.col("blocked"), True)
-    return hosts.select("host", trusted.alias("trusted"))
+    seeds = hosts.select("host", trusted.alias("trusted"), F.lit(False).alias("listed"))
+    if lists is not None:
+        seeds = seeds.union(lists.select(_lower_ascii(F.col("host")), "trusted", F.lit(True)))
+    side = F.min_by("trusted", F.struct(~F.col("listed"), "trusted")).alias("trusted")
+    return seeds.dropna().groupBy("host").agg(side, F.max("listed").alias("listed"))
 
 
 def _lower_ascii(text: Column) -> Column:
