@@ -30,6 +30,17 @@ def test_every_contained_template_is_found(spark):
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan_of(found))
 
 
+def test_the_six_creative_commons_licences_are_told_apart(spark):
+    terms = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+    notices = {}
+    for kind in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND"):
+        name = "-".join(terms[term] for term in kind.split("-"))
+        notices[f"Licensed under CC {kind} 4.0."] = kind
+        notices[f"Under a Creative Commons {name} 4.0 International License."] = kind
+    expected = [(number, f"CC-{kind}-4.0", 1.0) for number, kind in enumerate(notices.values())]
+    assert sorted(scan_licenses(documents(spark, notices)).collect()) == expected
+
+
 def test_own_templates_repeated_rows_and_no_rows(spark):
     templates = [Template("Mine", "do not copy this"), Template("Short", "no")]
     docs = documents(spark, [(1, "Do not copy this!")] * 2 + [(None, "do not copy this")])

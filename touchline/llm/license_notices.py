@@ -31,6 +31,10 @@ NOTICES = (
     Template("CC-BY-4.0", "Creative Commons Attribution 4.0 International License"),
     Template("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
     Template("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International"),
+    Template("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0"),
+    Template("CC-BY-NC-ND-4.0", "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0"),
+    Template("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0"),
+    Template("CC-BY-NC-SA-4.0", "Creative Commons Attribution-NonCommercial-ShareAlike 4.0"),
     Template("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0"),
     Template("CC-BY-ND-4.0", "Creative Commons Attribution-NoDerivatives 4.0 International"),
     Template("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
