@@ -11,6 +11,7 @@ from touchline.llm import packing
 from touchline.llm.token_files import read_token_files, tokens_at, write_token_files
 from touchline.llm.tokens import tokenizer_file
 
+BYTE_LEVEL = "byte_bpe_50k.json"
 TEXTS = dict(enumerate([*ODD_TEXTS, *(" ".join(prose(n, n * 7 % 90)) for n in range(300))], -20))
 ROWS = [*reversed(TEXTS.items()), (5, TEXTS[5]), (6, ""), (None, "no id")]
 
@@ -52,13 +53,13 @@ def test_packing_no_documents(spark):
 
 def test_token_files_give_back_documents_and_single_tokens(spark, tmp_path):
     long = {1000: "words of a long text " * 110_000, 1001: "after it"}
-    folder, vocabulary = str(tmp_path / "tokens"), tokenizer_file("byte_bpe_50k.json")
+    folder, vocabulary = str(tmp_path / "tokens"), tokenizer_file(BYTE_LEVEL)
     docs = documents(spark, [*ROWS, *long.items()], clashing=["start", "ids", "part"])
     write_token_files(docs, folder, vocabulary, end_id=0, shard_tokens=1000)
     # A made-up leftover of a task attempt that was lost.
     (tmp_path / "tokens/shards/000000-0000-lost.dac").write_bytes(b"TLDAC")
 
-    expected, corpus = encoded("byte_bpe_50k.json", 0, TEXTS | long), []
+    expected, corpus = encoded(BYTE_LEVEL, 0, TEXTS | long), []
     rows = sorted(read_token_files(spark, folder).collect())
     assert [(row.doc_id, listed(row.ids)) for row in rows] == sorted(expected.items())
     for row in rows:
@@ -73,6 +74,13 @@ def test_token_files_give_back_documents_and_single_tokens(spark, tmp_path):
         write_token_files(docs, folder, vocabulary, end_id=0)
 
 
+def test_token_files_go_to_a_uri_as_spark_spells_it(spark, tmp_path):
+    folder, texts = f"file:{tmp_path}/my tokens/100%", {1: "some words"}
+    write_token_files(documents(spark, texts.items()), folder, tokenizer_file(BYTE_LEVEL), 0)
+    stored = {row.doc_id: listed(row.ids) for row in read_token_files(spark, folder).collect()}
+    assert stored == encoded(BYTE_LEVEL, 0, texts)
+
+
 def test_token_files_of_no_documents(spark, tmp_path):
-    write_token_files(documents(spark, []), str(tmp_path), tokenizer_file("byte_bpe_50k.json"), 0)
+    write_token_files(documents(spark, []), str(tmp_path), tokenizer_file(BYTE_LEVEL), 0)
     assert read_token_files(spark, str(tmp_path)).collect() == []

@@ -10,9 +10,11 @@ only those of the attempt that Spark accepts reach the manifest, so a lost execu
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Iterator
 from typing import NamedTuple
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -54,7 +56,7 @@ class Shard(NamedTuple):
             "levels": [(level.width, level.count) for level in self.levels],
             "arrays": [(array.dtype.str, len(array)) for array in arrays],
         }).encode()
-        system, path = fs.FileSystem.from_uri(uri)
+        system, path = _file_system(uri)
         with system.open_output_stream(path) as file:
             for part in (MAGIC, len(header).to_bytes(8, "little"), header, *arrays):
                 file.write(part)
@@ -63,7 +65,7 @@ class Shard(NamedTuple):
     @classmethod
     def open(cls, uri: str) -> Shard:
         """A stored shard, still encoded. A file on a mounted disk is mapped, not read."""
-        system, path = fs.FileSystem.from_uri(uri)
+        system, path = _file_system(uri)
         opener = pa.memory_map if system.type_name == "local" else system.open_input_file
         with opener(path) as file:
             image = file.read_buffer()
@@ -167,6 +169,13 @@ def tokens_at(positions: DataFrame, folder: str) -> DataFrame:
     return map_partitions(located, look_up, "position long, doc_id long, token long")
 
 
+def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's way to a file that is named as for Spark: unescaped, and with ``s3a`` for S3."""
+    if not uri.startswith("/"):
+        uri = quote(re.sub(r"\As3a:", "s3:", uri), safe=":/@")
+    return fs.FileSystem.from_uri(uri)
+
+
 def _shards(batches: Batches, tokenizer_path: str, end_id: int, limit: int) -> Iterator[Shard]:
     """Encode a partition, closing a shard whenever it has reached ``limit`` tokens."""
     held, count = [], 0
