@@ -1,5 +1,7 @@
 """N-best segmentation, against listing every path and against the library's decoder."""
 
+import random
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose
+from touchline.llm.lattice import best_paths
 from touchline.llm.segmentation import decode, encode_n_best, model_for
 from touchline.llm.tokens import tokenizer_file
 
@@ -34,6 +37,18 @@ def test_the_best_paths_of_the_whole_lattice(path, n):
         assert len(set(found)) == len(found) and set(found) <= set(every)
 
 
+def test_words_that_share_a_forward_pass_get_the_paths_of_their_own_search(path):
+    # Made-up words of all lengths, with ties, wide characters and some that only bytes can spell.
+    draw, parts = random.Random(0), ["a", "aa", "the", "ing", "-", "=", "é", "日", "𝄞", "▁", "7"]
+    words = ["".join(draw.choices(parts, k=draw.randrange(1, 45))) for _ in range(600)]
+    words += [mark * length for mark in "a-=" for length in range(1, 70)]
+    model = model_for(path)
+    firsts, threes = (model.encode(pa.array(words), n) for n in (1, 3))
+    for word, first, three in zip(words, firsts, threes):
+        alone = [(score, b"".join(ids)) for score, ids in best_paths(model.lattice(f" {word}"), 3)]
+        assert first == alone[:1] and sorted(three) == sorted(alone)
+
+
 def test_every_segmentation_decodes_to_its_text(spark, path):
     texts = dict(enumerate([*ODD_TEXTS, " ".join(prose(0, 50_000))])) | {None: "no id"}
     docs = documents(spark, [*texts.items(), (3, texts[3])], clashing=["rank", "ids", "score"])

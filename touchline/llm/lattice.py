@@ -8,11 +8,18 @@ from __future__ import annotations
 
 from heapq import heappop, heappush
 
+import numpy as np
+
+from touchline.llm import ragged
+
 # An edge is the node that it leaves, its score and its label. Scores are whole numbers, so ties are
 # exact. A lattice lists the edges that arrive at each node, and every node but the first has some.
 Edge = tuple[int, int, bytes]
 Lattice = list[list[Edge]]
 
+# The score of a path that does not exist.
+NO_PATH = -(2**62)
+
 
 def forward_scores(lattice: Lattice) -> list[int]:
     """The score of the best path from the first node to each node."""
@@ -22,6 +29,37 @@ def forward_scores(lattice: Lattice) -> list[int]:
     return best
 
 
+def forward_together(
+    lengths: np.ndarray, starts: np.ndarray, spans: np.ndarray, scores: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The forward pass over many lattices of under 256 steps each, which lie end to end.
+
+    Edge ``e`` covers ``spans[e]`` steps from ``starts[e]`` on, and no score is positive. Gives each
+    lattice's best and second-best score, and which edges lie on the first of :func:`best_paths`.
+    """
+    firsts, owner = ragged.offsets_of(lengths + 1), ragged.owners(lengths)[starts]
+    sources = starts + owner
+    # A lattice has at most one edge of each shape, so those of one shape never meet in a node.
+    shapes = ((sources - firsts[owner]) << 8 | spans).astype(np.uint16)
+    order = np.argsort(shapes, kind="stable")
+    best, second = np.full((2, firsts[-1]), NO_PATH)
+    best[firsts[:-1]], arrival = 0, np.full(firsts[-1], -1)
+    for edges in np.split(order, ragged.run_starts(shapes[order])[1:]):
+        source, score = sources[edges], scores[edges]
+        target = source + spans[edges]
+        reached, held = best[source] + score, best[target]
+        runner_up = np.maximum(np.minimum(reached, held), second[source] + score)
+        second[target] = np.maximum(second[target], runner_up)
+        best[target] = np.maximum(reached, held)
+        arrival[target] = np.where(reached > held, edges, arrival[target])
+    lasts, on_path = firsts[1:] - 1, np.zeros(len(starts), bool)
+    edges = arrival[lasts]
+    while len(edges := edges[edges >= 0]):
+        on_path[edges] = True
+        edges = arrival[sources[edges]]
+    return best[lasts], second[lasts], on_path
+
+
 def best_paths(lattice: Lattice, n: int) -> list[tuple[int, list[bytes]]]:
     """The score and labels of up to ``n`` paths from the first node to the last, best first.
 

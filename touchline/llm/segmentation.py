@@ -20,9 +20,10 @@ from sentencepiece import SentencePieceProcessor
 
 from touchline.llm import ragged
 from touchline.llm.frames import texts_of
-from touchline.llm.lattice import Lattice, best_paths
+from touchline.llm.lattice import NO_PATH, Lattice, best_paths, forward_together
 from touchline.llm.tasks import map_texts, prepare_workers
-from touchline.llm.tokens import ChunkMemory, cut_chunks, join_chunks
+from touchline.llm.tokens import ChunkMemory, cut_chunks, in_order, join_chunks
+from touchline.llm.trie import Trie
 
 # Scores are kept in millionths of a nat.
 _UNIT = 1e-6
@@ -32,7 +33,13 @@ _FALLBACK_PENALTY = 10
 
 # A chunk is remembered as its best score, what its second best loses against it, and its best ids.
 _SUMMARY = np.dtype([("score", "<i8"), ("loss", "<i8")])
-_NO_SECOND = 2**62
+
+# Chunks of up to so many characters take the forward pass together, in lots that stay in cache.
+_SHORT_CHUNK = 64
+_CHUNKS_AT_ONCE = 8192
+
+# Stands for a piece's id where a character is spelled in bytes.
+_IN_BYTES = -1
 
 
 class PieceModel:
@@ -44,30 +51,31 @@ class PieceModel:
 
     def __init__(self, path: str):
         model = SentencePieceProcessor(model_file=path)
-        surfaces, scores, self._byte_ids = [b""] * len(model), {}, {}
+        surfaces, scores, byte_ids = [b""] * len(model), {}, {}
         silent = (model.is_control, model.is_unknown, model.is_unused)
         for number in range(len(model)):
             piece = model.id_to_piece(number)
             if model.is_byte(number):
                 surfaces[number] = bytes.fromhex(piece[3:5])
-                self._byte_ids[surfaces[number][0]] = _packed(number)
+                byte_ids[surfaces[number][0]] = number
             elif not any(spells_nothing(number) for spells_nothing in silent):
                 surfaces[number] = piece.replace("▁", " ").encode()
                 scores[number] = model.get_score(number)
-        if len(self._byte_ids) < 256 or np.diff(cut_chunks(pa.array(surfaces))[1]).max() > 1:
+        if len(byte_ids) < 256 or np.diff(cut_chunks(pa.array(surfaces))[1]).max() > 1:
             raise ValueError(f"{path} must have byte fallback and no piece that spans two words")
         if all(score.is_integer() for score in scores.values()):
             total = sum(1 / rank for rank in range(1, len(scores) + 1))
             scores = {number: -math.log(rank * total) for rank, number in enumerate(scores, 1)}
+        self._byte_ids = np.array([byte_ids[byte] for byte in range(256)], ragged.TOKEN)
         self._byte_score = round((min(scores.values()) - _FALLBACK_PENALTY) / _UNIT)
         self._surfaces = pa.array(surfaces, pa.large_binary())
         pieces = {surfaces[n].decode(): (round(s / _UNIT), _packed(n)) for n, s in scores.items()}
         # A piece's beginnings are listed without a score, so that a lookup knows when to stop.
         self._pieces = {piece[:end]: () for piece in pieces for end in range(1, len(piece))}
         self._pieces |= pieces
-        self._summaries = ChunkMemory(
-            lambda chunks: pa.array(map(self._summary, chunks.to_pylist()), pa.binary())
-        )
+        self._trie = Trie({surfaces[number].decode(): number for number in scores})
+        self._scores = np.array([round(scores.get(n, 0) / _UNIT) for n in range(len(model))])
+        self._summaries = ChunkMemory(self._summarise)
 
     def lattice(self, text: str) -> Lattice:
         """A node at each character boundary, and an edge for each piece that fits there."""
@@ -75,8 +83,8 @@ class PieceModel:
         look_up = self._pieces.get
         for start, character in enumerate(text):
             if not look_up(character):
-                spelled = [self._byte_ids[byte] for byte in character.encode()]
-                edge = (start, self._byte_score * len(spelled), b"".join(spelled))
+                spelled = self._byte_ids[list(character.encode())]
+                edge = (start, self._byte_score * len(spelled), spelled.tobytes())
                 arriving[start + 1].append(edge)
             for end in range(start + 1, len(arriving)):
                 piece = look_up(text[start:end])
@@ -127,9 +135,44 @@ class PieceModel:
             texts.append(str(spelled, "utf-8", "ignore").removeprefix(" "))
         return pa.array(texts, pa.string())
 
+    def _summarise(self, chunks: pa.Array) -> pa.Array:
+        """The summary of each chunk. Long ones are too few to share the steps of a pass."""
+        is_short = pc.utf8_length(chunks).to_numpy() <= _SHORT_CHUNK
+        short, long = np.flatnonzero(is_short), np.flatnonzero(~is_short)
+        lots = [short[at : at + _CHUNKS_AT_ONCE] for at in range(0, len(short), _CHUNKS_AT_ONCE)]
+        together = [self._short_summaries(chunks.take(lot)) for lot in lots]
+        alone = pa.array(map(self._summary, chunks.take(long).to_pylist()), pa.binary())
+        return in_order([*together, alone], [short, long])
+
+    def _short_summaries(self, chunks: pa.Array) -> pa.Array:
+        data, bounds = ragged.from_binary(chunks)
+        first_bytes = np.flatnonzero(data & 0xC0 != 0x80)
+        widths = np.diff(first_bytes, append=len(data))
+        lengths = np.diff(np.searchsorted(first_bytes, bounds))
+        code_points = np.frombuffer(str(data, "utf-8").encode("utf-32-le"), "<u4")
+        starts, spans, _ = matches = self._trie.matches(code_points, lengths)
+        unknown = np.delete(np.arange(len(code_points)), starts[spans == 1])
+        fallbacks = np.broadcast_arrays(unknown, 1, _IN_BYTES)
+        starts, spans, numbers = np.concatenate([matches, fallbacks], axis=1)
+        scores = np.append(self._scores[matches[2]], self._byte_score * widths[unknown])
+        best, second, on_path = forward_together(lengths, starts, spans, scores)
+
+        # Every byte has its fallback id at first; a piece's id takes the place of its first byte.
+        starts, numbers = starts[on_path], numbers[on_path]
+        is_piece, ids = numbers != _IN_BYTES, self._byte_ids[data]
+        heads, spelled = first_bytes[starts[is_piece]], starts[~is_piece]
+        ids[heads] = numbers[is_piece]
+        kept = np.sort(np.append(heads, ragged.ranges(first_bytes[spelled], widths[spelled])))
+        figures = np.rec.fromarrays([best, best - second], _SUMMARY)
+        return pc.binary_join_element_wise(
+            ragged.to_binary(figures, np.arange(len(chunks) + 1)),
+            ragged.to_binary(ids[kept], np.searchsorted(kept, bounds)),
+            b"",
+        )
+
     def _summary(self, chunk: str) -> bytes:
         (score, labels), *second = best_paths(self.lattice(chunk), 2)
-        figures = score, score - second[0][0] if second else _NO_SECOND
+        figures = score, score - (second[0][0] if second else NO_PATH)
         return b"".join([*(each.to_bytes(8, "little", signed=True) for each in figures), *labels])
 
 

@@ -81,7 +81,7 @@ class ChunkMemory:
         unknown = np.delete(np.arange(len(chunks)), places)
         new = chunks.take(unknown)
         learned = pa.record_batch({"chunk": new, "result": self._work_out(new)})
-        results = _in_order([*results.chunks, learned["result"]], [places, unknown])
+        results = in_order([*results.chunks, learned["result"]], [places, unknown])
         if known.get_total_buffer_size() > MEMORY_BYTES:
             self._known = [pa.record_batch({"chunk": chunks, "result": results})]
         elif self._known and len(self._known[-1]) < len(chunks):
@@ -134,7 +134,7 @@ class Encoder:
             places.append(np.flatnonzero(chosen))
             for first in range(0, len(places[-1]), _CHUNKS_PER_CALL):
                 parts.append(encode(chunks.take(places[-1][first : first + _CHUNKS_PER_CALL])))
-        return _in_order(parts, places)
+        return in_order(parts, places)
 
     def _as_one_text(self, words: pa.Array) -> pa.Array:
         """Encode words together, if the vocabulary's marks then show where each begins or ends."""
@@ -160,7 +160,7 @@ def encoder_for(path: str) -> Encoder:
     return Encoder(path)
 
 
-def _in_order(parts: list[pa.Array], places: list[np.ndarray]) -> pa.Array:
+def in_order(parts: list[pa.Array], places: list[np.ndarray]) -> pa.Array:
     """One binary column from parts whose values belong at the given places."""
     places = np.concatenate(places)
     sources = np.empty(len(places), np.int64)
