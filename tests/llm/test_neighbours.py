@@ -31,6 +31,14 @@ def test_recall_with_uneven_lengths_and_a_third_of_copies(spark):
     assert rows == sorted(rows, key=lambda row: (row.query_id, -row.score, row.vec_id))
 
 
+def test_a_huge_group_of_copies_is_not_compared_with_itself(spark):
+    embedding = "if(id = 7, array(-1D, 0D), array(1D, 2D)) AS embedding"
+    vectors = spark.range(200_000).selectExpr("id AS vec_id", embedding)
+    found = nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), 3, tile_rows=1000)
+    expected = [(q, r, r - (q > 0), 5.0) for q in range(0, 200_000, 20) for r in (1, 2, 3)]
+    assert sorted(found.collect()) == expected
+
+
 def test_odd_vectors_take_no_part_and_few_rows_are_all_returned(spark):
     sound = [(0, [1.0, 0.0]), (1, [2.0, 1.0]), (2, [2.0, -1.0]), (3, [-1.0, 0.0]), (3, [-1.0, 0.0])]
     odd = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [9.0, 9.0, 9.0]]

@@ -66,6 +66,7 @@ def nearest_neighbours(
     scan = Hashing.scan(shape.dimensions)
 
     with Workspace(spark) as workspace:
+        rows = workspace.save(_contenders(rows, k))
 
         def search(some: DataFrame, hashing: Hashing) -> DataFrame:
             cells = max(_MIN_CELLS, math.ceil(2 * shape.rows * hashing.tables / tile_rows))
@@ -104,6 +105,16 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return one_per_id(sound, "id", "vector")
 
 
+def _contenders(rows: DataFrame, k: int) -> DataFrame:
+    """Every distinct vector, under the ``k + 1`` smallest of its ids.
+
+    Equal vectors tie for every query, and a query passes over one id at most, so no later copy can
+    be in any result. Spark applies the limit in each task before the shuffle.
+    """
+    place = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+    return rows.withColumn("place", place).where(F.col("place") <= k + 1).drop("place")
+
+
 def _dealt(rows: DataFrame, keys_of: Callable[[np.ndarray], np.ndarray], cells: int) -> DataFrame:
     """Each row once for every ``cell`` in which it has buckets, with those buckets' ``keys``."""
 
