@@ -113,6 +113,11 @@ def test_a_hot_key_is_split_when_it_is_looked_up(spark, settings, plan_of):
     assert "skew=true" in plan_of(joined)
 
 
+def test_gaps_never_join_records_on_their_few_partitions(spark, sample_dir, plan_of):
+    keys = re.findall(r"Left keys \[(\d+)\]", plan_of(JOBS["consumer_gaps"](spark, sample_dir)))
+    assert keys and min(map(int, keys)) > len(("topic", "partition_id"))
+
+
 def test_billions_of_pairs_in_one_minute_are_counted_not_formed(spark):
     def one_minute(count, milliseconds, *columns):
         ts = f"timestamp_millis({int(NOW.timestamp()) * 1000} + {milliseconds}) AS ts"

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from touchline.functions.times import MINUTE, floor_time, millis_between
 from touchline.operators.coverage import first_flushes
 from touchline.operators.ordered import COPIES, copies_where, exact_percentiles, frequencies
-from touchline.operators.shaping import look_up
 from touchline.sources.topics import POSITION
 from touchline.vocabulary import ENGAGEMENTS_ENDPOINT, EVENTS_ENDPOINT
 
@@ -16,6 +15,9 @@ from touchline.vocabulary import ENGAGEMENTS_ENDPOINT, EVENTS_ENDPOINT
 _SUCCESS_CODES = (200, 201, 202)
 _PARTITION = ["topic", "partition_id"]
 
+# A topic has few partitions, so a join on them deals each one's records out in this many shares.
+_SALTS = 256
+
 
 def delivery_report(calls: DataFrame) -> DataFrame:
     """Calls, errors, latency and delivered events per match, as the senders saw them.
@@ -66,8 +68,10 @@ def consumer_gaps(records: DataFrame, flushes: DataFrame) -> DataFrame:
     """
     stored = first_flushes(records, flushes.where(F.col("outcome") == "success"))
     unstored = records.join(stored, list(POSITION), "left_anti")
+    salted = unstored.withColumn("salt", F.pmod(F.hash("record_offset"), _SALTS))
+    every_salt = F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1)))
     return (
-        look_up(unstored, _progress(flushes), _PARTITION, "inner")
+        salted.join(_progress(flushes).withColumn("salt", every_salt), [*_PARTITION, "salt"])
         .where("record_offset <= processed_offset")
         .groupBy(*_PARTITION)
         .agg(
