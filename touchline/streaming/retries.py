@@ -85,19 +85,22 @@ def route_failed_flushes(
 ) -> Job:
     """Follow a stream of flushes, and route the match events that failed ones cover.
 
-    For each batch the records between its offsets are read afresh, and so are all flushes: a record
-    failed at its earliest one, in whatever batch that comes. A record is routed only once.
+    For each batch the records of its failed partitions between its offsets are read afresh, and so
+    are all their flushes: a record failed at its earliest one, in whatever batch that comes. A
+    record is routed only once.
     """
 
     def handle(rows: DataFrame, batch: Batch) -> None:
         errors = rows.where(F.col("outcome") == "error")
-        low, high = errors.agg(F.min("first_offset"), F.max("last_offset")).first()
-        if low is None:
+        extent = F.collect_set("partition_id"), F.min("first_offset"), F.max("last_offset")
+        partitions, low, high = errors.agg(*extent).first()
+        if not partitions:
             return
-        near = F.col("record_offset").between(low, high)
+        affected = F.col("partition_id").isin(partitions)
+        near = affected & F.col("record_offset").between(low, high)
         records, routed = read_records().where(near), router.store.table(ROUTED).read().where(near)
         overlapping = (F.col("last_offset") >= low) & (F.col("first_offset") <= high)
-        known = read_flushes().where(overlapping)
+        known = read_flushes().where(affected & overlapping)
         fresh = failures.failed_positions(records, known).join(routed, list(POSITION), "left_anti")
         # Once cached, Spark knows how few these are, and need not shuffle every message.
         with cached(fresh):
