@@ -15,6 +15,7 @@ from tests.builders import at, deliver, engagement_element, frame, match_message
 from tests.compare import assert_rows, rows, tuples
 from touchline.catalog import JOBS
 from touchline.operators import messages
+from touchline.operators.rollups import BY_TYPE
 from touchline.sources.folders import Folder
 from touchline.sources.layouts import ENGAGEMENT_EVENTS
 from touchline.sources.tables import Batch
@@ -101,6 +102,16 @@ def test_rollups_follow_ingests_before_and_after_a_rebuild(spark, inbox, store):
     assert tuples(JOBS["approx_audience_reach"](spark, store.root), "engagements") == [(3,)]
 
 
+def test_the_rollup_job_runs_on_a_store_that_a_consumer_loads(spark, inbox, store):
+    for offsets in ([0], [1, 2]):
+        deliver(inbox, "topic_records", map(action_record, offsets))
+    JOBS["ingest_engagement_stream"](spark, inbox, out_dir=store.root, pace=Pace(batch_size=1))
+    for out_dir, writes in ((None, 2), (store.root, 1)):
+        listed = JOBS["maintain_engagement_rollups"](spark, store.root, out_dir=out_dir)
+        assert tuples(listed, "engagement_count") == [(3,)] * 3
+        assert store.table(BY_TYPE.layout).partitions().total() == writes
+
+
 @pytest.mark.parametrize("writer", ["engagement_per_minute", "maintain_engagement_rollups"])
 def test_peaks_from_a_stored_rollup_are_exact(spark, inbox, store, writer):
     actions = [{"user_id": str(n), "ts": at(n % 120)} for n in range(20_000)]
@@ -131,6 +142,7 @@ def test_the_hourly_rollup_follows_the_log_run_after_run(spark, awkward_rows, in
         levels = np.percentile(times, [50, 95, 99]).tolist()
         expected.append((*key, len(made), sum(failed), sum(times) / len(made), *levels, max(times)))
     assert_rows(hourly, expected)
+    assert_rows(JOBS["maintain_api_hourly"](spark, store.root).select(hourly.columns), expected)
 
 
 def test_no_part_of_an_expired_session_stays_in_any_file(spark, inbox, store):

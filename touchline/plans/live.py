@@ -13,7 +13,7 @@ from touchline.operators.sessions import SESSION_COLUMNS
 from touchline.operators.shaping import stack
 from touchline.plans import EXPORT_TIME
 from touchline.sources import layouts
-from touchline.sources.inputs import stream_table
+from touchline.sources.inputs import is_exported, stream_table
 from touchline.sources.store import Store
 from touchline.streaming import active_users, dedupe, impact, rates, rollups, scoreboard, sessions
 from touchline.streaming.jobs import CATCH_UP, Pace, run
@@ -22,11 +22,18 @@ from touchline.streaming.jobs import CATCH_UP, Pace, run
 def maintain_engagement_rollups(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep the three engagement rollups current, compact them, and list them together."""
-    store = Store(spark, out_dir)
-    actions = stream_table(spark, data_dir, "engagement_events", pace.batch_size)
-    run(rollups.maintain_engagement_rollups(actions, store), pace=pace)
-    rollups.compact_rollups(store)
+    """Keep the three engagement rollups current, compact them, and list them together.
+
+    In a store that consumers load, the rollups already follow every insert. They are then listed as
+    they are, and compacted first if that store is also the ``out_dir``.
+    """
+    loaded = _loaded_store(spark, data_dir, out_dir, layouts.ENGAGEMENT_EVENTS)
+    store = loaded or Store(spark, out_dir)
+    if not loaded:
+        actions = stream_table(spark, data_dir, "engagement_events", pace.batch_size)
+        run(rollups.maintain_engagement_rollups(actions, store), pace=pace)
+    if out_dir or not loaded:
+        rollups.compact_rollups(store)
     return stack(*(
         rollup.totals(store.table(rollup.layout).read()).select(
             F.lit(rollup.name).alias("rollup_name"),
@@ -44,7 +51,12 @@ def maintain_engagement_rollups(
 def maintain_api_hourly(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep the hourly request rollup current, with true means and percentiles."""
+    """Keep the hourly request rollup current, with true means and percentiles.
+
+    In a store that the request log is loaded into, it already follows every insert and is listed.
+    """
+    if loaded := _loaded_store(spark, data_dir, out_dir, layouts.API_EVENTS):
+        return loaded.table(rollups.API_HOURLY).read()
     store = Store(spark, out_dir)
     calls = stream_table(spark, data_dir, "api_events", pace.batch_size)
     run(rollups.maintain_api_hourly(calls, store), pace=pace)
@@ -126,3 +138,14 @@ def stream_counter_rate(
     run(rates.follow_counter_rates(samples, store), pace=pace)
     current = store.table(rates.COUNTER_RATES).read().drop("revision")
     return current.where(F.col("eval_at") <= instant(now))
+
+
+def _loaded_store(
+    spark: SparkSession, data_dir: str, out_dir: str | None, layout: layouts.Layout
+) -> Store | None:
+    """The data folder as a store, if it maintains that table and no other store is asked for."""
+    elsewhere = (out_dir or data_dir).rstrip("/") != data_dir.rstrip("/")
+    if elsewhere or is_exported(spark, data_dir, layout.name):
+        return None
+    store = Store(spark, data_dir)
+    return store if store.table(layout).exists() else None
