@@ -27,7 +27,8 @@ def texts_of(docs: DataFrame) -> DataFrame:
 def one_per_id(rows: DataFrame, key: str = "doc_id", value: str = "text") -> DataFrame:
     """One row for each id: of several, that with the greatest value. Rows without an id go.
 
-    Only the ids are shuffled, and the rows of those that repeat.
+    Equal values go by the whole row as JSON, so a task that is run again picks the same one. Only
+    the ids are shuffled, and the rows of those that repeat.
     """
     rows = rows.where(F.col(key).isNotNull())
     repeated = rows.groupBy(key).count().where("count > 1").select(key)
@@ -35,7 +36,8 @@ def one_per_id(rows: DataFrame, key: str = "doc_id", value: str = "text") -> Dat
     if not count:
         return rows
     repeated = broadcast_if_small(repeated, count)
-    greatest = F.max_by(F.struct("*"), F.struct(value)).alias("row")
+    whole = F.struct("*")
+    greatest = F.max_by(whole, F.struct(value, F.to_json(whole))).alias("row")
     chosen = rows.join(repeated, key, "semi").groupBy(key).agg(greatest).select("row.*")
     return chosen.unionByName(rows.join(repeated, key, "anti"))
 
