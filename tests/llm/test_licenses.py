@@ -41,6 +41,22 @@ def test_the_six_creative_commons_licences_are_told_apart(spark):
     assert sorted(scan_licenses(documents(spark, notices)).collect()) == expected
 
 
+def test_an_spdx_tag_names_its_licence_and_no_other(spark):
+    tags = {
+        "MIT": "MIT",
+        "Apache-2.0": "Apache-2.0",
+        "BSD-3-Clause": "BSD",
+        "GPL-2.0-only": "GPL-2.0",
+        "GPL-3.0-or-later": "GPL-3.0",
+        "LGPL-3.0-only": "LGPL",
+        "AGPL-3.0-only": "AGPL-3.0",
+        "CC-BY-NC-SA-4.0": "CC-BY-NC-SA-4.0",
+    }
+    texts = [f"// SPDX-License-Identifier: {tag}\nint main();" for tag in (*tags, "Unheard-Of")]
+    expected = [(number, name, 1.0) for number, name in enumerate(tags.values())]
+    assert sorted(scan_licenses(documents(spark, texts)).collect()) == expected
+
+
 def test_own_templates_repeated_rows_and_no_rows(spark):
     templates = [Template("Mine", "do not copy this"), Template("Short", "no")]
     docs = documents(spark, [(1, "Do not copy this!")] * 2 + [(None, "do not copy this")])

@@ -12,7 +12,7 @@ class Template(NamedTuple):
     text: str
 
 
-NOTICES = (
+_WORDED = (
     Template("All-Rights-Reserved", "All rights reserved."),
     Template("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     Template(
@@ -60,3 +60,8 @@ NOTICES = (
     Template("MPL-2.0", "subject to the terms of the Mozilla Public License, v. 2.0"),
     Template("Unlicense", "This is free and unencumbered software released into the public domain"),
 )
+
+# Source files often have only a tag. Its ending, such as "-only" or "-3-Clause", is not told apart.
+_TAGGED = sorted({notice.license for notice in _WORDED} - {"All-Rights-Reserved"})
+
+NOTICES = (*_WORDED, *(Template(name, f"SPDX-License-Identifier: {name}") for name in _TAGGED))
