@@ -84,3 +84,18 @@ def test_scores_are_those_of_the_power_method(spark):
 
 def test_no_pages(spark):
     assert judge_pages(pages(spark, []), URL_RULES).collect() == []
+
+
+def test_a_disowned_link_passes_neither_trust_nor_distrust(spark):
+    # Made-up pages: a trusted blog and a forum, both with links that visitors left.
+    html = {
+        "blog": """<a rel="noopener" href="//friend.test">nofollow</a>
+            <a href="//first.test" rel="external NoFollow"> <a rel=sponsored href=//second.test>""",
+        "forum": "<a rel='ugc' href='//casino.test'>",
+        **dict.fromkeys(("friend", "first", "second", "casino"), ""),
+    }
+    rows = [(0, f"http://{name}.test/", body) for name, body in html.items()]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
+    judged = judge_pages(table, [UrlRule("allow", "blog.test")]).collect()
+    assert {row.host for row in judged if row.trust} == {"blog.test", "friend.test"}
+    assert {row.host for row in judged if row.verdict == "block"} == {"casino.test"}

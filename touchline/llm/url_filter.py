@@ -25,7 +25,11 @@ MIN_DISTRUST = 0.05
 SITE_WEIGHT = 0.25
 
 _RULING = "struct<rule:string,verdict:string>"
-_LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s<>]+)"""
+
+# By these marks a host says that it does not vouch for a link, such as one in a visitor's comment.
+_DISOWNED = r"""[^<>]*(?<=\s)rel\s*=\s*(?:["'][^"'<>]*\b)?(?:nofollow|sponsored|ugc)\b"""
+_TARGET = r"""(?:[^<>]*?\s)?href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s<>]+)"""
+_LINKED_HOST = rf"(?i)<a\s(?!{_DISOWNED}){_TARGET}"
 
 # The last two labels of a name, or three under a country's suffix such as co.uk.
 _SITE = r"(?:\A|\.)([^.]+\.(?:(?:ac|co|com|edu|gov|net|org)\.[a-z]{2}|[a-z]+))\z"
@@ -57,7 +61,8 @@ def judge_pages(
     does not count in any host.
 
     A url that is null or lacks ``://`` has an empty host and path, and a page without a host is
-    blocked. Null HTML has no links. Repeated rows and rows without an id are judged like any other.
+    blocked. Null HTML has no links, and those marked ``nofollow``, ``sponsored`` or ``ugc`` do not
+    count. Repeated rows and rows without an id are judged like any other.
     """
     located = _located(pages, rules)
     with Workspace(pages.sparkSession) as workspace:
