@@ -43,7 +43,10 @@ def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How likely each document is to be good, and whether its label was kept from the model."""
+    """How likely each document is to be good, and whether its label was kept from the model.
+
+    Every row is scored, also a repeated one. For a row without an id, ``held_out`` is null.
+    """
     docs = read(spark, data_dir, "documents")
     score = quality_model(docs, read(spark, data_dir, "labels")).score(F.col("text"))
     scored = docs.select("doc_id", _held_out().alias("held_out"), score.alias("score"))
