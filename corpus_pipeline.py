@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage is a function of the session, the documents that the stage before it kept, and the folder
-of tables. All but the last return documents.
+of tables. All but the last return documents. The stages look only at ``doc_id`` and the whole
+``text``, however long; other columns may be null and have any name. No documents give no rows.
 """
 
 from __future__ import annotations
@@ -14,27 +15,47 @@ from touchline.llm.frames import Workspace
 
 
 def classify_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, fitted on the folder's labels, takes for poor."""
+    """Drop the documents that a classifier, fitted on the folder's labels, takes for poor.
+
+    Each row is judged alone, also a repeated one or one without an id. A score of exactly 0.5
+    stays. Null texts and texts without words go.
+    """
     return queries.quality_model(docs, queries.read(spark, sf_dir, "labels")).keep_good(docs)
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that break a quality rule."""
+    """Drop the documents that break a quality rule.
+
+    Each row is judged alone, also a repeated one or one without an id. A measure that lies on its
+    bound passes. Null and empty texts are too short, and go.
+    """
     return quality_rules.keep_passing(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents that share 80% of their five-word shingles."""
+    """Keep the first of each group of documents that share 80% of their five-word shingles.
+
+    Rows without an id go, and of rows that share one the greatest text counts. Null texts and texts
+    without words resemble nothing, and stay.
+    """
     return jaccard.keep_one_per_group(docs, shingle=5, threshold=0.8)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 13 words or more that an earlier document has, and count what is left."""
+    """Cut passages of 13 words or more that an earlier document has, and count what is left.
+
+    A document that loses every word goes. A null text becomes the empty one, and stays. Rows
+    without an id go, and of rows that share one the greatest text counts.
+    """
     return substrings.without_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document's tokens in sequences of 4096."""
+    """Place every document's tokens in sequences of 4096; only longer documents are cut.
+
+    A null or empty text is the end id alone. Pieces of equal length are placed in the order of
+    their ids. Rows without an id go, and of rows that share one the greatest text counts.
+    """
     return queries.packing_plan(docs)
 
 
