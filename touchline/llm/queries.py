@@ -6,16 +6,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm import (
+    conversations,
     jaccard,
     licenses,
     neighbours,
     packing,
     quality_rules,
+    resampling,
     segmentation,
     substrings,
     token_files,
 )
 from touchline.llm.frames import Workspace
+from touchline.llm.hashed_ngrams import HashedNgrams
+from touchline.llm.language_id import fit_language_identifier
 from touchline.llm.quality_model import QualityModel, fit_quality_model
 from touchline.llm.ragged import TOKEN
 from touchline.llm.tokens import tokenizer_file
@@ -124,6 +128,28 @@ def stored_tokens(
     return token_files.read_token_files(spark, folder).select("doc_id", "start", *_digest_of_ids())
 
 
+def benchmark_like_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's weight against the benchmark's words, and its rank if it is drawn.
+
+    A tenth of the documents with at least 20 words is drawn.
+    """
+    docs, target = (read(spark, data_dir, table) for table in ("documents", "benchmark"))
+    weights = resampling.importance_weights(docs, target, HashedNgrams(longest=1, buckets=10_000))
+    return resampling.draw(weights, percent=10, min_words=20, seed=2024).drop("n_words")
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as well-formed messages, with its faults and the edits that mended them."""
+    return conversations.repair(read(spark, data_dir, "conversations"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, and whether it is in the fifth that was kept from the models."""
+    docs, held_out = read(spark, data_dir, "documents"), _id_checksum() % 5 == 0
+    found = fit_language_identifier(docs.where(~held_out)).identify(docs)
+    return found.select("doc_id", held_out.alias("held_out"), *found.columns[1:])
+
+
 JOBS = (
     similar_embeddings,
     quality_scores,
@@ -135,11 +161,18 @@ JOBS = (
     near_duplicates,
     piece_segmentations,
     stored_tokens,
+    benchmark_like_sample,
+    repaired_conversations,
+    document_languages,
 )
 
 
 def _held_out() -> Column:
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    return _id_checksum() % 3 == 1
+
+
+def _id_checksum() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary"))
 
 
 def _digest_of_ids() -> list[Column]:
