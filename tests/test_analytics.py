@@ -79,15 +79,16 @@ def test_retention_can_pass_100_but_a_cohort_only_shrinks(spark):
     assert_rows(cohorts, [(0, 0, 2), (0, 15, 1), (0, 30, 1), (30, 30, 2)])
 
 
-@pytest.mark.parametrize("rollup", [rollups.PER_MINUTE, rollups.EXACT_PER_MINUTE])
-def test_a_user_counts_once_when_rollup_rows_are_merged(spark, rollup):
+def test_a_user_counts_once_when_rollup_rows_are_merged(spark):
     def batch(*actions):
         return frame(spark, "engagement_events", "user_id engagement_type", *actions)
 
+    rollup = rollups.PER_MINUTE
     rebuilt = rollup.rebuilt(batch(("a", "reaction"), ("a", "comment")))
     merged = rebuilt.unionByName(rollup.partials(batch(("a", "reaction"), ("", "reaction"))))
     for stored in (merged, rollup.compacted(merged)):
-        assert_rows(rollups.peak_engagement(stored, rollup), [("m", 0, 4, 2, 1)])
+        minutes = rollup.totals(stored, "match_id", "game_minute")
+        assert_rows(rollups.peak_engagement(minutes), [("m", 0, 4, 2, 1)])
         by_type = rollup.totals(stored).select("engagement_type", "unique_users")
         assert_rows(by_type, [("reaction", 2), ("comment", 1)])
 

@@ -148,7 +148,7 @@ def one_outage(monkeypatch):
     def failing_once(table, *args):
         if table.layout == MATCH_EVENTS and outages:
             raise outages.pop()
-        append(table, *args)
+        return append(table, *args)
 
     monkeypatch.setattr(Table, "append", failing_once)
 

@@ -1,16 +1,13 @@
 """The three engagement rollups, and the reports that are answered from them.
 
-A rollup row holds a count and a state of its distinct users. Rows can be merged in any order,
-across batches and to any coarser key. There are two kinds of state:
-
-* A sketch of bounded size. Merged counts of users are estimates.
-* The users themselves, one row for each, so that no row or task holds a whole audience. Merged
-  counts are exact, and the rollup is larger.
+A rollup row holds a count and a sketch of its distinct users, of bounded size. Rows can be merged
+in any order, across batches and to any coarser key; merged counts of users are then estimates.
+Exact audiences are kept by :mod:`~touchline.operators.bitmaps`.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -34,7 +31,6 @@ class Rollup:
     dimension_schema: str
     bucket: str
     step: timedelta
-    exact: bool = False
 
     @property
     def dimensions(self) -> list[str]:
@@ -49,59 +45,43 @@ class Rollup:
     @property
     def layout(self) -> Layout:
         """The rollup's table."""
-        state = "user_id string" if self.exact else "user_sketch binary, counted_users bigint"
         return Layout(
-            f"engagement_{self.name}{'_exact' if self.exact else ''}",
+            f"engagement_{self.name}",
             f"match_id string, {self.dimension_schema}, {self.bucket} timestamp, "
-            f"{_COUNT} bigint, {state}",
+            f"{_COUNT} bigint, user_sketch binary, counted_users bigint",
             by_day(self.bucket),
             order=self.key,
             optional=("counted_users",),
         )
 
-    def with_exact_users(self) -> Rollup:
-        """The same rollup, keeping the users themselves."""
-        return replace(self, exact=True)
-
     def partials(self, engagements: DataFrame) -> DataFrame:
         """Rollup rows for some engagements, in a single shuffle."""
-        count = F.count("*").alias(_COUNT)
-        if self.exact:
-            return self._bucketed(engagements).groupBy(*self.key, "user_id").agg(count)
         return self._bucketed(engagements).groupBy(*self.key).agg(
-            count,
+            F.count("*").alias(_COUNT),
             sketch_of("user_id").alias("user_sketch"),
             F.lit(None).cast("bigint").alias("counted_users"),
         )
 
     def rebuilt(self, engagements: DataFrame) -> DataFrame:
         """Rollup rows for all engagements. Beside a sketch they hold the users' exact number."""
-        users = self.with_exact_users().partials(engagements)
-        if self.exact:
-            return users
+        users = self._bucketed(engagements).groupBy(*self.key, "user_id").count()
         return users.groupBy(*self.key).agg(
-            F.sum(_COUNT).alias(_COUNT),
+            F.sum("count").alias(_COUNT),
             sketch_of("user_id").alias("user_sketch"),
             F.count("*").alias("counted_users"),
         )
 
     def compacted(self, rows: DataFrame) -> DataFrame:
         """Rollup rows with those of equal key merged."""
-        count = F.sum(_COUNT).alias(_COUNT)
-        if self.exact:
-            return rows.groupBy(*self.key, "user_id").agg(count)
         return rows.groupBy(*self.key).agg(
-            count,
+            F.sum(_COUNT).alias(_COUNT),
             F.hll_union_agg("user_sketch").alias("user_sketch"),
             _still_counted().alias("counted_users"),
         )
 
     def totals(self, rows: DataFrame, *by: str) -> DataFrame:
         """``engagement_count`` and ``unique_users`` by some of the key columns, or by all."""
-        if self.exact:
-            users = F.count_distinct("user_id")
-        else:
-            users = F.coalesce(_still_counted(), estimate(F.hll_union_agg("user_sketch")))
+        users = F.coalesce(_still_counted(), estimate(F.hll_union_agg("user_sketch")))
         grouped = rows.groupBy(*(by or self.key))
         return grouped.agg(F.sum(_COUNT).alias(_COUNT), users.alias("unique_users"))
 
@@ -112,18 +92,13 @@ class Rollup:
 PER_MINUTE = Rollup("per_minute", "game_minute int, engagement_type string", "window_start", MINUTE)
 BY_TYPE = Rollup("by_type", "engagement_type string, engagement_subtype string", "hour_start", HOUR)
 BY_DEVICE = Rollup("by_device", "device_type string, platform string", "hour_start", HOUR)
-EXACT_PER_MINUTE = PER_MINUTE.with_exact_users()
 ROLLUPS = (PER_MINUTE, BY_TYPE, BY_DEVICE)
 
-# What a store keeps: the sketches, and the users of each minute so that peaks are exact.
-STORED_ROLLUPS = (*ROLLUPS, EXACT_PER_MINUTE)
-
 
-def peak_engagement(per_minute: DataFrame, rollup: Rollup) -> DataFrame:
-    """Every game minute of each match, the busiest first, from either per-minute rollup."""
+def peak_engagement(minute_totals: DataFrame) -> DataFrame:
+    """Every game minute of each match, the busiest first, from a rollup's totals for each."""
     return (
-        rollup.totals(per_minute, "match_id", "game_minute")
-        .withColumnRenamed(_COUNT, "total_engagements")
+        minute_totals.withColumnRenamed(_COUNT, "total_engagements")
         .withColumn("busy_rank", busy_rank("total_engagements"))
         .orderBy("match_id", "busy_rank")
     )

@@ -1,8 +1,7 @@
-"""Viewing sessions: their newest versions, deriving them from actions, and who is watching."""
+"""Viewing sessions: deriving them from actions, and who is watching."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,38 +10,25 @@ from pyspark.sql import functions as F
 from touchline.functions.times import MINUTE, SECOND, micros, next_tick, tick_time
 from touchline.operators.ordered import COPIES, exact_percentiles, frequencies
 from touchline.operators.shaping import expand_range, trailing_window
-from touchline.sources import schemas
+from touchline.sources.versions import (
+    SCREEN,
+    SESSION_COLUMNS,
+    SESSION_KEY,
+    VERSION_ORDER,
+    latest_sessions,
+    newest_by,
+)
 from touchline.vocabulary import KNOWN_DEVICES
 
-SESSION_KEY = ("match_id", "user_id", "session_id")
-SESSION_COLUMNS = schemas.column_names(schemas.ACTIVE_SESSIONS)
-
 # A session whose app has been silent for this long is over.
 HEARTBEAT_TIMEOUT = timedelta(minutes=5)
 
-_SCREEN = ("device_type", "platform", "country_code")
-
-# Versions are compared by these columns in turn; a null loses.
-_VERSION_ORDER = (
-    "last_heartbeat",
-    "left_at",
-    "engagement_count",
-    *_SCREEN,
-    "joined_at",
-    "total_watch_time_seconds",
-)
-
-
-def latest_sessions(versions: DataFrame) -> DataFrame:
-    """The newest whole version of each session. The order is total, so arrival plays no part."""
-    return _newest(versions, _VERSION_ORDER).select(*SESSION_COLUMNS)
-
 
 def concurrent_viewers(versions: DataFrame, now: datetime) -> DataFrame:
     """Users with a live session in each match, and live sessions, not users, by device."""
     # A live session's newest version is itself recent, so older versions need not be read.
     recent = trailing_window(versions, "last_heartbeat", HEARTBEAT_TIMEOUT, now)
-    live = _newest(recent, _VERSION_ORDER[:4]).where(F.col("left_at").isNull())
+    live = newest_by(recent, VERSION_ORDER[:4]).where(F.col("left_at").isNull())
     return live.groupBy("match_id").agg(
         F.count_distinct("user_id").alias("concurrent_viewers"),
         *(F.count_if(F.col("device_type") == d).alias(f"{d}_viewers") for d in KNOWN_DEVICES),
@@ -110,20 +96,24 @@ def watch_time_breakdown(versions: DataFrame) -> DataFrame:
     )
 
 
-def track_sessions(engagements: DataFrame) -> DataFrame:
-    """Sessions as their viewers' actions show them; see :func:`merge_tracked_sessions`."""
-    ts, about_session = F.col("ts"), F.col("engagement_type") == "session"
+def session_signals() -> dict[str, Column]:
+    """An action's time as ``last_leave_at`` or ``last_entry_at``, if it leaves or enters."""
 
     def signal(*subtypes: str) -> Column:
-        return F.when(about_session & F.col("engagement_subtype").isin(*subtypes), ts)
+        about_session = F.col("engagement_type") == "session"
+        return F.when(about_session & F.col("engagement_subtype").isin(*subtypes), F.col("ts"))
+
+    return {"last_leave_at": signal("leave"), "last_entry_at": signal("join", "reconnect")}
 
+
+def track_sessions(engagements: DataFrame) -> DataFrame:
+    """Sessions as their viewers' actions show them; see :func:`merge_tracked_sessions`."""
     return merge_tracked_sessions(
         engagements.withColumns({
-            "joined_at": ts,
-            "last_heartbeat": ts,
-            "last_leave_at": signal("leave"),
-            "last_entry_at": signal("join", "reconnect"),
-            "engagement_count": (~about_session).cast("bigint"),
+            "joined_at": F.col("ts"),
+            "last_heartbeat": F.col("ts"),
+            "engagement_count": (F.col("engagement_type") != "session").cast("bigint"),
+            **session_signals(),
         })
     )
 
@@ -136,7 +126,7 @@ def merge_tracked_sessions(parts: DataFrame) -> DataFrame:
     the row, so that it can be merged again.
     """
     merged = parts.groupBy(*SESSION_KEY).agg(
-        F.max(F.struct("last_heartbeat", *_SCREEN)).alias("latest"),
+        F.max(F.struct("last_heartbeat", *SCREEN)).alias("latest"),
         F.min("joined_at").alias("joined_at"),
         F.max("last_leave_at").alias("last_leave_at"),
         F.max("last_entry_at").alias("last_entry_at"),
@@ -151,8 +141,3 @@ def merge_tracked_sessions(parts: DataFrame) -> DataFrame:
         .withColumn("total_watch_time_seconds", F.floor(watched / micros(SECOND)))
         .select(*SESSION_COLUMNS, "last_leave_at", "last_entry_at")
     )
-
-
-def _newest(versions: DataFrame, order: Sequence[str]) -> DataFrame:
-    newest = versions.groupBy(*SESSION_KEY).agg(F.max(F.struct(*order)).alias("newest"))
-    return newest.select(*SESSION_KEY, "newest.*")

@@ -3,41 +3,51 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.operators import audience, documents, rollups
-from touchline.operators.rollups import BY_DEVICE, BY_TYPE, EXACT_PER_MINUTE, PER_MINUTE, Rollup
+from touchline.operators import audience, bitmaps, documents, rollups
+from touchline.operators.bitmaps import MINUTE_AUDIENCES
+from touchline.operators.rollups import BY_DEVICE, BY_TYPE, PER_MINUTE, Rollup
 from touchline.plans import EXPORT_TIME
 from touchline.sources.fanout import side_by_side
-from touchline.sources.inputs import is_exported, read_table, stream_table
+from touchline.sources.inputs import is_exported, read_table, with_source_file
 from touchline.sources.store import Store
-from touchline.streaming.jobs import CATCH_UP, Pace, run
-from touchline.streaming.rollups import maintain_engagement_rollups
-from touchline.views import open_rollup
+from touchline.streaming import feeds, rebuilds
+from touchline.streaming.jobs import CATCH_UP, Pace
+from touchline.streaming.rollups import numbered_audiences
+from touchline.views import open_audiences, open_rollup
 
 
 def engagement_per_minute(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, force: bool = False
 ) -> DataFrame:
-    """Rebuild the rollup by game minute, type and clock minute from the stored rows."""
-    return _rebuild(spark, data_dir, out_dir, PER_MINUTE, EXACT_PER_MINUTE)
+    """Rebuild the rollup by game minute, type and clock minute, and each minute's exact audience.
+
+    In place, a rebuild that would erase expired days is refused, unless by ``force``.
+    """
+    return _rebuild(spark, data_dir, out_dir, PER_MINUTE, force)
 
 
 def engagement_by_type(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, force: bool = False
 ) -> DataFrame:
-    """Rebuild the hourly rollup by type and subtype from the stored rows."""
-    rebuilt = _rebuild(spark, data_dir, out_dir, BY_TYPE)
+    """Rebuild the hourly rollup by type and subtype from the stored rows.
+
+    In place, a rebuild that would erase expired days is refused, unless by ``force``.
+    """
+    rebuilt = _rebuild(spark, data_dir, out_dir, BY_TYPE, force)
     return rebuilt.withColumnRenamed("engagement_count", "total_count")
 
 
 def engagement_by_device(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, force: bool = False
 ) -> DataFrame:
-    """Rebuild the hourly rollup by device and platform from the stored rows."""
-    return _rebuild(spark, data_dir, out_dir, BY_DEVICE)
+    """Rebuild the hourly rollup by device and platform from the stored rows.
+
+    In place, a rebuild that would erase expired days is refused, unless by ``force``.
+    """
+    return _rebuild(spark, data_dir, out_dir, BY_DEVICE, force)
 
 
 def peak_engagement(
@@ -45,10 +55,13 @@ def peak_engagement(
 ) -> DataFrame:
     """Rank every game minute of each match by merging the per-minute rollup.
 
-    Users are counted exactly, unless ``estimate`` asks for the much smaller rollup of sketches.
+    Users are counted exactly from its bitmaps, unless ``estimate`` asks for its sketches.
     """
-    rollup = PER_MINUTE if estimate else EXACT_PER_MINUTE
-    return rollups.peak_engagement(open_rollup(spark, data_dir, rollup, match_id), rollup)
+    if estimate:
+        sketches = open_rollup(spark, data_dir, PER_MINUTE, match_id)
+        return rollups.peak_engagement(PER_MINUTE.totals(sketches, "match_id", "game_minute"))
+    audiences = open_audiences(spark, data_dir, match_id)
+    return rollups.peak_engagement(bitmaps.audience_totals(audiences))
 
 
 def reaction_breakdown(
@@ -75,8 +88,7 @@ def approx_audience_reach(
     """
     if is_exported(spark, data_dir, "engagement_events"):
         store = Store(spark, out_dir)
-        actions = stream_table(spark, data_dir, "engagement_events", pace.batch_size)
-        run(maintain_engagement_rollups(actions, store), pace=pace)
+        feeds.load(store, data_dir, feeds.ENGAGEMENT_ROLLUPS, pace=pace)
         data_dir = store.root
     return rollups.audience_reach(open_rollup(spark, data_dir, BY_DEVICE))
 
@@ -157,10 +169,24 @@ def _engagements(spark: SparkSession, data_dir: str, match_id: str | None = None
     return read_table(spark, data_dir, "engagement_events", match_id)
 
 
-def _rebuild(spark: SparkSession, data_dir: str, out_dir: str | None, *kinds: Rollup) -> DataFrame:
-    """Replace the tables of some rollups, and list the first."""
+def _rebuild(
+    spark: SparkSession, data_dir: str, out_dir: str | None, rollup: Rollup, force: bool
+) -> DataFrame:
+    """Replace a rollup's table and list it. The bitmaps go with the per-minute rollup."""
     store, actions = Store(spark, out_dir), _engagements(spark, data_dir)
-    writes = (partial(store.table(kind.layout).replace, kind.rebuilt(actions)) for kind in kinds)
-    side_by_side(spark, *writes)
-    rebuilt = store.table(kinds[0].layout).read()
+    exported = is_exported(spark, data_dir, "engagement_events")
+    if store.lies_in(data_dir) and not (exported or force):
+        rebuilds.check_rebuild_in_place(store, rollup.layout)
+    # Only a store that is kept can come across these files again.
+    files = with_source_file(actions) if exported and out_dir else None
+
+    def sketches() -> None:
+        rebuilds.replace_rollup(store, rollup.layout, rollup.rebuilt(actions), files)
+
+    def audiences() -> None:
+        with numbered_audiences(actions, store) as rows:
+            rebuilds.replace_rollup(store, MINUTE_AUDIENCES, rows, files)
+
+    side_by_side(spark, *([audiences, sketches] if rollup == PER_MINUTE else [sketches]))
+    rebuilt = store.table(rollup.layout).read()
     return rebuilt.drop("user_sketch").withColumnRenamed("counted_users", "unique_users")

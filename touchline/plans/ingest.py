@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators import failures, matches, rollups, validation
+from touchline.operators import bitmaps, failures, matches, rollups, validation
 from touchline.sources import layouts, topics
 from touchline.sources.fanout import spread
 from touchline.sources.inputs import read_table, stream_table
@@ -202,13 +202,13 @@ def engagement_requests_to_peaks(
     store = Store(spark, out_dir)
     topic = store.topic(topics.ENGAGEMENTS)
     requests = stream_table(spark, data_dir, "engagement_requests", pace.batch_size)
-    per_minute = rollups.EXACT_PER_MINUTE
     run(
         front_door.accept_engagement_batches(requests, topic, store),
         consumers.consume_engagements(topic.stream(), store),
         pace=pace,
     )
-    return rollups.peak_engagement(store.table(per_minute.layout).read(), per_minute)
+    audiences = store.table(bitmaps.MINUTE_AUDIENCES).read()
+    return rollups.peak_engagement(bitmaps.audience_totals(audiences))
 
 
 def _checked_events(spark: SparkSession, data_dir: str) -> DataFrame:

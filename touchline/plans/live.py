@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from touchline.functions.times import instant
 from touchline.operators.rollups import ROLLUPS
-from touchline.operators.sessions import SESSION_COLUMNS
 from touchline.operators.shaping import stack
 from touchline.plans import EXPORT_TIME
 from touchline.sources import layouts
 from touchline.sources.inputs import is_exported, stream_table
 from touchline.sources.store import Store
-from touchline.streaming import active_users, dedupe, impact, rates, rollups, scoreboard, sessions
+from touchline.sources.versions import SESSION_COLUMNS
+from touchline.streaming import active_users, feeds, impact, rates, rollups, scoreboard, sessions
 from touchline.streaming.jobs import CATCH_UP, Pace, run
 
 
@@ -30,8 +30,7 @@ def maintain_engagement_rollups(
     loaded = _loaded_store(spark, data_dir, out_dir, layouts.ENGAGEMENT_EVENTS)
     store = loaded or Store(spark, out_dir)
     if not loaded:
-        actions = stream_table(spark, data_dir, "engagement_events", pace.batch_size)
-        run(rollups.maintain_engagement_rollups(actions, store), pace=pace)
+        feeds.load(store, data_dir, feeds.ENGAGEMENT_ROLLUPS, pace=pace)
     if out_dir or not loaded:
         rollups.compact_rollups(store)
     return stack(*(
@@ -58,8 +57,7 @@ def maintain_api_hourly(
     if loaded := _loaded_store(spark, data_dir, out_dir, layouts.API_EVENTS):
         return loaded.table(rollups.API_HOURLY).read()
     store = Store(spark, out_dir)
-    calls = stream_table(spark, data_dir, "api_events", pace.batch_size)
-    run(rollups.maintain_api_hourly(calls, store), pace=pace)
+    feeds.load(store, data_dir, feeds.HOURLY_REQUESTS, pace=pace)
     return store.table(rollups.API_HOURLY).read()
 
 
@@ -68,9 +66,8 @@ def upsert_active_sessions(
 ) -> DataFrame:
     """Keep a table with the newest version of each reported session."""
     store = Store(spark, out_dir)
-    versions = stream_table(spark, data_dir, "active_sessions", pace.batch_size)
-    run(sessions.upsert_active_sessions(versions, store), pace=pace)
-    return sessions.read_active_sessions(store)
+    feeds.load(store, data_dir, feeds.NEWEST_SESSIONS, pace=pace)
+    return store.table(layouts.ACTIVE_SESSIONS).read()
 
 
 def track_sessions(
@@ -78,8 +75,7 @@ def track_sessions(
 ) -> DataFrame:
     """Keep a table of the sessions that the viewers' own actions show."""
     store = Store(spark, out_dir)
-    actions = stream_table(spark, data_dir, "engagement_events", pace.batch_size)
-    run(sessions.track_sessions(actions, store), pace=pace)
+    feeds.load(store, data_dir, feeds.DERIVED_SESSIONS, pace=pace)
     return store.table(sessions.TRACKED_SESSIONS).read().select(*SESSION_COLUMNS)
 
 
@@ -88,9 +84,8 @@ def stream_dedupe_engagements(
 ) -> DataFrame:
     """Store each viewer action once, however often and however late it is resent."""
     store = Store(spark, out_dir)
-    actions = stream_table(spark, data_dir, "engagement_events", pace.batch_size)
-    run(dedupe.dedupe_engagements(actions, store), pace=pace)
-    return store.table(layouts.ENGAGEMENT_EVENTS).read().select(*actions.columns)
+    feeds.load(store, data_dir, feeds.DISTINCT_ENGAGEMENTS, pace=pace)
+    return store.table(layouts.ENGAGEMENT_EVENTS).read().drop(*layouts.ENGAGEMENT_EVENTS.optional)
 
 
 def stream_scoreboard(

@@ -8,34 +8,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators import sessions
 from touchline.plans import EXPORT_TIME
-from touchline.sources.inputs import read_table
+from touchline.sources import versions
+from touchline.sources.inputs import read_session_versions
 
 
 def latest_sessions(
     spark: SparkSession, data_dir: str, *, match_id: str | None = None
 ) -> DataFrame:
     """Reduce the reported versions of each session to the newest."""
-    return sessions.latest_sessions(_versions(spark, data_dir, match_id))
+    return versions.latest_sessions(read_session_versions(spark, data_dir, match_id))
 
 
 def concurrent_viewers(
     spark: SparkSession, data_dir: str, *, now: datetime = EXPORT_TIME, match_id: str | None = None
 ) -> DataFrame:
     """Count who is watching each match now, in total and by device."""
-    return sessions.concurrent_viewers(_versions(spark, data_dir, match_id), now)
+    return sessions.concurrent_viewers(read_session_versions(spark, data_dir, match_id), now)
 
 
 def concurrent_viewers_timeline(
     spark: SparkSession, data_dir: str, *, match_id: str | None = None
 ) -> DataFrame:
     """Draw each match's audience curve, minute by minute."""
-    return sessions.concurrent_viewers_timeline(_versions(spark, data_dir, match_id))
+    return sessions.concurrent_viewers_timeline(read_session_versions(spark, data_dir, match_id))
 
 
 def watch_time_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break audience and watch time down by device, platform and country."""
-    return sessions.watch_time_breakdown(_versions(spark, data_dir))
-
-
-def _versions(spark: SparkSession, data_dir: str, match_id: str | None = None) -> DataFrame:
-    return read_table(spark, data_dir, "active_sessions", match_id)
+    return sessions.watch_time_breakdown(read_session_versions(spark, data_dir))

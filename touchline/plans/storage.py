@@ -10,20 +10,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators import audit
-from touchline.operators.rollups import STORED_ROLLUPS
 from touchline.operators.shaping import stack
 from touchline.plans import EXPORT_TIME
 from touchline.sources import upkeep
 from touchline.sources.fanout import side_by_side
 from touchline.sources.inputs import read_table
-from touchline.sources.layouts import ENGAGEMENT_EVENTS, STORED_TABLES
+from touchline.sources.layouts import ENGAGEMENT_EVENTS, SESSION_VERSIONS, STORED_TABLES
 from touchline.sources.store import Store
-from touchline.sources.tables import Table
-from touchline.streaming import sessions
+from touchline.sources.versions import SESSION_KEY
+from touchline.streaming import feeds, sessions
 from touchline.streaming.jobs import CATCH_UP, Pace
-from touchline.streaming.loading import import_table
+from touchline.streaming.rollups import ROLLUP_TABLES
 from touchline.views import open_tables
 
+# Where the copy of each input table lies. That of the sessions keeps every version.
+_COPIES = STORED_TABLES | {"active_sessions": SESSION_VERSIONS}
+_EXPIRING = (*STORED_TABLES.values(), SESSION_VERSIONS, sessions.TRACKED_SESSIONS)
+
 
 def apply_retention(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, now: datetime = EXPORT_TIME
@@ -31,17 +34,16 @@ def apply_retention(
     """Expire old rows from the four stored tables, and report per partition what went and stayed.
 
     It works on the tables in ``out_dir``, which first take in the new files of ``data_dir``; give
-    the store as both to age it alone. Derived sessions expire too. Expired files that this run
-    wrote are removed, and other folders outside the tables are listed in ``unused_folders``.
+    the store as both to age it alone. Upserted and derived sessions expire too. Rollups are neither
+    fed nor aged. Expired files that this run wrote are removed, and other folders outside the
+    tables are listed in ``unused_folders``.
     """
     store = Store(spark, out_dir)
-    imports = (partial(import_table, layout, data_dir, store) for layout in STORED_TABLES.values())
-    tables = side_by_side(spark, *imports)
-    before = store.save("rows_before_expiry", stack(*map(_census, tables)).drop("oldest"))
+    feeds.load(store, data_dir, *(feeds.copy_of(*copy) for copy in _COPIES.items()))
+    before = store.save("rows_before_expiry", _census(store).drop("oldest"))
     _expire(store, now)
     _free_files(store)
-    after = stack(*map(_census, tables))
-    after = after.withColumnsRenamed({"rows": "rows_kept", "oldest": "oldest_kept"})
+    after = _census(store).withColumnsRenamed({"rows": "rows_kept", "oldest": "oldest_kept"})
     key = ["table_name", "partition_key"]
     return before.join(after, key, "left").fillna({"rows_kept": 0}).select(
         *key, "rows_kept", (F.col("rows") - F.col("rows_kept")).alias("rows_expired"), "oldest_kept"
@@ -62,14 +64,15 @@ def store_lifecycle(
     own files that have expired, as a running consumer would.
     """
     store = Store(spark, out_dir)
-    import_table(ENGAGEMENT_EVENTS, data_dir, store, [sessions.session_tracker(store)], pace)
+    parts = feeds.ENGAGEMENT_ROWS, feeds.ENGAGEMENT_ROLLUPS, feeds.DERIVED_SESSIONS
+    feeds.load(store, data_dir, *parts, pace=pace)
     before = store.save("matches_before_expiry", _holdings(store))
     _expire(Store(spark, store.root), now)
     _free_files(store)
 
     rolled_up = stack(*(
-        store.table(rollup.layout).read().groupBy("match_id").sum("engagement_count")
-        for rollup in STORED_ROLLUPS
+        store.table(layout).read().groupBy("match_id").sum("engagement_count")
+        for layout in ROLLUP_TABLES
     )).toDF("match_id", "total")
     history = rolled_up.groupBy("match_id").agg(F.min("total").alias("rollup_engagements"))
     after = _holdings(store).toDF("match_id", "rows_kept", "sessions_kept")
@@ -104,15 +107,16 @@ def stored_data_audit(
 
 def _expire(store: Store, now: datetime) -> None:
     """Take what has outlived its time out of every table that has one. Rollups have none."""
-    side_by_side(
-        store.spark,
-        partial(sessions.expire_tracked_sessions, store, now),
-        *(partial(upkeep.expire, store.table(layout), now) for layout in STORED_TABLES.values()),
-    )
+    by_session = partial(upkeep.expire_merged, key=SESSION_KEY)
+    side_by_side(store.spark, *(
+        partial(by_session if table.layout.merge else upkeep.expire, table, now)
+        for table in map(store.table, _EXPIRING)
+        if table.exists()
+    ))
 
 
 def _free_files(store: Store) -> None:
-    tables = list(map(store.table, (*STORED_TABLES.values(), sessions.TRACKED_SESSIONS)))
+    tables = list(map(store.table, _EXPIRING))
     for table in tables:
         table.vacuum(grace=timedelta(0))
     unused = pa.array([folder for table in tables for folder in table.leftovers()], pa.string())
@@ -127,12 +131,16 @@ def _holdings(store: Store) -> DataFrame:
     return stack(actions, tracked).groupBy("match_id").agg(*counts)
 
 
-def _census(table: Table) -> DataFrame:
-    """The ``rows`` and the ``oldest`` time of each partition of a table."""
-    partitioning = table.layout.partitioning
-    return table.scan().groupBy(partitioning.name).agg(
-        F.lit(table.layout.name).alias("table_name"),
-        partitioning.key_text().alias("partition_key"),
-        F.count("*").alias("rows"),
-        F.min(partitioning.source).alias("oldest"),
-    ).drop(partitioning.name)
+def _census(store: Store) -> DataFrame:
+    """The ``rows`` and the ``oldest`` time of each partition of the four tables."""
+
+    def of_table(name: str) -> DataFrame:
+        copy = store.table(_COPIES[name])
+        table = copy if copy.exists() else store.table(STORED_TABLES[name])
+        partitioning = table.layout.partitioning
+        return table.read().groupBy(partitioning.key().alias(partitioning.name)).agg(
+            F.count("*").alias("rows"), F.min(partitioning.source).alias("oldest")
+        ).select(F.lit(name), partitioning.key_text(), "rows", "oldest")
+
+    columns = ("table_name", "partition_key", "rows", "oldest")
+    return stack(*(of_table(name).toDF(*columns) for name in STORED_TABLES))

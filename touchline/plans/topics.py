@@ -23,10 +23,9 @@ from touchline.sources.topics import (
     RETRY,
     records_from_export,
 )
-from touchline.streaming import retries
+from touchline.streaming import feeds, retries
 from touchline.streaming.consumers import QUARANTINE
 from touchline.streaming.jobs import CATCH_UP, Job, Pace, run
-from touchline.streaming.loading import import_table
 
 
 def publish_match_events(
@@ -126,7 +125,7 @@ def replay_failed_events(
     with cached(failures.decode_failed_events(_records(spark, data_dir))) as decoded:
         side_by_side(
             spark,
-            partial(import_table, layouts.MATCH_EVENTS, data_dir, store),
+            partial(feeds.load, store, data_dir, feeds.copy_of("match_events", table.layout)),
             partial(_quarantine, store, decoded),
         )
         recovered = failures.recoverable_events(messages.decodable(decoded), table.read())

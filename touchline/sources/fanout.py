@@ -27,15 +27,16 @@ def spread(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
+def cached(rows: DataFrame, at_once: bool = True) -> Iterator[DataFrame]:
     """Keep rows for several uses. Their lineage stays, so a lost executor's part is redone.
 
-    They are computed at once. Concurrent writes would otherwise each compute them on their own
-    executors, and joins would be planned without knowing their size.
+    By default they are computed ``at_once``. Concurrent writes would otherwise each compute them
+    on their own executors, and joins would be planned without knowing their size.
     """
     rows.persist()
     try:
-        rows.count()
+        if at_once:
+            rows.count()
         yield rows
     finally:
         rows.unpersist()

@@ -19,6 +19,11 @@ class Folder:
         self._fs = self._hadoop_path(path).getFileSystem(configuration)
         self._made: set[str] = set()
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, with its scheme."""
+        return self._fs.makeQualified(self._hadoop_path(self.path)).toString()
+
     def child(self, name: str) -> str:
         """The full path of an entry."""
         return f"{self.path}/{name}"

@@ -9,14 +9,22 @@ maintained tables: whatever is to follow those is written by the job that loads
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from touchline.operators.shaping import for_match
 from touchline.sources import schemas
 from touchline.sources.folders import Folder
-from touchline.sources.layouts import STORED_TABLES
+from touchline.sources.layouts import ACTIVE_SESSIONS, FLUSH_LOG, SESSION_VERSIONS, STORED_TABLES
 from touchline.sources.rawfiles import RAW_READERS
 from touchline.sources.tables import MANIFESTS, Table
+from touchline.sources.versions import latest_sessions
+
+SOURCE_FILE = "source_file"
+
+# The layouts in which a store may keep each table, the preferred one first.
+_KEPT_AS = {layout.name: [layout] for layout in (*STORED_TABLES.values(), FLUSH_LOG)}
+_KEPT_AS[ACTIVE_SESSIONS.name].append(SESSION_VERSIONS)
 
 # Without a batch size, a backlog is still taken in pieces that a cluster can cache.
 _BYTES_PER_BATCH = 256 * 2**30
@@ -25,8 +33,25 @@ _BYTES_PER_BATCH = 256 * 2**30
 def read_table(
     spark: SparkSession, data_dir: str, name: str, match_id: str | None = None
 ) -> DataFrame:
-    """A table with its declared schema, or its rows of one match. An empty id is an error."""
-    return for_match(_open(spark, data_dir, name), match_id)
+    """A table with its declared schema, or its rows of one match. An empty id is an error.
+
+    A store's session table has one row per session.
+    """
+    rows = for_match(_open(spark, data_dir, name), match_id)
+    upserted = name == ACTIVE_SESSIONS.name and not is_exported(spark, data_dir, name)
+    return latest_sessions(rows) if upserted else rows
+
+
+def read_session_versions(
+    spark: SparkSession, data_dir: str, match_id: str | None = None
+) -> DataFrame:
+    """The session versions as stored, for readers that filter them before they pick the newest."""
+    return for_match(_open(spark, data_dir, ACTIVE_SESSIONS.name), match_id)
+
+
+def with_source_file(rows: DataFrame) -> DataFrame:
+    """Add to rows that come straight from files the path of each one's file."""
+    return rows.withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
 
 
 def read_tables(
@@ -45,8 +70,9 @@ def _open(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     folder = Folder(spark, data_dir)
     if folder.has(f"{name}.parquet"):
         return spark.read.schema(schemas.BY_TABLE[name]).parquet(folder.child(f"{name}.parquet"))
-    if name in STORED_TABLES and folder.has(f"{name}/{MANIFESTS}"):
-        return Table(spark, folder.child(name), STORED_TABLES[name]).scan()
+    for layout in _KEPT_AS.get(name, ()):
+        if folder.has(f"{layout.name}/{MANIFESTS}"):
+            return Table(spark, folder.child(layout.name), layout).scan()
     if name in RAW_READERS and folder.has(name):
         return RAW_READERS[name](spark.read, folder.child(name))
     raise FileNotFoundError(f"{data_dir} has no table {name}")

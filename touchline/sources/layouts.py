@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.times import day_key, month_key
 from touchline.sources import schemas
+from touchline.sources.versions import SESSION_KEY, latest_sessions
 
 
 @dataclass(frozen=True)
@@ -94,10 +95,14 @@ ACTIVE_SESSIONS = Layout(
     "active_sessions",
     schemas.ACTIVE_SESSIONS,
     by_day("joined_at"),
-    order=("match_id", "user_id", "session_id"),
+    order=SESSION_KEY,
     time_to_live=timedelta(days=7),
+    merge=latest_sessions,
 )
 
+# A copy of the reported sessions in which every version stays a row of its own.
+SESSION_VERSIONS = replace(ACTIVE_SESSIONS, name="active_session_versions", merge=None)
+
 API_EVENTS = Layout(
     "api_events",
     f"line_id bigint, {schemas.API_EVENTS}",
@@ -107,6 +112,12 @@ API_EVENTS = Layout(
     time_to_live=timedelta(days=90),
 )
 
+FLUSH_LOG = Layout(
+    "consumer_flushes",
+    f"""{schemas.CONSUMER_FLUSHES}, flush_no bigint, stored bigint, quarantined bigint,
+    offset_lag bigint""",
+)
+
 STORED_TABLES = {
     layout.name: layout
     for layout in (MATCH_EVENTS, ENGAGEMENT_EVENTS, ACTIVE_SESSIONS, API_EVENTS)

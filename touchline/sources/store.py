@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.sources.folders import shared_folder
+from touchline.sources.folders import Folder, shared_folder
 from touchline.sources.layouts import Layout
 from touchline.sources.tables import Table
 from touchline.sources.topics import FolderTopic
@@ -17,6 +18,10 @@ logger = logging.getLogger(__name__)
 _LOGGED_ROWS = 20
 
 
+class SecondFeeder(RuntimeError):
+    """A job would add an input to a table that already takes it in by another stream."""
+
+
 class Store:
     """One root folder. A job that is given the same root again resumes where it stopped.
 
@@ -35,6 +40,31 @@ class Store:
             self._tables.setdefault(layout.name, table)
         return self._tables[layout.name]
 
+    def lies_in(self, folder: str) -> bool:
+        """Whether a folder is this store's root, however it is spelled."""
+        return Folder(self.spark, folder).uri == Folder(self.spark, self.root).uri
+
+    def feeder(self, source: str, layout: Layout) -> str | None:
+        """The stream that takes the input ``source`` into a table, if any has begun to."""
+        claims, name = Folder(self.spark, self.root), _claim_file(source, layout)
+        return claims.read_text(name) if claims.has(name) else None
+
+    def claim(self, source: str, layouts: Sequence[Layout], stream: str) -> None:
+        """Make a stream the only one that takes an input into some tables, or refuse it."""
+
+        def is_free(layout: Layout) -> bool:
+            owner = self.feeder(source, layout)
+            if owner not in (None, stream):
+                raise SecondFeeder(
+                    f"{owner} already takes {source} into {self.root}/{layout.name}, "
+                    f"so {stream} would count its rows again; give it a store of its own"
+                )
+            return owner is None
+
+        for layout in list(filter(is_free, layouts)):
+            while is_free(layout):
+                Folder(self.spark, self.root).publish_text(_claim_file(source, layout), stream)
+
     def save(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Make the rows the content of a plain result table, and read them back from it.
 
@@ -68,3 +98,7 @@ class Store:
     def new_model_path(self, name: str) -> str:
         """An unused folder for a fitted model; earlier models stay."""
         return f"{self.root}/models/{name}/{uuid.uuid4().hex}"
+
+
+def _claim_file(source: str, layout: Layout) -> str:
+    return f"feeders/{layout.name}-from-{source}.txt"

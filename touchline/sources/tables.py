@@ -28,6 +28,9 @@ from touchline.sources.layouts import Layout
 
 MANIFESTS = "_manifests"
 
+# A write without rows, from which SQL learns a table's columns. It sorts before all others.
+BLANK_WRITE = "write=-blank"
+
 # How long replaced files stay, so that queries which began before the change can finish.
 READER_GRACE = timedelta(hours=1)
 
@@ -105,24 +108,28 @@ class Table:
         """Whether a batch has been applied."""
         return self._latest().holds(batch)
 
+    def last_batch(self, stream: str) -> int:
+        """The number of the last batch of a stream that has been applied, or -1."""
+        return self._latest().batches.get(stream, -1)
+
     def append(
         self, rows: DataFrame, batch: Batch | None = None, combine: Transform | None = None
-    ) -> None:
-        """Add rows. Small writes that have piled up are first merged, as by :meth:`compact`."""
+    ) -> bool:
+        """Add rows; False if the batch was there. Small writes that piled up are first merged."""
         if self.holds(batch):
-            return
+            return False
         crowded = _crowded(self._manifest.folders, _SMALL_WRITES)
         small = {name: key for name, key in crowded.items() if self._size(name) < _SMALL_BYTES}
         if piled_up := _crowded(small, _SMALL_WRITES):
             # Another stream that appends to this table may merge them first.
             with suppress(ConcurrentChange):
                 self._rewrite(list(piled_up), combine or self.layout.merge, None)
-        self._commit(self._write(rows), [], batch)
+        return self._commit(self._write(rows), [], batch)
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Make the rows the table's whole content."""
         replaced = self._latest().select(None)
-        self._commit(self._write(rows), replaced, None)
+        self._commit(self._write(rows), replaced, batch)
 
     def rewrite(
         self, partitions: Collection[int], change: Transform, batch: Batch | None = None
@@ -162,7 +169,7 @@ class Table:
 
     def leftovers(self) -> list[str]:
         """Folders outside the table: replaced or abandoned ones, and writes under way."""
-        writes = [name for name in self._folder.names() if name.startswith("write=")]
+        writes = [w for w in self._folder.names() if w.startswith("write=") and w != BLANK_WRITE]
         found = [name for write in writes for name in self._leaves(write) or [write]]
         live = self._latest().folders
         return [self._folder.child(name) for name in found if name not in live]
@@ -225,19 +232,19 @@ class Table:
         self._retired |= dict.fromkeys(gone, time.monotonic())
         self._manifest = new
 
-    def _commit(self, added: _Folders, removed: list[str], batch: Batch | None) -> None:
-        gone = set(removed)
+    def _commit(self, added: _Folders, removed: list[str], batch: Batch | None) -> bool:
+        gone, applied = set(removed), False
         with self._lock:
-            while not (old := self._latest()).holds(batch):
+            while not (applied or (old := self._latest()).holds(batch)):
                 if not gone <= old.folders.keys():
                     raise ConcurrentChange(self._folder.path)
                 kept = {name: key for name, key in old.folders.items() if name not in gone}
                 batches = old.batches | ({batch.stream: batch.number} if batch else {})
                 new = _Manifest(old.version + 1, kept | added, batches)
-                if self._folder.publish_text(new.file, json.dumps(new._asdict())):
+                if applied := self._folder.publish_text(new.file, json.dumps(new._asdict())):
                     self._move_to(new)
-                    break
             self.vacuum()
+        return applied
 
 
 def _crowded(folders: _Folders, count: int) -> _Folders:

@@ -22,12 +22,13 @@ from touchline.sources.topics import Source
 from touchline.streaming.jobs import (
     CATCH_UP,
     SHUTDOWN,
+    Flow,
     Handler,
     Job,
     Pace,
     run,
     run_one_batch,
-    wait_for,
+    run_together,
 )
 from touchline.streaming.loading import inserter
 from touchline.streaming.retries import ROUTED, WRITE_ERRORS, Router
@@ -188,10 +189,7 @@ class ConsumerService:
     def run(self, match_pace: Pace = CATCH_UP, engagement_pace: Pace = CATCH_UP) -> None:
         """Start or resume both consumers and wait for them. If one fails, the other is stopped."""
         matches, actions = self._consumers(match_pace, engagement_pace)
-        wait_for(
-            matches.job.start(match_pace.flush_interval),
-            actions.start(engagement_pace.flush_interval),
-        )
+        run_together(Flow([matches.job], match_pace), Flow([actions], engagement_pace))
         matches.finish_retries()
 
     def run_one_batch(self, match_pace: Pace = CATCH_UP, engagement_pace: Pace = CATCH_UP) -> None:

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import logging
 import threading
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -125,33 +126,45 @@ class Job:
         raise InterruptedError(f"{self.name} was stopped before batch {number}")
 
 
+class Flow(NamedTuple):
+    """Jobs of which each feeds the next, and the pace of them all."""
+
+    stages: Sequence[Job]
+    pace: Pace = CATCH_UP
+
+
 def run(*jobs: Job, pace: Pace = CATCH_UP) -> None:
     """Run the stages of a flow: in turn until each has caught up, or together until stopped."""
-    if pace.flush_interval is None:
-        for job in jobs:
-            wait_for(job.start())
-    else:
-        wait_for(*(job.start(pace.flush_interval) for job in jobs))
+    run_together(Flow(jobs, pace))
 
 
-def run_one_batch(*jobs: Job) -> None:
-    """Start the jobs together, and stop them as for a deployment once each has handled a batch."""
+def run_together(*flows: Flow) -> None:
+    """Run flows side by side until all have ended. If one fails, or on ``SHUTDOWN``, stop all."""
+    stages_after: dict[Job, Sequence[Job]] = {}
     try:
-        for job in [job.start(_ONE_BATCH) for job in jobs]:
-            job.await_first_batch()
+        for stages, pace in flows:
+            if pace.flush_interval is None:
+                stages_after[stages[0].start()] = stages[1:]
+            else:
+                for job in stages:
+                    stages_after[job.start(pace.flush_interval)] = ()
+        while stages_after and not SHUTDOWN.is_set():
+            wait = _POLL_SECONDS / len(stages_after)
+            for job in [job for job in stages_after if job.has_ended(wait)]:
+                if rest := stages_after.pop(job):
+                    stages_after[rest[0].start()] = rest[1:]
     finally:
-        for job in jobs:
+        for job in stages_after:
             job.stop()
 
 
-def wait_for(*jobs: Job) -> None:
-    """Wait until all jobs have ended. If one fails, or on ``SHUTDOWN``, stop the others."""
-    running = list(jobs)
+def run_one_batch(*jobs: Job) -> None:
+    """Start the jobs together, and stop them as for a deployment once each has handled a batch."""
     try:
-        while running and not SHUTDOWN.is_set():
-            running = [job for job in running if not job.has_ended()]
+        for job in [job.start(_ONE_BATCH) for job in jobs]:
+            job.await_first_batch()
     finally:
-        for job in running:
+        for job in jobs:
             job.stop()
 
 

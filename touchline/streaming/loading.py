@@ -1,4 +1,4 @@
-"""Inserting into the four stored tables. Their rollups follow every insert, whoever makes it."""
+"""Inserting into the four stored tables, such that their rollups follow every insert."""
 
 from __future__ import annotations
 
@@ -7,14 +7,17 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from touchline.operators.rollups import STORED_ROLLUPS
 from touchline.sources.fanout import side_by_side
-from touchline.sources.inputs import is_exported, stream_table
 from touchline.sources.layouts import API_EVENTS, ENGAGEMENT_EVENTS, Layout
 from touchline.sources.store import Store
-from touchline.sources.tables import Batch, Table
-from touchline.streaming.jobs import CATCH_UP, Handler, Job, Pace, run
-from touchline.streaming.rollups import hourly_writer, rollup_writer
+from touchline.sources.tables import Batch
+from touchline.streaming.jobs import Handler
+from touchline.streaming.rollups import API_HOURLY, ROLLUP_TABLES, hourly_writer, rollup_writers
+
+
+def tables_behind(layout: Layout) -> tuple[Layout, ...]:
+    """A stored table and its rollups."""
+    return layout, *{ENGAGEMENT_EVENTS: ROLLUP_TABLES, API_EVENTS: [API_HOURLY]}.get(layout, ())
 
 
 def inserter(layout: Layout, store: Store, also: Sequence[Handler] = ()) -> Handler:
@@ -24,7 +27,7 @@ def inserter(layout: Layout, store: Store, also: Sequence[Handler] = ()) -> Hand
     """
     writers = [store.table(layout).append, *also]
     if layout == ENGAGEMENT_EVENTS:
-        writers += [rollup_writer(rollup, store) for rollup in STORED_ROLLUPS]
+        writers += rollup_writers(store).values()
     if layout == API_EVENTS:
         writers.append(hourly_writer(store))
 
@@ -32,17 +35,3 @@ def inserter(layout: Layout, store: Store, also: Sequence[Handler] = ()) -> Hand
         side_by_side(store.spark, *(partial(write, rows, batch) for write in writers))
 
     return insert
-
-
-def import_table(
-    layout: Layout, data_dir: str, store: Store, also: Sequence[Handler] = (), pace: Pace = CATCH_UP
-) -> Table:
-    """A stored table, after it has taken in the files of an export that it has not seen yet.
-
-    A store may be its own data folder. Any other folder without the export is refused.
-    """
-    own = data_dir.rstrip("/") == store.root.rstrip("/")
-    if is_exported(store.spark, data_dir, layout.name) or not own:
-        rows = stream_table(store.spark, data_dir, layout.name, pace.batch_size)
-        run(Job(f"import_{layout.name}", rows, inserter(layout, store, also), store), pace=pace)
-    return store.table(layout)

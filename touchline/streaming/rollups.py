@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from touchline.operators import requests
-from touchline.operators.rollups import STORED_ROLLUPS, Rollup
+from touchline.operators import bitmaps, requests
+from touchline.operators.bitmaps import MINUTE_AUDIENCES, USER_NUMBERS
+from touchline.operators.rollups import ROLLUPS, Rollup
 from touchline.operators.shaping import last_revision
 from touchline.sources import upkeep
 from touchline.sources.fanout import cached, side_by_side
@@ -16,7 +18,12 @@ from touchline.sources.layouts import Layout, by_day, by_month
 from touchline.sources.store import Store
 from touchline.sources.tables import Batch
 from touchline.streaming.jobs import Handler, Job
+from touchline.streaming.rebuilds import not_yet_covered
 
+# What a store keeps: the sketches, and the bitmaps that make peaks exact.
+ROLLUP_TABLES = (*(rollup.layout for rollup in ROLLUPS), MINUTE_AUDIENCES)
+
+_NUMBERING = "numbering"
 _HOURLY_KEY = "hour_start timestamp, endpoint string, method string"
 _BYTES = "total_request_bytes bigint, total_response_bytes bigint"
 
@@ -39,38 +46,64 @@ _LATENCY_COUNTS = Layout(
 )
 
 
-def rollup_writer(rollup: Rollup, store: Store) -> Handler:
-    """A handler that adds a batch of engagements to a rollup as partial rows.
+def rollup_writers(store: Store) -> dict[Layout, Handler]:
+    """For each engagement rollup, a handler that adds a batch to it as partial rows.
 
-    Nothing stored is read for that, however late the rows are. Partial rows are merged as they
-    pile up, and readers merge the rest.
+    No earlier engagement is read for that, however late the rows are. Partial rows are merged as
+    they pile up, and readers merge the rest.
     """
 
-    def write(engagements: DataFrame, batch: Batch) -> None:
+    def add_sketches(rollup: Rollup, engagements: DataFrame, batch: Batch) -> None:
         store.table(rollup.layout).append(rollup.partials(engagements), batch, rollup.compacted)
 
-    return write
+    def add_bitmaps(engagements: DataFrame, batch: Batch) -> None:
+        if not store.table(MINUTE_AUDIENCES).holds(batch):
+            with numbered_audiences(engagements, store) as rows:
+                store.table(MINUTE_AUDIENCES).append(rows, batch, bitmaps.merge_audiences)
+
+    writers = {rollup.layout: partial(add_sketches, rollup) for rollup in ROLLUPS}
+    return {MINUTE_AUDIENCES: add_bitmaps} | writers
 
 
-def compact_rollups(store: Store, rollups: Sequence[Rollup] = STORED_ROLLUPS) -> None:
+@contextmanager
+def numbered_audiences(engagements: DataFrame, store: Store) -> Iterator[DataFrame]:
+    """Rows of ``MINUTE_AUDIENCES``, once the store has a number for each of their users.
+
+    Only the numbers of the matches at hand are read. Additions to them are themselves numbered, so
+    of two streams that add at the same time one is turned down, and reads the numbers again.
+    """
+    numbers = store.table(USER_NUMBERS)
+    while True:
+        turn = Batch(_NUMBERING, numbers.last_batch(_NUMBERING) + 1)
+        known = upkeep.read_matches(numbers, engagements) if turn.number else None
+        with cached(bitmaps.user_minutes(engagements, known), at_once=False) as minutes:
+            if numbers.append(bitmaps.new_numbers(minutes), turn):
+                yield bitmaps.audience_bitmaps(minutes)
+                return
+
+
+def compact_rollups(store: Store) -> None:
     """Leave one row per key in each rollup."""
-    for rollup in rollups:
+    for rollup in ROLLUPS:
         store.table(rollup.layout).compact(rollup.compacted)
+    store.table(MINUTE_AUDIENCES).compact(bitmaps.merge_audiences)
 
 
-def maintain_engagement_rollups(
-    engagements: DataFrame, store: Store, rollups: Sequence[Rollup] = STORED_ROLLUPS
-) -> Job:
-    """Keep the rollups' tables current with a stream of engagements."""
-    writers = [rollup_writer(rollup, store) for rollup in rollups]
-    dimensions = sorted({name for rollup in rollups for name in rollup.dimensions})
+def maintain_engagement_rollups(engagements: DataFrame, store: Store) -> Job:
+    """Keep the rollups' tables current with a stream of engagements.
+
+    If the rows name their source file, a rollup passes over the files that it was rebuilt from.
+    """
 
     def handle(rows: DataFrame, batch: Batch) -> None:
         # Reading these few columns once per rollup is cheaper than caching them.
-        side_by_side(store.spark, *(partial(write, rows, batch) for write in writers))
+        side_by_side(store.spark, *(
+            partial(write, not_yet_covered(rows, store, layout), batch)
+            for layout, write in rollup_writers(store).items()
+        ))
 
-    needed = engagements.select("match_id", "user_id", "ts", *dimensions)
-    return Job("maintain_engagement_rollups", needed, handle, store)
+    unused = ("event_id", "session_id", "related_game_event_id", "country_code", "content")
+    return Job("maintain_engagement_rollups", engagements.drop(*unused, "metadata"), handle, store)
 
 
 def hourly_writer(store: Store) -> Handler:

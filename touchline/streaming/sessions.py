@@ -7,16 +7,14 @@ and readers merge the rest, so they see one row per session after every batch.
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from touchline.operators import sessions
-from touchline.operators.sessions import SESSION_KEY, latest_sessions
-from touchline.sources import upkeep
 from touchline.sources.layouts import ACTIVE_SESSIONS
 from touchline.sources.store import Store
 from touchline.sources.tables import Batch
+from touchline.sources.versions import latest_sessions
 from touchline.streaming.jobs import Handler, Job
 
 TRACKED_SESSIONS = replace(
@@ -28,19 +26,14 @@ TRACKED_SESSIONS = replace(
 
 
 def upsert_active_sessions(versions: DataFrame, store: Store) -> Job:
-    """Keep the newest version of each session; read them with :func:`read_active_sessions`."""
+    """Keep the newest version of each session, also if versions disagree on the join day."""
 
     def handle(rows: DataFrame, batch: Batch) -> None:
-        store.table(ACTIVE_SESSIONS).append(latest_sessions(rows), batch, latest_sessions)
+        store.table(ACTIVE_SESSIONS).append(latest_sessions(rows), batch)
 
     return Job("upsert_active_sessions", versions, handle, store)
 
 
-def read_active_sessions(store: Store) -> DataFrame:
-    """The newest version of each reported session, also if versions disagree on the join day."""
-    return latest_sessions(store.table(ACTIVE_SESSIONS).read())
-
-
 def session_tracker(store: Store) -> Handler:
     """A handler that adds what a batch of viewer actions shows to ``TRACKED_SESSIONS``."""
 
@@ -54,8 +47,3 @@ def track_sessions(engagements: DataFrame, store: Store) -> Job:
     """Derive ``TRACKED_SESSIONS`` from a stream of viewer actions."""
     unused = ("event_id", "related_game_event_id", "game_minute", "content", "metadata")
     return Job("track_sessions", engagements.drop(*unused), session_tracker(store), store)
-
-
-def expire_tracked_sessions(store: Store, now: datetime) -> None:
-    """Take out every part of the sessions that joined too long ago, whatever they did later."""
-    upkeep.expire_merged(store.table(TRACKED_SESSIONS), now, SESSION_KEY)

@@ -7,8 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators import audience, impact, requests, rollups, sessions
-from touchline.operators.rollups import BY_TYPE, EXACT_PER_MINUTE, Rollup
+from touchline.operators import audience, bitmaps, impact, requests, rollups, sessions
+from touchline.operators.rollups import BY_TYPE, Rollup
 from touchline.operators.shaping import for_match, stack
 from touchline.sources.inputs import read_table
 from touchline.sources.store import Store
@@ -24,14 +24,23 @@ def open_rollup(
     return rollup.partials(read_table(spark, data_dir, "engagement_events", match_id))
 
 
+def open_audiences(spark: SparkSession, data_dir: str, match_id: str | None = None) -> DataFrame:
+    """Each minute's bitmaps: those maintained in ``data_dir``, or else derived likewise."""
+    table = Store(spark, data_dir).table(bitmaps.MINUTE_AUDIENCES)
+    if table.exists():
+        return for_match(table.read(), match_id)
+    actions = read_table(spark, data_dir, "engagement_events", match_id)
+    return bitmaps.audience_bitmaps(bitmaps.user_minutes(actions))
+
+
 def rollup_views(
     spark: SparkSession, data_dir: str, match_id: str | None = None
 ) -> dict[str, DataFrame]:
     """The three views that rollups answer, by name. With a ``match_id`` only that one is read."""
     by_type = open_rollup(spark, data_dir, BY_TYPE, match_id)
-    per_minute = open_rollup(spark, data_dir, EXACT_PER_MINUTE, match_id)
+    minutes = bitmaps.audience_totals(open_audiences(spark, data_dir, match_id))
     return {
-        "v_peak_engagement": rollups.peak_engagement(per_minute, EXACT_PER_MINUTE),
+        "v_peak_engagement": rollups.peak_engagement(minutes),
         "v_engagement_distribution": rollups.engagement_distribution(by_type),
         "v_reaction_breakdown": rollups.reaction_breakdown(by_type),
     }
