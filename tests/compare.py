@@ -53,6 +53,21 @@ def within_sketch_error(estimate, truth):
     return abs(estimate - truth) <= max(0.05 * truth, 2)
 
 
+def rows_handled(result):
+    """The rows that all steps of a DataFrame's plan put out when it was collected."""
+    total, waiting = 0, [result._jdf.queryExecution().executedPlan()]
+    while waiting:
+        step = waiting.pop()
+        if step.metrics().contains("numOutputRows"):
+            total += step.metrics().apply("numOutputRows").value()
+        if step.nodeName() == "AdaptiveSparkPlan":
+            waiting.append(step.executedPlan())
+        elif step.nodeName().endswith("QueryStage"):
+            waiting.append(step.plan())
+        waiting += [step.children().apply(n) for n in range(step.children().size())]
+    return total
+
+
 def _signature(table):
     return [(field.name, str(field.type).split("[")[0]) for field in table.schema]
 

@@ -15,12 +15,13 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline import sql
 from touchline.functions.sketches import estimate, sketch_of
 from touchline.functions.times import last_tick, micros, millis_between
 from touchline.operators.audience import minute_totals
 from touchline.operators.matches import notable, strongest_events
 from touchline.operators.ordered import COPIES
-from touchline.operators.shaping import look_up, stack
+from touchline.operators.shaping import stack
 
 RESPONSE_WINDOW = timedelta(minutes=2)
 
@@ -37,7 +38,6 @@ _OPENS, _ENGAGES, _CLOSES = 0, 1, 2
 _PARTS_PER_EVENT = 4
 
 _SLOT = [*_MINUTE, "slot"]
-_MASK_BITS = 64
 
 
 def instant_tallies(engagements: DataFrame, *also_by: str) -> DataFrame:
@@ -85,53 +85,6 @@ def response_parts(events: DataFrame, tallies: DataFrame) -> DataFrame:
     )
 
 
-def responding_users(events: DataFrame, engagements: DataFrame) -> DataFrame:
-    """The exact number of ``users`` who responded to each event type of each game minute.
-
-    A user's first and last action of a slot stand for all of theirs. Types whose windows cover the
-    same time count as one, and each such coverage is a bit of a mask. An active user thus meets one
-    row for up to 64 of them, and users with equal masks are counted before the bits are read.
-    """
-    own = Window.partitionBy(*_EVENT_GROUP)
-    digests = [F.bit_xor(F.xxhash64(F.lit(seed), "after", "before")).over(own) for seed in (0, 1)]
-    number = F.dense_rank().over(Window.partitionBy(*_MINUTE).orderBy("coverage")) - 1
-    spans = (
-        _spans(events)
-        .repartition(*_MINUTE)
-        .withColumn("coverage", F.array(*digests))
-        .withColumns({"word": F.floor(number / _MASK_BITS), "bit": number % _MASK_BITS})
-    )
-    covers = (
-        _window_edges(spans, "word", "bit")
-        .groupBy(*_SLOT, "event_minute", "word")
-        .agg(F.collect_set(F.struct("ts", "opens", "bit")).alias("edges"))
-    )
-    activity = engagements.groupBy(*_MINUTE, _slot("ts").alias("slot"), "user_id").agg(
-        F.min("ts").alias("first_action"), F.max("ts").alias("last_action")
-    )
-
-    def with_edge(mask: Column, edge: Column) -> Column:
-        inside = F.when(edge["opens"], F.col("last_action") > edge["ts"])
-        inside = inside.otherwise(F.col("first_action") < edge["ts"])
-        return mask.bitwiseOR(F.call_function("shiftleft", inside.cast("bigint"), edge["bit"]))
-
-    masks = (
-        look_up(activity, covers, _SLOT, "inner")
-        .groupBy("match_id", F.col("event_minute").alias("game_minute"), "word", "user_id")
-        .agg(F.bit_or(F.aggregate("edges", F.lit(0).cast("bigint"), with_edge)).alias("mask"))
-        .groupBy(*_MINUTE, "word", "mask")
-        .count()
-    )
-    users = (
-        masks.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_MASK_BITS - 1))))
-        .where(F.getbit("mask", "bit") == 1)
-        .groupBy(*_MINUTE, "word", "bit")
-        .agg(F.sum("count").alias("users"))
-    )
-    types = spans.select(*_EVENT_GROUP, "word", "bit").distinct()
-    return types.join(users, [*_MINUTE, "word", "bit"]).select(*_EVENT_GROUP, "users")
-
-
 def reached_users(events: DataFrame, engagements: DataFrame) -> DataFrame:
     """An estimate of the ``users`` who responded to each event type over a whole match.
 
@@ -192,19 +145,38 @@ def game_event_impact(events: DataFrame, engagements: DataFrame) -> DataFrame:
     """Responses and responding users per match, event type and game minute, the largest first.
 
     Responses count pairs: an action that follows three passes of one minute counts three times.
+
+    Users are counted exactly, yet never set against types. A type's events and a user's actions
+    each form *runs*, which end at a pause as long as the response window; a user responds to a run
+    of events if one of their own overlaps its windows. Running sums count those overlaps. A user is
+    then counted twice if their pause lies within the type's run, or their run bridges the type's
+    pause. Both are dominance counts over first and last actions, made by running sums as well.
+
+    Only types and users that both have several runs around one game minute are compared one by
+    one; that is counting intersecting sets, for which no shortcut is known. The query is SQL text,
+    so that the view of the same name shares it.
     """
-    names = ["match_id", "game_event_type", "game_minute"]
-    return (
-        _impact(events, engagements, _MINUTE, responding_users(events, engagements))
-        .select(*names, "engagement_triggered", F.col("users").alias("users_engaged"))
-        .orderBy(F.desc("engagement_triggered"), *names)
+    return events.sparkSession.sql(
+        sql.query("game_event_impact"),
+        match_events=events.select(*_EVENT_GROUP, "ts"),
+        engagement_events=engagements.select(*_MINUTE, "user_id", "ts"),
+        window=micros(RESPONSE_WINDOW),
     )
 
 
 def event_type_reach(events: DataFrame, engagements: DataFrame) -> DataFrame:
     """Events, responses and estimated responding users per event type, over each whole match."""
-    reach = _impact(events, engagements, ["match_id"], reached_users(events, engagements))
-    return reach.withColumnRenamed("users", "users_reached")
+    keys = ["match_id", "event_type"]
+    folded = events.groupBy(*_EVENT_GROUP, "ts").agg(F.count("*").alias(COPIES))
+    pairs = response_parts(folded, instant_tallies(engagements)).groupBy(*keys).agg(
+        F.call_function("div", F.sum(COPIES), F.lit(_PARTS_PER_EVENT)).alias("event_count"),
+        F.sum(F.col("engagement_triggered") * F.col(COPIES)).alias("engagement_triggered"),
+    )
+    return (
+        pairs.join(reached_users(events, engagements), keys, "left")
+        .fillna({"users": 0})
+        .withColumnsRenamed({"event_type": "game_event_type", "users": "users_reached"})
+    )
 
 
 def attribute_unlinked_engagements(events: DataFrame, engagements: DataFrame) -> DataFrame:
@@ -288,22 +260,6 @@ def engagement_spikes(events: DataFrame, engagements: DataFrame) -> DataFrame:
     )
 
 
-def _impact(
-    events: DataFrame, engagements: DataFrame, scope: list[str], users: DataFrame
-) -> DataFrame:
-    keys = [*scope, "event_type"]
-    folded = events.groupBy(*_EVENT_GROUP, "ts").agg(F.count("*").alias(COPIES))
-    pairs = response_parts(folded, instant_tallies(engagements)).groupBy(*keys).agg(
-        F.call_function("div", F.sum(COPIES), F.lit(_PARTS_PER_EVENT)).alias("event_count"),
-        F.sum(F.col("engagement_triggered") * F.col(COPIES)).alias("engagement_triggered"),
-    )
-    return (
-        pairs.join(users, keys, "left")
-        .fillna({"users": 0})
-        .withColumnRenamed("event_type", "game_event_type")
-    )
-
-
 def _response_minutes() -> Column:
     minute = F.col("game_minute")
     return F.explode(F.array(minute, minute + 1)).alias("game_minute")
