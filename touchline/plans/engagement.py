@@ -10,13 +10,13 @@ from touchline.operators import audience, bitmaps, documents, rollups
 from touchline.operators.bitmaps import MINUTE_AUDIENCES
 from touchline.operators.rollups import BY_DEVICE, BY_TYPE, PER_MINUTE, Rollup
 from touchline.plans import EXPORT_TIME
+from touchline.rollup_readers import open_audiences, open_rollup
 from touchline.sources.fanout import side_by_side
 from touchline.sources.inputs import is_exported, read_table, with_source_file
 from touchline.sources.store import Store
 from touchline.streaming import feeds, rebuilds
 from touchline.streaming.jobs import CATCH_UP, Pace
 from touchline.streaming.rollups import numbered_audiences
-from touchline.views import open_audiences, open_rollup
 
 
 def engagement_per_minute(

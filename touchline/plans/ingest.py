@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators import bitmaps, failures, matches, rollups, validation
+from touchline.rollup_readers import reconciled_views
 from touchline.sources import layouts, topics
 from touchline.sources.fanout import spread
 from touchline.sources.inputs import read_table, stream_table
@@ -14,7 +15,6 @@ from touchline.sources.topics import ExportedTopics
 from touchline.streaming import consumers, front_door
 from touchline.streaming.jobs import CATCH_UP, Pace, run, run_one_batch
 from touchline.streaming.rollups import API_HOURLY
-from touchline.views import reconciled_views
 
 
 def accept_match_events(

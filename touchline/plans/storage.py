@@ -15,18 +15,23 @@ from touchline.plans import EXPORT_TIME
 from touchline.sources import upkeep
 from touchline.sources.fanout import side_by_side
 from touchline.sources.inputs import read_table
-from touchline.sources.layouts import ENGAGEMENT_EVENTS, SESSION_VERSIONS, STORED_TABLES
+from touchline.sources.layouts import ENGAGEMENT_EVENTS, SESSION_VERSIONS, STORED_TABLES, Layout
 from touchline.sources.store import Store
 from touchline.sources.versions import SESSION_KEY
 from touchline.streaming import feeds, sessions
 from touchline.streaming.jobs import CATCH_UP, Pace
 from touchline.streaming.rollups import ROLLUP_TABLES
-from touchline.views import open_tables
+from touchline.views import open_tables, view_totals
 
 # Where the copy of each input table lies. That of the sessions keeps every version.
 _COPIES = STORED_TABLES | {"active_sessions": SESSION_VERSIONS}
 _EXPIRING = (*STORED_TABLES.values(), SESSION_VERSIONS, sessions.TRACKED_SESSIONS)
 
+_FIRST_ANSWERS = Layout(
+    "first_view_answers",
+    "as_of timestamp, view_name string, subject string, row_count bigint, total bigint",
+)
+
 
 def apply_retention(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, now: datetime = EXPORT_TIME
@@ -93,7 +98,28 @@ def serve_sql_views(
     """Offer the twelve analytics views to ``spark.sql``, and count the rows of each."""
     views = open_tables(spark, data_dir, now, match_id)
     counts = (f"SELECT '{view}' AS view_name, count(*) AS row_count FROM {view}" for view in views)
-    return spark.sql(" UNION ALL ".join(counts))
+    return stack(*side_by_side(spark, *(partial(spark.sql, count) for count in counts)))
+
+
+def serve_live_views(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, now: datetime = EXPORT_TIME
+) -> DataFrame:
+    """Open the twelve views once over a growing store, and sum up their answers at three times.
+
+    The rows up to half an hour before ``now`` are stored, and the views are asked for that time.
+    Then all other rows are stored, and they are asked for ``now`` and half an hour later. A later
+    run on the same store keeps the first answers, whose rows can no longer be told apart.
+    """
+    store, step = Store(spark, out_dir), timedelta(minutes=30)
+    first_load, second_load = feeds.split_at(now - step)
+    feeds.load(store, data_dir, *first_load)
+    open_tables(spark, store.root)
+    first_answers = store.table(_FIRST_ANSWERS)
+    if not first_answers.exists():
+        first_answers.replace(view_totals(spark, now - step))
+    feeds.load(store, data_dir, *second_load)
+    later_answers = stack(view_totals(spark, now), view_totals(spark, now + step))
+    return stack(first_answers.read(), store.save("later_view_answers", later_answers))
 
 
 def stored_data_audit(

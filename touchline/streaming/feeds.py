@@ -8,24 +8,31 @@ order, and one that would be a second feeder is refused.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from touchline.functions.times import instant
 from touchline.sources.inputs import is_exported, stream_table, with_source_file
-from touchline.sources.layouts import ACTIVE_SESSIONS, ENGAGEMENT_EVENTS, Layout
+from touchline.sources.layouts import ACTIVE_SESSIONS, ENGAGEMENT_EVENTS, STORED_TABLES, Layout
 from touchline.sources.store import Store
 from touchline.streaming import dedupe, rollups, sessions
 from touchline.streaming.jobs import CATCH_UP, Flow, Job, Pace, run_together
-from touchline.streaming.loading import tables_behind
+from touchline.streaming.loading import inserter, tables_behind
 
 
 class Feed(NamedTuple):
-    """The ``job`` that takes the input table ``source`` into some ``tables`` of a store."""
+    """The ``job`` that takes the input table ``source`` into some ``tables`` of a store.
+
+    It feeds them under the job's name, unless it shares the input with others of one ``owner``.
+    """
 
     source: str
     tables: Sequence[Layout]
     job: Callable[[DataFrame, Store], Job]
+    owner: str | None = None
 
 
 def copy_of(source: str, layout: Layout) -> Feed:
@@ -61,6 +68,25 @@ def load(store: Store, data_dir: str, *feeds: Feed, pace: Pace = CATCH_UP) -> No
     for feed in feeds:
         if is_exported(store.spark, data_dir, feed.source) or not store.lies_in(data_dir):
             job = feed.job(stream_table(store.spark, data_dir, feed.source, pace.batch_size), store)
-            store.claim(feed.source, feed.tables, job.name)
+            store.claim(feed.source, feed.tables, feed.owner or job.name)
             flows.append(Flow([job], pace))
     run_together(*flows)
+
+
+def split_at(moment: datetime) -> tuple[list[Feed], list[Feed]]:
+    """Two loads of the four stored tables with their rollups: up to a moment, and all the rest.
+
+    Together they take in each row once, so they count as one feeder.
+    """
+    owner = f"load_split_at_{moment.astimezone(UTC):%Y%m%dT%H%M%S%f}"
+
+    def feed(layout: Layout, early: bool) -> Feed:
+        def job(rows: DataFrame, store: Store) -> Job:
+            time = F.col("last_heartbeat" if layout == ACTIVE_SESSIONS else "ts")
+            own = rows.where(time <= instant(moment) if early else time > instant(moment))
+            name = f"load_{'early' if early else 'late'}_{layout.name}"
+            return Job(name, own, inserter(layout, store), store)
+
+        return Feed(layout.name, tables_behind(layout), job, owner)
+
+    return tuple([feed(each, early) for each in STORED_TABLES.values()] for early in (True, False))

@@ -1,108 +1,280 @@
-"""The stored tables and the analytics over them as temporary views, for ad hoc SQL."""
+"""The stored tables and twelve analytics views over them, for ad hoc SQL.
+
+Each view is a SQL table function, and also a plain view that calls it without arguments::
+
+    SELECT * FROM v_api_health
+    SELECT * FROM v_engagement_rate(now => TIMESTAMP '2025-05-31 20:00:00Z', match_id => 'final')
+
+Both answer for the rows that are stored when they are asked. Spark inlines the functions, so the
+time and the match reach the scans as filters.
+"""
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Mapping
+from datetime import UTC, datetime, timedelta
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from touchline.operators import audience, bitmaps, impact, requests, rollups, sessions
-from touchline.operators.rollups import BY_TYPE, Rollup
-from touchline.operators.shaping import for_match, stack
-from touchline.sources.inputs import read_table
+from touchline import sql
+from touchline.functions.times import HOUR, SECOND, micros
+from touchline.operators.audience import RATE_SPAN, REGULAR_MINUTES
+from touchline.operators.bitmaps import MINUTE_AUDIENCES
+from touchline.operators.impact import RESPONSE_WINDOW
+from touchline.operators.rollups import BY_TYPE
+from touchline.operators.sessions import HEARTBEAT_TIMEOUT
+from touchline.operators.shaping import stack
+from touchline.sources import live_sql
+from touchline.sources.fanout import side_by_side
+from touchline.sources.folders import Folder
+from touchline.sources.inputs import is_exported
+from touchline.sources.layouts import (
+    ACTIVE_SESSIONS,
+    ENGAGEMENT_EVENTS,
+    SESSION_VERSIONS,
+    STORED_TABLES,
+    Layout,
+)
+from touchline.sources.schemas import column_names
 from touchline.sources.store import Store
+from touchline.sources.versions import SESSION_COLUMNS, SESSION_KEY, VERSION_ORDER
+from touchline.vocabulary import KNOWN_DEVICES
 
+_EMPTY_ID = "match id must not be empty"
+
+
+class View(NamedTuple):
+    """A view's columns, the one that sums it up, the tables it reads, and how far it looks back."""
+
+    columns: str
+    measure: str
+    tables: tuple[str, ...]
+    span: timedelta | None = None
+    time: str = "ts"
+
+    @property
+    def subject(self) -> str | None:
+        """The column that says what each row is about, if there is one."""
+        first = column_names(self.columns)[0]
+        return first if first in ("match_id", "endpoint") else None
 
-def open_rollup(
-    spark: SparkSession, data_dir: str, rollup: Rollup, match_id: str | None = None
-) -> DataFrame:
-    """A rollup's rows: those maintained in ``data_dir``, or else derived from its engagements."""
-    table = Store(spark, data_dir).table(rollup.layout)
-    if table.exists():
-        return for_match(table.read(), match_id)
-    return rollup.partials(read_table(spark, data_dir, "engagement_events", match_id))
-
-
-def open_audiences(spark: SparkSession, data_dir: str, match_id: str | None = None) -> DataFrame:
-    """Each minute's bitmaps: those maintained in ``data_dir``, or else derived likewise."""
-    table = Store(spark, data_dir).table(bitmaps.MINUTE_AUDIENCES)
-    if table.exists():
-        return for_match(table.read(), match_id)
-    actions = read_table(spark, data_dir, "engagement_events", match_id)
-    return bitmaps.audience_bitmaps(bitmaps.user_minutes(actions))
-
-
-def rollup_views(
-    spark: SparkSession, data_dir: str, match_id: str | None = None
-) -> dict[str, DataFrame]:
-    """The three views that rollups answer, by name. With a ``match_id`` only that one is read."""
-    by_type = open_rollup(spark, data_dir, BY_TYPE, match_id)
-    minutes = bitmaps.audience_totals(open_audiences(spark, data_dir, match_id))
-    return {
-        "v_peak_engagement": rollups.peak_engagement(minutes),
-        "v_engagement_distribution": rollups.engagement_distribution(by_type),
-        "v_reaction_breakdown": rollups.reaction_breakdown(by_type),
-    }
-
-
-def reconciled_views(spark: SparkSession, data_dir: str, match_id: str | None = None) -> DataFrame:
-    """The rows of :func:`rollup_views`, each beside the number of ``stored_rows`` behind it."""
-    peaks, shares, reactions = (
-        rows.withColumn("view_name", F.lit(name))
-        for name, rows in rollup_views(spark, data_dir, match_id).items()
-    )
-    minute, kind, count = F.col("game_minute").cast("string"), "engagement_type", "engagement_count"
-    answered = stack(
-        peaks.withColumn("item", minute).withColumnRenamed("total_engagements", count),
-        shares.withColumnRenamed(kind, "item"),
-        reactions.withColumnsRenamed({"reaction_type": "item", "reaction_count": count}),
-    )
-    reaction = F.when(F.col(kind) == "reaction", F.col("engagement_subtype"))
-    items = [
-        minute.alias("v_peak_engagement"),
-        F.col(kind).alias("v_engagement_distribution"),
-        reaction.alias("v_reaction_breakdown"),
-    ]
-    key = ["view_name", "match_id", "item"]
-    actions = read_table(spark, data_dir, "engagement_events", match_id)
-    listed = actions.unpivot("match_id", items, "view_name", "item").dropna(subset="item")
-    stored = listed.groupBy(*key).agg(F.count("*").alias("stored_rows"))
-    both = answered.join(stored, key, "full").fillna(0, [count, "stored_rows"])
-    return both.select(*key, count, "stored_rows", "unique_users", "percentage")
+
+_of_last_hour = partial(View, tables=("api_events",), span=HOUR)
+
+VIEWS = {
+    "v_request_rate": _of_last_hour(
+        "endpoint string, total_requests bigint, requests_per_second double", "total_requests"
+    ),
+    "v_error_rate": _of_last_hour(
+        "endpoint string, total_requests bigint, error_count bigint, error_rate_percent double",
+        "total_requests",
+    ),
+    "v_response_times": _of_last_hour(
+        """endpoint string, total_requests bigint, avg_ms double, p50_ms double, p95_ms double,
+        p99_ms double, max_ms bigint""",
+        "total_requests",
+    ),
+    "v_api_health": _of_last_hour(
+        """total_requests bigint, success_2xx bigint, redirect_3xx bigint, client_error_4xx bigint,
+        server_error_5xx bigint, error_rate_percent double, avg_response_ms double,
+        p95_response_ms double""",
+        "total_requests",
+    ),
+    "v_slow_endpoints": _of_last_hour(
+        """endpoint string, method string, request_count bigint, avg_ms double, max_ms bigint,
+        slow_rank int""",
+        "request_count",
+    ),
+    "v_concurrent_viewers": View(
+        "match_id string, concurrent_viewers bigint, "
+        + ", ".join(f"{device}_viewers bigint" for device in KNOWN_DEVICES),
+        "concurrent_viewers",
+        ("session_versions",),
+        HEARTBEAT_TIMEOUT,
+        "last_heartbeat",
+    ),
+    "v_engagement_rate": View(
+        """match_id string, total_engagements bigint, unique_engaged_users bigint,
+        engagements_per_user double, engagements_per_minute double""",
+        "total_engagements",
+        ("engagement_events",),
+        RATE_SPAN,
+    ),
+    "v_peak_engagement": View(
+        """match_id string, game_minute int, total_engagements bigint, unique_users bigint,
+        busy_rank int""",
+        "total_engagements",
+        ("minute_totals",),
+    ),
+    "v_engagement_distribution": View(
+        "match_id string, engagement_type string, engagement_count bigint, percentage double",
+        "engagement_count",
+        ("type_counts",),
+    ),
+    "v_reaction_breakdown": View(
+        "match_id string, reaction_type string, reaction_count bigint",
+        "reaction_count",
+        ("type_counts",),
+    ),
+    "v_game_event_impact": View(
+        """match_id string, game_event_type string, game_minute int, engagement_triggered bigint,
+        users_engaged bigint""",
+        "engagement_triggered",
+        ("match_events", "engagement_events"),
+    ),
+    "v_viewer_retention": View(
+        """match_id string, game_minute int, active_users bigint, initial_users bigint,
+        retention_pct double""",
+        "active_users",
+        ("engagement_events",),
+    ),
+}
+
+_NEWEST_SESSIONS = f"""
+    SELECT {", ".join(SESSION_COLUMNS)} FROM (
+        SELECT {", ".join(SESSION_KEY)}, newest.* FROM (
+            SELECT {", ".join(SESSION_KEY)}, max(struct({", ".join(VERSION_ORDER)})) AS newest
+            FROM session_versions GROUP BY ALL
+        )
+    )"""
+
+_FROM_ROLLUPS = {
+    "type_counts": f"SELECT * FROM {BY_TYPE.layout.name}",
+    "minute_totals": f"""
+        SELECT match_id, game_minute, sum(actions) AS engagement_count, sum(users) AS unique_users
+        FROM (
+            SELECT match_id, game_minute, sum(engagement_count) AS actions,
+                bitmap_count(bitmap_or_agg(users)) AS users
+            FROM {MINUTE_AUDIENCES.name} GROUP BY match_id, game_minute, bucket
+        )
+        GROUP BY ALL""",
+}
+_FROM_ROWS = {
+    "type_counts": "SELECT *, 1L AS engagement_count FROM engagement_events",
+    "minute_totals": """
+        SELECT match_id, game_minute, count(*) AS engagement_count,
+            count(DISTINCT user_id) AS unique_users
+        FROM engagement_events GROUP BY ALL""",
+}
 
 
 def open_tables(
-    spark: SparkSession, data_dir: str, now: datetime, match_id: str | None = None
+    spark: SparkSession, data_dir: str, now: datetime | None = None, match_id: str | None = None
 ) -> list[str]:
-    """Register the four stored tables and twelve views, and return the views' names.
+    """Register the four stored tables and the twelve views, and return the views' names.
+
+    The folder is an export or a store, whose tables may still be empty. ``active_sessions`` has one
+    row per session. A query that passes no time gets ``now``, or else the clock when it is asked.
+    With a ``match_id``, everything that has matches shows that one alone.
+    """
+    if match_id == "":
+        raise ValueError(_EMPTY_ID)
+    if not Folder(spark, data_dir).has("."):
+        raise FileNotFoundError(f"there is no folder {data_dir}")
+    layouts = _open_stored_tables(Store(spark, data_dir), match_id)
+
+    def register(name: str) -> None:
+        spark.sql(_function(name, layouts, "NULL" if now is None else time_literal(now)))
+        _create_view(spark, name, f"SELECT * FROM {name}()")
+
+    side_by_side(spark, *(partial(register, name) for name in VIEWS))
+    return list(VIEWS)
 
-    With a ``match_id``, everything that has matches shows that one alone. The views see the tables
-    as they are at this call; call again to refresh them.
+
+def view_totals(spark: SparkSession, now: datetime) -> DataFrame:
+    """What the open views hold at a time: their rows and main total per match or endpoint."""
+
+    def ask(name: str, view: View) -> DataFrame:
+        return spark.sql(f"""
+            SELECT {time_literal(now)} AS as_of, '{name}' AS view_name,
+                {view.subject or "''"} AS subject, count(*) AS row_count,
+                sum({view.measure}) AS total
+            FROM {name}(now => {time_literal(now)}) GROUP BY ALL""")
+
+    return stack(*side_by_side(spark, *(partial(ask, *entry) for entry in VIEWS.items())))
+
+
+def time_literal(moment: datetime) -> str:
+    """A moment as SQL. A naive time is refused: its meaning would depend on the machine."""
+    if moment.tzinfo is None:
+        raise ValueError(f"{moment} has no time zone")
+    return f"TIMESTAMP '{moment.astimezone(UTC).isoformat()}'"
+
+
+def _open_stored_tables(store: Store, match_id: str | None) -> dict[str, Layout]:
+    """Register what the views read, and give the layout of each table that the store maintains.
+
+    Engagements that came without rollups, as in an export, are summed by the views themselves.
     """
-    events, actions, versions = (
-        read_table(spark, data_dir, name, match_id)
-        for name in ("match_events", "engagement_events", "active_sessions")
+    spark = store.spark
+    tables = dict(STORED_TABLES)
+    if store.table(SESSION_VERSIONS).exists() and not store.table(ACTIVE_SESSIONS).exists():
+        tables[ACTIVE_SESSIONS.name] = SESSION_VERSIONS
+    rollups = {layout.name: layout for layout in (BY_TYPE.layout, MINUTE_AUDIENCES)}
+    has_rows = is_exported(spark, store.root, ENGAGEMENT_EVENTS.name)
+    has_rows |= store.table(ENGAGEMENT_EVENTS).exists()
+    rolled_up = not has_rows or all(store.table(layout).exists() for layout in rollups.values())
+    maintained = {}
+
+    def register(name: str, layout: Layout) -> None:
+        view = "session_versions" if name == ACTIVE_SESSIONS.name else name
+        if is_exported(spark, store.root, name):
+            rows = live_sql.exported_rows(store.root, name)
+        else:
+            rows, maintained[view] = live_sql.stored_rows(store, layout), layout
+        if match_id is not None and "match_id" in column_names(layout.schema):
+            rows = f"SELECT * FROM ({rows}) WHERE match_id = string(X'{match_id.encode().hex()}')"
+        _create_view(spark, view, rows)
+
+    exported = {name: is_exported(spark, store.root, name) for name in tables}
+    for name, layout in tables.items():
+        if any(exported.values()) and not (exported[name] or store.table(layout).exists()):
+            raise FileNotFoundError(f"{store.root} has no table {name}")
+    tables |= rollups if rolled_up else {}
+    side_by_side(spark, *(partial(register, *table) for table in tables.items()))
+    derived = {ACTIVE_SESSIONS.name: _NEWEST_SESSIONS} | (_FROM_ROLLUPS if rolled_up else _FROM_ROWS)
+    side_by_side(spark, *(partial(_create_view, spark, *view) for view in derived.items()))
+    return maintained
+
+
+def _function(name: str, layouts: Mapping[str, Layout], default_time: str) -> str:
+    """The statement that creates a view's table function."""
+    view = VIEWS[name]
+    narrowed = (
+        f"wanted_{table} AS (SELECT * FROM {table} WHERE {_wanted(name, layouts.get(table))})"
+        for table in view.tables
+    )
+    body = sql.query(name.removeprefix("v_")).format(
+        window=micros(RESPONSE_WINDOW),
+        regular_minutes=REGULAR_MINUTES,
+        **{table: f"wanted_{table}" for table in view.tables},
     )
-    calls = read_table(spark, data_dir, "api_events")
-    tables = {
-        "match_events": events,
-        "engagement_events": actions,
-        "active_sessions": versions,
-        "api_events": calls,
-    }
-    views = {
-        "v_request_rate": requests.request_rate(calls, now),
-        "v_error_rate": requests.error_rate(calls, now),
-        "v_response_times": requests.response_times(calls, now),
-        "v_api_health": requests.api_health(calls, now),
-        "v_slow_endpoints": requests.slow_endpoints(calls, now),
-        "v_concurrent_viewers": sessions.concurrent_viewers(versions, now),
-        "v_engagement_rate": audience.engagement_rate(actions, now),
-        **rollup_views(spark, data_dir, match_id),
-        "v_game_event_impact": impact.game_event_impact(events, actions),
-        "v_viewer_retention": audience.viewer_retention(actions),
-    }
-    for name, rows in (tables | views).items():
-        rows.createOrReplaceTempView(name)
-    return list(views)
+    parameters, refusal = f"now TIMESTAMP DEFAULT {default_time}", ""
+    if view.subject == "match_id":
+        parameters += ", match_id STRING DEFAULT NULL"
+        # A branch of its own fails even without rows. For any other id it is optimised away.
+        refusal = f"""UNION ALL SELECT {", ".join("NULL" for _ in column_names(view.columns))}
+            WHERE if({name}.match_id = '', raise_error('{_EMPTY_ID}'), false)"""
+    return f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION {name}({parameters}) RETURNS TABLE ({view.columns})
+        RETURN WITH {", ".join(narrowed)} SELECT * FROM (\n{body}\n) {refusal}"""
+
+
+def _wanted(name: str, layout: Layout | None) -> str:
+    """The condition on a table's rows that a view's arguments amount to."""
+    view, conditions = VIEWS[name], []
+    if view.subject == "match_id":
+        conditions.append(f"({name}.match_id IS NULL OR match_id = {name}.match_id)")
+    if view.span is not None:
+        now = f"coalesce({name}.now, current_timestamp())"
+        start = f"{now} - INTERVAL {view.span // SECOND} SECONDS"
+        conditions.append(f"{view.time} > {start}")
+        if layout is not None and (partitioning := layout.partitioning).source == view.time:
+            conditions.append(f"{partitioning.name} >= {live_sql.partition_at(partitioning, start)}")
+    return " AND ".join(conditions)
+
+
+def _create_view(spark: SparkSession, name: str, statement: str) -> None:
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {statement}")
