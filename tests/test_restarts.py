@@ -6,21 +6,21 @@ job is made to crash just after each of its commits in turn.
 
 import threading
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests import plain
 from tests.builders import arrow_table, at, deliver, uid
 from tests.compare import assert_same, duck, rows, tuples, within_sketch_error
+from tests.crashes import crashes
 from touchline.catalog import JOBS
 from touchline.operators import messages
 from touchline.operators.rollups import ROLLUPS
 from touchline.plans import live
 from touchline.plans.sql import statement
-from touchline.sources.folders import Folder
 from touchline.sources.inputs import read_table, stream_table
 from touchline.sources.layouts import ENGAGEMENT_EVENTS, MATCH_EVENTS
 from touchline.streaming.dedupe import dedupe_engagements
@@ -42,38 +42,26 @@ STREAMS = {
     "stream_active_users": ["engagement_events"],
     "stream_game_event_impact": ["match_events", "engagement_events"],
     "stream_counter_rate": ["metric_samples"],
+    "stream_alerts": ["metric_samples"],
+    "stream_session_timeouts": ["engagement_events"],
 }
 
 
 @pytest.fixture
-def in_lots(spark, awkward_rows, inbox, store, monkeypatch):
+def in_lots(spark, awkward_rows, inbox, store):
     """A function that feeds tables to a job lot by lot, with crashes, and gives its last result."""
-    publish = Folder.publish
-
-    def publish_and_crash(*args):
-        publish(*args)
-        raise RuntimeError("made-up crash")
-
-    def crashes(job):
-        with monkeypatch.context() as patch:
-            patch.setattr(Folder, "publish", publish_and_crash)
-            try:
-                job(spark, inbox, out_dir=store.root)
-            except (StreamingQueryException, RuntimeError) as error:
-                assert "made-up crash" in str(error)
-                return True
-        return False
 
     def feed(job, tables):
+        attempt = partial(job, spark, inbox, out_dir=store.root)
         for lot in range(LOTS):
             for name in tables:
                 deliver(inbox, name, awkward_rows[name][lot::LOTS])
             if lot == 1:
-                assert crashes(job)
-                while crashes(job):
+                assert crashes(attempt)
+                while crashes(attempt):
                     pass
             else:
-                result = job(spark, inbox, out_dir=store.root)
+                result = attempt()
         return result
 
     return feed

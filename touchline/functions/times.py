@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
+EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+
+MICROSECOND = timedelta(microseconds=1)
 MILLISECOND = timedelta(milliseconds=1)
 SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
@@ -19,7 +22,7 @@ _RFC3339 = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]([01]\d|2[0-3]):[0-5
 
 def micros(span: timedelta) -> int:
     """The length of a span in microseconds."""
-    return span // timedelta(microseconds=1)
+    return span // MICROSECOND
 
 
 def instant(moment: datetime) -> Column:
@@ -29,6 +32,11 @@ def instant(moment: datetime) -> Column:
     return F.lit(moment)
 
 
+def shifted(ts: Column | str, span: timedelta) -> Column:
+    """The time that is ``span`` after ``ts``."""
+    return F.timestamp_micros(F.unix_micros(ts) + micros(span))
+
+
 def floor_time(ts: Column | str, step: timedelta) -> Column:
     """The last multiple of ``step`` since the epoch at or before ``ts``."""
     offset = F.unix_micros(ts)

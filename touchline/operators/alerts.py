@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.labels import in_status_class
-from touchline.functions.times import DAY, last_tick
+from touchline.functions.times import DAY, instant, last_tick, shifted
 from touchline.operators.monitoring import LONG_SPAN, PRODUCE_ERRORS, REQUEST_SECONDS, REQUESTS
 from touchline.operators.series import (
     SCRAPE_INTERVAL,
@@ -35,6 +35,7 @@ class Rule:
     threshold: float
     hold: timedelta
     by: str | None = None
+    severity: str = "critical"
 
 
 def server_error_share() -> Column:
@@ -53,9 +54,11 @@ def worst_series() -> Column:
     return F.max("greatest")
 
 
+_LATENCIES = f"{REQUEST_SECONDS}_bucket"
+
 RULES = (
     Rule("HighErrorRate", REQUESTS, server_error_share, 0.01, timedelta(minutes=5), by="status"),
-    Rule("HighLatency", f"{REQUEST_SECONDS}_bucket", p95, 0.5, timedelta(minutes=5), by="le"),
+    Rule("HighLatency", _LATENCIES, p95, 0.5, timedelta(minutes=5), by="le", severity="warning"),
     Rule("ProducerErrors", PRODUCE_ERRORS, worst_series, 0.0, timedelta(minutes=1)),
 )
 
@@ -65,7 +68,7 @@ def sustained_alerts(samples: DataFrame, now: datetime, rules: Sequence[Rule] =
     return fired(readings(samples, now, rules), rules)
 
 
-def readings(samples: DataFrame, now: datetime, rules: Sequence[Rule]) -> DataFrame:
+def readings(samples: DataFrame, now: datetime | None, rules: Sequence[Rule]) -> DataFrame:
     """The ``value`` of each ``alert`` at each ``eval_at``. All rules share one pass."""
     labels = sorted({rule.by for rule in rules if rule.by})
     series = select_series(samples, [rule.metric for rule in rules], labels)
@@ -86,24 +89,48 @@ def readings(samples: DataFrame, now: datetime, rules: Sequence[Rule]) -> DataFr
     return as_histograms(totals, instant, F.col("label_value")).groupBy(*instant).agg(value)
 
 
+def breaches(values: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The :func:`readings` that are above their rule's threshold."""
+    return values.where(F.col("value") > _of_rule(rules, lambda rule: rule.threshold))
+
+
 def fired(values: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """The runs of breaches among :func:`readings` that outlasted their rule's hold.
+    """The runs of breaches among :func:`readings` that outlasted their rule's hold."""
+    single = breaches(values, rules).select("alert", "eval_at", "eval_at", "value")
+    runs = joined_runs(single.toDF("alert", "active_at", "last_breach_at", "peak_value"))
+    runs = runs.select("alert", "active_at", _fired_at(rules), "last_breach_at", "peak_value")
+    return runs.where(F.col("fired_at").isNotNull())
+
+
+def joined_runs(parts: DataFrame) -> DataFrame:
+    """Each alert's unbroken runs, from parts that last from ``active_at`` to ``last_breach_at``.
 
     Runs are found within each day and then joined across midnight, so only runs, not instants,
-    meet in a window over a rule's whole history.
+    meet in a window over a rule's whole history. Any further column keeps its greatest value.
     """
-    breaches = values.where(F.col("value") > _of_rule(rules, lambda rule: rule.threshold)).select(
-        "alert",
-        _of_rule(rules, lambda rule: rule.hold).alias("hold"),
-        last_tick("eval_at", DAY).alias("day"),
-        F.col("eval_at").alias("active_at"),
-        F.col("eval_at").alias("last_breach_at"),
-        F.col("value").alias("peak_value"),
-    )
-    runs = _join_adjacent(_join_adjacent(breaches, ["alert", "hold", "day"]), ["alert", "hold"])
-    fired_at = (F.col("active_at") + F.col("hold")).alias("fired_at")
-    runs = runs.select("alert", "active_at", fired_at, "last_breach_at", "peak_value")
-    return runs.where("fired_at <= last_breach_at")
+    daily = _join_adjacent(parts.withColumn("day", last_tick("active_at", DAY)), ["alert", "day"])
+    return _join_adjacent(daily.drop("day"), ["alert"])
+
+
+def alert_states(runs: DataFrame, now: datetime, rules: Sequence[Rule]) -> DataFrame:
+    """What has become by ``now`` of each of the :func:`joined_runs` up to then.
+
+    A run is 'pending' until it has lasted for the hold, and 'firing' from then on. It ends at the
+    first instant without a breach: as 'resolved' if it had fired, and else as 'cancelled'.
+    """
+    after = shifted("last_breach_at", SCRAPE_INTERVAL)
+    ended_at = F.when(after <= instant(now), after).alias("ended_at")
+    has_fired, goes_on = F.col("fired_at").isNotNull(), F.col("ended_at").isNull()
+    state = F.when(goes_on, F.when(has_fired, "firing").otherwise("pending"))
+    return runs.select("alert", "active_at", _fired_at(rules), ended_at).withColumns({
+        "state": state.when(has_fired, "resolved").otherwise("cancelled"),
+        "severity": _of_rule(rules, lambda rule: rule.severity),
+    })
+
+
+def _fired_at(rules: Sequence[Rule]) -> Column:
+    due = F.col("active_at") + _of_rule(rules, lambda rule: rule.hold)
+    return F.when(due <= F.col("last_breach_at"), due).alias("fired_at")
 
 
 def _of_rule(rules: Sequence[Rule], part: Callable[[Rule], object]) -> Column:
@@ -120,7 +147,7 @@ def _join_adjacent(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
         .groupBy(*keys, "run")
         .agg(
             F.min("active_at").alias("active_at"),
-            F.max("last_breach_at").alias("last_breach_at"),
-            F.max("peak_value").alias("peak_value"),
+            *(F.max(name).alias(name) for name in runs.columns if name not in (*keys, "active_at")),
         )
+        .drop("run")
     )

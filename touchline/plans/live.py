@@ -16,7 +16,10 @@ from touchline.sources.inputs import is_exported, stream_table
 from touchline.sources.store import Store
 from touchline.sources.versions import SESSION_COLUMNS
 from touchline.streaming import active_users, feeds, impact, rates, rollups, scoreboard, sessions
+from touchline.streaming.alerts import AlertWatch
+from touchline.streaming.corrections import clock_from
 from touchline.streaming.jobs import CATCH_UP, Pace, run
+from touchline.streaming.timeouts import TimeoutWatch
 
 
 def maintain_engagement_rollups(
@@ -135,6 +138,45 @@ def stream_counter_rate(
     return current.where(F.col("eval_at") <= instant(now))
 
 
+def stream_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    now: datetime = EXPORT_TIME,
+) -> DataFrame:
+    """Follow each breach of the alert rules from pending through firing to resolved.
+
+    After each batch the table is current up to the newest sample, and a late sample joins, splits
+    or withdraws the alerts that it touches. At the end the table is brought up to ``now``, which
+    moves on with the time if the stream is followed.
+    """
+    watch = AlertWatch(Store(spark, out_dir), clock_from(now, pace))
+    run(watch.job(stream_table(spark, data_dir, "metric_samples", pace.batch_size)), pace=pace)
+    watch.advance()
+    return watch.read()
+
+
+def stream_session_timeouts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    now: datetime = EXPORT_TIME,
+) -> DataFrame:
+    """Report each session that falls silent for five minutes without leaving, and when it resumes.
+
+    A session is reported once the clock reaches its timeout, whether or not further rows come, and
+    a late row corrects or withdraws the report. The clock shows ``now``, and moves on with the time
+    if the stream is followed.
+    """
+    watch = TimeoutWatch(Store(spark, out_dir), clock_from(now, pace))
+    run(*watch.jobs(stream_table(spark, data_dir, "engagement_events", pace.batch_size)), pace=pace)
+    return watch.read()
+
+
 def _loaded_store(
     spark: SparkSession, data_dir: str, out_dir: str | None, layout: layouts.Layout
 ) -> Store | None:
