@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from touchline.operators.messages import camel_case
 from touchline.plans import EXPORT_TIME as NOW
 from touchline.sources.schemas import BY_TABLE
 
@@ -116,3 +117,10 @@ def record(offset, message, **columns):
     """A row of ``topic_records``; a message that is not bytes or None is written as JSON."""
     value = message if isinstance(message, bytes | None) else json.dumps(message).encode()
     return {"record_offset": offset, "record_value": value, **columns}
+
+
+def action_record(offset, **changes):
+    """A row of ``topic_records`` that carries a valid viewer action."""
+    element = engagement_element(offset, **changes)
+    message = {camel_case(name): value for name, value in element.items()}
+    return record(offset, message, topic="engagements")

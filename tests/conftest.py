@@ -8,7 +8,9 @@ import pytest
 from tests.awkward import awkward_tables
 from tests.builders import deliver
 from touchline.session import build_session
+from touchline.sources.layouts import MATCH_EVENTS
 from touchline.sources.store import Store
+from touchline.sources.tables import Table
 
 
 @pytest.fixture(scope="session")
@@ -90,3 +92,16 @@ def settings(spark):
 def store(spark, tmp_path):
     """An empty store."""
     return Store(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture
+def one_outage(monkeypatch):
+    """The first write to the match event table fails."""
+    append, outages = Table.append, [OSError("made-up outage")]
+
+    def failing_once(table, *args):
+        if table.layout == MATCH_EVENTS and outages:
+            raise outages.pop()
+        return append(table, *args)
+
+    monkeypatch.setattr(Table, "append", failing_once)

@@ -13,9 +13,10 @@ from touchline.plans import ingest, topics
 from touchline.sources.folders import Folder
 from touchline.sources.inputs import read_table, stream_table
 from touchline.sources.layouts import MATCH_EVENTS
-from touchline.sources.tables import Batch, Table
+from touchline.sources.tables import Batch
 from touchline.sources.topics import FolderTopic, records_from_export
-from touchline.streaming.consumers import QUARANTINE, consume_match_events
+from touchline.streaming.consumers import consume_match_events
+from touchline.streaming.flushes import QUARANTINE
 from touchline.streaming.jobs import Pace, run
 from touchline.streaming.retries import ROUTED, Router
 
@@ -81,10 +82,10 @@ def test_a_batch_that_cannot_be_stored_comes_back_by_the_retry_topic(
     )
     with monkeypatch.context() as patch:
         patch.setattr(table, "append", outage)
-        run(consume_match_events(records, store, router))
+        run(*consume_match_events(records, store, router).jobs)
     assert table.read().isEmpty()
-    run(consume_match_events(records, store, router))
-    run(consume_match_events(router.retry.stream(), store, router, name="retry"))
+    run(*consume_match_events(records, store, router).jobs)
+    run(*consume_match_events(router.retry.stream(), store, router, name="retry").jobs)
     assert rows(table.read(), "event_id", "game_minute") == [(uid(n), 10) for n in range(3)]
 
 
@@ -140,26 +141,17 @@ def test_a_dead_letter_failed_at_its_earliest_flush_in_any_batching(spark, inbox
     assert tuples(letters, "failed_at") == [(at(-600),)]
 
 
-@pytest.fixture
-def one_outage(monkeypatch):
-    """The first write to the match event table fails."""
-    append, outages = Table.append, [OSError("made-up outage")]
-
-    def failing_once(table, *args):
-        if table.layout == MATCH_EVENTS and outages:
-            raise outages.pop()
-        return append(table, *args)
-
-    monkeypatch.setattr(Table, "append", failing_once)
-
-
-@pytest.mark.parametrize("job", [ingest.ingest_match_stream, ingest.run_consumers])
-def test_the_consumers_retry_a_failed_write_by_themselves(spark, inbox, store, one_outage, job):
+@pytest.mark.parametrize(
+    ("job", "first_batch"), [(ingest.ingest_match_stream, 2), (ingest.run_consumers, 1)]
+)
+def test_the_consumers_retry_a_failed_write_by_themselves(
+    spark, inbox, store, one_outage, job, first_batch
+):
     deliver(inbox, "topic_records", [record(n, match_message(n), partition_id=5) for n in (7, 8)])
     job(spark, inbox, out_dir=store.root)
     stored = store.table(MATCH_EVENTS).read()
     assert rows(stored, "partition_id", "record_offset") == [(5, 7), (5, 8)]
-    assert store.topic("retry").read().count() == 2
+    assert store.topic("retry").read().count() == first_batch
 
 
 def test_recorded_and_real_failures_add_up_across_a_crash(

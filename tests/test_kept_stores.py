@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests import plain
-from tests.builders import at, deliver, engagement_element, frame, match_message, record, uid
+from tests.builders import action_record, at, deliver, frame, match_message, record, uid
 from tests.compare import assert_rows, rows, tuples
 from touchline.catalog import JOBS
 from touchline.operators import messages
@@ -30,12 +30,6 @@ def rows_on_disk(store, table):
     return sum(pq.ParquetFile(file).metadata.num_rows for file in files)
 
 
-def action_record(offset, **changes):
-    element = engagement_element(offset, **changes)
-    message = {messages.camel_case(name): value for name, value in element.items()}
-    return record(offset, message, topic="engagements")
-
-
 @pytest.mark.parametrize(
     ("name", "table", "row"),
     [

@@ -14,6 +14,8 @@ from touchline.operators.shaping import for_match
 from touchline.session import build_session
 from touchline.streaming.jobs import SHUTDOWN, Pace
 
+_KEYWORDS = ("out_dir", "store_dir", "now", "match_id", "force")
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, and show or save its result."""
@@ -23,9 +25,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error("--match-id must not be empty")
     job = JOBS[args.job]
     takes, given = inspect.signature(job).parameters, vars(args)
-    options = {name: given[name] for name in ("out_dir", "now", "match_id") if name in takes}
+    options = {name: given[name] for name in _KEYWORDS if name in takes}
     for stream in _streams(job):
-        options[f"{stream}pace"] = Pace(given[f"{stream}batch_size"], given[f"{stream}follow"])
+        parts = (given[f"{stream}{part}"] for part in ("batch_size", "follow", "flush_size"))
+        options[f"{stream}pace"] = Pace(*parts)
         if given[f"{stream}follow"] is not None:
             signal.signal(signal.SIGTERM, lambda *_: SHUTDOWN.set())
 
@@ -56,12 +59,23 @@ def _parser() -> argparse.ArgumentParser:
         add("--format", choices=("parquet", "json", "csv"), default="parquet", help="for --save")
         if "out_dir" in takes:
             add("--out-dir", help="where the job keeps its tables and progress")
+        if "store_dir" in takes:
+            add("--store-dir", help="report on the consumers of this store")
+        if "force" in takes:
+            add("--force", action="store_true", help="rebuild even if history is lost")
         if "now" in takes:
             add("--now", type=_moment, default=datetime.now(UTC), help="default: the clock")
         for stream in _streams(job):
             flag = f"--{stream.replace('_', '-')}"
             add(f"{flag}batch-size", type=int, metavar="FILES", help="the most in a micro-batch")
             add(f"{flag}follow", type=_seconds, metavar="SECONDS", help="keep running, this often")
+            add(
+                f"{flag}flush-size",
+                type=int,
+                default=takes[f"{stream}pace"].default.flush_size,
+                metavar="RECORDS",
+                help="for consumers of topics: the most of a partition in a flush",
+            )
     return parser
 
 

@@ -60,6 +60,41 @@ def consumer_lag(records: DataFrame, flushes: DataFrame) -> DataFrame:
     )
 
 
+def logged_extents(flushes: DataFrame) -> DataFrame:
+    """The first and the newest record that each flush in a consumer's own log knew of."""
+    offsets = F.array("first_offset", F.col("last_offset") + F.col("offset_lag"))
+    return flushes.select(*_PARTITION, F.explode(offsets).alias("record_offset"))
+
+
+def consumer_standing(flushes: DataFrame) -> DataFrame:
+    """Per partition, from a consumer's own log alone: its flushes, their records, and its lag."""
+    totals = flushes.groupBy(*_PARTITION).agg(
+        F.count_if(F.col("outcome") == "success").alias("flushes"),
+        F.count_if(F.col("outcome") == "error").alias("failed_flushes"),
+        *(F.zeroifnull(F.sum(name)).alias(name) for name in ("stored", "quarantined")),
+    )
+    return totals.join(consumer_lag(logged_extents(flushes), flushes), _PARTITION)
+
+
+def stream_rates(progress: DataFrame) -> DataFrame:
+    """Per stream, from Spark's reports on its batches: records, time taken, and records a second.
+
+    ``overhead_ms`` went to finding input, planning and saving progress rather than to the rows.
+    """
+    decoded, rejected = (F.sum(F.col("observed")[name]) for name in ("decoded", "rejected"))
+    duration = F.sum("duration_ms")
+    return progress.groupBy("stream").agg(
+        F.count("*").alias("batches"),
+        decoded.alias("decoded"),
+        rejected.alias("rejected"),
+        duration.alias("duration_ms"),
+        (duration - F.sum("handling_ms")).alias("overhead_ms"),
+        F.max("duration_ms").alias("slowest_batch_ms"),
+        F.try_divide((decoded + rejected) * 1000.0, duration).alias("records_per_second"),
+        F.max_by("offsets_behind", "started_at").alias("offsets_behind"),
+    )
+
+
 def consumer_gaps(records: DataFrame, flushes: DataFrame) -> DataFrame:
     """Per partition that has any, the records that the consumer went past without storing them.
 

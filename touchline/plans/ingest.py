@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators import bitmaps, failures, matches, rollups, validation
+from touchline.operators import bitmaps, delivery, failures, matches, rollups, validation
 from touchline.rollup_readers import reconciled_views
 from touchline.sources import layouts, topics
 from touchline.sources.fanout import spread
@@ -13,9 +15,14 @@ from touchline.sources.inputs import read_table, stream_table
 from touchline.sources.store import Store
 from touchline.sources.topics import ExportedTopics
 from touchline.streaming import consumers, front_door
-from touchline.streaming.jobs import CATCH_UP, Pace, run, run_one_batch
+from touchline.streaming.jobs import CATCH_UP, Flow, Pace, run, run_one_batch, run_together
+from touchline.streaming.progress import read_progress
 from touchline.streaming.rollups import API_HOURLY
 
+_BOTH_TOPICS = (topics.EVENTS, topics.ENGAGEMENTS)
+_MATCH_FLUSHES = Pace(flush_size=consumers.MATCH_FLUSH_SIZE)
+_ENGAGEMENT_FLUSHES = Pace(flush_size=consumers.ENGAGEMENT_FLUSH_SIZE)
+
 
 def accept_match_events(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, pace: Pace = CATCH_UP
@@ -85,8 +92,8 @@ def ingest_match_stream(
     Events whose write fails go round the store's retry topic.
     """
     store = Store(spark, out_dir)
-    records = ExportedTopics(spark, data_dir, (topics.EVENTS,)).stream(pace.batch_size)
-    consumers.RetryingConsumer(records, consumers.folder_router(store)).run(pace=pace)
+    source = ExportedTopics(spark, data_dir, (topics.EVENTS,))
+    consumers.RetryingConsumer(source, consumers.folder_router(store), pace).run()
     return store.table(layouts.MATCH_EVENTS).read()
 
 
@@ -104,9 +111,9 @@ def consume_with_retries(
         return failures.with_recorded_failures(attempts, flushes)
 
     router = consumers.folder_router(Store(spark, out_dir))
-    records = ExportedTopics(spark, data_dir, (topics.EVENTS, topics.RETRY)).stream(pace.batch_size)
-    consumer = consumers.RetryingConsumer(records, router, refuse)
-    consumer.run(pace=pace)
+    source = ExportedTopics(spark, data_dir, (topics.EVENTS, topics.RETRY))
+    consumer = consumers.RetryingConsumer(source, router, pace, refuse)
+    consumer.run()
     return consumer.outcomes()
 
 
@@ -115,8 +122,8 @@ def ingest_engagement_stream(
 ) -> DataFrame:
     """Consume the engagements topic into the engagement table, setting bad messages aside."""
     store = Store(spark, out_dir)
-    records = ExportedTopics(spark, data_dir, (topics.ENGAGEMENTS,)).stream(pace.batch_size)
-    run(consumers.consume_engagements(records, store), pace=pace)
+    source = ExportedTopics(spark, data_dir, (topics.ENGAGEMENTS,))
+    run_together(consumers.consume_engagements(source, store, pace))
     return store.table(layouts.ENGAGEMENT_EVENTS).read()
 
 
@@ -133,10 +140,9 @@ def engagement_topic_to_views(
     All matches are stored; a ``match_id`` narrows only the views.
     """
     store = Store(spark, out_dir)
-    records = ExportedTopics(spark, data_dir, (topics.ENGAGEMENTS,)).stream(pace.batch_size)
-    consumer = consumers.consume_engagements(records, store)
-    run_one_batch(consumer)
-    run(consumer, pace=pace)
+    source = ExportedTopics(spark, data_dir, (topics.ENGAGEMENTS,))
+    run_one_batch(consumers.consume_engagements(source, store, _halfway(source, pace)))
+    run_together(consumers.consume_engagements(source, store, pace))
     return reconciled_views(spark, store.root, match_id)
 
 
@@ -150,14 +156,68 @@ def run_consumers(
 ) -> DataFrame:
     """Run both consumers through a stop and a restart, and account for every record.
 
-    The service takes one batch of each topic, is stopped as for a deployment, and takes the rest.
+    The service flushes one batch of each topic, is stopped as for a deployment, and takes the rest.
+    Unless a size is set, that first batch is half of the topic's longest partition.
     """
-    names = (topics.EVENTS, topics.ENGAGEMENTS)
-    both = (ExportedTopics(spark, data_dir, (name,)) for name in names)
-    service = consumers.ConsumerService(*both, Store(spark, out_dir))
+    sources, paces = _both_sources(spark, data_dir), (match_pace, engagement_pace)
+    service = consumers.ConsumerService(*sources, Store(spark, out_dir))
+    service.run_one_batch(*map(_halfway, sources, paces))
+    service.run(*paces)
+    return service.account()
+
+
+def consume_with_flush_log(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    match_pace: Pace = _MATCH_FLUSHES,
+    engagement_pace: Pace = _ENGAGEMENT_FLUSHES,
+) -> DataFrame:
+    """Consume both topics by record count, and list each flush with its counts and the lag it left.
+
+    A flush is the next 500 match events or 5,000 viewer actions of one partition. The service is
+    stopped after its first batch and started again. A failed write is logged and stops the job;
+    the next run makes that flush again, so that each record is in one successful flush.
+    """
+    sources = _both_sources(spark, data_dir)
+    service = consumers.ConsumerService(*sources, Store(spark, out_dir), reroute=False)
     service.run_one_batch(match_pace, engagement_pace)
     service.run(match_pace, engagement_pace)
-    return service.account()
+    succeeded = (F.col("outcome") == "success") & F.col("topic").isin(*_BOTH_TOPICS)
+    figures = ("first_offset", "last_offset", "stored", "quarantined", "offset_lag")
+    return service.flushes().where(succeeded).select(*topics.PARTITION, "flush_no", *figures)
+
+
+def consume_next_batch(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    match_pace: Pace = _MATCH_FLUSHES,
+    engagement_pace: Pace = _ENGAGEMENT_FLUSHES,
+) -> DataFrame:
+    """Let both consumers flush once, stop them, and show from their log where each partition stands.
+
+    This tries a new release on a little of the backlog before it is given the rest.
+    """
+    service = consumers.ConsumerService(*_both_sources(spark, data_dir), Store(spark, out_dir))
+    service.run_one_batch(match_pace, engagement_pace)
+    return delivery.consumer_standing(service.flushes())
+
+
+def consumer_progress(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    match_pace: Pace = CATCH_UP,
+    engagement_pace: Pace = CATCH_UP,
+) -> DataFrame:
+    """Consume both topics, and sum up Spark's reports on each stream: records, time and rate."""
+    service = consumers.ConsumerService(*_both_sources(spark, data_dir), Store(spark, out_dir))
+    service.run(match_pace, engagement_pace)
+    return delivery.stream_rates(read_progress(service.store))
 
 
 def load_request_log(
@@ -177,7 +237,7 @@ def logs_to_api_hourly(
     store = Store(spark, out_dir)
     lines = stream_table(spark, data_dir, "service_logs", pace.batch_size)
     loader = consumers.load_request_log(lines, store)
-    run_one_batch(loader)
+    run_one_batch(Flow([loader]))
     run(loader, pace=pace)
     return store.table(API_HOURLY).read().drop("total_request_bytes", "total_response_bytes")
 
@@ -189,8 +249,9 @@ def match_requests_to_metrics(
     store = Store(spark, out_dir)
     topic = store.topic(topics.EVENTS)
     requests = stream_table(spark, data_dir, "match_requests", pace.batch_size)
-    consumer = consumers.RetryingConsumer(topic.stream(), consumers.folder_router(store))
-    consumer.run(front_door.accept_match_events(requests, topic, store), pace=pace)
+    router = consumers.folder_router(store)
+    consumer = consumers.RetryingConsumer(topic, router, replace(pace, batch_size=None))
+    consumer.run(front_door.accept_match_events(requests, topic, store))
     events = store.table(layouts.MATCH_EVENTS).read()
     return matches.match_summary(events).join(matches.peak_minute(events), "match_id")
 
@@ -204,13 +265,25 @@ def engagement_requests_to_peaks(
     requests = stream_table(spark, data_dir, "engagement_requests", pace.batch_size)
     run(
         front_door.accept_engagement_batches(requests, topic, store),
-        consumers.consume_engagements(topic.stream(), store),
+        *consumers.consume_engagements(topic, store, replace(pace, batch_size=None)).stages,
         pace=pace,
     )
     audiences = store.table(bitmaps.MINUTE_AUDIENCES).read()
     return rollups.peak_engagement(bitmaps.audience_totals(audiences))
 
 
+def _both_sources(spark: SparkSession, data_dir: str) -> list[ExportedTopics]:
+    return [ExportedTopics(spark, data_dir, (name,)) for name in _BOTH_TOPICS]
+
+
+def _halfway(source: ExportedTopics, pace: Pace) -> Pace:
+    """The pace itself if it limits a batch, or else one that ends the first batch part-way."""
+    if pace.batch_size or pace.flush_size:
+        return pace
+    longest = source.read().groupBy(*topics.PARTITION).count().agg(F.max("count")).first()[0]
+    return Pace(flush_size=((longest or 1) + 1) // 2)
+
+
 def _checked_events(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = spread(read_table(spark, data_dir, "match_requests"))
     return validation.validate_match_events(validation.parse_match_requests(requests))

@@ -12,7 +12,7 @@ from touchline.operators import delivery, failures, messages
 from touchline.operators.shaping import stack
 from touchline.sources import layouts
 from touchline.sources.fanout import cached, side_by_side, spread
-from touchline.sources.inputs import read_table, stream_table
+from touchline.sources.inputs import is_exported, read_table, stream_table
 from touchline.sources.store import Store
 from touchline.sources.tables import Batch, Transform
 from touchline.sources.topics import (
@@ -24,7 +24,7 @@ from touchline.sources.topics import (
     records_from_export,
 )
 from touchline.streaming import feeds, retries
-from touchline.streaming.consumers import QUARANTINE
+from touchline.streaming.flushes import QUARANTINE
 from touchline.streaming.jobs import CATCH_UP, Job, Pace, run
 
 
@@ -67,21 +67,29 @@ def arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.arrival_lateness(messages.decodable(_decode_both_topics(spark, data_dir)))
 
 
-def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how far the consumer is behind the newest record of each topic partition."""
-    flushes = read_table(spark, data_dir, "consumer_flushes")
+def consumer_lag(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
+    """Show how far the consumer is behind the newest record of each topic partition.
+
+    The flushes are the data folder's, or those that the consumers of ``store_dir`` have logged. A
+    store alone answers by the newest records that its consumers have seen.
+    """
+    flushes = read_table(spark, store_dir or data_dir, "consumer_flushes")
+    if "offset_lag" in flushes.columns and not is_exported(spark, data_dir, "topic_records"):
+        return delivery.consumer_lag(delivery.logged_extents(flushes), flushes)
     return delivery.consumer_lag(_records(spark, data_dir), flushes)
 
 
-def consumer_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def consumer_gaps(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Find records that the consumer went past without storing them, which its lag hides."""
-    flushes = read_table(spark, data_dir, "consumer_flushes")
+    flushes = read_table(spark, store_dir or data_dir, "consumer_flushes")
     return delivery.consumer_gaps(_records(spark, data_dir), flushes)
 
 
-def consumer_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+def consumer_throughput(
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None
+) -> DataFrame:
     """Follow each topic minute by minute: records arriving, records stored, and their wait."""
-    flushes = read_table(spark, data_dir, "consumer_flushes")
+    flushes = read_table(spark, store_dir or data_dir, "consumer_flushes")
     return delivery.consumer_throughput(_records(spark, data_dir), flushes)
 
 

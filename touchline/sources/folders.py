@@ -71,14 +71,18 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> bool:
-        """Make a small file appear whole. False if the name is already taken."""
-        draft = self.new_name("_draft-")
-        stream = self._fs.create(self._locate(draft), False)
+    def write_text(self, name: str, text: str) -> None:
+        """Make a small UTF-8 file that no reader is looking for yet."""
+        stream = self._fs.create(self._locate(name), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+
+    def publish_text(self, name: str, text: str) -> bool:
+        """Make a small file appear whole. False if the name is already taken."""
+        draft = self.new_name("_draft-")
+        self.write_text(draft, text)
         return self.publish(draft, name)
 
     def publish(self, draft: str, name: str) -> bool:

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.sources.backlog import Backlog
 from touchline.sources.folders import Folder, shared_folder
 from touchline.sources.layouts import Layout
 from touchline.sources.tables import Table
@@ -32,6 +33,7 @@ class Store:
         self.spark = spark
         self.root = root or f"{shared_folder(spark).rstrip('/')}/touchline-{uuid.uuid4().hex}"
         self._tables: dict[str, Table] = {}
+        self._backlogs: dict[str, Backlog] = {}
 
     def table(self, layout: Layout) -> Table:
         """The table with that layout; it is empty until something is written to it."""
@@ -91,6 +93,11 @@ class Store:
         """The topic folder of that name."""
         return FolderTopic(self.spark, f"{self.root}/topics/{name}", name)
 
+    def backlog(self, consumer: str) -> Backlog:
+        """The records that a consumer has cut into flushes."""
+        backlog = Backlog(self.spark, f"{self.root}/backlog/{consumer}")
+        return self._backlogs.setdefault(consumer, backlog)
+
     def progress_path(self, stream: str) -> str:
         """Where a stream saves how far it has come."""
         return f"{self.root}/progress/{stream}"

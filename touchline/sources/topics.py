@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.headers import headers_from_json
 from touchline.sources.folders import Folder
-from touchline.sources.inputs import file_stream, stream_table
+from touchline.sources.inputs import file_stream, read_table, stream_table
 from touchline.sources.tables import Batch
 
 EVENTS, ENGAGEMENTS, RETRY, DEAD = "events", "engagements", "retry", "dead"
@@ -24,7 +24,8 @@ _CONTENT = """
     arrived_at timestamp, key binary, value binary,
     headers array<struct<key: string, value: binary>>"""
 RECORD = f"topic string, partition_id bigint, record_offset bigint, {_CONTENT}"
-POSITION = ("topic", "partition_id", "record_offset")
+PARTITION = ("topic", "partition_id")
+POSITION = (*PARTITION, "record_offset")
 RECORD_COLUMNS = (*POSITION, "arrived_at", "key", "value", "headers")
 
 # Without a batch size, a broker's backlog is still taken in pieces that a cluster can cache.
@@ -180,6 +181,11 @@ class ExportedTopics:
     data_dir: str
     names: tuple[str, ...]
 
+    def read(self) -> DataFrame:
+        """All records exported so far."""
+        export = read_table(self.spark, self.data_dir, "topic_records")
+        return records_from_export(export, *self.names)
+
     def stream(self, batch_size: int | None = None) -> DataFrame:
         """The records as a stream, at most ``batch_size`` files per micro-batch."""
         export = stream_table(self.spark, self.data_dir, "topic_records", batch_size)

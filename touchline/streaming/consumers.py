@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,16 +13,16 @@ from touchline.operators import failures, messages
 from touchline.operators.requests import parse_request_log
 from touchline.operators.shaping import stack
 from touchline.sources import layouts, schemas, topics
-from touchline.sources.fanout import cached, side_by_side, spread
+from touchline.sources.fanout import cached
 from touchline.sources.layouts import Layout, by_day
 from touchline.sources.store import Store
 from touchline.sources.tables import Batch, Transform
 from touchline.sources.topics import Source
+from touchline.streaming.flushes import QUARANTINE, Flusher, decoded_once, write_apart
 from touchline.streaming.jobs import (
     CATCH_UP,
     SHUTDOWN,
     Flow,
-    Handler,
     Job,
     Pace,
     run,
@@ -35,13 +34,14 @@ from touchline.streaming.retries import ROUTED, WRITE_ERRORS, Router
 
 logger = logging.getLogger(__name__)
 
-# How often a live service flushes each topic. Batches take all that has come since.
+# How many records of a partition make a flush of each topic, and how often a live service flushes.
+MATCH_FLUSH_SIZE = 500
+ENGAGEMENT_FLUSH_SIZE = 5000
 LIVE_MATCH_PACE = Pace(flush_interval=timedelta(seconds=1))
 LIVE_ENGAGEMENT_PACE = Pace(flush_interval=timedelta(milliseconds=200))
 
-QUARANTINE = Layout(
-    "quarantine", f"{topics.RECORD}, reason string", by_day("arrived_at"), order=topics.POSITION
-)
+_UNLIMITED = 2**31 - 1
+
 STORED_ATTEMPTS = Layout(
     "stored_attempts",
     """topic string, partition_id bigint, record_offset bigint, event_id string, attempts int,
@@ -52,28 +52,50 @@ STORED_ATTEMPTS = Layout(
 UNUSABLE_LOG_LINES = Layout("unusable_log_lines", f"{schemas.SERVICE_LOGS}, reason string")
 
 
-def consume(
-    name: str,
-    records: DataFrame,
-    decode: Transform,
-    write: Handler,
-    store: Store,
-    rejects: Layout = QUARANTINE,
-) -> Job:
-    """Decode each batch once. Rows with a ``reason`` go to ``rejects``, others are written."""
+def records_of(source: Source, pace: Pace) -> DataFrame:
+    """A source's stream. Flushes of a set size are cut from all that waits, wherever files end."""
+    return source.stream(pace.batch_size or (_UNLIMITED if pace.flush_size else None))
+
 
-    def handle(rows: DataFrame, batch: Batch) -> None:
-        # Only rejects are kept with their raw text, which would otherwise be half of the cache.
-        raw = [name for name in ("key", "value", "line") if name in rows.columns]
-        slim = {name: F.when(F.col("reason").isNotNull(), F.col(name)) for name in raw}
-        with cached(decode(spread(rows)).withColumns(slim)) as decoded:
-            side_by_side(
-                store.spark,
-                partial(store.table(rejects).append, messages.undecodable(decoded), batch),
-                partial(write, messages.decodable(decoded), batch),
-            )
+class Consumer:
+    """Takes a stream of records to a :class:`Flusher`, each record once.
 
-    return Job(name, records, handle, store)
+    Without a ``flush_size``, each batch of the stream is flushed as it is. With one, batches go to a
+    backlog, from which a second stream flushes that many records of each partition at a
+    time. The size may differ from run to run; what was cut is flushed first, as it was cut.
+    """
+
+    def __init__(
+        self, name: str, records: DataFrame, flusher: Flusher, store: Store, flush_size: int | None
+    ):
+        self._flusher = flusher
+        self._flush_size = flush_size
+        self._backlog = store.backlog(name)
+        self._rounds = f"flush_{name}"
+        self.jobs = [Job(f"consume_{name}", records, self._admit, store, reports=True)]
+        if flush_size or self._has_rounds_left():
+            tickets = self._backlog.tickets()
+            self.jobs.append(Job(self._rounds, tickets, self._flush_round, store, reports=True))
+
+    def _has_rounds_left(self) -> bool:
+        return not self._flusher.has_flushed(Batch(self._rounds, self._backlog.round_count() - 1))
+
+    def _admit(self, records: DataFrame, batch: Batch) -> Mapping[str, int]:
+        must_wait = self._flush_size or self._backlog.holds(batch) or self._has_rounds_left()
+        if must_wait and not self._backlog.has_let_pass(batch):
+            self._backlog.put(records, batch, self._flush_size or _UNLIMITED)
+            return {}
+        self._backlog.let_pass(batch)
+        return {} if self._flusher.has_flushed(batch) else self._flusher.flush(records, batch, {})
+
+    def _flush_round(self, ticket: DataFrame, batch: Batch) -> Mapping[str, int]:
+        # Rounds are numbered by the backlog, and so outlive the saved progress of their stream.
+        batch, counts = Batch(self._rounds, batch.number), {}
+        if not self._flusher.has_flushed(batch):
+            records = self._backlog.records(ticket.sparkSession, batch.number)
+            counts = self._flusher.flush(records, batch, self._backlog.ends())
+        self._backlog.release(batch.number)
+        return counts
 
 
 def folder_router(store: Store) -> Router:
@@ -87,7 +109,8 @@ def consume_match_events(
     router: Router | None = None,
     name: str = topics.EVENTS,
     refuse: Transform | None = None,
-) -> Job:
+    flush_size: int | None = None,
+) -> Consumer:
     """Store match events, each under the position of the record in which it first came.
 
     With a ``router``, a batch that cannot be written is routed and the stream goes on. Without one
@@ -104,47 +127,62 @@ def consume_match_events(
                 logger.exception("%s could not be stored and is routed for a retry", batch)
         return table.holds(batch)
 
-    def route(failed: DataFrame, batch: Batch) -> None:
-        if not failed.isEmpty():
+    def route(failed: DataFrame, batch: Batch) -> Mapping:
+        counts = {tuple(source): count for source, count in failed.groupBy("source").count().collect()}
+        if counts:
             router.route(failed.withColumn("failed_at", F.current_timestamp()), batch)
+        return counts
 
-    def write_or_route(events: DataFrame, batch: Batch) -> None:
-        attempts = failures.next_attempt(events)
+    def write_or_route(events: DataFrame, batch: Batch) -> Mapping:
+        attempts = failures.next_attempt(events.withColumn("source", F.struct(*topics.PARTITION)))
         if refuse is None:
-            if not stored(attempts, batch):
-                route(attempts, batch)
-            return
+            return {} if stored(attempts, batch) else route(attempts, batch)
         with cached(refuse(attempts)) as marked:
             accepted = marked.where("NOT refused")
             if stored(accepted, batch):
                 store.table(STORED_ATTEMPTS).append(accepted, batch)
                 marked = marked.where("refused")
-            route(marked, batch)
+            return route(marked, batch)
 
-    write = table.append if router is None else write_or_route
-    return consume(f"consume_{name}", records, messages.decode_match_events, write, store)
+    write = inserter(table.layout, store) if router is None else write_or_route
+    flusher = Flusher(messages.decode_match_events, write, store)
+    return Consumer(name, records, flusher, store, flush_size)
 
 
 class RetryingConsumer:
-    """One consumer of match events that follows its own retry topic as well."""
+    """One consumer of match events that follows its own retry topic as well.
 
-    def __init__(self, records: DataFrame, router: Router, refuse: Transform | None = None):
+    With ``reroute`` off it still does, but a failed write stops it instead of going round.
+    """
+
+    def __init__(
+        self,
+        source: Source,
+        router: Router,
+        pace: Pace = CATCH_UP,
+        refuse: Transform | None = None,
+        reroute: bool = True,
+    ):
+        records = records_of(source, pace)
         if router.retry is not None:
             records = records.unionByName(router.retry.stream())
-        self.job = consume_match_events(records, router.store, router, refuse=refuse)
+        consumer = consume_match_events(
+            records, router.store, router if reroute else None, topics.EVENTS, refuse, pace.flush_size
+        )
+        self.flow = Flow(consumer.jobs, pace)
         self._router = router
         self._taken_up = router.routed_batches
 
-    def run(self, *upstream: Job, pace: Pace = CATCH_UP) -> None:
+    def run(self, *upstream: Job) -> None:
         """Run it behind the jobs that feed it. When catching up, go on until no retry is left."""
-        run(*upstream, self.job, pace=pace)
+        run(*upstream, *self.flow.stages, pace=self.flow.pace)
         self.finish_retries()
 
     def finish_retries(self) -> None:
         """Catch up again for as long as the last run routed events."""
         while self._taken_up < self._router.routed_batches and not SHUTDOWN.is_set():
             self._taken_up = self._router.routed_batches
-            run(self.job)
+            run(*self.flow.stages)
 
     def outcomes(self) -> DataFrame:
         """What became of each record under ``refuse``, from the tables that were written."""
@@ -159,63 +197,82 @@ class RetryingConsumer:
         return own.select(*topics.POSITION, "event_id", "outcome", "attempts", "retry_count")
 
 
-def consume_engagements(records: DataFrame, store: Store, also: Sequence[Handler] = ()) -> Job:
-    """Store viewer actions and their rollups, and hand each batch to further writers."""
-    insert = inserter(layouts.ENGAGEMENT_EVENTS, store, also)
-    return consume("consume_engagements", records, messages.decode_engagements, insert, store)
+def consume_engagements(source: Source, store: Store, pace: Pace = CATCH_UP) -> Flow:
+    """Store viewer actions and their rollups. A batch that fails is taken again at the next start."""
+    flusher = Flusher(messages.decode_engagements, inserter(layouts.ENGAGEMENT_EVENTS, store), store)
+    records = records_of(source, pace)
+    return Flow(Consumer(topics.ENGAGEMENTS, records, flusher, store, pace.flush_size).jobs, pace)
 
 
 def load_request_log(lines: DataFrame, store: Store) -> Job:
     """Store logged requests and their hourly rollup; other lines go to ``UNUSABLE_LOG_LINES``."""
     insert = inserter(layouts.API_EVENTS, store)
-    return consume("load_request_log", lines, parse_request_log, insert, store, UNUSABLE_LOG_LINES)
+
+    def handle(rows: DataFrame, batch: Batch) -> Mapping[str, int]:
+        with decoded_once(rows, parse_request_log) as (decoded, counts):
+            has_rows = decoded.count() > 0
+            write_apart(decoded, batch, insert, store.table(UNUSABLE_LOG_LINES))
+        return counts.get if has_rows else {}
+
+    return Job("load_request_log", lines, handle, store, reports=True)
 
 
 class ConsumerService:
     """The consumers of both topics, running side by side, each with its own progress.
 
     Match events that cannot be written go by the ``router``, by default through the store's
-    folders.
+    folders. With ``reroute`` off they stop the service, and are flushed again at its next start.
     """
 
     def __init__(
-        self, events: Source, engagements: Source, store: Store, router: Router | None = None
+        self,
+        events: Source,
+        engagements: Source,
+        store: Store,
+        router: Router | None = None,
+        reroute: bool = True,
     ):
+        self.store = store
         self._events = events
         self._engagements = engagements
-        self._store = store
         self._router = router or folder_router(store)
+        self._reroute = reroute
 
     def run(self, match_pace: Pace = CATCH_UP, engagement_pace: Pace = CATCH_UP) -> None:
         """Start or resume both consumers and wait for them. If one fails, the other is stopped."""
         matches, actions = self._consumers(match_pace, engagement_pace)
-        run_together(Flow([matches.job], match_pace), Flow([actions], engagement_pace))
+        run_together(matches.flow, actions)
         matches.finish_retries()
 
     def run_one_batch(self, match_pace: Pace = CATCH_UP, engagement_pace: Pace = CATCH_UP) -> None:
-        """Let each consumer handle one batch of its usual size, and stop it."""
+        """Let each consumer flush one batch of its usual size, and stop it."""
         matches, actions = self._consumers(match_pace, engagement_pace)
-        run_one_batch(matches.job, actions)
+        run_one_batch(matches.flow, actions)
 
     def serve(self) -> None:
         """Run both consumers at their live pace until one fails or ``SHUTDOWN`` is set."""
         self.run(LIVE_MATCH_PACE, LIVE_ENGAGEMENT_PACE)
 
+    def flushes(self) -> DataFrame:
+        """The consumers' own log of their flushes, failed ones included."""
+        return self.store.table(layouts.FLUSH_LOG).read()
+
     def account(self) -> DataFrame:
         """Per topic partition, from what was written: rows stored and set aside, next offset."""
         tables = {
-            topics.EVENTS: self._store.table(layouts.MATCH_EVENTS),
-            topics.ENGAGEMENTS: self._store.table(layouts.ENGAGEMENT_EVENTS),
+            topics.EVENTS: self.store.table(layouts.MATCH_EVENTS),
+            topics.ENGAGEMENTS: self.store.table(layouts.ENGAGEMENT_EVENTS),
         }
         stored = [table.read().withColumn("topic", F.lit(name)) for name, table in tables.items()]
-        set_aside = self._store.table(QUARANTINE).read().where(F.col("topic").isin(*tables))
+        set_aside = self.store.table(QUARANTINE).read().where(F.col("topic").isin(*tables))
         return stack(set_aside, *stored).groupBy("topic", "partition_id").agg(
             F.count_if(F.col("reason").isNull()).alias("stored"),
             F.count("reason").alias("quarantined"),
             (F.max("record_offset") + 1).alias("next_offset"),
         )
 
-    def _consumers(self, match_pace: Pace, engagement_pace: Pace) -> tuple[RetryingConsumer, Job]:
-        events = self._events.stream(match_pace.batch_size)
-        actions = self._engagements.stream(engagement_pace.batch_size)
-        return RetryingConsumer(events, self._router), consume_engagements(actions, self._store)
+    def _consumers(self, match_pace: Pace, engagement_pace: Pace) -> tuple[RetryingConsumer, Flow]:
+        return (
+            RetryingConsumer(self._events, self._router, match_pace, reroute=self._reroute),
+            consume_engagements(self._engagements, self.store, engagement_pace),
+        )

@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
+from itertools import zip_longest
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,10 +17,11 @@ from pyspark.sql.streaming import StreamingQuery
 from touchline.functions.times import MILLISECOND
 from touchline.sources.store import Store
 from touchline.sources.tables import Batch
+from touchline.streaming.progress import ProgressLog
 
 logger = logging.getLogger(__name__)
 
-Handler = Callable[[DataFrame, Batch], None]
+Handler = Callable[[DataFrame, Batch], object]
 
 # Set this, for instance from a signal handler, to have all awaited jobs stop cleanly.
 SHUTDOWN = threading.Event()
@@ -43,11 +45,17 @@ class Pace:
 
     ``batch_size`` limits a micro-batch, in files or, for Kafka, in records. With a
     ``flush_interval`` the stream runs until it is stopped; without one it ends when it has caught
-    up with its input.
+    up with its input. Consumers of topics also heed ``flush_size``: the most records of a partition
+    that they store at a time, however those lie in files.
     """
 
     batch_size: int | None = None
     flush_interval: timedelta | None = None
+    flush_size: int | None = None
+
+    def __post_init__(self) -> None:
+        if any(size is not None and size < 1 for size in (self.batch_size, self.flush_size)):
+            raise ValueError("a batch or a flush must take something")
 
 
 CATCH_UP = Pace()
@@ -58,7 +66,8 @@ class Job:
 
     A batch that fails, or whose progress was not saved, is handed over again at the next start.
     Handlers pass the :class:`Batch` on to tables and topics, which skip what they already hold.
-    ``defaults`` are settings for this stream alone; they yield to those of the session.
+    ``defaults`` are settings for this stream alone; they yield to those of the session. A job that
+    ``reports`` keeps a :class:`ProgressLog`, with the counts that its handler returns.
     """
 
     def __init__(
@@ -68,6 +77,7 @@ class Job:
         handle: Handler,
         store: Store,
         defaults: Mapping[str, str] | None = None,
+        reports: bool = False,
     ):
         self.name = name
         self._defaults = defaults or {}
@@ -77,6 +87,8 @@ class Job:
         self._in_hand = threading.Lock()
         self._stopping = threading.Event()
         self._query: StreamingQuery | None = None
+        self._reports = reports
+        self._log: ProgressLog | None = None
 
     def start(self, flush_interval: timedelta | None = None) -> Job:
         """Start or resume the stream; see :class:`Pace` for the interval."""
@@ -86,6 +98,9 @@ class Job:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{flush_interval // MILLISECOND} milliseconds")
+        if self._reports:
+            self._log = ProgressLog(self._store, self.name)
+            writer = writer.queryName(self._log.query_name)
         spark = self._rows.sparkSession
         unset = {k: v for k, v in self._defaults.items() if spark.conf.get(k, None) is None}
         # A stream takes its own copy of the session when it starts.
@@ -95,7 +110,9 @@ class Job:
 
     def has_ended(self, wait_seconds: float = _POLL_SECONDS) -> bool:
         """Whether the stream ends within that time. If it failed, its error is raised."""
-        return bool(self._query.awaitTermination(wait_seconds))
+        if ended := bool(self._query.awaitTermination(wait_seconds)):
+            self._close_log()
+        return ended
 
     def await_first_batch(self) -> None:
         """Wait until a batch has been handled since the start, or none was there."""
@@ -110,6 +127,12 @@ class Job:
             query = self._query
         if query is not None:
             query.stop()
+        self._close_log()
+
+    def _close_log(self) -> None:
+        log, self._log = self._log, None
+        if log is not None:
+            log.close()
 
     def _on_batch(self, rows: DataFrame, number: int) -> None:
         spark = rows.sparkSession
@@ -118,7 +141,9 @@ class Job:
                 # The id lives as long as the saved progress does, and so do the batch numbers.
                 stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
                 with _settings(spark, _WITHIN_A_BATCH):
-                    self._handle(rows, Batch(f"{self.name}-{stream_id}", number))
+                    counts = self._handle(rows, Batch(f"{self.name}-{stream_id}", number))
+                if self._log is not None:
+                    self._log.observe(number, counts)
                 logger.info("%s handled batch %d", self.name, number)
                 return
         # Returning would mark this batch as done. Wait in the JVM, where the stop interrupts it.
@@ -158,14 +183,16 @@ def run_together(*flows: Flow) -> None:
             job.stop()
 
 
-def run_one_batch(*jobs: Job) -> None:
-    """Start the jobs together, and stop them as for a deployment once each has handled a batch."""
-    try:
-        for job in [job.start(_ONE_BATCH) for job in jobs]:
-            job.await_first_batch()
-    finally:
-        for job in jobs:
-            job.stop()
+def run_one_batch(*flows: Flow) -> None:
+    """Let each stage of some flows handle one batch, and then stop it as for a deployment."""
+    for stage in zip_longest(*(flow.stages for flow in flows)):
+        jobs = [job for job in stage if job is not None]
+        try:
+            for job in [job.start(_ONE_BATCH) for job in jobs]:
+                job.await_first_batch()
+        finally:
+            for job in jobs:
+                job.stop()
 
 
 @contextmanager

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -20,12 +19,12 @@ def tables_behind(layout: Layout) -> tuple[Layout, ...]:
     return layout, *{ENGAGEMENT_EVENTS: ROLLUP_TABLES, API_EVENTS: [API_HOURLY]}.get(layout, ())
 
 
-def inserter(layout: Layout, store: Store, also: Sequence[Handler] = ()) -> Handler:
-    """A handler that adds a batch to a stored table, to its rollups and to further writers.
+def inserter(layout: Layout, store: Store) -> Handler:
+    """A handler that adds a batch to a stored table and to its rollups.
 
     Each of them notes the batch itself, so after a stop between two the replay completes the rest.
     """
-    writers = [store.table(layout).append, *also]
+    writers = [store.table(layout).append]
     if layout == ENGAGEMENT_EVENTS:
         writers += rollup_writers(store).values()
     if layout == API_EVENTS:

@@ -34,16 +34,11 @@ def upsert_active_sessions(versions: DataFrame, store: Store) -> Job:
     return Job("upsert_active_sessions", versions, handle, store)
 
 
-def session_tracker(store: Store) -> Handler:
-    """A handler that adds what a batch of viewer actions shows to ``TRACKED_SESSIONS``."""
-
-    def write(engagements: DataFrame, batch: Batch) -> None:
-        store.table(TRACKED_SESSIONS).append(sessions.track_sessions(engagements), batch)
-
-    return write
-
-
 def track_sessions(engagements: DataFrame, store: Store) -> Job:
     """Derive ``TRACKED_SESSIONS`` from a stream of viewer actions."""
+
+    def handle(rows: DataFrame, batch: Batch) -> None:
+        store.table(TRACKED_SESSIONS).append(sessions.track_sessions(rows), batch)
+
     unused = ("event_id", "related_game_event_id", "game_minute", "content", "metadata")
-    return Job("track_sessions", engagements.drop(*unused), session_tracker(store), store)
+    return Job("track_sessions", engagements.drop(*unused), handle, store)
