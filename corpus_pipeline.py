@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm import jaccard, quality_rules, queries, substrings
-from touchline.llm.frames import Workspace
+from touchline.llm.frames import Workspace, results_used_up
 
 
 def classify_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,12 +51,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document's tokens in sequences of 4096; only longer documents are cut.
+    """Pack every document's tokens into sequences of 4096 at most; only longer documents are cut.
 
+    A row is a sequence: its ``ids``, and the ``doc_ids``, ``pieces`` and ``offsets`` of its parts.
     A null or empty text is the end id alone. Pieces of equal length are placed in the order of
     their ids. Rows without an id go, and of rows that share one the greatest text counts.
     """
-    return queries.packing_plan(docs)
+    return queries.training_sequences(docs)
 
 
 STAGES = [
@@ -68,12 +69,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take a folder's documents through all stages, writing and rereading each one's result."""
-    docs, saved = queries.read(spark, sf_dir, "documents"), []
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Take a folder's documents through all stages, writing and rereading each one's result.
+
+    The cleaned documents and the sequences stay, as ``documents.parquet`` and ``sequences.parquet``
+    in ``out_dir``, by default a new folder under ``spark.checkpoint.dir``. The sequences are returned.
+    """
+    docs, passing = queries.read(spark, sf_dir, "documents"), []
+    kept_as = {STAGES[-2][0]: "documents", STAGES[-1][0]: "sequences"}
     with Workspace(spark) as workspace:
-        for number, (_, stage) in enumerate(STAGES, 1):
-            docs = workspace.save(stage(spark, docs, sf_dir), lasting=number == len(STAGES))
-            workspace.release(*saved)
-            saved = [docs]
+        out_dir = out_dir or workspace.new_path()
+        for name, stage in STAGES:
+            with results_used_up():
+                result = stage(spark, docs, sf_dir)
+                if name in kept_as:
+                    docs = workspace.keep(result, f"{out_dir}/{kept_as[name]}.parquet")
+                else:
+                    docs = workspace.save(result)
+            workspace.release(*passing)
+            passing = [] if name in kept_as else [docs]
     return docs

@@ -4,6 +4,11 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
+from tokenizers import Tokenizer
+
+from touchline.llm.tokens import tokenizer_file
+
 # Made-up texts with every kind of white space, broken-looking characters and special token names.
 ODD_TEXTS = [
     None,
@@ -24,6 +29,12 @@ def prose(seed, length, vocabulary=2000):
     return [f"w{draw.randrange(vocabulary)}" for _ in range(length)]
 
 
+def good_text(seed, length=80):
+    """Invented prose of twice that many words, which breaks no quality rule."""
+    stop_words = random.Random(seed).choices(["the", "of", "and"], k=length)
+    return " ".join(f"{stop} {word}ing" for stop, word in zip(stop_words, prose(seed, length)))
+
+
 def edited(words, edits, seed):
     """The words with some of them replaced."""
     draw, copy = random.Random(seed), list(words)
@@ -85,5 +96,17 @@ def groups_of(texts, shingle, percent):
     return {doc_id: (len(sets[doc_id]), group[doc_id]) for doc_id in texts}
 
 
+def encoded(name, end_id, texts):
+    plain = Tokenizer.from_file(tokenizer_file(name))
+    return {
+        doc_id: [*plain.encode(text or "", add_special_tokens=False).ids, end_id]
+        for doc_id, text in texts.items()
+    }
+
+
+def listed(ids):
+    return np.frombuffer(ids, "<u4").tolist()
+
+
 def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()

@@ -2,11 +2,9 @@
 
 from collections import defaultdict
 
-import numpy as np
 import pytest
-from tokenizers import Tokenizer
 
-from tests.llm.corpus import ODD_TEXTS, documents, prose
+from tests.llm.corpus import ODD_TEXTS, documents, encoded, listed, prose
 from touchline.llm import packing
 from touchline.llm.token_files import read_token_files, tokens_at, write_token_files
 from touchline.llm.tokens import tokenizer_file
@@ -16,22 +14,10 @@ TEXTS = dict(enumerate([*ODD_TEXTS, *(" ".join(prose(n, n * 7 % 90)) for n in ra
 ROWS = [*reversed(TEXTS.items()), (5, TEXTS[5]), (6, ""), (None, "no id")]
 
 
-def encoded(name, end_id, texts=TEXTS):
-    plain = Tokenizer.from_file(tokenizer_file(name))
-    return {
-        doc_id: [*plain.encode(text or "", add_special_tokens=False).ids, end_id]
-        for doc_id, text in texts.items()
-    }
-
-
-def listed(ids):
-    return np.frombuffer(ids, "<u4").tolist()
-
-
 @pytest.mark.parametrize("shards", [1, 3])
 def test_sequences_are_tight_and_hold_every_document(spark, shards):
     docs = documents(spark, ROWS, clashing=["piece", "ids"])
-    expected = encoded("word_bpe_49k.json", 1)
+    expected = encoded("word_bpe_49k.json", 1, TEXTS)
     pieces = packing.cut_pieces(docs, tokenizer_file("word_bpe_49k.json"), 256, end_id=1)
     packed = packing.pack(pieces.selectExpr("*", "'extra' AS offset"), 256, shards)
     sequences = {row.sequence_id: listed(row.ids) for row in packing.sequences(packed).collect()}

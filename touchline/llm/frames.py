@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +17,8 @@ BROADCAST_ROWS = 500_000
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_REMOVALS: ContextVar[list[Callable[[], object]] | None] = ContextVar("removals", default=None)
+
 
 def texts_of(docs: DataFrame) -> DataFrame:
     """Just ``doc_id`` and ``text``, with a null text as the empty one."""
@@ -89,14 +93,20 @@ class Workspace:
         """An unused path for output that is to stay."""
         return self._folder.child(self._folder.new_name("output-"))
 
+    def keep(self, rows: DataFrame, path: str) -> DataFrame:
+        """Write the rows to a new path and read them back. The shuffles behind them are freed."""
+        with _setting(self._spark, _FREE_SHUFFLES, "true"):
+            rows.write.parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)
+
     def save(self, rows: DataFrame, lasting: bool = False) -> DataFrame:
-        """Write the rows and read them back. The shuffles that led to them are freed."""
+        """:meth:`keep` the rows as an intermediate table."""
         name = self._folder.new_name("table-")
-        with _setting(self._spark, _FREE_SHUFFLES, "true"):
-            rows.write.parquet(self._folder.child(name))
-        saved = self._spark.read.schema(rows.schema).parquet(self._folder.child(name))
+        saved = self.keep(rows, self._folder.child(name))
         if not lasting:
             self._passing[saved] = name
+        elif (removals := _REMOVALS.get()) is not None:
+            removals.append(partial(self._folder.discard, name))
         return saved
 
     def release(self, *tables: DataFrame) -> None:
@@ -105,6 +115,18 @@ class Workspace:
             self._folder.discard(self._passing.pop(table))
 
 
+@contextmanager
+def results_used_up() -> Iterator[None]:
+    """At the end of this block, remove the tables behind the results of operators called in it."""
+    token = _REMOVALS.set(removals := [])
+    try:
+        yield
+    finally:
+        _REMOVALS.reset(token)
+        for remove in removals:
+            remove()
+
+
 @contextmanager
 def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     before = spark.conf.get(key)

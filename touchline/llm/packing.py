@@ -128,11 +128,15 @@ def pack(pieces: DataFrame, capacity: int, shards: int) -> DataFrame:
 
 
 def sequences(packed: DataFrame) -> DataFrame:
-    """The packed sequences themselves: ``sequence_id``, ``doc_ids``, ``offsets`` and ``ids``."""
-    parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    """The packed sequences: ``sequence_id``, their parts' origin and place, and their ``ids``.
+
+    Part ``n`` is piece ``pieces[n]`` of document ``doc_ids[n]``, and begins at token ``offsets[n]``.
+    """
+    parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "piece", "ids")))
     return packed.groupBy("sequence_id").agg(parts.alias("parts")).select(
         "sequence_id",
         F.col("parts.doc_id").alias("doc_ids"),
+        F.col("parts.piece").alias("pieces"),
         F.col("parts.offset").alias("offsets"),
         F.aggregate("parts.ids", F.lit(b""), lambda head, ids: F.concat(head, ids)).alias("ids"),
     )

@@ -65,7 +65,8 @@ def quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document announces; one row of nulls where it announces none."""
     docs = read(spark, data_dir, "documents")
-    return docs.select("doc_id").join(licenses.scan_licenses(docs), "doc_id", "left")
+    ids = docs.select("doc_id").dropna().distinct()
+    return ids.join(licenses.scan_licenses(docs), "doc_id", "left")
 
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,15 +81,15 @@ def packed_pieces(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return packing_plan(read(spark, data_dir, "documents"), tokenizer_dir)
+    docs = read(spark, data_dir, "documents")
+    summed = _pieces(docs, tokenizer_dir).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return packing.pack(summed, SEQUENCE_TOKENS, packing.shards_for(docs))
 
 
-def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack documents into sequences of 4096 tokens, with a checksum in place of a piece's ids."""
-    vocabulary = tokenizer_file("word_bpe_49k.json", tokenizer_dir)
-    pieces = packing.cut_pieces(docs, vocabulary, SEQUENCE_TOKENS, end_id=1)
-    summed = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return packing.pack(summed, SEQUENCE_TOKENS, packing.shards_for(docs))
+def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Documents packed into sequences of 4096 tokens at most; see :func:`packing.sequences`."""
+    pieces = _pieces(docs, tokenizer_dir)
+    return packing.sequences(packing.pack(pieces, SEQUENCE_TOKENS, packing.shards_for(docs)))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,6 +168,11 @@ JOBS = (
 )
 
 
+def _pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    vocabulary = tokenizer_file("word_bpe_49k.json", tokenizer_dir)
+    return packing.cut_pieces(docs, vocabulary, SEQUENCE_TOKENS, end_id=1)
+
+
 def _held_out() -> Column:
     return _id_checksum() % 3 == 1
 
