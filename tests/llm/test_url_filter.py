@@ -74,12 +74,23 @@ def test_scores_are_those_of_the_power_method(spark):
     edges = [(str(a), str(b), float(weights[a, b])) for a, b in np.argwhere(weights)]
     edges = spark.createDataFrame(edges, ["source", "target", "weight"])
     seeds = spark.createDataFrame([("0", True), ("0", True), ("1", False)], ["host", "trusted"])
-    found = {int(row.host): row for row in propagate(edges, seeds, steps=7).collect()}
+    found = {int(row.host): row for row in propagate(edges, seeds, tolerance=1e-6).collect()}
     for name, seed, walk in (("trust", 0, weights), ("distrust", 1, weights.T)):
         scores = restart = 0.15 * np.eye(30)[seed]
-        for _ in range(7):
+        for _ in range(500):
             scores = restart + 0.85 * scores @ (walk / np.maximum(walk.sum(1, keepdims=True), 1))
-        assert [found[n][name] if n in found else 0 for n in range(30)] == pytest.approx(scores)
+        reached = [found[n][name] if n in found else 0 for n in range(30)]
+        assert reached == pytest.approx(scores, abs=1e-6)
+
+
+def test_a_link_farm_is_blocked_although_its_scores_settle_slowly(spark):
+    # A made-up farm: eight hosts that link to a blocked one, which links back to each.
+    farm = [f"farm{number}.test" for number in range(8)]
+    rows = [(0, f"http://{host}/", '<a href="//casino.test">') for host in farm]
+    rows.append((0, "http://casino.test/", "".join(f'<a href="//{host}">' for host in farm)))
+    judged = judge_pages(pages(spark, rows), []).where("host LIKE 'farm%'").collect()
+    assert [row.verdict for row in judged] == ["block"] * 8
+    assert judged[0].distrust == pytest.approx(0.85 / 1.85 / 8, abs=1e-4)
 
 
 def test_no_pages(spark):

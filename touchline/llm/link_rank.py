@@ -7,6 +7,8 @@ bad ones. For the same reason distrust flows from blocked seeds against them (Kr
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,21 +16,28 @@ from touchline.llm.frames import Workspace
 from touchline.operators.shaping import look_up
 
 DAMPING = 0.85
-STEPS = 10
+
+# The most by which any score may fall short of its limit.
+TOLERANCE = 1e-4
 
 _STEPS_PER_SAVE = 5
 
 
 def propagate(
-    edges: DataFrame, seeds: DataFrame, damping: float = DAMPING, steps: int = STEPS
+    edges: DataFrame, seeds: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE
 ) -> DataFrame:
-    """``host``, ``trust`` and ``distrust`` of every host that a walk reaches in so many steps.
+    """``host``, ``trust`` and ``distrust`` of every host that a walk reaches.
 
     ``edges`` has ``source``, ``target`` and a positive ``weight``; ``seeds`` has ``host`` and
     ``trusted``, false for a blocked one. Each seed brings a mass of 1, so scores do not shrink as
     the graph grows. A host shares its score among its edges by weight. If they weigh less than 1
     together, it passes on only that part. Both walks run in the same joins.
+
+    Scores only rise, and each step adds at most ``damping`` times what the one before did. The walks
+    go on until all that can still be added, to all hosts together, is within the ``tolerance``.
     """
+    if not 0 <= damping < 1 or tolerance <= 0:
+        raise ValueError("the walks end only with a damping below 1 and a tolerance above 0")
     forward = edges.select(F.lit(True).alias("trusted"), "source", "target", "weight")
     arcs = forward.union(edges.select(F.lit(False), "target", "source", "weight"))
     arcs, walker = arcs.withColumnRenamed("source", "host"), ["trusted", "host"]
@@ -39,14 +48,24 @@ def propagate(
         arcs = workspace.save(weighed.select(*walker, "target", share))
         restarts = seeds.select(*walker).dropna().distinct().withColumn("score", F.lit(1 - damping))
         scores = restarts = workspace.save(restarts)
-        for step in range(1, steps + 1):
-            reached = look_up(arcs, scores, walker, "inner")
-            passed = reached.selectExpr("trusted", "target", "score * share")
-            scores = restarts.union(passed).groupBy(*walker).agg(F.sum("score").alias("score"))
-            if step % _STEPS_PER_SAVE == 0 and step < steps:
-                scores = workspace.save(scores)
+        decay, mass, outstanding = damping**_STEPS_PER_SAVE, _mass(restarts), math.inf
+        while outstanding > tolerance:
+            saved = scores
+            for _ in range(_STEPS_PER_SAVE):
+                reached = look_up(arcs, scores, walker, "inner")
+                passed = reached.selectExpr("trusted", "target", "score * share")
+                scores = restarts.union(passed).groupBy(*walker).agg(F.sum("score").alias("score"))
+            scores = workspace.save(scores)
+            if saved is not restarts:
+                workspace.release(saved)
+            before, mass = mass, _mass(scores)
+            outstanding = (mass - before) * decay / (1 - decay)
         sums = [
             F.sum(F.when(walk, F.col("score")).otherwise(0.0)).alias(name)
             for name, walk in (("trust", F.col("trusted")), ("distrust", ~F.col("trusted")))
         ]
         return workspace.save(scores.groupBy("host").agg(*sums), lasting=True)
+
+
+def _mass(scores: DataFrame) -> float:
+    return scores.agg(F.sum("score")).first()[0] or 0.0

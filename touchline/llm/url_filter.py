@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.frames import Workspace
-from touchline.llm.link_rank import propagate
+from touchline.llm.link_rank import TOLERANCE, propagate
 
 # Words that give a host away when they are a whole part of its name.
 SPAM_TERMS = (
@@ -49,6 +49,7 @@ def judge_pages(
     seeds: DataFrame | None = None,
     spam_terms: Sequence[str] = SPAM_TERMS,
     min_distrust: float = MIN_DISTRUST,
+    tolerance: float = TOLERANCE,
 ) -> DataFrame:
     """Per row: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``trust``, ``distrust``.
 
@@ -58,11 +59,12 @@ def judge_pages(
     ones if rules allow more of their pages than they block. ``seeds``, with ``host`` and
     ``trusted``, adds lists of any length, which overrule that; a host on both lists is blocked. No
     link can clear a blocked seed, nor block a host that is listed as trusted. The case of A to Z
-    does not count in any host.
+    does not count in any host. Scores are iterated until they are within ``tolerance``.
 
     A url that is null or lacks ``://`` has an empty host and path, and a page without a host is
     blocked. Null HTML has no links, and those marked ``nofollow``, ``sponsored`` or ``ugc`` do not
-    count. Repeated rows and rows without an id are judged like any other.
+    count. Repeated rows and rows without an id are judged like any other, and HTML counts whole.
+    Other columns are ignored. No pages give no rows.
     """
     located = _located(pages, rules)
     with Workspace(pages.sparkSession) as workspace:
@@ -74,7 +76,7 @@ def judge_pages(
             )
         )
         starts = workspace.save(_seeds(hosts, spam_terms, seeds))
-        scores = propagate(workspace.save(host_edges(located, hosts)), starts)
+        scores = propagate(workspace.save(host_edges(located, hosts)), starts, tolerance=tolerance)
         settled = starts.where("listed OR NOT trusted").select("host", "trusted")
         scores = workspace.save(scores.join(settled, "host", "left"), lasting=True)
     distrusted = (F.col("distrust") >= min_distrust) & (F.col("distrust") > F.col("trust"))
