@@ -1,33 +1,79 @@
-"""The licence scan, against checking every template in every text."""
+"""The licence scan, against trying every template at every place of every text."""
 
+import math
 import re
+from itertools import groupby
+from pathlib import Path
 
 import pytest
 
-from tests.llm.corpus import ODD_TEXTS, documents, plan_of, prose, runs
-from touchline.llm.license_notices import NOTICES, Template
+from tests.llm.corpus import ODD_TEXTS, documents, edited, plan_of, prose, runs
+from touchline.llm import frames, licenses, queries
+from touchline.llm.license_notices import NOTICES, Template, templates_in
 from touchline.llm.licenses import Banding, scan_licenses
 
+SYSTEM_LICENCES = Path("/usr/share/common-licenses")
+
 
 def shingles(text):
-    return set(runs(re.findall(r"[^\W_]+", (text or "").lower()), 3))
+    return runs(re.findall(r"[^\W_]+", (text or "").lower()), 3)
+
+
+def occurrences(held, template):
+    """Containment, specificity and extent of the best span in each run of spans that hold enough."""
+    wanted, span = set(template), math.ceil(1.5 * len(template))
+    if len(wanted & set(held)) < 0.8 * len(wanted):
+        return
+    starts = range(1 - span, len(held))
+    found = {start: len(wanted & set(held[max(start, 0) : start + span])) for start in starts}
+    for enough, run in groupby(starts, lambda start: 5 * found[start] >= 4 * len(wanted)):
+        if enough:
+            best, level = max((count, list(equal)) for count, equal in groupby(run, found.get))
+            first, last = sorted((level[-1], level[0] + span - 1))
+            yield best / len(wanted), 2 * best - len(wanted), set(range(first, last + 1))
+
+
+def plain_scan(texts):
+    expected, templates = {}, [(name, shingles(text)) for name, text in NOTICES]
+    for doc_id, held in enumerate(map(shingles, texts)):
+        matches = [(name, *m) for name, wanted in templates for m in occurrences(held, wanted)]
+        for name, share, specificity, extent in matches:
+            if not any(s > specificity and 2 * len(e & extent) >= len(extent) for *_, s, e in matches):
+                expected[doc_id, name] = max(share, expected.get((doc_id, name), 0))
+    return expected
+
+
+def named(spark, texts, templates=NOTICES):
+    found = scan_licenses(documents(spark, texts), templates).collect()
+    return [{row.license for row in found if row.doc_id == number} for number in range(len(texts))]
+
+
+def longest_notice(name):
+    return max((text for license_, text in NOTICES if license_ == name), key=len)
+
 
+@pytest.mark.parametrize("broadcast_rows", [frames.BROADCAST_ROWS, -1])
+def test_every_contained_template_is_found(spark, settings, monkeypatch, broadcast_rows):
+    def checked_keep(workspace, rows, path, keep=frames.Workspace.keep):
+        assert not re.search("Python|InArrow|Cartesian|NestedLoop", plan_of(rows))
+        return keep(workspace, rows, path)
 
-def test_every_contained_template_is_found(spark):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(frames.Workspace, "keep", checked_keep)
     texts = [*ODD_TEXTS, " ".join(prose(0, 100_000)) + "\nALL RIGHTS\nRESERVED", "all rights"]
     for number, (_, notice) in enumerate(NOTICES):
         words = notice.split()
         for kept in (words, words[1:], words[: len(words) // 2], [*words[:9], "odd", *words[10:]]):
             texts.append(" ".join(prose(number, number % 7) + kept + prose(-number, number % 4)))
-    expected = {}
-    for doc_id, held in enumerate(map(shingles, texts)):
-        for name, notice in NOTICES:
-            if (share := len(held & shingles(notice)) / len(shingles(notice))) >= 0.8:
-                expected[doc_id, name] = max(share, expected.get((doc_id, name), 0))
-    found = scan_licenses(documents(spark, texts, clashing=["license", "band", "window", "held"]))
+    expected = plain_scan(texts)
+    found = scan_licenses(documents(spark, texts, clashing=["license", "band", "start", "place"]))
     assert {row[:2]: row.containment for row in found.collect()} == expected
     assert len(expected) > len(NOTICES) and min(expected.values()) < 1
-    assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan_of(found))
+
+
+def test_each_notice_names_its_licence_and_no_other(spark):
+    assert named(spark, [text for _, text in NOTICES]) == [{name} for name, _ in NOTICES]
 
 
 def test_the_six_creative_commons_licences_are_told_apart(spark):
@@ -45,10 +91,10 @@ def test_an_spdx_tag_names_its_licence_and_no_other(spark):
     tags = {
         "MIT": "MIT",
         "Apache-2.0": "Apache-2.0",
-        "BSD-3-Clause": "BSD",
+        "BSD-3-Clause": "BSD-3-Clause",
         "GPL-2.0-only": "GPL-2.0",
         "GPL-3.0-or-later": "GPL-3.0",
-        "LGPL-3.0-only": "LGPL",
+        "LGPL-3.0-only": "LGPL-3.0",
         "AGPL-3.0-only": "AGPL-3.0",
         "CC-BY-NC-SA-4.0": "CC-BY-NC-SA-4.0",
     }
@@ -57,16 +103,52 @@ def test_an_spdx_tag_names_its_licence_and_no_other(spark):
     assert sorted(scan_licenses(documents(spark, texts)).collect()) == expected
 
 
+def test_related_notices_side_by_side_both_count_but_scattered_words_do_not(spark):
+    gpl, affero, words = longest_notice("GPL-3.0"), longest_notice("AGPL-3.0"), longest_notice("MIT")
+    pieces = [" ".join(run) for run in runs(words.split(), 6)[::3]]
+    scattered = f" {' '.join(prose(0, 30))} ".join(pieces)
+    assert named(spark, [f"{gpl} {affero}", scattered]) == [{"GPL-3.0", "AGPL-3.0"}, set()]
+
+
+@pytest.mark.skipif(not (SYSTEM_LICENCES / "MPL-1.1").exists(), reason="needs licence texts")
+def test_whole_licence_texts_get_their_own_licence(spark):
+    whole = dict(templates_in(str(SYSTEM_LICENCES)))
+    texts = list(whole.values())
+    assert named(spark, texts, templates_in(str(SYSTEM_LICENCES))) == [{name} for name in whole]
+    spelled = {"BSD": "BSD-3-Clause"} | {n: f"{n}.0" for n in whole if re.search(r"GPL-\d$", n)}
+    expected = [{spelled.get(name, name)} - {"Artistic"} for name in whole]
+    assert named(spark, texts) == expected
+
+
+def test_a_long_template_is_retrieved_by_its_copies_alone(spark):
+    terms = prose("terms", 5000)
+    texts = [edited(terms, 30 * number, number) for number in range(10)]
+    texts += [prose(number, 300) + terms[number : number + 20] for number in range(100)]
+    docs, templates = documents(spark, map(" ".join, texts)), [Template("Long", " ".join(terms))]
+    found = sorted(scan_licenses(docs, templates).collect())
+    assert [row.doc_id for row in found] == list(range(10)) and 0.8 < found[-1].containment < 0.9
+    known = licenses._described(spark, templates, 0.8, Banding())
+    assert licenses._retrieved(docs, known, Banding()).count() == 10
+
+
 def test_own_templates_repeated_rows_and_no_rows(spark):
-    templates = [Template("Mine", "do not copy this"), Template("Short", "no")]
+    templates = [Template("Mine", "do not copy this"), Template("Short", "no"), Template("No", None)]
     docs = documents(spark, [(1, "Do not copy this!")] * 2 + [(None, "do not copy this")])
     assert scan_licenses(docs, templates).collect() == [(1, "Mine", 1.0)]
     assert scan_licenses(docs, []).collect() == []
     assert scan_licenses(documents(spark, [])).collect() == []
 
 
+def test_the_job_has_one_row_for_each_id_and_licence(spark, tmp_path):
+    rows = [(1, "All rights reserved")] * 2 + [(2, None), (None, "All rights reserved")]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = sorted(queries.license_scan(spark, str(tmp_path)).collect())
+    assert found == [(1, "All-Rights-Reserved", 1.0), (2, None, None)]
+
+
 @pytest.mark.parametrize("rows", [1, 2])
 def test_the_bands_are_just_enough_for_the_least_similar_windows(rows):
     banding = Banding(window=6, rows=rows, miss_probability=1e-4)
-    miss = 1 - (1 / 11) ** rows
-    assert miss**banding.bands <= 1e-4 < miss ** (banding.bands - 1)
+    miss, bands = 1 - (1 / 11) ** rows, banding.bands(size=6, shared=1)
+    assert miss**bands <= 1e-4 < miss ** (bands - 1)
+    assert banding.bands(size=5000, shared=4000) < bands / 10

@@ -2,66 +2,148 @@
 
 from __future__ import annotations
 
+from pathlib import Path
 from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A notice, and the licence that it stands for, by SPDX identifier where there is one."""
+    """A notice or a whole text, and its licence, by SPDX identifier where there is one."""
 
     license: str
     text: str
 
 
-_WORDED = (
-    Template("All-Rights-Reserved", "All rights reserved."),
+def templates_in(folder: str) -> list[Template]:
+    """A template for each file in a folder of whole licence texts, such as the SPDX list's."""
+    files = sorted(path for path in Path(folder).iterdir() if path.is_file())
+    return [
+        Template(path.name.removesuffix(".txt"), path.read_text("utf-8", errors="replace"))
+        for path in files
+        if not path.is_symlink()
+    ]
+
+
+# The header that the GNU licences ask source files to carry.
+_GNU_HEADER = """This {work} is free software: you can redistribute it and/or modify it under the
+    terms of the {title} as published by the Free Software Foundation, either version {version} of
+    the License, or (at your option) any later version."""
+_GNU_WARRANTY = """This {work} is distributed in the hope that it will be useful, but WITHOUT ANY
+    WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR
+    PURPOSE. See the {title} for more details."""
+_GNU_LICENCES = {
+    "GPL-1.0": ("program", "GNU General Public License", "1"),
+    "GPL-2.0": ("program", "GNU General Public License", "2"),
+    "GPL-3.0": ("program", "GNU General Public License", "3"),
+    "AGPL-3.0": ("program", "GNU Affero General Public License", "3"),
+    "LGPL-2.0": ("library", "GNU Library General Public License", "2"),
+    "LGPL-2.1": ("library", "GNU Lesser General Public License", "2.1"),
+    "LGPL-3.0": ("library", "GNU Lesser General Public License", "3"),
+}
+_GNU = [
+    Template(name, form.format(work=work, title=title, version=version))
+    for name, (work, title, version) in _GNU_LICENCES.items()
+    for form in (
+        "licensed under the {title}, version {version}",
+        _GNU_HEADER,
+        f"{_GNU_HEADER} {_GNU_WARRANTY}",
+    )
+]
+
+# The terms of the Creative Commons licences, and the six ways in which they combine.
+_CC_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+_CREATIVE_COMMONS = [
+    Template(f"CC-{kind}-4.0", text)
+    for kind in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
+    for text in (
+        f"Licensed under CC {kind} 4.0",
+        f"Creative Commons {'-'.join(map(_CC_TERMS.get, kind.split('-')))} 4.0 International",
+    )
+]
+
+# The conditions of the BSD licences. They follow a copyright line that reserves all rights.
+_BSD_TWO_CLAUSES = """All rights reserved. Redistribution and use in source and binary forms, with
+    or without modification, are permitted provided that the following conditions are met:
+    1. Redistributions of source code must retain the above copyright notice, this list of
+    conditions and the following disclaimer.
+    2. Redistributions in binary form must reproduce the above copyright notice, this list of
+    conditions and the following disclaimer in the documentation and/or other materials provided
+    with the distribution."""
+_BSD_THIRD_CLAUSE = """3. Neither the name of the copyright holder nor the names of its contributors
+    may be used to endorse or promote products derived from this software without specific prior
+    written permission."""
+
+_OTHERS = [
     Template("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     Template(
         "Apache-2.0",
-        "Unless required by applicable law or agreed to in writing, software distributed under the"
-        ' License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND,'
-        " either express or implied.",
-    ),
-    Template("AGPL-3.0", "under the terms of the GNU Affero General Public License"),
-    Template(
-        "BSD",
-        "Redistribution and use in source and binary forms, with or without modification, are"
-        " permitted provided that the following conditions are met",
+        """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file
+        except in compliance with the License. You may obtain a copy of the License at
+        http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in
+        writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT
+        WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the
+        specific language governing permissions and limitations under the License.""",
     ),
-    Template("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    Template("CC-BY-4.0", "Creative Commons Attribution 4.0 International License"),
-    Template("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    Template("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International"),
-    Template("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0"),
-    Template("CC-BY-NC-ND-4.0", "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0"),
-    Template("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0"),
-    Template("CC-BY-NC-SA-4.0", "Creative Commons Attribution-NonCommercial-ShareAlike 4.0"),
-    Template("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0"),
-    Template("CC-BY-ND-4.0", "Creative Commons Attribution-NoDerivatives 4.0 International"),
-    Template("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    Template("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 International"),
+    Template("BSD-2-Clause", _BSD_TWO_CLAUSES),
+    Template("BSD-3-Clause", f"{_BSD_TWO_CLAUSES} {_BSD_THIRD_CLAUSE}"),
     Template("CC0-1.0", "CC0 1.0 Universal Public Domain Dedication"),
-    Template("GPL-2.0", "GNU General Public License, version 2"),
-    Template("GPL-2.0", "Free Software Foundation; either version 2 of the License"),
-    Template("GPL-3.0", "GNU General Public License, version 3"),
-    Template("GPL-3.0", "Free Software Foundation, either version 3 of the License"),
+    Template("CC0-1.0", "Creative Commons Legal Code. CC0 1.0 Universal"),
+    *(
+        Template(
+            f"GFDL-{version}",
+            f"""Permission is granted to copy, distribute and/or modify this document under the terms
+            of the GNU Free Documentation License, Version {version} or any later version published
+            by the Free Software Foundation""",
+        )
+        for version in ("1.2", "1.3")
+    ),
     Template(
         "ISC",
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or"
-        " without fee is hereby granted",
+        """Permission to use, copy, modify, and/or distribute this software for any purpose with or
+        without fee is hereby granted, provided that the above copyright notice and this permission
+        notice appear in all copies.""",
+    ),
+    Template(
+        "LGPL-3.0",
+        """This version of the GNU Lesser General Public License incorporates the terms and
+        conditions of version 3 of the GNU General Public License, supplemented by the additional
+        permissions listed below.""",
     ),
-    Template("LGPL", "under the terms of the GNU Lesser General Public License"),
     Template("MIT", "under the MIT License"),
     Template(
         "MIT",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this"
-        ' software and associated documentation files (the "Software"), to deal in the Software'
-        " without restriction",
+        """Permission is hereby granted, free of charge, to any person obtaining a copy of this
+        software and associated documentation files (the "Software"), to deal in the Software
+        without restriction, including without limitation the rights to use, copy, modify, merge,
+        publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons
+        to whom the Software is furnished to do so, subject to the following conditions: The above
+        copyright notice and this permission notice shall be included in all copies or substantial
+        portions of the Software.""",
+    ),
+    Template(
+        "MPL-1.1",
+        """The contents of this file are subject to the Mozilla Public License Version 1.1 (the
+        "License"); you may not use this file except in compliance with the License. You may obtain
+        a copy of the License at http://www.mozilla.org/MPL/ Software distributed under the License
+        is distributed on an "AS IS" basis, WITHOUT WARRANTY OF ANY KIND, either express or implied.
+        See the License for the specific language governing rights and limitations under the
+        License. The Original Code is ___. The Initial Developer of the Original Code is ___.
+        Portions created by ___ are Copyright (C) ___. All Rights Reserved. Contributor(s): ___.""",
+    ),
+    Template(
+        "MPL-2.0",
+        """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a
+        copy of the MPL was not distributed with this file, You can obtain one at
+        http://mozilla.org/MPL/2.0/.""",
     ),
-    Template("MPL-2.0", "subject to the terms of the Mozilla Public License, v. 2.0"),
     Template("Unlicense", "This is free and unencumbered software released into the public domain"),
-)
+]
+
+_WORDED = (*_GNU, *_CREATIVE_COMMONS, *_OTHERS)
 
-# Source files often have only a tag. Its ending, such as "-only" or "-3-Clause", is not told apart.
-_TAGGED = sorted({notice.license for notice in _WORDED} - {"All-Rights-Reserved"})
+# Source files often have only a tag. Its ending, "-only" or "-or-later", is not told apart.
+_TAGS = [
+    Template(name, f"SPDX-License-Identifier: {name}")
+    for name in sorted({notice.license for notice in _WORDED})
+]
 
-NOTICES = (*_WORDED, *(Template(name, f"SPDX-License-Identifier: {name}") for name in _TAGGED))
+NOTICES = (Template("All-Rights-Reserved", "All rights reserved."), *_WORDED, *_TAGS)

@@ -1,8 +1,10 @@
-"""Finding licence notices in documents, with Spark's own functions only.
+"""Finding licence notices and texts in documents, with Spark's own functions only.
 
-Texts and templates are cut into overlapping windows of word shingles. MinHash bands of a text's
-windows retrieve the templates with a similar window, and each of those is then verified by the
-share of its shingles that the text contains.
+1. Texts and templates are cut into overlapping windows of word shingles. The MinHash bands of every
+   window of a text retrieve the templates that have a similar window. Only ids pass this join.
+2. Each retrieved template is verified exactly, by the share of its shingles that lie together in
+   some span of the text.
+3. Related licences share most of their wording, so where matches overlap the most specific wins.
 """
 
 from __future__ import annotations
@@ -12,19 +14,28 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.llm.frames import broadcast_if_small, let, one_per_id, texts_of
+from touchline.llm.frames import Workspace, broadcast_if_small, let, one_per_id, texts_of
 from touchline.llm.license_notices import NOTICES, Template
 
+# A template's shingles must lie within a span this many times as long as it is.
+SPAN_FACTOR = 1.5
+
+# Matches are compared within stretches of 2^8 shingles, not across a whole long text.
+_STRETCH_BITS = 8
+
+_FEWEST_BANDS = 8
+_PAIR = ["doc_id", "template"]
+
 
 @dataclass(frozen=True)
 class Banding:
     """Sizes of shingles (in words) and windows (in shingles), and the chance of a miss."""
 
     shingle: int = 3
-    window: int = 6
+    window: int = 4
     rows: int = 1
     miss_probability: float = 1e-6
 
@@ -33,11 +44,15 @@ class Banding:
         """Windows overlap by half."""
         return max(1, self.window // 2)
 
-    @property
-    def bands(self) -> int:
-        """Enough bands that even two windows with one shingle in common collide in some band."""
-        collision = (1 / max(2, 2 * self.window - 1)) ** self.rows
-        return math.ceil(math.log(self.miss_probability) / math.log1p(-collision))
+    def bands(self, size: int, shared: int) -> int:
+        """Enough bands to retrieve a template of that size from a text that shares so many shingles.
+
+        Each shared shingle lies in a window of either side, even if nothing else there agrees. So a
+        short notice needs some fifty bands, and a long text only a few.
+        """
+        collision = (1 / max(2, self.window + min(size, self.window) - 1)) ** self.rows
+        needed = math.log(self.miss_probability) / (shared * math.log1p(-collision))
+        return max(math.ceil(needed), _FEWEST_BANDS)
 
 
 def scan_licenses(
@@ -48,90 +63,172 @@ def scan_licenses(
 ) -> DataFrame:
     """A row for each licence that a document announces: ``doc_id``, ``license``, ``containment``.
 
-    Containment is the share of a template's distinct shingles that occur anywhere in the text, and
-    a licence has that of its best template. Case and punctuation do not count. A match is missed
-    with at most the banding's probability, however long the text. Texts and templates shorter than
-    a shingle, null ones too, match nothing. Rows without an id are left out, and of rows that share
-    one the greatest text counts.
+    Containment is the share of a template's distinct shingles that one span of the text has, and a
+    licence has that of its best match. A match goes if half of it lies within a more specific one:
+    one whose shingles found outnumber those missing by more. Equally specific ones both stay.
+
+    Case and punctuation do not count. A match is missed with about the banding's probability at
+    most, however long the text or template. Texts and templates shorter than a shingle, null ones
+    too, match nothing. Rows without an id are left out, and of rows that share one the greatest
+    text counts. Other columns are ignored. No documents or no templates give no rows.
     """
-    table = pa.table({
+    known = _described(docs.sparkSession, templates, min_containment, banding)
+    texts = one_per_id(texts_of(docs))
+    with Workspace(docs.sparkSession) as workspace:
+        candidates = workspace.save(_retrieved(texts, known, banding))
+        matches = workspace.save(_matches(_shared_shingles(texts, candidates, known, banding)))
+        by_licence = _most_specific(matches).groupBy("doc_id", "license")
+        return workspace.save(by_licence.agg(F.max("containment").alias("containment")), True)
+
+
+def _described(
+    spark: SparkSession, templates: Sequence[Template], min_containment: float, banding: Banding
+) -> pa.Table:
+    """Each usable template with its shingles, how many of them are ``needed``, and its ``bands``.
+
+    The templates are an argument, so this table is no larger than what the caller holds.
+    """
+    if not 0 < min_containment <= 1:
+        raise ValueError("the containment must be above 0 and at most 1")
+    given = pa.table({
         "template": pa.array(range(len(templates)), pa.int32()),
         "license": pa.array([template.license for template in templates], pa.string()),
         "text": pa.array([template.text for template in templates], pa.string()),
     })
-    known = docs.sparkSession.createDataFrame(table).select(
-        "template", "license", _shingles(F.col("text"), banding).alias("shingles")
+    shingled = spark.createDataFrame(given).select("template", "license", _shingles(banding))
+    known = shingled.withColumn("size", F.size(F.array_distinct("shingles"))).toArrow()
+    known = known.filter(known["size"].to_numpy() > 0)
+    sizes = known["size"].to_pylist()
+    needed = [math.ceil(round(min_containment * size, 9)) for size in sizes]
+    known = known.append_column("needed", pa.array(needed, pa.int32()))
+    return known.append_column("bands", pa.array(map(banding.bands, sizes, needed), pa.int32()))
+
+
+def _retrieved(texts: DataFrame, known: pa.Table, banding: Banding) -> DataFrame:
+    """The documents and templates of which enough windows collide for a match to be possible.
+
+    The needed shingles lie in at least ``needed / stride`` windows. Asking for an eighth of those
+    loses no match, yet keeps a stock phrase from retrieving a long licence.
+    """
+    templates = texts.sparkSession.createDataFrame(known)
+    least = F.ceil(F.col("needed") / (8 * banding.stride)).alias("least")
+    index = _bands(templates, F.col("bands"), banding).select("band", "template", least).distinct()
+    counts = known["bands"].to_pylist()
+    index_rows = sum(len(shingles) * bands for shingles, bands in zip(known["shingles"], counts))
+    return (
+        _bands(texts.select("doc_id", _shingles(banding)), F.lit(max(counts, default=1)), banding)
+        .join(broadcast_if_small(index, index_rows // banding.stride + sum(counts)), "band")
+        .groupBy(*_PAIR, "least")
+        .agg(F.count_distinct("start").alias("windows"))
+        .where("windows >= least")
+        .select(*_PAIR)
     )
-    # The templates are an argument, so these lists are no longer than what the caller holds.
-    listed = [row.shingles for row in known.collect()]
-    vocabulary = sorted({shingle for shingles in listed for shingle in shingles})
-    index = _bands(_windows(known, "template", vocabulary, banding), banding)
-    index_rows = sum(len(shingles) // banding.stride + 1 for shingles in listed) * banding.bands
 
-    texts = one_per_id(texts_of(docs))
-    shingled = texts.select("doc_id", _shingles(F.col("text"), banding).alias("shingles"))
-    candidates = (
-        _bands(_windows(shingled, "doc_id", vocabulary, banding), banding)
-        .join(broadcast_if_small(index.select("band", "template").distinct(), index_rows), "band")
-        .select("doc_id", "template", "held")
-        .distinct()
+
+def _shared_shingles(
+    texts: DataFrame, candidates: DataFrame, known: pa.Table, banding: Banding
+) -> DataFrame:
+    """Each ``place`` at which a document has a ``shingle`` of a template that it retrieved."""
+    wanted = texts.sparkSession.createDataFrame(known).select(
+        "template", "license", "size", "needed",
+        F.ceil(F.size("shingles") * SPAN_FACTOR).alias("span"),
+        F.explode(F.array_distinct("shingles")).alias("shingle"),
     )
-    wanted = known.select("template", "license", F.array_distinct("shingles").alias("wanted"))
-    containment = F.size(F.array_intersect("wanted", "held")) / F.size("wanted")
+    count = candidates.count()
     return (
-        candidates.join(broadcast_if_small(wanted, index_rows), "template")
-        .groupBy("doc_id", "license")
-        .agg(F.max(containment).alias("containment"))
-        .where(F.col("containment") >= min_containment)
+        texts.join(broadcast_if_small(candidates.select("doc_id"), count), "doc_id", "semi")
+        .select("doc_id", F.posexplode(_shingles(banding)).alias("place", "shingle"))
+        .join(broadcast_if_small(wanted, sum(known["size"].to_pylist())), "shingle")
+        .join(broadcast_if_small(candidates, count), _PAIR, "semi")
     )
 
 
-def _shingles(text: Column, banding: Banding) -> Column:
-    """The text's runs of lower-cased words of letters and digits, in order."""
+def _matches(shared: DataFrame) -> DataFrame:
+    """Every occurrence of a template: the best of a run of spans that all hold enough of it.
 
-    def runs(words: Column) -> Column:
-        count = F.greatest(F.size(words) - banding.shingle + 1, F.lit(0))
-        return F.transform(
-            F.slice(words, 1, count),
-            lambda _, i: F.concat_ws(" ", *(words[i + step] for step in range(banding.shingle))),
+    A shingle counts for the spans that have no earlier copy of it. So as a span slides along, the
+    number of distinct shingles in it is a running sum. A window holds one document's rows at most.
+    """
+    about, place = [*_PAIR, "license", "size", "needed", "span"], F.col("place")
+    earlier = F.lag(place).over(Window.partitionBy(*_PAIR, "shingle").orderBy(place))
+    enters, leaves = F.greatest(earlier, place - F.col("span")) + 1, place.cast("long") + 1
+    edges = F.stack(F.lit(2), "enters", F.lit(1), leaves, F.lit(-1)).alias("start", "change")
+    sliding = Window.partitionBy(*_PAIR).orderBy("start")
+    spans = (
+        shared.repartition(*_PAIR)
+        .withColumn("enters", enters)
+        .select(*about, edges)
+        .groupBy(*about, "start")
+        .agg(F.sum("change").alias("change"))
+        .select(
+            *about,
+            "start",
+            F.sum("change").over(sliding).alias("found"),
+            (F.lead("start").over(sliding) - 1).alias("first"),
+            (F.col("start") + F.col("span") - 1).alias("last"),
         )
+        .withColumn("occurrence", F.count_if(F.col("found") < F.col("needed")).over(sliding))
+    )
+    best = F.max(F.struct("found", "first", "last")).alias("best")
+    return spans.where("found >= needed").groupBy(*about, "occurrence").agg(best).select(
+        "doc_id",
+        "license",
+        F.least("best.first", "best.last").alias("first"),
+        F.greatest("best.first", "best.last").alias("last"),
+        (F.col("best.found") / F.col("size")).alias("containment"),
+        (2 * F.col("best.found") - F.col("size")).alias("specificity"),
+    )
 
-    lowered = F.lower(F.coalesce(text, F.lit("")))
-    return let(F.array_remove(F.split(lowered, r"[^\p{L}\p{N}]"), ""), runs)
-
-
-def _windows(rows: DataFrame, key: str, vocabulary: list[str], banding: Banding) -> DataFrame:
-    """A row for each ``window``, with ``held``, all the templates' shingles that its text has.
 
-    A band can only collide on a shingle that both sides have, so windows without any shingle of the
-    templates are skipped before they are hashed.
-    """
+def _most_specific(matches: DataFrame) -> DataFrame:
+    """The matches that are not half within a more specific one, which would hold their middle."""
+    middle = F.shiftright(F.col("first") + F.col("last"), 1)
+    stretches = F.sequence(*(F.shiftright(end, _STRETCH_BITS) for end in ("first", "last")))
+    own = matches.withColumn("middle", middle).alias("own")
+    rivals = matches.withColumn("stretch", F.explode(stretches)).alias("rival")
+    beaten = F.expr(f"""
+        own.doc_id = rival.doc_id AND shiftright(own.middle, {_STRETCH_BITS}) = rival.stretch
+        AND rival.specificity > own.specificity
+        AND 2 * (least(own.last, rival.last) - greatest(own.first, rival.first) + 1)
+            > own.last - own.first""")
+    return own.join(rivals, beaten, "anti")
 
-    def cut(shingles: Column) -> Column:
-        def covering(place: Column) -> Column:
-            earliest = F.greatest(F.floor((place - banding.window) / banding.stride) + 1, F.lit(0))
-            return F.sequence(earliest, F.floor(place / banding.stride))
 
-        def window(number: Column) -> Column:
-            return F.slice(shingles, (number * banding.stride + 1).cast("int"), banding.window)
+def _shingles(banding: Banding) -> Column:
+    """Hashes of the runs of lower-cased words of letters and digits in ``text``, in order."""
 
-        def around(places: Column) -> Column:
-            numbers = F.array_distinct(F.flatten(F.transform(places, covering)))
-            held = F.array_distinct(F.transform(places, lambda place: shingles[place]))
-            return F.array(F.struct(held.alias("held"), F.transform(numbers, window).alias("all")))
+    def runs(words: Column) -> Column:
+        count = F.greatest(F.size(words) - banding.shingle + 1, F.lit(0))
+        return F.transform(
+            F.slice(words, 1, count),
+            lambda _, i: F.xxhash64(*(words[i + step] for step in range(banding.shingle))),
+        )
 
-        places = F.transform(shingles, lambda shingle, i: F.when(shingle.isin(vocabulary), i))
-        return let(F.array_compact(places), around)
+    lowered = F.lower(F.coalesce("text", F.lit("")))
+    return let(F.array_remove(F.split(lowered, r"[^\p{L}\p{N}]"), ""), runs).alias("shingles")
 
-    windowed = rows.select(key, F.inline(let(F.col("shingles"), cut)))
-    return windowed.select(key, "held", F.explode("all").alias("window"))
 
+def _bands(rows: DataFrame, bands: Column, banding: Banding) -> DataFrame:
+    """A row for each ``band`` of each window, which is named by its ``start``.
 
-def _bands(windows: DataFrame, banding: Banding) -> DataFrame:
-    """A row for each ``band`` of each window: a hash of its number and its MinHash values."""
+    A band is its MinHash values, whose hash functions differ from band to band. These rows exist
+    only within generated code, on their way to the join.
+    """
+    last, start = F.size("shingles") - 1, F.col("start")
+    starts = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(banding.stride)))
+    members = {
+        f"member_{step}": F.col("shingles")[F.least(start + step, last)]
+        for step in range(banding.window)
+    }
 
     def least(row: int) -> Column:
-        return F.array_min(F.transform("window", lambda s: F.xxhash64("number", F.lit(row), s)))
+        seed = F.col("number") * banding.rows + row
+        hashes = [F.xxhash64(seed, member) for member in members]
+        return F.least(*hashes) if len(hashes) > 1 else hashes[0]
 
-    numbered = windows.withColumn("number", F.explode(F.sequence(F.lit(1), F.lit(banding.bands))))
-    return numbered.withColumn("band", F.xxhash64("number", *map(least, range(banding.rows))))
+    return (
+        rows.withColumn("start", F.explode(starts))
+        .withColumns(members)
+        .withColumn("number", F.explode(F.sequence(F.lit(1), bands)))
+        .withColumn("band", F.xxhash64(*map(least, range(banding.rows))))
+    )
