@@ -1,6 +1,8 @@
 """Nearest neighbours, against a full matrix of inner products."""
 
+import logging
 import math
+import re
 
 import numpy as np
 import pytest
@@ -31,6 +33,44 @@ def test_recall_with_uneven_lengths_and_a_third_of_copies(spark):
     assert rows == sorted(rows, key=lambda row: (row.query_id, -row.score, row.vec_id))
 
 
+def clustered(count):
+    draw = np.random.default_rng(1)
+    matrix = draw.normal(size=(count // 50, 32)).repeat(50, axis=0)
+    matrix += 0.15 * draw.normal(size=matrix.shape)
+    return draw.permutation(matrix / np.linalg.norm(matrix, axis=1, keepdims=True))
+
+
+def true_neighbours(matrix, k):
+    scores = matrix[::20] @ matrix.T
+    scores[np.arange(len(scores)), np.arange(0, len(matrix), 20)] = -np.inf
+    return np.argsort(-scores, axis=1, kind="stable")[:, :k]
+
+
+def test_a_few_long_vectors_do_not_turn_the_search_into_a_scan(spark, caplog):
+    matrix = clustered(10_000)
+    matrix[1:6] *= [[1.5], [2], [10], [10], [1000]]
+    vectors = table(spark, list(enumerate(matrix.tolist())))
+    with caplog.at_level(logging.INFO, "touchline.llm.neighbours"):
+        found = nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), 20).collect()
+    best = true_neighbours(matrix, 20)
+    assert np.mean([row.vec_id in best[row.query_id // 20] for row in found]) >= 0.9
+    assert float(re.search(r"scores ([\d.]+)% of the rows", caplog.text)[1]) < 10
+
+
+def test_a_recall_of_one_is_exact(spark):
+    matrix = clustered(2000)
+    vectors = table(spark, list(enumerate(matrix.tolist())))
+    found = nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), 5, 1, tile_rows=300)
+    assert [row.vec_id for row in sorted(found.collect())] == list(true_neighbours(matrix, 5).flat)
+
+
+def test_each_length_is_searched_on_its_own(spark):
+    rows = [*enumerate(clustered(600).tolist()), (1000, [1.0, 2.0]), (1001, [3.0, 4.0])]
+    found = nearest_neighbours(table(spark, rows), table(spark, rows[::600]), 2)
+    assert [row[:2] for row in sorted(found.collect())] == [(0, 1), (0, 2), (1000, 1)]
+    assert max(found.collect()) == (1000, 1, 1001, 11.0)
+
+
 def test_a_huge_group_of_copies_is_not_compared_with_itself(spark):
     embedding = "if(id = 7, array(-1D, 0D), array(1D, 2D)) AS embedding"
     vectors = spark.range(200_000).selectExpr("id AS vec_id", embedding)

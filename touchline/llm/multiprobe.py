@@ -4,6 +4,9 @@ A hash cuts a Gaussian projection into slots, and a table's bucket is a tuple of
 neighbour that misses the query's bucket has most likely crossed the slot boundaries that lie
 closest to the query, so those perturbed buckets are visited first. Rows are lifted onto a sphere by
 one more coordinate, which makes the largest inner product the smallest Euclidean distance.
+
+The sphere must hold the rows, and the larger it is the less their directions count. So a few rows
+that are much longer than the rest stay outside it, in one bucket that every query visits.
 """
 
 from __future__ import annotations
@@ -23,6 +26,8 @@ _HASHES_PER_TABLE = (20, 16, 14, 12, 11, 10, 9, 8, 7, 6, 5, 4, 3, 2, 1, 0)
 _PERTURBATIONS = 192
 _SLOT_WIDTH = 3.0
 
+_OUTSIDE = 0
+
 
 @dataclass(frozen=True)
 class Hashing:
@@ -45,11 +50,12 @@ class Hashing:
         """The finest buckets and fewest probes that find that share of some true neighbours.
 
         Row ``i`` of ``neighbours`` is a true neighbour of row ``i`` of ``queries``, and ``radius``
-        is the greatest length of any row.
+        is that of the sphere.
         """
         random, shape = np.random.default_rng(0), (tables, max(_HASHES_PER_TABLE))
         distances = np.linalg.norm(_lift_queries(queries) - _lift_rows(neighbours, radius), axis=1)
-        width = _SLOT_WIDTH * max(np.quantile(distances, 0.9), 1e-6)
+        distances = distances[~_is_outside(neighbours, radius)]
+        width = _SLOT_WIDTH * max(np.quantile(distances, 0.9) if len(distances) else 0.1, 1e-6)
         directions = random.normal(size=(*shape, queries.shape[1] + 1)) / width
         shifts = random.random(shape)
         distinct, query = np.unique(queries, axis=0, return_inverse=True)
@@ -61,7 +67,13 @@ class Hashing:
             found_by = np.logical_or.accumulate(hit, axis=1).mean(axis=0)
             if found_by[-1] >= recall:
                 break
-        return replace(trial, probes=int(np.searchsorted(found_by, recall)) + 1)
+        return replace(trial, probes=max(int(np.searchsorted(found_by, recall)), 1))
+
+    def scored_share(self, queries: np.ndarray, rows: np.ndarray) -> float:
+        """The share of some rows that a query meets, on average."""
+        buckets = self.row_keys(rows)
+        met = [np.isin(buckets, visited).any(axis=1).mean() for visited in self.probe_keys(queries)]
+        return float(np.mean(met))
 
     @property
     def tables(self) -> int:
@@ -70,7 +82,9 @@ class Hashing:
 
     def row_keys(self, rows: np.ndarray) -> np.ndarray:
         """Each row's bucket in each table."""
-        return self._keys(np.floor(self._project(_lift_rows(rows, self.radius))))
+        outside = _is_outside(rows, self.radius)[:, None]
+        slots = np.floor(self._project(_lift_rows(np.where(outside, 0, rows), self.radius)))
+        return np.where(outside, _OUTSIDE, self._keys(slots))
 
     def probe_keys(self, queries: np.ndarray) -> np.ndarray:
         """The buckets that each query visits, over all tables, the most promising first.
@@ -90,7 +104,8 @@ class Hashing:
         moves = np.concatenate([steps, -steps[..., ::-1]], 2) @ crossed
         keys = self._keys(slots)[..., None] + moves
         order = np.argsort(costs.reshape(len(queries), -1), axis=1, kind="stable")
-        return np.take_along_axis(keys.reshape(len(queries), -1), order[:, : self.probes], 1)
+        visited = np.take_along_axis(keys.reshape(len(queries), -1), order[:, : self.probes], 1)
+        return np.pad(visited, ((0, 0), (1, 0)), constant_values=_OUTSIDE)
 
     def _project(self, points: np.ndarray) -> np.ndarray:
         return np.einsum("nd,thd->nth", points, self.directions) + self.shifts
@@ -125,6 +140,10 @@ def perturbations(hashes: int) -> np.ndarray:
     return np.array([np.isin(np.arange(count), crossed) for crossed in chosen], np.int64)
 
 
+def _is_outside(rows: np.ndarray, radius: float) -> np.ndarray:
+    return np.linalg.norm(rows / radius, axis=1) > 1 + 1e-9
+
+
 def _lift_rows(rows: np.ndarray, radius: float) -> np.ndarray:
     inside = rows / radius
     return np.column_stack([inside, np.sqrt(np.maximum(1 - (inside**2).sum(axis=1), 0))])

@@ -6,8 +6,11 @@ buckets that it probes. There the candidates from all tables are merged and scor
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +23,21 @@ from touchline.llm.multiprobe import Hashing
 from touchline.llm.tasks import Batches, map_groups, map_partitions
 from touchline.llm.words import mix
 
+logger = logging.getLogger(__name__)
+
 # Slot width, hashes per table and probes are fitted on the true neighbours of so many queries.
 SAMPLE_QUERIES = 256
 
+# What a setting costs is estimated on so many rows.
+_SAMPLE_ROWS = 2048
+
+# The shares of the rows, the longest ones, that a setting may leave for every query to score.
+_SHARES_OUTSIDE = (0.0001, 0.001, 0.01, 0.05)
+
 # A task holds about this many rows and this many queries of a cell at most.
 TILE_ROWS = 65_536
 
+_FEW_ROWS = 512
 _MIN_CELLS = 16
 _HASHED_AT_ONCE = 512
 _FOUND = "query_id long, vec_id long, score double"
@@ -44,54 +56,102 @@ def nearest_neighbours(
 
     Both inputs have ``vec_id`` and ``embedding``. The score is the inner product in double
     precision, ties go to the smaller id, and a query never gets the row with its own id. The tables
-    are tuned to find the share ``recall`` of the true neighbours. A query whose buckets hold fewer
-    than ``k`` rows is compared with all rows.
+    are tuned to find the share ``recall`` of the true neighbours, and the share of the rows that a
+    query then meets is logged. With a recall of 1 the search is exact. So it is for a query whose
+    buckets hold fewer than ``k`` rows.
 
-    Vectors that are null or zero, hold a null or non-finite component, or differ from the rows'
-    commonest length take no part, nor do rows without an id. Of rows that share an id the greatest
-    vector counts. No rows or no queries give no result.
+    A query is compared with the rows of its own length. Vectors that are null or zero, or hold a
+    null or non-finite component, take no part, nor do rows without an id. Of rows that share an id
+    the greatest vector counts. Other columns are ignored. No rows or no queries give no result.
     """
-    spark, rows, asking = vectors.sparkSession, _usable(vectors), _usable(queries)
-    nothing = _ranked(spark.createDataFrame([], _FOUND), k)
-    square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
-    shape = (
-        rows.groupBy(F.size("vector").alias("dimensions"))
-        .agg(F.count("*").alias("rows"), F.sqrt(F.max(square)).alias("radius"))
-        .orderBy(F.desc("rows"), "dimensions")
-        .first()
-    )
-    if shape is None:
-        return nothing
-    rows, asking = (each.where(F.size("vector") == shape.dimensions) for each in (rows, asking))
-    scan = Hashing.scan(shape.dimensions)
-
-    with Workspace(spark) as workspace:
-        rows = workspace.save(_contenders(rows, k))
-
-        def search(some: DataFrame, hashing: Hashing) -> DataFrame:
-            cells = max(_MIN_CELLS, math.ceil(2 * shape.rows * hashing.tables / tile_rows))
-            filed = _dealt(rows, hashing.row_keys, cells)
-            probing = _dealt(some, hashing.probe_keys, cells)
-            tiles = _in_tiles(filed, probing, tile_rows, workspace)
-            keys = ["cell", "row_part", "query_part"]
-            return _ranked(map_groups(tiles, keys, lambda tile: _rerank(tile, k), _FOUND), k)
-
-        sample = workspace.save(asking.orderBy(F.xxhash64("id"), "id").limit(sample_queries))
-        truth = workspace.save(search(sample, scan).select("query_id", F.col("vec_id").alias("id")))
-        pairs = rows.join(broadcast_if_small(truth, sample_queries * k), "id")
-        pairs = pairs.join(sample.toDF("query_id", "query"), "query_id").toArrow()
+    length = F.size("vector")
+    with Workspace(vectors.sparkSession) as workspace:
+        rows = workspace.save(_contenders(_usable(vectors), k))
+        asking = workspace.save(_usable(queries))
+        search = _Search(k, tile_rows, workspace)
+        # Each common length gets tables of its own. All rare ones are scanned in one pass.
+        lengths = rows.groupBy(length).count().where(F.col("count") > _FEW_ROWS)
+        hashed = dict(lengths.collect()) if recall < 1 else {}
+        found = [search.exact(*(each.where(~length.isin(*hashed)) for each in (rows, asking)))]
+        for dimensions, count in sorted(hashed.items()):
+            own_rows, own_queries = (each.where(length == dimensions) for each in (rows, asking))
+            hashing = search.fitted(own_rows, own_queries, tables, recall, sample_queries)
+            if hashing is not None:
+                found += search.hashed(own_rows, own_queries, hashing, count)
+        return workspace.save(reduce(DataFrame.unionByName, found), lasting=True)
+
+
+@dataclass(frozen=True)
+class _Search:
+    """The steps of one search. What they return reads tables of the workspace."""
+
+    k: int
+    tile_rows: int
+    workspace: Workspace
+
+    def exact(self, rows: DataFrame, asking: DataFrame) -> DataFrame:
+        """Compare each query with all rows of its length."""
+        one_bucket = {"cell": F.size("vector").cast("long"), "keys": F.array(F.lit(0).cast("long"))}
+        return self._in_cells(rows.withColumns(one_bucket), asking.withColumns(one_bucket))
+
+    def hashed(
+        self, rows: DataFrame, asking: DataFrame, hashing: Hashing, count: int
+    ) -> list[DataFrame]:
+        """The results of the queries that the tables serve in full, and exact ones for the rest."""
+        cells = max(_MIN_CELLS, math.ceil(2 * count * hashing.tables / self.tile_rows))
+        dealt = _dealt(rows, hashing.row_keys, cells), _dealt(asking, hashing.probe_keys, cells)
+        found = self.workspace.save(self._in_cells(*dealt))
+        served = found.where(F.col("rank") == self.k).select("query_id")
+        short = self.workspace.save(asking.join(served.toDF("id"), "id", "anti"))
+        if short.isEmpty():
+            return [found]
+        return [found.join(served, "query_id", "semi"), self.exact(rows, short)]
+
+    def fitted(
+        self, rows: DataFrame, asking: DataFrame, tables: int, recall: float, sample_queries: int
+    ) -> Hashing | None:
+        """The tables that reach the recall with the fewest rows scored; None without queries."""
+        sample = self.workspace.save(_sampled(asking, sample_queries))
+        truth = self.workspace.save(self.exact(rows, sample).select("query_id", "vec_id"))
+        truth = broadcast_if_small(truth.toDF("query_id", "id"), sample_queries * self.k)
+        pairs = rows.join(truth, "id").join(sample.toDF("query_id", "query"), "query_id").toArrow()
         if not pairs.num_rows:
-            return nothing
-        examples = _matrix(pairs["query"]), _matrix(pairs["vector"])
-        hashing = Hashing.fit(*examples, shape.radius or 1.0, tables, recall)
+            return None
+        examples, neighbours = _matrix(pairs["query"]), _matrix(pairs["vector"])
+        trials = [Hashing.fit(examples, neighbours, r, tables, recall) for r in _radii(rows)]
+        some_rows = _matrix(_sampled(rows, _SAMPLE_ROWS).toArrow()["vector"])
+        shares = [trial.scored_share(np.unique(examples, axis=0), some_rows) for trial in trials]
+        best = trials[np.argmin(shares)]
+        logger.info(
+            "%d tables of %d hashes, %d probes, radius %.3g: a query scores %.1f%% of the rows",
+            *best.shifts.shape, best.probes, best.radius, 100 * min(shares),
+        )
+        return best
 
-        found = workspace.save(search(asking, hashing), lasting=True)
-        served = found.where(F.col("rank") == k).select(F.col("query_id").alias("id"))
-        short = workspace.save(asking.join(served, "id", "anti"))
-        if short.isEmpty():
-            return found
-        complete = found.join(served.toDF("query_id"), "query_id", "semi")
-        return complete.unionByName(workspace.save(search(short, scan), lasting=True))
+    def _in_cells(self, filed: DataFrame, probing: DataFrame) -> DataFrame:
+        tiles = _in_tiles(filed, probing, self.tile_rows, self.workspace)
+        keys, rerank = ["cell", "row_part", "query_part"], partial(_rerank, k=self.k)
+        return _ranked(map_groups(tiles, keys, rerank, _FOUND), self.k)
+
+
+def _sampled(rows: DataFrame, count: int) -> DataFrame:
+    return rows.orderBy(F.xxhash64("id"), "id").limit(count)
+
+
+def _radii(rows: DataFrame) -> list[float]:
+    """Spheres worth trying: that of all rows, and clearly smaller ones that leave a few outside.
+
+    They are read off a histogram with eight bins for each doubling of the length.
+    """
+    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2)))
+    binned = rows.select(norm.alias("norm")).groupBy(F.rint(8 * F.log2("norm")))
+    bins = sorted((row[1:] for row in binned.agg(F.max("norm"), F.count("*")).collect()), reverse=True)
+    tops, counts = np.array(bins).T
+    outside, radii = (np.cumsum(counts) - counts) / counts.sum(), [tops[0] or 1.0]
+    for share in _SHARES_OUTSIDE:
+        if 0 < (radius := tops[outside <= share][-1]) < 0.8 * radii[-1]:
+            radii.append(radius)
+    return radii
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
