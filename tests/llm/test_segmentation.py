@@ -1,14 +1,15 @@
 """N-best segmentation, against listing every path and against the library's decoder."""
 
 import random
+import struct
+from itertools import product
 
-import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tests.llm.corpus import ODD_TEXTS, documents, prose
+from tests.llm.corpus import ODD_TEXTS, documents, listed, prose
 from touchline.llm.lattice import best_paths
 from touchline.llm.segmentation import decode, encode_n_best, model_for
 from touchline.llm.tokens import tokenizer_file
@@ -49,6 +50,41 @@ def test_words_that_share_a_forward_pass_get_the_paths_of_their_own_search(path)
         assert first == alone[:1] and sorted(three) == sorted(alone)
 
 
+def unigram_model(scores):
+    """The file of a unigram model with byte fallback, written field by field."""
+
+    def field(number, content):
+        return bytes([number << 3 | 2, len(content)]) + content
+
+    def piece(text, score, kind):
+        return field(1, field(1, text.encode()) + struct.pack("<BfBB", 2 << 3 | 5, score, 3 << 3, kind))
+
+    special = [piece("<unk>", 0, 2), *(piece(f"<0x{byte:02X}>", 0, 6) for byte in range(256))]
+    settings = field(2, b"\x18\x01\x98\x02\x01") + field(3, field(1, b"identity") + b"\x20\x00")
+    return b"".join([*special, *(piece(*entry, 1) for entry in scores.items()), settings])
+
+
+def test_a_unigram_model_gives_the_library_s_n_best(tmp_path):
+    # Pieces and their scores are made up.
+    draw = random.Random(0)
+    spellings = ["".join(letters) for size in range(4) for letters in product("abcde", repeat=size)]
+    pieces = [lead + text for text in spellings for lead in ("", "▁") if lead + text]
+    path = tmp_path / "unigram.model"
+    path.write_bytes(unigram_model({text: -draw.uniform(2, 12) for text in pieces}))
+    library = SentencePieceProcessor(model_file=str(path))
+    texts = ["abcde", "ed cab  dace", "aabbccddee ace", "bad é cede"]
+    for text, found in zip(texts, model_for(str(path)).encode(pa.array(texts), 8)):
+        assert [listed(ids) for _, ids in found] == library.nbest_encode_as_ids(text, 8)
+
+
+def test_a_bpe_model_s_best_path_is_its_own_encoding(path):
+    texts = [text for text in ODD_TEXTS[1:] if "▁" not in text] + [" ".join(prose(0, 500))]
+    found = model_for(path).encode(pa.array(texts), 2)
+    own = SentencePieceProcessor(model_file=path).encode(texts)
+    assert [(paths[0][0], listed(paths[0][1])) for paths in found] == [(0, ids) for ids in own]
+    assert all(score < 0 for paths in found for score, _ in paths[1:])
+
+
 def test_every_segmentation_decodes_to_its_text(spark, path):
     texts = dict(enumerate([*ODD_TEXTS, " ".join(prose(0, 50_000))])) | {None: "no id"}
     docs = documents(spark, [*texts.items(), (3, texts[3])], clashing=["rank", "ids", "score"])
@@ -57,7 +93,7 @@ def test_every_segmentation_decodes_to_its_text(spark, path):
     library = SentencePieceProcessor(model_file=path)
     for row in rows:
         assert row.lossless and row.again == (texts[row.doc_id] or "")
-        assert library.decode(np.frombuffer(row.ids, "<u4").tolist()) == row.again
+        assert library.decode(listed(row.ids)) == row.again
     ranks = {doc_id: sorted(row.rank for row in rows if row.doc_id == doc_id) for doc_id in texts}
     few = {0: [1], 1: [1], 2: [1, 2]}
     assert ranks == dict.fromkeys(texts, [1, 2, 3]) | few | {3: [1, 1, 2, 2, 3, 3]}

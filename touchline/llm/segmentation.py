@@ -1,8 +1,9 @@
 """SentencePiece encoding into the n best segmentations of whole documents, and decoding.
 
-A segmentation's score is the sum of its pieces' log probabilities. A unigram model states them. A
-BPE model only ranks its pieces, and is given the probabilities that Zipf's law assigns to the
-ranks; its best path is a valid encoding, though not always that of the greedy merges.
+A segmentation's score is the sum of its pieces' scores. A unigram model states those, as log
+probabilities. A BPE model only ranks its pieces, and has one encoding of a text. There the pieces of
+that encoding score 0, so it is always the best path. Any other piece scores the log probability
+that Zipf's law assigns to its rank, so the next paths depart from it by few and common pieces.
 """
 
 from __future__ import annotations
@@ -42,6 +43,26 @@ _CHUNKS_AT_ONCE = 8192
 _IN_BYTES = -1
 
 
+class _Merges:
+    """Where a BPE model's own merges cut texts."""
+
+    def __init__(self, model: SentencePieceProcessor, surfaces: list[bytes]):
+        self._model = model
+        self._characters = np.array([sum(b & 0xC0 != 0x80 for b in each) for each in surfaces])
+        merging = {byte for each in surfaces if len(each) > 1 for byte in each}
+        self._separator = chr(min(set(range(0x80)) - merging))
+
+    def spans(self, texts: list[str]) -> np.ndarray:
+        """For each character of the texts, the length of the piece that begins there, or 0."""
+        joined = self._separator + self._separator.join(texts)
+        lengths = self._characters[self._model.encode(joined)]
+        lengths, spans = lengths[lengths > 0], np.zeros(len(joined) + 1, np.int64)
+        if lengths.sum() != len(spans):
+            raise ValueError("a BPE model must add a leading space and change nothing else")
+        spans[ragged.offsets_of(lengths)[:-1]] = lengths
+        return np.delete(spans[1:], ragged.offsets_of([len(text) + 1 for text in texts])[:-1])
+
+
 class PieceModel:
     """The pieces of a SentencePiece model that has byte fallback and splits at white space.
 
@@ -63,7 +84,9 @@ class PieceModel:
                 scores[number] = model.get_score(number)
         if len(byte_ids) < 256 or np.diff(cut_chunks(pa.array(surfaces))[1]).max() > 1:
             raise ValueError(f"{path} must have byte fallback and no piece that spans two words")
+        self._merges = None
         if all(score.is_integer() for score in scores.values()):
+            self._merges = _Merges(model, surfaces)
             total = sum(1 / rank for rank in range(1, len(scores) + 1))
             scores = {number: -math.log(rank * total) for rank, number in enumerate(scores, 1)}
         self._byte_ids = np.array([byte_ids[byte] for byte in range(256)], ragged.TOKEN)
@@ -80,16 +103,17 @@ class PieceModel:
     def lattice(self, text: str) -> Lattice:
         """A node at each character boundary, and an edge for each piece that fits there."""
         arriving: Lattice = [[] for _ in range(len(text) + 1)]
-        look_up = self._pieces.get
+        look_up, own = self._pieces.get, self._own_spans([text]).tolist()
         for start, character in enumerate(text):
             if not look_up(character):
                 spelled = self._byte_ids[list(character.encode())]
-                edge = (start, self._byte_score * len(spelled), spelled.tobytes())
-                arriving[start + 1].append(edge)
+                score = 0 if own[start] == 1 else self._byte_score * len(spelled)
+                arriving[start + 1].append((start, score, spelled.tobytes()))
             for end in range(start + 1, len(arriving)):
                 piece = look_up(text[start:end])
                 if piece:
-                    arriving[end].append((start, *piece))
+                    score = 0 if own[start] == end - start else piece[0]
+                    arriving[end].append((start, score, piece[1]))
                 elif piece is None:
                     break
         return arriving
@@ -135,6 +159,11 @@ class PieceModel:
             texts.append(str(spelled, "utf-8", "ignore").removeprefix(" "))
         return pa.array(texts, pa.string())
 
+    def _own_spans(self, texts: list[str]) -> np.ndarray:
+        if self._merges is None:
+            return np.zeros(sum(map(len, texts)), np.int64)
+        return self._merges.spans(texts)
+
     def _summarise(self, chunks: pa.Array) -> pa.Array:
         """The summary of each chunk. Long ones are too few to share the steps of a pass."""
         is_short = pc.utf8_length(chunks).to_numpy() <= _SHORT_CHUNK
@@ -155,6 +184,7 @@ class PieceModel:
         fallbacks = np.broadcast_arrays(unknown, 1, _IN_BYTES)
         starts, spans, numbers = np.concatenate([matches, fallbacks], axis=1)
         scores = np.append(self._scores[matches[2]], self._byte_score * widths[unknown])
+        scores[self._own_spans(chunks.to_pylist())[starts] == spans] = 0
         best, second, on_path = forward_together(lengths, starts, spans, scores)
 
         # Every byte has its fallback id at first; a piece's id takes the place of its first byte.
@@ -185,10 +215,11 @@ def model_for(path: str) -> PieceModel:
 def encode_n_best(docs: DataFrame, model_path: str, n: int) -> DataFrame:
     """Each text's ``n`` best segmentations, or all if it has fewer.
 
-    Gives ``doc_id``, ``rank`` (from 1), ``score`` (a log probability), ``ids`` and ``lossless``,
-    whether the ids decode to the text. Equal scores always come in the same order. A null or empty
-    text has one segmentation, without ids. Rows are encoded on their own, also repeated ones and
-    those without an id.
+    Gives ``doc_id``, ``rank`` (from 1), ``score`` (in nats), ``ids`` and ``lossless``, whether the
+    ids decode to the text. Equal scores always come in the same order. A null or empty text has one
+    segmentation, without ids. Texts count whole; a run without white space takes some 400 bytes a
+    character while it is searched. Rows are encoded on their own, also repeated ones and those
+    without an id. Other columns are ignored. No documents give no rows.
     """
     if n < 1:
         raise ValueError("n must be at least 1")
