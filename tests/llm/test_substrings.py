@@ -3,6 +3,7 @@
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, edited, kept_words, prose, words_of
+from touchline.llm import anchors, frames
 from touchline.llm.substrings import remove_repeats, without_repeats
 
 
@@ -28,6 +29,16 @@ def test_exactly_the_repeated_windows_go(spark, per_shard):
         assert row.n_removed or row.text == (texts[row.doc_id] or "")
 
 
+def test_lots_in_lanes_and_no_broadcasts_give_the_same_words(spark, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", -1)
+    monkeypatch.setattr(anchors, "LOTS_PER_LANE", 4)
+    monkeypatch.setattr(anchors, "_MIN_BUCKETS", 16)
+    texts = made_up_corpus()
+    rows = remove_repeats(documents(spark, texts.items()).repartition(16), 13, 100).collect()
+    assert {row.doc_id: words_of(row.text) for row in rows} == kept_words(texts, 13)
+
+
 def test_documents_keep_their_columns_and_layout(spark):
     texts = [(1, "a b c"), (1, "a b c"), (2, "x\n\na  b\tc y\n")]
     texts += [(3, "a b c"), (None, "z"), (4, None)]

@@ -6,7 +6,8 @@ equal anchors. A stretch is a few consecutive windows with one anchor.
 There is a stretch for every fourth word or so, too many to shuffle as rows. Each lot of documents
 therefore counts its own anchors and sends them, packed, to the buckets that own their ranges. A
 bucket answers with those that two documents hold. Even an anchor that every document has reaches
-its bucket only about once a lot.
+its bucket only about once a lot. Where even the lots are too many for a task, they are dealt into
+lanes, and each lane asks on behalf of its lots.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm import ragged
-from touchline.llm.frames import Workspace
+from touchline.llm.frames import Workspace, hash_slot
 from touchline.llm.tasks import Batches, map_cogroups, map_groups, map_partitions, map_texts
 from touchline.llm.words import Words, mix
 
@@ -34,6 +35,9 @@ _WINDOWS_PER_STRETCH = 32
 _ANCHORS_PER_BUCKET = 2**20
 _MIN_BUCKETS = 1024
 
+# A task holds a row for each of about this many lots at most.
+LOTS_PER_LANE = 2**20
+
 _LISTED = "lot long, doc_id long, count long, anchors binary, windows binary"
 _TALLIED = "bucket long, lot long, anchors binary, uses binary, shared binary"
 _ANSWERED = "lot long, anchors binary, crowded binary"
@@ -47,16 +51,24 @@ def shared_stretches(texts: DataFrame, window: int, crowd: int, workspace: Works
     ``crowd`` in all. Ids must be unique. A document that shares no anchor has no row.
     """
     listed = workspace.save(map_texts(texts, lambda lot: _list(lot, window), _LISTED))
-    total = listed.agg(F.sum("count")).first()[0] or 0
+    total, lots = listed.agg(F.zeroifnull(F.sum("count")), F.count_distinct("lot")).first()
     buckets = max(_MIN_BUCKETS, math.ceil(total / _ANCHORS_PER_BUCKET))
     tallies = map_partitions(listed, lambda batches: _tally(batches, buckets), _TALLIED)
-    answers = map_groups(tallies, ["bucket"], lambda bucket: _answer(bucket, crowd), _ANSWERED)
-    answers = workspace.save(answers)
+    answers = workspace.save(_answers(tallies, crowd, math.ceil(lots / LOTS_PER_LANE)))
     chosen = workspace.save(map_cogroups(listed, answers, "lot", _choose, _CHOSEN))
     workspace.release(listed, answers)
     return chosen
 
 
+def _answers(tallies: DataFrame, crowd: int, lanes: int) -> DataFrame:
+    """For each lot and bucket, the anchors that two documents hold and which are crowded."""
+    if lanes <= 1:
+        return map_groups(tallies, ["bucket"], lambda bucket: _answer(bucket, crowd), _ANSWERED)
+    laned = tallies.withColumn("lane", F.col("bucket") * lanes + hash_slot(lanes, "lot"))
+    answered = _answers(map_groups(laned, ["lane"], _as_one_lot, _TALLIED), crowd, lanes=1)
+    return map_cogroups(laned, answered.withColumnRenamed("lot", "lane"), "lane", _relay, _ANSWERED)
+
+
 def _list(lot: pa.RecordBatch, window: int) -> dict:
     """The anchor and number of windows of every stretch. A lot is named by its first document."""
     words, run = Words(lot["text"]), max(1, window // 2)
@@ -118,20 +130,55 @@ def _answer(tallies: pa.Table, crowd: int) -> dict:
     }
 
 
+def _as_one_lot(tallies: pa.Table) -> dict:
+    """The tallies of a lane in a bucket, merged into one that is named by the lane."""
+    anchors, anchor, lots = np.unique(
+        ragged.from_binary(tallies["anchors"], np.uint64)[0], return_inverse=True, return_counts=True
+    )
+    uses = np.bincount(anchor, ragged.from_binary(tallies["uses"], np.int32)[0])
+    shared = (lots > 1) | (np.bincount(anchor, ragged.from_binary(tallies["shared"], bool)[0]) > 0)
+    bounds = np.array([0, len(anchors)])
+    return {
+        "bucket": tallies["bucket"][:1],
+        "lot": tallies["lane"][:1],
+        "anchors": ragged.to_binary(anchors, bounds),
+        "uses": ragged.to_binary(np.minimum(uses, 2**31 - 1).astype(np.int32), bounds),
+        "shared": ragged.to_binary(shared, bounds),
+    }
+
+
+def _relay(tallies: pa.Table, answers: pa.Table) -> dict:
+    """Hand a lane's answer on to its lots."""
+    anchors, offsets = ragged.from_binary(tallies["anchors"], np.uint64)
+    shared, crowded = _among(anchors, answers)
+    rows, bounds = _filled(np.searchsorted(shared, offsets))
+    return {
+        "lot": tallies["lot"].to_numpy()[rows],
+        "anchors": ragged.to_binary(anchors[shared], bounds),
+        "crowded": ragged.to_binary(crowded, bounds),
+    }
+
+
+def _among(anchors: np.ndarray, answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the anchors that some answers name, and whether each is crowded."""
+    answer = pc.index_in(anchors, pa.array(ragged.from_binary(answers["anchors"], np.uint64)[0]))
+    crowded, _ = ragged.from_binary(answers["crowded"], bool)
+    places = np.flatnonzero(answer.is_valid().to_numpy(zero_copy_only=False))
+    return places, crowded[answer.drop_null().to_numpy()]
+
+
 def _choose(lot: pa.Table, answers: pa.Table) -> dict:
     """Of each document in a lot, the stretches whose anchor is among the answers."""
     anchors, offsets = ragged.from_binary(lot["anchors"], np.uint64)
     windows, _ = ragged.from_binary(lot["windows"])
-    answer = pc.index_in(anchors, pa.array(ragged.from_binary(answers["anchors"], np.uint64)[0]))
-    shared = np.flatnonzero(answer.is_valid().to_numpy(zero_copy_only=False))
+    shared, crowded = _among(anchors, answers)
     rows, bounds = _filled(np.searchsorted(shared, offsets))
     before, counts = ragged.offsets_of(windows), np.diff(bounds)
-    crowded, _ = ragged.from_binary(answers["crowded"], bool)
     stretches = np.empty(len(shared), STRETCH)
     stretches["anchor"] = anchors[shared]
     stretches["position"] = before[shared] - np.repeat(before[offsets[rows]], counts)
     stretches["windows"] = windows[shared]
-    stretches["crowded"] = crowded[answer.drop_null().to_numpy()]
+    stretches["crowded"] = crowded
     return {
         "doc_id": lot["doc_id"].to_numpy()[rows],
         "count": counts,

@@ -48,7 +48,8 @@ def remove_repeats(
     ``spans`` of word positions (end excluded) and ``row``, a struct of the input's other columns.
     Windows are judged on the input and compared exactly; repeats within one document stay. A word
     goes with the white space after it, and all else is left as it was. A null text is empty. Rows
-    without an id are left out, and of rows that share one the greatest text counts.
+    without an id are left out, and of rows that share one the greatest text counts. Texts count
+    whole, however long. No documents give no rows.
     """
     docs = one_per_id(docs)
     texts = texts_of(docs)
