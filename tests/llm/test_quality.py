@@ -1,22 +1,19 @@
 """The quality rules against plain counting, and the classifier on documents it has not seen."""
 
-import random
 import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import ODD_TEXTS, documents, plan_of, prose, runs, words_of
+from tests.llm.corpus import ODD_TEXTS, documents, good_text, plan_of, prose, runs, words_of
+from touchline.llm import random_indexing
 from touchline.llm.quality_model import fit_quality_model
 from touchline.llm.quality_rules import Rule, judge, keep_passing
-from touchline.llm.random_indexing import context_vectors
-
-
-def good_text(seed, length=80):
-    stop_words = random.Random(seed).choices(["the", "of", "and"], k=length)
-    return " ".join(f"{stop} {word}ing" for stop, word in zip(stop_words, prose(seed, length)))
+from touchline.llm.random_indexing import BUCKETS, DIMENSIONS, context_vectors, pool
+from touchline.llm.words import Words
 
 
 def plain_counts(text):
@@ -99,3 +96,30 @@ def test_without_examples_every_text_scores_a_half(spark):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     model = fit_quality_model(documents(spark, []), labels)
     assert documents(spark, ["some words"]).select(model.score(F.col("text"))).first()[0] == 0.5
+
+
+def test_contexts_and_pooling_equal_a_word_by_word_version(spark):
+    def index_of(word):
+        buckets, places, signs = random_indexing._index_vectors(Words(pa.array([word])))
+        return buckets[0], np.bincount(places[:, 0], signs[:, 0], DIMENSIONS)
+
+    def unit(vector):
+        return vector / max(np.linalg.norm(vector), 1e-9)
+
+    texts = [*map(good_text, range(5)), *ODD_TEXTS[1:], " ".join(prose(0, 40_000, vocabulary=50))]
+    indexes = {word: index_of(word) for word in set(words_of(" ".join(texts)))}
+    sums = np.zeros((BUCKETS, DIMENSIONS))
+    for text in texts:
+        for left, right in runs(words_of(text), 2):
+            sums[indexes[left][0]] += indexes[right][1]
+            sums[indexes[right][0]] += indexes[left][1]
+    contexts = context_vectors(documents(spark, texts))
+    assert np.allclose(contexts, list(map(unit, sums)), atol=1e-6)
+
+    vector_of = {word: unit(contexts[bucket] + own / 2) for word, (bucket, own) in indexes.items()}
+    for text, features in zip(texts, pool(Words(pa.array(texts)), contexts)):
+        vectors = np.reshape([vector_of[word] for word in words_of(text)], (-1, DIMENSIONS))
+        count = max(len(vectors), 1)
+        mean, likeness = vectors.sum(axis=0) / count, (vectors[1:] * vectors[:-1]).sum() / count
+        plain = [*mean, np.linalg.norm(mean), likeness, np.log1p(len(vectors))]
+        assert np.allclose(features, plain, atol=1e-4)

@@ -1,18 +1,24 @@
 """The jobs and the pipeline, on the sample tables."""
 
+import re
+import zlib
+from itertools import accumulate
+
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from tests.compare import assert_same
-from tests.llm.corpus import ODD_TEXTS, documents, groups_of, kept_words, words_of
+from tests.llm.corpus import ODD_TEXTS, documents, encoded, groups_of, kept_words, words_of
 from touchline.llm import queries
 from touchline.llm.__main__ import main
 from touchline.llm.frames import Workspace
 from touchline.llm.sql import statement
+from touchline.llm.tokens import tokenizer_file
 
 
 def stated(name, data_dir):
@@ -49,6 +55,68 @@ def test_quality_scores_are_accurate_and_calibrated_on_held_out_labels(spark, sa
     assert ((held.score - held.quality) ** 2).mean() < 0.02
 
 
+def test_held_out_labels_do_not_move_the_quality_scores(spark, data_root, tmp_path):
+    folder = data_root / "sf0.001"
+    labels = pd.read_parquet(folder / "labels.parquet")
+    held_out = [zlib.crc32(str(doc_id).encode()) % 3 == 1 for doc_id in labels.doc_id]
+    labels.assign(quality=labels.quality.mask(held_out, 1 - labels.quality)).to_parquet(
+        tmp_path / "labels.parquet"
+    )
+    (tmp_path / "documents.parquet").symlink_to(folder / "documents.parquet")
+    found, flipped = (sorted(queries.quality_scores(spark, str(f)).collect()) for f in (folder, tmp_path))
+    assert found == flipped and any(held_out)
+    assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) for row in found)
+
+
+@pytest.fixture(scope="module")
+def sample_texts(sample_dir):
+    docs = pd.read_parquet(f"{sample_dir}/documents.parquet").sort_values("doc_id")
+    return dict(zip(docs.doc_id, docs.text))
+
+
+def checksum(ids):
+    return zlib.crc32(np.array(ids, "<u4").tobytes())
+
+
+def test_packed_pieces_have_the_checksums_of_the_plain_tokenizer(spark, sample_dir, sample_texts):
+    expected = [
+        (doc_id, start // 4096, start, len(piece), checksum(piece))
+        for doc_id, ids in encoded("word_bpe_49k.json", 1, sample_texts).items()
+        for start in range(0, len(ids), 4096)
+        if (piece := ids[start : start + 4096])
+    ]
+    assert sorted(row[:5] for row in queries.packed_pieces(spark, sample_dir).collect()) == expected
+
+
+def test_stored_tokens_have_the_checksums_of_the_plain_tokenizer(spark, sample_dir, sample_texts):
+    tokens = encoded("byte_bpe_50k.json", 0, sample_texts)
+    lengths = list(map(len, tokens.values()))
+    expected = zip(tokens, accumulate(lengths, initial=0), lengths, map(checksum, tokens.values()))
+    assert sorted(queries.stored_tokens(spark, sample_dir).collect()) == list(expected)
+
+
+def test_the_best_segmentation_is_the_model_s_own_encoding(spark, sample_dir, sample_texts):
+    library = SentencePieceProcessor(model_file=tokenizer_file("piece_bpe_32k.model"))
+    best = queries.piece_segmentations(spark, sample_dir).where("rank = 1").collect()
+    expected = {doc_id: checksum(library.encode(text)) for doc_id, text in sample_texts.items()}
+    assert {row.doc_id: row.ids_crc32 for row in best} == expected
+
+
+def test_the_sample_pages_go_by_their_longest_rule(spark, sample_dir):
+    urls = pd.read_parquet(f"{sample_dir}/pages.parquet").set_index("page_id").url
+    judged = queries.page_verdicts(spark, sample_dir).collect()
+    assert len(judged) == len(urls) and any(row.rule for row in judged)
+    for row in judged:
+        host, path = re.search("://([^/?#]*)([^?#]*)", urls[row.page_id]).groups()
+        fitting = {
+            rule.host + rule.path: rule.verdict
+            for rule in queries.URL_RULES
+            if f".{host.lower()}".endswith(f".{rule.host}") and path.startswith(rule.path)
+        }
+        rule = max(fitting, key=len, default=None)
+        assert row[1:5] == (host.lower(), path, rule, fitting.get(rule, row.verdict))
+
+
 def test_the_command_line_saves_a_job_s_result(spark, sample_dir, tmp_path, monkeypatch):
     monkeypatch.setattr("touchline.llm.__main__.build_session", lambda master: spark)
     main(["license_scan", sample_dir, "--save", str(tmp_path / "found")])
@@ -78,7 +146,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data_root):
     assert len(distinct) < len(ruled)
     expected = {doc_id: words for doc_id, words in kept_words(distinct, 13).items() if words}
     assert {doc_id: words_of(text) for doc_id, text in cut.items()} == expected
-    assert sorted(row.doc_id for row in packed if row.piece == 0) == sorted(cut)
+    assert {doc_id for row in packed for doc_id in row.doc_ids} == cut.keys()
 
 
 def test_the_pipeline_takes_empty_tables(spark, sample_dir, tmp_path):

@@ -67,7 +67,8 @@ def judge(
 ) -> DataFrame:
     """For each row its ``doc_id`` and the fields of :func:`verdict`.
 
-    Rows are judged on their own, also repeated ones and those without an id.
+    Rows are judged on their own, also repeated ones and those without an id. Other columns are
+    ignored. No documents give no rows.
     """
     judged = docs.select("doc_id", verdict(F.col("text"), rules, stop_words).alias("verdict"))
     return judged.select("doc_id", "verdict.*")

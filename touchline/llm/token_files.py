@@ -92,7 +92,7 @@ def write_token_files(
     The folder is an absolute path or URI that every executor reaches. One that already has a
     manifest is refused. A null or empty text is the end id alone, and a document longer than
     ``shard_tokens`` stays whole. Rows without an id are left out, and of rows that share one the
-    greatest text counts. No documents give an empty manifest.
+    greatest text counts. Other columns are ignored. No documents give an empty manifest.
     """
     spark = docs.sparkSession
     if Folder(spark, folder).has("manifest"):
