@@ -3,8 +3,10 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, documents, edited, groups_of, links_of, prose, sets_of
+from touchline.llm import frames, jaccard
 from touchline.llm.components import connected_components
 from touchline.llm.frames import Workspace
 from touchline.llm.jaccard import keep_one_per_group, near_duplicate_groups
@@ -32,6 +34,33 @@ def test_groups_are_those_of_all_pairs(spark, shingle, percent, block):
     assert {row[0]: tuple(row[1:]) for row in rows} == groups_of(texts, shingle, percent)
 
 
+def test_pages_of_one_template_are_not_compared_pair_by_pair(spark, settings, monkeypatch):
+    def counted(*args, in_tiles=jaccard._in_tiles):
+        placed = in_tiles(*args)
+        pairs = F.count_if(placed.block == placed.low) * F.count_if(placed.block == placed.high)
+        tiles = placed.groupBy("circle", "low", "high").agg(pairs)
+        compared.extend(row[-1] for row in tiles.collect())
+        return placed
+
+    compared, template = [], prose("template", 400)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", -1)
+    monkeypatch.setattr(jaccard, "_in_tiles", counted)
+    pages = [template + prose(number, 52, vocabulary=10**6) for number in range(400)]
+    pages += [edited(page, 1, number) for number, page in enumerate(pages[:10])]
+    texts = dict(enumerate(map(" ".join, pages)))
+    rows = near_duplicate_groups(documents(spark, texts.items())).collect()
+    assert {row[0]: tuple(row[1:]) for row in rows} == groups_of(texts, 5, 80)
+    assert 0 < sum(compared) <= 20 * len(pages)
+
+
+def test_a_crowd_of_edited_copies_is_grouped_as_by_all_pairs(spark):
+    base = prose("base", 150)
+    texts = {number: " ".join(edited(base, 2 + number % 3, number)) for number in range(700)}
+    rows = near_duplicate_groups(documents(spark, texts.items())).collect()
+    assert {row[0]: tuple(row[1:]) for row in rows} == groups_of(texts, 5, 80)
+
+
 def test_links_are_counted_as_among_all_pairs(spark):
     texts = made_up_corpus()
     rows = [*texts.items(), *list(texts.items())[:3], (None, "one")]

@@ -8,8 +8,9 @@ No link is lost and none is estimated, yet a group's pairs are never listed:
    in the bucket of one of their rarest segments.
 3. Each bucket has a leader, its least peculiar set. Verifying each set against its best leader
    connects a group of near copies with one comparison per member.
-4. Whatever still shares a bucket without being connected is compared in blocks of bounded size,
-   first by Hamming distance and then exactly.
+4. Where many unconnected sets share buckets, as pages from one template do, the pigeonhole argument
+   is made again on single shingles: those that no other set there has add up across a pair.
+5. The rest is compared in blocks of bounded size, first by Hamming distance and then exactly.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.llm import ragged
@@ -35,6 +36,12 @@ THRESHOLD = 0.8
 BLOCK_SHINGLES = 2**20
 SET_OVERHEAD = 256
 
+# With more unconnected sets than this, a circle is crowded.
+CROWD = 128
+
+# A crowded circle is spread over this many blocks before they grow to their full size.
+_EARLY_BLOCKS = 8
+
 
 def near_duplicate_groups(
     docs: DataFrame,
@@ -47,7 +54,8 @@ def near_duplicate_groups(
     Two documents link if the Jaccard similarity of their sets of word shingles, with A to Z
     lower-cased, is at least the threshold. Shingles are compared by 64-bit hashes. A text with
     fewer words is one shingle; one without words, or null, has none and links with nothing. Rows
-    without an id are left out, and of rows that share one the greatest text counts.
+    without an id are left out, and of rows that share one the greatest text counts. Texts count
+    whole, however long. Other columns are ignored. No documents give no rows.
     """
     ratio, texts = as_ratio(threshold), one_per_id(texts_of(docs))
     with Workspace(docs.sparkSession) as workspace:
@@ -62,6 +70,7 @@ def near_duplicate_groups(
         best = workspace.save(followers.groupBy("doc_id").agg(best_leader))
         known = connected_components(_verified(best, sets, ratio), workspace)
         circles = workspace.save(_circles(followers, best, known))
+        circles = _with_loners(circles, sets, ratio, workspace)
         further = _remaining_links(circles, sets, ratio, block_shingles)
         components = connected_components(known.union(further), workspace)
 
@@ -191,30 +200,37 @@ def _circles(followers: DataFrame, best: DataFrame, known: DataFrame) -> DataFra
     return component_of(pooled.distinct(), known, "doc_id", "component")
 
 
-def _remaining_links(
-    circles: DataFrame, sets: DataFrame, threshold: Fraction, block_shingles: int
+def _with_loners(
+    circles: DataFrame, sets: DataFrame, threshold: Fraction, workspace: Workspace
 ) -> DataFrame:
-    """Compare each circle's outsiders with each other and with the members of its own component.
+    """Mark as ``lone`` the outsiders of crowded circles of which no two can link.
 
-    Outsiders fill the first blocks, and a task takes one of those with one block from there on.
+    Two sets differ at least in the shingles that each alone has among the outsiders. A set is lone
+    if it has more of those than its own share of the difference that a link allows.
     """
-    outside, weight = F.col("component") != F.col("circle"), F.col("n_shingles") + SET_OVERHEAD
-    blocks = circles.groupBy("circle").agg(
-        F.ceil(F.sum(weight * outside.cast("long")) / block_shingles).alias("outer"),
-        F.ceil(F.sum(weight * (~outside).cast("long")) / block_shingles).alias("inner"),
-    )
-    outer, inner = F.col("outer"), F.col("inner")
-    block = F.when(outside, hash_slot(outer, "doc_id"))
-    block = block.otherwise(outer + hash_slot(inner, "doc_id"))
-    last_partner = F.when(outside, outer + inner).otherwise(outer) - 1
-    placed = (
-        look_up(circles, blocks.where(outer > 0), ["circle"], "inner")
+    shared, union = threshold.as_integer_ratio()
+    outsiders, member = circles.where("component != circle"), ["circle", "doc_id"]
+    crowded = workspace.save(outsiders.groupBy("circle").count().where(F.col("count") > CROWD))
+    if crowded.isEmpty():
+        return circles.withColumn("lone", F.lit(False))
+    own_shingles = (
+        outsiders.join(crowded, "circle", "semi")
         .join(sets, "doc_id")
-        .withColumn("block", block)
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), last_partner)))
-        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .select("circle", "low", "high", "block", "doc_id", "component", "set")
+        .select(*member, F.explode("set").alias("shingle"))
+        .groupBy("circle", "shingle")
+        .agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"))
+        .where("holders = 1")
+        .groupBy(*member)
+        .count()
     )
+    lone = F.zeroifnull("count") * (union + shared) > F.col("n_shingles") * (union - shared)
+    return workspace.save(circles.join(own_shingles, member, "left").withColumn("lone", lone))
+
+
+def _remaining_links(
+    circles: DataFrame, sets: DataFrame, threshold: Fraction, block_shingles: int
+) -> DataFrame:
+    """Compare the blocks of each circle in which a link could still connect something."""
 
     def compare(tile: pa.Table) -> dict:
         tile = tile.sort_by("block")
@@ -226,4 +242,44 @@ def _remaining_links(
         left, right = doc_ids[np.array(links, np.int64).reshape(-1, 2).T]
         return {"node": left, "root": right}
 
+    placed = _in_tiles(circles, sets, block_shingles)
     return map_groups(placed, ["circle", "low", "high"], compare, "node long, root long")
+
+
+def _in_tiles(circles: DataFrame, sets: DataFrame, block_shingles: int) -> DataFrame:
+    """Each member with its set, once for every pair of blocks, ``low`` and ``high``, that it is in.
+
+    A circle has blocks of outsiders, then of lone ones, then of its own component. The first meet
+    all blocks, and the other two kinds all but those of their own kind.
+    """
+    is_inner, is_lone = F.col("component") == F.col("circle"), F.col("lone")
+    kinds = {"outer": ~is_inner & ~is_lone, "lonely": is_lone, "inner": is_inner}
+    outer, lonely, inner = map(F.col, kinds)
+
+    def blocks_for(kind: Column) -> Column:
+        weight = F.sum((F.col("n_shingles") + SET_OVERHEAD) * kind.cast("long"))
+        spread = F.least(F.ceil(F.count_if(kind) / CROWD), F.lit(_EARLY_BLOCKS))
+        return F.greatest(F.ceil(weight / block_shingles), spread)
+
+    def numbers(first: Column, count: Column) -> Column:
+        return F.when(count > 0, F.sequence(first, first + count - 1)).otherwise(F.array())
+
+    blocks = circles.groupBy("circle").agg(*(blocks_for(kinds[name]).alias(name) for name in kinds))
+    block = (
+        F.when(is_inner, outer + lonely + hash_slot(inner, "doc_id"))
+        .when(is_lone, outer + hash_slot(lonely, "doc_id"))
+        .otherwise(hash_slot(outer, "doc_id"))
+    )
+    partners = F.concat(
+        numbers(F.lit(0), outer),
+        numbers(outer, F.when(~is_lone, lonely)),
+        numbers(outer + lonely, F.when(~is_inner, inner)),
+    )
+    return (
+        look_up(circles, blocks.where(outer + lonely > 0), ["circle"], "inner")
+        .join(sets, "doc_id")
+        .withColumn("block", block)
+        .withColumn("partner", F.explode(partners))
+        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+        .select("circle", "low", "high", "block", "doc_id", "component", "set")
+    )
