@@ -73,7 +73,7 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     """Take a folder's documents through all stages, writing and rereading each one's result.
 
     The cleaned documents and the sequences stay, as ``documents.parquet`` and ``sequences.parquet``
-    in ``out_dir``, by default a new folder under ``spark.checkpoint.dir``. The sequences are returned.
+    in ``out_dir``, by default a new folder under ``spark.checkpoint.dir``. It returns the latter.
     """
     docs, passing = queries.read(spark, sf_dir, "documents"), []
     kept_as = {STAGES[-2][0]: "documents", STAGES[-1][0]: "sequences"}

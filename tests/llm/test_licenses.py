@@ -20,7 +20,7 @@ def shingles(text):
 
 
 def occurrences(held, template):
-    """Containment, specificity and extent of the best span in each run of spans that hold enough."""
+    """Containment, specificity and extent of the best span in each run that holds enough."""
     wanted, span = set(template), math.ceil(1.5 * len(template))
     if len(wanted & set(held)) < 0.8 * len(wanted):
         return
@@ -38,7 +38,8 @@ def plain_scan(texts):
     for doc_id, held in enumerate(map(shingles, texts)):
         matches = [(name, *m) for name, wanted in templates for m in occurrences(held, wanted)]
         for name, share, specificity, extent in matches:
-            if not any(s > specificity and 2 * len(e & extent) >= len(extent) for *_, s, e in matches):
+            rivals = [other for *_, level, other in matches if level > specificity]
+            if not any(2 * len(other & extent) >= len(extent) for other in rivals):
                 expected[doc_id, name] = max(share, expected.get((doc_id, name), 0))
     return expected
 
@@ -104,7 +105,7 @@ def test_an_spdx_tag_names_its_licence_and_no_other(spark):
 
 
 def test_related_notices_side_by_side_both_count_but_scattered_words_do_not(spark):
-    gpl, affero, words = longest_notice("GPL-3.0"), longest_notice("AGPL-3.0"), longest_notice("MIT")
+    gpl, affero, words = map(longest_notice, ("GPL-3.0", "AGPL-3.0", "MIT"))
     pieces = [" ".join(run) for run in runs(words.split(), 6)[::3]]
     scattered = f" {' '.join(prose(0, 30))} ".join(pieces)
     assert named(spark, [f"{gpl} {affero}", scattered]) == [{"GPL-3.0", "AGPL-3.0"}, set()]
@@ -132,7 +133,7 @@ def test_a_long_template_is_retrieved_by_its_copies_alone(spark):
 
 
 def test_own_templates_repeated_rows_and_no_rows(spark):
-    templates = [Template("Mine", "do not copy this"), Template("Short", "no"), Template("No", None)]
+    templates = [Template("Mine", "do not copy this"), Template("A", "no"), Template("B", None)]
     docs = documents(spark, [(1, "Do not copy this!")] * 2 + [(None, "do not copy this")])
     assert scan_licenses(docs, templates).collect() == [(1, "Mine", 1.0)]
     assert scan_licenses(docs, []).collect() == []

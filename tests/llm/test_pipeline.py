@@ -19,9 +19,9 @@ def unpacked(sequences):
     """Each document's token ids, from the parts of the sequences."""
     pieces, tokens = {}, defaultdict(list)
     for row in sequences.collect():
-        ids = listed(row.ids)
+        ids, ends = listed(row.ids), [*row.offsets[1:], None]
         assert len(ids) <= 4096
-        for *piece, start, end in zip(row.doc_ids, row.pieces, row.offsets, [*row.offsets[1:], None]):
+        for *piece, start, end in zip(row.doc_ids, row.pieces, row.offsets, ends):
             pieces[tuple(piece)] = ids[start:end]
     for (doc_id, _), ids in sorted(pieces.items()):
         tokens[doc_id] += ids
@@ -31,11 +31,12 @@ def unpacked(sequences):
 @pytest.fixture
 def after(spark, tmp_path):
     """A function that hands rows straight to one stage. The folder has no labels."""
-    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    folder = str(tmp_path)
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
 
     def run(stage, rows=ODD):
         docs = documents(spark, rows, clashing=("score", "kept", "ids", "offset", "component_id"))
-        return STAGE[stage](spark, docs.selectExpr("*", "CAST(NULL AS long) n_chars"), str(tmp_path))
+        return STAGE[stage](spark, docs.selectExpr("*", "CAST(NULL AS long) n_chars"), folder)
 
     return run
 

@@ -63,7 +63,9 @@ def test_held_out_labels_do_not_move_the_quality_scores(spark, data_root, tmp_pa
         tmp_path / "labels.parquet"
     )
     (tmp_path / "documents.parquet").symlink_to(folder / "documents.parquet")
-    found, flipped = (sorted(queries.quality_scores(spark, str(f)).collect()) for f in (folder, tmp_path))
+    found, flipped = (
+        sorted(queries.quality_scores(spark, str(each)).collect()) for each in (folder, tmp_path)
+    )
     assert found == flipped and any(held_out)
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) for row in found)
 

@@ -102,7 +102,8 @@ def test_empty_tables_and_texts(spark, texts, target):
 
 
 def test_the_job_equals_the_plain_version(spark, sample_dir):
-    docs, target = (pd.read_parquet(f"{sample_dir}/{t}.parquet") for t in ("documents", "benchmark"))
+    docs = pd.read_parquet(f"{sample_dir}/documents.parquet")
+    target = pd.read_parquet(f"{sample_dir}/benchmark.parquet")
     texts = dict(zip(docs.doc_id, docs.text))
     found = sorted(map(tuple, queries.benchmark_like_sample(spark, sample_dir).collect()))
     assert found == plain_sample(texts, target.text, HashedNgrams(1), 10, 20, 2024)

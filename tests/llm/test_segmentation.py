@@ -57,9 +57,11 @@ def unigram_model(scores):
         return bytes([number << 3 | 2, len(content)]) + content
 
     def piece(text, score, kind):
-        return field(1, field(1, text.encode()) + struct.pack("<BfBB", 2 << 3 | 5, score, 3 << 3, kind))
+        numbers = struct.pack("<BfBB", 2 << 3 | 5, score, 3 << 3, kind)
+        return field(1, field(1, text.encode()) + numbers)
 
     special = [piece("<unk>", 0, 2), *(piece(f"<0x{byte:02X}>", 0, 6) for byte in range(256))]
+    # The model type and byte fallback; then no normalisation, and all spaces kept.
     settings = field(2, b"\x18\x01\x98\x02\x01") + field(3, field(1, b"identity") + b"\x20\x00")
     return b"".join([*special, *(piece(*entry, 1) for entry in scores.items()), settings])
 

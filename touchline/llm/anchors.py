@@ -132,9 +132,8 @@ def _answer(tallies: pa.Table, crowd: int) -> dict:
 
 def _as_one_lot(tallies: pa.Table) -> dict:
     """The tallies of a lane in a bucket, merged into one that is named by the lane."""
-    anchors, anchor, lots = np.unique(
-        ragged.from_binary(tallies["anchors"], np.uint64)[0], return_inverse=True, return_counts=True
-    )
+    listed, _ = ragged.from_binary(tallies["anchors"], np.uint64)
+    anchors, anchor, lots = np.unique(listed, return_inverse=True, return_counts=True)
     uses = np.bincount(anchor, ragged.from_binary(tallies["uses"], np.int32)[0])
     shared = (lots > 1) | (np.bincount(anchor, ragged.from_binary(tallies["shared"], bool)[0]) > 0)
     bounds = np.array([0, len(anchors)])

@@ -63,7 +63,9 @@ _CUTS = """conv_id long, part long, first_stage int, last_stage int, turn_before
 Rows = Iterable[dict]
 
 
-def repair(turns: DataFrame, costs: Costs = _USUAL_COSTS, part_turns: int = PART_TURNS) -> DataFrame:
+def repair(
+    turns: DataFrame, costs: Costs = _USUAL_COSTS, part_turns: int = PART_TURNS
+) -> DataFrame:
     """Repair conversations, given as rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
     A conversation of at most ``part_turns`` rows gives one row, which is ``whole``. A longer one

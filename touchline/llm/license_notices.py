@@ -90,9 +90,9 @@ _OTHERS = [
     *(
         Template(
             f"GFDL-{version}",
-            f"""Permission is granted to copy, distribute and/or modify this document under the terms
-            of the GNU Free Documentation License, Version {version} or any later version published
-            by the Free Software Foundation""",
+            f"""Permission is granted to copy, distribute and/or modify this document under the
+            terms of the GNU Free Documentation License, Version {version} or any later version
+            published by the Free Software Foundation""",
         )
         for version in ("1.2", "1.3")
     ),

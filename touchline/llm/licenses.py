@@ -45,7 +45,7 @@ class Banding:
         return max(1, self.window // 2)
 
     def bands(self, size: int, shared: int) -> int:
-        """Enough bands to retrieve a template of that size from a text that shares so many shingles.
+        """Enough bands to retrieve a template of that size by so many shared shingles.
 
         Each shared shingle lies in a window of either side, even if nothing else there agrees. So a
         short notice needs some fifty bands, and a long text only a few.

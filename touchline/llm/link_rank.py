@@ -33,8 +33,8 @@ def propagate(
     the graph grows. A host shares its score among its edges by weight. If they weigh less than 1
     together, it passes on only that part. Both walks run in the same joins.
 
-    Scores only rise, and each step adds at most ``damping`` times what the one before did. The walks
-    go on until all that can still be added, to all hosts together, is within the ``tolerance``.
+    Scores only rise, and each step adds at most ``damping`` times what the one before did. The
+    walks go on until all that can still be added, to all hosts together, is within ``tolerance``.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("the walks end only with a damping below 1 and a tolerance above 0")

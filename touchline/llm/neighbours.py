@@ -145,8 +145,8 @@ def _radii(rows: DataFrame) -> list[float]:
     """
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2)))
     binned = rows.select(norm.alias("norm")).groupBy(F.rint(8 * F.log2("norm")))
-    bins = sorted((row[1:] for row in binned.agg(F.max("norm"), F.count("*")).collect()), reverse=True)
-    tops, counts = np.array(bins).T
+    bins = binned.agg(F.max("norm"), F.count("*")).collect()
+    tops, counts = np.array(sorted((row[1:] for row in bins), reverse=True)).T
     outside, radii = (np.cumsum(counts) - counts) / counts.sum(), [tops[0] or 1.0]
     for share in _SHARES_OUTSIDE:
         if 0 < (radius := tops[outside <= share][-1]) < 0.8 * radii[-1]:

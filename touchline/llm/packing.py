@@ -130,7 +130,7 @@ def pack(pieces: DataFrame, capacity: int, shards: int) -> DataFrame:
 def sequences(packed: DataFrame) -> DataFrame:
     """The packed sequences: ``sequence_id``, their parts' origin and place, and their ``ids``.
 
-    Part ``n`` is piece ``pieces[n]`` of document ``doc_ids[n]``, and begins at token ``offsets[n]``.
+    Part ``n`` is piece ``pieces[n]`` of document ``doc_ids[n]``, from token ``offsets[n]``.
     """
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "piece", "ids")))
     return packed.groupBy("sequence_id").agg(parts.alias("parts")).select(

@@ -1,8 +1,8 @@
 """SentencePiece encoding into the n best segmentations of whole documents, and decoding.
 
 A segmentation's score is the sum of its pieces' scores. A unigram model states those, as log
-probabilities. A BPE model only ranks its pieces, and has one encoding of a text. There the pieces of
-that encoding score 0, so it is always the best path. Any other piece scores the log probability
+probabilities. A BPE model only ranks its pieces, and has one encoding of a text. There the pieces
+of that encoding score 0, so it is always the best path. Any other piece scores the log probability
 that Zipf's law assigns to its rank, so the next paths depart from it by few and common pieces.
 """
 
