@@ -6,7 +6,9 @@ all links, so actions are aggregated before they meet the events.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.times import MILLISECOND, millis_between
@@ -66,71 +68,93 @@ def reaction_delay(events: DataFrame, engagements: DataFrame) -> DataFrame:
 
 
 def player_engagement(
-    events: DataFrame, engagements: DataFrame, roster_files: DataFrame
+    events: DataFrame,
+    engagements: DataFrame,
+    roster_files: DataFrame,
+    save: Callable[[str, DataFrame], DataFrame] = lambda name, rows: rows,
 ) -> DataFrame:
-    """The players of each match, ranked by the actions that link to their plays."""
-    plays = (
+    """The players of each match, ranked by the actions that link to their plays.
+
+    Steps that are needed more than once go through ``save``, such as a store's.
+    """
+    plays = save(
+        "plays",
         events.where(F.col("player_id") != "")
         .groupBy(*_PLAYER, "event_id")
-        .agg(F.bool_or(F.col("event_type") == "goal").alias("scored"))
+        .agg(F.bool_or(F.col("event_type") == "goal").alias("scored")),
     )
-    players = plays.groupBy(*_PLAYER).agg(
-        F.count("*").alias("plays"), F.count_if("scored").alias("goals")
+    fans = save("fans", frequencies(_linked(engagements), ["event_id"], "user_id"))
+    counts = stack(plays, _drawn(plays, fans, save)).groupBy(*_PLAYER).agg(
+        F.count("event_id").alias("plays"),
+        F.count_if("scored").alias("goals"),
+        F.zeroifnull(F.sum("actions")).alias("linked_engagements"),
+        F.zeroifnull(F.sum("users")).alias("linked_users"),
     )
-    drawn = _drawn(plays, frequencies(_linked(engagements), ["event_id"], "user_id"))
-    counts = ["plays", "goals", "linked_engagements", "linked_users"]
     most_drawn_first = Window.partitionBy("match_id").orderBy(
         F.desc("linked_engagements"), "team_id", "player_id"
     )
     return (
-        with_player_names(players.join(drawn, _PLAYER, "left").fillna(0, counts), roster_files)
-        .select(*_PLAYER, "player_name", *counts)
+        with_player_names(counts, roster_files)
+        .select(*_PLAYER, "player_name", *counts.columns[len(_PLAYER) :])
         .withColumn("player_rank", F.row_number().over(most_drawn_first))
     )
 
 
-def _drawn(plays: DataFrame, fans: DataFrame) -> DataFrame:
-    """Linked actions and distinct users per player, from the ``fans`` of each event id.
+def _drawn(plays: DataFrame, fans: DataFrame, save: Callable) -> DataFrame:
+    """Rows of ``actions`` and ``users`` that add up to what each player drew.
 
     A faulty sender may give some ids to the plays of many players, and a join would repeat all
-    their fans for each. So players are grouped by their set of such crowded ids, whose fans are
-    counted once per set. A player's other plays add only the users who are not among those.
+    their fans for each. So ids hang on the nodes of a tree, in which players share a node as far as
+    they share ids, and each node meets its fans once. A user counts at the topmost nodes that have
+    them: with nodes named by their path, at those which no earlier name is a prefix of.
     """
-    many_players, many_fans = (
-        rows.groupBy("event_id").count().where(F.col("count") > _FEW) for rows in (plays, fans)
-    )
-    crowded = many_players.join(many_fans, "event_id", "left_semi")
-    marked = look_up(plays, crowded, ["event_id"], "left")
-    is_crowded = F.col("count").isNotNull()
-    digests = [
-        F.bit_xor(F.when(is_crowded, F.xxhash64(F.lit(seed), "event_id")).otherwise(0))
-        for seed in (0, 1)
-    ]
-    signatures = marked.groupBy(*_PLAYER).agg(F.array(*digests).alias("signature"))
-    signed = look_up(marked, signatures, _PLAYER, "inner")
-    common_fans = (
-        signed.where(is_crowded)
-        .select("signature", "event_id")
-        .distinct()
-        .join(fans, "event_id")
-        .groupBy("signature", "user_id")
-        .agg(F.sum(COPIES).alias("common_copies"))
-    )
-    common = common_fans.groupBy("signature").agg(
-        F.sum("common_copies").alias("actions"), F.count("*").alias("users")
-    )
-    new_user = F.when(F.col("common_copies").isNull(), F.col("user_id"))
-    others = (
-        signed.where(~is_crowded)
-        .join(fans, "event_id")
-        .transform(look_up, common_fans, ["signature", "user_id"], "left")
-        .groupBy(*_PLAYER)
-        .agg(F.sum(COPIES).alias("actions"), F.count_distinct(new_user).alias("users"))
+    hung = save("play_paths", _with_paths(plays, save("crowded_plays", _crowded(plays, fans))))
+    path = F.col("path")
+    earlier = Window.partitionBy(F.substring_index(path, "/", 1), "user_id").orderBy(path)
+    covered_until = F.max(F.concat(path, F.lit("~")))
+    is_below = covered_until.over(earlier.rowsBetween(Window.unboundedPreceding, -1)) > path
+    nodes = (
+        look_up(fans, hung.select("path", "event_id").distinct(), ["event_id"], "inner")
+        .groupBy("path", "user_id")
+        .agg(F.sum(COPIES).alias(COPIES))
+        .withColumn("is_below", is_below.eqNullSafe(True))
+        .groupBy("path")
+        .agg(F.sum(COPIES).alias("actions"), F.count_if(~F.col("is_below")).alias("users"))
     )
-    both = stack(others, look_up(signatures, common, ["signature"], "inner"))
-    return both.groupBy(*_PLAYER).agg(
-        F.sum("actions").alias("linked_engagements"), F.sum("users").alias("linked_users")
+    return look_up(hung.select(*_PLAYER, "path").distinct(), nodes, ["path"], "inner").drop("path")
+
+
+def _crowded(plays: DataFrame, fans: DataFrame) -> DataFrame:
+    """The plays whose id has many ``players`` and fans. Equal sets of players share a ``cast``."""
+    casts = plays.groupBy("event_id").agg(
+        F.count("*").alias("players"), _digest(F.bit_xor).alias("cast")
     )
+    popular = fans.groupBy("event_id").count().where(F.col("count") > _FEW)
+    crowded = casts.where(F.col("players") > _FEW).join(popular, "event_id", "semi")
+    return look_up(plays.drop("scored"), crowded, ["event_id"], "inner")
+
+
+def _with_paths(plays: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Each play's ``path``: its player's casts down to its own, the largest first.
+
+    All other plays of a player share one more node, which is theirs alone.
+    """
+    largest_first = Window.partitionBy(*_PLAYER).orderBy(F.desc("players"), "cast")
+    path = F.array_join(F.collect_list("cast").over(largest_first), "/")
+    steps = crowded.drop("event_id").distinct().withColumn("path", path)
+    deepest = steps.groupBy(*_PLAYER).agg(F.max("path").alias("path"))
+    others = plays.join(crowded, [*_PLAYER, "event_id"], "anti")
+    own = look_up(others, deepest, _PLAYER, "left")
+    return stack(
+        crowded.join(steps.drop("players"), [*_PLAYER, "cast"]),
+        own.withColumn("path", F.concat_ws("/", "path", _digest(lambda one: one))),
+    ).select(*_PLAYER, "event_id", "path")
+
+
+def _digest(combine: Callable[[Column], Column]) -> Column:
+    """128 bits that stand for some players, as text of a fixed length."""
+    halves = (combine(F.xxhash64(F.lit(seed), *_PLAYER)) for seed in (0, 1))
+    return F.concat(*(F.lpad(F.hex(half), 16, "0") for half in halves))
 
 
 def _linked(engagements: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators import impact, links
 from touchline.sources.inputs import read_table, read_tables
+from touchline.sources.store import Store
 
 
 def game_event_impact(
@@ -55,11 +56,12 @@ def reaction_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def player_engagement(
-    spark: SparkSession, data_dir: str, *, match_id: str | None = None
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, match_id: str | None = None
 ) -> DataFrame:
     """Rank each match's players by the actions that their plays drew, from whatever match."""
     events, sheets = read_tables(spark, data_dir, "match_events", "roster_files", match_id=match_id)
-    return links.player_engagement(events, read_table(spark, data_dir, "engagement_events"), sheets)
+    actions = read_table(spark, data_dir, "engagement_events")
+    return links.player_engagement(events, actions, sheets, Store(spark, out_dir).save)
 
 
 def _both(spark: SparkSession, data_dir: str, match_id: str | None = None) -> list[DataFrame]:
