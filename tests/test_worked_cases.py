@@ -133,6 +133,14 @@ def test_each_kind_of_configured_line(spark, inbox):
     ])
 
 
+def test_no_dashboard_queries_give_no_rows(spark, sample_dir, inbox):
+    for name in ("metric_samples", "service_samples", "dashboard_queries"):
+        deliver(inbox, name, [])
+    lines = JOBS["configured_dashboards"](spark, inbox)
+    assert lines.isEmpty()
+    assert lines.dtypes == JOBS["configured_dashboards"](spark, sample_dir).dtypes
+
+
 def test_every_built_in_line_has_values_once_all_services_are_scraped(spark, sample_dir):
     samples = stack(*read_tables(spark, sample_dir, "metric_samples", "service_samples"))
     lines = compute_panels(samples, DASHBOARDS, NOW).groupBy("dashboard", "panel", "legend")

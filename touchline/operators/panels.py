@@ -39,6 +39,9 @@ QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 # Definitions become part of the plan. A table with more than this is refused, not cut short.
 MAX_DEFINITIONS = 10_000
 
+_PANEL_VALUES = """dashboard string, panel string, legend string, label_value string,
+    eval_at timestamp, value double"""
+
 
 class Series(NamedTuple):
     """The series of a metric; with a ``label``, those whose whole value matches ``pattern``."""
@@ -87,8 +90,8 @@ class Panel(NamedTuple):
 def defined_dashboards(definitions: DataFrame) -> dict[str, list[Panel]]:
     """Dashboards from the rows of a ``dashboard_queries`` table, each distinct row as a line."""
     rows = definitions.distinct().take(MAX_DEFINITIONS + 1)
-    if not 0 < len(rows) <= MAX_DEFINITIONS:
-        raise ValueError(f"there must be between 1 and {MAX_DEFINITIONS} dashboard queries")
+    if len(rows) > MAX_DEFINITIONS:
+        raise ValueError(f"there may be at most {MAX_DEFINITIONS} dashboard queries")
     dashboards: dict[str, list[Panel]] = {}
     for row in rows:
         level = row.quantile_level if row.kind == "quantile" else None
@@ -141,6 +144,8 @@ def compute_panels(
         for panel in panels
         for line in panel.lines
     ]
+    if not lines:
+        return _constant_rows(samples.sparkSession, [], _PANEL_VALUES)
     levels = {name: level for level, name in names.items() if name}
     passes: dict[tuple, dict[int, Measure]] = {}
     for (measure, over_time), number in numbers.items():
