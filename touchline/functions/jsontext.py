@@ -10,12 +10,13 @@ another shape, or a list of one shape for an array.
 
 from __future__ import annotations
 
+import json
 import operator
 from collections.abc import Callable, Mapping
-from functools import reduce
+from functools import cache, reduce
 from typing import Any
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -62,7 +63,15 @@ def parse_messages(rows: DataFrame, column: str, shape: Shape) -> DataFrame:
     Text is readable if it is a JSON object, or ``null``, in which every field of the shape has its
     type or is null or absent. Other fields are ignored.
     """
-    text, message = F.col(column).cast("string"), F.col("message")
+    parsed, readable = _reading(column, json.dumps(shape))
+    checked = rows.withColumn("message", parsed).withColumn("readable", readable)
+    return checked.select(*rows.columns, fence("readable", "message"))
+
+
+@cache
+def _reading(column: str, spelled_shape: str) -> tuple[Column, Column]:
+    """The two columns of :func:`parse_messages`. A stream would build them for every batch."""
+    shape, text, message = json.loads(spelled_shape), F.col(column).cast("string"), F.col("message")
     is_null = ~text.startswith("{") & text.rlike(r"\A[ \t\r\n]*null[ \t\r\n]*\z")
     parsed = _parse(F.when(is_null, "{}").otherwise(text), shape, _SPARK_TYPES)
     # Text where an object belongs could open with a brace too, written plainly or escaped.
@@ -73,8 +82,7 @@ def parse_messages(rows: DataFrame, column: str, shape: Shape) -> DataFrame:
         .when(~quotes_brace & _every_leaf(message, shape, _looks_right), True)
         .otherwise(F.forall(variants, lambda found: _every_leaf(found, shape, _is_or_null)))
     )
-    checked = rows.withColumn("message", parsed).withColumn("readable", readable)
-    return checked.select(*rows.columns, fence("readable", "message"))
+    return parsed, readable
 
 
 def fields(message: Column, shape: Shape) -> dict[str, Column]:

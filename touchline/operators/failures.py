@@ -104,7 +104,7 @@ def envelope(routed: DataFrame) -> Column:
 def decode_failed_events(records: DataFrame) -> DataFrame:
     """Decode the match events on the retry topic and inside the dead letters."""
     opened = parse_messages(records.where(F.col("topic") == DEAD), "value", _ENVELOPE)
-    buried = messages.check_match_events(opened, F.col("message.event"))
+    buried = messages.check_match_events(opened, "message.event")
     return messages.decode_match_events(records.where(F.col("topic") == RETRY)).unionByName(buried)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -82,25 +83,17 @@ def match_columns(message: Column) -> dict[str, Column]:
 
 def decode_match_events(records: DataFrame) -> DataFrame:
     """Add to topic records the match event that each carries; see :func:`check_match_events`."""
-    parsed = parse_messages(records, "value", MATCH_MESSAGE)
-    return check_match_events(parsed, F.col("message"))
+    return check_match_events(parse_messages(records, "value", MATCH_MESSAGE))
 
 
-def check_match_events(parsed: DataFrame, message: Column) -> DataFrame:
+def check_match_events(parsed: DataFrame, column: str = "message") -> DataFrame:
     """Unpack parsed match messages, and give those that cannot be stored a ``reason``.
 
     This is looser than the front door: any type passes, and a bad time becomes the arrival time.
     Senders put the game minute in the metadata; without an integer there it is 0.
     """
-    minute = F.coalesce(member(message["metadata"], "minute", INTEGER), F.lit(0))
-    events = parsed.withColumns({**match_columns(message), "game_minute": minute})
-    in_range = F.col("team_id").between(*_STORABLE) & F.col("game_minute").between(*_STORABLE)
-    return events.withColumns({
-        "reason": _unidentified().when(~in_range, "out_of_range"),
-        "team_id": F.col("team_id").try_cast("int"),
-        "game_minute": F.col("game_minute").try_cast("int"),
-        "ts": _stored_time(),
-    }).drop("readable", "message")
+    unpacked, checked = _match_steps(column)
+    return parsed.withColumns(unpacked).withColumns(checked).drop("readable", "message")
 
 
 def decode_engagements(records: DataFrame) -> DataFrame:
@@ -110,21 +103,8 @@ def decode_engagements(records: DataFrame) -> DataFrame:
     time.
     """
     parsed = parse_messages(records, "value", ENGAGEMENT_MESSAGE)
-    found = fields(F.col("message"), ENGAGEMENT_MESSAGE)
-    actions = parsed.withColumns(
-        message_columns({name: found[camel_case(name)] for name in ENGAGEMENT_FIELDS})
-    )
-    reason = (
-        _unidentified()
-        .when(F.col("user_id") == "", "missing_user_id")
-        .when(~F.col("game_minute").between(*_STORABLE), "out_of_range")
-    )
-    return actions.withColumns({
-        "reason": reason,
-        "related_game_event_id": canonical_uuid(F.col("related_game_event_id")),
-        "game_minute": F.col("game_minute").try_cast("int"),
-        "ts": _stored_time(),
-    }).drop("readable", "message")
+    unpacked, checked = _engagement_steps()
+    return parsed.withColumns(unpacked).withColumns(checked).drop("readable", "message")
 
 
 def decodable(decoded: DataFrame) -> DataFrame:
@@ -182,6 +162,36 @@ def _message(rows: DataFrame, message_fields: Mapping[str, str]) -> Column:
     return with_object(document, "metadata", metadata)
 
 
+# These columns are kept, since a consumer would otherwise build them again for every flush.
+@cache
+def _match_steps(column: str) -> tuple[dict[str, Column], ...]:
+    message = F.col(column)
+    minute = F.coalesce(member(message["metadata"], "minute", INTEGER), F.lit(0))
+    in_range = F.col("team_id").between(*_STORABLE) & F.col("game_minute").between(*_STORABLE)
+    return {**match_columns(message), "game_minute": minute}, {
+        "reason": _unidentified().when(~in_range, "out_of_range"),
+        "team_id": F.col("team_id").try_cast("int"),
+        "game_minute": F.col("game_minute").try_cast("int"),
+        "ts": _stored_time(),
+    }
+
+
+@cache
+def _engagement_steps() -> tuple[dict[str, Column], ...]:
+    found = fields(F.col("message"), ENGAGEMENT_MESSAGE)
+    reason = (
+        _unidentified()
+        .when(F.col("user_id") == "", "missing_user_id")
+        .when(~F.col("game_minute").between(*_STORABLE), "out_of_range")
+    )
+    return message_columns({name: found[camel_case(name)] for name in ENGAGEMENT_FIELDS}), {
+        "reason": reason,
+        "related_game_event_id": canonical_uuid(F.col("related_game_event_id")),
+        "game_minute": F.col("game_minute").try_cast("int"),
+        "ts": _stored_time(),
+    }
+
+
 def _unidentified() -> Column:
     return (
         F.when(~F.col("readable"), "unreadable")
