@@ -140,13 +140,13 @@ def test_the_service_really_stops_part_way(inbox, store, job):
     deliver(inbox, "topic_records", events(*range(5)) + list(map(action_record, range(2))))
     assert rows(job("run_consumers")) == [("engagements", 0, 2, 0, 2), ("events", 0, 5, 0, 5)]
     assert logged(store, "topic", "flush_no", "stored", "offset_lag") == [
-        ("engagements", 1, 1, 1), ("engagements", 2, 1, 0), ("events", 1, 3, 2), ("events", 2, 2, 0),
+        ("engagements", 1, 1, 1), ("engagements", 2, 1, 0),
+        ("events", 1, 3, 2), ("events", 2, 2, 0),
     ]
 
 
 def test_a_replayed_batch_is_neither_logged_nor_reported_twice(spark, inbox, store, job):
     deliver(inbox, "topic_records", events(6, 7, 8))
-    listeners = len(spark.streams._jsqm.listListeners())
     figures = ("stream", "batches", "decoded", "rejected")
     first = rows(job("consumer_progress"), *figures)
     assert ("consume_events", 1, 2, 1) in first
@@ -154,7 +154,7 @@ def test_a_replayed_batch_is_neither_logged_nor_reported_twice(spark, inbox, sto
         saved.unlink()
     assert rows(job("consumer_progress"), *figures) == first
     assert logged(store, "stored", "quarantined") == [(2, 1)]
-    assert len(spark.streams._jsqm.listListeners()) == listeners
+    assert len(spark.streams._jsqm.listListeners()) == 0
 
 
 def test_the_log_loader_reports_its_counts_too(spark, awkward_dir, store):

@@ -36,7 +36,8 @@ class TestAStoreThatWasEmptyWhenOpened:
     def test_answers_follow_inserts_compaction_and_expiry(self, spark, store):
         def answers():
             stored = spark.sql("SELECT count(*) FROM engagement_events").first()[0]
-            return stored, rows(spark.table("v_peak_engagement"), "total_engagements", "unique_users")
+            peaks = spark.table("v_peak_engagement")
+            return stored, rows(peaks, "total_engagements", "unique_users")
 
         insert, table = inserter(ENGAGEMENT_EVENTS, store), store.table(ENGAGEMENT_EVENTS)
         assert answers() == (0, [])
@@ -84,7 +85,8 @@ class TestAStoreAfterTwoLoads:
         for match_id in ("m1", "m2"):
             answer = spark.sql(f"SELECT * FROM {name}({AT_NOW}, match_id => '{match_id}')")
             answer.explain("formatted")
-            scans = re.findall(r"Scan parquet.*\n(?:.+\n)+", capsys.readouterr().out.split("\n\n", 1)[1])
+            steps = capsys.readouterr().out.split("\n\n")
+            scans = [step for step in steps if "Scan parquet" in step and "ReadSchema" in step]
             assert scans and all(f"EqualTo(match_id,{match_id})" in scan for scan in scans)
             assert rows(answer) == [row for row in of_all if row[0] == match_id]
 

@@ -58,8 +58,7 @@ def in_lots(spark, awkward_rows, inbox, store):
                 deliver(inbox, name, awkward_rows[name][lot::LOTS])
             if lot == 1:
                 assert crashes(attempt)
-                while crashes(attempt):
-                    pass
+                assert not all(crashes(attempt) for _ in range(30)), "no attempt gets any further"
             else:
                 result = attempt()
         return result

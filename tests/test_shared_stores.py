@@ -1,5 +1,7 @@
 """Several jobs on one store: each input row counts once, in whatever order they run."""
 
+from datetime import timedelta
+from itertools import permutations
 from pathlib import Path
 
 import pytest
@@ -10,14 +12,14 @@ from tests.compare import assert_same, duck, rows, tuples
 from touchline.catalog import JOBS
 from touchline.operators.rollups import BY_TYPE
 from touchline.plans.sql import statement
-from touchline.sources.inputs import read_table
+from touchline.sources.inputs import read_table, stream_table
 from touchline.sources.layouts import ACTIVE_SESSIONS
 from touchline.sources.store import SecondFeeder
 from touchline.sources.tables import Table
 from touchline.streaming.jobs import Pace
 from touchline.streaming.rebuilds import UnsafeRebuild
 from touchline.streaming.rollups import API_HOURLY, ROLLUP_TABLES
-from touchline.streaming.sessions import TRACKED_SESSIONS
+from touchline.streaming.sessions import TRACKED_SESSIONS, track_sessions
 
 DAY = 86_400
 
@@ -77,7 +79,7 @@ def test_retention_leaves_the_rollups_as_they_were(spark, inbox, store):
 @pytest.mark.parametrize("other", ["maintain_engagement_rollups", "apply_retention"])
 def test_a_second_feeder_is_refused(spark, inbox, tmp_path, other):
     deliver_lot(inbox, 0)
-    for first, second in (("stream_dedupe_engagements", other), (other, "stream_dedupe_engagements")):
+    for first, second in permutations(["stream_dedupe_engagements", other]):
         JOBS[first](spark, inbox, out_dir=str(tmp_path / first))
         with pytest.raises(SecondFeeder, match="count its rows again"):
             JOBS[second](spark, inbox, out_dir=str(tmp_path / first))
@@ -134,3 +136,15 @@ def test_an_upserted_session_expires_by_its_newest_version(spark, inbox, store):
     report = JOBS["apply_retention"](spark, store.root, out_dir=store.root)
     assert rows(report, "rows_kept", "rows_expired") == [(0, 1), (1, 0)]
     assert tuples(store.table(ACTIVE_SESSIONS).scan(), "user_id") == [("stays",)]
+
+
+def test_a_feed_that_is_running_is_not_cut_short_by_a_second_start(spark, inbox, store):
+    deliver_lot(inbox, 0)
+    running = track_sessions(stream_table(spark, inbox, "engagement_events"), store)
+    running.start(flush_interval=timedelta(seconds=1))
+    try:
+        with pytest.raises(Exception, match="already active"):
+            JOBS["track_sessions"](spark, inbox, out_dir=store.root)
+        assert not running.has_ended()
+    finally:
+        running.stop()

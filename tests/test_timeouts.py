@@ -34,7 +34,8 @@ def act(spark, store):
         if actions:
             values = [(at(second), "session", subtype) for second, subtype in actions]
             columns = "ts engagement_type engagement_subtype"
-            watch.take(frame(spark, "engagement_events", columns, *values), Batch("s", next(numbers)))
+            batch = Batch("stream", next(numbers))
+            watch.take(frame(spark, "engagement_events", columns, *values), batch)
         else:
             watch.tick()
         return silences(watch.read())
@@ -60,9 +61,9 @@ def test_a_late_leave_withdraws_timeouts_until_a_later_reconnect(act):
 
 
 def test_runs_with_a_moving_clock_and_no_new_rows_add_up_to_the_whole(spark, sample_dir, store):
-    counts = []
+    job, counts = JOBS["stream_session_timeouts"], []
     for second in (-20 * 86_400, -1800, 0):
-        found = JOBS["stream_session_timeouts"](spark, sample_dir, out_dir=store.root, now=at(second))
+        found = job(spark, sample_dir, out_dir=store.root, now=at(second))
         counts.append(found.count())
     assert counts == sorted(set(counts))
     assert_same(found, duck(sample_dir, statement("stream_session_timeouts")))
@@ -87,6 +88,7 @@ def test_a_followed_stream_reports_a_silence_although_nothing_arrives(spark, inb
         watcher.join()
         SHUTDOWN.clear()
     assert silences(found) == [(-297, None)]
+    assert not store.table(SESSION_TIMEOUTS).leftovers()
 
 
 def test_a_shared_session_keeps_one_row_for_each_five_minutes(spark):

@@ -197,7 +197,7 @@ def consume_next_batch(
     match_pace: Pace = _MATCH_FLUSHES,
     engagement_pace: Pace = _ENGAGEMENT_FLUSHES,
 ) -> DataFrame:
-    """Let both consumers flush once, stop them, and show from their log where each partition stands.
+    """Let both consumers flush once, stop them, and show from their log how each partition stands.
 
     This tries a new release on a little of the backlog before it is given the rest.
     """

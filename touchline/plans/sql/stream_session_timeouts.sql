@@ -1,7 +1,8 @@
 WITH moments AS (
     SELECT match_id, user_id, session_id, ts,
         bool_or(engagement_type = 'session' AND engagement_subtype = 'leave') AS leaves,
-        bool_or(engagement_type = 'session' AND engagement_subtype IN ('join', 'reconnect')) AS enters
+        bool_or(engagement_type = 'session' AND engagement_subtype IN ('join', 'reconnect'))
+            AS enters
     FROM engagement_events
     GROUP BY ALL
 ),

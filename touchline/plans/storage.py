@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from datetime import datetime, timedelta
 from functools import partial
 
@@ -27,6 +28,9 @@ from touchline.views import open_tables, view_totals
 _COPIES = STORED_TABLES | {"active_sessions": SESSION_VERSIONS}
 _EXPIRING = (*STORED_TABLES.values(), SESSION_VERSIONS, sessions.TRACKED_SESSIONS)
 
+# The views' names belong to the whole session, so jobs in different threads use them in turn.
+_VIEW_NAMES = threading.Lock()
+
 _FIRST_ANSWERS = Layout(
     "first_view_answers",
     "as_of timestamp, view_name string, subject string, row_count bigint, total bigint",
@@ -96,9 +100,10 @@ def serve_sql_views(
     spark: SparkSession, data_dir: str, *, now: datetime = EXPORT_TIME, match_id: str | None = None
 ) -> DataFrame:
     """Offer the twelve analytics views to ``spark.sql``, and count the rows of each."""
-    views = open_tables(spark, data_dir, now, match_id)
-    counts = (f"SELECT '{view}' AS view_name, count(*) AS row_count FROM {view}" for view in views)
-    return stack(*side_by_side(spark, *(partial(spark.sql, count) for count in counts)))
+    count = "SELECT '{0}' AS view_name, count(*) AS row_count FROM {0}"
+    with _VIEW_NAMES:
+        views = open_tables(spark, data_dir, now, match_id)
+        return stack(*side_by_side(spark, *(partial(spark.sql, count.format(v)) for v in views)))
 
 
 def serve_live_views(
@@ -113,12 +118,13 @@ def serve_live_views(
     store, step = Store(spark, out_dir), timedelta(minutes=30)
     first_load, second_load = feeds.split_at(now - step)
     feeds.load(store, data_dir, *first_load)
-    open_tables(spark, store.root)
     first_answers = store.table(_FIRST_ANSWERS)
-    if not first_answers.exists():
-        first_answers.replace(view_totals(spark, now - step))
-    feeds.load(store, data_dir, *second_load)
-    later_answers = stack(view_totals(spark, now), view_totals(spark, now + step))
+    with _VIEW_NAMES:
+        open_tables(spark, store.root)
+        if not first_answers.exists():
+            first_answers.replace(view_totals(spark, now - step))
+        feeds.load(store, data_dir, *second_load)
+        later_answers = stack(view_totals(spark, now), view_totals(spark, now + step))
     return stack(first_answers.read(), store.save("later_view_answers", later_answers))
 
 

@@ -39,7 +39,7 @@ class _Lot(NamedTuple):
 
 
 def in_rounds(records: DataFrame, flush_size: int) -> DataFrame:
-    """Add the ``round``, from 0, that takes each record if a partition gives that many at a time."""
+    """Add the ``round``, from 0, that takes each record if a partition gives so many at a time."""
     block = F.shiftright("record_offset", _BLOCK_BITS)
     placed = running_totals(records, PARTITION, block, ["record_offset"], {"place": F.lit(1)})
     number = F.call_function("div", F.col("place") - 1, F.lit(flush_size))

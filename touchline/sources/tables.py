@@ -124,7 +124,8 @@ class Table:
             # Another stream that appends to this table may merge them first.
             with suppress(ConcurrentChange):
                 self._rewrite(list(piled_up), combine or self.layout.merge, None)
-        return self._commit(self._write(rows), [], batch)
+        added = self._write(rows)
+        return self._commit(added, [], batch) if added or batch else True
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Make the rows the table's whole content."""
@@ -205,7 +206,9 @@ class Table:
         write = self._folder.new_name("write=")
         writer = rows.write.format(layout.file_format).options(**options).partitionBy(*partition)
         writer.save(self._folder.child(write))
-        return self._leaves(write)
+        if not (leaves := self._leaves(write)):
+            self._folder.discard(write)
+        return leaves
 
     def _leaves(self, write: str) -> _Folders:
         if self.layout.partitioning is None:

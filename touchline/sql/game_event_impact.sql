@@ -4,7 +4,8 @@ WITH moments AS (
     -- An action answers events of its own minute and the one before. Keys are marked as never null,
     -- so that no join adds a filter to one branch alone, and all branches share one shuffle.
     SELECT is_event, coalesce(match_id, '') AS match_id, coalesce(game_minute, 0) AS game_minute,
-        name, unix_micros(ts) AS at, unix_micros(ts) - pmod(unix_micros(ts), {window}) AS slot
+        coalesce(name, '') AS name, unix_micros(ts) AS at,
+        unix_micros(ts) - pmod(unix_micros(ts), {window}) AS slot
     FROM (
         SELECT true AS is_event, match_id, game_minute, event_type AS name, ts FROM {match_events}
         UNION ALL
@@ -78,8 +79,9 @@ marks(match_id, game_minute, slot, scattered, lane, corner, at, actions, users,
 ),
 
 -- Who counts. A probe weighs the marks of its lane that are before it, and below its corner if any.
-probes(event_type, match_id, game_minute, slot, scattered, lane, corner, at, actions, users, earlier)
-AS (
+probes(
+    event_type, match_id, game_minute, slot, scattered, lane, corner, at, actions, users, earlier
+) AS (
     -- An event's window is the rest of its slot and the start of the next.
     SELECT name, match_id, game_minute, place, false, 'time', NULL, until, sign, 0, 0
     FROM moments

@@ -102,10 +102,11 @@ class AlertWatch:
         """Restate the alerts around the touched instants, and those from the last time to this."""
         before = corrections.reached(self._states)
         until = max(until, before)
-        first, last = touched or (before + 1, before)
-        first, last = (min(first, before + 1), until) if until > before else (first, min(last, until))
-        if first > last:
+        stretches = [(before + 1, until)] + ([touched] if touched else [])
+        due = [(first, min(last, until)) for first, last in stretches if first <= until]
+        if not due:
             return
+        first, last = min(first for first, _ in due), max(last for _, last in due)
         just_before, just_after = _time(first - 1), _time(last + 1)
         begins, ends = F.col("active_at"), F.col("last_breach_at")
         last_breach = F.coalesce(shifted("ended_at", -SCRAPE_INTERVAL), _time(before))

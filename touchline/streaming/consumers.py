@@ -60,8 +60,8 @@ def records_of(source: Source, pace: Pace) -> DataFrame:
 class Consumer:
     """Takes a stream of records to a :class:`Flusher`, each record once.
 
-    Without a ``flush_size``, each batch of the stream is flushed as it is. With one, batches go to a
-    backlog, from which a second stream flushes that many records of each partition at a
+    Without a ``flush_size``, each batch of the stream is flushed as it is. With one, batches go to
+    a backlog, from which a second stream flushes that many records of each partition at a
     time. The size may differ from run to run; what was cut is flushed first, as it was cut.
     """
 
@@ -128,7 +128,7 @@ def consume_match_events(
         return table.holds(batch)
 
     def route(failed: DataFrame, batch: Batch) -> Mapping:
-        counts = {tuple(source): count for source, count in failed.groupBy("source").count().collect()}
+        counts = dict(failed.groupBy("source").count().collect())
         if counts:
             router.route(failed.withColumn("failed_at", F.current_timestamp()), batch)
         return counts
@@ -166,8 +166,9 @@ class RetryingConsumer:
         records = records_of(source, pace)
         if router.retry is not None:
             records = records.unionByName(router.retry.stream())
+        on_failure = router if reroute else None
         consumer = consume_match_events(
-            records, router.store, router if reroute else None, topics.EVENTS, refuse, pace.flush_size
+            records, router.store, on_failure, refuse=refuse, flush_size=pace.flush_size
         )
         self.flow = Flow(consumer.jobs, pace)
         self._router = router
@@ -198,9 +199,9 @@ class RetryingConsumer:
 
 
 def consume_engagements(source: Source, store: Store, pace: Pace = CATCH_UP) -> Flow:
-    """Store viewer actions and their rollups. A batch that fails is taken again at the next start."""
-    flusher = Flusher(messages.decode_engagements, inserter(layouts.ENGAGEMENT_EVENTS, store), store)
-    records = records_of(source, pace)
+    """Store viewer actions and their rollups. A failed batch is taken again at the next start."""
+    records, insert = records_of(source, pace), inserter(layouts.ENGAGEMENT_EVENTS, store)
+    flusher = Flusher(messages.decode_engagements, insert, store)
     return Flow(Consumer(topics.ENGAGEMENTS, records, flusher, store, pace.flush_size).jobs, pace)
 
 

@@ -46,12 +46,13 @@ def correct(table: Table, stated: DataFrame, wanted: DataFrame, clock: int = -1)
     If the ``clock``, in any whole unit, has moved on, that is saved in the same step.
     """
     columns = [name for name in table.schema.names if name != _CHANGE]
-    changes = wanted.select(*columns, F.lit(1).alias(_CHANGE)).union(stated.select(*columns, F.lit(-1)))
+    changes = wanted.select(*columns, F.lit(1).alias(_CHANGE))
+    changes = changes.union(stated.select(*columns, F.lit(-1)))
     table.append(_net(changes), Batch(_CLOCK, clock) if clock > reached(table) else None)
 
 
 def clock_from(now: datetime, pace: Pace) -> Clock:
-    """A clock that shows ``now``. It stands still for a catch-up, and runs for a followed stream."""
+    """A clock set to ``now``. It stands still for a catch-up, and runs for a followed stream."""
     began = time.monotonic()
     if pace.flush_interval is None:
         return lambda: now
@@ -59,7 +60,7 @@ def clock_from(now: datetime, pace: Pace) -> Clock:
 
 
 def on_every_trigger(name: str, act: Callable[[], None], store: Store) -> Job:
-    """A stream that acts at every flush interval, or once in a catch-up, whether rows come or not."""
+    """A stream that acts at every flush interval, or once in a catch-up, without any input."""
     ticks = store.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
     return Job(name, ticks, lambda rows, batch: act(), store)
 

@@ -31,6 +31,12 @@ _POLL_SECONDS = 0.05
 # At this interval a stream takes its first batch at once, and no other before it is stopped.
 _ONE_BATCH = timedelta(days=1)
 
+# By default a second start would silently end the first, whose job would then return half done.
+_ONE_RUN_AT_A_TIME = {"spark.sql.streaming.stopActiveRunOnRestart": "false"}
+
+# A start changes the session's settings for a moment.
+_STARTING = threading.Lock()
+
 # Handlers count on adaptive execution to size their tasks and files. Spark turns it off for streams
 # with state, but by the time a handler runs, the stateful part of the batch has been planned.
 _WITHIN_A_BATCH = {
@@ -80,7 +86,7 @@ class Job:
         reports: bool = False,
     ):
         self.name = name
-        self._defaults = defaults or {}
+        self._defaults = {**_ONE_RUN_AT_A_TIME, **(defaults or {})}
         self._rows = rows
         self._handle = handle
         self._store = store
@@ -102,10 +108,13 @@ class Job:
             self._log = ProgressLog(self._store, self.name)
             writer = writer.queryName(self._log.query_name)
         spark = self._rows.sparkSession
-        unset = {k: v for k, v in self._defaults.items() if spark.conf.get(k, None) is None}
-        # A stream takes its own copy of the session when it starts.
-        with _settings(spark, unset):
-            self._query = writer.start(checkpointLocation=self._store.progress_path(self.name))
+        try:
+            # A stream takes its own copy of the session when it starts.
+            with _STARTING, _settings(spark, _unset(spark, self._defaults)):
+                self._query = writer.start(checkpointLocation=self._store.progress_path(self.name))
+        except Exception:
+            self._close_log()
+            raise
         return self
 
     def has_ended(self, wait_seconds: float = _POLL_SECONDS) -> bool:
@@ -195,6 +204,10 @@ def run_one_batch(*flows: Flow) -> None:
                 job.stop()
 
 
+def _unset(spark: SparkSession, values: Mapping[str, str]) -> dict[str, str]:
+    return {key: value for key, value in values.items() if spark.conf.get(key, None) is None}
+
+
 @contextmanager
 def _settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change some settings of a session for a while."""

@@ -29,9 +29,11 @@ _SCHEMA = """
 # Reports are written in one file for this long, and when their stream ends.
 _GATHER_SECONDS = 30
 
-# How long the end of a stream waits for Spark to deliver its last reports.
+# How long Spark gets to deliver the last reports of a stream that has ended.
 _DELIVERY_SECONDS = 10
 
+_CLOSING = "closing a progress log"
+
 
 class ProgressLog(StreamingQueryListener):
     """Listens to one start of one stream, which must take ``query_name`` as its name.
@@ -57,10 +59,8 @@ class ProgressLog(StreamingQueryListener):
         self._observed[number] = counts
 
     def close(self) -> None:
-        """Stop listening, once the stream has ended and its reports are written."""
-        if self._run_id is not None:
-            self._ended.wait(_DELIVERY_SECONDS)
-        self._streams.removeListener(self)
+        """Stop listening once the stream's last reports are written. Only readers wait for that."""
+        threading.Thread(target=self._leave, name=_CLOSING, daemon=False).start()
 
     def onQueryStarted(self, event: QueryStartedEvent) -> None:
         if event.name == self.query_name:
@@ -94,6 +94,11 @@ class ProgressLog(StreamingQueryListener):
             finally:
                 self._ended.set()
 
+    def _leave(self) -> None:
+        if self._run_id is not None:
+            self._ended.wait(_DELIVERY_SECONDS)
+        self._streams.removeListener(self)
+
     def _write(self, after_seconds: float) -> None:
         if self._lines and time.monotonic() - self._written_at >= after_seconds:
             self._folder.publish_text(f"{uuid.uuid4().hex}.json", "\n".join(self._lines))
@@ -102,6 +107,9 @@ class ProgressLog(StreamingQueryListener):
 
 def read_progress(store: Store) -> DataFrame:
     """The first report on each batch of each stream; a replay has little left to do."""
+    for thread in threading.enumerate():
+        if thread.name == _CLOSING and thread.is_alive():
+            thread.join()
     folder = Folder(store.spark, f"{store.root}/{_FOLDER}")
     folder.create()
     reports = store.spark.read.schema(_SCHEMA).json(folder.path)

@@ -77,7 +77,8 @@ def numbered_audiences(engagements: DataFrame, store: Store) -> Iterator[DataFra
         turn = Batch(_NUMBERING, numbers.last_batch(_NUMBERING) + 1)
         known = upkeep.read_matches(numbers, engagements) if turn.number else None
         with cached(bitmaps.user_minutes(engagements, known), at_once=False) as minutes:
-            if numbers.append(bitmaps.new_numbers(minutes), turn):
+            all_known = known is not None and minutes.where("is_new").isEmpty()
+            if all_known or numbers.append(bitmaps.new_numbers(minutes), turn):
                 yield bitmaps.audience_bitmaps(minutes)
                 return
 

@@ -91,7 +91,7 @@ class TimeoutWatch:
         with cached(stack(*(rows.select(*SESSION_KEY) for rows in changed)).distinct()) as sessions:
 
             def theirs(table: Table) -> DataFrame:
-                return upkeep.read_matches(table, sessions).join(sessions, list(SESSION_KEY), "semi")
+                return upkeep.read_matches(table, sessions).join(sessions, sessions.columns, "semi")
 
             wanted = timeouts.session_timeouts(timeouts.merge_slots(theirs(self._activity)), now)
             corrections.correct(self._timeouts, theirs(self._timeouts), wanted, micros(now - EPOCH))

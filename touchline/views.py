@@ -32,6 +32,7 @@ from touchline.sources.folders import Folder
 from touchline.sources.inputs import is_exported
 from touchline.sources.layouts import (
     ACTIVE_SESSIONS,
+    API_EVENTS,
     ENGAGEMENT_EVENTS,
     SESSION_VERSIONS,
     STORED_TABLES,
@@ -167,7 +168,8 @@ def open_tables(
 
     The folder is an export or a store, whose tables may still be empty. ``active_sessions`` has one
     row per session. A query that passes no time gets ``now``, or else the clock when it is asked.
-    With a ``match_id``, everything that has matches shows that one alone.
+    With a ``match_id``, everything that has matches shows that one alone. The first opening of a
+    store leaves a file without rows in each table, and so needs to write there.
     """
     if match_id == "":
         raise ValueError(_EMPTY_ID)
@@ -204,41 +206,48 @@ def time_literal(moment: datetime) -> str:
 
 
 def _open_stored_tables(store: Store, match_id: str | None) -> dict[str, Layout]:
-    """Register what the views read, and give the layout of each table that the store maintains.
+    """Register what the views read, and give the layout of each table that the store maintains."""
+    spark, maintained = store.spark, _maintained_tables(store)
 
-    Engagements that came without rollups, as in an export, are summed by the views themselves.
-    """
-    spark = store.spark
-    tables = dict(STORED_TABLES)
-    if store.table(SESSION_VERSIONS).exists() and not store.table(ACTIVE_SESSIONS).exists():
-        tables[ACTIVE_SESSIONS.name] = SESSION_VERSIONS
-    rollups = {layout.name: layout for layout in (BY_TYPE.layout, MINUTE_AUDIENCES)}
-    has_rows = is_exported(spark, store.root, ENGAGEMENT_EVENTS.name)
-    has_rows |= store.table(ENGAGEMENT_EVENTS).exists()
-    rolled_up = not has_rows or all(store.table(layout).exists() for layout in rollups.values())
-    maintained = {}
-
-    def register(name: str, layout: Layout) -> None:
-        view = "session_versions" if name == ACTIVE_SESSIONS.name else name
-        if is_exported(spark, store.root, name):
-            rows = live_sql.exported_rows(store.root, name)
+    def register(name: str) -> None:
+        if name in maintained:
+            rows = live_sql.stored_rows(store, maintained[name])
         else:
-            rows, maintained[view] = live_sql.stored_rows(store, layout), layout
-        if match_id is not None and "match_id" in column_names(layout.schema):
+            rows = live_sql.exported_rows(store.root, name)
+        if match_id is not None and name != API_EVENTS.name:
+            # In hex, an id needs no escaping.
             rows = f"SELECT * FROM ({rows}) WHERE match_id = string(X'{match_id.encode().hex()}')"
-        _create_view(spark, view, rows)
-
-    exported = {name: is_exported(spark, store.root, name) for name in tables}
-    for name, layout in tables.items():
-        if any(exported.values()) and not (exported[name] or store.table(layout).exists()):
-            raise FileNotFoundError(f"{store.root} has no table {name}")
-    tables |= rollups if rolled_up else {}
-    side_by_side(spark, *(partial(register, *table) for table in tables.items()))
-    derived = {ACTIVE_SESSIONS.name: _NEWEST_SESSIONS} | (_FROM_ROLLUPS if rolled_up else _FROM_ROWS)
+        _create_view(spark, "session_versions" if name == ACTIVE_SESSIONS.name else name, rows)
+
+    side_by_side(spark, *(partial(register, name) for name in STORED_TABLES | maintained))
+    sums = _FROM_ROLLUPS if MINUTE_AUDIENCES.name in maintained else _FROM_ROWS
+    derived = {ACTIVE_SESSIONS.name: _NEWEST_SESSIONS} | sums
     side_by_side(spark, *(partial(_create_view, spark, *view) for view in derived.items()))
     return maintained
 
 
+def _maintained_tables(store: Store) -> dict[str, Layout]:
+    """The tables that are not exports, by name. Only a folder without exports may lack any yet.
+
+    Engagements that came without rollups, as in an export, are summed by the views themselves.
+    """
+
+    def exists(layout: Layout) -> bool:
+        return store.table(layout).exists()
+
+    exported = {name for name in STORED_TABLES if is_exported(store.spark, store.root, name)}
+    tables = {name: layout for name, layout in STORED_TABLES.items() if name not in exported}
+    if ACTIVE_SESSIONS.name in tables and exists(SESSION_VERSIONS) and not exists(ACTIVE_SESSIONS):
+        tables[ACTIVE_SESSIONS.name] = SESSION_VERSIONS
+    if exported and (missing := [name for name, layout in tables.items() if not exists(layout)]):
+        raise FileNotFoundError(f"{store.root} has no table {missing[0]}")
+    rollups = (BY_TYPE.layout, MINUTE_AUDIENCES)
+    has_engagements = ENGAGEMENT_EVENTS.name in exported or exists(ENGAGEMENT_EVENTS)
+    if not has_engagements or all(map(exists, rollups)):
+        tables |= {layout.name: layout for layout in rollups}
+    return tables
+
+
 def _function(name: str, layouts: Mapping[str, Layout], default_time: str) -> str:
     """The statement that creates a view's table function."""
     view = VIEWS[name]
@@ -272,7 +281,8 @@ def _wanted(name: str, layout: Layout | None) -> str:
         start = f"{now} - INTERVAL {view.span // SECOND} SECONDS"
         conditions.append(f"{view.time} > {start}")
         if layout is not None and (partitioning := layout.partitioning).source == view.time:
-            conditions.append(f"{partitioning.name} >= {live_sql.partition_at(partitioning, start)}")
+            earliest = live_sql.partition_at(partitioning, start)
+            conditions.append(f"{partitioning.name} >= {earliest}")
     return " AND ".join(conditions)
 
 
