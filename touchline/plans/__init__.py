@@ -6,7 +6,8 @@ Some take further keywords:
     Where the job keeps its tables, topics and progress. Given the same folder again, it resumes.
     By default it is a new folder under ``spark.checkpoint.dir``.
 ``now``
-    The moment that look-backs and expiry are measured from. No job reads the clock for it.
+    The moment that look-backs and expiry are measured from. No job reads the clock for it, but for
+    followed alerts and timeouts it moves on with the time that passes.
 ``pace``
     How a stream is taken in. By default the job catches up with its input and returns.
 """

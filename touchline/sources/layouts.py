@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime, timedelta
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +29,8 @@ class Partitioning:
 
     def key(self, ts: Column | None = None) -> Column:
         """The partition of each row, or the one that the time ``ts`` falls in."""
-        ts = self.source if ts is None else ts
+        if ts is None:
+            return _own_key(self)
         return month_key(ts) if self.monthly else day_key(ts)
 
     def key_text(self) -> Column:
@@ -40,6 +42,12 @@ class Partitioning:
         return int(moment.astimezone(UTC).strftime("%Y%m" if self.monthly else "%Y%m%d"))
 
 
+@cache
+def _own_key(partitioning: Partitioning) -> Column:
+    """Kept, since every write of every batch needs it."""
+    return partitioning.key(F.col(partitioning.source))
+
+
 def by_day(source: str) -> Partitioning:
     """One partition per UTC day of a column."""
     return Partitioning(source)

@@ -135,6 +135,9 @@ def consume_match_events(
 
     def write_or_route(events: DataFrame, batch: Batch) -> Mapping:
         attempts = failures.next_attempt(events.withColumn("source", F.struct(*topics.PARTITION)))
+        if router is None:
+            table.append(attempts, batch)
+            return {}
         if refuse is None:
             return {} if stored(attempts, batch) else route(attempts, batch)
         with cached(refuse(attempts)) as marked:
@@ -144,8 +147,7 @@ def consume_match_events(
                 marked = marked.where("refused")
             return route(marked, batch)
 
-    write = inserter(table.layout, store) if router is None else write_or_route
-    flusher = Flusher(messages.decode_match_events, write, store)
+    flusher = Flusher(messages.decode_match_events, write_or_route, store)
     return Consumer(name, records, flusher, store, flush_size)
 
 
