@@ -38,11 +38,6 @@ class Hashing:
     radius: float
     probes: int
 
-    @classmethod
-    def scan(cls, dimensions: int) -> Hashing:
-        """One table with one bucket, in which every query meets every row."""
-        return cls(np.zeros((1, 0, dimensions + 1)), np.zeros((1, 0)), np.inf, 1)
-
     @classmethod
     def fit(
         cls, queries: np.ndarray, neighbours: np.ndarray, radius: float, tables: int, recall: float
@@ -60,14 +55,14 @@ class Hashing:
         shifts = random.random(shape)
         distinct, query = np.unique(queries, axis=0, return_inverse=True)
         for hashes in _HASHES_PER_TABLE:
-            trial = cls(directions[:, :hashes], shifts[:, :hashes], radius, MAX_PROBES)
+            trial = cls(directions[:, :hashes], shifts[:, :hashes], radius, MAX_PROBES + 1)
             visited, hit = trial.probe_keys(distinct)[query], False
             for bucket in trial.row_keys(neighbours).T:
                 hit = hit | (visited == bucket[:, None])
             found_by = np.logical_or.accumulate(hit, axis=1).mean(axis=0)
             if found_by[-1] >= recall:
                 break
-        return replace(trial, probes=max(int(np.searchsorted(found_by, recall)), 1))
+        return replace(trial, probes=max(int(np.searchsorted(found_by, recall)), 1) + 1)
 
     def scored_share(self, queries: np.ndarray, rows: np.ndarray) -> float:
         """The share of some rows that a query meets, on average."""
@@ -89,7 +84,8 @@ class Hashing:
     def probe_keys(self, queries: np.ndarray) -> np.ndarray:
         """The buckets that each query visits, over all tables, the most promising first.
 
-        A bucket's cost is the sum of the squared distances to the boundaries crossed to reach it.
+        The first holds the rows outside the sphere. Any other's cost is the sum of the squared
+        distances to the boundaries crossed to reach it.
         """
         places = self._project(_lift_queries(queries))
         slots = np.floor(places)
@@ -104,7 +100,7 @@ class Hashing:
         moves = np.concatenate([steps, -steps[..., ::-1]], 2) @ crossed
         keys = self._keys(slots)[..., None] + moves
         order = np.argsort(costs.reshape(len(queries), -1), axis=1, kind="stable")
-        visited = np.take_along_axis(keys.reshape(len(queries), -1), order[:, : self.probes], 1)
+        visited = np.take_along_axis(keys.reshape(len(queries), -1), order[:, : self.probes - 1], 1)
         return np.pad(visited, ((0, 0), (1, 0)), constant_values=_OUTSIDE)
 
     def _project(self, points: np.ndarray) -> np.ndarray:
