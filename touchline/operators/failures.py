@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,12 +40,18 @@ def next_attempt(decoded: DataFrame) -> DataFrame:
 
     The attempts include the write that is about to be tried.
     """
-    origin = F.from_json(header_value(F.col("headers"), "origin").cast("string"), _ORIGIN)
-    return decoded.withColumn("origin", origin).withColumns({
+    origin, columns = _attempt_columns()
+    return decoded.withColumn("origin", origin).withColumns(columns).drop("origin")
+
+
+@cache
+def _attempt_columns() -> tuple[Column, dict[str, Column]]:
+    """Kept, since every flush needs them."""
+    return F.from_json(header_value(F.col("headers"), "origin").cast("string"), _ORIGIN), {
         **{name: F.coalesce(f"origin.{name}", name) for name in POSITION},
         "attempts": F.coalesce("origin.attempts", F.lit(0)) + 1,
         "retry_count": _retries_so_far(),
-    }).drop("origin")
+    }
 
 
 def with_recorded_failures(attempts: DataFrame, flushes: DataFrame) -> DataFrame:
