@@ -101,6 +101,18 @@ def test_empty_tables_and_texts(spark, texts, target):
     assert found == plain_sample(dict(enumerate(texts)), target, HashedNgrams(), 30, 3, 5)
 
 
+def test_the_drawn_documents_come_back_with_their_own_columns(spark):
+    texts, target = dict(enumerate([*lined_texts()[:40], *ODD_TEXTS])), lined_texts()[:3]
+    rows = [*texts.items(), *texts.items(), (None, target[0])]
+    docs = documents(spark, rows, clashing=("rank", "a.b"))
+    weights = resampling.importance_weights(docs, documents(spark, target), HashedNgrams(1))
+    kept = resampling.keep_drawn(docs, resampling.draw(weights, percent=50))
+    ranked = plain_sample(texts, target, HashedNgrams(1), 50, 0, 0)
+    assert kept.columns == docs.columns
+    assert sorted(kept.collect()) == [(r[0], texts[r[0]], "extra", "extra") for r in ranked if r[4]]
+    assert resampling.keep_drawn(docs, resampling.draw(weights, percent=0)).isEmpty()
+
+
 def test_the_job_equals_the_plain_version(spark, sample_dir):
     docs = pd.read_parquet(f"{sample_dir}/documents.parquet")
     target = pd.read_parquet(f"{sample_dir}/benchmark.parquet")

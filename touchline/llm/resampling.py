@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.llm import ragged
-from touchline.llm.frames import Workspace, one_per_id, texts_of
+from touchline.llm.frames import Workspace, broadcast_if_small, one_per_id, texts_of
 from touchline.llm.hashed_ngrams import HashedNgrams
 from touchline.llm.tasks import Batches, map_partitions, map_texts, slices
 
@@ -98,6 +98,18 @@ def draw(weights: DataFrame, percent: int, min_words: int = 0, seed: int = 0) ->
     )
 
 
+def keep_drawn(docs: DataFrame, ranked: DataFrame) -> DataFrame:
+    """The documents that :func:`draw` has given a rank, whole and with all their own columns.
+
+    Rows without an id go, and of rows that share one the greatest text stays, which is the one that
+    was weighed. Without documents or ranks there are no rows.
+    """
+    drawn = ranked.dropna(subset="rank").select("doc_id")
+    ids = broadcast_if_small(Workspace(docs.sparkSession).save(drawn, lasting=True))
+    kept = one_per_id(docs).join(ids, "doc_id", "semi")
+    return kept.select(*(f"`{name}`" for name in docs.columns))
+
+
 def _each_line() -> Column:
     return F.explode(F.split("text", "\n")).alias("line")
 
