@@ -1,13 +1,15 @@
 """Conversation repair. All turns here are made up for the tests."""
 
+import hashlib
 import random
+import re
 from itertools import product
 
 import pytest
 
 from tests.llm import plain_repair
 from touchline.llm import queries
-from touchline.llm.conversations import repair, repair_report
+from touchline.llm.conversations import repair, repair_report, repaired_turns
 from touchline.llm.shortest_path import cheapest_path
 from touchline.llm.turn_edits import Costs, cheapest_edits
 
@@ -131,3 +133,18 @@ def test_the_sample_conversations_come_out_well_formed(spark, sample_dir):
     assert repaired
     for row in repaired:
         assert plain_repair.WELL_FORMED.fullmatch(plain_repair.initials(row.messages))
+
+
+def test_repaired_turns_are_numbered_through_across_parts(spark):
+    rows = [row for n, count in enumerate([1, 3, 6, 40, 90]) for row in messy_turns(n, n, count)]
+    rows += [(9, 0, "user", None)]
+    repaired = repair(table(spark, rows), part_turns=8).selectExpr("*", "'extra' AS start")
+    found = sorted(repaired_turns(repaired).collect())
+    for conv_id, *_, audit, digest in expected(rows):
+        turns = [row for row in found if row.conv_id == conv_id]
+        written = "\n".join(f"{row.role}:{row.text}" for row in turns)
+        assert [row.turn for row in turns] == list(range(len(turns)))
+        assert hashlib.sha256(written.encode()).hexdigest() == digest
+        assert re.fullmatch("(s?(ua)+)?", "".join(row.role[0] for row in turns))
+        assert sum(row.inserted for row in turns) == audit.count("I")
+    assert repaired_turns(repair(table(spark, []))).isEmpty()

@@ -17,7 +17,7 @@ from itertools import groupby, pairwise, product
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -116,6 +116,27 @@ def repair_report(repaired: DataFrame, expected: DataFrame) -> DataFrame:
     return ids.join(found, "conv_id", "left").fillna(dict.fromkeys(COUNTS, 0) | nothing)
 
 
+def repaired_turns(repaired: DataFrame) -> DataFrame:
+    """The result of :func:`repair` as rows of ``conv_id``, ``turn``, ``role`` and ``text`` again.
+
+    Turns count from 0 without gaps. Those that were ``inserted`` have an empty text, which is yet
+    to be written or masked. A conversation that has lost all its rows has none, and other columns
+    are ignored. Of a long conversation only the sizes of the parts meet in one task.
+    """
+    in_parts = repaired.where("NOT whole").select(*_PART, "messages")
+    earlier = Window.partitionBy("conv_id").orderBy("part")
+    starts = in_parts.select(*_PART, F.size("messages").alias("size")).select(
+        *_PART, (F.sum("size").over(earlier) - F.col("size")).alias("start")
+    )
+    whole = repaired.where("whole").select(*_PART, "messages", F.lit(0).alias("start"))
+    return (
+        whole.unionByName(in_parts.join(starts, list(_PART)))
+        .select("conv_id", "start", F.posexplode("messages").alias("place", "message"))
+        .select("conv_id", (F.col("start") + F.col("place")).alias("turn"), "message.*")
+        .withColumn("inserted", F.col("text") == "")
+    )
+
+
 def _repair_whole(rows: DataFrame, costs: Costs) -> DataFrame:
     repaired = _map_runs(rows, ["conv_id"], _ORDER, partial(_repaired, costs=costs), _REPAIRED)
     return repaired.withColumn("whole", F.lit(True))
