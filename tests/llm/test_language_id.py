@@ -13,7 +13,7 @@ import pytest
 from tests.llm.corpus import ODD_TEXTS, documents
 from touchline.llm import language_id, queries
 from touchline.llm.kneser_ney import ALPHABET, Lookups
-from touchline.llm.language_id import fit_language_identifier
+from touchline.llm.language_id import LanguageIdentifier, fit_language_identifier
 
 SYLLABLES = {
     "north": "ka ki to ra mi na su ne",
@@ -131,10 +131,33 @@ def test_ties_go_to_the_first_language_and_nulls_teach_nothing(spark):
     assert fitted.identify(documents(spark, ["text"])).first()[1:3] == ("a", 0.5)
 
 
-def test_empty_tables(spark, identifier):
+def test_only_sure_rows_of_the_wanted_languages_are_kept(spark, identifier):
+    texts = [text for text, _ in samples(range(5000, 5040))]
+    texts += [*ODD_TEXTS, text_in("ak it or al em on us", 0, 30), *texts[:9]]
+    docs = documents(spark, texts, ("score", "lang_pred"))
+    found = [row for row in identifier.identify(docs).collect() if not row.rejected]
+    least = sorted(row.score for row in found if row.lang_pred == "north")[3]
+    wanted = [row.doc_id for row in found if row.lang_pred != "south" and row.score >= least]
+    kept = identifier.keep(docs, {"north", "east"}, least).collect()
+    assert kept == [(doc_id, texts[doc_id], "extra", "extra") for doc_id in wanted]
+    with pytest.raises(ValueError, match="west"):
+        identifier.keep(docs, ["north", "west"])
+
+
+def test_a_saved_identifier_judges_as_before(spark, identifier, tmp_path):
+    docs = documents(spark, [*(text for text, _ in samples(range(5000, 5040))), *ODD_TEXTS])
+    identifier.save(spark, str(tmp_path / "model"))
+    loaded = LanguageIdentifier.load(spark, str(tmp_path / "model"))
+    assert loaded.identify(docs).collect() == identifier.identify(docs).collect()
+
+
+def test_empty_tables(spark, identifier, tmp_path):
     assert identifier.identify(documents(spark, [])).collect() == []
+    assert identifier.keep(documents(spark, []), ["east"]).collect() == []
     untaught = fit_language_identifier(labelled(spark, []))
-    assert untaught.identify(documents(spark, ["text"])).first()[1:] == ("und", 0, None, True)
+    untaught.save(spark, str(tmp_path / "model"))
+    for each in (untaught, LanguageIdentifier.load(spark, str(tmp_path / "model"))):
+        assert each.identify(documents(spark, ["text"])).first()[1:] == ("und", 0, None, True)
 
 
 def test_labels_that_are_not_languages_are_refused(spark, monkeypatch):
