@@ -1,9 +1,12 @@
 """Removing repeated passages, against a set of all earlier windows."""
 
+from collections import Counter
+
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, documents, edited, kept_words, prose, words_of
-from touchline.llm import anchors, frames
+from touchline.llm import anchors, frames, substrings
 from touchline.llm.substrings import remove_repeats, without_repeats
 
 
@@ -39,6 +42,19 @@ def test_lots_in_lanes_and_no_broadcasts_give_the_same_words(spark, settings, mo
     assert {row.doc_id: words_of(row.text) for row in rows} == kept_words(texts, 13)
 
 
+@pytest.mark.parametrize("shards", [200, 800])
+def test_no_task_grows_with_the_corpus_though_one_passage_is_a_third_of_it(spark, shards):
+    per_shard, spread = 10, f"id < {10 * shards}"
+    passages = spark.range(15 * shards).selectExpr(
+        f"if({spread}, id % {shards}, 0) AS shard", "id AS doc_id", "0L AS position",
+        f"binary(if({spread}, string(id), 'footer')) AS passage",
+    )
+    with frames.Workspace(spark) as workspace:
+        dealt = substrings._in_lanes(passages, per_shard, workspace)
+        sizes = Counter(dealt.select(F.spark_partition_id()).collect())
+    assert max(sizes.values()) <= 1.5 * substrings._SHARDS_PER_TASK * per_shard
+
+
 def test_documents_keep_their_columns_and_layout(spark):
     texts = [(1, "a b c"), (1, "a b c"), (2, "x\n\na  b\tc y\n")]
     texts += [(3, "a b c"), (None, "z"), (4, None)]

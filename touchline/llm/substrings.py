@@ -28,7 +28,7 @@ from touchline.llm.frames import (
     one_per_id,
     texts_of,
 )
-from touchline.llm.tasks import map_groups, map_texts
+from touchline.llm.tasks import map_groups, map_texts, tasks_for
 from touchline.llm.words import Words, hash_each
 
 WINDOW_WORDS = 13
@@ -36,6 +36,9 @@ WINDOW_WORDS = 13
 # About half a million words, which a task indexes in some 50 MB.
 PASSAGES_PER_SHARD = 32_768
 
+# A task reads some 50 MB of passages, and searches one shard after the other.
+_SHARDS_PER_TASK = 16
+
 _CUT_COLUMNS = "text string, n_words long, n_removed long, spans array<struct<start:long,end:long>>"
 
 
@@ -57,7 +60,7 @@ def remove_repeats(
         passages = _shared_passages(texts, window, passages_per_shard, workspace)
         matches = map_groups(
             _in_lanes(passages, passages_per_shard, workspace),
-            ["shard", "lane"],
+            ["task", "shard", "lane"],
             lambda group: _search(group, window),
             "doc_id long, start long, end long",
         )
@@ -115,7 +118,10 @@ def _passages(batch: pa.RecordBatch, window: int, shards: int) -> dict:
 
 
 def _in_lanes(passages: DataFrame, per_shard: int, workspace: Workspace) -> DataFrame:
-    """Split shards that many copies swell into lanes, each with the shard's whole index."""
+    """Split shards that many copies swell into lanes, each with the shard's whole index.
+
+    Shards go to the tasks in turn, and so do the lanes of each.
+    """
     lanes = F.ceil(F.count("*") / (2 * per_shard)).alias("lanes")
     swollen = workspace.save(passages.groupBy("shard").agg(lanes).where("lanes > 1"))
     swollen = broadcast_if_small(swollen)
@@ -128,7 +134,13 @@ def _in_lanes(passages: DataFrame, per_shard: int, workspace: Workspace) -> Data
         .agg(F.min("doc_id").alias("doc_id"))
         .select("shard", "doc_id", "passage", every_slot(F.col("lanes")).alias("lane"))
     )
-    return streamed.unionByName(indexed, allowMissingColumns=True)
+    loads = math.ceil(passages.count() / per_shard)
+    tasks = tasks_for(passages.sparkSession, loads, _SHARDS_PER_TASK)
+    return (
+        streamed.unionByName(indexed, allowMissingColumns=True)
+        .withColumn("task", ((F.col("shard") + F.col("lane")) % tasks).cast("int"))
+        .repartitionById(tasks, "task")
+    )
 
 
 def _search(group: pa.Table, window: int) -> dict:

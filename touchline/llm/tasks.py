@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
@@ -25,6 +26,9 @@ _WORKER_DEFAULTS = {
     "MALLOC_TRIM_THRESHOLD_": str(256 * 2**20),
 }
 
+# The most partitions that Spark's serialised shuffle can address.
+_MAX_TASKS = 2**24
+
 _PACKAGE_HOME = str(Path(__file__).resolve().parents[2])
 
 
@@ -41,6 +45,15 @@ def prepare_workers(spark: SparkSession) -> None:
         environment["PYTHONPATH"] = os.pathsep.join([*known, _PACKAGE_HOME])
 
 
+def tasks_for(spark: SparkSession, shards: int, shards_per_task: int) -> int:
+    """How many tasks to deal numbered shards to, so that a task's share has a bound at any size.
+
+    Hashing a few large shards would leave some tasks with several times their share.
+    """
+    usual = min(shards, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return min(max(usual, math.ceil(shards / shards_per_task), 1), _MAX_TASKS)
+
+
 def map_partitions(rows: DataFrame, work: Callable[[Batches], Batches], schema) -> DataFrame:
     """Stream each partition's batches through ``work``."""
     prepare_workers(rows.sparkSession)
