@@ -26,7 +26,7 @@ def plan_of(capsys):
     return explain
 
 
-@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("name", [*QUERIES, "configured_dashboards"])
 def test_a_query_needs_no_product_no_python_and_no_unbounded_broadcast(
     spark, sample_dir, settings, plan_of, name
 ):

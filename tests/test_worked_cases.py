@@ -131,6 +131,7 @@ def test_each_kind_of_configured_line(spark, inbox):
         ("share", "", 12.5), ("quartile", "", 500.0), ("days", "", 3.0),
         ("stale", "", None), ("sum", "", 907.0),
     ])
+    assert all("/dashboard_samples/" in file for file in lines.inputFiles())
 
 
 def test_no_dashboard_queries_give_no_rows(spark, sample_dir, inbox):

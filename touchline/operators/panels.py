@@ -118,6 +118,24 @@ def _defined_measure(row: Row) -> Measure:
     return Measure((selected,), row.group_label, **{"scale": row.factor} | kinds[row.kind])
 
 
+def needed_samples(
+    samples: DataFrame,
+    dashboards: Mapping[str, Sequence[Panel]],
+    now: datetime,
+    history: timedelta = HOUR,
+) -> DataFrame:
+    """The samples that :func:`compute_panels` can draw on: its metrics, as far back as it looks.
+
+    It passes over them once for each kind of arithmetic, so they are worth saving first.
+    """
+    shown = (panel for panels in dashboards.values() for panel in panels)
+    measures = {line.measure for panel in shown for line in panel.lines}
+    metrics = {series.metric for measure in measures for series in measure.of + measure.per}
+    reach = max((measure.span or measure.lookback for measure in measures), default=LOOKBACK)
+    recent = trailing_window(samples, "ts", history + reach + SCRAPE_INTERVAL, now)
+    return recent.where(F.col("metric").isin(sorted(metrics)))
+
+
 def compute_panels(
     samples: DataFrame,
     dashboards: Mapping[str, Sequence[Panel]],

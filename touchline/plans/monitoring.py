@@ -12,7 +12,7 @@ from touchline.functions.times import MINUTE
 from touchline.operators import alerts, instruments, monitoring, validation
 from touchline.operators.dashboards import DASHBOARDS
 from touchline.operators.instruments import Scrapes
-from touchline.operators.panels import compute_panels, defined_dashboards
+from touchline.operators.panels import compute_panels, defined_dashboards, needed_samples
 from touchline.operators.shaping import stack
 from touchline.plans import EXPORT_TIME
 from touchline.sources.fanout import cached, side_by_side, spread
@@ -143,15 +143,17 @@ def refresh_dashboards(
 
 
 def configured_dashboards(
-    spark: SparkSession, data_dir: str, *, now: datetime = EXPORT_TIME
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, now: datetime = EXPORT_TIME
 ) -> DataFrame:
     """Compute the dashboards that ``dashboard_queries`` defines, over both tables of samples.
 
-    A line that several queries make up shows their sum.
+    A line that several queries make up shows their sum. The history is read once, and the part of
+    it that the panels need is kept as ``dashboard_samples``.
     """
     samples = stack(*read_tables(spark, data_dir, "metric_samples", "service_samples"))
     dashboards = defined_dashboards(read_table(spark, data_dir, "dashboard_queries"))
-    lines = compute_panels(samples, dashboards, now)
+    needed = needed_samples(samples, dashboards, now)
+    lines = compute_panels(Store(spark, out_dir).save("dashboard_samples", needed), dashboards, now)
     return lines.groupBy(*lines.drop("value").columns).agg(F.sum("value").alias("value"))
 
 
