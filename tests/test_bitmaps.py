@@ -74,3 +74,19 @@ def test_stored_peaks_are_exact_from_a_small_share_of_the_rows(spark, data_root,
     files = [file for t in state for file in Path(store.root, t.layout.name).rglob("*.parquet")]
     raw_bytes = (sample / "engagement_events.parquet").stat().st_size
     assert sum(file.stat().st_size for file in files) < raw_bytes / 10
+
+
+def test_turnover_adds_up_over_buckets_and_batches_without_any_stored_row(spark, store):
+    def during(minute, first, last):
+        return crowd(spark, first, last).withColumn("game_minute", F.lit(minute))
+
+    write = rollup_writers(store)[MINUTE_AUDIENCES]
+    write(during(1, 40_000, 70_000).union(during(4, 0, 45_000)), Batch("stream", 0))
+    late = during(0, 0, 50_000).union(during(1, 60_000, 80_000)).union(during(2, 39_999, 40_001))
+    write(late, Batch("stream", 1))
+    assert_rows(JOBS["audience_turnover"](spark, store.root, match_id="m").drop("match_id"), [
+        (0, 50_000, 50_000, 0, 0, 0, 50_000, 50_000),
+        (1, 40_000, 30_000, 10_000, 0, 35_000, 80_000, 80_000),
+        (2, 2, 0, 1, 1, 0, 45_000, 80_000),
+        (4, 45_000, 0, 0, 45_000, 45_000, 45_000, 80_000),
+    ])

@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.operators import audience, bitmaps, documents, rollups
+from touchline.operators import audience, bitmaps, documents, rollups, turnover
 from touchline.operators.bitmaps import MINUTE_AUDIENCES
 from touchline.operators.rollups import BY_DEVICE, BY_TYPE, PER_MINUTE, Rollup
 from touchline.plans import EXPORT_TIME
@@ -64,6 +64,13 @@ def peak_engagement(
     return rollups.peak_engagement(bitmaps.audience_totals(audiences))
 
 
+def audience_turnover(
+    spark: SparkSession, data_dir: str, *, match_id: str | None = None
+) -> DataFrame:
+    """Count who comes, stays, returns and goes in each game minute, from the audience bitmaps."""
+    return turnover.audience_turnover(open_audiences(spark, data_dir, match_id))
+
+
 def reaction_breakdown(
     spark: SparkSession, data_dir: str, *, match_id: str | None = None
 ) -> DataFrame:
