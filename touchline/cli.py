@@ -14,7 +14,7 @@ from touchline.operators.shaping import for_match
 from touchline.session import build_session
 from touchline.streaming.jobs import SHUTDOWN, Pace
 
-_KEYWORDS = ("out_dir", "store_dir", "now", "match_id", "force")
+_KEYWORDS = ("out_dir", "store_dir", "now", "match_id", "force", "repair")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -63,6 +63,8 @@ def _parser() -> argparse.ArgumentParser:
             add("--store-dir", help="report on the consumers of this store")
         if "force" in takes:
             add("--force", action="store_true", help="rebuild even if history is lost")
+        if "repair" in takes:
+            add("--repair", action="store_true", help="count the days that have drifted again")
         if "now" in takes:
             add("--now", type=_moment, default=datetime.now(UTC), help="default: the clock")
         for stream in _streams(job):

@@ -15,11 +15,11 @@ from touchline.operators.shaping import stack
 from touchline.plans import EXPORT_TIME
 from touchline.sources import upkeep
 from touchline.sources.fanout import side_by_side
-from touchline.sources.inputs import read_table
+from touchline.sources.inputs import is_exported, read_table
 from touchline.sources.layouts import ENGAGEMENT_EVENTS, SESSION_VERSIONS, STORED_TABLES, Layout
 from touchline.sources.store import Store
 from touchline.sources.versions import SESSION_KEY
-from touchline.streaming import feeds, sessions
+from touchline.streaming import feeds, repairs, sessions
 from touchline.streaming.jobs import CATCH_UP, Pace
 from touchline.streaming.rollups import ROLLUP_TABLES
 from touchline.views import open_tables, view_totals
@@ -137,6 +137,20 @@ def stored_data_audit(
     return audit.stored_data_audit(actions, read_table(spark, data_dir, "match_events"))
 
 
+def rollup_audit(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, repair: bool = False
+) -> DataFrame:
+    """Check each day of the engagement rollups against the stored rows, and mend it if asked.
+
+    A store is checked in place. An export's new files are first taken into the store at
+    ``out_dir``. To ``repair`` is to count drifted days again; days that have lost rows to expiry
+    stay as they are.
+    """
+    exported = is_exported(spark, data_dir, ENGAGEMENT_EVENTS.name)
+    store = Store(spark, out_dir if exported else data_dir)
+    return (repairs.repair_rollups if repair else repairs.audit_rollups)(store, data_dir)
+
+
 def _expire(store: Store, now: datetime) -> None:
     """Take what has outlived its time out of every table that has one. Rollups have none."""
     by_session = partial(upkeep.expire_merged, key=SESSION_KEY)

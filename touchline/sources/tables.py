@@ -112,6 +112,10 @@ class Table:
         """The number of the last batch of a stream that has been applied, or -1."""
         return self._latest().batches.get(stream, -1)
 
+    def last_batches(self) -> dict[str, int]:
+        """:meth:`last_batch` for every stream that has written to the table."""
+        return dict(self._latest().batches)
+
     def append(
         self, rows: DataFrame, batch: Batch | None = None, combine: Transform | None = None
     ) -> bool:

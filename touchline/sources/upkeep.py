@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from touchline.functions.fence import fence
 from touchline.functions.times import SECOND, floor_time, instant, last_tick, micros
-from touchline.sources.tables import Table
+from touchline.sources.tables import Batch, Table
+
+# Expiry notes the last day that it has reached as a batch of this name.
+EXPIRY = "expiry"
 
 # The most match ids, and stretches of time, that are written into a scan's filter.
 _LISTED_MATCHES = 1000
@@ -67,11 +70,22 @@ def expire(table: Table, now: datetime) -> None:
     cutoff = now - table.layout.time_to_live
     live = floor_time(partitioning.source, SECOND) > instant(cutoff)
     boundary = partitioning.key_at(cutoff)
-    table.drop({key for key in table.partitions() if key < boundary})
-    if not table.read([boundary]).where(~live).isEmpty():
+    older = {key for key in table.partitions() if key < boundary}
+    is_cut = not table.read([boundary]).where(~live).isEmpty()
+    if older or is_cut:
+        # Noted first, so that a day which has lost rows can never pass for a whole one.
+        reached = Batch(EXPIRY, boundary if is_cut else max(older))
+        table.rewrite([], lambda nothing: nothing, reached)
+    table.drop(older)
+    if is_cut:
         table.rewrite([boundary], lambda stored: stored.where(live))
 
 
+def expired_through(table: Table) -> int:
+    """The last partition from which :func:`expire` has taken rows, or -1. Later ones are whole."""
+    return table.last_batch(EXPIRY)
+
+
 def expire_merged(table: Table, now: datetime, key: Sequence[str]) -> None:
     """:func:`expire` for a table whose rows are parts, which its layout merges to one per key.
 

@@ -13,7 +13,8 @@ from touchline.sources.layouts import ENGAGEMENT_EVENTS, Layout
 from touchline.sources.store import Store
 from touchline.sources.tables import Batch
 
-_REBUILDS = "rebuilds"
+REBUILDS = "rebuilds"
+
 _COVERED = Layout("rebuilt_files", f"table_name string, rebuild bigint, {SOURCE_FILE} string")
 
 
@@ -27,16 +28,16 @@ def replace_rollup(store: Store, layout: Layout, rows: DataFrame, files: DataFra
     The files are noted first, under a number that takes effect only together with the rows.
     """
     table = store.table(layout)
-    number = max(time.time_ns(), table.last_batch(_REBUILDS) + 1)
+    number = max(time.time_ns(), table.last_batch(REBUILDS) + 1)
     if files is not None:
         noted = {"table_name": F.lit(layout.name), "rebuild": F.lit(number)}
         store.table(_COVERED).append(files.select(SOURCE_FILE).distinct().withColumns(noted))
-    table.replace(rows, None if files is None else Batch(_REBUILDS, number))
+    table.replace(rows, None if files is None else Batch(REBUILDS, number))
 
 
 def not_yet_covered(engagements: DataFrame, store: Store, layout: Layout) -> DataFrame:
     """The rows but for those of the files from which a rollup was last rebuilt."""
-    number = store.table(layout).last_batch(_REBUILDS)
+    number = store.table(layout).last_batch(REBUILDS)
     if number < 0 or SOURCE_FILE not in engagements.columns:
         return engagements
     last = (F.col("table_name") == layout.name) & (F.col("rebuild") == number)
