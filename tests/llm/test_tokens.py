@@ -3,6 +3,7 @@
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, documents, encoded, listed, prose
 from touchline.llm import packing
@@ -31,6 +32,13 @@ def test_sequences_are_tight_and_hold_every_document(spark, shards):
     assert len(sequences) <= 1.02 * total / 256 + shards
 
 
+def test_more_shards_take_more_tasks_and_not_larger_ones(spark):
+    pieces = spark.range(2000).selectExpr("id AS doc_id", "0 AS piece", "id % 50 + 1 AS length")
+    placed = packing.pack(pieces, 64, shards=12)
+    homes = placed.select(F.shiftright("sequence_id", 32), F.spark_partition_id())
+    assert set(homes.collect()) == {(shard, shard) for shard in range(12)}
+
+
 def test_packing_no_documents(spark):
     docs = documents(spark, [])
     pieces = packing.cut_pieces(docs, tokenizer_file("word_bpe_49k.json"), 8, end_id=1)

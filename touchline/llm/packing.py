@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from touchline.llm import ragged
 from touchline.llm.frames import hash_slot, one_per_id, texts_of
-from touchline.llm.tasks import Batches, map_partitions, map_texts
+from touchline.llm.tasks import Batches, map_partitions, map_texts, tasks_for
 from touchline.llm.tokens import encoder_for
 
 # A shard wastes about half a sequence, which is lost among the thousands that it fills.
@@ -98,15 +98,17 @@ def shards_for(docs: DataFrame, documents_per_shard: int = DOCUMENTS_PER_SHARD)
 def pack(pieces: DataFrame, capacity: int, shards: int) -> DataFrame:
     """Add to each of :func:`cut_pieces`' rows its ``sequence_id`` and its ``offset`` there.
 
-    Pieces are dealt to shards by hash, so each shard sees the corpus's mix of lengths. Spark sorts
-    them longest first and they stream past the shard's open bins, so a task holds no pieces. Equal
-    lengths go by document and piece. Other columns ride along, except those named like the new
-    ones, which are replaced. No pieces give no rows.
+    Pieces are dealt to shards by hash, so each shard sees the corpus's mix of lengths, and has a
+    task of its own. Spark sorts them longest first and they stream past the shard's open bins, so a
+    task holds no pieces. Equal lengths go by document and piece. Other columns ride along, except
+    those named like the new ones, which are replaced. No pieces give no rows.
     """
     pieces = pieces.drop("sequence_id", "offset")
     # Until a piece is placed, its sequence id is the first of its shard's.
     dealt = pieces.withColumn("sequence_id", F.shiftleft(hash_slot(shards, "doc_id", "piece"), 32))
-    ordered = dealt.repartition("sequence_id").sortWithinPartitions(
+    tasks = tasks_for(pieces.sparkSession, shards, shards_per_task=1)
+    shard = F.shiftright("sequence_id", 32).cast("int")
+    ordered = dealt.repartitionById(tasks, shard).sortWithinPartitions(
         "sequence_id", F.desc("length"), "doc_id", "piece"
     )
 
