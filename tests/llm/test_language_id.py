@@ -13,7 +13,7 @@ import pytest
 from tests.llm.corpus import ODD_TEXTS, documents
 from touchline.llm import language_id, queries
 from touchline.llm.kneser_ney import ALPHABET, Lookups
-from touchline.llm.language_id import LanguageIdentifier, fit_language_identifier
+from touchline.llm.language_id import Calibration, LanguageIdentifier, fit_language_identifier
 
 SYLLABLES = {
     "north": "ka ki to ra mi na su ne",
@@ -106,6 +106,31 @@ def test_unseen_texts_are_told_apart_with_calibrated_scores_and_rejections(spark
     assert 0.02 <= found.rejected.mean() <= 0.09
 
 
+def test_the_calibration_comes_from_every_text_that_was_set_aside(spark):
+    texts = spark.range(260_000, numPartitions=4).selectExpr(
+        "translate(string(id), '0123456789', if(id % 3 = 0, 'kitoramneu', 'kitolamsbu')) AS text",
+        "if(id % 3 = 0, 'north', 'south') AS lang",
+    )
+    rows, set_aside = texts.union(texts.where("text LIKE 'ik%'")), "xxhash64(text) % 10 = 0"
+    unseen = rows.where(set_aside).distinct().toPandas()
+    assert len(unseen) > 25_000
+    trial = fit_language_identifier(rows.where(f"NOT {set_aside}"), order=2).models
+    bits, lengths = trial.cross_entropies(list(unseen.text))
+    truth = unseen.lang.map(trial.languages.index).to_numpy()
+    right, doubt = (np.arange(len(bits)), truth), 1 / (len(bits) + 2)
+    usual = np.array([np.median(bits[truth == language, language]) for language in (0, 1)])
+    excess = Calibration(usual).excess(bits[right], lengths, truth)
+
+    def loss(temperature):
+        logs = Calibration(usual, temperature=temperature).log_probabilities(bits, lengths)
+        return -(1 - doubt) * logs[right].mean() - doubt * logs.mean()
+
+    found = fit_language_identifier(rows, order=2).calibration
+    assert found.usual == pytest.approx(usual, abs=1e-9)
+    assert found.limit == pytest.approx(np.quantile(excess, 0.99, method="higher"), abs=1e-9)
+    assert found.temperature == min(np.geomspace(0.05, 50, 61), key=loss)
+
+
 def test_a_language_that_was_never_learned_is_rejected(spark, identifier):
     foreign = [text_in("ak it or al em on us", seed, 30) for seed in range(50)]
     found = identifier.identify(documents(spark, foreign)).collect()

@@ -5,19 +5,19 @@ per character wins. A text is rejected if even that is too high for the language
 or a language that was never learned.
 
 Both the rejection limit and the probabilities are calibrated: trial models are counted without a
-tenth of the texts, and then judged on that tenth.
+tenth of the texts, and then judged on every text of that tenth.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm import kneser_ney, ragged
@@ -25,6 +25,7 @@ from touchline.llm.characters import CharacterGrams, as_strings
 from touchline.llm.frames import Workspace
 from touchline.llm.kneser_ney import CharacterModel, Lookups
 from touchline.llm.tasks import Batches, map_partitions, map_texts, prepare_workers, slices
+from touchline.operators.ordered import COPIES, frequencies, running_totals
 
 UNDETERMINED = "und"
 
@@ -32,6 +33,10 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 2000
 
 _CALIBRATION_FOLDS = 10
+_TEMPERATURES = np.geomspace(0.05, 50, 61)
+
+# Cross-entropies are ranked in stretches, this many to a bit, so that no task sorts them all.
+_STRETCHES_PER_BIT = 1024
 
 # Below about this many characters, chance moves a cross-entropy more than subject matter does.
 _STEADY_LENGTH = 200
@@ -68,28 +73,40 @@ class Calibration:
     temperature: float = 1.0
 
     @classmethod
-    def fitted(
-        cls, bits: np.ndarray, lengths: np.ndarray, truth: np.ndarray, false_rejections: float
-    ) -> Calibration:
-        """Fit it to unseen texts of known language. Without any, nothing is rejected."""
-        count, languages = bits.shape
-        if not count:
+    def fitted(cls, results: DataFrame, languages: int, false_rejections: float) -> Calibration:
+        """Fit it to all ``results`` for unseen texts. Without any, nothing is rejected.
+
+        A row has a text's ``length``, its ``bits`` for each language, and the place of the true one
+        among them as ``truth``. Only a row for each language and temperature is collected.
+        """
+        own = results.select("truth", F.get("bits", "truth").alias("value"))
+        medians = _around_quantile(own, ["truth"], 0.5).collect()
+        if not medians:
             return cls(np.zeros(languages))
-        own = bits[np.arange(count), truth]
-        usual = np.full(languages, own.max())
-        for language in np.unique(truth):
-            usual[language] = np.median(own[truth == language])
-        excess = cls(usual).excess(own, lengths, truth)
-        limit = np.quantile(excess, 1 - false_rejections, method="higher")
+        usual = np.full(languages, max(row.highest for row in medians))
+        for row in medians:
+            usual[row.truth] = (row.below + row.above) / 2
+
+        # As in Platt scaling, soft targets keep a trial without mistakes from claiming certainty.
+        doubt = 1 / (sum(row.texts for row in medians) + 2)
 
-        # As in Platt scaling, soft targets keep a sample without mistakes from claiming certainty.
-        doubt = 1 / (count + 2)
+        def excesses(bits: np.ndarray, lengths: np.ndarray, truth: np.ndarray) -> dict:
+            return {"value": cls(usual).excess(bits[np.arange(len(bits)), truth], lengths, truth)}
 
-        def loss(temperature: float) -> float:
-            logs = cls(usual, limit, temperature).log_probabilities(bits, lengths)
-            return -(1 - doubt) * logs[np.arange(count), truth].mean() - doubt * logs.mean()
+        def losses(bits: np.ndarray, lengths: np.ndarray, truth: np.ndarray) -> dict:
+            def loss(temperature: float) -> float:
+                logs = cls(usual, temperature=temperature).log_probabilities(bits, lengths)
+                right = logs[np.arange(len(bits)), truth]
+                return -((1 - doubt) * right + doubt * logs.mean(axis=1)).sum()
 
-        return cls(usual, float(limit), float(min(np.geomspace(0.05, 50, 61), key=loss)))
+            return {"temperature": _TEMPERATURES, "loss": list(map(loss, _TEMPERATURES))}
+
+        excess = _map_results(results, excesses, "value double")
+        limit = _around_quantile(excess, [], 1 - false_rejections).first().above
+        parts = _map_results(results, losses, "temperature double, loss double")
+        totals = parts.groupBy("temperature").agg(F.sum("loss").alias("loss")).collect()
+        _, temperature = min((row.loss, row.temperature) for row in totals)
+        return cls(usual, limit, temperature)
 
     def excess(self, bits: np.ndarray, lengths: np.ndarray, language: np.ndarray) -> np.ndarray:
         """How far cross-entropies lie above the usual, with more leeway for short texts."""
@@ -201,17 +218,17 @@ def fit_language_identifier(
     order: int = 4,
     false_rejections: float = 0.01,
     max_grams: int = 2_000_000,
-    max_calibration_rows: int = 20_000,
 ) -> LanguageIdentifier:
     """Learn from the ``text`` and ``lang`` of all rows that have both, repeated ones included.
 
-    About the share ``false_rejections`` of texts in a learned language will be rejected. Two bounds
-    keep the identifier small, whatever the corpus. Its models hold at most ``max_grams`` n-grams
-    together, the commonest of each language and length. Its calibration is fitted on at most
-    ``max_calibration_rows``, chosen by a hash of their text.
+    About the share ``false_rejections`` of texts in a learned language will be rejected. The
+    identifier stays small, whatever the corpus: its models hold at most ``max_grams`` n-grams
+    together, the commonest of each language and length.
     """
     if order < 2:
         raise ValueError("a model needs at least one character of context")
+    if not 0 <= false_rejections <= 1:
+        raise ValueError("the share of false rejections must lie between 0 and 1")
     rows = labelled.dropna(subset=["text", "lang"]).select(
         F.col("lang").cast("string"),
         F.make_valid_utf8("text").alias("text"),
@@ -220,8 +237,9 @@ def fit_language_identifier(
     )
     final, trial = _fit_models(rows, order, max_grams)
     unseen = rows.where(F.col("set_aside") & F.col("lang").isin(list(trial.languages)))
-    bits, lengths, truth = _trial_results(unseen, trial, max_calibration_rows)
-    fit = Calibration.fitted(bits, lengths, truth, false_rejections)
+    with Workspace(rows.sparkSession) as workspace:
+        results = workspace.save(_trial_results(unseen, trial))
+        fit = Calibration.fitted(results, len(trial.languages), false_rejections)
     known = dict(zip(trial.languages, fit.usual, strict=True))
     usual = [known.get(language, fit.usual.max(initial=0)) for language in final.languages]
     return LanguageIdentifier(final, Calibration(np.array(usual), fit.limit, fit.temperature))
@@ -275,9 +293,7 @@ def _gram_counts(rows: DataFrame, order: int) -> DataFrame:
     return tallies.groupBy("lang", "gram").agg(*sums)
 
 
-def _trial_results(
-    unseen: DataFrame, trial: LanguageModels, max_rows: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _trial_results(unseen: DataFrame, trial: LanguageModels) -> DataFrame:
     """Cross-entropies, lengths and true languages of texts that the models have not seen.
 
     Copies of a text count once, so that a flood of them cannot set the calibration.
@@ -287,12 +303,41 @@ def _trial_results(
     def scored(batch: pa.RecordBatch) -> dict:
         bits, lengths = shared.value.cross_entropies(batch["text"].to_pylist())
         listed = ragged.to_lists(bits.ravel(), np.arange(len(bits) + 1) * bits.shape[1])
-        return {"pick": batch["pick"], "lang": batch["lang"], "length": lengths, "bits": listed}
-
-    picked = unseen.select(F.xxhash64("text").alias("pick"), "lang", "text")
-    results = map_texts(picked, scored, "pick long, lang string, length long, bits array<double>")
-    distinct = results.where("length > 0").dropDuplicates(["pick", "lang"])
-    sample = distinct.orderBy("pick", "lang").limit(max_rows).toArrow()
-    bits = ragged.from_lists(sample["bits"])[0].reshape(sample.num_rows, len(trial.languages))
-    truth = pc.index_in(sample["lang"], pa.array(trial.languages, pa.string()))
-    return bits, sample["length"].to_numpy(), truth.to_numpy()
+        truth = pc.index_in(batch["lang"], pa.array(shared.value.languages, pa.string()))
+        return {"digest": batch["digest"], "truth": truth, "length": lengths, "bits": listed}
+
+    texts = unseen.select(F.xxhash64("text").alias("digest"), "lang", "text")
+    results = map_texts(texts, scored, "digest long, truth int, length long, bits array<double>")
+    return results.where("length > 0").dropDuplicates(["digest", "truth"]).drop("digest")
+
+
+def _map_results(results: DataFrame, work: Callable[..., dict], schema: str) -> DataFrame:
+    """Turn the bits, lengths and true languages of each batch into the columns of ``work``."""
+
+    def run(batches: Batches) -> Batches:
+        for batch in batches:
+            bits = ragged.from_lists(batch["bits"])[0].reshape(batch.num_rows, -1)
+            yield pa.record_batch(work(bits, batch["length"].to_numpy(), batch["truth"].to_numpy()))
+
+    return map_partitions(results, run, schema)
+
+
+def _around_quantile(rows: DataFrame, keys: Sequence[str], level: float) -> DataFrame:
+    """Per key, the exact ``value`` just ``below`` and ``above`` position level * (N - 1).
+
+    With them come the ``highest`` value and N, the number of ``texts``.
+    """
+    stretch = F.floor(F.col("value") * _STRETCHES_PER_BIT)
+    counted = frequencies(rows, keys, "value")
+    ranked = running_totals(counted, keys, stretch, ["value"], {"seen": F.col(COPIES)})
+    position = (F.col("seen_total") - 1) * level
+
+    def value_at(place: Column) -> Column:
+        return F.min(F.when(F.col("seen") > place, F.col("value")))
+
+    return ranked.groupBy(*keys).agg(
+        value_at(F.floor(position)).alias("below"),
+        value_at(F.ceil(position)).alias("above"),
+        F.max("value").alias("highest"),
+        F.sum(COPIES).alias("texts"),
+    )
