@@ -55,11 +55,20 @@ def within_sketch_error(estimate, truth):
 
 def rows_handled(result):
     """The rows that all steps of a DataFrame's plan put out when it was collected."""
+    return _plan_total(result, "numOutputRows")
+
+
+def rows_shuffled(result):
+    """The rows that all shuffles of a DataFrame's plan wrote when it was collected."""
+    return _plan_total(result, "shuffleRecordsWritten")
+
+
+def _plan_total(result, metric):
     total, waiting = 0, [result._jdf.queryExecution().executedPlan()]
     while waiting:
         step = waiting.pop()
-        if step.metrics().contains("numOutputRows"):
-            total += step.metrics().apply("numOutputRows").value()
+        if step.metrics().contains(metric):
+            total += step.metrics().apply(metric).value()
         if step.nodeName() == "AdaptiveSparkPlan":
             waiting.append(step.executedPlan())
         elif step.nodeName().endswith("QueryStage"):

@@ -7,7 +7,7 @@ from collections import defaultdict
 import pytest
 
 from tests.builders import NOW, at, frame
-from tests.compare import assert_rows, rows_handled
+from tests.compare import assert_rows, rows_handled, rows_shuffled
 from touchline.catalog import JOBS
 from touchline.operators import impact
 
@@ -44,6 +44,43 @@ def test_scattered_types_and_users_equal_the_plain_join(spark, start):
     assert_rows(found, plain_impact(events, actions))
 
 
+@pytest.mark.parametrize(("most", "start"), [(0, 0), (0, -NOW.timestamp() - 400), (10, 0)])
+def test_the_same_holds_if_some_or_all_minutes_are_crowded(spark, monkeypatch, most, start):
+    monkeypatch.setattr(impact, "FLAGGED_EVENTS", most)
+    test_scattered_types_and_users_equal_the_plain_join(spark, start)
+
+
+def test_every_event_counts_on_both_sides_of_the_last_bit(spark):
+    events = [
+        ("m", str(n % 5), minute, at(n // 2 * 7))
+        for minute, count in enumerate([63, 64, 65, 64, 129])
+        for n in range(count)
+    ]
+    actions = [("m", str(n % 41), n % 6, at(n)) for n in range(600)]
+    found = impact.game_event_impact(
+        frame(spark, "match_events", "match_id event_type game_minute ts", *events),
+        frame(spark, "engagement_events", "match_id user_id game_minute ts", *actions),
+    )
+    assert_rows(found, plain_impact(events, actions))
+
+
+def test_an_ordinary_match_shuffles_few_rows_for_each_action(spark, settings):
+    def over_the_match(count, name, kinds):
+        return spark.range(count).selectExpr(
+            "'m' AS match_id", f"int(id * 90 div {count}) AS game_minute",
+            f"string(pmod(hash(id), {kinds})) AS {name}",
+            f"timestamp_millis(id * 5400000 div {count}) AS ts",
+        )
+
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    actions = 100_000
+    result = impact.game_event_impact(
+        over_the_match(900, "event_type", 8), over_the_match(actions, "user_id", 2000)
+    )
+    assert all(row.users_engaged for row in result.collect())
+    assert rows_shuffled(result) < 4 * actions
+
+
 # Milliseconds after its first at which each type occurs, and at which each user acts.
 SHAPES = {
     "once each": ([0], [0]),

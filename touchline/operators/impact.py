@@ -25,6 +25,9 @@ from touchline.operators.shaping import stack
 
 RESPONSE_WINDOW = timedelta(minutes=2)
 
+# This many events of a game minute can each have a bit of one bigint.
+FLAGGED_EVENTS = 64
+
 SPIKE_BASELINE_MINUTES = 5
 SPIKE_FACTOR = 3
 
@@ -146,7 +149,11 @@ def game_event_impact(events: DataFrame, engagements: DataFrame) -> DataFrame:
 
     Responses count pairs: an action that follows three passes of one minute counts three times.
 
-    Users are counted exactly, yet never set against types. A type's events and a user's actions
+    Users are counted exactly, yet never set against types. In a game minute of at most
+    ``FLAGGED_EVENTS`` events, each has a bit. An action gets the bits of those that it follows, and
+    a user the bits of all their actions. Only the counts of equal bits then meet the types.
+
+    A minute with more events is *crowded*, and is swept. A type's events and a user's actions
     each form *runs*, which end at a pause as long as the response window; a user responds to a run
     of events if one of their own overlaps its windows. Running sums count those overlaps. A user is
     then counted twice if their pause lies within the type's run, or their run bridges the type's
@@ -161,6 +168,7 @@ def game_event_impact(events: DataFrame, engagements: DataFrame) -> DataFrame:
         match_events=events.select(*_EVENT_GROUP, "ts"),
         engagement_events=engagements.select(*_MINUTE, "user_id", "ts"),
         window=micros(RESPONSE_WINDOW),
+        flagged_events=FLAGGED_EVENTS,
     )
 
 

@@ -1,16 +1,76 @@
 -- Responses and responding users per match, event type and game minute, without forming pairs.
 -- Times are in microseconds, and a slot is named by its start. operators/impact.py has the idea.
-WITH moments AS (
-    -- An action answers events of its own minute and the one before. Keys are marked as never null,
-    -- so that no join adds a filter to one branch alone, and all branches share one shuffle.
-    SELECT is_event, coalesce(match_id, '') AS match_id, coalesce(game_minute, 0) AS game_minute,
-        coalesce(name, '') AS name, unix_micros(ts) AS at,
-        unix_micros(ts) - pmod(unix_micros(ts), {window}) AS slot
+-- Columns are marked as never null, so that no join adds a filter to one branch alone, and branches
+-- share their shuffles. Actions are joined by hash, so that they are never sorted or broadcast.
+WITH plays AS (
+    SELECT *, count(*) OVER (PARTITION BY match_id, game_minute) > {flagged_events} AS is_crowded,
+        shiftleft(1L, row_number() OVER (PARTITION BY match_id, game_minute ORDER BY at, name) - 1)
+            AS flag
     FROM (
-        SELECT true AS is_event, match_id, game_minute, event_type AS name, ts FROM {match_events}
+        SELECT coalesce(match_id, '') AS match_id, coalesce(game_minute, 0) AS game_minute,
+            coalesce(event_type, '') AS name, coalesce(unix_micros(ts), 0) AS at
+        FROM {match_events} WHERE ts IS NOT NULL
+    )
+),
+
+acts AS (
+    SELECT coalesce(match_id, '') AS match_id, coalesce(game_minute, 0L) AS acted_in,
+        coalesce(user_id, '') AS name, coalesce(unix_micros(ts), 0) AS at
+    FROM {engagement_events} WHERE ts IS NOT NULL
+),
+
+-- Unless a minute is crowded, each of its events has a bit, and one number says which of them an
+-- action answers. Events are answered in their own minute and the next.
+answers AS (
+    SELECT /*+ SHUFFLE_HASH(listed) */ match_id, game_minute, name,
+        aggregate(latest_first, 0L, (flags, t) ->
+            shiftleft(flags, 1) | if(at > t AND at < t + {window}, 1L, 0L)) AS answered
+    FROM (
+        SELECT *, explode(array(game_minute, game_minute + 1L)) AS acted_in
+        FROM (
+            SELECT match_id, game_minute, sort_array(collect_list(at), false) AS latest_first,
+                min(at) AS opens, max(at) + {window} AS closes
+            FROM plays WHERE NOT is_crowded GROUP BY ALL
+        )
+    ) AS listed
+    JOIN acts USING (match_id, acted_in)
+    WHERE at > opens AND at < closes
+),
+
+-- How many actions, and how many users with all their actions, answer just these events.
+answer_counts AS (
+    SELECT match_id, game_minute, answered, sum(if(name IS NULL, copies, 0)) AS actions,
+        count(name) AS users
+    FROM (
+        SELECT match_id, game_minute, name, bit_or(answered) AS answered, count(*) AS copies
+        FROM answers GROUP BY match_id, game_minute, GROUPING SETS ((name), (answered))
+    )
+    GROUP BY ALL
+),
+
+flagged AS (
+    SELECT name AS event_type, match_id, game_minute,
+        zeroifnull(actions * bit_count(answered & flags)) AS pairs,
+        if((answered & flags) != 0, users, 0) AS responders
+    FROM (
+        SELECT match_id, game_minute, name, bit_or(flag) AS flags
+        FROM plays WHERE NOT is_crowded GROUP BY ALL
+    )
+    LEFT JOIN answer_counts USING (match_id, game_minute)
+),
+
+-- Crowded minutes are swept instead. That moves more rows, but copes with any number of events.
+moments AS (
+    SELECT *, at - pmod(at, {window}) AS slot
+    FROM (
+        SELECT true AS is_event, match_id, game_minute, name, at FROM plays WHERE is_crowded
         UNION ALL
-        SELECT false, match_id, explode(array(game_minute - 1, game_minute)), user_id, ts
-        FROM {engagement_events}
+        SELECT /*+ SHUFFLE_HASH(crowded) */ false, match_id, game_minute, name, at
+        FROM (
+            SELECT *, explode(array(game_minute, game_minute + 1L)) AS acted_in
+            FROM (SELECT DISTINCT match_id, game_minute FROM plays WHERE is_crowded)
+        ) AS crowded
+        JOIN acts USING (match_id, acted_in)
     )
 ),
 
@@ -136,6 +196,6 @@ swept AS (
 
 SELECT match_id, event_type AS game_event_type, game_minute, sum(pairs) AS engagement_triggered,
     sum(responders) AS users_engaged
-FROM swept WHERE event_type IS NOT NULL
+FROM (SELECT * FROM flagged UNION ALL SELECT * FROM swept WHERE event_type IS NOT NULL)
 GROUP BY ALL
 ORDER BY engagement_triggered DESC, match_id, game_event_type, game_minute

@@ -22,7 +22,7 @@ from touchline import sql
 from touchline.functions.times import HOUR, SECOND, micros
 from touchline.operators.audience import RATE_SPAN, REGULAR_MINUTES
 from touchline.operators.bitmaps import MINUTE_AUDIENCES
-from touchline.operators.impact import RESPONSE_WINDOW
+from touchline.operators.impact import FLAGGED_EVENTS, RESPONSE_WINDOW
 from touchline.operators.rollups import BY_TYPE
 from touchline.operators.sessions import HEARTBEAT_TIMEOUT
 from touchline.operators.shaping import stack
@@ -257,6 +257,7 @@ def _function(name: str, layouts: Mapping[str, Layout], default_time: str) -> st
     )
     body = sql.query(name.removeprefix("v_")).format(
         window=micros(RESPONSE_WINDOW),
+        flagged_events=FLAGGED_EVENTS,
         regular_minutes=REGULAR_MINUTES,
         **{table: f"wanted_{table}" for table in view.tables},
     )
