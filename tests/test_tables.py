@@ -4,12 +4,14 @@ from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import NOW, at, frame
 from tests.compare import rows, tuples
+from touchline.functions.headers import make_headers
 from touchline.operators import messages
 from touchline.operators.shaping import trailing_window
 from touchline.sources import upkeep
@@ -205,6 +207,25 @@ def test_a_topic_takes_a_batch_once_and_keeps_a_key_in_one_partition(spark, stor
     assert len({partition for _, partition in placed}) > 1
 
 
+def test_a_publishing_task_writes_its_records_as_they_come(spark, store):
+    root, parts, size = store.root, 60, 1000
+
+    def noting_files_begun(_):
+        for part in range(parts):
+            begun = len(list(Path(root).rglob("part-*.parquet")))
+            keys = [f"{part}:{n}".encode() for n in range(size)]
+            yield pa.record_batch({"key": keys, "value": [bytes([begun]) * 1000] * size})
+
+    task = spark.range(1, numPartitions=1)
+    records = task.mapInArrow(noting_files_begun, "key binary, value binary")
+    topic, before = store.topic("events"), spark.conf.getAll
+    topic.publish(records.withColumn("headers", make_headers(id=records.key)), Batch("stream", 0))
+    count, most_begun = topic.read().selectExpr("count(*)", "max(value)").first()
+    assert (count, most_begun[0]) == (parts * size, topic.partition_count)
+    assert spark.conf.getAll == before
+    assert not spark.sql("SHOW VIEWS IN global_temp LIKE 'records_*'").collect()
+
+
 def test_a_failed_publish_shows_nothing(spark, store):
     topic = store.topic("events")
     records = messages.encode_match_events(events(spark, 0))

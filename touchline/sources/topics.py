@@ -6,8 +6,10 @@ Writers take the columns ``key``, ``value`` and ``headers``. Readers give ``RECO
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +36,9 @@ _RECORDS_PER_BATCH = 100_000_000
 # Holds a small file for each range of offsets that a batch has claimed, named by its first.
 _CLAIMS = "_offsets"
 
+# What the open files of one publishing task may buffer together.
+_BUFFER_BYTES = 96 * 2**20
+
 
 class Source(Protocol):
     """What consumers need from a topic."""
@@ -59,9 +64,9 @@ class FolderTopic:
     publishing it again does nothing. That takes a file system which renames folders atomically.
 
     Equal keys share a partition, but a partition is only a folder that any number of tasks write
-    to. Publishing therefore needs no shuffle, and a hot key has no task of its own. Each batch
-    claims a range of offsets above all earlier ones, in which its tasks take turns. So offsets are
-    unique and rise from batch to batch, but have gaps.
+    to. Publishing therefore needs no shuffle or sort, and a hot key has no task of its own. Each
+    batch claims a range of offsets above all earlier ones, in which its tasks take turns. So
+    offsets are unique and rise from batch to batch, but have gaps.
     """
 
     def __init__(self, spark: SparkSession, path: str, name: str, partition_count: int = 3):
@@ -87,7 +92,7 @@ class FolderTopic:
             })
             draft = self._folder.new_name("_draft-")
             path, rows = self._folder.child(draft), placed.select(*RECORD_COLUMNS[1:])
-            rows.write.partitionBy("partition_id").parquet(path)
+            self._write(rows, path)
             written = self.spark.read.schema("record_offset bigint").parquet(path)
             after = (written.agg(F.max("record_offset")).first()[0] or first) + 1
             if after <= end or self._claim(batch, end, first, after):
@@ -110,6 +115,30 @@ class FolderTopic:
         reader = file_stream(self.spark, batch_size).schema(self._schema)
         return self._as_records(reader.parquet(self._folder.path))
 
+    @cached_property
+    def _writing_session(self) -> SparkSession:
+        return self.spark.newSession()
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        """Have each task keep a file open for every partition, instead of sorting all its rows.
+
+        Spark offers that only as a setting of the session, and other writes can fail if it changes
+        while they are under way. So the rows are handed to a session of the topic's own.
+        """
+        session, view = self._writing_session, f"records_{uuid.uuid4().hex}"
+        for key, value in rows.sparkSession.conf.getAll.items():
+            if not key.startswith("spark.") or session.conf.isModifiable(key):
+                session.conf.set(key, value)
+        # Spark goes back to sorting as soon as this many files are open.
+        session.conf.set("spark.sql.maxConcurrentOutputFileWriters", self.partition_count + 1)
+        rows.createGlobalTempView(view)
+        try:
+            handed = session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{view}")
+            writer = handed.write.partitionBy("partition_id")
+            writer.option("parquet.block.size", _BUFFER_BYTES // self.partition_count).parquet(path)
+        finally:
+            session.catalog.dropGlobalTempView(view)
+
     def _last_claim(self) -> tuple[str | None, int, int]:
         name = self._folder.last_name(_CLAIMS)
         return json.loads(self._folder.read_text(f"{_CLAIMS}/{name}")) if name else (None, 0, 0)
